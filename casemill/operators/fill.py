@@ -20,7 +20,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from casemill.operators.groups import any_present, last_present
+from casemill.operators.groups import last_present
 from casemill.operators.joins import join_null_safe
 
 # A block covers 2**14 positions, and a block of summaries covers 2**20 blocks.
@@ -221,8 +221,7 @@ def _carry_sections(
     if after:
         so_far = _frame(block, order.position, Window.currentRow)
         blocked = (
-            blocked.where(any_present([*first, *after]))
-            .withColumn(heading, F.last(heading, True).over(so_far))
+            blocked.withColumn(heading, F.last(heading, True).over(so_far))
             .withColumns({leading[c]: F.when(F.isnull(heading), F.col(c)) for c in after})
             .withColumns({c: F.when(selected, F.col(c)) for c in after})
         )

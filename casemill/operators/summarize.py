@@ -38,15 +38,16 @@ def summarize_cases(
     columns = [*joined, *greatest]
     no_tie = F.lit(0)
     ties = F.array(*[(tie_breakers or {}).get(column, no_tie) for column in columns])
-    index = F.col("_index")
+    index, has_value = F.col("_index"), F.isnotnull("_value")
     first_seen = (
         rows.dropna(subset=list(keys))
         .select("*", F.posexplode(F.array(*columns)).alias("_index", "_value"))
-        .where(F.isnotnull("_value"))
+        # The first column's nulls stay, so that a group without any value is not lost.
+        .where(has_value | (index == 0))
         .groupBy(*keys, "_index", "_value", F.get(ties, index).alias("_tie"))
         .agg(F.min(position).alias("_seen"))
     )
-    entry = F.when(index < len(joined), F.struct("_seen", "_tie", "_index", "_value"))
+    entry = F.when(has_value & (index < len(joined)), F.struct("_seen", "_tie", "_index", "_value"))
     gathered = first_seen.groupBy(*keys).agg(
         F.sort_array(F.collect_list(entry)).alias("_entries"),
         *[F.max(F.when(index == columns.index(c), F.col("_value"))).alias(c) for c in greatest],
