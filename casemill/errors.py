@@ -6,7 +6,11 @@ class CasemillError(Exception):
 
 
 class MissingInputError(CasemillError):
-    """A required table, workbook or list is absent or unreadable."""
+    """A required table, workbook or list is absent."""
+
+
+class UnreadableInputError(CasemillError):
+    """A required table, workbook or list is there but damaged or out of reach."""
 
 
 class MissingColumnsError(CasemillError):

@@ -83,6 +83,8 @@ class Groups:
 
     def attach(self, rows: DataFrame, aggregates: Mapping[str, Column]) -> DataFrame:
         """Add aggregates of each row's group as columns."""
+        if not aggregates and self.only is None:
+            return rows
         if self.inside is None:
             neighbours = F.shiftright(self.position, NEIGHBOUR_BITS)
             return with_group_values(rows, [self.key], aggregates, neighbours, self.only)

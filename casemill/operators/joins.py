@@ -66,3 +66,8 @@ def compare_rows(before: DataFrame, after: DataFrame) -> DataFrame:
     return both.groupBy(*after.columns).agg(
         (~F.bool_and("_after")).alias("in_before"), F.bool_or("_after").alias("in_after")
     )
+
+
+def differing_rows(before: DataFrame, after: DataFrame) -> DataFrame:
+    """The rows of ``compare_rows`` that are in just one of the tables."""
+    return compare_rows(before, after).where(F.col("in_before") != F.col("in_after"))

@@ -53,9 +53,10 @@ def summarize_cases(
         *[F.max(F.when(index == columns.index(c), F.col("_value"))).alias(c) for c in greatest],
     )
 
-    def concat_distinct(column: str) -> Column:
+    def values_of(column: str) -> Column:
         entries = F.filter("_entries", lambda entry: entry["_index"] == columns.index(column))
-        values = F.array_distinct(entries["_value"])
-        return F.when(F.array_size(entries) > 0, F.array_join(values, separator))
+        return F.array_distinct(entries["_value"])
 
-    return gathered.withColumns({c: concat_distinct(c) for c in joined}).select(*keys, *columns)
+    texts = {c: F.when(F.array_size(c) > 0, F.array_join(c, separator)) for c in joined}
+    listed = gathered.withColumns({column: values_of(column) for column in joined})
+    return listed.withColumns(texts).select(*keys, *columns)

@@ -109,8 +109,12 @@ class Cohort:
         """As ``patients``, for rows whose ``SELECTION_COLUMNS`` are already filled."""
         if cutoff is not None:
             filled = filled.where(F.col("eingang") >= cutoff)
-        rows = self.select(self._attach_sites(self._with_sender_and_outcome(filled)))
-        return rows.groupBy(PATIENT).agg(F.max("eingang").alias("latest_eingang"))
+        latest = F.max("eingang").alias("latest_eingang")
+        return self.qualifying_rows(filled).groupBy(PATIENT).agg(latest)
+
+    def qualifying_rows(self, filled: DataFrame) -> DataFrame:
+        """The filled rows that belong to the cohort, recoded only as far as it takes to tell."""
+        return self.select(self._attach_sites(self._with_sender_and_outcome(filled)))
 
     def fill(self, sheets: DataFrame, columns: Sequence[str] = COHORT_COLUMNS) -> DataFrame:
         """The order columns and ``columns`` with their blanks filled from above."""

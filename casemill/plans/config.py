@@ -60,6 +60,7 @@ class LongTableConfig:
     class_groups: list[tuple[list[str], str]]
     fallback_rules: list[tuple[str, list[str], str]]
     settings: LongTable
+    in_order: bool
 
     def class_rules(self, spark: SparkSession) -> ClassRules:
         return ClassRules(
@@ -104,6 +105,7 @@ def parse_config(document: dict) -> LongTableConfig:
             fill_key_first=_entry(switches, "fill_key_first", bool, False),
             variant_columns=tuple(map(_column, variant_columns)),
         ),
+        in_order=_entry(switches, "keep_row_order", bool, True),
     )
 
 
@@ -120,6 +122,7 @@ def export_from_config(
         snapshot,
         config.settings,
         config.output_headers,
+        config.in_order,
     )
 
 

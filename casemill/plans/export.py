@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
@@ -37,26 +37,35 @@ def export_long_table(
     snapshot: Snapshot,
     settings: LongTable = LongTable(),
     headers: dict[str, str] | None = None,
+    in_order: bool = False,
 ) -> Export:
     """Build the long table of the allowed patients and write it as a snapshot.
 
     Exporting everyone has to be asked for by passing ``None`` as the allow list. ``headers``
-    renames columns in the files. The stages are counted as the rows pass, without extra scans.
+    renames columns in the files, and ``in_order`` sorts them into the rows' natural order, at the
+    cost of one more shuffle. The stages are counted as the rows pass, without extra scans.
     """
     snapshot.check_free(sheets.sparkSession)
     if allow_list is None:
         log.warning(NO_ALLOW_LIST)
-    counters: dict[str, Observation] = {}
+    stages: dict[str, tuple[DataFrame, Observation]] = {}
 
     def counted(stage: str, rows: DataFrame) -> DataFrame:
-        counters[stage] = Observation()
-        return rows.observe(counters[stage], F.count("*").alias("rows"))
-
-    settings = replace(settings, order=settings.order.fitted(sheets))
-    table = materialize(settings.build(sheets, rules, allow_list, counted), "long-table")
+        stages[stage] = rows, Observation()
+        return rows.observe(stages[stage][1], F.count("*").alias("rows"))
+
+    expanded = settings.expanded_rows(sheets, rules, allow_list, counted)
+    final = counted("final", settings.distinct(expanded, with_place=in_order))
+    table = materialize(final, "long-table")
+    if in_order:
+        table = table.orderBy("place").drop("place")
     path = write_snapshot(table.withColumnsRenamed(headers or {}), snapshot)
-    rows_per_stage = {stage: counter.get.get("rows") for stage, counter in counters.items()}
-    patients = table.agg(F.count_distinct(PATIENT)).first()[0]
+    exported, patients = table.agg(F.count("*"), F.count_distinct(PATIENT)).first()
+    # Spark discards the counters of a plan that turns out empty, so then the stages are recounted.
+    rows_per_stage = {
+        stage: counter.get["rows"] if exported else rows.count()
+        for stage, (rows, counter) in stages.items()
+    }
     log.info("Rows per stage: %s; distinct patients: %d", rows_per_stage, patients)
     return Export(table, path, rows_per_stage, patients)
 

@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from casemill.functions.text import strip_text
-from casemill.operators.columns import absent, available, require_columns
+from casemill.operators.columns import absent, available, project_available, require_columns
 from casemill.operators.expand import explode_aligned
 from casemill.operators.fill import SheetOrder, fill_down, fill_sections
 from casemill.operators.groups import (
@@ -70,6 +70,7 @@ class LongTable:
         placeholders: keep a row for each patient without a variant.
         fill_key_first: fill patient numbers before other test types are dropped. Otherwise an
             exome row under a patient entered for another test goes to the previous patient.
+        patient_fields: the columns that are completed from the patient's first value.
         variant_columns: the columns of which any makes a row a variant row.
         order: the columns that order the rows.
         per_sheet: treat each sheet as a run of its own; for sheets of bounded size only.
@@ -80,6 +81,7 @@ class LongTable:
     fill_patient_numbers: bool = True
     placeholders: bool = True
     fill_key_first: bool = False
+    patient_fields: tuple[str, ...] = PATIENT_FIELDS
     variant_columns: tuple[str, ...] = VARIANT_COLUMNS
     order: SheetOrder = REGISTER_ORDER
     per_sheet: bool = False
@@ -87,31 +89,15 @@ class LongTable:
     @property
     def columns(self) -> list[str]:
         """The columns of the finished table, if the sheets have them all."""
-        leading = [column for column in LONG_TABLE_COLUMNS if column not in VARIANT_COLUMNS]
-        return list(dict.fromkeys([*leading, *self.variant_columns]))
+        wanted = [PATIENT, TEST_TYPE, *self.patient_fields, *self.variant_columns]
+        usual = [column for column in LONG_TABLE_COLUMNS if column in wanted]
+        return list(dict.fromkeys([*usual, *wanted]))
 
     def build(
-        self,
-        sheets: DataFrame,
-        rules: ClassRules,
-        allow_list: DataFrame | None = None,
-        on_stage: StageHook = lambda name, rows: rows,
-    ) -> DataFrame:
-        """Run all stages. Without an allow list every patient stays; an empty one keeps none."""
-        expanded = self.expanded_rows(sheets, rules, allow_list, on_stage)
-        scope = [self.order.sheet] if self.per_sheet else []
-        return on_stage("final", expanded.select(*scope, *available(sheets, self.columns)).distinct())
-
-    def build_with_places(
         self, sheets: DataFrame, rules: ClassRules, allow_list: DataFrame | None = None
     ) -> DataFrame:
-        """As ``build``, with a unique ``place`` that sorts the rows into their natural order.
-
-        Variant rows come before placeholders, each in sheet order and then in list order.
-        """
-        expanded = self.expanded_rows(sheets, rules, allow_list)
-        place = F.struct("is_placeholder", self.order.position, "item_no")
-        return expanded.groupBy(*available(sheets, self.columns)).agg(F.min(place).alias("place"))
+        """Run all stages. Without an allow list every patient stays; an empty one keeps none."""
+        return self.distinct(self.expanded_rows(sheets, rules, allow_list))
 
     def expanded_rows(
         self,
@@ -151,7 +137,7 @@ class LongTable:
 
     def complete_patients(self, exome: DataFrame) -> DataFrame:
         """Give blank patient fields the patient's first value, from any sheet."""
-        return fill_within_key(exome, self._patients(), available(exome, PATIENT_FIELDS))
+        return fill_within_key(exome, self._patients(), available(exome, self.patient_fields))
 
     def keep_variants(
         self,
@@ -168,9 +154,11 @@ class LongTable:
         stays = any_present(variant_columns) if variant_columns else F.lit(True)
         if keep_all is not None:
             stays = stays | keep_all
-        patients, fields = self._patients(allow_list), available(exome, PATIENT_FIELDS)
-        kept = keep_detail_or_placeholder(exome, patients, stays, complete=fields)
-        return kept if self.placeholders else kept.where(stays)
+        patients, fields = self._patients(allow_list), available(exome, self.patient_fields)
+        if self.placeholders:
+            return keep_detail_or_placeholder(exome, patients, stays, complete=fields)
+        completed = fill_within_key(exome, patients, fields)
+        return completed.where(stays).withColumn("is_placeholder", F.lit(False))
 
     def standardize(self, rows: DataFrame, rules: ClassRules) -> DataFrame:
         """Standardise the class of whole cells; a list of classes stays as it is written."""
@@ -182,6 +170,21 @@ class LongTable:
         """One row per position of the semicolon lists in any column."""
         return explode_aligned(rows, available(rows, self.columns))
 
+    def distinct(
+        self, expanded: DataFrame, keep: tuple[str, ...] = (), with_place: bool = False
+    ) -> DataFrame:
+        """Each distinct row of the table's columns, and of those to ``keep``, once.
+
+        ``with_place`` adds a unique ``place`` that sorts the rows into their natural order:
+        variant rows before placeholders, each in sheet order and then in list order.
+        """
+        scope = [self.order.sheet] if self.per_sheet else []
+        columns = [*scope, *self.columns, *keep]
+        if not with_place:
+            return project_available(expanded, columns).distinct()
+        place = F.struct("is_placeholder", self.order.position, "item_no")
+        return expanded.groupBy(*available(expanded, columns)).agg(F.min(place).alias("place"))
+
     def _patients(self, allow_list: DataFrame | None = None) -> Groups:
         return Groups(
             PATIENT,

@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from casemill.operators import profile
+from casemill.operators.columns import project_available
 from casemill.operators.fill import fill_down, fill_sections
 from casemill.operators.groups import any_present, first_present, join_salted
-from casemill.operators.joins import compare_rows
+from casemill.operators.joins import differing_rows
 from casemill.operators.recode import ClassRules
 from casemill.plans.long_table import LongTable, allowed_patients
 from casemill.register import CLASS, PATIENT, PATIENT_FIELDS, TEST_TYPE
@@ -139,11 +140,16 @@ def misattributed_rows(sheets: DataFrame, settings: LongTable = LongTable()) ->
     return exome.where(~F.equal_null("assigned_nummer", "sheet_nummer")).drop(TEST_TYPE)
 
 
-def snapshot_changes(earlier: DataFrame, current: DataFrame) -> DataFrame:
-    """The rows that are in just one of two long tables, as ``added`` or ``removed``."""
-    change_type = F.when(F.col("in_after"), "added").otherwise("removed")
-    return (
-        compare_rows(earlier, current)
-        .where(F.col("in_before") != F.col("in_after"))
-        .select(change_type.alias("change_type"), *current.columns)
+def snapshot_changes(
+    earlier_sheets: DataFrame,
+    current_sheets: DataFrame,
+    rules: ClassRules,
+    settings: LongTable = LongTable(),
+) -> DataFrame:
+    """The long-table rows that only one of two states of the sheets gives: added or removed."""
+    earlier, current = (
+        project_available(settings.expanded_rows(sheets, rules), settings.columns)
+        for sheets in (earlier_sheets, current_sheets)
     )
+    change_type = F.when(F.col("in_after"), "added").otherwise("removed")
+    return differing_rows(earlier, current).select(change_type.alias("change_type"), *current.columns)

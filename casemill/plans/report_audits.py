@@ -5,8 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from casemill.functions.dates import parse_date
+from casemill.functions.labels import TICKS
 from casemill.functions.paths import file_name
+from casemill.functions.text import strip_text
+from casemill.operators.fill import fill_down
 from casemill.operators.profile import total
+from casemill.plans.cohort import SELECTION_COLUMNS
 from casemill.plans.transfer import Transfer
 from casemill.register import PATIENT
 
@@ -81,3 +86,44 @@ def name_collisions(transfer: Transfer, sheets: DataFrame, listing: DataFrame) -
         )
         .where(F.col("file_count") > 1)
     )
+
+
+def unmarked_transfers(transfer: Transfer, sheets: DataFrame, listing: DataFrame) -> DataFrame:
+    """Patients with due reports although none of their own rows has the sharing mark ticked.
+
+    The transfer ignores the mark, and the summary may show one that was filled in from another
+    patient, so this is the list to check before files leave the laboratory.
+    """
+    order = transfer.cohort.order
+    marks = sheets.select(order.sheet, order.position, PATIENT, "datatransfer")
+    ticked = fill_down(marks, [PATIENT], order).where(F.col("datatransfer").isin(*TICKS))
+    return (
+        transfer.manifest(sheets, listing)
+        .groupBy(PATIENT)
+        .agg(F.count("*").alias("due_reports"), F.sum("size_bytes").alias("due_bytes"))
+        .join(ticked.select(PATIENT).distinct(), PATIENT, "left_anti")
+    )
+
+
+def misjudged_by_cutoff(transfer: Transfer, sheets: DataFrame, listing: DataFrame) -> DataFrame:
+    """Cohort patients whom the cutoff, compared as text, treats otherwise than their dates would.
+
+    They are ``wrongly_selected`` or ``wrongly_left_out``, with the number of ``reports`` at stake.
+    """
+    cohort = transfer.cohort
+    rows = cohort.qualifying_rows(cohort.fill(sheets, SELECTION_COLUMNS))
+    as_text = (F.col("latest_eingang") >= transfer.cutoff).eqNullSafe(True)
+    as_date = (F.col("latest_intake") >= F.lit(transfer.cutoff).cast("date")).eqNullSafe(True)
+    reports = transfer.reports(listing).groupBy(PATIENT).agg(F.count("*").alias("reports"))
+    return (
+        rows.withColumn("_stripped", strip_text("eingang"))
+        .groupBy(PATIENT)
+        .agg(
+            F.max("eingang").alias("latest_eingang"),
+            F.max(parse_date(F.col("_stripped"))).alias("latest_intake"),
+        )
+        .where(as_text != as_date)
+        .withColumn("verdict", F.when(as_text, "wrongly_selected").otherwise("wrongly_left_out"))
+        .join(reports, PATIENT, "left")
+        .fillna({"reports": 0})
+    )

@@ -96,29 +96,29 @@ class ReportShare:
             .withColumn(PATIENT, key_from_folder("subfolder"))
         )
 
-    def mirror(self, listing: DataFrame, destination: str) -> DataFrame:
-        """Copy every report and return each one's ``path``, ``target`` and outcome."""
-        return self._copy(self._with_content(listing), destination)
+    def sources(self, listing: DataFrame, *keep: str) -> DataFrame:
+        """The reports with what it takes to copy them, and with the columns to ``keep``."""
+        reports = self.catalog(listing)
+        if self.location is not None:
+            return reports.select("path", *keep)
+        return use_all_cores(reports.select("path", *keep, "file_content"), "path")
+
+    def copy(self, sources: DataFrame, destination: str) -> DataFrame:
+        """Copy rows of ``sources`` and add each one's ``target`` and outcome.
+
+        Files keep their path below the root, so equal names never collide.
+        """
+        target = F.substr("path", F.lit(len(self.root.rstrip("/")) + 2))
+        copies = copy_files(sources.withColumn("target", target), destination, self.location)
+        log.info("Copied reports to %s", destination)
+        return copies
 
-    def copy(self, wanted: DataFrame, listing: DataFrame, destination: str) -> DataFrame:
+    def copy_wanted(self, wanted: DataFrame, listing: DataFrame, destination: str) -> DataFrame:
         """Copy the reports at the paths in ``wanted`` and add each one's outcome to its row.
 
         Contents are fetched by path, which no patient's share of the files can skew. The wanted
         rows are stored first, so that Spark knows whether they are few enough to broadcast.
         """
         if self.location is None:
-            wanted = self._with_content(listing).join(materialize(wanted, "wanted"), "path")
-        return self._copy(wanted, destination)
-
-    def _with_content(self, listing: DataFrame) -> DataFrame:
-        reports = listing.where(self.is_report())
-        if self.location is not None:
-            return reports.select("path")
-        return use_all_cores(reports.select("path", "file_content"), "path")
-
-    def _copy(self, files: DataFrame, destination: str) -> DataFrame:
-        """Files keep their path below the root, so equal names never collide."""
-        target = F.substr("path", F.lit(len(self.root.rstrip("/")) + 2))
-        copies = copy_files(files.withColumn("target", target), destination, self.location)
-        log.info("Copied reports to %s", destination)
-        return copies
+            wanted = self.sources(listing).join(materialize(wanted, "wanted"), "path")
+        return self.copy(wanted, destination)

@@ -41,7 +41,7 @@ class Rules:
     def synonyms(self, rule_set: str) -> DataFrame:
         return synonyms_of(self.recode_rules, rule_set)
 
-    def classes(self, rule_set: str = "class_long") -> ClassRules:
+    def classes(self, rule_set: str) -> ClassRules:
         return ClassRules(self.synonyms(rule_set), self.variant_rules)
 
 

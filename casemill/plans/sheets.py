@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from casemill.functions.dates import normalize_date
@@ -22,6 +22,11 @@ NULL_WORDS = ("nan",)
 VARIANT_NULL_WORDS = ("", "nan", "NaN", "null", "NULL")
 
 
+def received_before(day: str) -> Column:
+    """Whether a row arrived before the start of ``day``, given as ``yyyy-MM-dd``."""
+    return F.col("received_at") < F.lit(day).cast("timestamp_ntz")
+
+
 def strip_cells(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Remove white space from both ends of the cells in ``columns``."""
     return rows.withColumns({column: strip_text(column) for column in columns})
@@ -38,7 +43,7 @@ def clean_cells(
     Outside the variant columns a cell of white space becomes empty text, which is a value.
     """
 
-    def cleaned(column: str):
+    def cleaned(column: str) -> Column:
         if column == REPORT_DATE:
             return normalize_date(F.col(column))
         words = VARIANT_NULL_WORDS if column in variant_columns else NULL_WORDS

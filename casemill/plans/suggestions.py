@@ -21,6 +21,7 @@ from casemill.functions.labels import (
 from casemill.operators.groups import with_group_values
 from casemill.operators.recode import ClassRules
 from casemill.plans.long_table import classified_variants
+from casemill.plans.sheets import received_before
 from casemill.register import CLASS, POSITION, STANDARD_CLASSES
 from casemill.storage import materialize
 
@@ -41,10 +42,6 @@ CONSEQUENCE_WEIGHT = 1.0
 WORD_BUCKETS = 1 << 16
 
 
-def _received_before(cutoff: str) -> Column:
-    return F.col("received_at") < F.lit(cutoff).cast("timestamp_ntz")
-
-
 def suggest_variant_classes(sheets: DataFrame, rules: ClassRules, train_before: str) -> DataFrame:
     """A ``predicted_class`` and its ``confidence`` for each row that names a single DNA change.
 
@@ -61,7 +58,7 @@ def suggest_variant_classes(sheets: DataFrame, rules: ClassRules, train_before:
         rows.select(
             POSITION,
             known_class.alias("known_class"),
-            (known_class.isNotNull() & _received_before(train_before)).alias("is_training"),
+            (known_class.isNotNull() & received_before(train_before)).alias("is_training"),
             consequence.alias("consequence"),
             # Notes after the first space, such as the zygosity, don't make another variant.
             F.substring_index("gen", " ", 1).alias("gene"),
@@ -116,7 +113,7 @@ def suggest_remark_outcomes(sheets: DataFrame, train_before: str) -> DataFrame:
     remarks = sheets.dropna(subset=["bemerkung"]).select(
         POSITION,
         known_outcome.alias("known_outcome"),
-        (known_outcome.isNotNull() & _received_before(train_before)).alias("is_training"),
+        (known_outcome.isNotNull() & received_before(train_before)).alias("is_training"),
         (known_outcome == POSITIVE).cast("double").alias("label"),
         words.alias("words"),
     )

@@ -65,7 +65,7 @@ class Transfer:
         snapshot = Snapshot(log_folder, LOG_PREFIX, "csv", run_time, overwrite_log, STAMP_TO_DAY)
         snapshot.check_free(sheets.sparkSession)
         due = self.manifest(sheets, listing).select("path", PATIENT)
-        copies = self.share.copy(due, listing, destination)
+        copies = self.share.copy_wanted(due, listing, destination)
         report_findings(copies.where("NOT copied").select("path", "error_text"), "Failed copies")
         log = transfer_log(copies, snapshot.stamp)
         write_snapshot(log.orderBy(PATIENT), snapshot, null_text="NULL")
@@ -101,7 +101,7 @@ class Transfer:
             .fillna({"earlier_attempts": 0}),
             "due",
         )
-        copies = self.share.copy(due.where("NOT done"), listing, destination)
+        copies = self.share.copy_wanted(due.where("NOT done"), listing, destination)
         journal.record(copies, utc_time(run_time))
 
         shown = ["path", PATIENT, "earlier_attempts"]

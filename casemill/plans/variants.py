@@ -1,18 +1,20 @@
-"""Analyses of the variants in a long table. Rows without a patient number are left out."""
+"""Analyses of the variants in a long table.
+
+Rows without a patient number are left out, and repeated rows change nothing.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from casemill.operators.groups import top_per_key
+from casemill.operators.groups import top_per_key, with_group_values
 from casemill.register import CLASS, PATIENT, REPORT_DATE, STANDARD_CLASSES
 
 VARIANT = ("gen", "cdna")
 
-
-def _with_patient_and(long_table: DataFrame, *columns: str) -> DataFrame:
-    return long_table.where(F.col(PATIENT) != "").dropna(subset=list(columns))
+# The classes that count as a diagnosis.
+DIAGNOSTIC_CLASSES = ("Likely pathogenic", "Pathogenic")
 
 
 def gene_class_counts(long_table: DataFrame) -> DataFrame:
@@ -43,22 +45,60 @@ def discordant_classes(long_table: DataFrame) -> DataFrame:
 
     An undated row counts as the earliest, and of several on one day the gravest is the latest.
     """
-    classes = F.lit(list(STANDARD_CLASSES))
-
-    def label(gravity: Column) -> Column:
-        return F.element_at(classes, gravity.cast("int"))
-
+    gravity = F.col("gravity")
+    given = [F.bool_or(gravity == rank).cast("int") for rank in range(1, len(STANDARD_CLASSES) + 1)]
     return (
-        _with_patient_and(long_table, *VARIANT)
-        .withColumn("gravity", F.array_position(classes, F.col(CLASS)))
-        .where(F.col("gravity") > 0)
+        _graded(long_table)
         .groupBy(*VARIANT)
         .agg(
-            F.bit_count(F.bit_or(F.expr("shiftleft(1, int(gravity))"))).alias("class_count"),
-            label(F.min("gravity")).alias("mildest_class"),
-            label(F.max("gravity")).alias("gravest_class"),
+            sum(given).alias("class_count"),
+            _class_of(F.min(gravity)).alias("mildest_class"),
+            _class_of(F.max(gravity)).alias("gravest_class"),
             F.count_distinct(PATIENT).alias("patients"),
-            label(F.max(F.struct(REPORT_DATE, "gravity"))["gravity"]).alias("latest_class"),
+            _class_of(F.max("verdict")["gravity"]).alias("latest_class"),
         )
         .where(F.col("class_count") > 1)
     )
+
+
+def outdated_reports(long_table: DataFrame) -> DataFrame:
+    """Patients to contact again: a later report, on anyone, turned their variant into a diagnosis
+    (``upgraded``) or out of one (``downgraded``). Only dated rows count."""
+    told = (
+        _graded(long_table)
+        .dropna(subset=[REPORT_DATE])
+        .groupBy(*VARIANT, PATIENT)
+        .agg(F.max("verdict").alias("own"))
+    )
+    was, is_now = (F.col(c).isin(*DIAGNOSTIC_CLASSES) for c in ("reported_class", "latest_class"))
+    return (
+        with_group_values(told, VARIANT, {"latest": F.max("own")}, spread_by=PATIENT)
+        .select(
+            PATIENT,
+            *VARIANT,
+            _class_of(F.col("own.gravity")).alias("reported_class"),
+            F.col("own")[REPORT_DATE].alias("reported_on"),
+            _class_of(F.col("latest.gravity")).alias("latest_class"),
+            F.col("latest")[REPORT_DATE].alias("latest_on"),
+        )
+        .where((was != is_now) & (F.col("latest_on") > F.col("reported_on")))
+        .withColumn("direction", F.when(is_now, "upgraded").otherwise("downgraded"))
+    )
+
+
+def _with_patient_and(long_table: DataFrame, *columns: str) -> DataFrame:
+    return long_table.where(F.col(PATIENT) != "").dropna(subset=list(columns))
+
+
+def _graded(long_table: DataFrame) -> DataFrame:
+    """Rows with a standard class, its ``gravity`` from 1, and a ``verdict`` that sorts by date."""
+    return (
+        _with_patient_and(long_table, *VARIANT)
+        .withColumn("gravity", F.array_position(F.lit(list(STANDARD_CLASSES)), F.col(CLASS)))
+        .where(F.col("gravity") > 0)
+        .withColumn("verdict", F.struct(REPORT_DATE, "gravity"))
+    )
+
+
+def _class_of(gravity: Column) -> Column:
+    return F.element_at(F.lit(list(STANDARD_CLASSES)), gravity.cast("int"))

@@ -107,14 +107,16 @@ def export_each_workbook(
 
     by_name = F.map_from_arrays(F.lit(settings.columns), F.array(*settings.columns))
     cells = F.transform("found", lambda column: F.col("_by_name")[column])
-    filled = tables.withColumn("_by_name", by_name).select("path", "found", cells.alias("cells"))
+    filled = tables.withColumn("_by_name", by_name).withColumn("cells", cells)
     headers_only = accepted.facts().select("path", "found")
     name = F.concat("path", F.lit(f".{snapshot.prefix}.{snapshot.stamp}"))
-    files = filled.unionByName(headers_only, allowMissingColumns=True)
+    files = filled.unionByName(headers_only, allowMissingColumns=True).withColumns(
+        {"name": name, "headers": F.col("found")}
+    )
     with publishing(spark, snapshot.path, snapshot.overwrite) as staging:
-        write_named_workbooks(files.withColumns({"name": name, "headers": F.col("found")}), staging)
+        write_named_workbooks(files, staging, order="place")
     log.info("Wrote %s", snapshot.path)
-    return tables.drop("found")
+    return tables.drop("found", "place")
 
 
 def _long_table_per_layout(
@@ -130,7 +132,7 @@ def _long_table_per_layout(
     classed = settings.standardize(kept, rules).withColumns(
         {column: F.when(present, F.col(column)) for column, present in has.items()}
     )
-    return settings.expand(classed).select("path", *settings.columns, "found").distinct()
+    return settings.distinct(settings.expand(classed), keep=("found",), with_place=True)
 
 
 def cohort_from_workbooks(

@@ -5,26 +5,39 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from casemill.plans import lab_metrics, linkage, patient_groups, suggestions, variants
+from casemill.plans.long_table import LongTable
 from casemill.queries.inputs import Inputs
-from casemill.queries.long_table import long_table
+from casemill.register import REPORT_DATE
 
 # Suggestions are learned from the rows received before this day.
 TRAINING_CUTOFF = "2024-01-01"
 
 
+def _variant_rows(spark: SparkSession, folder: str, *patient_fields: str) -> DataFrame:
+    """The long table's variant rows, repeats included, with only the patient fields needed."""
+    inputs = Inputs(spark, folder)
+    settings = LongTable(placeholders=False, patient_fields=patient_fields)
+    return settings.expanded_rows(inputs.sheets, inputs.class_rules)
+
+
 def gene_class_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Patients per gene and standard variant class."""
-    return variants.gene_class_counts(long_table(spark, folder))
+    return variants.gene_class_counts(_variant_rows(spark, folder))
 
 
 def recurrent_variants(spark: SparkSession, folder: str) -> DataFrame:
     """For each gene, the five DNA changes found in the most patients."""
-    return variants.recurrent_variants(long_table(spark, folder))
+    return variants.recurrent_variants(_variant_rows(spark, folder))
 
 
 def discordant_variant_classes(spark: SparkSession, folder: str) -> DataFrame:
     """Variants that were given different standard classes and deserve another look."""
-    return variants.discordant_classes(long_table(spark, folder))
+    return variants.discordant_classes(_variant_rows(spark, folder, REPORT_DATE))
+
+
+def outdated_variant_reports(spark: SparkSession, folder: str) -> DataFrame:
+    """Patients whose variant has since been reported on the other side of "likely pathogenic"."""
+    return variants.outdated_reports(_variant_rows(spark, folder, REPORT_DATE))
 
 
 def diagnostic_yield(spark: SparkSession, folder: str) -> DataFrame:
@@ -61,7 +74,7 @@ def link_mistyped_patients(spark: SparkSession, folder: str) -> DataFrame:
 def predict_variant_class(spark: SparkSession, folder: str) -> DataFrame:
     """A suggested class for every single variant, learned from those classed earlier."""
     inputs = Inputs(spark, folder)
-    return suggestions.suggest_variant_classes(inputs.sheets, inputs.rules.classes(), TRAINING_CUTOFF)
+    return suggestions.suggest_variant_classes(inputs.sheets, inputs.class_rules, TRAINING_CUTOFF)
 
 
 def predict_remark_outcome(spark: SparkSession, folder: str) -> DataFrame:

@@ -28,12 +28,29 @@ RECURRENT_VARIANTS = f"""
     SELECT *, (row_number() OVER (PARTITION BY gen ORDER BY patients DESC, cdna))::INT AS variant_rank
     FROM counted QUALIFY variant_rank <= 5"""
 
-DISCORDANT_VARIANT_CLASSES = f"""
-    WITH {_VARIANT_STEPS},
+_GRADED_STEPS = f"""{_VARIANT_STEPS},
     graded AS (
         SELECT *, list_position(
             ['Risk factor', 'VUS', 'Likely pathogenic', 'Pathogenic'], klassifizierung) AS gravity
-        FROM genes WHERE cdna IS NOT NULL AND gravity > 0)
+        FROM genes WHERE cdna IS NOT NULL AND gravity > 0)"""
+
+OUTDATED_VARIANT_REPORTS = f"""
+    WITH {_GRADED_STEPS},
+    own AS (
+        SELECT DISTINCT ON (gen, cdna, blutbuch_nummer) * FROM graded
+        ORDER BY befunddatum DESC NULLS LAST, gravity DESC),
+    latest AS (
+        SELECT DISTINCT ON (gen, cdna) * FROM graded
+        ORDER BY befunddatum DESC NULLS LAST, gravity DESC)
+    SELECT own.blutbuch_nummer, gen, cdna, own.klassifizierung AS reported_class,
+        own.befunddatum AS reported_on, latest.klassifizierung AS latest_class,
+        latest.befunddatum AS latest_on,
+        if(latest.gravity > 2, 'upgraded', 'downgraded') AS direction
+    FROM own JOIN latest USING (gen, cdna)
+    WHERE latest.befunddatum > own.befunddatum AND (latest.gravity > 2) <> (own.gravity > 2)"""
+
+DISCORDANT_VARIANT_CLASSES = f"""
+    WITH {_GRADED_STEPS}
     SELECT gen, cdna, count(DISTINCT gravity)::INT AS class_count,
         arg_min(klassifizierung, gravity) AS mildest_class,
         arg_max(klassifizierung, gravity) AS gravest_class,

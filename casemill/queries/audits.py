@@ -10,7 +10,7 @@ from casemill.queries.inputs import Inputs
 
 def _around_recoding(spark: SparkSession, folder: str) -> DataFrame:
     inputs = Inputs(spark, folder)
-    return long_table_audits.around_recoding(inputs.sheets, inputs.rules.classes())
+    return long_table_audits.around_recoding(inputs.sheets, inputs.class_rules)
 
 
 def long_table_column_profile(spark: SparkSession, folder: str) -> DataFrame:
@@ -46,7 +46,7 @@ def fill_audit(spark: SparkSession, folder: str) -> DataFrame:
 def long_table_stage_counts(spark: SparkSession, folder: str) -> DataFrame:
     """The rows and patients that each stage of the long-table export removes or adds."""
     inputs = Inputs(spark, folder)
-    return long_table_audits.stage_counts(inputs.sheets, inputs.rules.classes(), inputs.allow_list)
+    return long_table_audits.stage_counts(inputs.sheets, inputs.class_rules, inputs.allow_list)
 
 
 def misattributed_exome_rows(spark: SparkSession, folder: str) -> DataFrame:
@@ -132,3 +132,15 @@ def report_name_collisions(spark: SparkSession, folder: str) -> DataFrame:
     """Selected reports that would overwrite each other if copied into one flat folder."""
     inputs = Inputs(spark, folder)
     return report_audits.name_collisions(inputs.transfer, inputs.sheets, inputs.listing)
+
+
+def transfers_without_sharing_mark(spark: SparkSession, folder: str) -> DataFrame:
+    """Patients whose reports would be copied although none of their rows has the sharing mark."""
+    inputs = Inputs(spark, folder)
+    return report_audits.unmarked_transfers(inputs.transfer, inputs.sheets, inputs.listing)
+
+
+def cutoff_misjudged_patients(spark: SparkSession, folder: str) -> DataFrame:
+    """Patients whom the transfer selects or leaves out only because it compares dates as text."""
+    inputs = Inputs(spark, folder)
+    return report_audits.misjudged_by_cutoff(inputs.transfer, inputs.sheets, inputs.listing)

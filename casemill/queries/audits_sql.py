@@ -287,3 +287,20 @@ REPORT_NAME_COLLISIONS = f"""
     SELECT string_split(path, '/')[-1] AS file_name, count(*) AS file_count,
         count(DISTINCT blutbuch_nummer) AS patients, count(DISTINCT file_content) AS distinct_contents
     FROM manifest GROUP BY ALL HAVING count(*) > 1"""
+
+TRANSFERS_WITHOUT_SHARING_MARK = f"""
+    WITH {MANIFEST_STEPS}, ticked AS (SELECT * FROM {KEYED_ROWS} WHERE datatransfer IN ('X', 'x'))
+    SELECT blutbuch_nummer, count(*) AS due_reports, sum(size_bytes)::BIGINT AS due_bytes
+    FROM manifest ANTI JOIN ticked USING (blutbuch_nummer) GROUP BY ALL"""
+
+CUTOFF_MISJUDGED_PATIENTS = f"""
+    WITH {MANIFEST_STEPS},
+    judged AS (
+        SELECT blutbuch_nummer, max(eingang) AS latest_eingang,
+            max({as_date(stripped("eingang"))}) AS latest_intake,
+            blutbuch_nummer IN (SELECT recent.blutbuch_nummer FROM recent) AS selected
+        FROM qualifying GROUP BY blutbuch_nummer)
+    SELECT blutbuch_nummer, latest_eingang, latest_intake,
+        if(selected, 'wrongly_selected', 'wrongly_left_out') AS verdict, count(path) AS reports
+    FROM judged LEFT JOIN catalogued USING (blutbuch_nummer)
+    WHERE selected <> coalesce(latest_intake >= DATE '2022-01-01', false) GROUP BY ALL"""

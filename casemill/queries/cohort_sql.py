@@ -56,14 +56,15 @@ def cohort_steps(fill: str = _FILL_ACROSS_CASES, lookups: str = _WITH_LOOKUPS) -
                  ELSE bemerkung END AS outcome
         FROM filled),
     attached AS ({lookups}),
+    qualifying AS (
+        SELECT * FROM attached
+        WHERE panel_oder_segregation = 'Exom/Nephro' AND contains(einsender, 'Auréval')
+            AND NOT coalesce(contains(standort, 'Other'), false) AND outcome <> 'in_process'
+            AND geschlecht IS NOT NULL AND blutbuch_nummer IS NOT NULL),
     gathered AS (
         SELECT geschlecht, blutbuch_nummer, max(eingang) AS eingang, max(outcome) AS outcome,
             {", ".join(map(_joined, _LISTS))}
-        FROM attached
-        WHERE panel_oder_segregation = 'Exom/Nephro' AND contains(einsender, 'Auréval')
-            AND NOT coalesce(contains(standort, 'Other'), false) AND outcome <> 'in_process'
-            AND geschlecht IS NOT NULL AND blutbuch_nummer IS NOT NULL
-        GROUP BY geschlecht, blutbuch_nummer),
+        FROM qualifying GROUP BY geschlecht, blutbuch_nummer),
     summary AS (
         SELECT geschlecht, blutbuch_nummer, einsender, eingang, sub_panel, standort, datatransfer,
             befunder, gen, outcome, klassifizierung,

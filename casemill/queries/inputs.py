@@ -10,6 +10,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from casemill.operators.columns import HeaderChoices
+from casemill.operators.recode import ClassRules
 from casemill.plans.cohort import Cohort
 from casemill.plans.reports import read_listing
 from casemill.plans.rules import Lookups, Rules
@@ -60,6 +61,10 @@ class Inputs:
     def rules(self) -> Rules:
         return Rules.read(self.spark, self.path("recode_rules"), self.path("variant_rules"))
 
+    @cached_property
+    def class_rules(self) -> ClassRules:
+        return self.rules.classes("class_long")
+
     @cached_property
     def cohort(self) -> Cohort:
         lookups = Lookups.read(self.spark, self.path("sender_sites"), self.path("subpanel_names"))

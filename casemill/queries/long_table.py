@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from itertools import pairwise
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from casemill.operators.joins import compare_rows
@@ -10,6 +12,7 @@ from casemill.operators.ranking import preview
 from casemill.plans.export import export_by_report_year, export_long_table, store_long_table
 from casemill.plans.long_table import LongTable, classified_variants
 from casemill.plans.long_table_audits import snapshot_changes
+from casemill.plans.sheets import received_before
 from casemill.queries.inputs import Inputs, fresh_snapshot
 from casemill.register import CLASS, LONG_TABLE_COLUMNS, POSITION, SHEET
 from casemill.sinks.snapshots import read_csv, write_snapshot
@@ -44,7 +47,7 @@ def variant_or_placeholder_rows(spark: SparkSession, folder: str) -> DataFrame:
 def classify_variants(spark: SparkSession, folder: str) -> DataFrame:
     """Every variant row with its class as written, its standard class, and what decided it."""
     inputs = Inputs(spark, folder)
-    return classified_variants(inputs.sheets, inputs.rules.classes()).select(
+    return classified_variants(inputs.sheets, inputs.class_rules).select(
         POSITION, "gen", "cdna", "protein", "written_class", CLASS, "class_source"
     )
 
@@ -58,7 +61,7 @@ def expand_semicolon_lists(spark: SparkSession, folder: str) -> DataFrame:
 def long_table(spark: SparkSession, folder: str, settings: LongTable = LongTable()) -> DataFrame:
     """The long table of all patients, without writing anything."""
     inputs = Inputs(spark, folder)
-    return settings.build(inputs.sheets, inputs.rules.classes())
+    return settings.build(inputs.sheets, inputs.class_rules)
 
 
 def long_table_key_first(spark: SparkSession, folder: str) -> DataFrame:
@@ -74,20 +77,20 @@ def long_table_variants_only(spark: SparkSession, folder: str) -> DataFrame:
 def long_table_export(spark: SparkSession, folder: str) -> DataFrame:
     """The main job: the long table of the allow-listed patients, also written as a CSV snapshot."""
     inputs, snapshot = Inputs(spark, folder), fresh_snapshot(spark, "long_table", "csv")
-    return export_long_table(inputs.sheets, inputs.rules.classes(), inputs.allow_list, snapshot).table
+    return export_long_table(inputs.sheets, inputs.class_rules, inputs.allow_list, snapshot).table
 
 
 def long_table_preview(spark: SparkSession, folder: str) -> DataFrame:
     """The first ten rows of the exported long table in its natural order."""
-    inputs = Inputs(spark, folder)
-    placed = LongTable().build_with_places(inputs.sheets, inputs.rules.classes(), inputs.allow_list)
-    return preview(placed, "place", 10, "row_rank")
+    inputs, settings = Inputs(spark, folder), LongTable()
+    expanded = settings.expanded_rows(inputs.sheets, inputs.class_rules, inputs.allow_list)
+    return preview(settings.distinct(expanded, with_place=True), "place", 10, "row_rank")
 
 
 def long_table_all_patients(spark: SparkSession, folder: str) -> DataFrame:
     """The long table without an allow list, stored as the base table for analyses."""
     inputs = Inputs(spark, folder)
-    return store_long_table(inputs.sheets, inputs.rules.classes(), fresh_folder(spark, "long-table"))
+    return store_long_table(inputs.sheets, inputs.class_rules, fresh_folder(spark, "long-table"))
 
 
 def export_workbook_shards(spark: SparkSession, folder: str) -> DataFrame:
@@ -102,17 +105,17 @@ def csv_snapshot_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     return read_csv(spark, path, cells.schema)
 
 
-def _delivery() -> Column:
-    """The number of the delivery that brought a row; 0 for the earlier state."""
-    started = [F.col("received_at") >= F.lit(day).cast("timestamp_ntz") for day in DELIVERY_STARTS]
-    return sum(has_started.cast("int") for has_started in started)
+def _deliveries(sheets: DataFrame) -> list[DataFrame]:
+    """The rows of the earlier state, and then those of each later delivery."""
+    before = [received_before(day) for day in DELIVERY_STARTS]
+    periods = pairwise([F.lit(False), *before, F.lit(True)])
+    return [sheets.where(~before_start & before_end) for before_start, before_end in periods]
 
 
 def long_table_snapshot_diff(spark: SparkSession, folder: str) -> DataFrame:
     """The long-table rows that were added or withdrawn since the earlier state of the register."""
     inputs = Inputs(spark, folder)
-    states = inputs.sheets.where(_delivery() == 0), inputs.sheets
-    return snapshot_changes(*[LongTable().build(rows, inputs.rules.classes()) for rows in states])
+    return snapshot_changes(_deliveries(inputs.sheets)[0], inputs.sheets, inputs.class_rules)
 
 
 def long_table_upsert(spark: SparkSession, folder: str) -> DataFrame:
@@ -121,8 +124,7 @@ def long_table_upsert(spark: SparkSession, folder: str) -> DataFrame:
     ``in_first_load`` marks the rows that were already there at first.
     """
     inputs = Inputs(spark, folder)
-    table = MaintainedLongTable(spark, fresh_folder(spark, "long-table"), inputs.rules.classes())
-    deliveries = [inputs.sheets.where(_delivery() == no) for no in range(len(DELIVERY_STARTS) + 1)]
-    versions = [table.merge(delivery) for delivery in deliveries]
-    compared = compare_rows(table.read(versions[0]), table.read())
-    return compared.where("in_after").drop("in_after").withColumnRenamed("in_before", "in_first_load")
+    table = MaintainedLongTable(spark, fresh_folder(spark, "long-table"), inputs.class_rules)
+    versions = [table.merge(delivery) for delivery in _deliveries(inputs.sheets)]
+    current = compare_rows(table.read(versions[0]), table.read()).where("in_after")
+    return current.drop("in_after").withColumnRenamed("in_before", "in_first_load")

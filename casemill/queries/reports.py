@@ -24,7 +24,8 @@ def report_catalog(spark: SparkSession, folder: str) -> DataFrame:
 
 def mirror_report_files(spark: SparkSession, folder: str) -> DataFrame:
     """Copy every catalogued report to a fresh folder, and return the outcome of each copy."""
-    return ReportShare().mirror(Inputs(spark, folder).listing, fresh_folder(spark, "mirror"))
+    share = ReportShare()
+    return share.copy(share.sources(Inputs(spark, folder).listing), fresh_folder(spark, "mirror"))
 
 
 def transfer_manifest(spark: SparkSession, folder: str) -> DataFrame:

@@ -16,7 +16,7 @@ from casemill.streaming.workbooks import WorkbookIntake
 def stream_long_table(spark: SparkSession, folder: str) -> DataFrame:
     """The allow-listed long table, maintained from a stream of sheet rows in any order."""
     inputs, state = Inputs(spark, folder), fresh_folder(spark, "long-table")
-    table = MaintainedLongTable(spark, state, inputs.rules.classes(), inputs.allow_list)
+    table = MaintainedLongTable(spark, state, inputs.class_rules, inputs.allow_list)
     table.start(inputs.stream("case_rows")).awaitTermination()
     return table.read()
 

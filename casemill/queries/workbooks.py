@@ -69,7 +69,7 @@ def long_table_from_workbooks(spark: SparkSession, folder: str) -> DataFrame:
     return export_each_workbook(
         workbooks.where(of_kind("cases")),
         inputs.headers("long"),
-        inputs.rules.classes(),
+        inputs.class_rules,
         workbook_inputs.allow_entries(workbooks.where(of_kind("allow")), allow_headers),
         fresh_snapshot(spark, "long_table", "xlsx"),
     )

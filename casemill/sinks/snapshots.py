@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 
 from casemill.errors import ConfigError, OutputExistsError
 from casemill.functions.dates import STAMP_TO_SECOND, utc_time
-from casemill.sinks.workbooks import write_workbooks
+from casemill.sinks.workbooks import write_sharded_workbooks, write_workbooks
 from casemill.storage import Location, fresh_folder, publishing
 
 log = logging.getLogger(__name__)
@@ -90,7 +90,7 @@ def write_snapshot(table: DataFrame, snapshot: Snapshot, null_text: str = "") ->
 def write_sharded_snapshot(table: DataFrame, snapshot: Snapshot, shard: Column) -> DataFrame:
     """Write a snapshot of workbooks that each hold rows of one shard; returns a row per file."""
     with publishing(table.sparkSession, snapshot.path, snapshot.overwrite) as staging:
-        written = write_workbooks(table, staging, shard)
+        written = write_sharded_workbooks(table, staging, shard)
     log.info("Wrote %s", snapshot.path)
     return written
 

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from casemill.operators.groups import first_row_per_key
-from casemill.operators.joins import compare_rows, not_matching
+from casemill.operators.joins import differing_rows, not_matching
 from casemill.sources.tables import empty_table
 from casemill.storage import Location, publishing
 
@@ -88,10 +88,9 @@ class StoredTable:
         """Put ``rows`` in the place of the stored rows ``outdated``, writing only what differs."""
         if self.version == NO_VERSION:
             self.replace(rows, version)
-            return
-        compared = compare_rows(outdated, self._conformed(rows))
-        differing = compared.where(F.col("in_before") != F.col("in_after"))
-        self._write_delta(differing.withColumnRenamed("in_before", "_deleted").drop("in_after"), version)
+        else:
+            changes = differing_rows(outdated, self._conformed(rows)).drop("in_after")
+            self._write_delta(changes.withColumnRenamed("in_before", "_deleted"), version)
 
     def _conformed(self, rows: DataFrame) -> DataFrame:
         return rows.to(empty_table(self.spark, self.schema).schema)

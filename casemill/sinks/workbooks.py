@@ -1,4 +1,9 @@
-"""Writing tables as XLSX workbooks, in parallel and of any total size."""
+"""Writing tables as XLSX workbooks of text cells, in parallel and of any total size.
+
+Each writer returns a row per ``file`` with its ``data_rows``, ``filled_cells`` and
+``text_length``. Rows are streamed, and those beyond a sheet's limit go on in ``<name>.2.xlsx``.
+A file appears only when it is complete, and a retried task writes the same names again.
+"""
 
 from __future__ import annotations
 
@@ -18,20 +23,62 @@ from casemill.tasks import send_with_tasks
 MAX_DATA_ROWS = MAX_ROWS - 1
 
 # A shard is cut into workbooks of about this many rows, which open quickly and balance the tasks.
-ROWS_PER_WORKBOOK = 100_000
+ROWS_PER_WORKBOOK = 50_000
 
 _WRITTEN = "name string, file string, data_rows bigint, filled_cells bigint, text_length bigint"
 
 
+def write_workbooks(table: DataFrame, folder: str) -> DataFrame:
+    """Write a workbook per partition. Read in name order, they keep a sorted table's order."""
+    name = F.format_string("part-%05d", F.spark_partition_id()).alias("name")
+    headers = F.lit(table.columns).alias("headers")
+    written = _write_runs(table.select(name, headers, _cells(table)), folder)
+    if not written.isEmpty():
+        return written
+    no_cells = F.lit(None).cast("array<string>").alias("cells")
+    one_row = table.sparkSession.range(1, numPartitions=1)
+    return _write_runs(one_row.select(name, headers, no_cells), folder)
+
+
+def write_sharded_workbooks(
+    table: DataFrame, folder: str, shard: Column, rows_per_workbook: int = ROWS_PER_WORKBOOK
+) -> DataFrame:
+    """Write workbooks named ``<shard>-<part>.xlsx``; the result names each file's ``shard``.
+
+    ``shard`` is non-null text. Shards are counted first and a large one is cut by row hash, so
+    that it is written by many tasks. The table is read twice.
+    """
+    rows = table.select(shard.alias("shard"), _cells(table))
+    parts = rows.groupBy("shard").agg(F.ceil(F.count("*") / rows_per_workbook).alias("parts"))
+    part = F.pmod(F.xxhash64("cells"), F.col("parts"))
+    named = rows.join(materialize(parts, "shards"), "shard").select(
+        F.format_string("%s-%05d", F.url_encode("shard"), part).alias("name"),
+        F.lit(table.columns).alias("headers"),
+        "cells",
+    )
+    written = write_named_workbooks(named, folder, order="cells")
+    return written.withColumn("shard", F.url_decode(F.regexp_replace("name", r"-\d+$", "")))
+
+
 def write_named_workbooks(
-    rows: DataFrame, folder: str, max_data_rows: int = MAX_DATA_ROWS
+    rows: DataFrame, folder: str, order: str, max_data_rows: int = MAX_DATA_ROWS
 ) -> DataFrame:
-    """Write the rows of each ``name`` to ``<folder>/<name>.xlsx`` and describe the files.
+    """Write the rows of each ``name``, sorted by ``order``, to ``<folder>/<name>.xlsx``.
 
     ``headers`` and ``cells`` are arrays of text. A row with null ``cells`` only ensures that its
-    workbook exists. Rows are streamed, and those beyond a sheet's limit go on in ``<name>.2.xlsx``.
-    A file appears only when it is complete, and a retried task writes the same files again.
+    workbook exists.
     """
+    gathered = rows.repartition("name").sortWithinPartitions("name", order)
+    return _write_runs(gathered.select("name", "headers", "cells"), folder, max_data_rows)
+
+
+def _cells(table: DataFrame) -> Column:
+    texts = [table[index].cast("string") for index in range(len(table.columns))]
+    return F.array(*texts).alias("cells")
+
+
+def _write_runs(rows: DataFrame, folder: str, max_data_rows: int = MAX_DATA_ROWS) -> DataFrame:
+    """Write each run of consecutive rows that share a name; no name may have a second run."""
     destination = Location(rows.sparkSession, folder)
     destination.make_folder()
     root = destination.qualified()
@@ -43,9 +90,9 @@ def write_named_workbooks(
             for batch in batches
         )
         written = []
-        for name, group in groupby(records, key=lambda record: record[0]):
-            for part, (_, headers, first) in enumerate(group, 1):
-                rest = (cells for _, _, cells in group)
+        for name, run in groupby(records, key=lambda record: record[0]):
+            for part, (_, headers, first) in enumerate(run, 1):
+                rest = (cells for _, _, cells in run)
                 filled = (cells for cells in chain([first], rest) if cells is not None)
                 file = f"{name}.xlsx" if part == 1 else f"{name}.{part}.xlsx"
                 with task_files.whole_file(files, task_files.below(base, file)) as stream:
@@ -55,35 +102,4 @@ def write_named_workbooks(
             yield pa.RecordBatch.from_pylist(written)
 
     send_with_tasks(task_files, xlsx)
-    ordered = rows.select("name", "headers", "cells").repartition("name")
-    written = ordered.sortWithinPartitions("name", "cells").mapInArrow(write, _WRITTEN)
-    return materialize(written, "written-workbooks")
-
-
-def write_workbooks(
-    table: DataFrame,
-    folder: str,
-    shard: Column | None = None,
-    rows_per_workbook: int = ROWS_PER_WORKBOOK,
-) -> DataFrame:
-    """Write a table as workbooks named ``<shard>-<part>.xlsx``; returns a row per file.
-
-    ``shard`` is non-null text. Shards are counted first and a large one is cut by row hash, so
-    that it is written by many tasks. The table is read twice.
-    """
-    spark, columns = table.sparkSession, table.columns
-    rows = table.select(
-        (F.lit("part") if shard is None else shard).alias("shard"),
-        F.array(*[table[index].cast("string") for index in range(len(columns))]).alias("cells"),
-    )
-    parts = F.ceil(F.count("*") / rows_per_workbook).alias("parts")
-    part = F.pmod(F.xxhash64("cells"), F.col("parts"))
-    named = rows.join(materialize(rows.groupBy("shard").agg(parts), "shards"), "shard").select(
-        F.format_string("%s-%05d", F.url_encode("shard"), part).alias("name"), "cells"
-    )
-    if shard is None:
-        headers_only = spark.range(1).select(F.lit("part-00000").alias("name"))
-        named = named.unionByName(headers_only, allowMissingColumns=True)
-    written = write_named_workbooks(named.withColumn("headers", F.lit(columns)), folder)
-    shard_of_file = F.url_decode(F.regexp_replace("name", r"-\d+$", ""))
-    return written.select(shard_of_file.alias("shard"), *written.columns[1:])
+    return materialize(rows.mapInArrow(write, _WRITTEN), "written-workbooks")

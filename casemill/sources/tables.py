@@ -6,12 +6,13 @@ import logging
 import posixpath
 from collections.abc import Callable
 
+from py4j.protocol import Py4JJavaError
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from casemill.errors import MissingInputError
+from casemill.errors import MissingInputError, UnreadableInputError
 from casemill.register import TEXT_COLUMNS
 from casemill.storage import Location
 
@@ -46,6 +47,8 @@ def read_table(spark: SparkSession, path: str, schema: str | None = None) -> Dat
         if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
             raise MissingInputError(f"No table at {path}") from error
         raise
+    except Py4JJavaError as error:
+        raise UnreadableInputError(f"Cannot read the table at {path}") from error
 
 
 def read_curated(spark: SparkSession, path: str, schema: str) -> DataFrame:

@@ -91,16 +91,14 @@ class ContinuousTransfer:
     ) -> StreamingQuery:
         """Select the patients once from the static ``sheets``, then follow the ``files``."""
         recent = self.transfer.cohort.patients(sheets, self.transfer.cutoff).select(PATIENT)
-        recent = materialize(recent, "recent-patients")
+        recent, share = materialize(recent, "recent-patients"), self.transfer.share
 
         def apply_batch(batch: DataFrame, batch_id: int) -> None:
             if self.table.version < batch_id:
-                batch = materialize(batch, "batch")
-                due = self.transfer.reports_of(recent, batch)
-                self._add_to_tally(self.transfer.share.copy(due, batch, self.destination), batch_id)
+                due = share.sources(batch, PATIENT, "modified_at").join(recent, PATIENT, "left_semi")
+                self._add_to_tally(share.copy(due, self.destination), batch_id)
 
-        reports = files.where(self.transfer.share.is_report())
-        return start_stream(reports, self.folder, apply_batch, interval)
+        return start_stream(files, self.folder, apply_batch, interval)
 
     def _add_to_tally(self, copies: DataFrame, batch_id: int) -> None:
         """The tally's version is the batch's id, so that no batch is added twice."""

@@ -7,7 +7,12 @@ from pathlib import Path
 import pytest
 
 from casemill import cli
-from casemill.errors import ConfigError, MissingColumnsError, MissingInputError
+from casemill.errors import (
+    ConfigError,
+    MissingColumnsError,
+    MissingInputError,
+    UnreadableInputError,
+)
 from casemill.operators.recode import ClassRules, fallback_table, synonym_table
 from casemill.plans.config import export_from_config, load_config
 from casemill.plans.export import export_long_table, store_long_table
@@ -53,7 +58,7 @@ OTHER_ROWS = [
     ("K-03", "AF4", EXOME, "negativ", _, "2023-04-01", _, _, _, _),
 ]
 ALLOWED = [" K-01", "K-03", "K-03", "K-04", _, "K-99"]
-EXPORTED = [MISATTRIBUTED_ROW, *OTHER_ROWS]
+EXPORTED = [*OTHER_ROWS[:4], MISATTRIBUTED_ROW, *OTHER_ROWS[4:]]
 
 
 @pytest.fixture(scope="module")
@@ -135,16 +140,20 @@ def test_the_command_line_runs_from_xlsx_to_xlsx(spark, tmp_path):
     (content,) = files_below(tmp_path / "out").values()
     found, rows = grid_rows(read_grid(content), {name: [name] for name in mapping.values()})
     assert found == list(mapping.values())
-    assert_same_rows([row.values() for row in rows], [[cell or _ for cell in row] for row in EXPORTED])
+    assert [[*row.values()] for row in rows] == [[cell or _ for cell in row] for row in EXPORTED]
 
 
-@pytest.mark.parametrize("allow_list", ["missing.xlsx", "damaged.xlsx", "missing.parquet"])
-def test_a_bad_allow_list_never_exports_everyone(spark, tmp_path, allow_list):
+@pytest.mark.parametrize("ending", ["xlsx", "parquet"])
+@pytest.mark.parametrize(
+    ("name", "error"), [("missing", MissingInputError), ("damaged", UnreadableInputError)]
+)
+def test_a_bad_allow_list_never_exports_everyone(spark, tmp_path, name, error, ending):
+    allow_list = f"{name}.{ending}"
     write_tables(tmp_path, case_rows=case_rows(COLUMNS, SHEET))
-    # Deliberately not a workbook.
-    (tmp_path / "damaged.xlsx").write_text("Nummer;Gen")
+    # The damaged file is made up for this test.
+    (tmp_path / f"damaged.{ending}").write_text("Nummer;Gen")
     paths = {"input_table": tmp_path / "case_rows.parquet", "allow_list": tmp_path / allow_list}
-    with pytest.raises(MissingInputError, match=allow_list):
+    with pytest.raises(error, match=allow_list):
         export_from_config(spark, write_config(tmp_path, paths))
     assert not (tmp_path / "out").exists()
 

@@ -73,7 +73,7 @@ def test_late_rows_move_variants_and_withdraw_placeholders(spark, inputs, tmp_pa
     def shown():
         return table.read().select(PATIENT, "gen", "bemerkung")
 
-    table = MaintainedLongTable(spark, str(tmp_path), inputs.rules.classes())
+    table = MaintainedLongTable(spark, str(tmp_path), inputs.class_rules)
     table.merge(
         delivery(
             {
@@ -100,7 +100,7 @@ def test_long_table_is_right_after_every_batch(spark, inputs, tmp_path):
     for number, rows in enumerate([ODD["case_rows"][:-60], ODD["case_rows"][-60:]]):
         inbox.deliver(rows)
         seen += rows
-        table = MaintainedLongTable(spark, str(tmp_path), inputs.rules.classes(), inputs.allow_list)
+        table = MaintainedLongTable(spark, str(tmp_path), inputs.class_rules, inputs.allow_list)
         table.start(inbox.stream).awaitTermination()
         so_far = write_tables(tmp_path / f"seen-{number}", **ODD | {"case_rows": seen})
         assert_matches_sql(table.read(), long_table_sql.LONG_TABLE_EXPORT, so_far)

@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from casemill.sinks.workbooks import write_named_workbooks, write_workbooks
+from casemill.sinks.workbooks import write_named_workbooks, write_sharded_workbooks
 from casemill.sources.workbooks import scan_workbooks, workbook_files
 from casemill.sources.xlsx import read_first_sheet
 from tests.helpers import assert_same_rows, files_below, frame, tuples
@@ -72,7 +72,7 @@ def test_awkward_text_survives_a_sharded_round_trip(spark, tmp_path):
     texts = [" a ", "<&>\"'", "a\r\nb\tc", "\x00\x1f", "_x0041_", "_x0041\x01", "=1+1", "007", "🧊"]
     rows = [("a/b" if no else "c", str(no), text) for no, text in enumerate([None, *texts * 5])]
     table = frame(spark, "shard string, no string, text string", rows)
-    written = write_workbooks(table, str(tmp_path), F.col("shard"), rows_per_workbook=16)
+    written = write_sharded_workbooks(table, str(tmp_path), F.col("shard"), rows_per_workbook=16)
 
     per_shard = written.groupBy("shard").agg(F.count("*"), F.sum("data_rows"))
     assert_same_rows(per_shard, [("a/b", 3, 45), ("c", 1, 1)])
@@ -85,6 +85,6 @@ def test_rows_beyond_the_sheet_limit_go_on_in_further_files(spark, tmp_path):
     rows = [("full", ["n"], [str(no)]) for no in range(6)] + [("full", ["n"]), ("sub/none", ["n"])]
     table = frame(spark, "name string, headers array<string>, cells array<string>", rows)
     for _ in range(2):
-        write_named_workbooks(table, str(tmp_path), max_data_rows=3)
+        write_named_workbooks(table, str(tmp_path), "cells", max_data_rows=3)
         found = {name: list(read_grid(data).values()) for name, data in files_below(tmp_path).items()}
         assert found == {"full.xlsx": [*"n012"], "full.2.xlsx": [*"n345"], "sub/none.xlsx": ["n"]}

@@ -177,7 +177,7 @@ def test_each_workbook_is_written_with_the_columns_it_has(spark, sample_folder,
     choices = {PATIENT: ["Nr"], TEST_TYPE: ["Test"], "bemerkung": ["Note"], "cdna": ["cDNA"]}
     snapshot = Snapshot(str(tmp_path), "long", run_time=RUN_TIME)
     cases = scan_workbooks(frame(spark, FILES, layouts.items()))
-    rules = Inputs(spark, sample_folder).rules.classes()
+    rules = Inputs(spark, sample_folder).class_rules
     tables = export_each_workbook(cases, choices, rules, None, snapshot)
 
     assert tables.dropna(how="all", subset=[TEST_TYPE, CLASS]).isEmpty()
