@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from casemill.operators.components import connected_components, describe_components
 from casemill.operators.fill import fill_down
 from casemill.operators.groups import with_group_values
+from casemill.operators.joins import join_null_safe
 from casemill.operators.profile import cells
 from casemill.operators.similarity import with_slips
 from casemill.plans.patient_groups import is_patient_number
@@ -132,7 +133,7 @@ def _agreements(pairs: DataFrame, facts: DataFrame) -> DataFrame:
         F.min(F.when(F.col("fact") == fact, F.col("holders"))).alias(f"holders_{fact}")
         for fact in AGREEMENT_RATES
     ]
-    return with_group_values(shared, value, {}, "number", holders).groupBy(*_PAIR).agg(*rarest)
+    return join_null_safe(shared, holders, value).groupBy(*_PAIR).agg(*rarest)
 
 
 def _decide(pairs: DataFrame, numbers: DataFrame, agreements: DataFrame) -> DataFrame:

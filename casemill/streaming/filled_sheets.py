@@ -11,16 +11,20 @@ from casemill.operators.fill import SheetOrder
 from casemill.operators.groups import first_row_per_key
 from casemill.operators.profile import blank_flag, mark_blanks
 from casemill.plans.sheets import REGISTER_ORDER
+from casemill.register import PATIENT
 from casemill.sinks.stored import NO_VERSION, StoredTable
+from casemill.storage import materialize
 
 
 class FilledSheets:
     """A stored ``table`` of rows with the text ``columns``, to which ``fill`` has been applied.
 
-    ``fill`` keeps every row and supplies blanks in the columns ``filled`` from rows above. A new
-    row can therefore only change rows below it in its own sheet. Each delivery fills just those
-    tails again, starting from the last row above them, and stores only the rows that changed.
-    If ``fill`` skips some rows, ``kind`` tells them apart and the last row of each kind is used.
+    ``fill`` keeps every row and supplies blanks in the columns ``filled``, the patient among them,
+    from rows above. A new row can therefore only change rows below it in its own sheet. Each
+    delivery fills just those tails again, seeded with the last row above them. If ``fill`` skips
+    some rows, ``kind`` tells them apart and the last row of each kind is a seed.
+
+    Only new and changed rows are written, each with the version it ``changed_in``.
     """
 
     def __init__(
@@ -35,33 +39,51 @@ class FilledSheets:
     ):
         self.columns, self.filled, self.fill, self.order = columns, filled, fill, order
         self.kind = F.lit(True) if kind is None else kind
+        self.place = [order.sheet, order.position]
         fields = [
-            f"{order.sheet} bigint, {order.position} bigint",
+            *[f"{column} bigint" for column in self.place],
             *[f"{column} string" for column in columns],
             *[f"{blank_flag(column)} boolean" for column in filled],
+            "previous_patient string, changed_in bigint",
         ]
-        self.table = StoredTable(spark, path, ", ".join(fields), [order.sheet, order.position])
+        self.table = StoredTable(spark, path, ", ".join(fields), [order.position])
 
     def add(self, delivery: DataFrame, version: int | None = None) -> None:
-        """Merge new rows; one that was delivered before replaces its earlier self."""
-        sheet, position = place = self.table.keys
-        delivered = mark_blanks(delivery.select(*place, *self.columns), self.filled)
-        if self.table.version == NO_VERSION:
-            self.table.replace(self.fill(delivered, self.order), version)
-            return
+        """Merge new rows; those that were delivered before are ignored."""
+        latest = self.table.version
+        version = latest + 1 if version is None else version
+        delivered = mark_blanks(delivery.select(*self.place, *self.columns), self.filled)
+        if latest == NO_VERSION:
+            rows = self.fill(delivered, self.order).withColumn("previous_patient", F.col(PATIENT))
+        else:
+            rows = self._new_and_changed(delivered)
+        self.table.upsert(rows.withColumn("changed_in", F.lit(version)), version)
+
+    def changes(self, since: int) -> DataFrame:
+        """The rows written after version ``since``, under their new and their previous patient."""
+        patients = F.array_distinct(F.array(PATIENT, "previous_patient"))
+        return self.table.changes(since).withColumn(PATIENT, F.explode(patients))
 
-        stored = self.table.read()
+    def _new_and_changed(self, delivered: DataFrame) -> DataFrame:
+        sheet, position = self.place
         starts = delivered.groupBy(sheet).agg(F.min(position).alias("_start"))
-        touched = stored.join(starts, sheet)
+        touched = self.table.read().join(materialize(starts, "touched-sheets"), sheet)
         in_tail = F.col(position) >= F.col("_start")
-        tails = touched.where(in_tail).drop("_start")
-        heads = touched.where(~in_tail).select(*place, *self.filled, self.kind.alias("_kind"))
-        seeds = first_row_per_key(heads, [sheet, "_kind"], F.desc(position)).drop("_kind")
+        tails = touched.where(in_tail)
+        heads = touched.where(~in_tail).select(*self.place, *self.filled, self.kind.alias("_kind"))
+        seeds = first_row_per_key(heads, [sheet, "_kind"], F.desc(position))
 
-        as_written = tails.join(delivered, place, "left_anti").withColumns(
-            {c: F.when(~F.col(blank_flag(c)), F.col(c)) for c in self.filled}
+        values = F.struct(*self.filled)
+        as_written = {c: F.when(~F.col(blank_flag(c)), F.col(c)) for c in self.filled}
+        pending = (
+            tails.withColumns({"_before": values, **as_written})
+            .unionByName(delivered.join(tails, position, "left_anti"), allowMissingColumns=True)
+            .unionByName(seeds, allowMissingColumns=True)
+        )
+        is_seed = F.isnull(blank_flag(PATIENT))
+        previous = F.nvl2("_before", F.col("_before")[PATIENT], PATIENT)
+        return (
+            self.fill(materialize(pending, "tails"), self.order)
+            .where(~is_seed & ~values.eqNullSafe(F.col("_before")))
+            .withColumn("previous_patient", previous)
         )
-        pending = as_written.unionByName(delivered).unionByName(seeds, allowMissingColumns=True)
-        order = self.order.fitted(stored.select(*place).union(delivered.select(*place)))
-        is_seed = F.isnull(blank_flag(self.filled[0]))
-        self.table.merge(tails, self.fill(pending, order).where(~is_seed), version)

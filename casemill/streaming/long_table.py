@@ -5,12 +5,14 @@ from __future__ import annotations
 import posixpath
 from dataclasses import replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from casemill.operators.columns import require_columns
 from casemill.operators.fill import SheetOrder
-from casemill.operators.joins import matching
+from casemill.operators.groups import any_present
+from casemill.operators.joins import join_null_safe, matching
 from casemill.operators.recode import ClassRules
 from casemill.plans.long_table import LongTable
 from casemill.register import PATIENT, TEST_TYPE
@@ -19,16 +21,13 @@ from casemill.storage import materialize
 from casemill.streaming.filled_sheets import FilledSheets
 from casemill.streaming.runner import start_stream
 
-# The patient number before expansion. A cell that lists two numbers yields rows for both.
-_SOURCE = "source_nummer"
-
 
 class MaintainedLongTable:
     """The long table of all rows delivered so far, stored in ``folder``.
 
     A late row may change the test type or patient of rows below it, and with them the first
-    values and placeholders of patients anywhere. Each merge finds the sheet rows that changed,
-    rebuilds the long-table rows of their old and new patients, and stores the difference.
+    values and placeholders of patients anywhere. Long-table rows are therefore stored under the
+    sheet row they came from, and a merge rebuilds those of the sheet rows that it can affect.
     Rules, allow list and settings have to stay the same for the life of the folder.
     """
 
@@ -40,7 +39,9 @@ class MaintainedLongTable:
         allow_list: DataFrame | None = None,
         settings: LongTable = LongTable(),
     ):
-        self.folder, self.rules, self.allow_list, self.settings = folder, rules, allow_list, settings
+        self.folder, self.settings = folder, settings
+        self.rules, self.allow_list = rules, allow_list
+        self._position = settings.order.position
         self._is_exome = F.col(TEST_TYPE) == settings.test_type
         self._sheets = FilledSheets(
             spark,
@@ -51,9 +52,13 @@ class MaintainedLongTable:
             self._is_exome,
             settings.order,
         )
-        columns = [_SOURCE, *settings.columns]
-        schema = ", ".join(f"{column} string" for column in columns)
-        self._rows = StoredTable(spark, posixpath.join(folder, "long_table"), schema, columns)
+        cells = ", ".join(f"{column} string" for column in settings.columns)
+        self._rows = StoredTable(
+            spark,
+            posixpath.join(folder, "long_table"),
+            f"{self._position} bigint, item_no int, {cells}",
+            keys=[self._position, "item_no"],
+        )
 
     def start(self, sheet_rows: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Merge every batch of a stream of sheet rows."""
@@ -64,25 +69,52 @@ class MaintainedLongTable:
 
         Merging them again changes nothing, and a merge that stopped is completed by the next.
         """
-        self._sheets.add(self.settings.clean(delivery))
-        self._catch_up()
+        settings = self.settings
+        require_columns(delivery, settings.columns, "the delivery")
+        self._sheets.add(settings.clean(delivery))
+
+        sources, outdated = self._sheets.table.read(), self._rows.read()
+        if (applied := self._rows.version) != NO_VERSION:
+            sources = materialize(self._affected(sources, applied), "affected-rows")
+            outdated = outdated.join(sources, self._position, "left_semi")
+        kept = settings.keep_variants(sources.where(self._is_exome), self.allow_list)
+        rows = settings.expand(settings.standardize(kept, self.rules))
+        self._rows.merge(outdated, rows, self._sheets.table.version)
         return self._rows.version
 
     def read(self, version: int | None = None) -> DataFrame:
         """The long table as it is now, or as it was at ``version``."""
-        return self._rows.read(version).drop(_SOURCE).distinct()
+        return self.settings.distinct(self._rows.read(version))
 
     def _fill(self, rows: DataFrame, order: SheetOrder) -> DataFrame:
         return replace(self.settings, order=order).select_exome(rows, keep_others=True)
 
-    def _catch_up(self) -> None:
-        sheets, settings = self._sheets.table, self.settings
-        exome, outdated = sheets.read().where(self._is_exome), self._rows.read()
-        if (applied := self._rows.version) != NO_VERSION:
-            changed = sheets.changes(since=applied).where(self._is_exome)
-            patients = materialize(changed.select(PATIENT).distinct(), "changed-patients")
-            exome = matching(exome, patients)
-            outdated = matching(outdated, patients.toDF(_SOURCE))
-        classed = settings.standardize(settings.keep_variants(exome, self.allow_list), self.rules)
-        rows = settings.expand(classed.withColumn(_SOURCE, F.col(PATIENT)))
-        self._rows.merge(outdated, rows.select(*self._rows.keys).distinct(), sheets.version)
+    def _affected(self, sheet_rows: DataFrame, applied: int) -> DataFrame:
+        """The sheet rows to rebuild after version ``applied``, and the rows that they depend on.
+
+        A few rows decide everything about a patient: the first one, the first with a variant, and
+        the first with each field. Unless a change reaches those, only the changed rows have to be
+        rebuilt, so a control sample that is in every delivery doesn't cost its whole history.
+        """
+        changes = self._sheets.changes(applied)
+        current = matching(sheet_rows.where(self._is_exome), changes.select(PATIENT).distinct())
+        both = current.withColumn("_change", F.lit(False)).unionByName(
+            changes.withColumn("_change", F.lit(True))
+        )
+        deciding, changed = self._firsts(~F.col("_change")), self._firsts(F.col("_change"))
+        reached = [change <= F.coalesce(first, change) for first, change in zip(deciding, changed)]
+        patients = both.groupBy(PATIENT).agg(
+            F.array(*deciding).alias("_deciding"), F.greatest(*reached).alias("_rebuild_all")
+        )
+        return join_null_safe(sheet_rows, materialize(patients, "patients"), [PATIENT]).where(
+            F.col("_rebuild_all")
+            | (F.col("changed_in") > applied)
+            | F.array_contains("_deciding", F.col(self._position))
+        )
+
+    def _firsts(self, among: Column) -> list[Column]:
+        """Aggregates: the positions of a patient's deciding rows, among the given rows."""
+        has_variant = any_present(self.settings.variant_columns)
+        has_field = map(F.isnotnull, self.settings.patient_fields)
+        conditions = [among, *[among & has_value for has_value in (has_variant, *has_field)]]
+        return [F.min(F.when(condition, F.col(self._position))) for condition in conditions]

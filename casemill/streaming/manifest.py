@@ -55,7 +55,7 @@ class MaintainedManifest:
         self, sheet_rows: DataFrame, files: DataFrame, interval: str | None = None
     ) -> StreamingQuery:
         """Follow both streams in one query, so that their batches are applied in turn."""
-        rows = sheet_rows.select(*self._sheets.table.keys, *SELECTION_COLUMNS)
+        rows = sheet_rows.select(*self._sheets.place, *SELECTION_COLUMNS)
         both = rows.unionByName(self.transfer.reports(files), allowMissingColumns=True)
         return start_stream(both, self.folder, self._apply, interval)
 
@@ -68,10 +68,9 @@ class MaintainedManifest:
         self._sheets.add(batch.where(F.isnull("path")), batch_id)
         self._reports.upsert(batch.where(F.isnotnull("path")), batch_id)
 
-        sheets = self._sheets.table
-        rows, reports, outdated = sheets.read(), self._reports.read(), self._manifest.read()
+        rows, reports, outdated = self._sheets.table.read(), self._reports.read(), self.read()
         if (applied := self._manifest.version) != NO_VERSION:
-            changed = [table.changes(applied).select(PATIENT) for table in (sheets, self._reports)]
+            changed = [t.changes(applied).select(PATIENT) for t in (self._sheets, self._reports)]
             patients = materialize(changed[0].union(changed[1]).distinct(), "changed-patients")
             rows, reports, outdated = (matching(t, patients) for t in (rows, reports, outdated))
         recent = self.transfer.cohort.patients_of_filled(rows, self.transfer.cutoff)

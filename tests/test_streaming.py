@@ -2,11 +2,13 @@
 
 from contextlib import contextmanager
 from pathlib import Path
+from unittest.mock import patch
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from casemill.plans.long_table import LongTable
 from casemill.queries import long_table_sql, streams_sql
 from casemill.queries.inputs import Inputs
 from casemill.queries.reports import MANIFEST_COLUMNS
@@ -58,10 +60,9 @@ def stopping_after_writing(table_name: str):
         if table.path.endswith(table_name):
             raise InterruptedError("made-up stop")
 
-    with pytest.MonkeyPatch.context() as patch:
-        patch.setattr(StoredTable, "_write", write_and_stop)
-        with pytest.raises((InterruptedError, StreamingQueryException), match="made-up stop"):
-            yield
+    stop = pytest.raises((InterruptedError, StreamingQueryException), match="made-up stop")
+    with patch.object(StoredTable, "_write", write_and_stop), stop:
+        yield
 
 
 def test_late_rows_move_variants_and_withdraw_placeholders(spark, inputs, tmp_path):
@@ -95,6 +96,24 @@ def test_late_rows_move_variants_and_withdraw_placeholders(spark, inputs, tmp_pa
     assert pq.read_table(tmp_path / "sheet_rows" / "delta-0000000002").num_rows == 0
 
 
+def test_a_large_patient_is_rebuilt_only_when_its_first_values_change(spark, inputs, tmp_path):
+    def merge_and_count_rebuilt(row_id: int, rows: list) -> int:
+        columns = "blutbuch_nummer panel_oder_segregation gen bemerkung"
+        keep_variants = LongTable.keep_variants
+        with patch.object(LongTable, "keep_variants", autospec=True, side_effect=keep_variants) as spy:
+            table.merge(frame(spark, SCHEMAS["case_rows"], case_rows(columns, rows, 1, row_id)))
+        return spy.call_args.args[1].count()
+
+    table = MaintainedLongTable(spark, str(tmp_path), inputs.class_rules)
+    control = ("QK", "Exom/Nephro")
+    assert merge_and_count_rebuilt(100, [(*control, "G1", "old"), *[(*control, "G2")] * 49]) == 50
+    assert merge_and_count_rebuilt(200, [(None, None, "G3")]) == 2
+    assert table.read().where("gen = 'G3'").first().bemerkung == "old"
+    assert merge_and_count_rebuilt(1, [(*control, None, "new")]) == 52
+    expected = [("G1", "old"), ("G2", "new"), ("G3", "new")]
+    assert_same_rows(table.read().select("gen", "bemerkung"), expected)
+
+
 def test_long_table_is_right_after_every_batch(spark, inputs, tmp_path):
     inbox, seen = Inbox(spark, tmp_path, "case_rows"), []
     for number, rows in enumerate([ODD["case_rows"][:-60], ODD["case_rows"][-60:]]):
