@@ -11,6 +11,10 @@ from pyspark.sql import functions as F
 YEAR_FOLDER = "20[0-9][0-9]"
 KEY_TAIL = "(?s)[_| ].+"
 
+# An absolute path without empty or dotted steps, short enough to leave room for a suffix.
+PLAIN_PATH = r"^(/[^./\x00][^/\x00]*)+\z"
+MAX_PLAIN_PATH_BYTES = 200
+
 
 def _year_prefix(root: str) -> str:
     return f"^{re.escape(root.rstrip('/'))}/({YEAR_FOLDER})/"
@@ -40,3 +44,9 @@ def key_from_folder(folder: Column | str) -> Column:
 def file_name(path: Column | str) -> Column:
     """The text after the last slash."""
     return F.substring_index(path, "/", -1)
+
+
+def safe_path(path: Column) -> Column:
+    """The path itself if it can be recreated below another folder, and otherwise its digest."""
+    plain = path.rlike(PLAIN_PATH) & (F.octet_length(path) <= MAX_PLAIN_PATH_BYTES)
+    return F.when(plain, path).otherwise(F.sha2(path, 256))

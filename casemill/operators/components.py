@@ -58,7 +58,8 @@ def _leaders(edges: DataFrame, seed: int) -> DataFrame:
         F.struct(F.xxhash64(F.lit(seed), end).alias("rank"), F.col(end).alias("node"))
         for end in ("a", "b")
     ]
-    offers = edges.select(F.least(*ranked).alias("offer"), F.explode(F.array("a", "b")).alias("node"))
+    ends = F.explode(F.array("a", "b")).alias("node")
+    offers = edges.select(ends, F.least(*ranked).alias("offer"))
     return offers.groupBy("node").agg(F.min("offer")["node"].alias("leader"))
 
 

@@ -40,7 +40,9 @@ def synonym_table(spark: SparkSession, groups: Iterable[tuple[Sequence[str], str
     return _rule_table(spark, rules, _SYNONYMS)
 
 
-def fallback_table(spark: SparkSession, rules: Iterable[tuple[str, Sequence[str], str]]) -> DataFrame:
+def fallback_table(
+    spark: SparkSession, rules: Iterable[tuple[str, Sequence[str], str]]
+) -> DataFrame:
     """Fallback rules from ``(column, values, label)`` triples; the first match wins."""
     return _rule_table(spark, rules, _FALLBACKS)
 

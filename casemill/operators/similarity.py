@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from casemill.storage import materialize
+
 
 def nearest_spelling(spellings: DataFrame, known: DataFrame, max_distance: int) -> DataFrame:
     """For each ``spelling`` near a known one: the nearest ``suggestion`` and its ``distance``.
@@ -22,8 +24,10 @@ def nearest_spelling(spellings: DataFrame, known: DataFrame, max_distance: int)
     plausible = spellings.toDF("spelling").join(
         near_lengths, F.length("spelling") == F.col("_length"), "left_semi"
     )
+    # Stored, because Spark would not foresee how many forms there are when it chooses a join.
+    known_forms = _shortened_forms(known, "suggestion", max_distance).distinct()
     candidates = _shortened_forms(plausible, "spelling", max_distance).join(
-        _shortened_forms(known, "suggestion", max_distance).distinct(), "_form"
+        materialize(known_forms, "known-forms"), "_form"
     )
     return (
         candidates.withColumn("distance", F.levenshtein("spelling", "suggestion", max_distance))

@@ -114,7 +114,8 @@ def export_from_config(
 ) -> Export:
     """Export the long table with the inputs, rules and output folder of a configuration file."""
     config = load_config(spark, path)
-    snapshot = Snapshot(config.output_folder, config.output_prefix, output_format, utc_time(run_time))
+    run_time = utc_time(run_time)
+    snapshot = Snapshot(config.output_folder, config.output_prefix, output_format, run_time)
     return export_long_table(
         _read_sheets(spark, config),
         config.class_rules(spark),

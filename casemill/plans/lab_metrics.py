@@ -25,7 +25,7 @@ def diagnostic_yield(cohort: Cohort, sheets: DataFrame) -> DataFrame:
     # A row that is no case keeps the overall total in the result when the cohort is empty.
     no_case = sheets.sparkSession.range(1).select(F.lit(None).cast("string").alias(PATIENT))
     grain = F.when(F.grouping("standort") == 1, "all").when(F.grouping("intake_year") == 1, "site")
-    return (
+    counted = (
         cases.unionByName(no_case, allowMissingColumns=True)
         .rollup("standort", "intake_year")
         .agg(
@@ -35,11 +35,9 @@ def diagnostic_yield(cohort: Cohort, sheets: DataFrame) -> DataFrame:
             F.count_if(F.col("outcome") == NEGATIVE).alias("negative_cases"),
         )
         .where("case_count > 0 OR grain = 'all'")
-        .select(
-            *["grain", "standort", "intake_year", "case_count", "positive_cases", "negative_cases"],
-            F.try_divide("positive_cases", "case_count").alias("positive_share"),
-        )
+        .withColumn("positive_share", F.try_divide("positive_cases", "case_count"))
     )
+    return counted.select("grain", *counted.drop("grain").columns)
 
 
 def turnarounds(sheets: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ Agreeing on a rare value weighs more than agreeing on a common one.
 
 from __future__ import annotations
 
-import math
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -32,7 +32,7 @@ AGREEMENT_RATES = {"birth_year": 0.97, "sex": 0.98, "sender": 0.3, "variant": 0.
 
 # The probabilities from which a pair is linked, and from which a person should look at it.
 LINK_PROBABILITY = 0.9
-REVIEW_PROBABILITY = 0.25
+DOUBT_PROBABILITY = 0.25
 
 # What a patient number looks like once only its letters and digits are left.
 CODE_PATTERN = r"^[0-9A-Z]{4,32}\z"
@@ -45,7 +45,7 @@ def link_patient_numbers(sheets: DataFrame) -> DataFrame:
 
     ``same_person`` pairs get a ``person_id``, the person's most used number. ``misfiled_rows``
     means that the two share a person but one of them also holds someone with another birth year,
-    so its rows need sorting by hand. The other decisions are ``review`` and ``different``.
+    so its rows need sorting by hand. The other decisions are ``doubtful`` and ``different``.
     """
     facts = materialize(_facts(sheets), "patient-facts")
     numbers = materialize(_numbers(facts), "patient-numbers")
@@ -58,11 +58,10 @@ def link_patient_numbers(sheets: DataFrame) -> DataFrame:
         members.join(numbers.select(F.col("number").alias("node"), "usage"), "node"),
         {"person_id": F.min("usage")["number"]},
     )
-    return decided.join(people, F.col("number") == F.col("node"), "left").select(
-        F.col("number").alias(PATIENT),
-        F.col("other").alias("matched_nummer"),
-        *["difference", "agrees_on", "differs_on", "probability", "decision"],
-        F.when(same_person, F.col("person_id")).alias("person_id"),
+    return (
+        decided.join(people.select(F.col("node").alias("number"), "person_id"), "number", "left")
+        .withColumn("person_id", F.when(same_person, F.col("person_id")))
+        .withColumnsRenamed({"number": PATIENT, "other": "matched_nummer"})
     )
 
 
@@ -86,11 +85,15 @@ def _facts(sheets: DataFrame) -> DataFrame:
 
 
 def _numbers(facts: DataFrame) -> DataFrame:
-    """Each number's bare ``code``, its count of values per fact, and ``usage``, least if most used."""
+    """Each number with its bare ``code`` and its count of values per fact.
+
+    ``usage`` sorts the spelling with the most rows first, and of those the shortest.
+    """
     rows = F.sum(F.when(F.col("fact") == "row", F.col("count")))
+    usage = F.struct((-rows).alias("rows"), F.length("number").alias("length"), "number")
     return facts.groupBy("number").agg(
         F.regexp_replace(F.upper("number"), r"[^\p{L}\p{N}]", "").alias("code"),
-        F.struct((-rows).alias("rows"), F.length("number").alias("length"), "number").alias("usage"),
+        usage.alias("usage"),
         *[F.count_if(F.col("fact") == fact).alias(fact) for fact in AGREEMENT_RATES],
     )
 
@@ -136,40 +139,52 @@ def _agreements(pairs: DataFrame, facts: DataFrame) -> DataFrame:
     return join_null_safe(shared, holders, value).groupBy(*_PAIR).agg(*rarest)
 
 
-def _decide(pairs: DataFrame, numbers: DataFrame, agreements: DataFrame) -> DataFrame:
-    names = list(AGREEMENT_RATES)
-    stating = numbers.agg(*[F.count_if(F.col(fact) > 0).alias(fact) for fact in names]).first()
-    agrees = {fact: F.isnotnull(f"holders_{fact}") for fact in names}
-    differs = {fact: ~agrees[fact] & (F.least(fact, f"other_{fact}") > 0) for fact in names}
+def _agrees(fact: str) -> Column:
+    return F.isnotnull(f"holders_{fact}")
+
 
-    bits = F.map_from_arrays(F.lit([*PRIOR_BITS]), F.lit([*PRIOR_BITS.values()]))[F.col("difference")]
-    for fact, rate in AGREEMENT_RATES.items():
-        for_agreeing = F.log2(F.greatest(rate * stating[fact] / F.col(f"holders_{fact}"), F.lit(1.0)))
-        bits += F.when(agrees[fact], for_agreeing).when(differs[fact], math.log2(1 - rate)).otherwise(0)
+def _differs(fact: str) -> Column:
+    """Both numbers state the fact, but no value in common."""
+    return ~_agrees(fact) & (F.least(fact, f"other_{fact}") > 0)
 
-    def listed(conditions: dict[str, Column]) -> Column:
-        return F.concat_ws(", ", *[F.when(holds, fact) for fact, holds in conditions.items()])
 
+def _facts_where(condition: Callable[[str], Column]) -> Column:
+    return F.concat_ws(", ", *[F.when(condition(fact), fact) for fact in AGREEMENT_RATES])
+
+
+def _probability(numbers: DataFrame) -> Column:
+    """That a pair is one person's. A value's chance to agree is its share among all numbers."""
+    stating = numbers.agg(*[F.count_if(F.col(fact) > 0) for fact in AGREEMENT_RATES]).first()
+    priors = F.map_from_arrays(F.lit(list(PRIOR_BITS)), F.lit(list(PRIOR_BITS.values())))
+    bits = priors[F.col("difference")]
+    for (fact, rate), stated_by in zip(AGREEMENT_RATES.items(), stating):
+        above_chance = F.greatest(rate * stated_by / F.col(f"holders_{fact}"), F.lit(1.0))
+        ratio = F.when(_agrees(fact), above_chance).when(_differs(fact), 1 - rate).otherwise(1.0)
+        bits += F.log2(ratio)
+    return 1 / (1 + F.pow(2.0, -bits))
+
+
+def _decide(pairs: DataFrame, numbers: DataFrame, agreements: DataFrame) -> DataFrame:
     linked = F.col("probability") >= LINK_PROBABILITY
     several_people = F.greatest("birth_year", "other_birth_year") > 1
     decision = (
         F.when(linked & several_people & (F.col("difference") != "formatting"), "misfiled_rows")
         .when(linked, "same_person")
-        .when(F.col("probability") >= REVIEW_PROBABILITY, "review")
+        .when(F.col("probability") >= DOUBT_PROBABILITY, "doubtful")
         .otherwise("different")
     )
-    stated = numbers.select("number", *names)
+    stated = numbers.select("number", *AGREEMENT_RATES)
     return (
         pairs.join(agreements, _PAIR, "left")
         .join(stated, "number")
-        .join(stated.toDF("other", *[f"other_{fact}" for fact in names]), "other")
+        .join(stated.toDF("other", *[f"other_{fact}" for fact in AGREEMENT_RATES]), "other")
+        .withColumn("probability", _probability(numbers))
         .select(
             *_PAIR,
             "difference",
-            listed(agrees).alias("agrees_on"),
-            listed(differs).alias("differs_on"),
-            (1 / (1 + F.pow(2.0, -bits))).alias("probability"),
-            *["birth_year", "other_birth_year"],
+            _facts_where(_agrees).alias("agrees_on"),
+            _facts_where(_differs).alias("differs_on"),
+            "probability",
+            decision.alias("decision"),
         )
-        .withColumn("decision", decision)
     )

@@ -63,7 +63,9 @@ def patient_multiplicity(staged: DataFrame) -> DataFrame:
 def field_coverage(sheets: DataFrame, settings: LongTable = LongTable()) -> DataFrame:
     """For each patient field, the share of exome patients who have it on any of their rows."""
     coverage = profile.key_coverage(settings.exome_rows(sheets), PATIENT, PATIENT_FIELDS)
-    return coverage.withColumnsRenamed({"keys": "patients", "keys_with_value": "patients_with_value"})
+    return coverage.withColumnsRenamed(
+        {"keys": "patients", "keys_with_value": "patients_with_value"}
+    )
 
 
 def patient_overview(sheets: DataFrame, settings: LongTable = LongTable()) -> DataFrame:
@@ -90,9 +92,9 @@ def fill_audit(sheets: DataFrame, settings: LongTable = LongTable()) -> DataFram
     marked = profile.mark_blanks(settings.clean(sheets), [TEST_TYPE, *per_patient])
     # Only whether a field has a value matters here, so its text is not shuffled.
     marked = marked.withColumns({c: F.when(F.isnotnull(c), True) for c in PATIENT_FIELDS})
-    typed = fill_down(marked, [TEST_TYPE], settings.order)
+    typed = profile.fill_counts(fill_down(marked, [TEST_TYPE], settings.order), [TEST_TYPE])
     completed = settings.complete_patients(settings.select_exome(marked))
-    return profile.fill_counts(typed, [TEST_TYPE]).union(profile.fill_counts(completed, per_patient))
+    return typed.union(profile.fill_counts(completed, per_patient))
 
 
 def stage_counts(
@@ -152,4 +154,5 @@ def snapshot_changes(
         for sheets in (earlier_sheets, current_sheets)
     )
     change_type = F.when(F.col("in_after"), "added").otherwise("removed")
-    return differing_rows(earlier, current).select(change_type.alias("change_type"), *current.columns)
+    changed = differing_rows(earlier, current)
+    return changed.select(change_type.alias("change_type"), *current.columns)

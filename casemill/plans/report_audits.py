@@ -41,7 +41,7 @@ def reconcile_reports(transfer: Transfer, sheets: DataFrame, listing: DataFrame)
     It is ``matched`` if in both, ``report_missing`` if only in the cohort, ``outside_cohort`` if
     it has reports and stands somewhere in the sheets, and otherwise ``unknown_patient``.
     """
-    catalog = transfer.reports(listing).select(PATIENT, F.lit("share").alias("seen_in"), "modified_at")
+    catalog = transfer.reports(listing).withColumn("seen_in", F.lit("share"))
     registered = (
         transfer.cohort.patients(sheets)
         .select(PATIENT, F.lit("cohort").alias("seen_in"))

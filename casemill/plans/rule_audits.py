@@ -50,7 +50,8 @@ def rule_usage(sheets: DataFrame, recode_rules: DataFrame) -> DataFrame:
     """
     same_input = ["rule_set", "input_value"]
     by_rule_set = sheets.select(*[F.col(c).alias(name) for name, c in RULE_SET_COLUMNS.items()])
-    counts = cells(by_rule_set, [], list(RULE_SET_COLUMNS)).toDF(*same_input).groupBy(*same_input).count()
+    written = cells(by_rule_set, [], list(RULE_SET_COLUMNS)).toDF(*same_input)
+    counts = written.groupBy(*same_input).count()
     claims = recode_rules.select(*same_input, F.struct("rule_id", "output_value").alias("_rule"))
     inputs = (
         counts.unionByName(claims, allowMissingColumns=True)
@@ -78,8 +79,9 @@ def class_disagreements(sheets: DataFrame, recode_rules: DataFrame) -> DataFrame
         .groupBy(F.col(CLASS).alias("spelling"))
         .agg(F.count("*").alias("row_count"), F.count_distinct(SHEET).alias("sheets"))
     )
-    labelled = recode(spellings, "spelling", synonyms_of(recode_rules, "class_long"), "long_label")
-    labelled = recode(labelled, "spelling", synonyms_of(recode_rules, "class_cohort"), "cohort_label")
+    labelled = spellings
+    for rule_set, label in [("class_long", "long_label"), ("class_cohort", "cohort_label")]:
+        labelled = recode(labelled, "spelling", synonyms_of(recode_rules, rule_set), into=label)
     return labelled.where(F.col("long_label") != F.col("cohort_label")).select(
         "spelling", "long_label", "cohort_label", "row_count", "sheets"
     )

@@ -70,22 +70,21 @@ def suggest_variant_classes(sheets: DataFrame, rules: ClassRules, train_before:
         *[F.count_if(F.col("is_training") & (F.col("known_class") == c)) for c in STANDARD_CLASSES]
     )
     priors = _class_shares(dict(rows.groupBy("consequence").agg(verdicts).collect()))
-    shown = [POSITION, "known_class", "is_training"]
     if priors is None:
-        return rows.select(*shown).withColumns(_nulls(predicted_class="string", confidence="double"))
-
-    weights = F.zip_with("verdicts", priors, lambda own, prior: own + CONSEQUENCE_WEIGHT * prior)
-    best = F.array_position("weights", F.array_max("weights")).cast("int")
-    return (
-        with_group_values(rows, ["gene", "change"], {"verdicts": verdicts}, spread_by=POSITION)
-        .withColumn("weights", weights)
-        .select(
-            *shown,
-            F.element_at(F.lit(list(STANDARD_CLASSES)), best).alias("predicted_class"),
-            (F.array_max("weights") / F.aggregate("weights", F.lit(0.0), lambda a, b: a + b)).alias(
-                "confidence"
-            ),
-        )
+        weights = F.lit(None).cast("array<double>")
+    else:
+        rows = with_group_values(rows, ["gene", "change"], {"own": verdicts}, spread_by=POSITION)
+        weights = F.zip_with("own", priors, lambda own, prior: own + CONSEQUENCE_WEIGHT * prior)
+
+    heaviest = F.array_max("weights")
+    best = F.array_position("weights", heaviest).cast("int")
+    all_weight = F.aggregate("weights", F.lit(0.0), lambda so_far, weight: so_far + weight)
+    return rows.withColumn("weights", weights).select(
+        POSITION,
+        "known_class",
+        "is_training",
+        F.element_at(F.lit(list(STANDARD_CLASSES)), best).alias("predicted_class"),
+        (heaviest / all_weight).alias("confidence"),
     )
 
 
@@ -127,11 +126,9 @@ def suggest_remark_outcomes(sheets: DataFrame, train_before: str) -> DataFrame:
         score = F.lit(labels[0] if labels else None).cast("double")
     positive = F.col("positive_score") >= 0.5
     return remarks.withColumn("positive_score", score).select(
-        *[POSITION, "known_outcome", "is_training"],
+        POSITION,
+        "known_outcome",
+        "is_training",
         F.when(positive, POSITIVE).when(~positive, NEGATIVE).alias("predicted_outcome"),
         "positive_score",
     )
-
-
-def _nulls(**types: str) -> dict[str, Column]:
-    return {name: F.lit(None).cast(kind) for name, kind in types.items()}

@@ -132,7 +132,7 @@ class Journal:
 
     def read(self) -> DataFrame:
         schema = SCHEMAS["copy_attempts"]
-        runs = Location(self.spark, self.path).folder_names()
+        runs = Location(self.spark, self.path).names()
         if not any(name.startswith("run-") for name in runs):
             return empty_table(self.spark, schema)
         return read_table(self.spark, posixpath.join(self.path, "run-*"), schema)

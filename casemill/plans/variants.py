@@ -29,7 +29,9 @@ def gene_class_counts(long_table: DataFrame) -> DataFrame:
     )
 
 
-def recurrent_variants(long_table: DataFrame, per_gene: int = 5, min_patients: int = 2) -> DataFrame:
+def recurrent_variants(
+    long_table: DataFrame, per_gene: int = 5, min_patients: int = 2
+) -> DataFrame:
     """For each gene, the DNA changes found in the most patients, ranked from 1."""
     recurrent = (
         _with_patient_and(long_table, *VARIANT)

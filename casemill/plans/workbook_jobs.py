@@ -13,6 +13,7 @@ from dataclasses import replace
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from casemill.functions.paths import safe_path
 from casemill.operators.columns import HeaderChoices
 from casemill.operators.joins import matching
 from casemill.operators.recode import ClassRules
@@ -109,7 +110,7 @@ def export_each_workbook(
     cells = F.transform("found", lambda column: F.col("_by_name")[column])
     filled = tables.withColumn("_by_name", by_name).withColumn("cells", cells)
     headers_only = accepted.facts().select("path", "found")
-    name = F.concat("path", F.lit(f".{snapshot.prefix}.{snapshot.stamp}"))
+    name = F.concat(safe_path(F.col("path")), F.lit(f".{snapshot.prefix}.{snapshot.stamp}"))
     files = filled.unionByName(headers_only, allowMissingColumns=True).withColumns(
         {"name": name, "headers": F.col("found")}
     )

@@ -25,7 +25,8 @@ RECURRENT_VARIANTS = f"""
     counted AS (
         SELECT gen, cdna, count(DISTINCT blutbuch_nummer) AS patients FROM genes
         WHERE cdna IS NOT NULL GROUP BY ALL HAVING patients > 1)
-    SELECT *, (row_number() OVER (PARTITION BY gen ORDER BY patients DESC, cdna))::INT AS variant_rank
+    SELECT *,
+        (row_number() OVER (PARTITION BY gen ORDER BY patients DESC, cdna))::INT AS variant_rank
     FROM counted QUALIFY variant_rank <= 5"""
 
 _GRADED_STEPS = f"""{_VARIANT_STEPS},
@@ -103,8 +104,10 @@ FAMILY_GROUPS = f"""
 
 PATIENT_IDENTITY_GROUPS = f"""
     WITH RECURSIVE holders AS (
-        SELECT DISTINCT {stripped("blutbuch_nummer")} AS number, {stripped("af_nummer")} AS accession
-        FROM case_rows WHERE regexp_matches(number, '[0-9]') AND regexp_full_match(accession, '[0-9]+')),
+        SELECT DISTINCT
+            {stripped("blutbuch_nummer")} AS number, {stripped("af_nummer")} AS accession
+        FROM case_rows
+        WHERE regexp_matches(number, '[0-9]') AND regexp_full_match(accession, '[0-9]+')),
     links AS (
         SELECT number AS a, lag(number) OVER (PARTITION BY accession ORDER BY number) AS b
         FROM holders),

@@ -86,7 +86,7 @@ def allow_list_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def approx_register_profile(spark: SparkSession, folder: str) -> DataFrame:
-    """Filled cells and estimated distinct values of every column, per year of arrival and overall."""
+    """Filled cells and estimated distinct values of each column, per arrival year and overall."""
     return sheet_audits.register_profile(Inputs(spark, folder).sheets)
 
 

@@ -253,7 +253,8 @@ SUGGEST_SENDER_ALIASES = f"""
             SELECT input_value FROM recode_rules WHERE rule_set = 'sender')
         GROUP BY ALL),
     pairs AS (
-        SELECT spelling, einsender, list_distinct(string_split(spelling || einsender, '')) AS alphabet
+        SELECT spelling, einsender,
+            list_distinct(string_split(spelling || einsender, '')) AS alphabet
         FROM unknown_senders JOIN sender_sites ON abs(length(spelling) - length(einsender)) <= 2),
     nearest AS (
         SELECT spelling, einsender AS suggestion, levenshtein(
@@ -285,7 +286,8 @@ REPORT_RECONCILIATION = f"""
 REPORT_NAME_COLLISIONS = f"""
     WITH {MANIFEST_STEPS}
     SELECT string_split(path, '/')[-1] AS file_name, count(*) AS file_count,
-        count(DISTINCT blutbuch_nummer) AS patients, count(DISTINCT file_content) AS distinct_contents
+        count(DISTINCT blutbuch_nummer) AS patients,
+        count(DISTINCT file_content) AS distinct_contents
     FROM manifest GROUP BY ALL HAVING count(*) > 1"""
 
 TRANSFERS_WITHOUT_SHARING_MARK = f"""

@@ -37,7 +37,7 @@ _WITH_LOOKUPS = """
 _WITHOUT_LOOKUPS = """
     SELECT *, 0 AS site_entry_id, 0 AS panel_entry_id, NULL::VARCHAR AS standort FROM recoded"""
 
-_LISTS = ("einsender", "sub_panel", "standort", "datatransfer", "befunder", "gen", "klassifizierung")
+_LISTS = "einsender sub_panel standort datatransfer befunder gen klassifizierung".split()
 
 
 def cohort_steps(fill: str = _FILL_ACROSS_CASES, lookups: str = _WITH_LOOKUPS) -> str:

@@ -25,7 +25,7 @@ DELIVERY_STARTS = ("2025-01-01", "2025-07-01")
 
 
 def clean_case_cells(spark: SparkSession, folder: str) -> DataFrame:
-    """Every sheet row with its long-table cells stripped, nulls restored and the date normalised."""
+    """Every sheet row with its long-table cells stripped, nulls restored and its date rewritten."""
     return LongTable().clean(Inputs(spark, folder).sheets)
 
 
@@ -95,7 +95,8 @@ def long_table_all_patients(spark: SparkSession, folder: str) -> DataFrame:
 
 def export_workbook_shards(spark: SparkSession, folder: str) -> DataFrame:
     """Write the long table as XLSX workbooks per report year, and describe what was written."""
-    return export_by_report_year(long_table(spark, folder), fresh_snapshot(spark, "long_table", "xlsx"))
+    snapshot = fresh_snapshot(spark, "long_table", "xlsx")
+    return export_by_report_year(long_table(spark, folder), snapshot)
 
 
 def csv_snapshot_round_trip(spark: SparkSession, folder: str) -> DataFrame:

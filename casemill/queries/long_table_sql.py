@@ -42,7 +42,7 @@ def standard_class(rule_set: str) -> str:
 def items(column: str) -> str:
     pieces = f"list_transform(string_split({column}, ';'), lambda piece: {stripped('piece')})"
     filled = f"list_filter({pieces}, lambda item: item <> '')"
-    return f"CASE WHEN contains({column}, ';') AND len({filled}) > 0 THEN {filled} ELSE [{column}] END"
+    return f"if(contains({column}, ';') AND len({filled}) > 0, {filled}, [{column}])"
 
 
 def expansion(table: str) -> str:
@@ -67,7 +67,10 @@ def _completed(column: str) -> str:
     return f"coalesce({column}, CASE WHEN blutbuch_nummer IS NOT NULL THEN {first} END)"
 
 
-def long_table_steps(sheets: str = "case_rows", classing: str = standard_class("class_long")) -> str:
+_LONG_CLASS = standard_class("class_long")
+
+
+def long_table_steps(sheets: str = "case_rows", classing: str = _LONG_CLASS) -> str:
     return f"""
     cleaned AS (
         SELECT row_id, sheet_id, {", ".join(f"{_cleaned(c)} AS {c}" for c in LONG_TABLE_COLUMNS)}

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -36,22 +36,24 @@ def copy_files(manifest: DataFrame, destination: str, source: str | None = None)
     destination = Location(spark, destination).qualified()
     if source is not None:
         source = Location(spark, source).qualified()
-        manifest = kept.repartition(spark.sparkContext.defaultParallelism * TASKS_PER_CORE, "target")
+        tasks = spark.sparkContext.defaultParallelism * TASKS_PER_CORE
+        manifest = kept.repartition(tasks, "target")
 
     def copy_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         files, base = task_files.open_folder(destination)
         share, share_base = task_files.open_folder(source) if source else (None, None)
 
-        def copy(row: dict) -> dict:
-            def chunks():
-                if share is not None:
-                    return task_files.read_chunks(share, task_files.below(share_base, row["target"]))
+        def chunks(row: dict) -> Iterable[bytes]:
+            if share is None:
                 return [row["file_content"]]
+            return task_files.read_chunks(share, task_files.below(share_base, row["target"]))
 
+        def copy(row: dict) -> dict:
             try:
                 if share is None and row["file_content"] is None:
                     raise OSError("the file could not be read")
-                size, digest = task_files.store(files, task_files.below(base, row["target"]), chunks)
+                target = task_files.below(base, row["target"])
+                size, digest = task_files.store(files, target, lambda: chunks(row))
             except (OSError, ValueError) as error:
                 return {**row, "copied": False, "error_text": f"{type(error).__name__}: {error}"}
             return {**row, "copied": True, "bytes_written": size, "sha256": digest}

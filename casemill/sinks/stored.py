@@ -3,6 +3,7 @@
 A ``full-<version>`` folder holds a whole table and a ``delta-<version>`` folder only changed
 rows. A folder appears at once and is never touched again, so a stopped update leaves the table
 as it was, and readers of earlier versions are not disturbed. A table has one writer at a time.
+Folders older than the last full one are needed only for reading earlier versions.
 """
 
 from __future__ import annotations
@@ -100,7 +101,7 @@ class StoredTable:
 
     def _versions(self, up_to: int | None = None) -> tuple[list[int], list[int]]:
         found = {"full": [], "delta": []}
-        for name in Location(self.spark, self.path).folder_names():
+        for name in Location(self.spark, self.path).names():
             kind, _, number = name.partition("-")
             if kind in found and (up_to is None or int(number) <= up_to):
                 found[kind].append(int(number))

@@ -48,7 +48,8 @@ def list_files(
     """
     location = Location(spark, root)
     schema = from_arrow_schema(_ENTRY, prefer_timestamp_ntz=True)
-    starts = [f"/{name}" for name in location.folder_names() if re.fullmatch(top_folders, name)]
+    named = [f"/{name}" for name in location.names() if re.fullmatch(top_folders, name)]
+    starts = [path for path in named if Location(spark, root + path).is_folder()]
     if not starts:
         log.warning("No folders to list in %s", root)
         return empty_table(spark, schema).drop("is_folder")

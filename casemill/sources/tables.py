@@ -23,7 +23,8 @@ SCHEMAS = {
     + ", ".join(f"{column} string" for column in TEXT_COLUMNS),
     "workbooks": "path string, kind string, modified_at timestamp_ntz, file_content binary",
     "allow_list": "blutbuch_nummer string, material string, listed_at timestamp_ntz",
-    "report_files": "path string, modified_at timestamp_ntz, size_bytes bigint, file_content binary",
+    "report_files": "path string, modified_at timestamp_ntz, size_bytes bigint, "
+    "file_content binary",
     "copy_attempts": "attempt_id bigint, path string, attempted_at timestamp_ntz, "
     "succeeded boolean, error_text string",
     "sender_sites": "entry_id bigint, einsender string, standort string",

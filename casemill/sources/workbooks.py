@@ -101,7 +101,7 @@ class Workbooks:
         index = F.col("_index")
         return (
             self._sheet_rows(self.pages)
-            .select("path", "row_no", "headers", F.posexplode("_cells").alias("_index", "cell_text"))
+            .select("*", F.posexplode("_cells").alias("_index", "cell_text"))
             .where(F.isnotnull("cell_text"))
             .select(
                 "path",
@@ -141,7 +141,7 @@ def workbook_files(spark: SparkSession, pattern: str) -> DataFrame:
             raise MissingInputError(f"No workbook at {pattern}") from error
         raise
     modified_at = F.convert_timezone(None, F.lit("UTC"), "modificationTime")
-    return files.select("path", modified_at.alias("modified_at"), F.col("content").alias("file_content"))
+    return files.select("path", modified_at, "content").toDF("path", "modified_at", "file_content")
 
 
 def scan_workbooks(files: DataFrame) -> Workbooks:

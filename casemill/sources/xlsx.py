@@ -108,7 +108,8 @@ class _CellReader:
         if kind == "s":
             return self.strings[int(value)]
         if kind == "n":
-            return self._date(float(value)) if cell.get("s", "0") in self.date_styles else _number(value)
+            is_date = cell.get("s", "0") in self.date_styles
+            return self._date(float(value)) if is_date else _number(value)
         if kind == "b":
             return str(value in ("1", "true"))
         if kind == "d":

@@ -36,10 +36,13 @@ class Location:
         """Bytes in the file, or in all files below the folder."""
         return self._fs.getContentSummary(self._path).getLength()
 
-    def folder_names(self) -> list[str]:
-        """Names of the folders directly inside; none if there is no such folder."""
+    def is_folder(self) -> bool:
+        return self._fs.getFileStatus(self._path).isDirectory()
+
+    def names(self) -> list[str]:
+        """Names of the folder's entries; none if there is no such folder."""
         entries = self._fs.listStatus(self._path) if self.exists() else []
-        return sorted(entry.getPath().getName() for entry in entries if entry.isDirectory())
+        return sorted(entry.getPath().getName() for entry in entries)
 
     def read_bytes(self) -> bytes:
         stream = self._fs.open(self._path)

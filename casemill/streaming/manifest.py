@@ -43,7 +43,9 @@ class MaintainedManifest:
             lambda rows, order: fill_down(rows, SELECTION_COLUMNS, order),
             order=transfer.cohort.order,
         )
-        self._reports = StoredTable(spark, posixpath.join(folder, "reports"), _REPORT_FIELDS, ["path"])
+        self._reports = StoredTable(
+            spark, posixpath.join(folder, "reports"), _REPORT_FIELDS, ["path"]
+        )
         self._manifest = StoredTable(
             spark,
             posixpath.join(folder, "manifest"),

@@ -27,7 +27,8 @@ class ReportArrivals:
 
     def __init__(self, spark: SparkSession, folder: str, share: ReportShare = ReportShare()):
         self.folder, self.share = folder, share
-        self.table = StoredTable(spark, posixpath.join(folder, "days"), self.SCHEMA, ["arrival_day"])
+        path = posixpath.join(folder, "days")
+        self.table = StoredTable(spark, path, self.SCHEMA, ["arrival_day"])
 
     def start(self, files: DataFrame, interval: str | None = None) -> StreamingQuery:
         report = F.col("is_report")
@@ -95,7 +96,8 @@ class ContinuousTransfer:
 
         def apply_batch(batch: DataFrame, batch_id: int) -> None:
             if self.table.version < batch_id:
-                due = share.sources(batch, PATIENT, "modified_at").join(recent, PATIENT, "left_semi")
+                reports = share.sources(batch, PATIENT, "modified_at")
+                due = reports.join(recent, PATIENT, "left_semi")
                 self._add_to_tally(share.copy(due, self.destination), batch_id)
 
         return start_stream(files, self.folder, apply_batch, interval)
@@ -110,6 +112,6 @@ class ContinuousTransfer:
             F.col("modified_at").alias("latest_report_at"),
         )
         so_far = self.table.read().join(copies.select(PATIENT).distinct(), PATIENT, "left_semi")
-        sums = [total(name).alias(name) for name in ("files_copied", "files_failed", "bytes_copied")]
+        sums = [total(c).alias(c) for c in ("files_copied", "files_failed", "bytes_copied")]
         latest = F.max("latest_report_at").alias("latest_report_at")
         self.table.upsert(so_far.unionByName(added).groupBy(PATIENT).agg(*sums, latest), batch_id)

@@ -19,6 +19,8 @@ DATES = [
     "2023-03-05T00:00:00",
     "offen",
 ]
+# By code point the first of these sorts last; by UTF-16 unit it would sort first.
+WIDE_SIGNS = ["\N{ICE CUBE}", "\N{HALFWIDTH BLACK SQUARE}"]
 CELLS = {
     "geburtsjahr": ["1980", "1981", " 1980"],
     "eingang": DATES,
@@ -33,7 +35,7 @@ CELLS = {
     "befunddatum": DATES,
     "datatransfer": ["X", "x", "X ", "-"],
     "befunder": ["a", "b"],
-    "bemerkung": ["positiv", "neagtiv, positiv", "in_process", 'a "b",\r\n\\c; d', "🧊", "\N{HALFWIDTH BLACK SQUARE}"],
+    "bemerkung": ["positiv", "neagtiv, positiv", "in_process", 'a "b",\r\n\\c; d', *WIDE_SIGNS],
     "gen": ["TG1", "TG1; TG2", "TG0", "negativ", "TG3"],
     "cdna": ["c.1A>G", "c.2del", "c.1A>G;;c.2del ;\tc.3dup;", "nan;null"],
     "protein": ["p.?", "p.1;p.2", "p.1;"],
@@ -42,6 +44,11 @@ CELLS = {
 }
 FOLDERS = ["T-1_x", "T-2 y/alt", "T-4|z", "T-5_", "_T-1", "T-6_\nx", "T-1_Falscher", "", "T-9"]
 FILES = ["Befund.pdf", "befund 5% [1]; ü.pdf", "Befund_Laufzettel.pdf", "BEFUND.pdf", "Befund.PDF"]
+STRAY_PATHS = [
+    "/befunde/2001/Befund.pdf",
+    "/befunde/2002/T-1/Befund.pdf\n",
+    "/x/befunde/2003/T/Befund.pdf",
+]
 
 
 def odd_case_rows(count: int, sheets: list[int], first_row_id: int, seed: int = 7) -> list[dict]:
@@ -72,14 +79,14 @@ def odd_tables() -> dict[str, list]:
         for year in ("2000", "2099", "2100", "2022_alt")
         for folder in FOLDERS
         for file in FILES
-    ] + ["/befunde/2001/Befund.pdf", "/befunde/2002/T-1/Befund.pdf\n", "/x/befunde/2003/T/Befund.pdf"]
+    ] + STRAY_PATHS
     attempts = [
         (-no, chance.choice(paths[:90]), day + timedelta(seconds=chance.randint(-1, 1)), done, "e")
         for no, done in enumerate(chance.choices([True, False, None], k=150), 1)
     ]
     return {
         "case_rows": odd_case_rows(1500, [-1, -2, -3, -4, -5, -6], first_row_id=-(2**62)),
-        "allow_list": [(number,) for number in ["T-1 ", "T-1", " ", None, "T-1; T-2", "t-4", "nan"]],
+        "allow_list": list(zip(["T-1 ", "T-1", " ", None, "T-1; T-2", "t-4", "nan"])),
         "report_files": [(path, day, 5, chance.choice([b"", b"a", b"b", None])) for path in paths],
         "copy_attempts": attempts + attempts[:40],
         "sender_sites": [

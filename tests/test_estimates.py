@@ -1,6 +1,7 @@
 """Estimates stay within their error bounds, and suggestions hold up on held-out rows."""
 
 from collections import Counter, defaultdict
+from itertools import product
 
 import pytest
 
@@ -29,7 +30,7 @@ def test_quantiles_are_within_half_a_percent_of_their_rank(spark, sample_folder)
         if days is not None:
             days_by_year[intake.year].append(days)
     estimated = tuples(analyses.approx_turnaround_quantiles(spark, sample_folder))
-    assert_same_rows([row[:2] for row in estimated], [(y, p) for y in days_by_year for p in (50, 90, 99)])
+    assert_same_rows([row[:2] for row in estimated], list(product(days_by_year, (50, 90, 99))))
     for year, percent, patients, estimate in estimated:
         days = days_by_year[year]
         assert patients == len(days) and estimate in days
@@ -38,13 +39,13 @@ def test_quantiles_are_within_half_a_percent_of_their_rank(spark, sample_folder)
 
 
 def held_out(predictions) -> tuple[float, float]:
-    """The accuracy on labelled rows that were not learned from, and their commonest label's share."""
+    """The accuracy on labelled rows outside the training, and their commonest label's share."""
     rows = tuples(predictions)
     assert all(0 <= score <= 1 for *_, score in rows)
-    tests = [(known, predicted) for _, known, training, predicted, _ in rows if known and not training]
+    tests = [(known, guess) for _, known, training, guess, _ in rows if known and not training]
     assert len(tests) >= 500
     commonest = max(Counter(known for known, _ in tests).values())
-    return sum(known == predicted for known, predicted in tests) / len(tests), commonest / len(tests)
+    return sum(known == guess for known, guess in tests) / len(tests), commonest / len(tests)
 
 
 def test_suggested_classes_beat_the_commonest_class(spark, sample_folder):
@@ -64,9 +65,14 @@ def test_suggested_outcomes_are_mostly_right(spark, sample_folder):
 
 @pytest.mark.parametrize(
     ("lesson", "suggested_class", "suggested_outcome"),
-    [((None, None), (None, None), (None, None)), (("VUS", "negativ"), ("VUS", 1.0), ("negativ", 0.0))],
+    [
+        ((None, None), (None, None), (None, None)),
+        (("VUS", "negativ"), ("VUS", 1.0), ("negativ", 0.0)),
+    ],
 )
-def test_suggestions_from_one_label_or_none(spark, tmp_path, lesson, suggested_class, suggested_outcome):
+def test_suggestions_from_one_label_or_none(
+    spark, tmp_path, lesson, suggested_class, suggested_outcome
+):
     rows = case_rows("cdna klassifizierung bemerkung", [("c.1del", *lesson), ("c.2A>G", None, "")])
     folder = write_tables(tmp_path, case_rows=rows)
     for job, suggestion in [
@@ -93,7 +99,7 @@ def test_planted_typos_are_linked_and_neighbouring_numbers_are_not(spark, sample
     pairs = analyses.link_mistyped_patients(spark, folder).collect()
 
     decided = {(p.blutbuch_nummer, p.matched_nummer): (p.decision, p.person_id) for p in pairs}
-    assert {pair: verdict for pair, verdict in decided.items() if pair[1] in ("ZZ-4711", "ZZ-8056")} == {
+    assert {pair: decided[pair] for pair in decided if pair[1] in ("ZZ-4711", "ZZ-8056")} == {
         (" zz 4711", "ZZ-4711"): ("same_person", "ZZ-4711"),
         ("ZZ-7411", "ZZ-4711"): ("same_person", "ZZ-4711"),
         ("ZZ-471", "ZZ-4711"): ("same_person", "ZZ-4711"),

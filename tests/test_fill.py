@@ -91,7 +91,9 @@ def test_blocks_are_chosen_from_the_sizes_of_the_sheets(spark, monkeypatch):
 def test_one_long_sheet_is_spread_over_the_tasks(spark, set_conf):
     set_conf({"spark.sql.adaptive.enabled": "false"})
     sheet = spark.range(40_000).select(
-        F.lit(1).alias("sheet"), F.col("id").alias("pos"), F.when(F.col("id") == 0, "top").alias("v")
+        F.lit(1).alias("sheet"),
+        F.col("id").alias("pos"),
+        F.when(F.col("id") == 0, "top").alias("v"),
     )
     filled = fill_down(sheet, ["v"], SheetOrder("sheet", "pos", (8,))).where("v = 'top'")
     sizes = [size for _, size in filled.groupBy(F.spark_partition_id()).count().collect()]

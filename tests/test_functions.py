@@ -1,5 +1,6 @@
 """Column expressions, checked against plain Python and hand-picked edge cases."""
 
+import hashlib
 import sys
 from datetime import datetime, timedelta, timezone
 
@@ -64,6 +65,12 @@ def test_only_year_folders_directly_below_the_root_count(spark):
     assert_maps(spark, lambda path: paths.folder_year(path, "/r+/"), expected)
 
 
+def test_paths_that_cannot_be_recreated_are_replaced_by_digests(spark):
+    unsafe = ["/a/../b", "/a//b", "a", "", "/" + "ü" * 150]
+    expected = {path: hashlib.sha256(path.encode()).hexdigest() for path in unsafe}
+    assert_maps(spark, paths.safe_path, expected | {"/a b/ü.xlsx": "/a b/ü.xlsx"})
+
+
 def test_outcome_prefers_negative_words_and_falls_back_on_the_gene(spark):
     cases = [
         (None, "G", "positiv"),

@@ -94,7 +94,8 @@ def test_export_writes_the_allowed_patients_and_counts_the_stages(spark, sheets,
     assert_same_rows(export.table, EXPORTED)
     assert export.rows_per_stage == {"input": 12, "exome": 9, "kept": 6, "expanded": 9, "final": 7}
     assert export.patients == 3
-    written = [row for part in csv_parts(tmp_path / "long.2026-01-02_03-04-05.csv") for row in part[1:]]
+    parts = csv_parts(tmp_path / "long.2026-01-02_03-04-05.csv")
+    written = [row for part in parts for row in part[1:]]
     assert_same_rows(written, [[cell or "" for cell in row] for row in EXPORTED])
 
 
@@ -129,7 +130,7 @@ def test_sheets_without_a_patient_column_stop_the_job(sheets, rules):
 
 def test_the_command_line_runs_from_xlsx_to_xlsx(spark, tmp_path):
     headers = ["Blutbuch-Nummer", "AF-Nummer (MEDAT)", "Panel / Segregation", "Gen...16", "cDNA"]
-    headers += ["Protein", "Klassifizierung", "Bemerkung", "variant_explains_phenotype", "Befunddatum"]
+    headers += "Protein Klassifizierung Bemerkung variant_explains_phenotype Befunddatum".split()
     paths = {"input_excel_file": tmp_path / "Fälle.xlsx", "allow_list": tmp_path / "allow.xlsx"}
     paths["input_excel_file"].write_bytes(workbook(headers, *SHEET))
     paths["allow_list"].write_bytes(workbook(["Blutbuch Nr"], *zip(ALLOWED)))

@@ -100,7 +100,8 @@ def test_a_large_patient_is_rebuilt_only_when_its_first_values_change(spark, inp
     def merge_and_count_rebuilt(row_id: int, rows: list) -> int:
         columns = "blutbuch_nummer panel_oder_segregation gen bemerkung"
         keep_variants = LongTable.keep_variants
-        with patch.object(LongTable, "keep_variants", autospec=True, side_effect=keep_variants) as spy:
+        with patch.object(LongTable, "keep_variants", autospec=True) as spy:
+            spy.side_effect = keep_variants
             table.merge(frame(spark, SCHEMAS["case_rows"], case_rows(columns, rows, 1, row_id)))
         return spy.call_args.args[1].count()
 
@@ -140,7 +141,8 @@ def test_manifest_follows_both_streams(spark, inputs, tmp_path):
         manifest.start(rows.stream, files.stream).awaitTermination()
         return manifest.read().select(*MANIFEST_COLUMNS)
 
-    rows.deliver(sheet_row(10, "A", "2023", "w", "Test Auréval", "Exom/Nephro", "ok") + sheet_row(20, "B"))
+    first = sheet_row(10, "A", "2023", "w", "Test Auréval", "Exom/Nephro", "ok")
+    rows.deliver(first + sheet_row(20, "B"))
     files.deliver([(report(patient), SOME_DAY, 1) for patient in "BC"])
     assert_same_rows(follow(), [(report("B"), "B", "2023", 1)])
 

@@ -102,10 +102,12 @@ def test_missing_listing_and_lookups_only_warn(spark, tmp_path, caplog):
 
 
 def test_a_failed_copy_is_logged_and_the_others_arrive(inputs, tmp_path, caplog):
-    arguments = inputs.sheets, inputs.listing, f"{tmp_path}/study", f"{tmp_path}/logs", date(2026, 3, 4)
+    folders = f"{tmp_path}/study", f"{tmp_path}/logs"
+    arguments = inputs.sheets, inputs.listing, *folders, date(2026, 3, 4)
     log = inputs.transfer.run(*arguments)
 
-    entry = ["B-02", "; ".join(f"/befunde/{name}" for name in DUE), "False; True; True", "2026-03-04"]
+    paths = "; ".join(f"/befunde/{name}" for name in DUE)
+    entry = ["B-02", paths, "False; True; True", "2026-03-04"]
     assert_same_rows(log, [entry])
     assert csv_parts(tmp_path / "logs" / "transfer_log.2026-03-04.csv") == [[log.columns, entry]]
     assert files_below(tmp_path / "study") == {name: CONTENTS[name] for name in DUE[1:]}
@@ -118,7 +120,8 @@ def test_a_restart_copies_only_failed_and_changed_files(spark, inputs, tmp_path)
     journal = Journal(spark, f"{tmp_path}/journal")
 
     def resume(listing, destination: str) -> list[tuple]:
-        result = inputs.transfer.resume(inputs.sheets, listing, f"{tmp_path}/{destination}", journal)
+        study = f"{tmp_path}/{destination}"
+        result = inputs.transfer.resume(inputs.sheets, listing, study, journal)
         return [row[2:] for row in sorted(tuples(result))]
 
     assert resume(inputs.listing, "first") == [(0, "failed"), (0, "copied"), (0, "copied")]

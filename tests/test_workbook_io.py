@@ -86,5 +86,5 @@ def test_rows_beyond_the_sheet_limit_go_on_in_further_files(spark, tmp_path):
     table = frame(spark, "name string, headers array<string>, cells array<string>", rows)
     for _ in range(2):
         write_named_workbooks(table, str(tmp_path), "cells", max_data_rows=3)
-        found = {name: list(read_grid(data).values()) for name, data in files_below(tmp_path).items()}
+        found = {name: [*read_grid(data).values()] for name, data in files_below(tmp_path).items()}
         assert found == {"full.xlsx": [*"n012"], "full.2.xlsx": [*"n345"], "sub/none.xlsx": ["n"]}

@@ -119,7 +119,7 @@ def test_loading_a_workbook_again_replaces_its_rows(spark, tmp_path):
         store.rows.read().select("path", "row_no", PATIENT),
         [("kept", 2, "1"), ("kept", 3, "2"), ("edited", 2, "3")],
     )
-    assert_same_rows(store.quarantined().select("path", "status"), [("spoilt", "no_patient_column")])
+    assert_same_rows(store.quarantined(), [("spoilt", "no_patient_column", None)])
 
 
 def test_allow_keys_from_workbooks(spark, sample_folder, files, headers):
@@ -161,9 +161,11 @@ def test_long_table_from_workbooks(spark, sample_folder, files, headers, tmp_pat
         neutral = {} if TEST_TYPE in found else {TEST_TYPE: "Exom/Nephro"}
         neutral |= {} if set(found) & set(VARIANT_COLUMNS) else {CLASS: "any"}
         sheet = [row | neutral | {"row_id": at, "sheet_id": 1} for at, row in enumerate(rows)]
-        folder = write_tables(tmp_path / str(number), case_rows=sheet, allow_list=allow_list, **rules)
+        tables = rules | {"case_rows": sheet, "allow_list": allow_list}
+        folder = write_tables(tmp_path / str(number), **tables)
         columns, table = run_sql(long_table_sql.LONG_TABLE_EXPORT, folder)
-        expected += {(path, *[v if c in found else None for c, v in zip(columns, r)]) for r in table}
+        shown = [[v if c in found else None for c, v in zip(columns, row)] for row in table]
+        expected += {(path, *row) for row in shown}
     assert_same_rows(workbooks.long_table_from_workbooks(spark, sample_folder), expected)
 
 
@@ -199,7 +201,8 @@ def test_report_transfer_from_workbooks(spark, sample_folder, files, headers, tm
     for sheet_id, (_, grid) in enumerate(readable(files, "cases")):
         found, rows = grid_rows(grid, headers["cohort"])
         if len(found) == len(headers["cohort"]):
-            sheets += [r | {"sheet_id": sheet_id, "row_id": at} for at, r in enumerate(rows, len(sheets))]
+            numbered = enumerate(rows, len(sheets))
+            sheets += [row | {"sheet_id": sheet_id, "row_id": at} for at, row in numbered]
     modified: dict[str, datetime] = {file["path"]: file["modified_at"] for file in files}
     sites = []
     for path, grid in sorted(readable(files, "senders"), key=lambda f: (modified[f[0]], f[0])):

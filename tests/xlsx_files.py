@@ -19,6 +19,7 @@ STYLES = (
     '<cellStyleXfs><xf numFmtId="14"/></cellStyleXfs><cellXfs><xf numFmtId="0"/>'
     '<xf numFmtId="22"/><xf numFmtId="164"/><xf numFmtId="165"/></cellXfs></styleSheet>'
 )
+DATE_FORMATS = ("14", "22", "164")
 
 
 def _links(*targets: tuple[str, str]) -> str:
@@ -46,7 +47,8 @@ def assemble(rows_xml: str, shared_xml: str = "", from_1904: bool = False) -> by
         "xl/styles.xml": STYLES,
         "xl/sharedStrings.xml": f"<sst {MAIN}>{shared_xml}</sst>",
         "xl/worksheets/sheet1.xml": f"<worksheet {MAIN}><sheetData/></worksheet>",
-        "xl/worksheets/sheet2.xml": f"<worksheet {MAIN}><sheetData>{rows_xml}</sheetData></worksheet>",
+        "xl/worksheets/sheet2.xml": f"<worksheet {MAIN}><sheetData>{rows_xml}</sheetData>"
+        "</worksheet>",
     }
     content = io.BytesIO()
     with ZipFile(content, "w") as archive:
@@ -81,7 +83,8 @@ def read_grid(content: bytes | None) -> dict[tuple[int, int], str] | None:
         return minidom.parseString(archive.read(f"xl/{part}")).getElementsByTagName(tag)
 
     def text_of(element, tag: str) -> str:
-        return "".join(n.data for part in element.getElementsByTagName(tag) for n in part.childNodes)
+        holders = element.getElementsByTagName(tag)
+        return "".join(node.data for holder in holders for node in holder.childNodes)
 
     first_tab = elements("workbook.xml", "sheet")[0].getAttribute("r:id")
     links = elements("_rels/workbook.xml.rels", "Relationship")
@@ -97,31 +100,37 @@ def read_grid(content: bytes | None) -> dict[tuple[int, int], str] | None:
             value = shared[int(value)] if kind == "s" else str(value == "1")
         elif kind in ("inlineStr", "e"):
             value = text_of(cell, "t")
-        elif kind == "" and value and formats[int(cell.getAttribute("s") or 0)] in ("14", "22", "164"):
+        elif kind == "" and value and formats[int(cell.getAttribute("s") or 0)] in DATE_FORMATS:
             start = datetime(1904, 1, 1) if from_1904 else datetime(1899, 12, 30)
             value = str(start + timedelta(seconds=round(float(value) * 86400)))
         elif kind == "" and value:
             value = str(float(value)).removesuffix(".0")
         letters, row = re.fullmatch(r"([A-Z]+)(\d+)", cell.getAttribute("r")).groups()
         if value not in STR_NA_VALUES:
-            grid[int(row), sum((ord(x) - 64) * 26**at for at, x in enumerate(letters[::-1]))] = value
+            column = sum((ord(letter) - 64) * 26**at for at, letter in enumerate(letters[::-1]))
+            grid[int(row), column] = value
     return grid
 
 
 def grid_headers(grid: dict) -> dict[int, str]:
     """The name of every used column."""
-    written = [grid.get((1, column)) for column in range(1, max((c for _, c in grid), default=0) + 1)]
+    width = max((column for _, column in grid), default=0)
+    written = [grid.get((1, column)) for column in range(1, width + 1)]
     names = {}
     for index, header in enumerate(written):
         repeats = written[:index].count(header)
-        names[index + 1] = f"Unnamed: {index}" if header is None else header + f".{repeats}" * bool(repeats)
+        suffix = f".{repeats}" if repeats else ""
+        names[index + 1] = f"Unnamed: {index}" if header is None else header + suffix
     return names
 
 
 def grid_rows(grid: dict, choices: dict[str, list[str]]) -> tuple[list[str], list[dict]]:
     """The columns of ``choices`` that a grid has, and its data rows over all of them."""
     place = {name: column for column, name in reversed(grid_headers(grid).items())}
-    found = {c: next((place[h] for h in headers if h in place), None) for c, headers in choices.items()}
+    found = {
+        column: next((place[header] for header in headers if header in place), None)
+        for column, headers in choices.items()
+    }
     last = max((row for row, _ in grid), default=1)
     rows = [{c: grid.get((row, at)) for c, at in found.items()} for row in range(2, last + 1)]
     return [column for column, at in found.items() if at], rows
