@@ -7,14 +7,16 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from casemill.functions.text import contains_any
+
 # The outcomes of a case.
 POSITIVE = "positiv"
 NEGATIVE = "negativ"
 PENDING = "in_process"
 
 # Words in a remark that state an outcome, with their common typos.
-NEGATIVE_WORDS = "negativ|neagiv|neagtiv"
-POSITIVE_WORDS = "positiv|Deletion COL4A4"
+NEGATIVE_WORDS = ("negativ", "neagiv", "neagtiv")
+POSITIVE_WORDS = ("positiv", "Deletion COL4A4")
 
 # Marks that tick a yes-or-no cell.
 TICKS = ("X", "x")
@@ -26,14 +28,20 @@ def recode_flag(mark: Column, ticks: Sequence[str] = TICKS) -> Column:
 
 
 def stated_outcome(
-    remark: Column, negative: str = NEGATIVE_WORDS, positive: str = POSITIVE_WORDS
+    remark: Column,
+    negative: Sequence[str] = NEGATIVE_WORDS,
+    positive: Sequence[str] = POSITIVE_WORDS,
 ) -> Column:
     """The outcome that a remark names, a negative word winning; null if it names none."""
-    return F.when(remark.rlike(negative), NEGATIVE).when(remark.rlike(positive), POSITIVE)
+    is_negative, is_positive = contains_any(remark, negative), contains_any(remark, positive)
+    return F.when(is_negative, NEGATIVE).when(is_positive, POSITIVE)
 
 
 def derive_outcome(
-    remark: Column, gene: Column, negative: str = NEGATIVE_WORDS, positive: str = POSITIVE_WORDS
+    remark: Column,
+    gene: Column,
+    negative: Sequence[str] = NEGATIVE_WORDS,
+    positive: Sequence[str] = POSITIVE_WORDS,
 ) -> Column:
     """The stated outcome, else the remark itself.
 

@@ -16,24 +16,31 @@ PLAIN_PATH = r"^(/[^./\x00][^/\x00]*)+\z"
 MAX_PLAIN_PATH_BYTES = 200
 
 
-def _year_prefix(root: str) -> str:
-    return f"^{re.escape(root.rstrip('/'))}/({YEAR_FOLDER})/"
+def in_year_folder(path: Column, root: str) -> Column:
+    """Whether a path lies in a year folder directly below ``root``."""
+    return path.rlike(f"^{re.escape(root.rstrip('/'))}/{YEAR_FOLDER}/")
 
 
-def folder_year(path: Column | str, root: str) -> Column:
-    """The year folder directly below ``root`` as a number; null if the path lies elsewhere."""
-    return F.nullif(F.regexp_extract(path, _year_prefix(root), 1), F.lit("")).cast("int")
+def below_root(path: Column, root: str) -> Column:
+    """A path below ``root`` without that beginning and its slash."""
+    return F.substr(path, F.lit(len(root.rstrip("/")) + 2))
 
 
-def relative_path(path: Column | str, root: str) -> Column:
-    """The part of a path below its year folder; empty if the path lies elsewhere."""
-    return F.regexp_extract(path, f"(?s){_year_prefix(root)}(.*)", 2)
+def folder_year(path: Column, root: str) -> Column:
+    """The year folder as a number; null if the path lies in none."""
+    year = F.substring(below_root(path, root), 1, 4)
+    return F.when(in_year_folder(path, root), year).cast("int")
 
 
-def split_once(text: Column | str, separator: str) -> tuple[Column, Column]:
+def relative_path(path: Column, root: str) -> Column:
+    """The part below the year folder, for a path that lies in one."""
+    return below_root(path, f"{root.rstrip('/')}/yyyy")
+
+
+def split_once(text: Column, separator: str) -> tuple[Column, Column]:
     """The text before and after the first separator; the latter is null if there is none."""
-    parts = F.split(text, re.escape(separator), 2)
-    return F.get(parts, 0), F.get(parts, 1)
+    after = F.substr(text, F.instr(text, separator) + len(separator))
+    return F.substring_index(text, separator, 1), F.when(text.contains(separator), after)
 
 
 def key_from_folder(folder: Column | str) -> Column:

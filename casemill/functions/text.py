@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import re
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -26,6 +28,11 @@ def null_tokens(text: Column, tokens: Sequence[str]) -> Column:
     return F.when(~text.isin(*tokens), text)
 
 
+def contains_any(text: Column, words: Sequence[str]) -> Column:
+    """Whether the text contains at least one of the words, exactly as written."""
+    return reduce(or_, [text.contains(word) for word in words])
+
+
 def split_items(text: Column, separator: str = ";") -> Column:
     """The stripped, non-empty items of a list in a cell, split at one separator character.
 

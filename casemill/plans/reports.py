@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 
 from casemill.functions.paths import (
     YEAR_FOLDER,
+    below_root,
     folder_year,
+    in_year_folder,
     key_from_folder,
     relative_path,
     split_once,
@@ -70,17 +72,20 @@ class ReportShare:
 
     def year(self) -> Column:
         """The year folder of a file; null outside the year folders."""
-        return folder_year("path", self.root)
+        return folder_year(F.col("path"), self.root)
 
     def is_pdf(self) -> Column:
         return F.col("path").endswith(self.suffix)
 
     def is_report(self) -> Column:
         """Whether a file is a valid report in a patient's folder; never null."""
-        below_year = relative_path("path", self.root)
-        file = F.coalesce(split_once(below_year, "/")[1], F.lit(""))
+        path = F.col("path")
+        below_year = relative_path(path, self.root)
+        file = split_once(below_year, "/")[1]
         return (
             self.is_pdf()
+            & in_year_folder(path, self.root)
+            & below_year.contains("/")
             & file.rlike(self.report_pattern)
             & ~file.contains(self.routing_slip_word)
             & ~below_year.contains(self.misfiled_word)
@@ -88,10 +93,10 @@ class ReportShare:
 
     def catalog(self, listing: DataFrame) -> DataFrame:
         """The reports of a listing, with the parts of their paths and their patient number."""
-        subfolder, file = split_once("subfolder_and_file", "/")
+        subfolder, file = split_once(F.col("subfolder_and_file"), "/")
         return (
             listing.where(self.is_report())
-            .withColumn("subfolder_and_file", relative_path("path", self.root))
+            .withColumn("subfolder_and_file", relative_path(F.col("path"), self.root))
             .withColumns({"subfolder": subfolder, "file": file})
             .withColumn(PATIENT, key_from_folder("subfolder"))
         )
@@ -108,7 +113,7 @@ class ReportShare:
 
         Files keep their path below the root, so equal names never collide.
         """
-        target = F.substr("path", F.lit(len(self.root.rstrip("/")) + 2))
+        target = below_root(F.col("path"), self.root)
         copies = copy_files(sources.withColumn("target", target), destination, self.location)
         log.info("Copied reports to %s", destination)
         return copies

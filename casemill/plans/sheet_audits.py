@@ -70,7 +70,9 @@ def uneven_lists(sheets: DataFrame) -> DataFrame:
         return F.coalesce(F.array_size(split_items(F.col(column))), single).alias(counts[column])
 
     with_lists = sheets.where(F.concat_ws("", *VARIANT_COLUMNS).contains(";"))
-    counted = clean_cells(with_lists, VARIANT_COLUMNS).select(POSITION, SHEET, *map(items, counts))
+    # Behind a generator the counts are computed once, not again for each use in the filter.
+    sizes = F.inline(F.array(F.struct(*map(items, counts))))
+    counted = clean_cells(with_lists, VARIANT_COLUMNS).select(POSITION, SHEET, sizes)
     shortest_list = F.least(*[F.when(F.col(n) > 1, F.col(n)) for n in counts.values()])
     both_given = F.least("cdna_items", "protein_items") > 0
     return counted.where(
@@ -114,10 +116,8 @@ def repeated_rows(sheets: DataFrame, order: SheetOrder = REGISTER_ORDER) -> Data
         {"first_row_id": F.min(order.position), "occurrences": F.count("*")},
         spread_by=F.shiftright(order.position, NEIGHBOUR_BITS),
     )
-    repeats = grouped.where(F.col(order.position) > F.col("first_row_id"))
-    return repeats.where("occurrences > 1").select(
-        order.position, "first_row_id", PATIENT, "occurrences"
-    )
+    is_repeat = (F.col("occurrences") > 1) & (F.col(order.position) > F.col("first_row_id"))
+    return grouped.where(is_repeat).select(order.position, "first_row_id", PATIENT, "occurrences")
 
 
 def field_conflicts(sheets: DataFrame, order: SheetOrder = REGISTER_ORDER) -> DataFrame:

@@ -107,7 +107,7 @@ def suggest_remark_outcomes(sheets: DataFrame, train_before: str) -> DataFrame:
     model has to learn from the rest. Training is one pass, and scoring needs no shuffle.
     """
     known_outcome = stated_outcome(F.col("bemerkung"))
-    text = F.regexp_replace("bemerkung", f"{NEGATIVE_WORDS}|{POSITIVE_WORDS}", "")
+    text = F.regexp_replace("bemerkung", "|".join(NEGATIVE_WORDS + POSITIVE_WORDS), "")
     words = F.array_distinct(F.regexp_extract_all(F.lower(text), F.lit(r"\p{L}+"), 0))
     remarks = sheets.dropna(subset=["bemerkung"]).select(
         POSITION,
