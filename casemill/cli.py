@@ -1,24 +1,25 @@
-"""The command line of the two main jobs."""
+"""The command line: the two main jobs with all their options, and any other job by name."""
 
 from __future__ import annotations
 
 import argparse
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import replace
 from datetime import date, datetime
+from importlib import import_module
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from casemill.errors import CasemillError
 from casemill.plans.cohort import INTAKE_CUTOFF, Cohort
 from casemill.plans.config import export_from_config
 from casemill.plans.reports import ReportShare
-from casemill.plans.transfer import Transfer
+from casemill.plans.transfer import Journal, Transfer
 from casemill.plans.workbook_inputs import read_register_workbooks
 from casemill.queries.inputs import Inputs
 from casemill.session import build_session
-from casemill.sinks.snapshots import FORMATS
+from casemill.sinks.snapshots import FORMATS, Snapshot, write_snapshot
 
 log = logging.getLogger("casemill")
 
@@ -57,9 +58,30 @@ def _transfer(spark: SparkSession, arguments: argparse.Namespace) -> None:
         in_house_word=arguments.in_house_word,
         fill_within_case=arguments.fill_within_case,
     )
-    Transfer(cohort, share, arguments.cutoff).run(
-        sheets, listing, arguments.destination, arguments.log_folder, arguments.run_date
-    )
+    transfer = Transfer(cohort, share, arguments.cutoff)
+    if arguments.resume:
+        journal = Journal(spark, arguments.log_folder)
+        due = transfer.resume(sheets, listing, arguments.destination, journal)
+        due.groupBy("status").count().show()
+    else:
+        folders = arguments.destination, arguments.log_folder
+        transfer.run(sheets, listing, *folders, arguments.run_date, arguments.overwrite_log)
+
+
+def _run(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    result = arguments.job(spark, arguments.tables)
+    if arguments.output:
+        write_snapshot(result, Snapshot(arguments.output, arguments.job.__name__, arguments.format))
+    else:
+        result.show()
+
+
+def _named_job(name: str) -> Callable[[SparkSession, str], DataFrame]:
+    module, _, function = name.partition(".")
+    try:
+        return getattr(import_module(f"casemill.queries.{module}"), function)
+    except (ImportError, AttributeError) as error:
+        raise argparse.ArgumentTypeError(f"there is no job {name} in casemill.queries") from error
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -79,8 +101,21 @@ def _parser() -> argparse.ArgumentParser:
     job.add_argument("--workbooks", help="read the sheets from these XLSX files instead")
     job.add_argument("--share", help="list and copy from this folder instead of report_files")
     job.add_argument("--cutoff", default=INTAKE_CUTOFF, help="earliest intake that is recent")
-    job.add_argument("--in-house-word", default=Cohort.in_house_word)
-    job.add_argument("--fill-within-case", action="store_true")
+    job.add_argument("--in-house-word", default=Cohort.in_house_word, help="marks own senders")
+    job.add_argument("--fill-within-case", action="store_true", help="never fill across patients")
     job.add_argument("--run-date", type=date.fromisoformat, help="by default today in UTC")
+    job.add_argument("--overwrite-log", action="store_true", help="replace the day's log")
+    job.add_argument(
+        "--resume",
+        action="store_true",
+        help="keep a journal in the log folder instead, and copy only what it doesn't show as done",
+    )
     job.set_defaults(run=_transfer)
+
+    job = jobs.add_parser("run", help="show or save the result of any job in casemill.queries")
+    job.add_argument("job", type=_named_job, help="for example audits.fill_audit")
+    job.add_argument("tables", help="folder of Parquet tables")
+    job.add_argument("--output", help="folder for a snapshot of the result")
+    job.add_argument("--format", choices=FORMATS, default=FORMATS[0])
+    job.set_defaults(run=_run)
     return parser

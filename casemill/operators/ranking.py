@@ -28,7 +28,8 @@ def number_rows(rows: DataFrame, order: Sequence[str], rank: str) -> DataFrame:
     """Sort by ``order`` and number all rows from 1 without gaps, in a first column ``rank``.
 
     Every range partition numbers its own rows, and only their counts are gathered, to turn them
-    into offsets. The result stays sorted, so files written from it are in order too.
+    into offsets. The result stays sorted, so files written from it are in order too. ``rows`` is
+    read twice, as the sort samples it first.
     """
     fixed = checkpoint(rows.orderBy(*order).withColumn("_id", F.monotonically_increasing_id()))
     partition = F.shiftright("_id", _ROW_BITS).cast("int")

@@ -24,6 +24,7 @@ from casemill.plans.rules import CLASS_EVIDENCE, Lookups, Rules
 from casemill.plans.sheets import REGISTER_ORDER
 from casemill.register import CLASS, COHORT_COLUMNS, EXOME, PATIENT, TEST_TYPE
 from casemill.sinks.snapshots import Snapshot, write_snapshot
+from casemill.storage import materialize
 
 CASE_KEYS = ("geschlecht", PATIENT)
 
@@ -85,7 +86,7 @@ class Cohort:
 
     def export_sorted(self, sheets: DataFrame, snapshot: Snapshot) -> DataFrame:
         """Write the summary numbered by sex and patient; CSV files keep that order."""
-        numbered = number_rows(self.summary(sheets), CASE_KEYS, "row_rank")
+        numbered = number_rows(materialize(self.summary(sheets), "summary"), CASE_KEYS, "row_rank")
         write_snapshot(numbered, snapshot)
         return numbered
 

@@ -67,7 +67,7 @@ class Transfer:
         due = self.manifest(sheets, listing).select("path", PATIENT)
         copies = self.share.copy_wanted(due, listing, destination)
         report_findings(copies.where("NOT copied").select("path", "error_text"), "Failed copies")
-        log = transfer_log(copies, snapshot.stamp)
+        log = materialize(transfer_log(copies, snapshot.stamp), "transfer-log")
         write_snapshot(log.orderBy(PATIENT), snapshot, null_text="NULL")
         return log
 
@@ -131,11 +131,10 @@ class Journal:
     path: str
 
     def read(self) -> DataFrame:
-        schema = SCHEMAS["copy_attempts"]
-        runs = Location(self.spark, self.path).names()
-        if not any(name.startswith("run-") for name in runs):
+        runs, schema = posixpath.join(self.path, "run-*"), SCHEMAS["copy_attempts"]
+        if not Location(self.spark, runs).has_matches():
             return empty_table(self.spark, schema)
-        return read_table(self.spark, posixpath.join(self.path, "run-*"), schema)
+        return read_table(self.spark, runs, schema)
 
     def record(self, copies: DataFrame, run_time: datetime) -> None:
         """Add an attempt per copy, dated no earlier than its file even if the clocks disagree."""

@@ -112,8 +112,8 @@ def class_rule_set_disagreements(spark: SparkSession, folder: str) -> DataFrame:
 def suggest_sender_aliases(spark: SparkSession, folder: str) -> DataFrame:
     """Unknown sender spellings, each with the nearest curated sender as a possible alias."""
     inputs = Inputs(spark, folder)
-    curated = map(inputs.curated, ["recode_rules", "sender_sites"])
-    return rule_audits.suggest_sender_aliases(inputs.sheets, *curated)
+    rules, sites = inputs.curated("recode_rules"), inputs.table("sender_sites")
+    return rule_audits.suggest_sender_aliases(inputs.sheets, rules, sites)
 
 
 def report_counts_by_year(spark: SparkSession, folder: str) -> DataFrame:

@@ -41,14 +41,12 @@ CURATED_BROADCAST_BYTES = 4 << 20
 
 def read_table(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
     """Read a required Parquet table. Without ``schema`` it has the columns that its files have."""
+    if not Location(spark, path).has_matches():
+        raise MissingInputError(f"No table at {path}")
     reader = spark.read if schema is None else spark.read.schema(schema)
     try:
         return reader.parquet(path)
-    except AnalysisException as error:
-        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
-            raise MissingInputError(f"No table at {path}") from error
-        raise
-    except Py4JJavaError as error:
+    except (AnalysisException, Py4JJavaError) as error:
         raise UnreadableInputError(f"Cannot read the table at {path}") from error
 
 

@@ -10,7 +10,6 @@ from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import pyarrow as pa
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -19,7 +18,7 @@ from pyspark.sql.types import StructType
 from casemill.errors import ConfigError, MissingInputError
 from casemill.operators.columns import HeaderChoices
 from casemill.sources import xlsx
-from casemill.storage import materialize
+from casemill.storage import Location, materialize
 from casemill.tasks import send_with_tasks, use_all_cores
 
 # Sheet rows per page, and about as many as leave a task's Python process at a time.
@@ -134,12 +133,9 @@ class Workbooks:
 
 def workbook_files(spark: SparkSession, pattern: str) -> DataFrame:
     """The ``path``, ``modified_at`` and ``file_content`` of the files that match a glob pattern."""
-    try:
-        files = spark.read.format("binaryFile").load(pattern)
-    except AnalysisException as error:
-        if error.getCondition() == "PATH_NOT_FOUND":
-            raise MissingInputError(f"No workbook at {pattern}") from error
-        raise
+    if not Location(spark, pattern).has_matches():
+        raise MissingInputError(f"No workbook at {pattern}")
+    files = spark.read.format("binaryFile").load(pattern)
     modified_at = F.convert_timezone(None, F.lit("UTC"), "modificationTime")
     return files.select("path", modified_at, "content").toDF("path", "modified_at", "file_content")
 

@@ -32,6 +32,10 @@ class Location:
     def exists(self) -> bool:
         return self._fs.exists(self._path)
 
+    def has_matches(self) -> bool:
+        """Whether anything matches the path when it is read as a glob pattern."""
+        return bool(self._fs.globStatus(self._path))
+
     def size(self) -> int:
         """Bytes in the file, or in all files below the folder."""
         return self._fs.getContentSummary(self._path).getLength()

@@ -1,5 +1,6 @@
 """Streams and merges give the batch result after every delivery, also when they are stopped."""
 
+import random
 from contextlib import contextmanager
 from pathlib import Path
 from unittest.mock import patch
@@ -43,7 +44,7 @@ class Inbox:
     def __init__(self, spark, parent: Path, table: str):
         self.folder, self.schema = parent / f"{table}-inbox", SCHEMAS[table]
         self.folder.mkdir()
-        self.stream = stream_table(spark, str(self.folder), self.schema)
+        self.stream = stream_table(spark, str(self.folder), self.schema, files_per_batch=1)
 
     def deliver(self, rows) -> None:
         name = f"{len(list(self.folder.iterdir()))}.parquet"
@@ -115,15 +116,37 @@ def test_a_large_patient_is_rebuilt_only_when_its_first_values_change(spark, inp
     assert_same_rows(table.read().select("gen", "bemerkung"), expected)
 
 
+def sparse_sheets(count: int) -> list[dict]:
+    """Many short, mostly blank sheets that share patients, so that late rows change a lot."""
+    chance = random.Random(1)
+
+    def cell(share: float, *values: str) -> str | None:
+        return chance.choice(values) if chance.random() < share else None
+
+    return [
+        {
+            "row_id": row_id,
+            "sheet_id": (sheet := chance.randrange(count // 15)),
+            PATIENT: cell(0.25, *[f"P{sheet // 3}-{number}" for number in range(4)]),
+            "panel_oder_segregation": cell(0.3, "Exom/Nephro", "Exom/Nephro", "Panel"),
+            "af_nummer": cell(0.1, str(row_id)),
+            "bemerkung": cell(0.15, f"{row_id}; more"),
+            "gen": cell(0.15, f"G{row_id}"),
+        }
+        for row_id in chance.sample(range(10**6), count)
+    ]
+
+
 def test_long_table_is_right_after_every_batch(spark, inputs, tmp_path):
     inbox, seen = Inbox(spark, tmp_path, "case_rows"), []
-    for number, rows in enumerate([ODD["case_rows"][:-60], ODD["case_rows"][-60:]]):
+    arriving = sparse_sheets(6000)
+    for number, rows in enumerate([arriving[:3000], arriving[3000:5700], arriving[5700:]]):
         inbox.deliver(rows)
         seen += rows
-        table = MaintainedLongTable(spark, str(tmp_path), inputs.class_rules, inputs.allow_list)
+        table = MaintainedLongTable(spark, str(tmp_path), inputs.class_rules)
         table.start(inbox.stream).awaitTermination()
         so_far = write_tables(tmp_path / f"seen-{number}", **ODD | {"case_rows": seen})
-        assert_matches_sql(table.read(), long_table_sql.LONG_TABLE_EXPORT, so_far)
+        assert_matches_sql(table.read(), long_table_sql.LONG_TABLE_ALL_PATIENTS, so_far)
 
 
 def test_manifest_follows_both_streams(spark, inputs, tmp_path):

@@ -134,10 +134,20 @@ def test_a_restart_copies_only_failed_and_changed_files(spark, inputs, tmp_path)
     assert_same_rows(outcomes, [(True, 3, 0), (False, 2, 2)])
 
 
-def test_the_command_line_transfers_from_a_real_folder_tree(inputs, tmp_path):
+@pytest.mark.parametrize("options", [[], ["--resume"]])
+def test_the_command_line_transfers_from_a_real_folder_tree(inputs, tmp_path, options):
     for name, content in CONTENTS.items():
         (tmp_path / "share" / name).parent.mkdir(parents=True, exist_ok=True)
         (tmp_path / "share" / name).write_bytes(content)
     folders = [inputs.folder, f"{tmp_path}/study", f"{tmp_path}/logs"]
-    assert cli.main(["transfer", *folders, "--share", f"{tmp_path}/share"]) == 0
+    assert cli.main(["transfer", *folders, "--share", f"{tmp_path}/share", *options]) == 0
     assert files_below(tmp_path / "study") == {name: CONTENTS[name] for name in DUE}
+
+
+def test_the_command_line_saves_the_result_of_a_named_job(inputs, tmp_path):
+    output = ["--output", str(tmp_path), "--format", "csv"]
+    assert cli.main(["run", "reports.report_catalog", inputs.folder, *output]) == 0
+    (snapshot,) = tmp_path.glob("report_catalog.*.csv")
+    assert sum(len(part) - 1 for part in csv_parts(snapshot)) == len(DUE) + len(OTHER_REPORTS)
+    with pytest.raises(SystemExit):
+        cli.main(["run", "reports.unknown", inputs.folder])
