@@ -83,7 +83,7 @@ def suggest_variant_classes(sheets: DataFrame, rules: ClassRules, train_before:
         POSITION,
         "known_class",
         "is_training",
-        F.element_at(F.lit(list(STANDARD_CLASSES)), best).alias("predicted_class"),
+        F.try_element_at(F.lit(list(STANDARD_CLASSES)), best).alias("predicted_class"),
         (heaviest / all_weight).alias("confidence"),
     )
 
