@@ -13,6 +13,8 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A job generates more classes than the default cache holds, and streams repeat them per batch.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     # Recording a Python call site for every expression slows down building wide plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -53,6 +53,9 @@ class CopyStatus:
         "status string, last_error string"
     )
 
+    # Copies are first dropped within lanes, so that one endlessly repeated entry is spread out.
+    LANES = 1024
+
     def __init__(self, spark: SparkSession, folder: str):
         self.folder = folder
         self.table = StoredTable(spark, posixpath.join(folder, "status"), self.SCHEMA, ["path"])
@@ -62,7 +65,9 @@ class CopyStatus:
         succeeded = latest["succeeded"]
         status = F.when(succeeded, "copied").when(~succeeded, "failed").otherwise("interrupted")
         files = (
-            attempts.dropDuplicates(["attempt_id"])
+            attempts.withColumn("lane", F.spark_partition_id() % self.LANES)
+            .dropDuplicates(["attempt_id", "lane"])
+            .dropDuplicates(["attempt_id"])
             .groupBy("path")
             .agg(
                 F.count("*").alias("attempts"),
