@@ -25,11 +25,14 @@ from casemill.register import PATIENT, POSITION, SHEET
 from casemill.storage import materialize
 
 # Log2 odds that two numbers which differ in this way are one person's, before any other evidence.
-PRIOR_BITS = {"formatting": 8.0, "dropped": -3.0, "swapped": -8.0, "off_by_one": -14.0}
+PRIOR_BITS = {"formatting": 8.0, "dropped": -3.0, "swapped": -7.5, "off_by_one": -14.0}
 
 # How often two records of one person agree on a fact that both state.
 AGREEMENT_RATES = {"birth_year": 0.97, "sex": 0.98, "sender": 0.3, "variant": 0.2, "accession": 0.4}
 
+# How often a slip hits a number that is in use, which then shows a second birth year.
+COLLISION_RATE = 0.8
+
 # The probabilities from which a pair is linked, and from which a person should look at it.
 LINK_PROBABILITY = 0.9
 DOUBT_PROBABILITY = 0.25
@@ -152,23 +155,36 @@ def _facts_where(condition: Callable[[str], Column]) -> Column:
     return F.concat_ws(", ", *[F.when(condition(fact), fact) for fact in AGREEMENT_RATES])
 
 
+def _is_slip() -> Column:
+    return F.col("difference") != "formatting"
+
+
+def _holds_several_people() -> Column:
+    return F.greatest("birth_year", "other_birth_year") > 1
+
+
 def _probability(numbers: DataFrame) -> Column:
-    """That a pair is one person's. A value's chance to agree is its share among all numbers."""
-    stating = numbers.agg(*[F.count_if(F.col(fact) > 0) for fact in AGREEMENT_RATES]).first()
+    """That a pair is one person's, weighing each finding against its share among all numbers."""
+    counts = [F.count_if(F.col(fact) > 0) for fact in AGREEMENT_RATES]
+    shared, total, *stating = numbers.agg(
+        F.count_if(F.col("birth_year") > 1), F.count("*"), *counts
+    ).first()
     priors = F.map_from_arrays(F.lit(list(PRIOR_BITS)), F.lit(list(PRIOR_BITS.values())))
     bits = priors[F.col("difference")]
     for (fact, rate), stated_by in zip(AGREEMENT_RATES.items(), stating):
         above_chance = F.greatest(rate * stated_by / F.col(f"holders_{fact}"), F.lit(1.0))
         ratio = F.when(_agrees(fact), above_chance).when(_differs(fact), 1 - rate).otherwise(1.0)
         bits += F.log2(ratio)
+    either_shared = 1 - (1 - (shared + 1) / (total + 1)) ** 2
+    collision = F.when(_holds_several_people(), COLLISION_RATE / either_shared)
+    bits += F.when(_is_slip(), F.log2(collision.otherwise(1 - COLLISION_RATE))).otherwise(0.0)
     return 1 / (1 + F.pow(2.0, -bits))
 
 
 def _decide(pairs: DataFrame, numbers: DataFrame, agreements: DataFrame) -> DataFrame:
     linked = F.col("probability") >= LINK_PROBABILITY
-    several_people = F.greatest("birth_year", "other_birth_year") > 1
     decision = (
-        F.when(linked & several_people & (F.col("difference") != "formatting"), "misfiled_rows")
+        F.when(linked & _is_slip() & _holds_several_people(), "misfiled_rows")
         .when(linked, "same_person")
         .when(F.col("probability") >= DOUBT_PROBABILITY, "doubtful")
         .otherwise("different")

@@ -67,8 +67,9 @@ def patient_identity_groups(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def link_mistyped_patients(spark: SparkSession, folder: str) -> DataFrame:
-    """Pairs of similar patient numbers, with a decision on whether they are one person's."""
-    return linkage.link_patient_numbers(Inputs(spark, folder).sheets)
+    """Pairs of patient numbers that are, or may well be, one person's, with the evidence."""
+    pairs = linkage.link_patient_numbers(Inputs(spark, folder).sheets)
+    return pairs.where(pairs.decision != "different")
 
 
 def predict_variant_class(spark: SparkSession, folder: str) -> DataFrame:

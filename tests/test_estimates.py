@@ -1,12 +1,16 @@
 """Estimates stay within their error bounds, and suggestions hold up on held-out rows."""
 
+import random
+import re
 from collections import Counter, defaultdict
 from itertools import product
 
 import pytest
 
+from casemill.plans.linkage import link_patient_numbers
 from casemill.queries import analyses, analyses_sql, audits, audits_sql
-from tests.helpers import assert_same_rows, case_rows, run_sql, tuples, write_tables
+from casemill.queries.inputs import Inputs
+from tests.helpers import assert_same_rows, case_rows, read_records, run_sql, tuples, write_tables
 
 
 def test_distinct_counts_are_within_five_percent(spark, sample_folder):
@@ -82,21 +86,24 @@ def test_suggestions_from_one_label_or_none(
         assert_same_rows(job(spark, folder).where("row_id = 2"), [(2, None, False, *suggestion)])
 
 
-def test_planted_typos_are_linked_and_neighbouring_numbers_are_not(spark, sample_folder, tmp_path):
-    # These patients are made up for the test and hidden among those of the sample.
-    planted = [
-        *[("ZZ-4711", "1903", "w", "Praxis Eins", "c.9001del")] * 3,
-        (" zz 4711",),
-        ("ZZ-7411", "1903", "weibl.", "Praxis Eins", "c.9001del het"),
-        ("ZZ-471", "1903", "w", "Praxis Eins"),
-        ("ZZ-4712", "1903", "m", "Praxis Zwei", "c.9002del"),
-        *[("ZZ-8056", "1904", "m", "Praxis Drei", "c.9003del")] * 3,
-        ("ZZ-8065", "1904", "m", "Praxis Drei", "c.9003del"),
-        ("ZZ-8065", "1950", "w"),
-    ]
-    columns = "blutbuch_nummer geburtsjahr geschlecht einsender cdna"
-    folder = write_tables(tmp_path, sample_folder, case_rows=case_rows(columns, planted, -1, -99))
-    pairs = analyses.link_mistyped_patients(spark, folder).collect()
+# These patients are made up for the tests and hidden among those of the sample.
+PLANTED = [
+    *[("ZZ-4711", "1903", "w", "Praxis Eins", "c.9001del")] * 3,
+    (" zz 4711",),
+    ("ZZ-7411", "1903", "weibl.", "Praxis Eins", "c.9001del het"),
+    ("ZZ-471", "1903", "w", "Praxis Eins"),
+    ("ZZ-4712", "1903", "m", "Praxis Zwei", "c.9002del"),
+    *[("ZZ-8056", "1904", "m", "Praxis Drei", "c.9003del")] * 3,
+    ("ZZ-8065", "1904", "m", "Praxis Drei", "c.9003del"),
+    ("ZZ-8065", "1950", "w"),
+]
+PLANTED_COLUMNS = "blutbuch_nummer geburtsjahr geschlecht einsender cdna"
+
+
+def test_typos_are_linked_and_neighbouring_numbers_are_not(spark, sample_folder, tmp_path):
+    planted = case_rows(PLANTED_COLUMNS, PLANTED, sheet_id=-1, first_row_id=-99)
+    sheets = Inputs(spark, write_tables(tmp_path, sample_folder, case_rows=planted)).sheets
+    pairs = link_patient_numbers(sheets).collect()
 
     decided = {(p.blutbuch_nummer, p.matched_nummer): (p.decision, p.person_id) for p in pairs}
     assert {pair: decided[pair] for pair in decided if pair[1] in ("ZZ-4711", "ZZ-8056")} == {
@@ -108,3 +115,23 @@ def test_planted_typos_are_linked_and_neighbouring_numbers_are_not(spark, sample
     }
     neighbours = [pair.decision for pair in pairs if pair.difference == "off_by_one"]
     assert len(neighbours) > 50 and neighbours.count("same_person") <= 0.02 * len(neighbours)
+
+
+def test_most_visits_entered_under_swapped_digits_are_found(spark, sample_folder, tmp_path):
+    """Each made-up visit states only the patient's birth year and sex."""
+    fully_stated = sorted(
+        (number, row["geburtsjahr"], row["geschlecht"])
+        for row in read_records(sample_folder, "case_rows")
+        if re.fullmatch(r"NB[\d-]+(\d)(?!\1)\d", number := row["blutbuch_nummer"] or "")
+        and (row["geburtsjahr"] or "").isdigit()
+        and row["geschlecht"] in ("w", "m")
+    )
+    visits = {
+        number: (number[:-2] + number[-1] + number[-2], *facts)
+        for number, *facts in random.Random(1).sample(fully_stated, 50)
+    }
+    planted = case_rows(PLANTED_COLUMNS, visits.values(), sheet_id=-1, first_row_id=-99)
+    folder = write_tables(tmp_path, sample_folder, case_rows=planted)
+    found = {frozenset(row[:2]) for row in tuples(analyses.link_mistyped_patients(spark, folder))}
+    recalled = [number for number, (typo, *_) in visits.items() if {number, typo} in found]
+    assert len(recalled) >= 0.9 * len(visits)
