@@ -18,9 +18,15 @@ WHITE_SPACE = (
 )
 
 
-def strip_text(text: Column | str) -> Column:
-    """Remove white space of every kind from both ends."""
-    return F.btrim(text, F.lit(WHITE_SPACE))
+def strip_text(column: str) -> Column:
+    """The named column without white space of any kind at its ends.
+
+    Trimming by a set of characters is slow, so it is skipped if both ends are visible ASCII.
+    """
+    text = f"`{column.replace('`', '``')}`"
+    last_byte = f"substring(binary({text}), -1, 1)"
+    is_bare = f"{text} >= '!' AND {text} < '~' AND {last_byte} > X'20' AND {last_byte} < X'7F'"
+    return F.when(F.expr(is_bare), F.col(text)).otherwise(F.btrim(text, F.lit(WHITE_SPACE)))
 
 
 def null_tokens(text: Column, tokens: Sequence[str]) -> Column:
@@ -36,13 +42,13 @@ def contains_any(text: Column, words: Sequence[str]) -> Column:
 def split_items(text: Column, separator: str = ";") -> Column:
     """The stripped, non-empty items of a list in a cell, split at one separator character.
 
-    Null if the cell is no list: it is null, has no separator, or has nothing between separators.
+    Null if the cell is null or has no separator. A cell of nothing but separators gives ``[""]``.
     """
-    body = F.btrim(text, F.lit(WHITE_SPACE + separator))
     mark = re.escape(separator)
     # The look-behind keeps the search linear on long runs of white space.
     between_items = f"(?<![{WHITE_SPACE}])[{WHITE_SPACE}]*{mark}[{WHITE_SPACE}{mark}]*"
-    return F.when(text.contains(separator) & (body != ""), F.split(body, between_items))
+    items = F.split(F.btrim(text, F.lit(WHITE_SPACE + separator)), between_items)
+    return F.when(text.contains(separator), items)
 
 
 def count_items(text: Column | str, separator: str) -> Column:

@@ -18,11 +18,11 @@ def explode_aligned(rows: DataFrame, columns: Sequence[str], separator: str = ";
     """
     lists = {column: f"_items_{column}" for column in columns}
     sizes = {column: F.array_size(items) for column, items in lists.items()}
-    one, item_no = F.lit(1), F.col("item_no")
-    item = {c: F.element_at(F.col(lists[c]), F.least(item_no, sizes[c])) for c in columns}
+    one, no_item, item_no = F.lit(1), F.lit(""), F.col("item_no")
+    item = {c: F.element_at(lists[c], F.least(item_no, sizes[c])) for c in columns}
     return (
         rows.withColumns({lists[c]: split_items(F.col(c), separator) for c in columns})
         .withColumn("item_no", F.explode(F.sequence(one, F.greatest(one, *sizes.values()))))
-        .withColumns({c: F.coalesce(item[c], c) for c in columns})
+        .withColumns({c: F.coalesce(F.nullif(item[c], no_item), c) for c in columns})
         .drop(*lists.values())
     )

@@ -7,6 +7,13 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from casemill.operators.groups import any_present
+from casemill.operators.joins import matching, not_matching
+from casemill.storage import materialize
+
+# The most rows of one group that are gathered as they are.
+MAX_GATHERED_ROWS = 2_000
+
 
 def concat_all(column: str, order: str, separator: str) -> Column:
     """Aggregate: all values in ascending ``order``, repeats included, as one text.
@@ -28,35 +35,41 @@ def summarize_cases(
 ) -> DataFrame:
     """One row per group of non-null ``keys``, summing up its text columns.
 
-    Each ``joined`` column lists its distinct values in first-seen order: by ``position``, then by
-    the integer column that ``tie_breakers`` names for it. Each ``greatest`` column holds its
-    greatest text. Nulls are skipped, and a column without values is null.
+    Each ``joined`` column lists its distinct values in the order in which ``position`` first shows
+    them. Where lookups have multiplied a row, ``tie_breakers`` names the entry number that orders
+    each looked-up column. Each ``greatest`` column holds its greatest text. Nulls are skipped, and
+    a column without values is null.
 
-    Values are first reduced to one entry each, in a shuffle by group, column and value. What is
-    then gathered for a group is no larger than its output, however many rows it has.
+    Groups are counted first. A large one is thinned to a row per distinct value, in a shuffle by
+    value, so that what is then gathered for it is no larger than its output.
     """
-    columns = [*joined, *greatest]
-    no_tie = F.lit(0)
-    ties = F.array(*[(tie_breakers or {}).get(column, no_tie) for column in columns])
-    index, has_value = F.col("_index"), F.isnotnull("_value")
-    first_seen = (
-        rows.dropna(subset=list(keys))
-        .select("*", F.posexplode(F.array(*columns)).alias("_index", "_value"))
-        # The first column's nulls stay, so that a group without any value is not lost.
-        .where(has_value | (index == 0))
-        .groupBy(*keys, "_index", "_value", F.get(ties, index).alias("_tie"))
-        .agg(F.min(position).alias("_seen"))
+    ties = tie_breakers or {}
+    order = [position, *ties.values()]
+    keyed = rows.dropna(subset=list(keys)).select(*keys, *order, *joined, *greatest)
+    rows = materialize(keyed, "summary-rows")
+    large = rows.groupBy(*keys).count().where(F.col("count") > MAX_GATHERED_ROWS)
+    large = materialize(large.select(*keys), "large-groups")
+
+    per_value = [[*keys, c, ties[c]] if c in ties else [*keys, c] for c in [*joined, *greatest]]
+    thinned = (
+        matching(rows, large)
+        .groupingSets(per_value, *keys, *ties.values(), *joined, *greatest)
+        .agg(F.min(position).alias(position))
     )
-    entry = F.when(has_value & (index < len(joined)), F.struct("_seen", "_tie", "_index", "_value"))
-    gathered = first_seen.groupBy(*keys).agg(
-        F.sort_array(F.collect_list(entry)).alias("_entries"),
-        *[F.max(F.when(index == columns.index(c), F.col("_value"))).alias(c) for c in greatest],
+    entry = F.when(any_present(joined), F.struct(*order, *joined))
+    texts = {c: F.when(F.array_size(c) > 0, F.array_join(c, separator)) for c in joined}
+    return (
+        not_matching(rows, large)
+        .unionByName(thinned)
+        .groupBy(*keys)
+        .agg(F.collect_list(entry).alias("_rows"), *[F.max(c).alias(c) for c in greatest])
+        .withColumn("_rows", F.sort_array("_rows"))
+        .withColumns({column: _distinct_values(f"_rows.{column}") for column in joined})
+        .withColumns(texts)
+        .select(*keys, *joined, *greatest)
     )
 
-    def values_of(column: str) -> Column:
-        entries = F.filter("_entries", lambda entry: entry["_index"] == columns.index(column))
-        return F.array_distinct(entries["_value"])
 
-    texts = {c: F.when(F.array_size(c) > 0, F.array_join(c, separator)) for c in joined}
-    listed = gathered.withColumns({column: values_of(column) for column in joined})
-    return listed.withColumns(texts).select(*keys, *columns)
+def _distinct_values(texts: str) -> Column:
+    """The array without nulls and without later repeats."""
+    return F.array_except(texts, F.array(F.lit(None).cast("string")))

@@ -196,5 +196,7 @@ class LongTable:
 
 def classified_variants(sheets: DataFrame, rules: ClassRules) -> DataFrame:
     """Every sheet row that names a variant, of any test type, with its class standardised."""
-    variants = clean_cells(sheets, VARIANT_COLUMNS).where(any_present(VARIANT_COLUMNS))
-    return classify(variants, CLASS, rules, CLASS_EVIDENCE)
+    names_variant = any_present(VARIANT_COLUMNS)
+    cleaned = clean_cells(sheets.where(names_variant), VARIANT_COLUMNS)
+    # Checked again, since cleaning may have turned all of a row's variant cells into null.
+    return classify(cleaned, CLASS, rules, CLASS_EVIDENCE).where(names_variant)

@@ -18,6 +18,7 @@ from casemill.operators.columns import HeaderChoices
 from casemill.operators.joins import matching
 from casemill.operators.recode import ClassRules
 from casemill.plans.cohort import Cohort
+from casemill.plans.export import NO_ALLOW_LIST
 from casemill.plans.long_table import LongTable
 from casemill.plans.rules import Rules
 from casemill.plans.sheets import WORKBOOK_ORDER
@@ -100,6 +101,8 @@ def export_each_workbook(
     """
     spark = cases.pages.sparkSession
     snapshot.check_free(spark)
+    if allow_list is None:
+        log.warning(NO_ALLOW_LIST)
     settings = replace(settings, order=WORKBOOK_ORDER, per_sheet=True)
     columns = {column: choices.get(column, []) for column in settings.columns}
     accepted = accept_case_workbooks(cases, choices).with_facts({"found": columns_found(columns)})

@@ -118,11 +118,11 @@ class Workbooks:
 
         A column is null in workbooks that have none of its headers.
         """
-        positions = {f"_at_{name}": header_position(headers) for name, headers in choices.items()}
-        rows = self._sheet_rows(self.pages.withColumns(positions))
+        indexes = {f"_at_{name}": header_position(headers) - 1 for name, headers in choices.items()}
+        rows = self._sheet_rows(self.pages.withColumns(indexes))
         if not keep_blank:
             rows = rows.where(F.array_size("_cells") > 0)
-        picked = {name: F.try_element_at("_cells", F.col(f"_at_{name}")) for name in choices}
+        picked = {name: F.get("_cells", F.col(f"_at_{name}")) for name in choices}
         return rows.withColumns(picked).select("path", "row_no", *facts, *choices)
 
     @staticmethod

@@ -26,14 +26,21 @@ def test_white_space_is_what_python_strips():
     assert list(text.WHITE_SPACE) == spaces
 
 
+def test_every_kind_of_white_space_is_stripped_from_either_end(spark):
+    padded = [value for space in text.WHITE_SPACE for value in (f"{space}a", f"a{space}")]
+    kept = {value: value for value in ["~", "\x7f", "ü", "a b", "", None]}
+    assert_maps(spark, lambda _: text.strip_text("value"), dict.fromkeys(padded, "a") | kept)
+
+
 @settings(max_examples=10, deadline=None, database=None, derandomize=True)
 @given(st.lists(st.text("ab🧊;; \n\x1c\x85\N{IDEOGRAPHIC SPACE}\N{ZERO WIDTH SPACE}"), min_size=40))
 def test_stripping_and_splitting_agree_with_python(spark, values):
     def items(value):
         pieces = [piece.strip() for piece in value.split(";") if piece.strip()]
-        return pieces if pieces and ";" in value else None
+        return (pieces or [""]) if ";" in value else None
 
-    assert applied(spark, text.strip_text, values) == [value.strip() for value in values]
+    stripped = applied(spark, lambda _: text.strip_text("value"), values)
+    assert stripped == [value.strip() for value in values]
     assert applied(spark, text.split_items, values) == [items(value) for value in values]
 
 

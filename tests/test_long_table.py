@@ -80,7 +80,7 @@ def rules(spark):
 
 def write_config(folder: Path, paths: dict, **sections) -> str:
     document = json.loads(EXAMPLE_CONFIG.read_text("utf-8")) | sections
-    output = {"output_directory": str(folder / "out"), "output_filename_prefix": "fälle"}
+    output = {"output_directory": str(folder / "out"), "output_filename_prefix": "long"}
     document["file_paths"] = output | {key: str(path) for key, path in paths.items()}
     (folder / "job.json").write_text(json.dumps(document, ensure_ascii=False), "utf-8")
     return str(folder / "job.json")
@@ -131,7 +131,7 @@ def test_sheets_without_a_patient_column_stop_the_job(sheets, rules):
 def test_the_command_line_runs_from_xlsx_to_xlsx(spark, tmp_path):
     headers = ["Blutbuch-Nummer", "AF-Nummer (MEDAT)", "Panel / Segregation", "Gen...16", "cDNA"]
     headers += "Protein Klassifizierung Bemerkung variant_explains_phenotype Befunddatum".split()
-    paths = {"input_excel_file": tmp_path / "Fälle.xlsx", "allow_list": tmp_path / "allow.xlsx"}
+    paths = {"input_excel_file": tmp_path / "cases.xlsx", "allow_list": tmp_path / "allow.xlsx"}
     paths["input_excel_file"].write_bytes(workbook(headers, *SHEET))
     paths["allow_list"].write_bytes(workbook(["Blutbuch Nr"], *zip(ALLOWED)))
     mapping = json.loads(EXAMPLE_CONFIG.read_text("utf-8"))["column_mapping"]
@@ -161,8 +161,9 @@ def test_a_bad_allow_list_never_exports_everyone(spark, tmp_path, name, error, e
 
 def test_unsupported_fallback_rules_are_reported_and_left_out(spark, tmp_path, caplog):
     rule = {"condition": "missing_klassifizierung_and_protein_equals", "output_value": "VUS"}
-    path = write_config(tmp_path, {"input_table": "x"}, special_variant_rules=[rule])
-    assert load_config(spark, path).fallback_rules == []
+    supported = rule | {"condition": "missing_klassifizierung_and_gen_equals", "gen_value": "groß"}
+    path = write_config(tmp_path, {"input_table": "x"}, special_variant_rules=[rule, supported])
+    assert load_config(spark, path).fallback_rules == [("gen", ["groß"], "VUS")]
     assert "protein_equals" in caplog.text
 
 

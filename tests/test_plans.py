@@ -12,6 +12,7 @@ from casemill.plans.long_table import LongTable
 from casemill.plans.sheets import REGISTER_ORDER
 from casemill.plans.transfer import Transfer
 from casemill.queries.inputs import Inputs
+from casemill.queries.long_table import classify_variants
 
 IN_BLOCKS = replace(REGISTER_ORDER, block_bits=BLOCK_BITS[:1], long_sheets=(1,))
 
@@ -48,10 +49,12 @@ def test_long_table_stays_in_the_jvm_and_shuffles_sheet_rows_once(inputs, plan_o
     assert "windowspecdefinition(blutbuch_nummer" not in plan
 
 
-def test_cohort_summary_stays_in_the_jvm_and_shuffles_by_no_rule(inputs, plan_of):
-    plan = plan_of(replace(inputs.cohort, order=IN_BLOCKS).summary(inputs.sheets))
-    assert not [word for word in FORBIDDEN if word in plan]
+def test_cohort_stays_in_the_jvm_and_shuffles_by_no_rule(inputs, plan_of):
+    cohort = replace(inputs.cohort, order=IN_BLOCKS)
+    plan = plan_of(cohort.attach_lookups(cohort.recode(cohort.fill(inputs.sheets))))
     assert all({"einsender", "gen", "sub_panel"}.isdisjoint(keys) for keys in shuffle_keys(plan))
+    plan += plan_of(cohort.summary(inputs.sheets))
+    assert not [word for word in FORBIDDEN if word in plan]
 
 
 def test_manifest_reads_neither_file_contents_nor_unused_cells(inputs, plan_of):
@@ -73,3 +76,11 @@ def test_a_skewed_match_is_split_adaptively(spark, set_conf, plan_of):
     matched = matching(rows, rows.select("key").distinct())
     assert matched.toArrow().num_rows == 100_000
     assert "skew=true" in plan_of(matched)
+
+
+def test_cleaning_and_expansion_generate_no_method_too_long_to_compile(inputs, capsys):
+    """The JVM leaves methods of more than 8000 bytes to its interpreter, several times slower."""
+    LongTable().expand(LongTable().clean(inputs.sheets)).explain("codegen")
+    classify_variants(inputs.spark, inputs.folder).explain("codegen")
+    sizes = re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)
+    assert max(map(int, sizes)) <= 8000
