@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 import posixpath
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
@@ -33,11 +34,22 @@ def start_stream(
         .option("checkpointLocation", posixpath.join(folder, "checkpoint"))
         .trigger(**trigger)
     )
-    settings = stream.sparkSession.conf
-    if settings.get(_STATE_STORE, None) is not None:
+    with _defaults_for_streams(stream.sparkSession):
         return writer.start()
-    settings.set(_STATE_STORE, _ROCKSDB)
+
+
+@contextmanager
+def _defaults_for_streams(spark: SparkSession) -> Iterator[None]:
+    """Supply settings that the session left open, just long enough for a stream to copy them."""
+    defaults = {_STATE_STORE: _ROCKSDB}
+    if spark.sparkContext.master.startswith("local"):
+        # Each partition opens a store of its own, and one machine gains nothing from 200.
+        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    left_open = [key for key in defaults if spark.conf.get(key, None) is None]
+    for key in left_open:
+        spark.conf.set(key, defaults[key])
     try:
-        return writer.start()
+        yield
     finally:
-        settings.unset(_STATE_STORE)
+        for key in left_open:
+            spark.conf.unset(key)
