@@ -7,40 +7,35 @@ logarithmic number of passes, and finished components drop out of the work.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping
-from itertools import count
+from collections.abc import Mapping
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from casemill.operators.groups import with_group_values
+from casemill.operators.groups import join_counted, with_group_values
 from casemill.storage import materialize
 
-# Once no more edges than this are left, one task joins them up faster than further passes.
-REMAINDER_EDGES = 200_000
 
+def connected_components(links: DataFrame) -> DataFrame:
+    """Label each linked ``node`` with an arbitrary node of its component, as ``component``.
 
-def connected_components(links: DataFrame, remainder_edges: int = REMAINDER_EDGES) -> DataFrame:
-    """Give each linked ``node`` an arbitrary ``component`` label that its whole component shares.
-
-    ``links`` has two text columns. Direction, repeats, nulls and self-links don't matter.
+    ``links`` has two columns of one type. Direction, repeats, nulls and self-links don't matter.
+    Every join is salted or broadcast, so neither a hub nor a giant component meets in one task.
     """
     edges = materialize(_simplified(links), "edges")
     passes = []
-    for seed in count():
-        leaders = materialize(_leaders(edges, seed), "leaders")
-        passes.append(leaders)
-        edges = materialize(_contracted(edges, leaders), "edges")
-        if edges.count() <= remainder_edges:
-            break
+    while most_nodes := 2 * edges.count():
+        leaders = materialize(_leaders(edges, seed=len(passes)), "leaders")
+        passes.append((leaders, most_nodes))
+        edges = materialize(_contracted(edges, leaders, most_nodes), "edges")
 
-    labels = _join_up_remainder(edges)
-    for leaders in reversed(passes):
-        labels = leaders.join(labels.toDF("leader", "component"), "leader", "left").select(
-            "node", F.coalesce("component", "leader").alias("component")
-        )
-    return materialize(labels, "components")
+    labels, most_labels = passes.pop() if passes else (edges, 0)
+    for leaders, most_nodes in reversed(passes):
+        later = labels.toDF("leader", "component")
+        joined = join_counted(leaders, later, most_labels, "leader", "node", "left")
+        labels = materialize(joined.select("node", _final_leader()), "components")
+        most_labels = most_nodes
+    return labels.toDF("node", "component")
 
 
 def describe_components(members: DataFrame, aggregates: Mapping[str, Column]) -> DataFrame:
@@ -63,27 +58,12 @@ def _leaders(edges: DataFrame, seed: int) -> DataFrame:
     return offers.groupBy("node").agg(F.min("offer")["node"].alias("leader"))
 
 
-def _contracted(edges: DataFrame, leaders: DataFrame) -> DataFrame:
-    """Both sides of these joins are stored tables, so Spark can split a hub's partition."""
-    for end in ("a", "b"):
-        edges = edges.join(leaders.toDF(end, f"leader_{end}"), end)
+def _contracted(edges: DataFrame, leaders: DataFrame, most_nodes: int) -> DataFrame:
+    for end, other_end in ("ab", "ba"):
+        edges = join_counted(edges, leaders.toDF(end, f"leader_{end}"), most_nodes, end, other_end)
     return _simplified(edges.select("leader_a", "leader_b"))
 
 
-def _join_up_remainder(edges: DataFrame) -> DataFrame:
-    def union_find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parent: dict[str, str] = {}
-
-        def root(node: str) -> str:
-            while (above := parent.setdefault(node, node)) != node:
-                parent[node] = parent[above]
-                node = above
-            return node
-
-        for batch in batches:
-            for a, b in zip(batch["a"].to_pylist(), batch["b"].to_pylist()):
-                parent[root(a)] = root(b)
-        if nodes := list(parent):
-            yield pa.record_batch({"node": nodes, "component": [root(node) for node in nodes]})
-
-    return edges.coalesce(1).mapInArrow(union_find, "node string, component string")
+def _final_leader() -> Column:
+    """A leader that took no part in the next pass had already absorbed its whole component."""
+    return F.coalesce("component", "leader").alias("component")

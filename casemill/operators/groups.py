@@ -20,6 +20,9 @@ SALTS = 8192
 # Runs of 2**10 positions share a salt, so an ordinary key, whose rows lie together, needs few.
 NEIGHBOUR_BITS = 10
 
+# A table of short rows is broadcast only after a count has shown that it has at most this many.
+BROADCAST_ROWS = 200_000
+
 
 def first_present(column: str, position: str) -> Column:
     """Aggregate: the non-null value at the lowest position."""
@@ -42,6 +45,7 @@ def with_group_values(
     aggregates: Mapping[str, Column],
     spread_by: Column | str,
     lookup: DataFrame | None = None,
+    how: str = "inner",
 ) -> DataFrame:
     """Add aggregates of each row's group as columns; null keys form a group too.
 
@@ -49,7 +53,8 @@ def with_group_values(
     salt, and a group's result is copied only to the salts that occur in it: once for a small
     group and at most ``SALTS`` times for the largest.
 
-    ``lookup`` has one row per key. It adds its columns, and groups that it lacks are dropped.
+    ``lookup`` has one row per key and adds its columns. Groups that it lacks are dropped, unless
+    ``how`` is ``"left"``.
     """
     salted = rows.withColumn("_salt", F.pmod(F.hash(spread_by), SALTS))
     groups = salted.groupBy(*keys).agg(
@@ -57,14 +62,30 @@ def with_group_values(
         *[aggregate.alias(name) for name, aggregate in aggregates.items()],
     )
     if lookup is not None:
-        groups = groups.join(lookup, list(keys))
+        groups = groups.join(lookup, list(keys), how)
     copies = groups.withColumn("_salt", F.explode("_salt"))
     return join_null_safe(salted, copies, ["_salt", *keys], never_null=["_salt"]).drop("_salt")
 
 
-def join_salted(rows: DataFrame, lookup: DataFrame, key: str, spread_by: Column | str) -> DataFrame:
-    """Inner join with a table of any size that has one row per key; null keys match nothing."""
-    return with_group_values(rows, [key], {}, spread_by, lookup)
+def join_salted(
+    rows: DataFrame, lookup: DataFrame, key: str, spread_by: Column | str, how: str = "inner"
+) -> DataFrame:
+    """Join with a table of any size that has one row per key; null keys match nothing."""
+    return with_group_values(rows, [key], {}, spread_by, lookup, how)
+
+
+def join_counted(
+    rows: DataFrame,
+    lookup: DataFrame,
+    lookup_rows: int,
+    key: str,
+    spread_by: Column | str,
+    how: str = "inner",
+) -> DataFrame:
+    """As ``join_salted``, but without a shuffle if ``lookup_rows``, an upper bound, is small."""
+    if lookup_rows <= BROADCAST_ROWS:
+        return rows.join(F.broadcast(lookup), key, how)
+    return join_salted(rows, lookup, key, spread_by, how)
 
 
 @dataclass(frozen=True)
