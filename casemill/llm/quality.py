@@ -27,13 +27,14 @@ from casemill.storage import materialize
 # Characters that are rare in prose and common in markup, menus and spam.
 SYMBOLS = "[#*$%&|<>]"
 
-# Each share with the statistics that it is the quotient of.
+# Each share with its part, its whole, and the harmless units added to the whole so that one
+# repeated line among three is not mistaken for a third of a long text.
 _SHARES = {
-    "symbol_share": ("n_symbols", "word_chars"),
-    "non_letter_share": ("n_non_letters", "word_chars"),
-    "capital_share": ("n_capitals", "word_chars"),
-    "dup_line_share": ("n_dup_lines", "n_lines"),
-    "repeat_share": ("n_repeat_words", "n_words"),
+    "symbol_share": ("n_symbols", "word_chars", 50),
+    "non_letter_share": ("n_non_letters", "word_chars", 50),
+    "capital_share": ("n_capitals", "word_chars", 50),
+    "dup_line_share": ("n_dup_lines", "n_lines", 5),
+    "repeat_share": ("n_repeat_words", "n_words", 50),
 }
 
 # The variation of each transformed statistic that is harmless even in a very uniform group.
@@ -134,8 +135,8 @@ def _words_in_repeats(windows: Column) -> Column:
 def _transformed() -> dict[str, Column]:
     """The statistics on scales where their spread depends little on their level."""
 
-    def quotient(part: str, whole: str) -> Column:
-        return F.col(part) / F.greatest(whole, F.lit(1))
+    def quotient(part: str, whole: str, added: int) -> Column:
+        return F.col(part) / (F.col(whole) + added)
 
     shares = {name: F.asin(F.sqrt(quotient(*counts))) for name, counts in _SHARES.items()}
-    return {"word_length": F.log1p(quotient("word_chars", "n_words")), **shares}
+    return {"word_length": F.log1p(quotient("word_chars", "n_words", 1)), **shares}
