@@ -64,10 +64,10 @@ FORMAT_RULES = (
         "private_key",
         r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----[A-Za-z0-9+/=\s]*(?:-----END [A-Z ]{1,40}-----)?",
     ),
-    Rule("repository_token", r"\bgh[pousr]_[A-Za-z0-9]{36,}"),
-    Rule("chat_token", r"\bxox[abprs]-[A-Za-z0-9-]{10,}"),
+    Rule("repository_token", r"(?<!\w)gh[pousr]_[A-Za-z0-9]{36,}"),
+    Rule("chat_token", r"(?<!\w)xox[abprs]-[A-Za-z0-9-]{10,}"),
     Rule("web_token", r"(?<![\w-])eyJ[\w-]{8,}+\.eyJ[\w-]{8,}+\.[\w-]{8,}"),
-    Rule("bearer", r"\bBearer\x20+([A-Za-z0-9._~+/=-]{20,})", secret_group=1),
+    Rule("bearer", r"(?<!\w)Bearer\x20+([A-Za-z0-9._~+/=-]{20,})", secret_group=1),
     Rule("url_password", r"://[^\s:/@]++:([^\s/@\x5B]++)(?=@)", secret_group=1),
 )
 
