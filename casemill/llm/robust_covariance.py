@@ -4,7 +4,8 @@ The estimate is the mean and covariance of the share of a group's rows whose cov
 smallest determinant. It is found by concentration steps (Rousseeuw and Van Driessen, 1999): keep
 the rows nearest under the present estimate, estimate again from them, and repeat until the
 determinant settles. A step never sorts rows. It sums their moments in thin shells of distance,
-so a group of any size shrinks to a few hundred rows before the shuffle.
+so a group of any size shrinks to a few hundred rows before the shuffle. As the steps find only a
+local minimum, each group is started both from its own medians and from the estimate for all rows.
 
 As in the regularised estimator of Boudt and others (2020), each covariance is blended with a
 well-conditioned one. A group is drawn towards the estimate for all rows, which decides for a group
@@ -31,6 +32,9 @@ _SHELLS = 16
 # An estimate takes as much room in a broadcast as this many short rows.
 _ESTIMATE_WIDTH = 16
 
+# What it takes to measure distances under an estimate, and to tell whether a step improved it.
+_METRIC = ("centre", "inverse", "log_det")
+
 # Gauss-Jordan elimination in place. The pivots of a positive definite matrix multiply to its
 # determinant.
 _INVERSION = """aggregate(
@@ -81,26 +85,40 @@ class RobustCovariance:
         ``points`` should be a stored table, as each step reads it. Neither its features nor
         ``group`` may be null. Rows of ``weight`` 0 get a distance but don't affect the estimates.
         """
-        overall = self._overall(points, weight)
-        estimated = _with_estimate(points, overall)
+        overall, spread = self._overall(points, weight), F.hash(*points.columns)
+        medians = self._at_medians(points, [group], weight).withColumn("start", _each_start())
+        own = F.col("start") == "own"
+        starts = [F.when(own, F.col(c)).otherwise(F.lit(overall[c])).alias(c) for c in _METRIC]
+        trial = F.struct(group, "start").alias("trial")
+        estimates = materialize(medians.select(trial, *starts), "estimates")
+        room = estimates.count() * _ESTIMATE_WIDTH
+
+        trials = points.withColumn("start", _each_start()).select(*points.columns, trial)
         for _ in range(self.max_steps):
-            moments = self._concentrated(estimated, [group], weight)
+            lookup = estimates.select("trial", *_METRIC)
+            estimated = join_counted(trials, lookup, room, "trial", spread)
+            moments = self._concentrated(estimated, ["trial"], weight)
             estimates = materialize(self._estimates(moments, overall, self.prior_rows), "estimates")
-            groups, change = estimates.agg(F.count("*"), F.zeroifnull(F.max("change"))).first()
-            lookup = estimates.select(group, "centre", "inverse", "log_det")
-            spread = F.hash(*points.columns)
-            estimated = join_counted(points, lookup, groups * _ESTIMATE_WIDTH, group, spread)
-            if change <= self.tolerance:
+            if estimates.where(F.col("change") > self.tolerance).count() == 0:
                 break
+
+        smallest = F.min_by(F.struct(*_METRIC), F.struct("log_det", "trial")).alias("best")
+        best = estimates.groupBy(F.col("trial")[group].alias(group)).agg(smallest)
+        estimated = join_counted(points, best.select(group, "best.*"), room, group, spread)
         return estimated.select(*points.columns, self._distance().alias("distance"))
 
+    def _at_medians(self, points: DataFrame, keys: list[str], weight: str) -> DataFrame:
+        """Starting estimates that measure each feature from its median, in resolutions."""
+        # Whole hundredths bound the number of values that an exact median has to keep.
+        hundredths = [F.when(F.col(weight) > 0, F.rint(F.col(x) * 100)) for x in self.resolutions]
+        centre = F.array(*[F.zeroifnull(F.median(values)) / 100 for values in hundredths])
+        scatter = F.lit([[0.0] * len(hundredths)] * len(hundredths))
+        medians = points.groupBy(*keys).agg(centre.alias("centre"))
+        return self._inverted(medians.withColumn("scatter", scatter))
+
     def _overall(self, points: DataFrame, weight: str) -> Row:
-        """The estimate for all rows together, started from their medians."""
-        # Rounding bounds the number of values that an exact median has to keep.
-        medians = [F.zeroifnull(F.median(F.rint(F.col(x) * 100))) / 100 for x in self.resolutions]
-        size = len(self.resolutions)
-        start = points.where(F.col(weight) > 0).agg(F.array(*medians).alias("centre"))
-        estimate = self._inverted(start.withColumn("scatter", F.lit([[0.0] * size] * size))).first()
+        """The estimate for all rows together."""
+        estimate = self._at_medians(points, [], weight).first()
         for _ in range(self.max_steps):
             moments = self._concentrated(_with_estimate(points, estimate), [], weight)
             # The earlier estimate has just enough weight to stand in if there are no rows.
@@ -169,8 +187,12 @@ class RobustCovariance:
         return solved.withColumn("m", F.expr(_INVERSION)).select(*estimates.columns, "m.*")
 
 
+def _each_start() -> Column:
+    return F.explode(F.lit(["own", "overall"]))
+
+
 def _with_estimate(points: DataFrame, estimate: Row) -> DataFrame:
-    return points.withColumns({c: F.lit(estimate[c]) for c in ("centre", "inverse", "log_det")})
+    return points.withColumns({c: F.lit(estimate[c]) for c in _METRIC})
 
 
 def _array(items: Iterable[str]) -> str:
