@@ -53,20 +53,25 @@ def _shortened_forms(texts: DataFrame, column: str, drops: int) -> DataFrame:
 def with_slips(rows: DataFrame, column: str) -> DataFrame:
     """One row per ``slip`` of the hand that turns the code in ``column`` into ``slipped``.
 
-    The slips are ``swapped`` neighbours, a ``dropped`` character and a digit ``off_by_one``. Each
-    is made in one direction only, so a join on ``slipped`` meets every pair of codes from one side.
+    The slips are ``swapped`` neighbours, a ``dropped`` character, a digit ``off_by_one`` and any
+    other ``wrong_digit``. Each is made in one direction only, so a join on ``slipped`` meets every
+    pair of codes from one side, and a code has at most eleven slips per character.
     """
     at = F.col("_at")
     here, following = F.substring(column, at, 1), F.substring(column, at + 1, 1)
 
-    def slip(name: str, applies: Column, replacement: Column, width: int) -> Column:
+    def slip(name: Column | str, applies: Column, replacement: Column, width: int) -> Column:
         slipped = F.when(applies, F.overlay(column, replacement, at, width))
         return F.struct(F.lit(name).alias("slip"), slipped.alias("slipped"))
 
+    def lowered(digit: str) -> Column:
+        name = F.when(here == chr(ord(digit) + 1), "off_by_one").otherwise("wrong_digit")
+        return slip(name, (here > digit) & (here <= "9"), F.lit(digit), 1)
+
     slips = F.array(
         slip("swapped", here < following, F.concat(following, here), 2),
         slip("dropped", here != following, F.lit(""), 1),
-        slip("off_by_one", here.between("1", "9"), F.translate(here, "123456789", "012345678"), 1),
+        *map(lowered, "012345678"),
     )
     return (
         rows.where(F.length(column) > 0)

@@ -13,10 +13,10 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from casemill.functions.text import split_items
 from casemill.operators.components import connected_components, describe_components
 from casemill.operators.fill import fill_down
-from casemill.operators.groups import with_group_values
-from casemill.operators.joins import join_null_safe
+from casemill.operators.groups import join_salted, with_group_values
 from casemill.operators.profile import cells
 from casemill.operators.similarity import with_slips
 from casemill.plans.patient_groups import is_patient_number
@@ -25,7 +25,13 @@ from casemill.register import PATIENT, POSITION, SHEET
 from casemill.storage import materialize
 
 # Log2 odds that two numbers which differ in this way are one person's, before any other evidence.
-PRIOR_BITS = {"formatting": 8.0, "dropped": -3.0, "swapped": -7.5, "off_by_one": -14.0}
+PRIOR_BITS = {
+    "formatting": 8.0,
+    "dropped": -3.0,
+    "swapped": -7.5,
+    "off_by_one": -14.0,
+    "wrong_digit": -17.0,
+}
 
 # How often two records of one person agree on a fact that both state.
 AGREEMENT_RATES = {"birth_year": 0.97, "sex": 0.98, "sender": 0.3, "variant": 0.2, "accession": 0.4}
@@ -37,9 +43,6 @@ COLLISION_RATE = 0.8
 LINK_PROBABILITY = 0.9
 DOUBT_PROBABILITY = 0.25
 
-# What a patient number looks like once only its letters and digits are left.
-CODE_PATTERN = r"^[0-9A-Z]{4,32}\z"
-
 _PAIR = ["number", "other"]
 
 
@@ -52,7 +55,7 @@ def link_patient_numbers(sheets: DataFrame) -> DataFrame:
     """
     facts = materialize(_facts(sheets), "patient-facts")
     numbers = materialize(_numbers(facts), "patient-numbers")
-    pairs = materialize(_candidate_pairs(numbers, facts), "candidate-pairs")
+    pairs = materialize(_candidate_pairs(numbers), "candidate-pairs")
     decided = materialize(_decide(pairs, numbers, _agreements(pairs, facts)), "decided-pairs")
 
     same_person = F.col("decision") == "same_person"
@@ -69,7 +72,10 @@ def link_patient_numbers(sheets: DataFrame) -> DataFrame:
 
 
 def _facts(sheets: DataFrame) -> DataFrame:
-    """How often each number as written stands with each ``value`` of a ``fact``."""
+    """How often each number as written stands with each ``value`` of a ``fact``.
+
+    Rows under a cell that lists several numbers count for each of them.
+    """
     stated = {
         "birth_year": F.regexp_substr("geburtsjahr", F.lit(r"(19|20)\d\d")),
         "sex": F.regexp_substr(F.lower("geschlecht"), F.lit(r"\b[mwd]")),
@@ -81,8 +87,9 @@ def _facts(sheets: DataFrame) -> DataFrame:
         "row": F.lit(""),
     }
     rows = sheets.withColumns(stated).select(SHEET, POSITION, PATIENT, *stated)
-    single_number = is_patient_number(PATIENT) & ~F.col(PATIENT).contains(";")
-    numbered = fill_down(rows, [PATIENT], REGISTER_ORDER).where(single_number)
+    each_number = F.explode(F.coalesce(split_items(F.col(PATIENT)), F.array(PATIENT)))
+    filled = fill_down(rows, [PATIENT], REGISTER_ORDER)
+    numbered = filled.withColumn(PATIENT, each_number).where(is_patient_number(PATIENT))
     listed = cells(numbered, [PATIENT], list(stated)).toDF("number", "fact", "value")
     return listed.groupBy("number", "fact", "value").count()
 
@@ -101,45 +108,46 @@ def _numbers(facts: DataFrame) -> DataFrame:
     )
 
 
-def _candidate_pairs(numbers: DataFrame, facts: DataFrame) -> DataFrame:
-    """Each spelling with the main spelling of its code, and main spellings one slip apart.
+def _candidate_pairs(numbers: DataFrame) -> DataFrame:
+    """Each spelling with the main spelling of its code, and all main spellings one slip apart.
 
-    Codes one slip apart have to share a birth year. No number is compared with a whole group.
+    No number is compared with a whole group.
     """
     main = {"main": F.min("usage")["number"]}
     spellings = materialize(with_group_values(numbers, ["code"], main, "number"), "spellings")
     is_main = F.col("number") == F.col("main")
     reformatted = spellings.where(~is_main).select("number", "main", F.lit("formatting"))
 
-    born = (
-        spellings.where(is_main & F.col("code").rlike(CODE_PATTERN))
-        .join(facts.where(F.col("fact") == "birth_year"), "number")
-        .select("code", "value", "usage")
-    )
+    codes = spellings.where(is_main).select("code", "usage")
     mistyped = (
-        with_slips(born, "code")
-        .join(born.toDF("slipped", "value", "other_usage"), ["slipped", "value"])
+        with_slips(codes, "code")
+        .join(codes.toDF("slipped", "other_usage"), "slipped")
         .select(
             F.greatest("usage", "other_usage")["number"],
             F.least("usage", "other_usage")["number"],
             "slip",
         )
-        .distinct()
     )
     return reformatted.union(mistyped).toDF(*_PAIR, "difference")
 
 
 def _agreements(pairs: DataFrame, facts: DataFrame) -> DataFrame:
-    """Per pair and fact: how many numbers hold the rarest value that the two have in common."""
+    """Per pair and fact: how many numbers hold the rarest value that the two have in common.
+
+    The less used number lists its values and the other is only probed, so a control sample's many
+    values are never multiplied by its pairs. A common value is counted through a salted join.
+    """
     value = ["fact", "value"]
-    held = facts.select("number", *value)
-    shared = pairs.join(held, "number").join(held.toDF("other", *value), ["other", *value])
-    holders = held.groupBy(*value).agg(F.count("*").alias("holders"))
+    stated = facts.where(F.col("fact") != "row").select("number", *value)
+    counted = with_group_values(stated, value, {"holders": F.count("*")}, "number")
+    held = materialize(counted.where(F.col("holders") > 1), "shared-values")
+    others = held.select(F.col("number").alias("other"), *value)
+    shared = pairs.join(held, "number").join(others, ["other", *value], "left_semi")
     rarest = [
         F.min(F.when(F.col("fact") == fact, F.col("holders"))).alias(f"holders_{fact}")
         for fact in AGREEMENT_RATES
     ]
-    return join_null_safe(shared, holders, value).groupBy(*_PAIR).agg(*rarest)
+    return shared.groupBy(*_PAIR).agg(*rarest)
 
 
 def _agrees(fact: str) -> Column:
@@ -190,10 +198,11 @@ def _decide(pairs: DataFrame, numbers: DataFrame, agreements: DataFrame) -> Data
         .otherwise("different")
     )
     stated = numbers.select("number", *AGREEMENT_RATES)
+    stated_by_other = stated.toDF("other", *[f"other_{fact}" for fact in AGREEMENT_RATES])
     return (
-        pairs.join(agreements, _PAIR, "left")
+        join_salted(pairs, stated_by_other, "other", spread_by="number")
+        .join(agreements, _PAIR, "left")
         .join(stated, "number")
-        .join(stated.toDF("other", *[f"other_{fact}" for fact in AGREEMENT_RATES]), "other")
         .withColumn("probability", _probability(numbers))
         .select(
             *_PAIR,

@@ -117,6 +117,29 @@ def test_typos_are_linked_and_neighbouring_numbers_are_not(spark, sample_folder,
     assert len(neighbours) > 50 and neighbours.count("same_person") <= 0.02 * len(neighbours)
 
 
+def test_no_number_is_too_short_too_long_or_too_bare_to_be_weighed(spark, tiny_folder, tmp_path):
+    """The made-up pairs state no birth year, but share everything else."""
+    long_number = "Y" * 32
+    typos = {
+        "Y12": ("Y21", "swapped"),
+        f"{long_number}12": (f"{long_number}21", "swapped"),
+        "ÄZ-4711": ("ÄZ-4781", "wrong_digit"),
+        "YY-3056": ("YY-3065; YY-9", "swapped"),
+    }
+    rows = [
+        (number, "w", f"Praxis {'abcd'[n]}", f"c.900{n}del", f"7777{n}")
+        for n, (right, (typo, _)) in enumerate(typos.items())
+        for number in (right, right, typo)
+    ]
+    planted = case_rows("blutbuch_nummer geschlecht einsender cdna af_nummer", rows, -1, -99)
+    sheets = Inputs(spark, write_tables(tmp_path, tiny_folder, case_rows=planted)).sheets
+    pairs = {pair.matched_nummer: pair for pair in link_patient_numbers(sheets).collect()}
+    for right, (typo, slip) in typos.items():
+        assert (pairs[right].blutbuch_nummer, pairs[right].difference) == (typo.split(";")[0], slip)
+        assert pairs[right].agrees_on == "sex, sender, variant, accession"
+        assert pairs[right].decision != "different" or slip == "wrong_digit"
+
+
 def test_most_visits_entered_under_swapped_digits_are_found(spark, sample_folder, tmp_path):
     """Each made-up visit states only the patient's birth year and sex."""
     fully_stated = sorted(
