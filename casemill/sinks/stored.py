@@ -1,17 +1,18 @@
 """Parquet tables that jobs update by adding a folder per version.
 
-A ``full-<version>`` folder holds a whole table and a ``delta-<version>`` folder only changed
-rows. A folder appears at once and is never touched again, so a stopped update leaves the table
-as it was, and readers of earlier versions are not disturbed. A table has one writer at a time.
-Folders older than the last full one are needed only for reading earlier versions.
+A ``full-<version>`` folder holds a whole table, a ``delta-<version>`` folder only changed rows,
+and a ``merged-<version>`` folder whole copies of those parts that had gathered too many deltas.
+A folder appears at once and is never touched again, so a stopped update leaves the table as it
+was, and readers of earlier versions are not disturbed. A table has one writer at a time.
 """
 
 from __future__ import annotations
 
 import posixpath
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from casemill.operators.groups import first_row_per_key
@@ -22,9 +23,26 @@ from casemill.storage import Location, publishing
 # The version of a table that was never written.
 NO_VERSION = -1
 
-# After this many deltas the table is written out in full again, to keep reading cheap.
+# After this many deltas a part is written out in full again, to keep reading it cheap.
 MAX_DELTAS = 24
 
+_PART = "stored_part"
+
+
+@dataclass(frozen=True)
+class Parts:
+    """A table's division into ``count`` subfolders by a hash of values that no update changes."""
+
+    by: Sequence[Column | str] = ()
+    count: int = 1
+
+    def number(self) -> Column:
+        return F.pmod(F.hash(*self.by), F.lit(self.count)) if self.by else F.lit(0)
+
+    def of(self, rows: DataFrame) -> list[int]:
+        """The parts in which the given rows lie, or would lie."""
+        return rows.agg(F.collect_set(self.number())).first()[0]
+
 
 class StoredTable:
     """A table at ``path`` with a declared ``schema`` and one row per value of ``keys``.
@@ -39,38 +57,39 @@ class StoredTable:
         path: str,
         schema: str,
         keys: Sequence[str],
+        parts: Parts = Parts(),
         max_deltas: int = MAX_DELTAS,
     ):
         self.spark, self.path, self.schema, self.keys = spark, path, schema, list(keys)
-        self.max_deltas = max_deltas
+        self.parts, self.max_deltas = parts, max_deltas
+        self._listed: dict[str, dict[int, str]] = {}
 
     @property
     def version(self) -> int:
-        fulls, deltas = self._versions()
-        return max([NO_VERSION, *fulls, *deltas])
-
-    def read(self, version: int | None = None) -> DataFrame:
-        """The table as it is now, or as it was at ``version``."""
-        fulls, deltas = self._versions(up_to=version)
-        if not fulls:
-            return empty_table(self.spark, self.schema)
-        base = self._read_full(fulls[-1])
-        later = [number for number in deltas if number > fulls[-1]]
-        if not later:
+        return max((version for version, _ in self._history()), default=NO_VERSION)
+
+    def read(self, version: int | None = None, parts: Collection[int] | None = None) -> DataFrame:
+        """The table as it is now or was at ``version``; with ``parts``, only those are opened."""
+        chains = [c for part, c in self._chains(version).items() if parts is None or part in parts]
+        base = self._read([whole for whole, *_ in chains if whole])
+        if not (deltas := [delta for _, *later in chains for delta in later]):
             return base
-        changes = self._read_deltas(later)
+        changes = self._read(deltas, ", _version bigint, _deleted boolean")
         latest = first_row_per_key(changes, self.keys, F.desc("_version"), "_deleted")
         current = latest.where(~F.col("_deleted")).drop("_version", "_deleted")
         return not_matching(base, changes.select(*self.keys)).unionByName(current)
 
+    def read_around(self, rows: DataFrame) -> DataFrame:
+        """The present content of just those parts that ``rows`` belong to."""
+        return self.read(parts=self.parts.of(rows))
+
     def changes(self, since: int) -> DataFrame:
         """Every row that was added or withdrawn after version ``since``."""
-        fulls, deltas = self._versions()
-        later = [number for number in deltas if number > since]
-        changed = self._read_deltas(later).drop("_version", "_deleted")
-        for number in fulls:
-            if number > since and number not in deltas:
-                changed = changed.union(self._read_full(number)).union(self.read(number - 1))
+        later = [(v, kind) for v, kind in self._history() if v > since and kind != "merged"]
+        changed = self._read([f for v, kind in later for f in self._subfolders(kind, v).values()])
+        for version, kind in later:
+            if kind == "full":
+                changed = changed.union(self.read(version - 1))
         return changed
 
     def replace(self, rows: DataFrame, version: int | None = None) -> None:
@@ -99,13 +118,30 @@ class StoredTable:
     def _folder(self, kind: str, version: int) -> str:
         return posixpath.join(self.path, f"{kind}-{version:010d}")
 
-    def _versions(self, up_to: int | None = None) -> tuple[list[int], list[int]]:
-        found = {"full": [], "delta": []}
-        for name in Location(self.spark, self.path).names():
-            kind, _, number = name.partition("-")
-            if kind in found and (up_to is None or int(number) <= up_to):
-                found[kind].append(int(number))
-        return found["full"], found["delta"]
+    def _history(self) -> list[tuple[int, str]]:
+        """The version and kind of every folder, in the order in which they were written."""
+        names = [name.partition("-") for name in Location(self.spark, self.path).names()]
+        kinds = ("full", "delta", "merged")
+        return sorted((int(number), kind) for kind, _, number in names if kind in kinds)
+
+    def _subfolders(self, kind: str, version: int) -> dict[int, str]:
+        folder = self._folder(kind, version)
+        if folder not in self._listed:
+            names = [n for n in Location(self.spark, folder).names() if n.startswith(_PART)]
+            self._listed[folder] = {int(n.partition("=")[2]): f"{folder}/{n}" for n in names}
+        return self._listed[folder]
+
+    def _chains(self, up_to: int | None = None) -> dict[int, list[str | None]]:
+        """Per part, the folder of its last whole copy, if any, and then those of later deltas."""
+        chains: dict[int, list[str | None]] = {}
+        for version, kind in self._history():
+            if up_to is not None and version > up_to:
+                break
+            if kind == "full":
+                chains = {}
+            for part, folder in self._subfolders(kind, version).items():
+                chains[part] = [*chains.get(part, [None]), folder] if kind == "delta" else [folder]
+        return chains
 
     def _version_to_write(self, version: int | None) -> int | None:
         latest = self.version
@@ -113,23 +149,21 @@ class StoredTable:
             return latest + 1
         return version if version > latest else None
 
-    def _read_full(self, version: int) -> DataFrame:
-        return self.spark.read.schema(self.schema).parquet(self._folder("full", version))
-
-    def _read_deltas(self, versions: Sequence[int]) -> DataFrame:
-        schema = f"{self.schema}, _version bigint, _deleted boolean"
-        if not versions:
-            return empty_table(self.spark, schema)
-        return self.spark.read.schema(schema).parquet(*[self._folder("delta", v) for v in versions])
+    def _read(self, folders: Sequence[str], more_fields: str = "") -> DataFrame:
+        if not folders:
+            return empty_table(self.spark, self.schema + more_fields)
+        return self.spark.read.schema(self.schema + more_fields).parquet(*folders)
 
     def _write(self, kind: str, version: int, rows: DataFrame) -> None:
+        rows = rows.withColumn(_PART, self.parts.number())
+        if self.parts.count > 1:
+            rows = rows.hint("rebalance", _PART)
         with publishing(self.spark, self._folder(kind, version)) as staging:
-            rows.write.parquet(staging)
+            rows.write.partitionBy(_PART).parquet(staging)
 
     def _write_delta(self, changes: DataFrame, version: int | None) -> None:
         if (version := self._version_to_write(version)) is None:
             return
         self._write("delta", version, changes.withColumn("_version", F.lit(version).cast("long")))
-        fulls, deltas = self._versions()
-        if sum(number > fulls[-1] for number in deltas) >= self.max_deltas:
-            self._write("full", version, self.read())
+        if worn := [part for part, chain in self._chains().items() if len(chain) > self.max_deltas]:
+            self._write("merged", version, self.read(parts=worn))

@@ -2,88 +2,196 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+import posixpath
+from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from casemill.operators.fill import SheetOrder
-from casemill.operators.groups import first_row_per_key
+from casemill.operators.groups import first_row_per_key, join_counted
 from casemill.operators.profile import blank_flag, mark_blanks
 from casemill.plans.sheets import REGISTER_ORDER
 from casemill.register import PATIENT
-from casemill.sinks.stored import NO_VERSION, StoredTable
+from casemill.sinks.stored import NO_VERSION, Parts, StoredTable
 from casemill.storage import materialize
 
+# The parts of each stored table. Raise it with the register, to keep a part at a few gigabytes.
+PARTS = 8
+
+# A sheet is stored and indexed in blocks of 2**12 positions.
+BLOCK_BITS = 12
+
+
+def is_written(column: str) -> Column:
+    """Whether a stored row's cell was written rather than filled from above."""
+    return ~F.col(blank_flag(column))
+
+
+def join_patients(rows: DataFrame, patients: DataFrame, spread_by: str) -> DataFrame:
+    """Inner join with one row per patient, the null patient included, however large some are."""
+    patient = F.struct(PATIENT)
+    lookup = materialize(patients.withColumn("_patient", patient).drop(PATIENT), "patients")
+    keyed = rows.withColumn("_patient", patient)
+    return join_counted(keyed, lookup, lookup.count(), "_patient", spread_by).drop("_patient")
+
 
 class FilledSheets:
-    """A stored ``table`` of rows with the text ``columns``, to which ``fill`` has been applied.
+    """Rows with the text ``columns``, stored in ``folder`` with ``fill`` applied to them.
 
-    ``fill`` keeps every row and supplies blanks in the columns ``filled``, the patient among them,
-    from rows above. A new row can therefore only change rows below it in its own sheet. Each
-    delivery fills just those tails again, seeded with the last row above them. If ``fill`` skips
-    some rows, ``kind`` tells them apart and the last row of each kind is a seed.
+    ``fill`` keeps every row and supplies blanks from above in the columns that ``barriers`` names,
+    the patient among them. A newly written cell can change the rows below it only as far as the
+    next stored row that meets its column's barrier. A delivery fills just those stretches again,
+    each seeded with the row above it. If ``fill`` treats the ``selected`` rows differently, the
+    last row of either kind is a seed.
 
-    Only new and changed rows are written, each with the version it ``changed_in``.
+    Three tables are kept: all rows by block, a summary per block that tells which blocks a
+    delivery has to read, and the selected rows ``by_patient``. A row that is new or changed is
+    written with the version it ``changed_in``.
     """
 
     def __init__(
         self,
         spark: SparkSession,
-        path: str,
+        folder: str,
         columns: Sequence[str],
-        filled: Sequence[str],
         fill: Callable[[DataFrame, SheetOrder], DataFrame],
-        kind: Column | None = None,
+        barriers: Mapping[str, Column],
+        selected: Column | None = None,
         order: SheetOrder = REGISTER_ORDER,
+        parts: int = PARTS,
     ):
-        self.columns, self.filled, self.fill, self.order = columns, filled, fill, order
-        self.kind = F.lit(True) if kind is None else kind
-        self.place = [order.sheet, order.position]
-        fields = [
-            *[f"{column} bigint" for column in self.place],
-            *[f"{column} string" for column in columns],
-            *[f"{blank_flag(column)} boolean" for column in filled],
-            "previous_patient string, changed_in bigint",
-        ]
-        self.table = StoredTable(spark, path, ", ".join(fields), [order.position])
+        self.columns, self.fill, self.barriers, self.order = columns, fill, barriers, order
+        self.selected = F.lit(True) if selected is None else selected.eqNullSafe(True)
+        self.place, self._block = [order.sheet, order.position], [order.sheet, "block"]
+
+        def table(name: str, fields: list[str], keys: list[str], by: list[str]) -> StoredTable:
+            path = posixpath.join(folder, name)
+            return StoredTable(spark, path, ", ".join(fields), keys, Parts(by, parts))
+
+        cells = [f"{c} bigint" for c in [*self.place, "changed_in"]]
+        cells += [f"{column} string" for column in columns]
+        history = ["block bigint", "previous_patient string"]
+        history += [f"{blank_flag(column)} boolean" for column in barriers]
+        summary = [f"{c} bigint" for c in [*self._block, *[f"barrier_{c}" for c in barriers]]]
+        summary += ["has_selected boolean", "has_other boolean"]
+        self._rows = table("sheet_rows", cells + history, [order.position], self._block)
+        self._blocks = table("blocks", summary, self._block, [order.sheet])
+        self.by_patient = table("patient_rows", cells, [PATIENT, order.position], [PATIENT])
 
     def add(self, delivery: DataFrame, version: int | None = None) -> None:
         """Merge new rows; those that were delivered before are ignored."""
-        latest = self.table.version
+        self._catch_up()
+        latest = self._rows.version
         version = latest + 1 if version is None else version
-        delivered = mark_blanks(delivery.select(*self.place, *self.columns), self.filled)
+        if version <= latest:
+            return
+        delivered = mark_blanks(delivery.select(*self.place, *self.columns), list(self.barriers))
+        delivered = delivered.withColumn("block", F.shiftright(self.order.position, BLOCK_BITS))
         if latest == NO_VERSION:
             rows = self.fill(delivered, self.order).withColumn("previous_patient", F.col(PATIENT))
         else:
             rows = self._new_and_changed(delivered)
-        self.table.upsert(rows.withColumn("changed_in", F.lit(version)), version)
-
-    def changes(self, since: int) -> DataFrame:
-        """The rows written after version ``since``, under their new and their previous patient."""
-        patients = F.array_distinct(F.array(PATIENT, "previous_patient"))
-        return self.table.changes(since).withColumn(PATIENT, F.explode(patients))
+        self._rows.upsert(rows.withColumn("changed_in", F.lit(version)), version)
+        self._catch_up()
 
     def _new_and_changed(self, delivered: DataFrame) -> DataFrame:
-        sheet, position = self.place
-        starts = delivered.groupBy(sheet).agg(F.min(position).alias("_start"))
-        touched = self.table.read().join(materialize(starts, "touched-sheets"), sheet)
-        in_tail = F.col(position) >= F.col("_start")
-        tails = touched.where(in_tail)
-        heads = touched.where(~in_tail).select(*self.place, *self.filled, self.kind.alias("_kind"))
-        seeds = first_row_per_key(heads, [sheet, "_kind"], F.desc(position))
-
-        values = F.struct(*self.filled)
-        as_written = {c: F.when(~F.col(blank_flag(c)), F.col(c)) for c in self.filled}
-        pending = (
-            tails.withColumns({"_before": values, **as_written})
-            .unionByName(delivered.join(tails, position, "left_anti"), allowMissingColumns=True)
-            .unionByName(seeds, allowMissingColumns=True)
-        )
-        is_seed = F.isnull(blank_flag(PATIENT))
+        blocks = materialize(self._blocks_to_read(delivered), "blocks")
+        stored = self._rows.read_around(blocks).join(blocks, self._block, "left_semi")
+        values = F.struct(*self.barriers)
+        new = delivered.join(stored, self.order.position, "left_anti")
+        rows = stored.withColumn("_before", values).unionByName(new, allowMissingColumns=True)
+        pending = materialize(self._stretches(rows.join(blocks, self._block)), "refill")
         previous = F.nvl2("_before", F.col("_before")[PATIENT], PATIENT)
         return (
-            self.fill(materialize(pending, "tails"), self.order)
-            .where(~is_seed & ~values.eqNullSafe(F.col("_before")))
+            self.fill(pending, self.order)
+            .where(F.col("_refill") & ~values.eqNullSafe(F.col("_before")))
             .withColumn("previous_patient", previous)
         )
+
+    def _blocks_to_read(self, delivered: DataFrame) -> DataFrame:
+        """The blocks that hold rows to refill or their seeds.
+
+        ``open_<column>`` says that a cell delivered above the block has met no barrier yet.
+        """
+        sheet = self.order.sheet
+        touched = delivered.groupBy(*self._block).agg(
+            F.lit(True).alias("is_touched"),
+            *[self._last(is_written(c)).alias(f"written_{c}") for c in self.barriers],
+        )
+        known = self._blocks.read_around(delivered).join(touched, sheet, "left_semi")
+        above = Window.partitionBy(sheet).orderBy("block")
+        above = above.rowsBetween(Window.unboundedPreceding, -1)
+
+        def is_open(column: str) -> Column:
+            written, barrier = F.col(f"written_{column}"), F.col(f"barrier_{column}")
+            last_event = F.greatest(written, barrier)
+            ends_open = F.when(F.isnotnull(last_event), last_event.eqNullSafe(written))
+            return F.last(ends_open, True).over(above).eqNullSafe(True)
+
+        flags = {f"open_{column}": is_open(column) for column in self.barriers}
+        kinds = ("has_selected", "has_other")
+        seeds = [F.max(F.when(F.col(kind), F.col("block"))).over(above) for kind in kinds]
+        return (
+            known.join(touched, self._block, "full")
+            .withColumns({**flags, "wanted": F.array("block", *seeds)})
+            .where(F.greatest("is_touched", *flags))
+            .select(sheet, *flags, F.posexplode("wanted").alias("rank", "block"))
+            .where(F.isnotnull("block"))
+            .groupBy(*self._block)
+            .agg(*[F.bool_or(F.col(flag) & (F.col("rank") == 0)).alias(flag) for flag in flags])
+        )
+
+    def _stretches(self, rows: DataFrame) -> DataFrame:
+        """The rows to ``_refill``, as they were written, and their seeds, as they are filled."""
+        position, is_new = self.order.position, F.isnull("_before")
+        so_far = Window.partitionBy(*self._block).orderBy(position)
+
+        def is_open(column: str, barrier: Column) -> Column:
+            event = F.when(is_new & is_written(column), True).when(~is_new & barrier, False)
+            return F.coalesce(F.last(event, True).over(so_far), f"open_{column}")
+
+        reached = [is_open(column, barrier) for column, barrier in self.barriers.items()]
+        refill = F.col("_refill")
+        alike = Window.partitionBy(*self._block, "_stretch", self.selected)
+        return (
+            rows.withColumn("_refill", F.greatest(is_new, *reached))
+            .withColumn("_stretch", F.count_if(refill).over(so_far))
+            .withColumn("_seed", F.max(position).over(alike))
+            .where(refill | (F.col(position) == F.col("_seed")))
+            .withColumns({c: F.when(~refill | is_written(c), F.col(c)) for c in self.barriers})
+        )
+
+    def _catch_up(self) -> None:
+        """Bring the two derived tables to the version of the rows, also after a stop."""
+        version = self._rows.version
+        if (applied := self._blocks.version) < version:
+            self._blocks.upsert(self._block_summaries(applied), version)
+        if (applied := self.by_patient.version) < version:
+            self.by_patient.merge(*self._moved_rows(applied), version)
+
+    def _block_summaries(self, applied: int) -> DataFrame:
+        if applied == NO_VERSION:
+            rows = self._rows.read()
+        else:
+            changed = self._rows.changes(applied).select(*self._block)
+            rows = self._rows.read_around(changed).join(changed, self._block, "left_semi")
+        return rows.groupBy(*self._block).agg(
+            *[self._last(barrier).alias(f"barrier_{c}") for c, barrier in self.barriers.items()],
+            F.bool_or(self.selected).alias("has_selected"),
+            F.bool_or(~self.selected).alias("has_other"),
+        )
+
+    def _moved_rows(self, applied: int) -> tuple[DataFrame, DataFrame]:
+        """The outdated rows of ``by_patient``, and the rows that take their place."""
+        if applied == NO_VERSION:
+            return self.by_patient.read(), self._rows.read().where(self.selected)
+        position, changes = self.order.position, self._rows.changes(applied)
+        patients = changes.select(F.explode(F.array(PATIENT, "previous_patient")).alias(PATIENT))
+        outdated = self.by_patient.read_around(patients).join(changes, position, "left_semi")
+        latest = first_row_per_key(changes, [position], F.desc("changed_in"))
+        return outdated, latest.where(self.selected)
+
+    def _last(self, condition: Column) -> Column:
+        """Aggregate: the position of the last row that meets the condition."""
+        return F.max(F.when(condition, F.col(self.order.position)))

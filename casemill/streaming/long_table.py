@@ -12,13 +12,18 @@ from pyspark.sql.streaming import StreamingQuery
 from casemill.operators.columns import require_columns
 from casemill.operators.fill import SheetOrder
 from casemill.operators.groups import any_present
-from casemill.operators.joins import join_null_safe, matching
 from casemill.operators.recode import ClassRules
 from casemill.plans.long_table import LongTable
 from casemill.register import PATIENT, TEST_TYPE
-from casemill.sinks.stored import NO_VERSION, StoredTable
+from casemill.sinks.stored import NO_VERSION, Parts, StoredTable
 from casemill.storage import materialize
-from casemill.streaming.filled_sheets import FilledSheets
+from casemill.streaming.filled_sheets import (
+    BLOCK_BITS,
+    PARTS,
+    FilledSheets,
+    is_written,
+    join_patients,
+)
 from casemill.streaming.runner import start_stream
 
 
@@ -28,7 +33,8 @@ class MaintainedLongTable:
     A late row may change the test type or patient of rows below it, and with them the first
     values and placeholders of patients anywhere. Long-table rows are therefore stored under the
     sheet row they came from, and a merge rebuilds those of the sheet rows that it can affect.
-    Rules, allow list and settings have to stay the same for the life of the folder.
+    Each stored table is hashed into ``parts``, of which a merge opens only those that it touches.
+    Rules, allow list, settings and ``parts`` have to stay the same for the life of the folder.
     """
 
     def __init__(
@@ -38,26 +44,25 @@ class MaintainedLongTable:
         rules: ClassRules,
         allow_list: DataFrame | None = None,
         settings: LongTable = LongTable(),
+        parts: int = PARTS,
     ):
         self.folder, self.settings = folder, settings
         self.rules, self.allow_list = rules, allow_list
         self._position = settings.order.position
-        self._is_exome = F.col(TEST_TYPE) == settings.test_type
+        is_exome = F.col(TEST_TYPE) == settings.test_type
+        # A new test type also decides whose number is handed down, so it reaches a case's first row.
+        names_patient = is_exome & is_written(PATIENT)
+        barriers = {TEST_TYPE: names_patient & is_written(TEST_TYPE), PATIENT: names_patient}
         self._sheets = FilledSheets(
-            spark,
-            posixpath.join(folder, "sheet_rows"),
-            settings.columns,
-            [TEST_TYPE, PATIENT],
-            self._fill,
-            self._is_exome,
-            settings.order,
+            spark, folder, settings.columns, self._fill, barriers, is_exome, settings.order, parts
         )
         cells = ", ".join(f"{column} string" for column in settings.columns)
         self._rows = StoredTable(
             spark,
             posixpath.join(folder, "long_table"),
             f"{self._position} bigint, item_no int, {cells}",
-            keys=[self._position, "item_no"],
+            [self._position, "item_no"],
+            Parts([F.shiftright(self._position, BLOCK_BITS)], parts),
         )
 
     def start(self, sheet_rows: DataFrame, interval: str | None = None) -> StreamingQuery:
@@ -73,13 +78,18 @@ class MaintainedLongTable:
         require_columns(delivery, settings.columns, "the delivery")
         self._sheets.add(settings.clean(delivery))
 
-        sources, outdated = self._sheets.table.read(), self._rows.read()
-        if (applied := self._rows.version) != NO_VERSION:
-            sources = materialize(self._affected(sources, applied), "affected-rows")
-            outdated = outdated.join(sources, self._position, "left_semi")
-        kept = settings.keep_variants(sources.where(self._is_exome), self.allow_list)
+        exome = self._sheets.by_patient
+        if (applied := self._rows.version) == NO_VERSION:
+            sources, outdated = exome.read(), self._rows.read()
+        else:
+            changes = exome.changes(applied)
+            sources = materialize(self._affected(changes, applied), "affected-rows")
+            positions = sources.select(self._position).union(changes.select(self._position))
+            stored = self._rows.read_around(positions)
+            outdated = stored.join(positions, self._position, "left_semi")
+        kept = settings.keep_variants(sources, self.allow_list)
         rows = settings.expand(settings.standardize(kept, self.rules))
-        self._rows.merge(outdated, rows, self._sheets.table.version)
+        self._rows.merge(outdated, rows, exome.version)
         return self._rows.version
 
     def read(self, version: int | None = None) -> DataFrame:
@@ -89,15 +99,15 @@ class MaintainedLongTable:
     def _fill(self, rows: DataFrame, order: SheetOrder) -> DataFrame:
         return replace(self.settings, order=order).select_exome(rows, keep_others=True)
 
-    def _affected(self, sheet_rows: DataFrame, applied: int) -> DataFrame:
-        """The sheet rows to rebuild after version ``applied``, and the rows that they depend on.
+    def _affected(self, changes: DataFrame, applied: int) -> DataFrame:
+        """The exome rows to rebuild after version ``applied``, and the rows that they depend on.
 
         A few rows decide everything about a patient: the first one, the first with a variant, and
         the first with each field. Unless a change reaches those, only the changed rows have to be
         rebuilt, so a control sample that is in every delivery doesn't cost its whole history.
         """
-        changes = self._sheets.changes(applied)
-        current = matching(sheet_rows.where(self._is_exome), changes.select(PATIENT).distinct())
+        stored = self._sheets.by_patient.read_around(changes)
+        current = join_patients(stored, changes.select(PATIENT).distinct(), self._position)
         both = current.withColumn("_change", F.lit(False)).unionByName(
             changes.withColumn("_change", F.lit(True))
         )
@@ -106,7 +116,7 @@ class MaintainedLongTable:
         patients = both.groupBy(PATIENT).agg(
             F.array(*deciding).alias("_deciding"), F.greatest(*reached).alias("_rebuild_all")
         )
-        return join_null_safe(sheet_rows, materialize(patients, "patients"), [PATIENT]).where(
+        return join_patients(stored, patients, self._position).where(
             F.col("_rebuild_all")
             | (F.col("changed_in") > applied)
             | F.array_contains("_deciding", F.col(self._position))

@@ -10,14 +10,13 @@ from pyspark.sql.streaming import StreamingQuery
 
 from casemill.errors import ConfigError
 from casemill.operators.fill import fill_down
-from casemill.operators.groups import join_salted
-from casemill.operators.joins import matching
+from casemill.operators.groups import join_counted, join_salted
 from casemill.plans.cohort import SELECTION_COLUMNS
 from casemill.plans.transfer import Transfer
 from casemill.register import PATIENT
-from casemill.sinks.stored import NO_VERSION, StoredTable
+from casemill.sinks.stored import NO_VERSION, Parts, StoredTable
 from casemill.storage import materialize
-from casemill.streaming.filled_sheets import FilledSheets
+from casemill.streaming.filled_sheets import PARTS, FilledSheets, is_written
 from casemill.streaming.runner import start_stream
 
 _REPORT_FIELDS = f"path string, {PATIENT} string, size_bytes bigint"
@@ -28,30 +27,29 @@ class MaintainedManifest:
 
     A file may come long before or after the rows that make its patient recent, and a late row
     may take a patient out of the cohort. Each batch therefore decides again for the patients
-    whose rows or files changed, and only for them.
+    whose rows or files changed, and opens only those of the ``parts`` that hold them.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, transfer: Transfer):
+    def __init__(self, spark: SparkSession, folder: str, transfer: Transfer, parts: int = PARTS):
         if transfer.cohort.fill_within_case:
             raise ConfigError("A maintained manifest supports only the plain fill from above")
         self.folder, self.transfer = folder, transfer
         self._sheets = FilledSheets(
             spark,
-            posixpath.join(folder, "sheet_rows"),
-            SELECTION_COLUMNS,
+            folder,
             SELECTION_COLUMNS,
             lambda rows, order: fill_down(rows, SELECTION_COLUMNS, order),
+            {column: is_written(column) for column in SELECTION_COLUMNS},
             order=transfer.cohort.order,
+            parts=parts,
         )
-        self._reports = StoredTable(
-            spark, posixpath.join(folder, "reports"), _REPORT_FIELDS, ["path"]
-        )
-        self._manifest = StoredTable(
-            spark,
-            posixpath.join(folder, "manifest"),
-            f"{_REPORT_FIELDS}, latest_eingang string",
-            ["path"],
-        )
+
+        def table(name: str, fields: str) -> StoredTable:
+            path = posixpath.join(folder, name)
+            return StoredTable(spark, path, fields, ["path"], Parts([PATIENT], parts))
+
+        self._reports = table("reports", _REPORT_FIELDS)
+        self._manifest = table("manifest", f"{_REPORT_FIELDS}, latest_eingang string")
 
     def start(
         self, sheet_rows: DataFrame, files: DataFrame, interval: str | None = None
@@ -70,10 +68,16 @@ class MaintainedManifest:
         self._sheets.add(batch.where(F.isnull("path")), batch_id)
         self._reports.upsert(batch.where(F.isnotnull("path")), batch_id)
 
-        rows, reports, outdated = self._sheets.table.read(), self._reports.read(), self.read()
-        if (applied := self._manifest.version) != NO_VERSION:
-            changed = [t.changes(applied).select(PATIENT) for t in (self._sheets, self._reports)]
-            patients = materialize(changed[0].union(changed[1]).distinct(), "changed-patients")
-            rows, reports, outdated = (matching(t, patients) for t in (rows, reports, outdated))
+        tables = (self._sheets.by_patient, self._reports, self._manifest)
+        if (applied := self._manifest.version) == NO_VERSION:
+            rows, reports, outdated = (table.read() for table in tables)
+        else:
+            changed = [table.changes(applied).select(PATIENT) for table in tables[:2]]
+            patients = materialize(changed[0].union(changed[1]).dropna().distinct(), "patients")
+            parts, count = self._reports.parts.of(patients), patients.count()
+            rows, reports, outdated = (
+                join_counted(table.read(parts=parts), patients, count, PATIENT, table.keys[-1])
+                for table in tables
+            )
         recent = self.transfer.cohort.patients_of_filled(rows, self.transfer.cutoff)
         self._manifest.merge(outdated, join_salted(reports, recent, PATIENT, "path"), batch_id)
