@@ -19,10 +19,17 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_PARTITIONS = "spark.sql.shuffle.partitions"
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Return a session with ``SETTINGS``; without ``master``, ``spark-submit`` supplies it."""
     builder = SparkSession.builder.appName("casemill").config(map={**SETTINGS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    context = spark.sparkContext
+    if context.master.startswith("local") and spark.conf.get(_PARTITIONS, None) is None:
+        # A stream opens a state store per partition, and one machine gains nothing from 200.
+        spark.conf.set(_PARTITIONS, str(context.defaultParallelism))
+    return spark

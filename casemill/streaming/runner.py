@@ -34,22 +34,18 @@ def start_stream(
         .option("checkpointLocation", posixpath.join(folder, "checkpoint"))
         .trigger(**trigger)
     )
-    with _defaults_for_streams(stream.sparkSession):
+    with _rocksdb_by_default(stream.sparkSession):
         return writer.start()
 
 
 @contextmanager
-def _defaults_for_streams(spark: SparkSession) -> Iterator[None]:
-    """Supply settings that the session left open, just long enough for a stream to copy them."""
-    defaults = {_STATE_STORE: _ROCKSDB}
-    if spark.sparkContext.master.startswith("local"):
-        # Each partition opens a store of its own, and one machine gains nothing from 200.
-        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
-    left_open = [key for key in defaults if spark.conf.get(key, None) is None]
-    for key in left_open:
-        spark.conf.set(key, defaults[key])
+def _rocksdb_by_default(spark: SparkSession) -> Iterator[None]:
+    """Choose the state store if the session left it open, just until a stream has copied it."""
+    left_open = spark.conf.get(_STATE_STORE, None) is None
+    if left_open:
+        spark.conf.set(_STATE_STORE, _ROCKSDB)
     try:
         yield
     finally:
-        for key in left_open:
-            spark.conf.unset(key)
+        if left_open:
+            spark.conf.unset(_STATE_STORE)
