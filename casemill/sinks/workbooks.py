@@ -1,12 +1,14 @@
 """Writing tables as XLSX workbooks of text cells, in parallel and of any total size.
 
-Each writer returns a row per ``file`` with its ``data_rows``, ``filled_cells`` and
-``text_length``. Rows are streamed, and those beyond a sheet's limit go on in ``<name>.2.xlsx``.
+Each writer returns a row per ``file`` with the sizes that ``xlsx.write_sheet`` gives. Rows are
+streamed, and those beyond a sheet's limit go on in ``<name>.2.xlsx``. A cell beyond the limit of
+spreadsheet programs is never cut, but gives a warning.
 A file appears only when it is complete, and a retried task writes the same names again.
 """
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Iterator
 from itertools import chain, groupby, islice
 
@@ -20,12 +22,17 @@ from casemill.sources.xlsx import MAX_ROWS
 from casemill.storage import Location, materialize
 from casemill.tasks import send_with_tasks
 
+log = logging.getLogger(__name__)
+
 MAX_DATA_ROWS = MAX_ROWS - 1
 
 # A shard is cut into workbooks of about this many rows, which open quickly and balance the tasks.
 ROWS_PER_WORKBOOK = 50_000
 
-_WRITTEN = "name string, file string, data_rows bigint, filled_cells bigint, text_length bigint"
+_WRITTEN = (
+    "name string, file string, data_rows bigint, filled_cells bigint, text_length bigint, "
+    "overlong_cells bigint"
+)
 
 
 def write_workbooks(table: DataFrame, folder: str) -> DataFrame:
@@ -102,4 +109,14 @@ def _write_runs(rows: DataFrame, folder: str, max_data_rows: int = MAX_DATA_ROWS
             yield pa.RecordBatch.from_pylist(written)
 
     send_with_tasks(task_files, xlsx)
-    return materialize(rows.mapInArrow(write, _WRITTEN), "written-workbooks")
+    files = materialize(rows.mapInArrow(write, _WRITTEN), "written-workbooks")
+    overlong, worst = files.agg(F.sum("overlong_cells"), F.max_by("file", "overlong_cells")).first()
+    if overlong:
+        log.warning(
+            "%d cells, most of them in %s, have more than the %d characters that spreadsheet "
+            "programs accept; they were written whole, but CSV suits this table better",
+            overlong,
+            worst,
+            xlsx.MAX_CELL_CHARS,
+        )
+    return files

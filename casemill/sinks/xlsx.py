@@ -8,6 +8,9 @@ from collections.abc import Iterable, Sequence
 from typing import BinaryIO
 from zipfile import ZIP_DEFLATED, ZipFile
 
+# The longest text that spreadsheet programs show in a cell.
+MAX_CELL_CHARS = 32_767
+
 _DECLARATION = '<?xml version="1.0" encoding="UTF-8" standalone="yes"?>\n'
 _PACKAGE = "http://schemas.openxmlformats.org/package/2006"
 _LINKS = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
@@ -49,10 +52,11 @@ def write_sheet(
 ) -> dict[str, int]:
     """Stream a workbook of text cells, in which null and empty text are blank.
 
-    Returns the ``data_rows``, their ``filled_cells`` and those cells' total ``text_length``.
+    Returns the ``data_rows``, their ``filled_cells``, those cells' total ``text_length``, and the
+    number of ``overlong_cells``, which are written whole all the same.
     """
     letters = [_column_letters(number) for number in range(1, len(headers) + 1)]
-    data_rows = filled_cells = text_length = 0
+    sizes = dict.fromkeys(["data_rows", "filled_cells", "text_length", "overlong_cells"], 0)
     with ZipFile(stream, "w", ZIP_DEFLATED, compresslevel=1) as archive:
         for name, content in _PARTS.items():
             archive.writestr(name, _DECLARATION + content)
@@ -60,13 +64,15 @@ def write_sheet(
         with io.TextIOWrapper(part, "utf-8", newline="") as sheet:
             sheet.write(f'{_DECLARATION}<worksheet xmlns="{_SHEETS}"><sheetData>')
             sheet.write(_row(1, letters, headers))
-            for data_rows, row in enumerate(rows, 1):
-                sheet.write(_row(data_rows + 1, letters, row))
+            for number, row in enumerate(rows, 2):
+                sheet.write(_row(number, letters, row))
                 lengths = [len(text) for text in row if text]
-                filled_cells += len(lengths)
-                text_length += sum(lengths)
+                sizes["data_rows"] += 1
+                sizes["filled_cells"] += len(lengths)
+                sizes["text_length"] += sum(lengths)
+                sizes["overlong_cells"] += sum(length > MAX_CELL_CHARS for length in lengths)
             sheet.write("</sheetData></worksheet>")
-    return {"data_rows": data_rows, "filled_cells": filled_cells, "text_length": text_length}
+    return sizes
 
 
 def _row(number: int, letters: Sequence[str], texts: Sequence[str | None]) -> str:

@@ -6,6 +6,7 @@ import io
 import posixpath
 import re
 from datetime import datetime, timedelta
+from decimal import Decimal
 from xml.etree.ElementTree import Element, fromstring, iterparse
 from zipfile import ZipFile
 
@@ -134,7 +135,7 @@ def _number(value: str) -> str:
     if value.lstrip("-").isdigit():
         return str(int(value))
     number = float(value)
-    return str(int(number)) if number.is_integer() else repr(number)
+    return str(int(number)) if number.is_integer() else format(Decimal(repr(number)), "f")
 
 
 def _unescaped(text: str) -> str:
