@@ -1,7 +1,7 @@
 """Joins and comparisons in which null is a value like any other.
 
-None of them forces a broadcast. Spark broadcasts a side that it measures to be small, and
-otherwise shuffles both and splits skewed partitions adaptively.
+None of them forces the broadcast of a table that can grow. Spark broadcasts a side that it
+measures to be small, and otherwise shuffles both and splits skewed partitions adaptively.
 """
 
 from __future__ import annotations
@@ -11,6 +11,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# The 64-bit words of a Bloom filter. It passes about 1 % of other keys when it holds ten million.
+BLOOM_WORDS = 1 << 21
+
 
 def join_null_safe(
     left: DataFrame,
@@ -41,6 +44,20 @@ def not_matching(rows: DataFrame, unwanted: DataFrame) -> DataFrame:
     return join_null_safe(rows, unwanted, unwanted.columns, "left_anti")
 
 
+def probably_matching(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """The rows whose ``key`` is in ``wanted``, and a few others, without shuffling any of them.
+
+    This spares an exact join most of the bulky rows that it would discard. What is broadcast is a
+    blocked Bloom filter of at most ``BLOOM_WORDS`` rows, however large ``wanted`` is.
+    """
+    word = F.pmod(F.xxhash64(key), F.lit(BLOOM_WORDS))
+    shifts = [f"int(shiftrightunsigned(xxhash64(`{key}`), {at}) & 63)" for at in (40, 46, 52, 58)]
+    bits = F.expr(" | ".join(f"shiftleft(1L, {shift})" for shift in shifts))
+    bloom = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    is_set = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bits) == bits)
+    return rows.join(F.broadcast(bloom), is_set, "left_semi")
+
+
 def lookup_join(rows: DataFrame, lookup: DataFrame, on: str) -> DataFrame:
     """Add the lookup's columns: a row per matching entry, or one row of nulls without a match.
 

@@ -17,6 +17,7 @@ from casemill.functions.paths import (
     relative_path,
     split_once,
 )
+from casemill.operators.joins import probably_matching
 from casemill.register import PATIENT
 from casemill.sinks.files import copy_files
 from casemill.sources.folders import list_files
@@ -91,6 +92,11 @@ class ReportShare:
             & ~below_year.contains(self.misfiled_word)
         )
 
+    def patient(self) -> Column:
+        """The patient number in a report's path; null for any other file."""
+        folder, _ = split_once(relative_path(F.col("path"), self.root), "/")
+        return F.when(self.is_report(), key_from_folder(folder))
+
     def catalog(self, listing: DataFrame) -> DataFrame:
         """The reports of a listing, with the parts of their paths and their patient number."""
         subfolder, file = split_once(F.col("subfolder_and_file"), "/")
@@ -101,29 +107,33 @@ class ReportShare:
             .withColumn(PATIENT, key_from_folder("subfolder"))
         )
 
-    def sources(self, listing: DataFrame, *keep: str) -> DataFrame:
-        """The reports with what it takes to copy them, and with the columns to ``keep``."""
-        reports = self.catalog(listing)
+    def sources(self, listing: DataFrame, wanted: DataFrame | None = None) -> DataFrame:
+        """The reports with what it takes to copy them: all, or the stored rows of ``wanted``.
+
+        Unwanted contents are discarded at the scan. The others are fetched by path, which no
+        patient's share of the files can skew.
+        """
         if self.location is not None:
-            return reports.select("path", *keep)
-        return use_all_cores(reports.select("path", *keep, "file_content"), "path")
+            return self.catalog(listing).select("path") if wanted is None else wanted
+        contents = self.catalog(listing).select("path", "file_content")
+        if wanted is None:
+            return use_all_cores(contents, "path")
+        likely = use_all_cores(probably_matching(contents, wanted, "path"), "path", scan=contents)
+        return likely.join(wanted, "path")
 
-    def copy(self, sources: DataFrame, destination: str) -> DataFrame:
-        """Copy rows of ``sources`` and add each one's ``target`` and outcome.
+    def copy(self, sources: DataFrame, destination: str, receipts: str | None = None) -> DataFrame:
+        """Copy rows of ``sources`` and add each one's ``target`` and outcome, as ``copy_files``.
 
         Files keep their path below the root, so equal names never collide.
         """
-        target = below_root(F.col("path"), self.root)
-        copies = copy_files(sources.withColumn("target", target), destination, self.location)
+        manifest = sources.withColumn("target", below_root(F.col("path"), self.root))
+        copies = copy_files(manifest, destination, self.location, receipts)
         log.info("Copied reports to %s", destination)
         return copies
 
-    def copy_wanted(self, wanted: DataFrame, listing: DataFrame, destination: str) -> DataFrame:
-        """Copy the reports at the paths in ``wanted`` and add each one's outcome to its row.
-
-        Contents are fetched by path, which no patient's share of the files can skew. The wanted
-        rows are stored first, so that Spark knows whether they are few enough to broadcast.
-        """
-        if self.location is None:
-            wanted = self.sources(listing).join(materialize(wanted, "wanted"), "path")
-        return self.copy(wanted, destination)
+    def copy_wanted(
+        self, wanted: DataFrame, listing: DataFrame, destination: str, receipts: str | None = None
+    ) -> DataFrame:
+        """Copy the reports at the paths in ``wanted`` and add each one's outcome to its row."""
+        sources = self.sources(listing, materialize(wanted, "wanted"))
+        return self.copy(sources, destination, receipts)

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -18,8 +20,13 @@ _OUTCOME_FIELDS = "copied boolean, bytes_written bigint, sha256 string, error_te
 # Several tasks per core even out the differences in file size.
 TASKS_PER_CORE = 4
 
+# A task publishes the outcomes of its copies after at most this many files.
+FILES_PER_RECEIPT = 200
 
-def copy_files(manifest: DataFrame, destination: str, source: str | None = None) -> DataFrame:
+
+def copy_files(
+    manifest: DataFrame, destination: str, source: str | None = None, receipts: str | None = None
+) -> DataFrame:
     """Write each row's file to ``<destination>/<target>`` and return the outcome of every row.
 
     The bytes come from ``<source>/<target>``, or without ``source`` from the column
@@ -28,12 +35,15 @@ def copy_files(manifest: DataFrame, destination: str, source: str | None = None)
 
     A file appears under its name only when it is complete, and one that is already there with
     the same bytes is left alone. The copying happens in this call, not when the result is read.
+    With a folder for ``receipts``, the tasks also write the result there as Parquet while they
+    go, so that what was done is known even if the job never finishes.
     """
     spark = manifest.sparkSession
     kept = manifest.drop("file_content")
     schema = StructType(kept.schema.fields + StructType.fromDDL(_OUTCOME_FIELDS).fields)
     arrow_schema = to_arrow_schema(schema)
     destination = Location(spark, destination).qualified()
+    receipts = receipts and Location(spark, receipts).qualified()
     if source is not None:
         source = Location(spark, source).qualified()
         tasks = spark.sparkContext.defaultParallelism * TASKS_PER_CORE
@@ -59,7 +69,17 @@ def copy_files(manifest: DataFrame, destination: str, source: str | None = None)
             return {**row, "copied": True, "bytes_written": size, "sha256": digest}
 
         for batch in batches:
-            yield pa.RecordBatch.from_pylist([copy(row) for row in batch.to_pylist()], arrow_schema)
+            for first in range(0, len(batch), FILES_PER_RECEIPT):
+                rows = batch[first : first + FILES_PER_RECEIPT].to_pylist()
+                outcomes = pa.RecordBatch.from_pylist([copy(row) for row in rows], arrow_schema)
+                if receipts:
+                    publish(outcomes)
+                yield outcomes
+
+    def publish(outcomes: pa.RecordBatch) -> None:
+        files, base = task_files.open_folder(receipts)
+        with task_files.whole_file(files, f"{base}/{uuid.uuid4().hex}.parquet") as stream:
+            pq.write_table(pa.table(outcomes), stream)
 
     send_with_tasks(task_files)
     return materialize(manifest.mapInArrow(copy_all, schema), "copies")

@@ -3,7 +3,10 @@
 from __future__ import annotations
 
 import posixpath
+from collections.abc import Iterator
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -53,9 +56,6 @@ class CopyStatus:
         "status string, last_error string"
     )
 
-    # Copies are first dropped within lanes, so that one endlessly repeated entry is spread out.
-    LANES = 1024
-
     def __init__(self, spark: SparkSession, folder: str):
         self.folder = folder
         self.table = StoredTable(spark, posixpath.join(folder, "status"), self.SCHEMA, ["path"])
@@ -65,8 +65,7 @@ class CopyStatus:
         succeeded = latest["succeeded"]
         status = F.when(succeeded, "copied").when(~succeeded, "failed").otherwise("interrupted")
         files = (
-            attempts.withColumn("lane", F.spark_partition_id() % self.LANES)
-            .dropDuplicates(["attempt_id", "lane"])
+            _thinned(attempts, "attempt_id")
             .dropDuplicates(["attempt_id"])
             .groupBy("path")
             .agg(
@@ -101,9 +100,8 @@ class ContinuousTransfer:
 
         def apply_batch(batch: DataFrame, batch_id: int) -> None:
             if self.table.version < batch_id:
-                reports = share.sources(batch, PATIENT, "modified_at")
-                due = reports.join(recent, PATIENT, "left_semi")
-                self._add_to_tally(share.copy(due, self.destination), batch_id)
+                due = self.transfer.reports_of(recent, batch)
+                self._add_to_tally(share.copy_wanted(due, batch, self.destination), batch_id)
 
         return start_stream(files, self.folder, apply_batch, interval)
 
@@ -120,3 +118,16 @@ class ContinuousTransfer:
         sums = [total(c).alias(c) for c in ("files_copied", "files_failed", "bytes_copied")]
         latest = F.max("latest_report_at").alias("latest_report_at")
         self.table.upsert(so_far.unionByName(added).groupBy(PATIENT).agg(*sums, latest), batch_id)
+
+
+def _thinned(rows: DataFrame, key: str) -> DataFrame:
+    """Drop repeats of a non-null ``key`` among neighbouring rows, without shuffle or state.
+
+    A stream's own removal of repeats sends every copy to one task, even of an endless series.
+    """
+
+    def first_of_each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(np.unique(batch[key].to_numpy(), return_index=True)[1])
+
+    return rows.mapInArrow(first_of_each, rows.schema)

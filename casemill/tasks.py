@@ -14,11 +14,12 @@ def send_with_tasks(*modules: ModuleType) -> None:
         cloudpickle.register_pickle_by_value(module)
 
 
-def use_all_cores(scan: DataFrame, key: str) -> DataFrame:
-    """Spread a scan by ``key`` if it has fewer partitions than the cluster has cores.
+def use_all_cores(rows: DataFrame, key: str, scan: DataFrame | None = None) -> DataFrame:
+    """Spread rows by ``key`` if they, or the ``scan`` they come from, have too few partitions.
 
     Unpacking or copying files costs far more than their bytes suggest. A large scan already
-    has enough partitions, and its file contents are then not shuffled.
+    has a partition for every core, and its file contents are then not shuffled.
     """
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores, key) if scan.rdd.getNumPartitions() < cores else scan
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    partitions = (rows if scan is None else scan).rdd.getNumPartitions()
+    return rows.repartition(cores, key) if partitions < cores else rows

@@ -8,6 +8,7 @@ from unittest.mock import patch
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from casemill.plans.long_table import LongTable
 from casemill.queries import long_table_sql, streams_sql
@@ -16,9 +17,11 @@ from casemill.queries.reports import MANIFEST_COLUMNS
 from casemill.register import PATIENT
 from casemill.sinks.stored import StoredTable
 from casemill.sources.tables import SCHEMAS, stream_table
+from casemill.storage import materialize
 from casemill.streaming.long_table import MaintainedLongTable
 from casemill.streaming.manifest import MaintainedManifest
 from casemill.streaming.reports import ContinuousTransfer, CopyStatus, ReportArrivals
+from casemill.streaming.workbooks import WorkbookIntake
 from tests.helpers import (
     SOME_DAY,
     arrow_table,
@@ -29,6 +32,7 @@ from tests.helpers import (
     write_tables,
 )
 from tests.odd_rows import odd_tables
+from tests.xlsx_files import workbook
 
 ODD = odd_tables()
 
@@ -94,7 +98,43 @@ def test_late_rows_move_variants_and_withdraw_placeholders(spark, inputs, tmp_pa
         table.merge(late)
     table.merge(late)
     assert_same_rows(shown(), [("A", "G1", None), ("B", None, None), ("C", "G2", "note")])
-    assert pq.read_table(tmp_path / "sheet_rows" / "delta-0000000002").num_rows == 0
+    assert [f.name for f in tmp_path.glob("sheet_rows/delta-0000000002/[!.]*")] == ["_SUCCESS"]
+
+
+def test_one_late_row_costs_only_its_own_stretch(spark, inputs, tmp_path, monkeypatch):
+    """Every case has five rows, and the sheet starts with many rows that have no patient."""
+    columns, stored, opened = "blutbuch_nummer panel_oder_segregation gen", {}, []
+    cases = [(f"P{n}", ("Exom/Nephro", "Panel")[n % 2], "G") for n in range(1000)]
+    cells = [(None, "Exom/Nephro", "G")] * 500
+    cells += [row for first in cases for row in (first, *[(None, None, "H")] * 4)]
+    rows = [row | {"row_id": 10 * row["row_id"]} for row in case_rows(columns, cells)]
+    table = MaintainedLongTable(spark, str(tmp_path), inputs.class_rules)
+    table.merge(frame(spark, SCHEMAS["case_rows"], rows))
+
+    def counting(rows, label):
+        stored[label] = (kept := materialize(rows, label)).count()
+        return kept
+
+    def read_around(table, rows):
+        opened.append(parts := table.parts.of(rows))
+        return table.read(parts=parts)
+
+    def merge(row_id: int, *cells: str | None) -> tuple[int, int]:
+        table.merge(frame(spark, SCHEMAS["case_rows"], case_rows(columns, [cells], 1, row_id)))
+        return stored["refill"], stored["affected-rows"]
+
+    for module in ("filled_sheets", "long_table"):
+        monkeypatch.setattr(f"casemill.streaming.{module}.materialize", counting)
+    monkeypatch.setattr(StoredTable, "read_around", read_around)
+
+    # Eight rows lie before the next exome patient, and a seed of either kind stands above and
+    # below them. The three that now belong to NEW are rebuilt, along with the first row of P0.
+    assert merge(5035, "NEW") == (8 + 4, 4)
+    # A row inside a case of another test type concerns no patient, not even the null one.
+    assert merge(5075, None, None, "J") == (1 + 4, 0)
+    assert max(map(len, opened)) <= 2
+    moved = table.read().where(F.col(PATIENT).isin("P0", "NEW")).select(PATIENT, "gen")
+    assert_same_rows(moved, [("P0", "G"), ("P0", "H"), ("NEW", "H")])
 
 
 def test_a_large_patient_is_rebuilt_only_when_its_first_values_change(spark, inputs, tmp_path):
@@ -137,7 +177,9 @@ def sparse_sheets(count: int) -> list[dict]:
     ]
 
 
-def test_long_table_is_right_after_every_batch(spark, inputs, tmp_path):
+def test_long_table_is_right_after_every_batch(spark, inputs, tmp_path, monkeypatch):
+    """Each sheet has four blocks of a few rows, so changes run both within and across blocks."""
+    monkeypatch.setattr("casemill.streaming.filled_sheets.BLOCK_BITS", 18)
     inbox, seen = Inbox(spark, tmp_path, "case_rows"), []
     arriving = sparse_sheets(6000)
     for number, rows in enumerate([arriving[:3000], arriving[3000:5700], arriving[5700:]]):
@@ -192,6 +234,20 @@ def test_copy_status_counts_an_attempt_once_across_batches(spark, inputs, tmp_pa
     attempts = ODD["copy_attempts"] + ODD["copy_attempts"][1:60]
     run_with_a_stop(inbox, attempts, lambda: status.start(inbox.stream), "status")
     assert_matches_sql(status.table.read(), streams_sql.STREAM_COPY_STATUS, inputs.folder)
+    # One state holds the attempt ids and the other the files.
+    assert len(list(tmp_path.glob("checkpoint/state/[0-9]"))) == 2
+
+
+def test_a_stopped_intake_loses_and_doubles_no_workbook(spark, tmp_path):
+    inbox = Inbox(spark, tmp_path, "workbooks")
+    intake = WorkbookIntake(spark, str(tmp_path), {PATIENT: ["Nr"]})
+    contents = [workbook(["Nr"], ["1"]), workbook(["Nr"], ["2"], ["3"]), None, workbook(["No"])]
+    files = [(name, "cases", SOME_DAY, content) for name, content in zip("abcd", contents)]
+    run_with_a_stop(inbox, files, lambda: intake.start(inbox.stream), "rows")
+    rows = intake.store.rows.read().select("path", PATIENT)
+    assert_same_rows(rows, [("a", "1"), ("b", "2"), ("b", "3")])
+    statuses = ["loaded", "loaded", "unreadable", "no_patient_column"]
+    assert_same_rows(intake.store.receipts.read().select("path", "status"), [*zip("abcd", statuses)])
 
 
 def test_late_files_count_for_their_own_day(spark, inputs, tmp_path):
