@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from casemill.plans import lab_metrics, linkage, patient_groups, suggestions, variants
+from casemill.plans import lab_metrics, linkage, patient_groups, segregation, suggestions, variants
 from casemill.plans.long_table import LongTable
 from casemill.queries.inputs import Inputs
 from casemill.register import REPORT_DATE
@@ -56,6 +56,11 @@ def approx_turnaround_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     return lab_metrics.turnaround_quantiles(Inputs(spark, folder).sheets)
 
 
+def variant_segregation(spark: SparkSession, folder: str) -> DataFrame:
+    """For each index patient's exome variants, how many relatives were tested and carry them."""
+    return segregation.variant_segregation(Inputs(spark, folder).sheets)
+
+
 def family_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Families, found by following index patients through any number of relatives."""
     return patient_groups.family_groups(Inputs(spark, folder).sheets)

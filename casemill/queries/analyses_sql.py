@@ -2,7 +2,7 @@
 
 from casemill.queries.audits_sql import PATIENT_ROW_STEPS
 from casemill.queries.cohort_sql import COHORT_STEPS
-from casemill.queries.long_table_sql import LONG_TABLE_STEPS, as_date, stripped
+from casemill.queries.long_table_sql import ABOVE, LONG_TABLE_STEPS, as_date, expansion, stripped
 
 _VARIANT_STEPS = f"""{LONG_TABLE_STEPS},
     genes AS (SELECT * FROM all_patients WHERE gen IS NOT NULL AND blutbuch_nummer <> '')"""
@@ -117,3 +117,24 @@ PATIENT_IDENTITY_GROUPS = f"""
         FROM smallest JOIN holders USING (number) GROUP BY origin)
     SELECT number AS blutbuch_nummer, origin AS group_id, group_size, accessions
     FROM smallest JOIN sizes USING (origin)"""
+
+VARIANT_SEGREGATION = f"""
+    WITH {LONG_TABLE_STEPS},
+    numbered AS (
+        SELECT * REPLACE (last_value(blutbuch_nummer IGNORE NULLS) {ABOVE} AS blutbuch_nummer)
+        FROM typed),
+    tests AS (SELECT * FROM numbered WHERE regexp_matches(blutbuch_nummer, '[0-9]')),
+    links AS (
+        SELECT DISTINCT {stripped("index_nummer")} AS patient, tests.blutbuch_nummer AS tested
+        FROM tests JOIN case_rows USING (row_id)
+        WHERE tests.panel_oder_segregation = 'Segregation' AND patient <> tested),
+    findings AS (
+        SELECT DISTINCT panel_oder_segregation AS test, blutbuch_nummer, gen,
+            regexp_replace(cdna, ' (het|hom)$', '') AS cdna
+        FROM ({expansion("tests")}) WHERE gen IS NOT NULL AND cdna IS NOT NULL)
+    SELECT own.blutbuch_nummer, own.gen, own.cdna, count(*) AS relatives_tested,
+        count(theirs.gen) AS carriers
+    FROM findings own JOIN links ON patient = own.blutbuch_nummer
+    LEFT JOIN findings theirs ON theirs.test = 'Segregation' AND theirs.blutbuch_nummer = tested
+        AND theirs.gen = own.gen AND theirs.cdna = own.cdna
+    WHERE own.test = 'Exom/Nephro' GROUP BY ALL"""

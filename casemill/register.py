@@ -42,8 +42,9 @@ COHORT_COLUMNS = (
 
 TEXT_COLUMNS = (*COHORT_COLUMNS, "variant_explains_phenotype")
 
-# The test type of an exome.
+# The test types of an exome, and of a relative's test for an index patient's variants.
 EXOME = "Exom/Nephro"
+SEGREGATION = "Segregation"
 
 # Standard variant classes, from mildest to gravest.
 STANDARD_CLASSES = ("Risk factor", "VUS", "Likely pathogenic", "Pathogenic")
