@@ -8,21 +8,26 @@ from collections.abc import Callable, Sequence
 from dataclasses import replace
 from datetime import date, datetime
 from importlib import import_module
+from inspect import signature
 
 from pyspark.sql import DataFrame, SparkSession
 
-from casemill.errors import CasemillError
+from casemill.errors import CasemillError, ConfigError
+from casemill.functions.dates import utc_time
 from casemill.plans.cohort import INTAKE_CUTOFF, Cohort
 from casemill.plans.config import export_from_config
 from casemill.plans.reports import ReportShare
-from casemill.plans.transfer import Journal, Transfer
-from casemill.plans.workbook_inputs import read_register_workbooks
-from casemill.queries.inputs import Inputs
+from casemill.plans.transfer import Journal, Transfer, TransferLogs
+from casemill.plans.workbook_inputs import read_cohort_sheets, read_lookup_workbooks
+from casemill.queries.inputs import Inputs, Run
 from casemill.session import build_session
 from casemill.sinks.snapshots import FORMATS, Snapshot, write_snapshot
 
 log = logging.getLogger("casemill")
 
+# Enough for the whole run report of one workbook; the files hold those of all.
+FIGURES_SHOWN = 111
+
 
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one job and return the exit code."""
@@ -40,12 +45,14 @@ def main(argv: Sequence[str] | None = None) -> int:
 def _long_table(spark: SparkSession, arguments: argparse.Namespace) -> None:
     export = export_from_config(spark, arguments.config, arguments.format, arguments.run_time)
     export.table.show(10)
+    if export.run_report is not None:
+        export.run_report.orderBy(*export.run_report.columns).show(FIGURES_SHOWN, truncate=False)
 
 
 def _transfer(spark: SparkSession, arguments: argparse.Namespace) -> None:
     inputs = Inputs(spark, arguments.tables)
     if arguments.workbooks:
-        sheets = read_register_workbooks(spark, arguments.workbooks, inputs.headers("cohort"))
+        sheets = read_cohort_sheets(spark, arguments.workbooks, inputs.headers("cohort"))
     else:
         sheets = inputs.sheets
     if arguments.share:
@@ -53,10 +60,13 @@ def _transfer(spark: SparkSession, arguments: argparse.Namespace) -> None:
         listing = share.scan(spark)
     else:
         share, listing = ReportShare(), inputs.listing
+    lookups = arguments.sender_lookup, arguments.subpanel_lookup
+    if any(lookups):
+        cohort = Cohort(inputs.rules, read_lookup_workbooks(spark, *lookups))
+    else:
+        cohort = inputs.cohort
     cohort = replace(
-        inputs.cohort,
-        in_house_word=arguments.in_house_word,
-        fill_within_case=arguments.fill_within_case,
+        cohort, in_house_word=arguments.in_house_word, fill_within_case=arguments.fill_within_case
     )
     transfer = Transfer(cohort, share, arguments.cutoff)
     if arguments.resume:
@@ -64,19 +74,27 @@ def _transfer(spark: SparkSession, arguments: argparse.Namespace) -> None:
         due = transfer.resume(sheets, listing, arguments.destination, journal)
         due.groupBy("status").count().show()
     else:
-        folders = arguments.destination, arguments.log_folder
-        transfer.run(sheets, listing, *folders, arguments.run_date, arguments.overwrite_log)
+        day, per_patient = arguments.run_date or utc_time().date(), not arguments.file_log_only
+        logs = TransferLogs(arguments.log_folder, day, arguments.overwrite_log, per_patient)
+        result = transfer.run(sheets, listing, arguments.destination, logs)
+        result.per_file.groupBy("transfered").count().show()
 
 
 def _run(spark: SparkSession, arguments: argparse.Namespace) -> None:
-    result = arguments.job(spark, arguments.tables)
+    job, run = arguments.job, Run(utc_time(arguments.run_time), arguments.destination)
+    if "run" not in signature(job).parameters:
+        result = job(spark, arguments.tables)
+    elif run.folder:
+        result = job(spark, arguments.tables, run)
+    else:
+        raise ConfigError(f"{job.__name__} writes files; say where with --destination")
     if arguments.output:
-        write_snapshot(result, Snapshot(arguments.output, arguments.job.__name__, arguments.format))
+        write_snapshot(result, Snapshot(arguments.output, job.__name__, arguments.format, run.time))
     else:
         result.show()
 
 
-def _named_job(name: str) -> Callable[[SparkSession, str], DataFrame]:
+def _named_job(name: str) -> Callable[..., DataFrame]:
     module, _, function = name.partition(".")
     try:
         return getattr(import_module(f"casemill.queries.{module}"), function)
@@ -99,12 +117,15 @@ def _parser() -> argparse.ArgumentParser:
     job.add_argument("destination", help="folder to copy the reports to")
     job.add_argument("log_folder", help="folder for the transfer log")
     job.add_argument("--workbooks", help="read the sheets from these XLSX files instead")
+    job.add_argument("--sender-lookup", help="read the senders' sites from this XLSX file")
+    job.add_argument("--subpanel-lookup", help="read the sub-panel names from this XLSX file")
     job.add_argument("--share", help="list and copy from this folder instead of report_files")
     job.add_argument("--cutoff", default=INTAKE_CUTOFF, help="earliest intake that is recent")
     job.add_argument("--in-house-word", default=Cohort.in_house_word, help="marks own senders")
     job.add_argument("--fill-within-case", action="store_true", help="never fill across patients")
     job.add_argument("--run-date", type=date.fromisoformat, help="by default today in UTC")
-    job.add_argument("--overwrite-log", action="store_true", help="replace the day's log")
+    job.add_argument("--overwrite-log", action="store_true", help="replace the day's logs")
+    job.add_argument("--file-log-only", action="store_true", help="write no log per patient")
     job.add_argument(
         "--resume",
         action="store_true",
@@ -115,6 +136,8 @@ def _parser() -> argparse.ArgumentParser:
     job = jobs.add_parser("run", help="show or save the result of any job in casemill.queries")
     job.add_argument("job", type=_named_job, help="for example audits.fill_audit")
     job.add_argument("tables", help="folder of Parquet tables")
+    job.add_argument("--destination", help="folder for the copies, logs or tables that it writes")
+    job.add_argument("--run-time", type=datetime.fromisoformat, help="UTC; by default now")
     job.add_argument("--output", help="folder for a snapshot of the result")
     job.add_argument("--format", choices=FORMATS, default=FORMATS[0])
     job.set_defaults(run=_run)

@@ -11,10 +11,6 @@ from pyspark.sql import functions as F
 YEAR_FOLDER = "20[0-9][0-9]"
 KEY_TAIL = "(?s)[_| ].+"
 
-# An absolute path without empty or dotted steps, short enough to leave room for a suffix.
-PLAIN_PATH = r"^(/[^./\x00][^/\x00]*)+\z"
-MAX_PLAIN_PATH_BYTES = 200
-
 
 def in_year_folder(path: Column, root: str) -> Column:
     """Whether a path lies in a year folder directly below ``root``."""
@@ -53,7 +49,10 @@ def file_name(path: Column | str) -> Column:
     return F.substring_index(path, "/", -1)
 
 
-def safe_path(path: Column) -> Column:
-    """The path itself if it can be recreated below another folder, and otherwise its digest."""
-    plain = path.rlike(PLAIN_PATH) & (F.octet_length(path) <= MAX_PLAIN_PATH_BYTES)
-    return F.when(plain, path).otherwise(F.sha2(path, 256))
+def flat_name(path: Column) -> Column:
+    """A name for any path that every file system accepts and that no other path shares.
+
+    It starts with a readable hint at the file's name and ends in the path's SHA-256 digest.
+    """
+    hint = F.regexp_replace(F.left(file_name(path), F.lit(48)), "[^A-Za-z0-9]+", "-")
+    return F.concat_ws("-", hint, F.sha2(path, 256))

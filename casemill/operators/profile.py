@@ -1,6 +1,7 @@
 """Counts that describe a table: values per column, rows per key and rows per stage.
 
 Exact distinct counts group by the value first, so a frequent value is combined in the map tasks.
+Where a function takes ``by``, it counts each group of those columns on its own.
 """
 
 from __future__ import annotations
@@ -82,7 +83,9 @@ def rows_per_key(rows: DataFrame, key: str, by: Sequence[str] = ()) -> DataFrame
     return rows.dropna(subset=[key]).groupBy(*by, key).count()
 
 
-def key_multiplicity(rows: DataFrame, key: str, stage: str, stages: Sequence[str]) -> DataFrame:
+def key_multiplicity(
+    rows: DataFrame, key: str, stage: str, stages: Sequence[str], by: Sequence[str] = ()
+) -> DataFrame:
     """Per stage: its ``keys``, their ``mean_rows`` and ``max_rows``, and ``keys_with_several``."""
 
     def measures(label: str) -> dict[str, Column]:
@@ -94,14 +97,16 @@ def key_multiplicity(rows: DataFrame, key: str, stage: str, stages: Sequence[str
             "keys_with_several": F.count_if(count > 1),
         }
 
-    return measure_each(rows_per_key(rows, key, [stage]), stages, stage, measures)
+    return measure_each(rows_per_key(rows, key, [*by, stage]), stages, stage, measures, by)
 
 
-def key_coverage(rows: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
+def key_coverage(
+    rows: DataFrame, key: str, columns: Sequence[str], by: Sequence[str] = ()
+) -> DataFrame:
     """Per column: all non-null ``keys``, the ``keys_with_value`` and ``percent_covered``."""
     covered = (
         rows.dropna(subset=[key])
-        .groupBy(key)
+        .groupBy(*by, key)
         .agg(*[F.bool_or(F.isnotnull(column)).alias(column) for column in columns])
     )
 
@@ -113,7 +118,7 @@ def key_coverage(rows: DataFrame, key: str, columns: Sequence[str]) -> DataFrame
             "percent_covered": F.try_divide(with_value * 100.0, keys),
         }
 
-    return measure_each(covered, columns, "column_name", measures)
+    return measure_each(covered, columns, "column_name", measures, by)
 
 
 def blank_flag(column: str) -> str:
@@ -126,7 +131,7 @@ def mark_blanks(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     return rows.withColumns({blank_flag(column): F.isnull(column) for column in columns})
 
 
-def fill_counts(filled: DataFrame, columns: Sequence[str]) -> DataFrame:
+def fill_counts(filled: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
     """Per column, its nulls before and after a fill of rows that went through ``mark_blanks``."""
 
     def measures(column: str) -> dict[str, Column]:
@@ -139,14 +144,14 @@ def fill_counts(filled: DataFrame, columns: Sequence[str]) -> DataFrame:
             "rows_populated": populated,
         }
 
-    return measure_each(filled, columns, "column_name", measures)
+    return measure_each(filled, columns, "column_name", measures, by)
 
 
-def stage_counts(stages: Mapping[str, DataFrame], key: str) -> DataFrame:
+def stage_counts(stages: Mapping[str, DataFrame], key: str, by: Sequence[str] = ()) -> DataFrame:
     """Per stage of a job: ``row_count``, ``row_change`` since the stage before, and ``keys``."""
     names = list(stages)
-    tagged = [rows.select(F.lit(no).alias("_no"), key) for no, rows in enumerate(stages.values())]
-    per_key = reduce(DataFrame.unionByName, tagged).groupBy("_no", key).count()
+    tagged = [stages[s].select(*by, F.lit(no).alias("_no"), key) for no, s in enumerate(names)]
+    per_key = reduce(DataFrame.unionByName, tagged).groupBy(*by, "_no", key).count()
     in_stage = [F.col("_no") == no for no in range(len(names))]
     row_counts = [total(F.when(here, F.col("count"))) for here in in_stage]
 
@@ -159,5 +164,5 @@ def stage_counts(stages: Mapping[str, DataFrame], key: str) -> DataFrame:
             "keys": F.count_if(in_stage[no] & F.isnotnull(key)),
         }
 
-    counted = measure_each(per_key, names, "stage", measures)
-    return counted.select("stage_no", "stage", "row_count", "row_change", "keys")
+    counted = measure_each(per_key, names, "stage", measures, by)
+    return counted.select(*by, "stage_no", "stage", "row_count", "row_change", "keys")

@@ -15,13 +15,17 @@ from casemill.storage import materialize
 MAX_GATHERED_ROWS = 2_000
 
 
-def concat_all(column: str, order: str, separator: str) -> Column:
-    """Aggregate: all values in ascending ``order``, repeats included, as one text.
+def concat_all(
+    rows: DataFrame, keys: Sequence[str], columns: Sequence[str], separator: str
+) -> DataFrame:
+    """Per group, all values of each text column, repeats included, joined into one text.
 
-    The text grows with its group. Lists made with the same unique ``order`` stay aligned.
+    The texts are aligned and follow the order of the first column. They are cut from a single
+    sorted list, which is as large as they are together and so grows with its group.
     """
-    entry = F.struct(F.col(order).alias("place"), F.col(column).alias("value"))
-    return F.array_join(F.sort_array(F.collect_list(entry))["value"], separator)
+    listed = rows.groupBy(*keys).agg(F.collect_list(F.struct(*columns)).alias("_rows"))
+    texts = [F.array_join(f"_rows.{column}", separator).alias(column) for column in columns]
+    return listed.withColumn("_rows", F.sort_array("_rows")).select(*keys, *texts)
 
 
 def summarize_cases(

@@ -8,7 +8,7 @@ from __future__ import annotations
 import json
 import logging
 import re
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import datetime
 from typing import Any
 
@@ -21,7 +21,8 @@ from casemill.operators.recode import ClassRules, fallback_table, synonym_table
 from casemill.plans.export import Export, export_long_table
 from casemill.plans.long_table import LongTable
 from casemill.plans.rules import CLASS_EVIDENCE
-from casemill.plans.workbook_inputs import read_allow_workbooks, read_register_workbooks
+from casemill.plans.workbook_inputs import as_register, choices_in_use, read_required_workbooks
+from casemill.plans.workbook_runs import WorkbookRuns
 from casemill.register import LONG_TABLE_COLUMNS, PATIENT, POSITION, SHEET, VARIANT_COLUMNS
 from casemill.sinks.snapshots import Snapshot
 from casemill.sources.tables import read_table
@@ -44,6 +45,15 @@ COLUMN_ALIASES = {"af_nummer_medat": "af_nummer"}
 # The conditions that a fallback rule may state.
 _CONDITION = re.compile(f"missing_klassifizierung_and_({'|'.join(CLASS_EVIDENCE)})_(equals|in)")
 
+# Everything that the section "file_paths" may hold.
+_PATH_KEYS = (
+    "input_excel_file",
+    "input_table",
+    "allow_list",
+    "output_directory",
+    "output_filename_prefix",
+)
+
 _REQUIRED = object()
 
 
@@ -91,7 +101,7 @@ def parse_config(document: dict) -> LongTableConfig:
     variant_columns = _texts(document, "genetic_columns", list(VARIANT_COLUMNS))
     return LongTableConfig(
         sheets=_entry(paths, "input_table", str, None) or _entry(paths, "input_excel_file", str),
-        allow_list=_entry(paths, "allow_list", str, None),
+        allow_list=_allow_list(paths),
         output_folder=_entry(paths, "output_directory", str),
         output_prefix=_entry(paths, "output_filename_prefix", str),
         header_choices={c: [h, *_texts(alternatives, h, [])] for h, c in columns.items()},
@@ -112,28 +122,34 @@ def parse_config(document: dict) -> LongTableConfig:
 def export_from_config(
     spark: SparkSession, path: str, output_format: str = "xlsx", run_time: datetime | None = None
 ) -> Export:
-    """Export the long table with the inputs, rules and output folder of a configuration file."""
-    config = load_config(spark, path)
-    run_time = utc_time(run_time)
+    """Export the long table with the inputs, rules and output folder of a configuration file.
+
+    For XLSX input a run report is written beside it, with the figures of each workbook alone.
+    """
+    config, run_time = load_config(spark, path), utc_time(run_time)
+    choices, rules, settings = config.header_choices, config.class_rules(spark), config.settings
+    allow_list = None if config.allow_list is None else _read_allow_list(spark, config.allow_list)
     snapshot = Snapshot(config.output_folder, config.output_prefix, output_format, run_time)
-    return export_long_table(
-        _read_sheets(spark, config),
-        config.class_rules(spark),
-        None if config.allow_list is None else _read_allow_list(spark, config.allow_list),
-        snapshot,
-        config.settings,
-        config.output_headers,
-        config.in_order,
-    )
+
+    def export(sheets: DataFrame) -> Export:
+        return export_long_table(
+            sheets, rules, allow_list, snapshot, settings, config.output_headers, config.in_order
+        )
+
+    if not _is_workbook(config.sheets):
+        return export(_read_sheet_table(spark, config))
+    workbooks = read_required_workbooks(spark, config.sheets, choices.get(PATIENT, []))
+    exported = export(as_register(workbooks, choices_in_use(workbooks, choices)))
+    report = replace(snapshot, prefix=f"{snapshot.prefix}_run_report", format="csv")
+    runs = WorkbookRuns.of(workbooks, choices, rules, settings)
+    return replace(exported, run_report=runs.write_report(allow_list, report))
 
 
 def _is_workbook(location: str) -> bool:
     return location.lower().endswith((".xlsx", ".xlsm"))
 
 
-def _read_sheets(spark: SparkSession, config: LongTableConfig) -> DataFrame:
-    if _is_workbook(config.sheets):
-        return read_register_workbooks(spark, config.sheets, config.header_choices)
+def _read_sheet_table(spark: SparkSession, config: LongTableConfig) -> DataFrame:
     choices = {SHEET: [], POSITION: [], **config.header_choices}
     table = read_table(spark, config.sheets)
     return resolve_columns(table, {name: [*headers, name] for name, headers in choices.items()})
@@ -141,10 +157,20 @@ def _read_sheets(spark: SparkSession, config: LongTableConfig) -> DataFrame:
 
 def _read_allow_list(spark: SparkSession, location: str) -> DataFrame:
     if _is_workbook(location):
-        return read_allow_workbooks(spark, location, ALLOW_LIST_HEADERS)
+        workbooks = read_required_workbooks(spark, location, ALLOW_LIST_HEADERS)
+        return workbooks.rows({PATIENT: ALLOW_LIST_HEADERS})
     return resolve_columns(read_table(spark, location), {PATIENT: [PATIENT, *ALLOW_LIST_HEADERS]})
 
 
+def _allow_list(paths: dict) -> str | None:
+    """Exporting everyone has to be asked for, so that no slip of the pen can bring it about."""
+    if unknown := [key for key in paths if key not in _PATH_KEYS]:
+        raise ConfigError(f"'file_paths' has the unknown keys {unknown}; known are {_PATH_KEYS}")
+    if "allow_list" not in paths:
+        raise ConfigError("'allow_list' is missing; set it to null to export every patient")
+    return None if paths["allow_list"] is None else _entry(paths, "allow_list", str)
+
+
 def _column(name: str) -> str:
     return COLUMN_ALIASES.get(name.lower(), name.lower())
 

@@ -22,12 +22,16 @@ NO_ALLOW_LIST = "No allow list was applied: the table holds every patient"
 
 @dataclass(frozen=True)
 class Export:
-    """A finished export: the ``table``, the snapshot's ``path`` and the figures of the run."""
+    """A finished export: the ``table``, the snapshot's ``path`` and the figures of the run.
+
+    An export from workbooks also has the ``run_report`` on each of them.
+    """
 
     table: DataFrame
     path: str
     rows_per_stage: dict[str, int]
     patients: int
+    run_report: DataFrame | None = None
 
 
 def export_long_table(
@@ -43,7 +47,8 @@ def export_long_table(
 
     Exporting everyone has to be asked for by passing ``None`` as the allow list. ``headers``
     renames columns in the files, and ``in_order`` sorts them into the rows' natural order, at the
-    cost of one more shuffle. The stages are counted as the rows pass, without extra scans.
+    cost of one more shuffle. The stages are counted as the rows pass. Only the input is counted
+    apart, as a counter there would keep the filter on long sheets from reaching the scan.
     """
     snapshot.check_free(sheets.sparkSession)
     if allow_list is None:
@@ -62,7 +67,7 @@ def export_long_table(
     path = write_snapshot(table.withColumnsRenamed(headers or {}), snapshot)
     exported, patients = table.agg(F.count("*"), F.count_distinct(PATIENT)).first()
     # Spark discards the counters of a plan that turns out empty, so then the stages are recounted.
-    rows_per_stage = {
+    rows_per_stage = {"input": sheets.count()} | {
         stage: counter.get["rows"] if exported else rows.count()
         for stage, (rows, counter) in stages.items()
     }

@@ -107,7 +107,7 @@ class LongTable:
         on_stage: StageHook = lambda name, rows: rows,
     ) -> DataFrame:
         """All stages but the removal of repeats, with each row's origin still attached."""
-        exome = on_stage("exome", self.select_exome(on_stage("input", self.clean(sheets))))
+        exome = on_stage("exome", self.exome_rows(sheets))
         kept = on_stage("kept", self.keep_variants(exome, allow_list))
         return on_stage("expanded", self.expand(self.standardize(kept, rules)))
 

@@ -25,11 +25,16 @@ def around_recoding(
 ) -> DataFrame:
     """The distinct, unexpanded long-table rows of each ``stage``: before and after classing."""
     classed = settings.standardize(settings.keep_variants(settings.exome_rows(sheets)), rules)
+    return both_recode_stages(classed, [*settings.columns, "is_placeholder"])
+
+
+def both_recode_stages(classed: DataFrame, columns: list[str]) -> DataFrame:
+    """The distinct ``columns`` per ``stage``: with the class as written, and as standardised."""
     shown = F.when(F.col("stage") == AFTER_RECODE, F.col(CLASS)).otherwise(F.col("written_class"))
     return (
         classed.withColumn("stage", F.explode(F.lit(list(RECODE_STAGES))))
         .withColumn(CLASS, shown)
-        .select("stage", *settings.columns, "is_placeholder")
+        .select("stage", *columns)
         .distinct()
     )
 

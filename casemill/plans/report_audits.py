@@ -7,13 +7,16 @@ from pyspark.sql import functions as F
 
 from casemill.functions.dates import parse_date
 from casemill.functions.labels import TICKS
-from casemill.functions.paths import file_name
+from casemill.functions.paths import below_root, file_name
 from casemill.functions.text import strip_text
 from casemill.operators.fill import fill_down
+from casemill.operators.groups import join_salted
+from casemill.operators.joins import probably_matching
 from casemill.operators.profile import total
 from casemill.plans.cohort import SELECTION_COLUMNS
 from casemill.plans.transfer import Transfer
 from casemill.register import PATIENT
+from casemill.storage import materialize
 
 
 def counts_by_year(transfer: Transfer, sheets: DataFrame, listing: DataFrame) -> DataFrame:
@@ -127,3 +130,50 @@ def misjudged_by_cutoff(transfer: Transfer, sheets: DataFrame, listing: DataFram
         .join(reports, PATIENT, "left")
         .fillna({"reports": 0})
     )
+
+
+def verify_study_folder(
+    transfer: Transfer, sheets: DataFrame, listing: DataFrame, study_files: DataFrame
+) -> DataFrame:
+    """The ``status`` of every ``path`` that is due in the study folder or found there.
+
+    ``listing`` has each source's ``file_content``, and ``study_files`` each copy's ``size_bytes``
+    and ``sha256``. A due file is ``missing``, ``changed``, ``unverified`` if either side can't be
+    read, or ``ok``. Any other file is ``stray`` if it is no report, ``not_on_share`` if its
+    patient is recent, and else ``outside_cohort``. Only digests are shuffled, never contents.
+    """
+    share = transfer.share
+    recent = materialize(transfer.cohort.patients(sheets, transfer.cutoff), "recent-patients")
+    content = F.col("file_content")
+    sources = probably_matching(share.catalog(listing), recent, PATIENT).select(
+        "path",
+        F.struct(F.octet_length(content).alias("size"), F.sha2(content, 256).alias("digest")),
+    )
+    copies = study_files.select(
+        F.concat(F.lit(f"{share.root.rstrip('/')}/"), "path"),
+        F.struct(F.col("size_bytes").alias("size"), F.lower("sha256").alias("digest")),
+    )
+    files = sources.toDF("path", "source").join(copies.toDF("path", "copy"), "path", "full")
+    files = materialize(files.withColumn(PATIENT, share.patient()), "study-files")
+
+    source, copy, is_recent = F.col("source"), F.col("copy"), F.isnotnull("latest_eingang")
+    is_due = is_recent & F.isnotnull(source)
+    due_status = (
+        F.when(F.isnull(copy), "missing")
+        .when(F.isnull(source.digest), "unverified")
+        .when((copy.size != source.size) | (copy.digest != source.digest), "changed")
+        .when(F.isnull(copy.digest), "unverified")
+        .otherwise("ok")
+    )
+    status = (
+        F.when(is_due, due_status)
+        .when(F.isnull(PATIENT), "stray")
+        .when(is_recent, "not_on_share")
+        .otherwise("outside_cohort")
+    )
+    return (
+        join_salted(files, recent, PATIENT, "path", "left")
+        .where(is_due | F.isnotnull(copy))
+        .select(below_root(F.col("path"), share.root), PATIENT, status)
+        .toDF("path", PATIENT, "status")
+    )

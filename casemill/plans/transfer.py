@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import posixpath
 import uuid
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from datetime import date, datetime, time
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,16 +12,41 @@ from pyspark.sql import functions as F
 
 from casemill.functions.dates import STAMP_TO_DAY, utc_time
 from casemill.functions.text import bool_text
-from casemill.operators.groups import join_salted
+from casemill.operators.groups import join_salted, with_group_values
+from casemill.operators.profile import total
 from casemill.operators.summarize import concat_all
-from casemill.plans.cohort import INTAKE_CUTOFF, Cohort
+from casemill.plans.cohort import CASE_KEYS, INTAKE_CUTOFF, Cohort
 from casemill.plans.reports import ReportShare
 from casemill.register import PATIENT
 from casemill.sinks.snapshots import Snapshot, report_findings, write_snapshot
 from casemill.sources.tables import SCHEMAS, empty_table, read_table
-from casemill.storage import Location, materialize, publishing
+from casemill.storage import Location, materialize
 
-LOG_PREFIX = "transfer_log"
+PER_FILE_PREFIX = "transfer_log_per_file"
+PER_PATIENT_PREFIX = "transfer_log"
+
+
+@dataclass(frozen=True)
+class TransferLogs:
+    """Where a day's logs go. The log ``per_patient``, whose cells have no size limit, is optional."""
+
+    folder: str
+    run_date: date = field(default_factory=lambda: utc_time().date())
+    overwrite: bool = False
+    per_patient: bool = True
+
+    def snapshot(self, prefix: str) -> Snapshot:
+        day = datetime.combine(self.run_date, time())
+        return Snapshot(self.folder, prefix, "csv", day, self.overwrite, STAMP_TO_DAY)
+
+
+@dataclass(frozen=True)
+class TransferResult:
+    """The outcome of every copy with its size and digest, and the logs that were written."""
+
+    copies: DataFrame
+    per_file: DataFrame
+    per_patient: DataFrame | None
 
 
 @dataclass(frozen=True)
@@ -49,27 +74,38 @@ class Transfer:
         return join_salted(self.reports(listing), patients, PATIENT, spread_by="path")
 
     def run(
-        self,
-        sheets: DataFrame,
-        listing: DataFrame,
-        destination: str,
-        log_folder: str,
-        run_date: date | None = None,
-        overwrite_log: bool = False,
-    ) -> DataFrame:
-        """Copy the due reports, write the day's log as CSV and return it.
+        self, sheets: DataFrame, listing: DataFrame, destination: str, logs: TransferLogs
+    ) -> TransferResult:
+        """Copy the due reports and write the day's logs as CSV.
 
-        A failed copy shows as ``False`` in the log, and a warning gives its reason.
+        A failed copy is logged and warned of. The log per file is written first, so the record is
+        complete even if some patient has too many files for one cell of the log per patient.
         """
-        run_time = datetime.combine(run_date, time()) if run_date else utc_time()
-        snapshot = Snapshot(log_folder, LOG_PREFIX, "csv", run_time, overwrite_log, STAMP_TO_DAY)
-        snapshot.check_free(sheets.sparkSession)
+        file_log, patient_log = logs.snapshot(PER_FILE_PREFIX), logs.snapshot(PER_PATIENT_PREFIX)
+        file_log.check_free(sheets.sparkSession)
         due = self.manifest(sheets, listing).select("path", PATIENT)
         copies = self.share.copy_wanted(due, listing, destination)
+        per_file, per_patient = log_per_file(copies, file_log.stamp), None
+        write_snapshot(per_file.orderBy(PATIENT, "path"), file_log, null_text="NULL")
         report_findings(copies.where("NOT copied").select("path", "error_text"), "Failed copies")
-        log = materialize(transfer_log(copies, snapshot.stamp), "transfer-log")
-        write_snapshot(log.orderBy(PATIENT), snapshot, null_text="NULL")
-        return log
+        if logs.per_patient:
+            per_patient = materialize(log_per_patient(copies, patient_log.stamp), "transfer-log")
+            write_snapshot(per_patient.orderBy(PATIENT), patient_log, null_text="NULL")
+        return TransferResult(copies, per_file, per_patient)
+
+    def case_outcomes(self, sheets: DataFrame, copies: DataFrame) -> DataFrame:
+        """Each cohort case, whether its patient ``is_recent``, and what was copied for them."""
+        shown = ["eingang", "standort", "sub_panel"]
+        is_recent = F.bool_or(F.col("eingang") >= self.cutoff).eqNullSafe(True)
+        copied = copies.groupBy(PATIENT).agg(
+            F.count_if("copied").alias("reports_copied"), total("bytes_written").alias("bytes_copied")
+        )
+        cases = self.cohort.cases(sheets, shown)
+        return (
+            with_group_values(cases, [PATIENT], {"is_recent": is_recent}, CASE_KEYS[0], copied, "left")
+            .select(*CASE_KEYS, *shown, "is_recent", "reports_copied", "bytes_copied")
+            .fillna(0)
+        )
 
     def resume(
         self,
@@ -84,7 +120,8 @@ class Transfer:
 
         A report is done if ``journal`` or ``earlier_attempts`` has a success that is no older
         than its last change. Returns each due report with its number of ``earlier_attempts`` and
-        a ``status``: ``skipped``, ``copied`` or ``failed``. New attempts are added to ``journal``.
+        a ``status``: ``skipped``, ``copied`` or ``failed``. The copying tasks add their attempts
+        to ``journal`` as they go, so a stop loses at most the last few of each task.
         """
         attempts = journal.read()
         if earlier_attempts is not None:
@@ -101,8 +138,8 @@ class Transfer:
             .fillna({"earlier_attempts": 0}),
             "due",
         )
-        copies = self.share.copy_wanted(due.where("NOT done"), listing, destination)
-        journal.record(copies, utc_time(run_time))
+        outstanding, receipts = journal.open_run(due.where("NOT done"), utc_time(run_time))
+        copies = self.share.copy_wanted(outstanding, listing, destination, receipts)
 
         shown = ["path", PATIENT, "earlier_attempts"]
         outcome = F.when(F.col("copied"), "copied").otherwise("failed")
@@ -110,17 +147,18 @@ class Transfer:
         return skipped.unionByName(copies.select(*shown, outcome.alias("status")))
 
 
-def transfer_log(copies: DataFrame, run_date: str) -> DataFrame:
+def log_per_file(copies: DataFrame, run_date: str) -> DataFrame:
+    """One row per due file: where it belongs, whether it was copied, and why not."""
+    transfered = F.col("copied").alias("transfered")
+    logged = copies.select("path", PATIENT, "target", transfered, "error_text")
+    return logged.withColumn("date_tranfered", F.lit(run_date))
+
+
+def log_per_patient(copies: DataFrame, run_date: str) -> DataFrame:
     """One row per patient: the paths in ascending order and, aligned, whether each was copied."""
-    return (
-        copies.withColumn("_copied", bool_text(F.col("copied")))
-        .groupBy(PATIENT)
-        .agg(
-            concat_all("path", "path", "; ").alias("value"),
-            concat_all("_copied", "path", "; ").alias("transfered"),
-        )
-        .withColumn("date_tranfered", F.lit(run_date))
-    )
+    texts = copies.withColumns({"value": F.col("path"), "transfered": bool_text(F.col("copied"))})
+    logged = concat_all(texts, [PATIENT], ["value", "transfered"], "; ")
+    return logged.withColumn("date_tranfered", F.lit(run_date))
 
 
 @dataclass(frozen=True)
@@ -131,21 +169,22 @@ class Journal:
     path: str
 
     def read(self) -> DataFrame:
+        """All attempts so far. A task that was run twice may have listed some twice."""
         runs, schema = posixpath.join(self.path, "run-*"), SCHEMAS["copy_attempts"]
         if not Location(self.spark, runs).has_matches():
             return empty_table(self.spark, schema)
-        return read_table(self.spark, runs, schema)
+        receipts = read_table(self.spark, runs, f"{schema}, copied boolean")
+        return receipts.withColumn("succeeded", F.coalesce("succeeded", "copied")).drop("copied")
+
+    def open_run(self, files: DataFrame, run_time: datetime) -> tuple[DataFrame, str]:
+        """Give each file the id and time of its attempt, and name the folder for the receipts.
 
-    def record(self, copies: DataFrame, run_time: datetime) -> None:
-        """Add an attempt per copy, dated no earlier than its file even if the clocks disagree."""
+        An attempt is dated no earlier than its file, even if the clocks disagree.
+        """
         run = f"run-{uuid.uuid4().hex}"
         started = F.lit(run_time.isoformat()).cast("timestamp_ntz")
-        attempts = copies.select(
-            F.xxhash64(F.lit(run), "path").alias("attempt_id"),
-            "path",
-            F.greatest(started, "modified_at").alias("attempted_at"),
-            F.col("copied").alias("succeeded"),
-            "error_text",
-        )
-        with publishing(self.spark, posixpath.join(self.path, run)) as staging:
-            attempts.write.parquet(staging)
+        attempt = {
+            "attempt_id": F.xxhash64(F.lit(run), "path"),
+            "attempted_at": F.greatest(started, "modified_at"),
+        }
+        return files.withColumns(attempt), posixpath.join(self.path, run)

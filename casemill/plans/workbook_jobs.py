@@ -6,37 +6,31 @@ They take unpacked ``Workbooks`` whose fact ``kind`` is ``cases``, ``allow``, ``
 
 from __future__ import annotations
 
-import logging
 import posixpath
-from dataclasses import replace
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from casemill.functions.paths import safe_path
 from casemill.operators.columns import HeaderChoices
 from casemill.operators.joins import matching
-from casemill.operators.recode import ClassRules
-from casemill.plans.cohort import Cohort
-from casemill.plans.export import NO_ALLOW_LIST
-from casemill.plans.long_table import LongTable
+from casemill.plans.cohort import INTAKE_CUTOFF, Cohort
+from casemill.plans.reports import ReportShare
 from casemill.plans.rules import Rules
 from casemill.plans.sheets import WORKBOOK_ORDER
+from casemill.plans.transfer import Transfer, TransferLogs
 from casemill.plans.workbook_inputs import (
-    SENDER_HEADERS,
-    SUBPANEL_HEADERS,
     accept_case_workbooks,
+    complete_workbooks,
     latest_lookups,
+    read_cohort_sheets,
+    read_lookup_workbooks,
     rejection,
 )
-from casemill.register import CLASS, COHORT_COLUMNS, LONG_TABLE_COLUMNS, PATIENT, TEST_TYPE
-from casemill.sinks.snapshots import Snapshot, report_findings
+from casemill.register import COHORT_COLUMNS, LONG_TABLE_COLUMNS, PATIENT
 from casemill.sinks.stored import StoredTable
-from casemill.sinks.workbooks import write_named_workbooks
-from casemill.sources.workbooks import Workbooks, columns_found, columns_missing
-from casemill.storage import materialize, publishing
-
-log = logging.getLogger(__name__)
+from casemill.sources.workbooks import Workbooks
+from casemill.storage import materialize
 
 
 def of_kind(*kinds: str) -> Column:
@@ -86,59 +80,6 @@ class CaseWorkbookStore:
         return receipts.where(F.col("status") != "loaded").select("path", "status", "error")
 
 
-def export_each_workbook(
-    cases: Workbooks,
-    choices: HeaderChoices,
-    rules: ClassRules,
-    allow_list: DataFrame | None,
-    snapshot: Snapshot,
-    settings: LongTable = LongTable(),
-) -> DataFrame:
-    """Build a long table from each case workbook alone, write each as XLSX, and return them all.
-
-    Below the snapshot a file has its workbook's path plus the run's stamp, and only the columns
-    that the workbook has. All workbooks go through one plan, partitioned by path.
-    """
-    spark = cases.pages.sparkSession
-    snapshot.check_free(spark)
-    if allow_list is None:
-        log.warning(NO_ALLOW_LIST)
-    settings = replace(settings, order=WORKBOOK_ORDER, per_sheet=True)
-    columns = {column: choices.get(column, []) for column in settings.columns}
-    accepted = accept_case_workbooks(cases, choices).with_facts({"found": columns_found(columns)})
-    sheets = accepted.rows(columns, facts=["found"])
-    tables = materialize(_long_table_per_layout(sheets, rules, allow_list, settings), "long-tables")
-
-    by_name = F.map_from_arrays(F.lit(settings.columns), F.array(*settings.columns))
-    cells = F.transform("found", lambda column: F.col("_by_name")[column])
-    filled = tables.withColumn("_by_name", by_name).withColumn("cells", cells)
-    headers_only = accepted.facts().select("path", "found")
-    name = F.concat(safe_path(F.col("path")), F.lit(f".{snapshot.prefix}.{snapshot.stamp}"))
-    files = filled.unionByName(headers_only, allowMissingColumns=True).withColumns(
-        {"name": name, "headers": F.col("found")}
-    )
-    with publishing(spark, snapshot.path, snapshot.overwrite) as staging:
-        write_named_workbooks(files, staging, order="place")
-    log.info("Wrote %s", snapshot.path)
-    return tables.drop("found", "place")
-
-
-def _long_table_per_layout(
-    sheets: DataFrame, rules: ClassRules, allow_list: DataFrame | None, settings: LongTable
-) -> DataFrame:
-    """The long table's stages, each neutral for workbooks whose ``found`` lacks its columns."""
-    has = {column: F.array_contains("found", column) for column in (TEST_TYPE, CLASS)}
-    has_variants = F.arrays_overlap("found", F.lit(list(settings.variant_columns)))
-    test_type = F.when(has[TEST_TYPE], F.col(TEST_TYPE)).otherwise(settings.test_type)
-
-    cleaned = settings.clean(sheets, keep=("found",)).withColumn(TEST_TYPE, test_type)
-    kept = settings.keep_variants(settings.select_exome(cleaned), allow_list, ~has_variants)
-    classed = settings.standardize(kept, rules).withColumns(
-        {column: F.when(present, F.col(column)) for column, present in has.items()}
-    )
-    return settings.distinct(settings.expand(classed), keep=("found",), with_place=True)
-
-
 def cohort_from_workbooks(
     workbooks: Workbooks, choices: HeaderChoices, rules: Rules
 ) -> tuple[Cohort, DataFrame]:
@@ -146,20 +87,40 @@ def cohort_from_workbooks(
 
     Each workbook is one sheet. Those that are unreadable or lack a required header are reported.
     """
-    missing = (
-        F.when(of_kind("cases"), columns_missing(choices))
-        .when(of_kind("senders"), columns_missing(SENDER_HEADERS))
-        .when(of_kind("subpanels"), columns_missing(SUBPANEL_HEADERS))
-    )
-    checked = workbooks.with_facts({"missing": missing})
-    complete = F.isnull("error") & (F.array_size("missing") == 0)
-    reason = F.coalesce("error", F.concat(F.lit("no header for "), F.array_join("missing", ", ")))
-    unusable = checked.facts().where(~complete).select("path", reason.alias("reason"))
-    report_findings(unusable, "Skipped workbooks")
-
     lookups = latest_lookups(
         workbooks.where(of_kind("senders")), workbooks.where(of_kind("subpanels"))
     )
-    columns = {column: choices.get(column, []) for column in COHORT_COLUMNS}
-    sheets = checked.where(of_kind("cases") & complete).rows(columns)
+    complete = complete_workbooks(workbooks.where(of_kind("cases")), choices, "case workbooks")
+    sheets = complete.rows({column: choices.get(column, []) for column in COHORT_COLUMNS})
     return Cohort(rules, lookups, order=WORKBOOK_ORDER), sheets
+
+
+@dataclass(frozen=True)
+class TransferFiles:
+    """Where a transfer's inputs lie: XLSX ``cases``, the report ``share`` and two XLSX lookups."""
+
+    cases: str
+    share: str
+    senders: str | None = None
+    subpanels: str | None = None
+
+
+def transfer_from_files(
+    files: TransferFiles,
+    choices: HeaderChoices,
+    rules: Rules,
+    destination: str,
+    logs: TransferLogs,
+    cutoff: str = INTAKE_CUTOFF,
+) -> DataFrame:
+    """Run the transfer from files on disk, and return what it did for each cohort case.
+
+    Missing case sheets stop the job. A missing lookup or share gives a warning.
+    """
+    spark = rules.recode_rules.sparkSession
+    sheets = materialize(read_cohort_sheets(spark, files.cases, choices), "sheets")
+    cohort = Cohort(rules, read_lookup_workbooks(spark, files.senders, files.subpanels))
+    share = ReportShare(root=files.share, location=files.share)
+    transfer = Transfer(cohort, share, cutoff)
+    result = transfer.run(sheets, share.scan(spark), destination, logs)
+    return transfer.case_outcomes(sheets, result.copies)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from casemill.plans.cohort import Cohort, fill_cohort_columns
 from casemill.plans.rules import Lookups
-from casemill.queries.inputs import Inputs, fresh_snapshot
+from casemill.queries.inputs import Inputs, Run
 from casemill.register import CLASS, PATIENT, POSITION, TEST_TYPE
 from casemill.storage import fresh_folder
 
@@ -67,7 +67,7 @@ def cohort_summary_missing_lookups(spark: SparkSession, folder: str) -> DataFram
     return Cohort(inputs.rules, Lookups.read(spark, *nowhere)).summary(inputs.sheets)
 
 
-def cohort_sorted_export(spark: SparkSession, folder: str) -> DataFrame:
+def cohort_sorted_export(spark: SparkSession, folder: str, run: Run = Run()) -> DataFrame:
     """The summary numbered by sex and patient, also written as CSV files in that order."""
     inputs = Inputs(spark, folder)
-    return inputs.cohort.export_sorted(inputs.sheets, fresh_snapshot(spark, "cohort", "csv"))
+    return inputs.cohort.export_sorted(inputs.sheets, run.snapshot(spark, "cohort", "csv"))

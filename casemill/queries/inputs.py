@@ -1,4 +1,4 @@
-"""The inputs of all jobs, found by name in one folder of Parquet tables."""
+"""The inputs of all jobs, found by name in one folder of Parquet tables, and where they write."""
 
 from __future__ import annotations
 
@@ -21,7 +21,7 @@ from casemill.sources.tables import SCHEMAS, read_curated, read_table, stream_ta
 from casemill.sources.workbooks import Workbooks, header_choices, scan_workbooks
 from casemill.storage import fresh_folder
 
-# The ready-made jobs stamp their outputs with one fixed UTC time, so that their results repeat.
+# The UTC time of a trial run, which is fixed so that its results repeat.
 RUN_TIME = datetime(2026, 1, 15, 6, 30)
 
 
@@ -87,6 +87,19 @@ class Inputs:
         return header_choices(self.table("header_rules"))
 
 
-def fresh_snapshot(spark: SparkSession, prefix: str, output_format: str) -> Snapshot:
-    """A snapshot at ``RUN_TIME`` in a fresh folder."""
-    return Snapshot(fresh_folder(spark, "output"), prefix, output_format, RUN_TIME)
+@dataclass(frozen=True)
+class Run:
+    """The UTC ``time`` with which a job stamps its outputs, and the ``folder`` that receives them.
+
+    The default is a trial run, whose outputs each go to a fresh scratch folder.
+    """
+
+    time: datetime = RUN_TIME
+    folder: str | None = None
+
+    def place(self, spark: SparkSession, name: str) -> str:
+        """The folder for the output of this name."""
+        return posixpath.join(self.folder, name) if self.folder else fresh_folder(spark, name)
+
+    def snapshot(self, spark: SparkSession, prefix: str, output_format: str) -> Snapshot:
+        return Snapshot(self.place(spark, "snapshots"), prefix, output_format, self.time)

@@ -13,10 +13,9 @@ from casemill.plans.export import export_by_report_year, export_long_table, stor
 from casemill.plans.long_table import LongTable, classified_variants
 from casemill.plans.long_table_audits import snapshot_changes
 from casemill.plans.sheets import received_before
-from casemill.queries.inputs import Inputs, fresh_snapshot
+from casemill.queries.inputs import Inputs, Run
 from casemill.register import CLASS, LONG_TABLE_COLUMNS, POSITION, SHEET
 from casemill.sinks.snapshots import read_csv, write_snapshot
-from casemill.storage import fresh_folder
 from casemill.streaming.long_table import MaintainedLongTable
 
 # Rows received before the first of these days form the earlier state of the register; each day
@@ -74,9 +73,9 @@ def long_table_variants_only(spark: SparkSession, folder: str) -> DataFrame:
     return long_table(spark, folder, LongTable(placeholders=False))
 
 
-def long_table_export(spark: SparkSession, folder: str) -> DataFrame:
+def long_table_export(spark: SparkSession, folder: str, run: Run = Run()) -> DataFrame:
     """The main job: the long table of the allow-listed patients, also written as a CSV snapshot."""
-    inputs, snapshot = Inputs(spark, folder), fresh_snapshot(spark, "long_table", "csv")
+    inputs, snapshot = Inputs(spark, folder), run.snapshot(spark, "long_table", "csv")
     return export_long_table(inputs.sheets, inputs.class_rules, inputs.allow_list, snapshot).table
 
 
@@ -87,22 +86,22 @@ def long_table_preview(spark: SparkSession, folder: str) -> DataFrame:
     return preview(settings.distinct(expanded, with_place=True), "place", 10, "row_rank")
 
 
-def long_table_all_patients(spark: SparkSession, folder: str) -> DataFrame:
+def long_table_all_patients(spark: SparkSession, folder: str, run: Run = Run()) -> DataFrame:
     """The long table without an allow list, stored as the base table for analyses."""
     inputs = Inputs(spark, folder)
-    return store_long_table(inputs.sheets, inputs.class_rules, fresh_folder(spark, "long-table"))
+    return store_long_table(inputs.sheets, inputs.class_rules, run.place(spark, "long-table"))
 
 
-def export_workbook_shards(spark: SparkSession, folder: str) -> DataFrame:
+def export_workbook_shards(spark: SparkSession, folder: str, run: Run = Run()) -> DataFrame:
     """Write the long table as XLSX workbooks per report year, and describe what was written."""
-    snapshot = fresh_snapshot(spark, "long_table", "xlsx")
+    snapshot = run.snapshot(spark, "long_table", "xlsx")
     return export_by_report_year(long_table(spark, folder), snapshot)
 
 
-def csv_snapshot_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+def csv_snapshot_round_trip(spark: SparkSession, folder: str, run: Run = Run()) -> DataFrame:
     """Write the uncleaned long-table cells as a CSV snapshot and read them back."""
     cells = Inputs(spark, folder).sheets.select(POSITION, *LONG_TABLE_COLUMNS)
-    path = write_snapshot(cells, fresh_snapshot(spark, "case_cells", "csv"))
+    path = write_snapshot(cells, run.snapshot(spark, "case_cells", "csv"))
     return read_csv(spark, path, cells.schema)
 
 
@@ -119,13 +118,13 @@ def long_table_snapshot_diff(spark: SparkSession, folder: str) -> DataFrame:
     return snapshot_changes(_deliveries(inputs.sheets)[0], inputs.sheets, inputs.class_rules)
 
 
-def long_table_upsert(spark: SparkSession, folder: str) -> DataFrame:
+def long_table_upsert(spark: SparkSession, folder: str, run: Run = Run()) -> DataFrame:
     """Store the long table of the earlier state, merge each later delivery, and return it.
 
     ``in_first_load`` marks the rows that were already there at first.
     """
     inputs = Inputs(spark, folder)
-    table = MaintainedLongTable(spark, fresh_folder(spark, "long-table"), inputs.class_rules)
+    table = MaintainedLongTable(spark, run.place(spark, "merged-long-table"), inputs.class_rules)
     versions = [table.merge(delivery) for delivery in _deliveries(inputs.sheets)]
     current = compare_rows(table.read(versions[0]), table.read()).where("in_after")
     return current.drop("in_after").withColumnRenamed("in_before", "in_first_load")

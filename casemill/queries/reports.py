@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from casemill.plans import report_audits
 from casemill.plans.reports import ReportShare
-from casemill.plans.transfer import Journal, Transfer
-from casemill.queries.inputs import RUN_TIME, Inputs
+from casemill.plans.transfer import Journal, Transfer, TransferLogs, TransferResult
+from casemill.queries.inputs import Inputs, Run
 from casemill.register import PATIENT
-from casemill.storage import fresh_folder
 
 MANIFEST_COLUMNS = ("path", PATIENT, "latest_eingang", "size_bytes")
 
@@ -22,10 +22,10 @@ def report_catalog(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def mirror_report_files(spark: SparkSession, folder: str) -> DataFrame:
+def mirror_report_files(spark: SparkSession, folder: str, run: Run = Run()) -> DataFrame:
     """Copy every catalogued report to a fresh folder, and return the outcome of each copy."""
     share = ReportShare()
-    return share.copy(share.sources(Inputs(spark, folder).listing), fresh_folder(spark, "mirror"))
+    return share.copy(share.sources(Inputs(spark, folder).listing), run.place(spark, "mirror"))
 
 
 def transfer_manifest(spark: SparkSession, folder: str) -> DataFrame:
@@ -34,26 +34,44 @@ def transfer_manifest(spark: SparkSession, folder: str) -> DataFrame:
     return inputs.transfer.manifest(inputs.sheets, inputs.listing).select(*MANIFEST_COLUMNS)
 
 
-def report_transfer(spark: SparkSession, folder: str) -> DataFrame:
+def report_transfer(spark: SparkSession, folder: str, run: Run = Run()) -> DataFrame:
     """The second main job: copy recent cohort patients' reports, and write and return the log."""
     inputs = Inputs(spark, folder)
-    return run_into_fresh_folders(inputs.transfer, inputs.sheets, inputs.listing)
+    return run_transfer(inputs.transfer, inputs.sheets, inputs.listing, run).per_patient
 
 
-def report_transfer_resume(spark: SparkSession, folder: str) -> DataFrame:
+def transfer_log_per_file(spark: SparkSession, folder: str, run: Run = Run()) -> DataFrame:
+    """The transfer with only its log per file, which suits patients with any number of files."""
+    inputs = Inputs(spark, folder)
+    result = run_transfer(inputs.transfer, inputs.sheets, inputs.listing, run, per_patient=False)
+    return result.per_file
+
+
+def verify_study_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """Which due reports the study folder lacks or holds changed, and what else lies in it."""
+    inputs = Inputs(spark, folder)
+    return report_audits.verify_study_folder(
+        inputs.transfer, inputs.sheets, inputs.listing, inputs.table("study_files")
+    )
+
+
+def report_transfer_resume(spark: SparkSession, folder: str, run: Run = Run()) -> DataFrame:
     """Restart the transfer, copying only the reports that the journal doesn't show as done."""
     inputs = Inputs(spark, folder)
     return inputs.transfer.resume(
         inputs.sheets,
         inputs.listing,
-        fresh_folder(spark, "study"),
-        Journal(spark, fresh_folder(spark, "journal")),
+        run.place(spark, "study"),
+        Journal(spark, run.place(spark, "journal")),
         earlier_attempts=inputs.table("copy_attempts"),
-        run_time=RUN_TIME,
+        run_time=run.time,
     )
 
 
-def run_into_fresh_folders(transfer: Transfer, sheets: DataFrame, listing: DataFrame) -> DataFrame:
-    """Run a transfer on the day of ``RUN_TIME``, with a fresh study folder and log folder."""
-    study, logs = (fresh_folder(sheets.sparkSession, label) for label in ("study", "logs"))
-    return transfer.run(sheets, listing, study, logs, RUN_TIME.date())
+def run_transfer(
+    transfer: Transfer, sheets: DataFrame, listing: DataFrame, run: Run, per_patient: bool = True
+) -> TransferResult:
+    """Run a transfer into the run's folders ``study`` and ``logs``."""
+    spark = sheets.sparkSession
+    logs = TransferLogs(run.place(spark, "logs"), run.time.date(), per_patient=per_patient)
+    return transfer.run(sheets, listing, run.place(spark, "study"), logs)

@@ -47,3 +47,32 @@ REPORT_TRANSFER_RESUME = f"""
         CASE WHEN bool_or(succeeded AND attempted_at >= modified_at) THEN 'skipped'
              WHEN bool_or(file_content IS NULL) THEN 'failed' ELSE 'copied' END AS status
     FROM manifest LEFT JOIN copy_attempts USING (path) GROUP BY path, blutbuch_nummer"""
+
+TRANSFER_LOG_PER_FILE = f"""
+    WITH {MANIFEST_STEPS}
+    SELECT path, blutbuch_nummer, substr(path, 10) AS target,
+        file_content IS NOT NULL AS transfered,
+        if(file_content IS NULL, 'OSError: the file could not be read', NULL) AS error_text,
+        '2026-01-15' AS date_tranfered
+    FROM manifest"""
+
+VERIFY_STUDY_FOLDER = f"""
+    WITH {MANIFEST_STEPS},
+    copies AS (SELECT '/befunde/' || path AS path, size_bytes, sha256 FROM study_files),
+    copied_reports AS (
+        WITH {CATALOG_STEPS.replace("report_files", "copies")}
+        SELECT path, blutbuch_nummer FROM catalogued)
+    SELECT substr(path, 10) AS path,
+        coalesce(manifest.blutbuch_nummer, copied_reports.blutbuch_nummer) AS blutbuch_nummer,
+        CASE WHEN manifest.path IS NULL THEN CASE
+                WHEN copied_reports.path IS NULL THEN 'stray'
+                WHEN copied_reports.blutbuch_nummer IN (SELECT blutbuch_nummer FROM recent)
+                    THEN 'not_on_share'
+                ELSE 'outside_cohort' END
+            WHEN copies.path IS NULL THEN 'missing'
+            WHEN file_content IS NULL THEN 'unverified'
+            WHEN copies.size_bytes <> octet_length(file_content)
+                OR lower(copies.sha256) <> sha256(file_content) THEN 'changed'
+            WHEN copies.sha256 IS NULL THEN 'unverified'
+            ELSE 'ok' END AS status
+    FROM manifest FULL JOIN copies USING (path) LEFT JOIN copied_reports USING (path)"""

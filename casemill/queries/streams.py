@@ -4,56 +4,55 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from casemill.queries.inputs import Inputs
+from casemill.queries.inputs import Inputs, Run
 from casemill.queries.reports import MANIFEST_COLUMNS
-from casemill.storage import fresh_folder
 from casemill.streaming.long_table import MaintainedLongTable
 from casemill.streaming.manifest import MaintainedManifest
 from casemill.streaming.reports import ContinuousTransfer, CopyStatus, ReportArrivals
 from casemill.streaming.workbooks import WorkbookIntake
 
 
-def stream_long_table(spark: SparkSession, folder: str) -> DataFrame:
+def stream_long_table(spark: SparkSession, folder: str, run: Run = Run()) -> DataFrame:
     """The allow-listed long table, maintained from a stream of sheet rows in any order."""
-    inputs, state = Inputs(spark, folder), fresh_folder(spark, "long-table")
+    inputs, state = Inputs(spark, folder), run.place(spark, "streamed-long-table")
     table = MaintainedLongTable(spark, state, inputs.class_rules, inputs.allow_list)
     table.start(inputs.stream("case_rows")).awaitTermination()
     return table.read()
 
 
-def stream_workbook_intake(spark: SparkSession, folder: str) -> DataFrame:
+def stream_workbook_intake(spark: SparkSession, folder: str, run: Run = Run()) -> DataFrame:
     """Load a stream of case workbooks; returns what was loaded from each, or why not."""
     inputs = Inputs(spark, folder)
-    intake = WorkbookIntake(spark, fresh_folder(spark, "intake"), inputs.headers("long"))
+    intake = WorkbookIntake(spark, run.place(spark, "intake"), inputs.headers("long"))
     intake.start(inputs.stream("workbooks")).awaitTermination()
     return intake.store.receipts.read().drop("error")
 
 
-def stream_report_transfer(spark: SparkSession, folder: str) -> DataFrame:
+def stream_report_transfer(spark: SparkSession, folder: str, run: Run = Run()) -> DataFrame:
     """Copy recent patients' reports from a stream of files; returns the tally per patient."""
-    inputs, study = Inputs(spark, folder), fresh_folder(spark, "study")
-    transfer = ContinuousTransfer(spark, fresh_folder(spark, "transfer"), inputs.transfer, study)
+    inputs, study = Inputs(spark, folder), run.place(spark, "study")
+    transfer = ContinuousTransfer(spark, run.place(spark, "transfer"), inputs.transfer, study)
     transfer.start(inputs.sheets, inputs.stream("report_files")).awaitTermination()
     return transfer.table.read()
 
 
-def stream_transfer_manifest(spark: SparkSession, folder: str) -> DataFrame:
+def stream_transfer_manifest(spark: SparkSession, folder: str, run: Run = Run()) -> DataFrame:
     """The reports due for transfer, maintained from streams of sheet rows and of files."""
     inputs = Inputs(spark, folder)
-    manifest = MaintainedManifest(spark, fresh_folder(spark, "manifest"), inputs.transfer)
+    manifest = MaintainedManifest(spark, run.place(spark, "manifest"), inputs.transfer)
     manifest.start(inputs.stream("case_rows"), inputs.stream("report_files")).awaitTermination()
     return manifest.read().select(*MANIFEST_COLUMNS)
 
 
-def stream_report_arrivals(spark: SparkSession, folder: str) -> DataFrame:
+def stream_report_arrivals(spark: SparkSession, folder: str, run: Run = Run()) -> DataFrame:
     """How many files and valid reports landed on the share per day, from a stream of files."""
-    arrivals = ReportArrivals(spark, fresh_folder(spark, "arrivals"))
+    arrivals = ReportArrivals(spark, run.place(spark, "arrivals"))
     arrivals.start(Inputs(spark, folder).stream("report_files")).awaitTermination()
     return arrivals.table.read()
 
 
-def stream_copy_status(spark: SparkSession, folder: str) -> DataFrame:
+def stream_copy_status(spark: SparkSession, folder: str, run: Run = Run()) -> DataFrame:
     """Each file's latest copy status, from a stream of journal entries."""
-    status = CopyStatus(spark, fresh_folder(spark, "copy-status"))
+    status = CopyStatus(spark, run.place(spark, "copy-status"))
     status.start(Inputs(spark, folder).stream("copy_attempts")).awaitTermination()
     return status.table.read()

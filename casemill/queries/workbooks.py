@@ -5,18 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from casemill.plans import workbook_inputs
+from casemill.plans.long_table import LongTable
+from casemill.plans.site_variants import store_merged_variants
 from casemill.plans.transfer import Transfer
-from casemill.plans.workbook_jobs import (
-    CaseWorkbookStore,
-    cohort_from_workbooks,
-    export_each_workbook,
-    of_kind,
-)
-from casemill.queries.inputs import Inputs, fresh_snapshot
-from casemill.queries.reports import run_into_fresh_folders
-from casemill.register import PATIENT
+from casemill.plans.workbook_jobs import CaseWorkbookStore, cohort_from_workbooks, of_kind
+from casemill.plans.workbook_runs import WorkbookRuns
+from casemill.queries.inputs import Inputs, Run
+from casemill.queries.reports import run_transfer
+from casemill.register import PATIENT, REPORT_DATE
 from casemill.sinks.snapshots import report_findings
-from casemill.storage import fresh_folder
 
 
 def scan_workbook_cells(spark: SparkSession, folder: str) -> DataFrame:
@@ -32,19 +29,19 @@ def resolve_workbook_headers(spark: SparkSession, folder: str) -> DataFrame:
     return workbook_inputs.header_resolutions(inputs.workbooks("cases"), inputs.headers("long"))
 
 
-def validate_case_workbooks(spark: SparkSession, folder: str) -> DataFrame:
+def validate_case_workbooks(spark: SparkSession, folder: str, run: Run = Run()) -> DataFrame:
     """Check each case workbook's headers, and write a quarantine list of the unusable ones."""
     inputs = Inputs(spark, folder)
     cases, long = inputs.workbooks("cases"), inputs.headers("long")
     unusable = workbook_inputs.rejected(cases, long.get(PATIENT, []))
-    report_findings(unusable, "Quarantined case workbooks", fresh_folder(spark, "quarantine"))
+    report_findings(unusable, "Quarantined case workbooks", run.place(spark, "quarantine"))
     return workbook_inputs.validate(cases, long, inputs.headers("cohort"))
 
 
-def load_case_workbooks(spark: SparkSession, folder: str) -> DataFrame:
+def load_case_workbooks(spark: SparkSession, folder: str, run: Run = Run()) -> DataFrame:
     """Load the case workbooks into one stored table with standard column names, and return it."""
     inputs = Inputs(spark, folder)
-    store = CaseWorkbookStore(spark, fresh_folder(spark, "case-workbooks"), inputs.headers("long"))
+    store = CaseWorkbookStore(spark, run.place(spark, "case-workbooks"), inputs.headers("long"))
     store.load(inputs.workbooks("cases"))
     return store.rows.read()
 
@@ -61,23 +58,37 @@ def allow_keys_from_workbooks(spark: SparkSession, folder: str) -> DataFrame:
     return workbook_inputs.allow_keys(inputs.workbooks("allow"), headers)
 
 
-def long_table_from_workbooks(spark: SparkSession, folder: str) -> DataFrame:
+def long_table_from_workbooks(spark: SparkSession, folder: str, run: Run = Run()) -> DataFrame:
     """The long table of each case workbook on its own, also written as one XLSX file each."""
+    runs, allow_list = _runs_and_allow_list(Inputs(spark, folder))
+    return runs.export(allow_list, run.snapshot(spark, "long_table", "xlsx"))
+
+
+def workbook_run_report(spark: SparkSession, folder: str, run: Run = Run()) -> DataFrame:
+    """Stage counts, fills, coverage, column profile and rows per patient of each workbook's run."""
+    runs, allow_list = _runs_and_allow_list(Inputs(spark, folder))
+    return runs.write_report(allow_list, run.snapshot(spark, "run_report", "csv"))
+
+
+def merge_site_variants(spark: SparkSession, folder: str, run: Run = Run()) -> DataFrame:
+    """One stored record per patient and variant, from the register and all case workbooks."""
     inputs = Inputs(spark, folder)
-    workbooks = inputs.workbooks("cases", "allow")
-    allow_headers = inputs.headers("allow").get(PATIENT, [])
-    return export_each_workbook(
-        workbooks.where(of_kind("cases")),
-        inputs.headers("long"),
-        inputs.class_rules,
-        workbook_inputs.allow_entries(workbooks.where(of_kind("allow")), allow_headers),
-        fresh_snapshot(spark, "long_table", "xlsx"),
-    )
+    settings, rules = LongTable(patient_fields=(REPORT_DATE,)), inputs.class_rules
+    sites = WorkbookRuns.of(inputs.workbooks("cases"), inputs.headers("long"), rules, settings)
+    register = settings.build(inputs.sheets, rules)
+    return store_merged_variants(register, sites.long_tables(), run.place(spark, "variants"))
 
 
-def report_transfer_from_workbooks(spark: SparkSession, folder: str) -> DataFrame:
+def report_transfer_from_workbooks(spark: SparkSession, folder: str, run: Run = Run()) -> DataFrame:
     """The report transfer with sheets and lookups taken from workbooks; returns the log."""
     inputs = Inputs(spark, folder)
     workbooks = inputs.workbooks("cases", "senders", "subpanels")
     cohort, sheets = cohort_from_workbooks(workbooks, inputs.headers("cohort"), inputs.rules)
-    return run_into_fresh_folders(Transfer(cohort), sheets, inputs.listing)
+    return run_transfer(Transfer(cohort), sheets, inputs.listing, run).per_patient
+
+
+def _runs_and_allow_list(inputs: Inputs) -> tuple[WorkbookRuns, DataFrame]:
+    workbooks = inputs.workbooks("cases", "allow")
+    cases, lists = workbooks.where(of_kind("cases")), workbooks.where(of_kind("allow"))
+    allow_list = workbook_inputs.allow_entries(lists, inputs.headers("allow").get(PATIENT, []))
+    return WorkbookRuns.of(cases, inputs.headers("long"), inputs.class_rules), allow_list

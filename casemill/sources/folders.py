@@ -1,4 +1,4 @@
-"""Listing a folder tree in parallel.
+"""Listing and reading the files of a folder tree in parallel.
 
 Spark's file sources hold the whole listing in one process, and they skip empty files and names
 that start with an underscore. Here tasks list the folders and the result is an ordinary table.
@@ -9,15 +9,17 @@ from __future__ import annotations
 import logging
 import re
 from collections.abc import Iterator
+from contextlib import suppress
 from functools import reduce
 from itertools import count, islice
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from casemill import task_files
+from casemill.errors import MissingInputError
 from casemill.sources.tables import empty_table
 from casemill.storage import Location, materialize
 from casemill.tasks import send_with_tasks
@@ -36,6 +38,13 @@ _ENTRY = pa.schema(
         ("size_bytes", pa.int64()),
     ]
 )
+_ENTRIES = from_arrow_schema(_ENTRY, prefer_timestamp_ntz=True)
+_CONTENT = pa.schema(
+    [("path", pa.string()), ("modified_at", pa.timestamp("us")), ("file_content", pa.binary())]
+)
+
+# The wildcards of a glob pattern, a set in brackets or braces taken whole.
+_WILDCARD = re.compile(r"([*?]|\[[^]]+\]|\{[^}]*\})")
 
 
 def list_files(
@@ -47,23 +56,82 @@ def list_files(
     start with ``/`` and leave the root out. A missing or empty root gives a warning and no rows.
     """
     location = Location(spark, root)
-    schema = from_arrow_schema(_ENTRY, prefer_timestamp_ntz=True)
     named = [f"/{name}" for name in location.names() if re.fullmatch(top_folders, name)]
     starts = [path for path in named if Location(spark, root + path).is_folder()]
     if not starts:
         log.warning("No folders to list in %s", root)
-        return empty_table(spark, schema).drop("is_folder")
+        return empty_table(spark, _ENTRIES).drop("is_folder")
+    return _walk(spark, location.qualified(), starts, budget)
+
+
+def find_files(spark: SparkSession, location: str) -> DataFrame:
+    """The qualified ``path`` of a file, of all files below a folder, or of a pattern's matches.
+
+    No file is skipped for its name or size. A location that exists is never read as a pattern.
+    """
+    place = Location(spark, location)
+    root, steps = place.qualified(), []
+    if not place.exists():
+        if not place.has_matches():
+            raise MissingInputError(f"No file at {location}")
+        cut = root.rindex("/", 0, _WILDCARD.search(root).start())
+        root, steps = root[:cut], [_step_pattern(step) for step in root[cut + 1 :].split("/")]
+    elif not place.is_folder():
+        return spark.createDataFrame(pa.table({"path": [root]}))
+
+    matching = "".join(f"/{step}" for step in steps) + "(/.*)?"
+    on_the_way = "".join(f"(/{step}" for step in steps) + "(/.*)?" + ")?" * len(steps)
+    files = _walk(spark, root, [""], WALK_BUDGET, on_the_way).where(_whole_path(matching))
+    return files.select(F.concat(F.lit(root), "path").alias("path"))
+
+
+def read_files(paths: DataFrame) -> DataFrame:
+    """Each qualified ``path`` with its ``modified_at`` and ``file_content``; null if unreadable."""
+    open_folder, read_chunks = task_files.open_folder, task_files.read_chunks
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for file in (file for batch in batches for file in batch.to_pylist()):
+            files, path = open_folder(file["path"])
+            with suppress(OSError):
+                file["file_content"] = b"".join(read_chunks(files, path))
+                file["modified_at"] = files.get_file_info(path).mtime_ns // 1000
+            yield pa.RecordBatch.from_pylist([file], _CONTENT)
+
+    send_with_tasks(task_files)
+    spread = paths.select("path").repartition(paths.sparkSession.sparkContext.defaultParallelism)
+    return spread.mapInArrow(read, from_arrow_schema(_CONTENT, prefer_timestamp_ntz=True))
 
+
+def _step_pattern(step: str) -> str:
+    """One step of a glob pattern as a regular expression."""
+
+    def translated(part: str) -> str:
+        if not _WILDCARD.fullmatch(part):
+            return re.escape(part)
+        if part[0] == "{":
+            return f"({'|'.join(map(_step_pattern, part[1:-1].split(',')))})"
+        return {"*": "[^/]*", "?": "[^/]"}.get(part) or part.replace("[!", "[^", 1)
+
+    return "".join(map(translated, _WILDCARD.split(step)))
+
+
+def _whole_path(pattern: str) -> Column:
+    return F.col("path").rlike(rf"(?s)^{pattern}\z")
+
+
+def _walk(
+    spark: SparkSession, root: str, starts: list[str], budget: int, worth_opening: str = ".*"
+) -> DataFrame:
     send_with_tasks(task_files)
     waiting, listed = spark.createDataFrame(pa.table({"path": starts})), []
     for depth in count():
         # The few top folders are only opened, so that their many subfolders spread over all tasks.
-        walk = _walker(location.qualified(), budget if depth else 1)
+        walk = _walker(root, budget if depth else 1)
         spread = waiting.repartition(spark.sparkContext.defaultParallelism, "path")
-        entries = materialize(spread.mapInArrow(walk, schema), "listing")
+        entries = materialize(spread.mapInArrow(walk, _ENTRIES), "listing")
         listed.append(entries)
-        waiting = entries.where("is_folder").select("path")
-        if depth and waiting.isEmpty():
+        waiting = entries.where(F.col("is_folder") & _whole_path(worth_opening)).select("path")
+        if waiting.isEmpty():
             break
     return reduce(DataFrame.union, listed).where(~F.col("is_folder")).drop("is_folder")
 

@@ -27,6 +27,7 @@ SCHEMAS = {
     "file_content binary",
     "copy_attempts": "attempt_id bigint, path string, attempted_at timestamp_ntz, "
     "succeeded boolean, error_text string",
+    "study_files": "path string, modified_at timestamp_ntz, size_bytes bigint, sha256 string",
     "sender_sites": "entry_id bigint, einsender string, standort string",
     "subpanel_names": "entry_id bigint, sub_panel string, replacement string",
     "recode_rules": "rule_id bigint, rule_set string, input_value string, output_value string",

@@ -15,10 +15,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from casemill.errors import ConfigError, MissingInputError
+from casemill.errors import ConfigError
 from casemill.operators.columns import HeaderChoices
 from casemill.sources import xlsx
-from casemill.storage import Location, materialize
+from casemill.sources.folders import find_files, read_files
+from casemill.storage import materialize
 from casemill.tasks import send_with_tasks, use_all_cores
 
 # Sheet rows per page, and about as many as leave a task's Python process at a time.
@@ -131,13 +132,9 @@ class Workbooks:
         return rows.withColumn("row_no", F.col("first_row") + F.col("_offset"))
 
 
-def workbook_files(spark: SparkSession, pattern: str) -> DataFrame:
-    """The ``path``, ``modified_at`` and ``file_content`` of the files that match a glob pattern."""
-    if not Location(spark, pattern).has_matches():
-        raise MissingInputError(f"No workbook at {pattern}")
-    files = spark.read.format("binaryFile").load(pattern)
-    modified_at = F.convert_timezone(None, F.lit("UTC"), "modificationTime")
-    return files.select("path", modified_at, "content").toDF("path", "modified_at", "file_content")
+def read_workbooks(spark: SparkSession, location: str) -> Workbooks:
+    """Unpack a file, all files below a folder, or all that match a glob pattern."""
+    return scan_workbooks(read_files(find_files(spark, location)))
 
 
 def scan_workbooks(files: DataFrame) -> Workbooks:
