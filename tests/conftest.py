@@ -28,14 +28,20 @@ def spark():
     session.stop()
 
 
+def _sample_tables(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail(f"Set TEST_DATA_DIR to the folder that holds {name}", pytrace=False)
+    return str(Path(os.environ["TEST_DATA_DIR"], name))
+
+
 @pytest.fixture(scope="session")
 def sample_folder() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
+    return _sample_tables("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def tiny_folder() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.001"))
+    return _sample_tables("sf0.001")
 
 
 @pytest.fixture

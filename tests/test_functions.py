@@ -72,10 +72,10 @@ def test_only_year_folders_directly_below_the_root_count(spark):
     assert_maps(spark, lambda path: paths.folder_year(path, "/r+/"), expected)
 
 
-def test_paths_that_cannot_be_recreated_are_replaced_by_digests(spark):
-    unsafe = ["/a/../b", "/a//b", "a", "", "/" + "ü" * 150]
-    expected = {path: hashlib.sha256(path.encode()).hexdigest() for path in unsafe}
-    assert_maps(spark, paths.safe_path, expected | {"/a b/ü.xlsx": "/a b/ü.xlsx"})
+def test_every_path_is_named_by_one_rule(spark):
+    hints = {"/a b/Fälle.xlsx": "F-lle-xlsx", "file:/a/../b": "b", "": "", "/" + "n" * 300: "n" * 48}
+    digests = {path: hashlib.sha256(path.encode()).hexdigest() for path in hints}
+    assert_maps(spark, paths.flat_name, {path: f"{hints[path]}-{digests[path]}" for path in hints})
 
 
 def test_outcome_prefers_negative_words_and_falls_back_on_the_gene(spark):

@@ -14,7 +14,7 @@ from casemill.errors import (
     UnreadableInputError,
 )
 from casemill.operators.recode import ClassRules, fallback_table, synonym_table
-from casemill.plans.config import export_from_config, load_config
+from casemill.plans.config import export_from_config, load_config, parse_config
 from casemill.plans.export import export_long_table, store_long_table
 from casemill.plans.long_table import LongTable
 from casemill.register import PATIENT, TEST_TYPE
@@ -81,6 +81,7 @@ def rules(spark):
 def write_config(folder: Path, paths: dict, **sections) -> str:
     document = json.loads(EXAMPLE_CONFIG.read_text("utf-8")) | sections
     output = {"output_directory": str(folder / "out"), "output_filename_prefix": "long"}
+    output["allow_list"] = None
     document["file_paths"] = output | {key: str(path) for key, path in paths.items()}
     (folder / "job.json").write_text(json.dumps(document, ensure_ascii=False), "utf-8")
     return str(folder / "job.json")
@@ -138,11 +139,39 @@ def test_the_command_line_runs_from_xlsx_to_xlsx(spark, tmp_path):
     mapping |= {"AF-Nummer (MEDAT)": "AF_Nummer_MEDAT", "cDNA": "cDNA"}
 
     assert cli.main(["long-table", write_config(tmp_path, paths, column_mapping=mapping)]) == 0
-    (content,) = files_below(tmp_path / "out").values()
+    snapshot, report = sorted((tmp_path / "out").iterdir())
+    (content,) = files_below(snapshot).values()
     found, rows = grid_rows(read_grid(content), {name: [name] for name in mapping.values()})
     assert found == list(mapping.values())
     assert [[*row.values()] for row in rows] == [[cell or _ for cell in row] for row in EXPORTED]
 
+    figures = {tuple(row[2:5]): row[5] for part in csv_parts(report / "figures") for row in part[1:]}
+    assert len(figures) == 111 and figures["final", "", "row_count"] == "7.0"
+    assert figures["", PATIENT, "cells_filled"] == "4.0"
+    (layout,) = [row[1:] for part in csv_parts(report / "workbooks") for row in part[1:]]
+    assert layout == ["12", "10", "", "Gen...16"]
+
+
+def test_no_workbook_is_silently_left_out(spark, tmp_path):
+    for name, patient in (("a.xlsx", "K-1"), ("_b.xlsx", "K-2")):
+        (tmp_path / name).write_bytes(workbook(["Blutbuch-Nummer"], [patient]))
+    config = write_config(tmp_path, {"input_excel_file": tmp_path / "*.xlsx"})
+    assert_same_rows(export_from_config(spark, config, "csv").table, [("K-1",), ("K-2",)])
+    (tmp_path / "c.xlsx").touch()
+    with pytest.raises(UnreadableInputError, match="c.xlsx"):
+        export_from_config(spark, config)
+
+
+@pytest.mark.parametrize(
+    ("replacement", "message"), [({"allowlist": "a.xlsx"}, "unknown keys"), ({}, "set it to null")]
+)
+def test_a_misspelt_or_absent_allow_list_stops_the_run(replacement, message):
+    document = json.loads(EXAMPLE_CONFIG.read_text("utf-8"))
+    del document["file_paths"]["allow_list"]
+    document["file_paths"] |= replacement
+    with pytest.raises(ConfigError, match=message):
+        parse_config(document)
+
 
 @pytest.mark.parametrize("ending", ["xlsx", "parquet"])
 @pytest.mark.parametrize(

@@ -8,11 +8,14 @@ from pyspark.sql import functions as F
 
 from casemill.operators.fill import BLOCK_BITS
 from casemill.operators.joins import matching
+from casemill.plans import export
 from casemill.plans.long_table import LongTable
 from casemill.plans.sheets import REGISTER_ORDER
 from casemill.plans.transfer import Transfer
 from casemill.queries.inputs import Inputs
 from casemill.queries.long_table import classify_variants
+from casemill.sinks.snapshots import Snapshot
+from casemill.storage import materialize
 
 IN_BLOCKS = replace(REGISTER_ORDER, block_bits=BLOCK_BITS[:1], long_sheets=(1,))
 
@@ -49,6 +52,30 @@ def test_long_table_stays_in_the_jvm_and_shuffles_sheet_rows_once(inputs, plan_o
     assert "windowspecdefinition(blutbuch_nummer" not in plan
 
 
+def test_the_export_itself_pushes_the_filter_on_long_sheets(inputs, plan_of, tmp_path, monkeypatch):
+    def run(name: str, settings: LongTable) -> dict[str, int]:
+        arguments = inputs.class_rules, inputs.allow_list, Snapshot(str(tmp_path), name, "csv")
+        return export.export_long_table(inputs.sheets, *arguments, settings).rows_per_stage
+
+    def explain_and_store(rows, label):
+        assert "EqualTo(sheet_id,1)" in plan_of(rows)
+        return materialize(rows, label)
+
+    uncut = run("uncut", LongTable())
+    monkeypatch.setattr(export, "materialize", explain_and_store)
+    assert run("cut", LongTable(order=IN_BLOCKS)) == uncut
+
+
+def test_unwanted_file_contents_are_dropped_before_any_shuffle(inputs, capsys):
+    wanted = inputs.transfer.manifest(inputs.sheets, inputs.listing)
+    inputs.transfer.share.sources(inputs.listing, materialize(wanted, "wanted")).explain()
+    nodes = capsys.readouterr().out.splitlines()
+    scan = next(n for n, node in enumerate(nodes) if "FileScan" in node and "file_content" in node)
+    above_scan = [node for node in nodes[:scan] if "Join" in node or "Exchange" in node]
+    assert "BroadcastHashJoin" in above_scan[-1] and "LeftSemi" in above_scan[-1]
+    assert all("hashpartitioning(path#" in node for node in above_scan if "Exchange" in node)
+
+
 def test_cohort_stays_in_the_jvm_and_shuffles_by_no_rule(inputs, plan_of):
     cohort = replace(inputs.cohort, order=IN_BLOCKS)
     plan = plan_of(cohort.attach_lookups(cohort.recode(cohort.fill(inputs.sheets))))

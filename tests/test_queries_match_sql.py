@@ -45,6 +45,8 @@ STATEMENTS = {
     reports.transfer_manifest: reports_sql.TRANSFER_MANIFEST,
     reports.report_transfer: reports_sql.REPORT_TRANSFER,
     reports.report_transfer_resume: reports_sql.REPORT_TRANSFER_RESUME,
+    reports.transfer_log_per_file: reports_sql.TRANSFER_LOG_PER_FILE,
+    reports.verify_study_folder: reports_sql.VERIFY_STUDY_FOLDER,
     audits.long_table_column_profile: audits_sql.LONG_TABLE_COLUMN_PROFILE,
     audits.rows_per_patient: audits_sql.ROWS_PER_PATIENT,
     audits.patient_multiplicity: audits_sql.PATIENT_MULTIPLICITY,
@@ -74,6 +76,7 @@ STATEMENTS = {
     analyses.outdated_variant_reports: analyses_sql.OUTDATED_VARIANT_REPORTS,
     analyses.diagnostic_yield: analyses_sql.DIAGNOSTIC_YIELD,
     analyses.report_turnaround: analyses_sql.REPORT_TURNAROUND,
+    analyses.variant_segregation: analyses_sql.VARIANT_SEGREGATION,
     analyses.family_groups: analyses_sql.FAMILY_GROUPS,
     analyses.patient_identity_groups: analyses_sql.PATIENT_IDENTITY_GROUPS,
     streams.stream_long_table: streams_sql.STREAM_LONG_TABLE,

@@ -1,27 +1,34 @@
 """The cohort and the report transfer on a hand-written sheet and a small share."""
 
-from datetime import date, datetime
+import hashlib
+from datetime import date, datetime, timezone
 
 import pytest
 from pyspark.sql import functions as F
 
-from casemill import cli
-from casemill.errors import MissingColumnsError, OutputExistsError
+from casemill import cli, task_files
+from casemill.errors import MissingColumnsError, MissingInputError, OutputExistsError
+from casemill.plans.report_audits import verify_study_folder
 from casemill.plans.reports import ReportShare, read_listing
 from casemill.plans.rules import Lookups
-from casemill.plans.transfer import Journal
+from casemill.plans.transfer import Journal, TransferLogs
+from casemill.plans.workbook_jobs import TransferFiles, transfer_from_files
 from casemill.queries.inputs import Inputs
-from casemill.register import PATIENT
+from casemill.register import COHORT_COLUMNS, PATIENT
+from casemill.sinks.files import copy_files
 from casemill.sinks.snapshots import Snapshot
+from casemill.sources.tables import SCHEMAS
 from tests.helpers import (
     SOME_DAY,
     assert_same_rows,
     case_rows,
     csv_parts,
     files_below,
+    frame,
     tuples,
     write_tables,
 )
+from tests.xlsx_files import workbook
 
 _ = None
 
@@ -69,6 +76,7 @@ def inputs(spark, tmp_path_factory) -> Inputs:
             (2, "class_cohort", "Klasse V", "Pathogenic"),
             (3, "class_cohort", "Klasse III", "VUS"),
         ],
+        header_rules=[(n, "cohort", column, column) for n, column in enumerate(COHORT_COLUMNS)],
         sender_sites=[(1, "Alpha Auréval", "North"), (2, "Beta Auréval", "Other")],
         subpanel_names=[(1, "sp1", "P1"), (2, "sp2", "P2"), (3, "sp3", "P3; P4")],
         report_files=[(f"/befunde/{name}", SOME_DAY, 1, data) for name, data in listed.items()],
@@ -102,9 +110,9 @@ def test_missing_listing_and_lookups_only_warn(spark, tmp_path, caplog):
 
 
 def test_a_failed_copy_is_logged_and_the_others_arrive(inputs, tmp_path, caplog):
-    folders = f"{tmp_path}/study", f"{tmp_path}/logs"
-    arguments = inputs.sheets, inputs.listing, *folders, date(2026, 3, 4)
-    log = inputs.transfer.run(*arguments)
+    logs = TransferLogs(f"{tmp_path}/logs", date(2026, 3, 4))
+    arguments = inputs.sheets, inputs.listing, f"{tmp_path}/study", logs
+    log = inputs.transfer.run(*arguments).per_patient
 
     paths = "; ".join(f"/befunde/{name}" for name in DUE)
     entry = ["B-02", paths, "False; True; True", "2026-03-04"]
@@ -116,6 +124,64 @@ def test_a_failed_copy_is_logged_and_the_others_arrive(inputs, tmp_path, caplog)
         inputs.transfer.run(*arguments)
 
 
+def test_the_log_per_file_survives_a_failing_log_per_patient(inputs, tmp_path):
+    logs = TransferLogs(f"{tmp_path}/logs", date(2026, 3, 4))
+    (tmp_path / "logs" / "transfer_log.2026-03-04.csv").mkdir(parents=True)
+    with pytest.raises(OutputExistsError):
+        inputs.transfer.run(inputs.sheets, inputs.listing, f"{tmp_path}/study", logs)
+    parts = csv_parts(tmp_path / "logs" / "transfer_log_per_file.2026-03-04.csv")
+    outcomes = [(row[2], row[3], row[4] == "NULL") for part in parts for row in part[1:]]
+    assert outcomes == [(DUE[0], "false", False), (DUE[1], "true", True), (DUE[2], "true", True)]
+
+
+def test_a_stop_amid_the_copies_keeps_what_was_journalled(spark, inputs, tmp_path, monkeypatch):
+    study, store = tmp_path / "study", task_files.store
+    readable = inputs.listing.where(F.isnotnull("file_content"))
+    arguments = inputs.sheets, readable, str(study), Journal(spark, f"{tmp_path}/journal")
+
+    def store_until_the_second_file(files, path, chunks):
+        if any(study.rglob("*.pdf")):
+            raise RuntimeError("made-up stop")
+        return store(files, path, chunks)
+
+    def copy_in_order(manifest, *folders):
+        return copy_files(manifest.repartition(1).sortWithinPartitions("path"), *folders)
+
+    with monkeypatch.context() as patched, pytest.raises(Exception, match="made-up stop"):
+        patched.setattr("casemill.sinks.files.FILES_PER_RECEIPT", 1)
+        patched.setattr("casemill.plans.reports.copy_files", copy_in_order)
+        patched.setattr(task_files, "store", store_until_the_second_file)
+        inputs.transfer.resume(*arguments)
+    assert list(files_below(study)) == [DUE[1]]
+
+    # Were the finished copy read again, this change would be noticed and undone.
+    (study / DUE[1]).write_bytes(b"left alone")
+    restarted = sorted(tuples(inputs.transfer.resume(*arguments)))
+    assert [row[2:] for row in restarted] == [(1, "skipped"), (0, "copied")]
+    assert files_below(study) == {DUE[1]: b"left alone", DUE[2]: CONTENTS[DUE[2]]}
+
+
+@pytest.mark.parametrize(
+    ("size_error", "digest", "status"),
+    [(0, "right", "ok"), (1, None, "changed"), (0, "00", "changed"), (0, None, "unverified")],
+)
+def test_the_study_folder_is_held_against_the_manifest(spark, inputs, size_error, digest, status):
+    content = CONTENTS[DUE[1]]
+    digest = hashlib.sha256(content).hexdigest().upper() if digest == "right" else digest
+    others = {
+        DUE[0]: ("B-02", "unverified"),
+        "2024/B-02/Befund (2).pdf": ("B-02", "not_on_share"),
+        "2021/B-03_z/Befund.pdf": ("B-03", "outside_cohort"),
+        f"{DUE[2]}.part": (None, "stray"),
+    }
+    copies = [(DUE[1], SOME_DAY, len(content) + size_error, digest)]
+    copies += [(path, SOME_DAY, 1, "00") for path in others]
+    study_files = frame(spark, SCHEMAS["study_files"], copies)
+    expected = others | {DUE[1]: ("B-02", status), DUE[2]: ("B-02", "missing")}
+    result = verify_study_folder(inputs.transfer, inputs.sheets, inputs.listing, study_files)
+    assert_same_rows(result, [(path, *facts) for path, facts in expected.items()])
+
+
 def test_a_restart_copies_only_failed_and_changed_files(spark, inputs, tmp_path):
     journal = Journal(spark, f"{tmp_path}/journal")
 
@@ -134,13 +200,58 @@ def test_a_restart_copies_only_failed_and_changed_files(spark, inputs, tmp_path)
     assert_same_rows(outcomes, [(True, 3, 0), (False, 2, 2)])
 
 
+@pytest.fixture
+def on_disk(tmp_path) -> TransferFiles:
+    """The share, the sheet beside two unusable workbooks, and lookups that exclude another site."""
+    headers = [*COLUMNS.split(), *[c for c in COHORT_COLUMNS if c not in COLUMNS.split()]]
+    sites = [["Alpha Auréval", "Other"], ["Beta Auréval", "West"]]
+    files = {f"share/{name}": content for name, content in CONTENTS.items()} | {
+        "share/2023/B-04/_Befund.pdf": b"four",
+        "cases/_register.xlsx": workbook(headers, *SHEET),
+        "cases/partial.xlsx": workbook([h for h in headers if h != "bemerkung"], SHEET[1]),
+        "cases/empty.xlsx": b"",
+        "sites.xlsx": workbook(["Einsender", "Standort"], *sites),
+        "panels.xlsx": workbook(["Sub_panel", "replace"], ["sp3", "Third"]),
+    }
+    for name, content in files.items():
+        (tmp_path / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / name).write_bytes(content)
+    return TransferFiles(*[f"{tmp_path}/{n}" for n in ("cases", "share", "sites.xlsx", "panels.xlsx")])
+
+
+def test_the_transfer_runs_from_files_alone(inputs, on_disk, tmp_path, caplog):
+    logs = TransferLogs(f"{tmp_path}/logs")
+    arguments = inputs.headers("cohort"), inputs.rules, f"{tmp_path}/study", logs
+    cases = transfer_from_files(on_disk, *arguments)
+    assert_same_rows(cases, [("m", "B-04", "2023-01-01", "West", "Third", True, 1, 4)])
+    assert "partial.xlsx | no header for bemerkung" in caplog.text and "empty.xlsx" in caplog.text
+    with pytest.raises(MissingInputError, match="nowhere"):
+        transfer_from_files(TransferFiles(f"{tmp_path}/nowhere", on_disk.share), *arguments)
+
+
+def test_the_command_line_takes_workbooks_for_sheets_and_lookups(inputs, on_disk, tmp_path, caplog):
+    folders = [inputs.folder, f"{tmp_path}/study", f"{tmp_path}/logs"]
+    sources = ["--workbooks", f"{on_disk.cases}/*.xlsx", "--share", on_disk.share]
+    lookups = ["--sender-lookup", on_disk.senders, "--subpanel-lookup", f"{tmp_path}/lost.xlsx"]
+    assert cli.main(["transfer", *folders, *sources, *lookups]) == 0
+    assert files_below(tmp_path / "study") == {"2023/B-04/_Befund.pdf": b"four"}
+    assert "lost.xlsx" in caplog.text and "no header for bemerkung" in caplog.text
+
+
+def test_a_named_job_writes_to_the_chosen_folder_under_the_real_date(inputs, tmp_path):
+    command = ["run", "reports.transfer_log_per_file", inputs.folder]
+    started = datetime.now(timezone.utc).date()
+    assert cli.main(command) == 1
+    assert cli.main([*command, "--destination", str(tmp_path)]) == 0
+    assert files_below(tmp_path / "study") == {name: CONTENTS[name] for name in DUE[1:]}
+    (log,) = (tmp_path / "logs").iterdir()
+    assert started <= date.fromisoformat(log.name.split(".")[1]) <= datetime.now(timezone.utc).date()
+
+
 @pytest.mark.parametrize("options", [[], ["--resume"]])
-def test_the_command_line_transfers_from_a_real_folder_tree(inputs, tmp_path, options):
-    for name, content in CONTENTS.items():
-        (tmp_path / "share" / name).parent.mkdir(parents=True, exist_ok=True)
-        (tmp_path / "share" / name).write_bytes(content)
+def test_the_command_line_transfers_from_a_real_folder_tree(inputs, on_disk, tmp_path, options):
     folders = [inputs.folder, f"{tmp_path}/study", f"{tmp_path}/logs"]
-    assert cli.main(["transfer", *folders, "--share", f"{tmp_path}/share", *options]) == 0
+    assert cli.main(["transfer", *folders, "--share", on_disk.share, *options]) == 0
     assert files_below(tmp_path / "study") == {name: CONTENTS[name] for name in DUE}
 
 

@@ -3,8 +3,8 @@
 import pytest
 from pyspark.sql import functions as F
 
-from casemill.sinks.workbooks import write_named_workbooks, write_sharded_workbooks
-from casemill.sources.workbooks import scan_workbooks, workbook_files
+from casemill.sinks.workbooks import write_named_workbooks, write_sharded_workbooks, write_workbooks
+from casemill.sources.workbooks import read_workbooks, scan_workbooks
 from casemill.sources.xlsx import read_first_sheet
 from tests.helpers import assert_same_rows, files_below, frame, tuples
 from tests.xlsx_files import assemble, read_grid, text_row, workbook
@@ -77,7 +77,7 @@ def test_awkward_text_survives_a_sharded_round_trip(spark, tmp_path):
     per_shard = written.groupBy("shard").agg(F.count("*"), F.sum("data_rows"))
     assert_same_rows(per_shard, [("a/b", 3, 45), ("c", 1, 1)])
     assert set(files_below(tmp_path)) == {file for (file,) in tuples(written.select("file"))}
-    workbooks = scan_workbooks(workbook_files(spark, f"{tmp_path}/*.xlsx"))
+    workbooks = read_workbooks(spark, f"{tmp_path}/*.xlsx")
     assert_same_rows(workbooks.rows({c: [c] for c in table.columns}).select(*table.columns), rows)
 
 
@@ -88,3 +88,16 @@ def test_rows_beyond_the_sheet_limit_go_on_in_further_files(spark, tmp_path):
         write_named_workbooks(table, str(tmp_path), "cells", max_data_rows=3)
         found = {name: [*read_grid(data).values()] for name, data in files_below(tmp_path).items()}
         assert found == {"full.xlsx": [*"n012"], "full.2.xlsx": [*"n345"], "sub/none.xlsx": ["n"]}
+
+
+def test_an_overlong_cell_is_written_whole_and_reported(spark, tmp_path, caplog):
+    write_workbooks(frame(spark, "remark string", [("x" * 40_000,)]), str(tmp_path))
+    (content,) = files_below(tmp_path).values()
+    assert read_grid(content)[2, 1] == "x" * 40_000
+    assert "1 cells" in caplog.text and "32767" in caplog.text
+
+
+def test_small_numbers_are_spelled_without_an_exponent():
+    assert read_first_sheet(assemble(text_row("h") + "<row><c><v>1E-5</v></c></row>"))[1] == [
+        ["0.00001"]
+    ]

@@ -1,14 +1,17 @@
 """The workbook jobs against a plain Python reading of the same files."""
 
-from collections import Counter
+import re
+from collections import Counter, defaultdict
 from datetime import date, datetime
 from pathlib import Path
 
 import pytest
 
-from casemill.plans.workbook_jobs import CaseWorkbookStore, export_each_workbook
-from casemill.queries import long_table_sql, reports_sql, streams, workbooks
-from casemill.queries.inputs import RUN_TIME, Inputs
+from casemill.plans.site_variants import merge_variants
+from casemill.plans.workbook_jobs import CaseWorkbookStore
+from casemill.plans.workbook_runs import WorkbookRuns
+from casemill.queries import audits_sql, long_table_sql, reports_sql, streams, workbooks
+from casemill.queries.inputs import RUN_TIME, Inputs, Run
 from casemill.register import CLASS, LONG_TABLE_COLUMNS, PATIENT, TEST_TYPE, VARIANT_COLUMNS
 from casemill.sinks.snapshots import Snapshot
 from casemill.sources.workbooks import scan_workbooks
@@ -16,7 +19,7 @@ from tests.helpers import (
     SOME_DAY,
     assert_matches_sql,
     assert_same_rows,
-    files_below,
+    csv_parts,
     frame,
     read_records,
     run_sql,
@@ -83,7 +86,7 @@ def test_resolve_workbook_headers(spark, sample_folder, files, headers):
     assert_same_rows(workbooks.resolve_workbook_headers(spark, sample_folder), expected)
 
 
-def test_validation_and_streamed_intake(spark, sample_folder, files, headers):
+def test_validation_and_streamed_intake(spark, sample_folder, files, headers, tmp_path):
     unreadable = [f["path"] for f in files if f["kind"] == "cases" and f["grid"] is None]
     checks = [(path, "unreadable", None, None) for path in unreadable]
     receipts = [(path, "unreadable", 0, 0) for path in unreadable]
@@ -96,7 +99,11 @@ def test_validation_and_streamed_intake(spark, sample_folder, files, headers):
         else:
             checks.append((path, "no_patient_column", missing, len(rows)))
             receipts.append((path, "no_patient_column", 0, 0))
-    assert_same_rows(workbooks.validate_case_workbooks(spark, sample_folder), checks)
+    run = Run(folder=str(tmp_path))
+    assert_same_rows(workbooks.validate_case_workbooks(spark, sample_folder, run), checks)
+    quarantined = [row[:2] for part in csv_parts(tmp_path / "quarantine") for row in part[1:]]
+    assert quarantined
+    assert_same_rows(quarantined, [row[:2] for row in checks if "complete" not in row[1]])
     assert_same_rows(streams.stream_workbook_intake(spark, sample_folder), receipts)
 
 
@@ -152,47 +159,117 @@ def test_no_readable_sender_lookup_gives_a_warning_and_no_rows(spark, tmp_path,
     assert "no readable sender lookup" in caplog.text
 
 
-def test_long_table_from_workbooks(spark, sample_folder, files, headers, tmp_path):
-    """Each workbook gives what the SQL statement gives for its rows alone."""
+@pytest.fixture(scope="module")
+def single_runs(sample_folder, files, headers, tmp_path_factory) -> list[tuple[str, list, str]]:
+    """Each accepted workbook with its columns and a folder of tables that has its rows alone."""
     rules = {name: read_records(sample_folder, name) for name in ("recode_rules", "variant_rules")}
     allow_list = [(key,) for key, _ in allow_entries(files, headers)]
-    expected = []
-    for number, (path, found, rows) in enumerate(accepted(files, headers)):
+    runs = []
+    for path, found, rows in accepted(files, headers):
         neutral = {} if TEST_TYPE in found else {TEST_TYPE: "Exom/Nephro"}
         neutral |= {} if set(found) & set(VARIANT_COLUMNS) else {CLASS: "any"}
         sheet = [row | neutral | {"row_id": at, "sheet_id": 1} for at, row in enumerate(rows)]
-        tables = rules | {"case_rows": sheet, "allow_list": allow_list}
-        folder = write_tables(tmp_path / str(number), **tables)
-        columns, table = run_sql(long_table_sql.LONG_TABLE_EXPORT, folder)
-        shown = [[v if c in found else None for c, v in zip(columns, row)] for row in table]
-        expected += {(path, *row) for row in shown}
+        tables = (rules if CLASS in found else {}) | {"case_rows": sheet, "allow_list": allow_list}
+        runs.append((path, found, write_tables(tmp_path_factory.mktemp("run"), **tables)))
+    return runs
+
+
+def long_tables(single_runs, statement: str) -> list[tuple]:
+    tables = []
+    for path, found, folder in single_runs:
+        columns, rows = run_sql(statement, folder)
+        tables += {(path, *[v if c in found else None for c, v in zip(columns, r)]) for r in rows}
+    return tables
+
+
+def test_long_table_from_workbooks(spark, sample_folder, single_runs):
+    expected = long_tables(single_runs, long_table_sql.LONG_TABLE_EXPORT)
     assert_same_rows(workbooks.long_table_from_workbooks(spark, sample_folder), expected)
 
 
+def test_the_run_report_has_the_audits_of_each_workbook_alone(spark, sample_folder, single_runs):
+    """One workbook of each layout is compared, and those without rows."""
+    report = workbooks.workbook_run_report(spark, sample_folder).collect()
+    assert {row.path for row in report} == {path for path, _, _ in single_runs}
+    blank = {r.path for r in report if (r.stage, r.measure, r.figure) == ("input", "row_count", 0)}
+    layouts = {(*found, path in blank): (path, found, folder) for path, found, folder in single_runs}
+    for path, found, folder in layouts.values():
+        expected = []
+        for section in {row.section for row in report}:
+            columns, rows = run_sql(getattr(audits_sql, section.upper()), folder)
+            for figures in (dict(zip(columns, row)) for row in rows):
+                labels = figures.pop("stage", ""), figures.pop("column_name", "")
+                figures.pop("stage_no", None)
+                if labels[1] in ("", *found):
+                    expected += [(path, section, *labels, *figure) for figure in figures.items()]
+        assert len(expected) == 111 or len(found) < 10
+        assert_same_rows([row for row in report if row.path == path], expected)
+
+
+def test_merged_records_count_all_their_sources(spark, sample_folder, single_runs):
+    register = run_sql(long_table_sql.LONG_TABLE_ALL_PATIENTS, sample_folder)[1]
+    rows = long_tables(single_runs, long_table_sql.LONG_TABLE_ALL_PATIENTS)
+    rows += [(None, *row) for row in register]
+    with_variants, sources = {row[1] for row in rows if row[7:] != (None,) * 4}, defaultdict(set)
+    for path, patient, *_, gene, change, protein, label in rows:
+        if patient and (patient not in with_variants or {gene, change, protein, label} != {None}):
+            sources[patient, gene, change].add(path)
+    expected = [(*key, None in paths, len(paths - {None})) for key, paths in sources.items()]
+    merged = workbooks.merge_site_variants(spark, sample_folder)
+    assert_same_rows(merged.select(PATIENT, "gen", "cdna", "in_register", "workbook_count"), expected)
+
+
+def test_the_latest_report_wins_then_the_register_then_the_smallest_text(spark):
+    _ = None
+    columns = ", ".join(f"{c} string" for c in (PATIENT, *VARIANT_COLUMNS, "befunddatum"))
+    register = [("A", "G", "c", "p.z", "VUS", "2021-05-01"), ("B",), ("C", _, _, _, _, "2020-01-01")]
+    sites = [
+        ("one", "A", "G", "c", "p.a", _, "2021-05-01"),
+        ("one", "A", "G", "c", _, "Pathogenic", "2022-01-01"),
+        ("two", "A", "G", "c", _, "Benign", "2022-01-01"),
+        ("two", "A", "G", "c", "p.undated", "Aged"),
+        ("two", "B", _, _, "p.only"),
+        ("two", "", "G"),
+        ("two", _, "G"),
+    ]
+    merged = merge_variants(frame(spark, columns, register), frame(spark, f"path string, {columns}", sites))
+    assert_same_rows(
+        merged,
+        [
+            ("A", "G", "c", "p.z", "Benign", "2022-01-01", 4, True, 2),
+            ("B", _, _, "p.only", _, _, 0, False, 1),
+            ("C", _, _, _, _, "2020-01-01", 0, True, 0),
+        ],
+    )
+
+
 def test_each_workbook_is_written_with_the_columns_it_has(spark, sample_folder, tmp_path):
     layouts = {
         "/a/bare.xlsx": workbook(["Note", "Nr"], ["x", "1"], ["y"], [None, "2"]),
         "/b/bare.xlsx": workbook(["Nr", "cDNA"], ["1"], [None, "c.832T>A"], ["2"], ["2"]),
-        "/b/other.xlsx": workbook(["Nr", "Test"], ["1", "Panel"]),
+        f"file:/{'long/' * 60}other.xlsx": workbook(["Nr", "Test"], ["1", "Panel"]),
         "/b/keyless.xlsx": workbook(["Note"], ["x"]),
     }
     choices = {PATIENT: ["Nr"], TEST_TYPE: ["Test"], "bemerkung": ["Note"], "cdna": ["cDNA"]}
     snapshot = Snapshot(str(tmp_path), "long", run_time=RUN_TIME)
     cases = scan_workbooks(frame(spark, FILES, layouts.items()))
     rules = Inputs(spark, sample_folder).class_rules
-    tables = export_each_workbook(cases, choices, rules, None, snapshot)
+    tables = WorkbookRuns.of(cases, choices, rules).export(None, snapshot)
 
     assert tables.dropna(how="all", subset=[TEST_TYPE, CLASS]).isEmpty()
     assert Path(snapshot.path).name == "long.2026-01-15_06-30-00.xlsx"
     written = {
-        name.removesuffix(".long.2026-01-15_06-30-00.xlsx"): list(read_grid(content).values())
-        for name, content in files_below(snapshot.path).items()
-    }
-    assert written == {
-        "a/bare.xlsx": [PATIENT, "bemerkung", "1", "x", "1", "y", "2"],
-        "b/bare.xlsx": [PATIENT, "cdna", "1", "c.832T>A", "2"],
-        "b/other.xlsx": [PATIENT, TEST_TYPE],
+        path: list(read_grid(Path(snapshot.path, file).read_bytes()).values())
+        for part in csv_parts(Path(snapshot.path, "manifest"))
+        for path, file, _ in part[1:]
+        if re.fullmatch(r"\w+-xlsx-[0-9a-f]{64}\.long\.2026-01-15_06-30-00\.xlsx", file)
     }
+    assert [written.get(path) for path in layouts] == [
+        [PATIENT, "bemerkung", "1", "x", "1", "y", "2"],
+        [PATIENT, "cdna", "1", "c.832T>A", "2"],
+        [PATIENT, TEST_TYPE],
+        None,
+    ]
 
 
 def test_report_transfer_from_workbooks(spark, sample_folder, files, headers, tmp_path):
