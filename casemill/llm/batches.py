@@ -8,16 +8,30 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+# Bytes that reach Python in one batch, and that numpy then works on at once.
+BATCH_BYTES = 4 << 20
 CHUNK_BYTES = 256 << 10
 
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 # Cells of a summed array that travel in one row.
 _STRIP_CELLS = 1 << 14
 _STRIPS = "start long, cells binary"
 
 
+def limit_batches(spark: SparkSession) -> None:
+    """Bound the session's Arrow batches to ``BATCH_BYTES``, unless it has chosen a bound itself.
+
+    Spark's default suits short rows. With documents, a task holds several copies of 64 MB outside
+    the heap. The setting has to outlast this call, since results are computed lazily.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, str(BATCH_BYTES))
+
+
 def chunk_slices(texts: pa.Array, chunk_bytes: int = CHUNK_BYTES) -> Iterator[slice]:
     """Runs of whole texts that hold at most ``chunk_bytes`` plus one text."""
     sizes = pc.binary_length(texts).fill_null(0).to_numpy().astype(np.int64) + 1
@@ -41,6 +55,7 @@ def map_texts(
     def on_batch(texts: pa.Array) -> pa.Array:
         return pa.concat_arrays([function(chunk) for chunk in chunks(texts, chunk_bytes)])
 
+    limit_batches(SparkSession.active())
     return F.arrow_udf(on_batch, returns)(text)
 
 
@@ -97,6 +112,7 @@ def sum_over_tasks(
                 sums[start] = sums.get(start, 0) + cells
         yield from (as_row(start, cells) for start, cells in sums.items())
 
+    limit_batches(rows.sparkSession)
     merged = rows.mapInArrow(accumulate, _STRIPS).repartition("start").mapInArrow(merge, _STRIPS)
     result = np.zeros(shape, dtype)
     for start, cells in _strips(merged.toArrow(), dtype):

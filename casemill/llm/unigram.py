@@ -21,7 +21,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from casemill.llm.batches import chunk_slices, map_texts
+from casemill.llm.batches import chunk_slices, limit_batches, map_texts
 from casemill.storage import materialize
 
 # No word is empty, so the empty text can stand for the end token.
@@ -44,6 +44,7 @@ def unigram_scores(
     ``train_tokens`` and ``unigram_score``, the sum of ``log10((count + 1) / (N + V + 1))`` for
     ``N`` training tokens of ``V`` kinds.
     """
+    limit_batches(docs.sparkSession)
     flagged = docs.select("text", F.coalesce(is_training, F.lit(False)).alias("is_training"))
     counted = flagged.mapInArrow(_count_tokens, "token string, uses long, count long")
     sums = [F.sum(name).alias(name) for name in ("uses", "count")]
