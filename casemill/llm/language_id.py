@@ -8,8 +8,8 @@ reliable for it. If the runner-up is nearly as close, the text is flagged as amb
 
 A prediction depends on the whole text and nothing else. A null text or one without a letter is
 ``und`` with score 0, as is every text if there was nothing to learn from. Training ignores rows
-without a language or a letter and counts repeated rows each time. Ties go to the language that
-comes first by code point.
+without a language or a letter. Repeated rows each get their prediction, and ties go to the
+language that comes first by code point.
 """
 
 from __future__ import annotations
@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 
 from casemill.errors import ConfigError
 from casemill.llm.batches import histories, map_texts, sum_over_tasks, terminated_bytes
+from casemill.storage import materialize
 
 UNDETERMINED = "und"
 NGRAM_BYTES = (2, 3, 4)
@@ -57,11 +58,12 @@ class LanguageModel:
     reliability: np.ndarray
 
     @classmethod
-    def fit(cls, labelled: DataFrame, documents_per_language: int = 20_000) -> LanguageModel:
+    def fit(cls, labelled: DataFrame, documents_per_language: int = 5_000) -> LanguageModel:
         """Learn from the ``text`` and ``lang`` of ``labelled``.
 
         A language with more than ``documents_per_language`` rows is thinned to about that many by
-        a hash of the text. Every language weighs the same, however many rows it has.
+        a hash of the text. Every language weighs the same, however many rows it has, and a text
+        counts once however often it was copied.
         """
         usable = labelled.select("text", "lang").where(
             F.isnotnull("lang") & F.col("text").rlike(r"\p{L}")
@@ -77,7 +79,8 @@ class LanguageModel:
         label = (F.array_position(F.lit(languages), F.col("lang")) - 1).cast("int")
         rows_of_language = F.get(F.lit([sizes[language] for language in languages]), label)
         is_drawn = F.pmod(F.xxhash64("text"), rows_of_language) < documents_per_language
-        sample = usable.where(is_drawn).select("text", label.alias("label"))
+        drawn = usable.where(is_drawn).select("text", label.alias("label"))
+        sample = materialize(drawn.distinct(), "sample")
 
         counts = sum_over_tasks(sample, _count_ngrams, (len(languages), 1 << BUCKET_BITS))
         weights = _bit_classifiers(counts, code)
