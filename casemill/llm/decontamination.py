@@ -41,15 +41,19 @@ from casemill.llm.passages import (
     project,
     term_vectors,
 )
+from casemill.llm.prefix_sums import running_totals
 from casemill.operators.joins import join_null_safe
 from casemill.storage import materialize
 
 # An item without a stated answer is taken to end in it, as a cloze item does.
 CLOSING_WORDS = 4
 
-# Passages of the corpus whose cosines are held in memory at once.
+# Bytes of the corpus that are projected at once, and passages whose cosines are then held at once.
+_SEARCH_BYTES = 96 << 10
 _SEARCH_ROWS = 4096
 
+_ID_BYTES = 8
+
 _MATCH = pa.struct(
     [
         ("item_id", pa.int64()),
@@ -94,7 +98,7 @@ class _Block(NamedTuple):
 class Decontamination:
     """A search for the rows of ``benchmark``, which has an integer ``item_id`` and a ``text``.
 
-    ``answer`` names its column of answers, if it has one. A block holds about ``block_bytes`` of
+    ``answer`` names its column of answers, if it has one. A block holds ``block_bytes`` of
     items. Its space has ``rank`` dimensions and is fitted on its own passages and those of about
     ``sample_documents`` documents; all documents are searched.
     """
@@ -139,25 +143,30 @@ class Decontamination:
 
     def _searches(self, docs: DataFrame) -> list[DataFrame]:
         """Per block of the benchmark, a table of every row's key and ``matches``."""
-        answer = F.col(self.answer) if self.answer else F.lit(None)
-        items = self.benchmark.select("item_id", "text", answer.cast("string").alias("answer"))
-        items = materialize(items.distinct(), "items")
-        size = F.sum(F.octet_length(F.concat_ws(" ", "text", "answer")) + 8)
-        blocks = math.ceil((items.agg(size).first()[0] or 1) / self.block_bytes)
-
         idf, passage_count = inverse_frequencies(docs)
         step = docs.count() // self.sample_documents + 1
         sample = docs.where(F.xxhash64("doc_id", "text") % step == 0).select("text")
         sample = materialize(sample, "sample")
 
-        searches, thresholds = [], self.thresholds
-        for number in range(blocks):
-            own = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == number)
-            block = self._prepared(own, idf, sample, passage_count / step)
-            found = map_texts("text", partial(_search, block, thresholds), _MATCHES, 96 << 10)
-            searches.append(materialize(docs.select(*key_columns(), found.alias("matches")), "hits"))
+        searches = []
+        for items in self._blocks():
+            block = self._prepared(items, idf, sample, passage_count / step)
+            search = partial(_search, block, self.thresholds)
+            found = map_texts("text", search, _MATCHES, _SEARCH_BYTES).alias("matches")
+            searches.append(materialize(docs.select(*key_columns(), found), "matches"))
         return searches
 
+    def _blocks(self) -> list[DataFrame]:
+        """The distinct items, in at least one run of at most ``block_bytes`` plus one item."""
+        answer = F.col(self.answer) if self.answer else F.lit(None)
+        items = self.benchmark.select("item_id", "text", answer.cast("string").alias("answer"))
+        size = F.octet_length(F.concat_ws(" ", "text", "answer")) + _ID_BYTES
+        ends = running_totals(items.distinct(), items.columns, {"end": size})
+        numbered = materialize(ends.withColumn("start", F.col("end") - size), "items")
+        block = F.floor(F.col("start") / self.block_bytes)
+        last = numbered.agg(F.zeroifnull(F.max(block))).first()[0]
+        return [numbered.where(block == n).select(*items.columns) for n in range(last + 1)]
+
     def _prepared(
         self, items: DataFrame, idf: np.ndarray, sample: DataFrame, sample_passages: float
     ) -> _Block:
@@ -201,7 +210,8 @@ def _flattened(searches: list[DataFrame]) -> DataFrame:
 
 def _words(passages: Passages, text: int, first: int = 0, end: float = math.inf) -> np.ndarray:
     """The terms of one text, or of those of its strides that lie in a range of rows."""
-    terms = passages.strides[max(first, passages.bounds[text]) : min(end, passages.bounds[text + 1])]
+    own_first, own_end = passages.bounds[text : text + 2]
+    terms = passages.strides[max(first, own_first) : min(end, own_end)]
     return terms[terms > 0]
 
 
@@ -212,7 +222,10 @@ def _answers(items: Passages, stated: Passages) -> list[bytes]:
     ]
 
 
-def _candidates(block: _Block, passages: Passages, cosine: float) -> Iterator[tuple[int, int, float]]:
+def _candidates(
+    block: _Block, passages: Passages, cosine: float
+) -> Iterator[tuple[int, int, float]]:
+    """Each passage and query whose cosine reaches the threshold, with that cosine."""
     latent = project(passages, block.vocabulary, block.vectors)
     for first in range(0, len(latent), _SEARCH_ROWS):
         cosines = latent[first : first + _SEARCH_ROWS] @ block.queries
@@ -232,8 +245,8 @@ def _search(block: _Block, thresholds: Thresholds, texts: pa.Array) -> pa.Array:
         overlap = common / len(wanted)
         if common < thresholds.words or overlap < thresholds.overlap_with_answer:
             continue
-        rest = items.bounds[item + 1] - item_row
-        has_answer = block.answers[item] in _words(passages, text, row - 1, row + rest + 2).tobytes()
+        item_end = row + items.bounds[item + 1] - item_row
+        has_answer = block.answers[item] in _words(passages, text, row - 1, item_end + 2).tobytes()
         if has_answer or overlap >= thresholds.overlap:
             match = (overlap, cosine, has_answer, int(row - passages.bounds[text]) * STRIDE)
             best[text][item] = max(best[text].get(item, match), match)
