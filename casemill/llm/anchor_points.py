@@ -98,8 +98,8 @@ def _syndrome(half: str) -> Column:
 
 
 def _home(half: str) -> Column:
-    wrong_bit = F.shiftright(F.call_function("shiftleft", F.lit(1).cast("long"), _syndrome(half)), 1)
-    return F.col(half).bitwiseXOR(wrong_bit)
+    wrong_bits = F.lit([0, *[1 << bit for bit in range(_CODE_BITS)]])
+    return F.col(half).bitwiseXOR(F.get(wrong_bits, _syndrome(half)))
 
 
 def _moves(spark: SparkSession, max_distance: int) -> DataFrame:
@@ -120,8 +120,8 @@ def _moves(spark: SparkSession, max_distance: int) -> DataFrame:
 
 def _visits(halves: DataFrame, moves: DataFrame) -> DataFrame:
     """Add each ``anchor`` to visit. One visit per pair is enough, so none goes to a lower home."""
-    side = F.shiftright("half", _CODE_BITS)
-    placed = halves.withColumns({"side": side, "syndrome": _syndrome("half"), "home": _home("half")})
+    side, syndrome = F.shiftright("half", _CODE_BITS), _syndrome("half")
+    placed = halves.withColumns({"side": side, "syndrome": syndrome, "home": _home("half")})
     anchor = F.col("half").bitwiseXOR(F.col("flip"))
     visits = placed.join(moves, ["side", "syndrome"]).withColumn("anchor", anchor)
     return visits.where(F.col("anchor") >= F.col("home"))

@@ -202,7 +202,11 @@ def _tuned_weights(predictors: Predictors, sample: pa.Array) -> Weights:
 
 
 def _read(
-    predictors: Predictors, start: Weights, history: np.ndarray, starts: np.ndarray, sizes: np.ndarray
+    predictors: Predictors,
+    start: Weights,
+    history: np.ndarray,
+    starts: np.ndarray,
+    sizes: np.ndarray,
 ) -> tuple[np.ndarray, Weights]:
     """The bits of some texts, ordered longest first, and the weights that each ends with."""
     weights = Weights(*[np.repeat(part, len(sizes), axis=1) for part in start])

@@ -98,11 +98,9 @@ class Mixture:
             .withColumn("finish", F.try_divide(sent, F.col("target")))
         )
 
-        stream = running_totals(
-            timed,
-            ["finish", *shuffle, "queue", "mix_epoch"],
-            {"spent": is_wanted.cast("long") * F.col("cost"), "mix_position": is_wanted.cast("int")},
-        )
+        counts = is_wanted.cast("long")
+        totals = {"spent": counts * F.col("cost"), "mix_position": counts}
+        stream = running_totals(timed, ["finish", *shuffle, "queue", "mix_epoch"], totals)
         is_taken = is_wanted & (F.col("spent") <= budget)
         place = F.when(is_taken, F.struct("mix_position", "mix_epoch"))
         document = [*measured.columns, "rows", "source_size", "target"]

@@ -79,7 +79,7 @@ class TokenFiles:
     def _scanned(self, files: DataFrame) -> DataFrame:
         """Per block, the offsets at which documents end."""
         tokens = F.expr(f"max(size_bytes) div {self.token_bytes}").alias("file_tokens")
-        sized = files.where(F.isnotnull("path")).groupBy("path").agg(tokens).where("file_tokens > 0")
+        sized = files.groupBy("path").agg(tokens).where("path IS NOT NULL AND file_tokens > 0")
         firsts = F.sequence(F.lit(0), F.col("file_tokens") - 1, F.lit(self.block_tokens))
         blocks = sized.select("path", F.explode(firsts).alias("first"), "file_tokens")
         cores = files.sparkSession.sparkContext.defaultParallelism

@@ -68,7 +68,7 @@ def slot(doc_id: Column | str) -> Column:
 
 
 def build_index(docs: DataFrame, only: Iterable[str] | None = None) -> DataFrame:
-    """The postings ``trigram``, ``block``, ``members`` of all byte trigrams, or of ``only`` some."""
+    """The postings ``trigram``, ``block``, ``members`` of all byte trigrams or ``only`` some."""
     folded = docs.select(
         slot("doc_id").alias("slot"), F.lower(or_empty("text")).cast("binary").alias("bytes")
     )

@@ -31,7 +31,8 @@ def test_only_the_article_is_left_of_a_full_page(spark, extractor):
         <ul><li>Item<li>Other</ul><footer>Posted today</footer>
         <section class="comments"><article><p>{LONG}</p></article></section></article>
         <aside><p>{LONG}</p></aside></main><div>Unmarked notice</div><footer>&copy; Site"""
-    blocks = ["Fish & chips", "Short.", "One two three 🧊 <p> 1 < 2", f"{LONG} More", "Item", "Other"]
+    blocks = ["Fish & chips", "Short.", "One two three 🧊 <p> 1 < 2", f"{LONG} More"]
+    blocks += ["Item", "Other"]
     assert per_text(spark, [page, page], extractor.main_text) == ["\n\n".join(blocks)] * 2
 
 
@@ -67,7 +68,9 @@ def test_odd_and_very_long_pages(spark, extractor):
     assert per_text(spark, [], extractor.main_text) == []
 
 
-@pytest.mark.parametrize("piece", ["<a ", '<a b="', "<!--", "<div>", "</div>", "<script ", "<a =", "&"])
+@pytest.mark.parametrize(
+    "piece", ["<a ", '<a b="', "<!--", "<div>", "</div>", "<script ", "<a =", "&"]
+)
 def test_broken_markup_takes_linear_time(piece):
     assert text_blocks(f"<p>text</p>{piece * 100_000}")[0].text == "text"
 

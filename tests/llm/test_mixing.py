@@ -25,7 +25,8 @@ def test_the_stream_is_that_of_one_sorted_queue(spark, set_conf, monkeypatch):
     set_conf({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     monkeypatch.setattr("casemill.operators.groups.BROADCAST_ROWS", 0)
     chance, weights, budget = random.Random(2), {"hot": 1, "cold": 3, None: 4}, 4000
-    sizes = {n: (chance.choice([*weights, "hot", "hot"]), chance.randint(1, 30)) for n in range(400)}
+    sources = [*weights, "hot", "hot"]
+    sizes = {n: (chance.choice(sources), chance.randint(1, 30)) for n in range(400)}
     docs = documents(spark, [sized(n, *facts) for n, facts in sizes.items()]).repartition(5)
     draws = dict(tuples(docs.select("doc_id", F.xxhash64(F.lit(7), "doc_id", F.xxhash64("text")))))
 

@@ -69,8 +69,11 @@ def test_no_documents_give_no_rows(spark, tmp_path, job):
 def test_quality_rules_and_secret_scan_run_no_python_and_shuffle_no_text(
     spark, tmp_path, monkeypatch, capsys, stage
 ):
-    write = DataFrame.write.fget
-    monkeypatch.setattr(DataFrame, "write", property(lambda df: df.explain("formatted") or write(df)))
+    def explain_and_write(rows, write=DataFrame.write.fget):
+        rows.explain("formatted")
+        return write(rows)
+
+    monkeypatch.setattr(DataFrame, "write", property(explain_and_write))
     folder = write_folder(tmp_path, CLEAN)
     stage(spark, queries.table(spark, folder, "documents"), folder).explain("formatted")
     plans = capsys.readouterr().out
