@@ -28,7 +28,7 @@ PER_PATIENT_PREFIX = "transfer_log"
 
 @dataclass(frozen=True)
 class TransferLogs:
-    """Where a day's logs go. The log ``per_patient``, whose cells have no size limit, is optional."""
+    """Where a day's logs go. That ``per_patient``, whose cells have no size limit, is optional."""
 
     folder: str
     run_date: date = field(default_factory=lambda: utc_time().date())
@@ -96,13 +96,14 @@ class Transfer:
     def case_outcomes(self, sheets: DataFrame, copies: DataFrame) -> DataFrame:
         """Each cohort case, whether its patient ``is_recent``, and what was copied for them."""
         shown = ["eingang", "standort", "sub_panel"]
-        is_recent = F.bool_or(F.col("eingang") >= self.cutoff).eqNullSafe(True)
+        is_recent = {"is_recent": F.bool_or(F.col("eingang") >= self.cutoff).eqNullSafe(True)}
         copied = copies.groupBy(PATIENT).agg(
-            F.count_if("copied").alias("reports_copied"), total("bytes_written").alias("bytes_copied")
+            F.count_if("copied").alias("reports_copied"),
+            total("bytes_written").alias("bytes_copied"),
         )
         cases = self.cohort.cases(sheets, shown)
         return (
-            with_group_values(cases, [PATIENT], {"is_recent": is_recent}, CASE_KEYS[0], copied, "left")
+            with_group_values(cases, [PATIENT], is_recent, CASE_KEYS[0], copied, "left")
             .select(*CASE_KEYS, *shown, "is_recent", "reports_copied", "bytes_copied")
             .fillna(0)
         )

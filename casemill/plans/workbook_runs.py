@@ -151,7 +151,9 @@ class WorkbookRuns:
             {column: F.when(_has(column), F.col(column)) for column in (TEST_TYPE, CLASS)}
         )
 
-    def _last_stages(self, recoded: DataFrame, allow_list: DataFrame | None) -> dict[str, DataFrame]:
+    def _last_stages(
+        self, recoded: DataFrame, allow_list: DataFrame | None
+    ) -> dict[str, DataFrame]:
         allowed = recoded
         if allow_list is not None:
             listed = join_salted(recoded, allowed_patients(allow_list), PATIENT, spread_by="path")

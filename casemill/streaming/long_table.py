@@ -50,7 +50,7 @@ class MaintainedLongTable:
         self.rules, self.allow_list = rules, allow_list
         self._position = settings.order.position
         is_exome = F.col(TEST_TYPE) == settings.test_type
-        # A new test type also decides whose number is handed down, so it reaches a case's first row.
+        # A new test type also decides whose number is handed down, so both must be written anew.
         names_patient = is_exome & is_written(PATIENT)
         barriers = {TEST_TYPE: names_patient & is_written(TEST_TYPE), PATIENT: names_patient}
         self._sheets = FilledSheets(

@@ -92,6 +92,11 @@ def files_below(folder: Path | str) -> dict[str, bytes]:
     return {str(path.relative_to(folder)): path.read_bytes() for path in found}
 
 
+def csv_rows(folder: Path | str) -> list[list[str]]:
+    """The records of all CSV files in a folder, without their headers."""
+    return [row for part in csv_parts(folder) for row in part[1:]]
+
+
 def csv_parts(folder: Path | str) -> list[list[list[str]]]:
     """The records of each CSV file in a folder, in name order and read without Spark."""
     parts = []

@@ -73,7 +73,8 @@ def test_only_year_folders_directly_below_the_root_count(spark):
 
 
 def test_every_path_is_named_by_one_rule(spark):
-    hints = {"/a b/Fälle.xlsx": "F-lle-xlsx", "file:/a/../b": "b", "": "", "/" + "n" * 300: "n" * 48}
+    hints = {"/a b/Fälle.xlsx": "F-lle-xlsx", "file:/a/../b": "b", "": ""}
+    hints["/" + "n" * 300] = "n" * 48
     digests = {path: hashlib.sha256(path.encode()).hexdigest() for path in hints}
     assert_maps(spark, paths.flat_name, {path: f"{hints[path]}-{digests[path]}" for path in hints})
 

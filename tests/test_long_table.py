@@ -20,7 +20,7 @@ from casemill.plans.long_table import LongTable
 from casemill.register import PATIENT, TEST_TYPE
 from casemill.sinks.snapshots import Snapshot
 from casemill.sources.tables import SCHEMAS
-from tests.helpers import assert_same_rows, case_rows, csv_parts, files_below, frame, write_tables
+from tests.helpers import assert_same_rows, case_rows, csv_rows, files_below, frame, write_tables
 from tests.xlsx_files import grid_rows, read_grid, workbook
 
 EXAMPLE_CONFIG = Path(__file__).parents[1] / "examples" / "long_table.json"
@@ -95,8 +95,7 @@ def test_export_writes_the_allowed_patients_and_counts_the_stages(spark, sheets,
     assert_same_rows(export.table, EXPORTED)
     assert export.rows_per_stage == {"input": 12, "exome": 9, "kept": 6, "expanded": 9, "final": 7}
     assert export.patients == 3
-    parts = csv_parts(tmp_path / "long.2026-01-02_03-04-05.csv")
-    written = [row for part in parts for row in part[1:]]
+    written = csv_rows(tmp_path / "long.2026-01-02_03-04-05.csv")
     assert_same_rows(written, [[cell or "" for cell in row] for row in EXPORTED])
 
 
@@ -145,10 +144,10 @@ def test_the_command_line_runs_from_xlsx_to_xlsx(spark, tmp_path):
     assert found == list(mapping.values())
     assert [[*row.values()] for row in rows] == [[cell or _ for cell in row] for row in EXPORTED]
 
-    figures = {tuple(row[2:5]): row[5] for part in csv_parts(report / "figures") for row in part[1:]}
+    figures = {tuple(row[2:5]): row[5] for row in csv_rows(report / "figures")}
     assert len(figures) == 111 and figures["final", "", "row_count"] == "7.0"
     assert figures["", PATIENT, "cells_filled"] == "4.0"
-    (layout,) = [row[1:] for part in csv_parts(report / "workbooks") for row in part[1:]]
+    (layout,) = [row[1:] for row in csv_rows(report / "workbooks")]
     assert layout == ["12", "10", "", "Gen...16"]
 
 

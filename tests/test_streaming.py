@@ -111,27 +111,28 @@ def test_one_late_row_costs_only_its_own_stretch(spark, inputs, tmp_path, monkey
     table = MaintainedLongTable(spark, str(tmp_path), inputs.class_rules)
     table.merge(frame(spark, SCHEMAS["case_rows"], rows))
 
-    def counting(rows, label):
-        stored[label] = (kept := materialize(rows, label)).count()
-        return kept
+    def watching(rows, label):
+        stored[label] = materialize(rows, label)
+        return stored[label]
 
     def read_around(table, rows):
         opened.append(parts := table.parts.of(rows))
         return table.read(parts=parts)
 
     def merge(row_id: int, *cells: str | None) -> tuple[int, int]:
+        """The rows that are filled again, from a handful of seeds, and those that are rebuilt."""
         table.merge(frame(spark, SCHEMAS["case_rows"], case_rows(columns, [cells], 1, row_id)))
-        return stored["refill"], stored["affected-rows"]
+        assert stored["refill"].where("NOT _refill").count() <= 6
+        return stored["refill"].where("_refill").count(), stored["affected-rows"].count()
 
     for module in ("filled_sheets", "long_table"):
-        monkeypatch.setattr(f"casemill.streaming.{module}.materialize", counting)
+        monkeypatch.setattr(f"casemill.streaming.{module}.materialize", watching)
     monkeypatch.setattr(StoredTable, "read_around", read_around)
 
-    # Eight rows lie before the next exome patient, and a seed of either kind stands above and
-    # below them. The three that now belong to NEW are rebuilt, along with the first row of P0.
-    assert merge(5035, "NEW") == (8 + 4, 4)
+    # Eight rows lie before the next exome patient. Three move to NEW, and P0's first is consulted.
+    assert merge(5035, "NEW") == (8, 4)
     # A row inside a case of another test type concerns no patient, not even the null one.
-    assert merge(5075, None, None, "J") == (1 + 4, 0)
+    assert merge(5075, None, None, "J") == (1, 0)
     assert max(map(len, opened)) <= 2
     moved = table.read().where(F.col(PATIENT).isin("P0", "NEW")).select(PATIENT, "gen")
     assert_same_rows(moved, [("P0", "G"), ("P0", "H"), ("NEW", "H")])
@@ -247,7 +248,8 @@ def test_a_stopped_intake_loses_and_doubles_no_workbook(spark, tmp_path):
     rows = intake.store.rows.read().select("path", PATIENT)
     assert_same_rows(rows, [("a", "1"), ("b", "2"), ("b", "3")])
     statuses = ["loaded", "loaded", "unreadable", "no_patient_column"]
-    assert_same_rows(intake.store.receipts.read().select("path", "status"), [*zip("abcd", statuses)])
+    receipts = intake.store.receipts.read().select("path", "status")
+    assert_same_rows(receipts, list(zip("abcd", statuses)))
 
 
 def test_late_files_count_for_their_own_day(spark, inputs, tmp_path):

@@ -23,6 +23,7 @@ from tests.helpers import (
     assert_same_rows,
     case_rows,
     csv_parts,
+    csv_rows,
     files_below,
     frame,
     tuples,
@@ -129,8 +130,8 @@ def test_the_log_per_file_survives_a_failing_log_per_patient(inputs, tmp_path):
     (tmp_path / "logs" / "transfer_log.2026-03-04.csv").mkdir(parents=True)
     with pytest.raises(OutputExistsError):
         inputs.transfer.run(inputs.sheets, inputs.listing, f"{tmp_path}/study", logs)
-    parts = csv_parts(tmp_path / "logs" / "transfer_log_per_file.2026-03-04.csv")
-    outcomes = [(row[2], row[3], row[4] == "NULL") for part in parts for row in part[1:]]
+    rows = csv_rows(tmp_path / "logs" / "transfer_log_per_file.2026-03-04.csv")
+    outcomes = [(row[2], row[3], row[4] == "NULL") for row in rows]
     assert outcomes == [(DUE[0], "false", False), (DUE[1], "true", True), (DUE[2], "true", True)]
 
 
@@ -216,7 +217,8 @@ def on_disk(tmp_path) -> TransferFiles:
     for name, content in files.items():
         (tmp_path / name).parent.mkdir(parents=True, exist_ok=True)
         (tmp_path / name).write_bytes(content)
-    return TransferFiles(*[f"{tmp_path}/{n}" for n in ("cases", "share", "sites.xlsx", "panels.xlsx")])
+    names = ("cases", "share", "sites.xlsx", "panels.xlsx")
+    return TransferFiles(*[f"{tmp_path}/{name}" for name in names])
 
 
 def test_the_transfer_runs_from_files_alone(inputs, on_disk, tmp_path, caplog):
@@ -245,7 +247,8 @@ def test_a_named_job_writes_to_the_chosen_folder_under_the_real_date(inputs, tmp
     assert cli.main([*command, "--destination", str(tmp_path)]) == 0
     assert files_below(tmp_path / "study") == {name: CONTENTS[name] for name in DUE[1:]}
     (log,) = (tmp_path / "logs").iterdir()
-    assert started <= date.fromisoformat(log.name.split(".")[1]) <= datetime.now(timezone.utc).date()
+    stamp = date.fromisoformat(log.name.split(".")[1])
+    assert started <= stamp <= datetime.now(timezone.utc).date()
 
 
 @pytest.mark.parametrize("options", [[], ["--resume"]])

@@ -19,7 +19,7 @@ from tests.helpers import (
     SOME_DAY,
     assert_matches_sql,
     assert_same_rows,
-    csv_parts,
+    csv_rows,
     frame,
     read_records,
     run_sql,
@@ -101,7 +101,7 @@ def test_validation_and_streamed_intake(spark, sample_folder, files, headers, tm
             receipts.append((path, "no_patient_column", 0, 0))
     run = Run(folder=str(tmp_path))
     assert_same_rows(workbooks.validate_case_workbooks(spark, sample_folder, run), checks)
-    quarantined = [row[:2] for part in csv_parts(tmp_path / "quarantine") for row in part[1:]]
+    quarantined = [row[:2] for row in csv_rows(tmp_path / "quarantine")]
     assert quarantined
     assert_same_rows(quarantined, [row[:2] for row in checks if "complete" not in row[1]])
     assert_same_rows(streams.stream_workbook_intake(spark, sample_folder), receipts)
@@ -192,7 +192,7 @@ def test_the_run_report_has_the_audits_of_each_workbook_alone(spark, sample_fold
     report = workbooks.workbook_run_report(spark, sample_folder).collect()
     assert {row.path for row in report} == {path for path, _, _ in single_runs}
     blank = {r.path for r in report if (r.stage, r.measure, r.figure) == ("input", "row_count", 0)}
-    layouts = {(*found, path in blank): (path, found, folder) for path, found, folder in single_runs}
+    layouts = {(run[0] in blank, *run[1]): run for run in single_runs}
     for path, found, folder in layouts.values():
         expected = []
         for section in {row.section for row in report}:
@@ -216,13 +216,18 @@ def test_merged_records_count_all_their_sources(spark, sample_folder, single_run
             sources[patient, gene, change].add(path)
     expected = [(*key, None in paths, len(paths - {None})) for key, paths in sources.items()]
     merged = workbooks.merge_site_variants(spark, sample_folder)
-    assert_same_rows(merged.select(PATIENT, "gen", "cdna", "in_register", "workbook_count"), expected)
+    counted = merged.select(PATIENT, "gen", "cdna", "in_register", "workbook_count")
+    assert_same_rows(counted, expected)
 
 
 def test_the_latest_report_wins_then_the_register_then_the_smallest_text(spark):
     _ = None
     columns = ", ".join(f"{c} string" for c in (PATIENT, *VARIANT_COLUMNS, "befunddatum"))
-    register = [("A", "G", "c", "p.z", "VUS", "2021-05-01"), ("B",), ("C", _, _, _, _, "2020-01-01")]
+    register = [
+        ("A", "G", "c", "p.z", "VUS", "2021-05-01"),
+        ("B",),
+        ("C", _, _, _, _, "2020-01-01"),
+    ]
     sites = [
         ("one", "A", "G", "c", "p.a", _, "2021-05-01"),
         ("one", "A", "G", "c", _, "Pathogenic", "2022-01-01"),
@@ -232,9 +237,9 @@ def test_the_latest_report_wins_then_the_register_then_the_smallest_text(spark):
         ("two", "", "G"),
         ("two", _, "G"),
     ]
-    merged = merge_variants(frame(spark, columns, register), frame(spark, f"path string, {columns}", sites))
+    tables = frame(spark, columns, register), frame(spark, f"path string, {columns}", sites)
     assert_same_rows(
-        merged,
+        merge_variants(*tables),
         [
             ("A", "G", "c", "p.z", "Benign", "2022-01-01", 4, True, 2),
             ("B", _, _, "p.only", _, _, 0, False, 1),
@@ -260,8 +265,7 @@ def test_each_workbook_is_written_with_the_columns_it_has(spark, sample_folder,
     assert Path(snapshot.path).name == "long.2026-01-15_06-30-00.xlsx"
     written = {
         path: list(read_grid(Path(snapshot.path, file).read_bytes()).values())
-        for part in csv_parts(Path(snapshot.path, "manifest"))
-        for path, file, _ in part[1:]
+        for path, file, _ in csv_rows(Path(snapshot.path, "manifest"))
         if re.fullmatch(r"\w+-xlsx-[0-9a-f]{64}\.long\.2026-01-15_06-30-00\.xlsx", file)
     }
     assert [written.get(path) for path in layouts] == [

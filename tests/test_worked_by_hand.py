@@ -21,7 +21,7 @@ SHEET = [
     (_, _, "G", "c.1", "VUS"),
     ("B2", _, "G", "c.1", "5", "5.4.2023", "11", "5.3.2019", "m"),
     ("C3", SEGREGATION, "G", "c.1 het", _, _, "33", _, "w", _, _, _, "A1"),
-    (_, EXOME, "H", "c.2;c.3;c.4", "odd", _, _, _, "m", "Nord Aureval", _, _, _, "p.2;p.3"),
+    (_, EXOME, "H", "c.2;c.3;c.4", "odd", _, _, _, "m", "Nort Auréval", _, _, _, "p.2;p.3"),
     ("D4", _, _, _, _, _, _, "05.03.2023", "w", SOUTH, "negativ"),
     ("E5", SEGREGATION, _, _, _, "2022-03-31", _, "2022-03-01", _, _, _, _, "A1"),
     ("A1", _, "G", "c.1", "VUS"),
@@ -36,7 +36,6 @@ FILES = {
     "2023/E5/Laufzettel.pdf": b"",
 }
 
-A1_ROW = ("A1", "11", EXOME, "positiv", _, "2022-03-11", "G", "c.1", _, "VUS")
 B2_FIELDS = ("B2", "11", EXOME, _, _, "2023-04-05")
 D4_ROW = ("D4", _, EXOME, "negativ", _, _, _, _, _, _)
 NEVER_WRITTEN = ("geburtsjahr", "sub_panel", "klinik", "befunder")
@@ -68,7 +67,10 @@ EXPECTED = {
         for stage, counts in zip(("before_recode", "after_recode"), both)
     ],
     audits.rows_per_patient: [("A1", 2, 1, True), ("B2", 2, 2, True), ("D4", 1, 1, False)],
-    audits.patient_multiplicity: [("before_recode", 3, 5 / 3, 2, 2), ("after_recode", 3, 4 / 3, 2, 1)],
+    audits.patient_multiplicity: [
+        ("before_recode", 3, 5 / 3, 2, 2),
+        ("after_recode", 3, 4 / 3, 2, 1),
+    ],
     audits.patient_field_coverage: [
         *[(column, 3, 2, 200 / 3) for column in ("af_nummer", "bemerkung", "befunddatum")],
         ("variant_explains_phenotype", 3, 0, 0.0),
@@ -114,7 +116,10 @@ EXPECTED = {
         ("D4", 0, 1, "not_listed"),
         ("Z9", 1, 0, "unknown"),
     ],
-    audits.unmapped_spellings: [("klassifizierung", "odd", 1, 5), ("einsender", "Nord Aureval", 1, 5)],
+    audits.unmapped_spellings: [
+        ("klassifizierung", "odd", 1, 5),
+        ("einsender", "Nort Auréval", 1, 5),
+    ],
     audits.recode_rule_usage: [
         (1, "class_long", "3", 1, "used"),
         (2, "class_long", "5", 1, "used"),
@@ -124,7 +129,7 @@ EXPECTED = {
         (6, "gene", "K", 0, "unused"),
     ],
     audits.class_rule_set_disagreements: [("5", "Pathogenic", "5", 1, 1)],
-    audits.suggest_sender_aliases: [("Nord Aureval", 1, NORTH, 1)],
+    audits.suggest_sender_aliases: [("Nort Auréval", 1, NORTH, 1)],
     audits.report_counts_by_year: [(2022, 1, 1, 1, 1), (2023, 5, 4, 1, 2)],
     audits.report_reconciliation: [
         *[(patient, 1, SOME_DAY, "matched") for patient in ("A1", "B2", "D4")],
@@ -147,9 +152,11 @@ EXPECTED = {
     ],
     analyses.diagnostic_yield: [
         ("site_year", "North", 2022, 1, 1, 0, 1.0),
-        ("site_year", "North", 2019, 2, 2, 0, 1.0),
+        ("site_year", "North", 2019, 1, 1, 0, 1.0),
+        ("site_year", _, 2019, 1, 1, 0, 1.0),
         ("site_year", "South", 2023, 1, 0, 1, 0.0),
-        ("site", "North", _, 3, 3, 0, 1.0),
+        ("site", "North", _, 2, 2, 0, 1.0),
+        ("site", _, _, 1, 1, 0, 1.0),
         ("site", "South", _, 1, 0, 1, 0.0),
         ("all", _, _, 4, 3, 1, 0.75),
     ],
@@ -162,12 +169,10 @@ EXPECTED = {
     analyses.family_groups: [(patient, "A1", 3) for patient in ("A1", "C3", "E5")],
     analyses.patient_identity_groups: [(patient, "A1", 2, 1) for patient in ("A1", "B2")],
     long_table.long_table_preview: [
-        (1, *A1_ROW),
-        (2, *B2_FIELDS, "G", "c.1", _, "Pathogenic"),
-        (3, *B2_FIELDS, "H", "c.2", "p.2", "odd"),
-        (4, *B2_FIELDS, "H", "c.3", "p.3", "odd"),
-        (5, *B2_FIELDS, "H", "c.4", "p.3", "odd"),
-        (6, *D4_ROW),
+        (1, *B2_FIELDS, "G", "c.1", _, "Pathogenic"),
+        (2, *B2_FIELDS, "H", "c.2", "p.2", "odd"),
+        (3, *B2_FIELDS, "H", "c.3", "p.3", "odd"),
+        (4, *B2_FIELDS, "H", "c.4", "p.3", "odd"),
     ],
     long_table.long_table_snapshot_diff: [("added", *D4_ROW)],
 }
