@@ -30,6 +30,19 @@ def grow(features: np.ndarray, labels: np.ndarray, max_depth: int, min_leaf: int
     return low if low == high else Split(feature, threshold, low, high)
 
 
+def grow_per_value(
+    features: np.ndarray, labels: np.ndarray, first: int, max_depth: int, min_leaf: int
+) -> Split | bool:
+    """As ``grow``, but with a subtree of its own for each value of the feature ``first``."""
+    values = np.unique(features[:, first])
+    if len(values) < 2:
+        return grow(features, labels, max_depth, min_leaf)
+    is_low = features[:, first] == values[0]
+    low = grow(features[is_low], labels[is_low], max_depth, min_leaf)
+    high = grow_per_value(features[~is_low], labels[~is_low], first, max_depth, min_leaf)
+    return Split(first, float(values[:2].mean()), low, high)
+
+
 def classify(tree: Split | bool, features: np.ndarray) -> np.ndarray:
     """The leaf that each row of ``features`` ends in."""
     if isinstance(tree, bool):

@@ -26,10 +26,10 @@ _WRAPPERS = {
 }
 
 
-def example_pages(spark: SparkSession, pages: int = 400, seed: int = 0) -> DataFrame:
+def example_pages(spark: SparkSession, pages: int = 900, seed: int = 0) -> DataFrame:
     """Rows of ``html`` and the ``main_text`` that should be extracted from it."""
     random = Random(seed)
-    rows = [_Page(random, marked=(1.0, 1.0, 0.7, 0.0)[n % 4]).row() for n in range(pages)]
+    rows = [_Page(random, marked=(1.0, 0.7, 0.0)[n % 3]).row() for n in range(pages)]
     return spark.createDataFrame(pa.Table.from_pylist(rows))
 
 
@@ -38,25 +38,26 @@ class _Page:
 
     def __init__(self, random: Random, marked: float):
         self._random, self._marked = random, marked
+        self._clutter = random.choice((0.2, 1.0, 1.0, 1.0))
         self._words = (f"w{number}" for number in count())
         self._main: list[str] = []
 
     def row(self) -> dict[str, str]:
         parts = [
             self._part("masthead", f"<div>{self._link(1, 3)} {self._text(0, 6)}</div>", 0.6),
-            self._part("menu", self._links(1, 2)),
+            self._part("menu", self._links(1, 2), 0.8),
             self._part("notice", f"{self._text(6, 25)} {self._link(1, 3)}", 0.4),
             self._part("ad", self._text(2, 12), 0.5),
             self._part("content", self._article()),
             self._comments(),
             self._part("sidebar", f"<h3>{self._text(1, 3)}</h3>{self._links(2, 8)}", 0.6),
             self._part("newsletter", f"{self._text(3, 10)} <input>", 0.3),
-            self._part("footer", f"{self._text(3, 16)} {self._link(0, 3)}"),
+            self._part("footer", f"{self._text(3, 16)} {self._link(0, 3)}", 0.7),
         ]
         return {"html": f"<body>{''.join(parts)}</body>", "main_text": "\n\n".join(self._main)}
 
     def _article(self) -> str:
-        blocks = [self._kept("h1", 1, 12)]
+        blocks = [self._kept("h1", 1, 12)] if self._random.random() < 0.7 else []
         for _ in range(self._random.randint(1, 10)):
             blocks.append(self._kept(*self._random.choice(_PROSE)))
             extra = self._random.random()
@@ -66,15 +67,17 @@ class _Page:
                 blocks += ["<ul>", *[self._kept("li", 1, 20) for _ in range(3)], "</ul>"]
             elif extra < 0.24:
                 blocks.append(f'<div class="ad"><p>{self._text(2, 40)}</p></div>')
+            elif extra < 0.28:
+                blocks.append(f"<div>{self._link(1, 8)}</div>")
         return "".join([*blocks, self._part("related", self._links(1, 8), 0.4)])
 
     def _comments(self) -> str:
         """Comments read like prose, so only their markup can tell them from the article."""
-        said = [f"<p>{self._text(3, 90)}</p>" for _ in range(self._random.choice((0, 0, 2, 4)))]
+        said = [f"<p>{self._text(3, 90)}</p>" for _ in range(self._random.choice((0, 0, 0, 3)))]
         return f'<section id="comments">{"".join(said)}</section>'
 
     def _part(self, name: str, content: str, frequency: float = 1.0) -> str:
-        if self._random.random() >= frequency:
+        if frequency < 1 and self._random.random() >= frequency * self._clutter:
             return ""
         if self._random.random() >= self._marked:
             return f"<div>{content}</div>"
@@ -83,9 +86,10 @@ class _Page:
         return f'<div class="{name}">{content}</div>'
 
     def _kept(self, tag: str, fewest: int, most: int) -> str:
-        """A block of the article, now and then with a link at its end."""
-        plain = self._text(fewest, most)
-        linked = self._text(1, 6) if self._random.random() < 0.2 else ""
+        """A block of the article. Some end in a link, and a few short ones are nothing else."""
+        chance = self._random.random()
+        plain = "" if chance < 0.05 and most <= 12 else self._text(fewest, most)
+        linked = self._text(1, 6) if chance < 0.2 else ""
         self._main.append(f"{plain} {linked}".strip())
         return f'<{tag}>{plain} <a href="/">{linked}</a></{tag}>'
 

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from casemill.llm.batches import map_texts
-from casemill.llm.decision_tree import Split, classify, grow
+from casemill.llm.decision_tree import Split, classify, grow_per_value
 from casemill.llm.html_blocks import FEATURES, block_features, text_blocks
 
 BLOCK_SEPARATOR = "\n\n"
@@ -45,7 +45,9 @@ class MainTextExtractor:
         blocks = pages.mapInArrow(_labelled_blocks, "features array<double>, is_main boolean")
         sample = blocks.orderBy(F.xxhash64("features", "is_main")).limit(max_blocks).toArrow()
         features = np.array(sample["features"].to_pylist()).reshape(-1, len(FEATURES))
-        return cls(grow(features, sample["is_main"].to_numpy(), max_depth, min_leaf))
+        # A short line means one thing inside a declared article and another on an unmarked page.
+        labels, zone = sample["is_main"].to_numpy(), FEATURES.index("zone")
+        return cls(grow_per_value(features, labels, zone, max_depth, min_leaf))
 
     def main_text(self, html: Column | str) -> Column:
         tree = self.tree

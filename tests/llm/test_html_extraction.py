@@ -43,13 +43,15 @@ def test_counts_and_link_density_decide_where_the_markup_says_nothing(spark, ext
     assert per_text(spark, [page], extractor.main_text) == [expected]
 
 
-def test_wrappers_and_teasers_hide_no_article(spark, extractor):
+def test_wrappers_teasers_and_missing_markup_hide_no_article(spark, extractor):
     pages = [
         f"<form><nav>{LINKS}</nav><article><p>{LONG}</article></form>",
         f'<div class="sidebar-layout"><main><p>{LONG}</main></div>',
         f'<div class="story"><p>{LONG}</div><article><a href="/">A teaser</a></article>',
+        f"<ul>{LINKS}</ul><p>{LONG}",
+        LONG,
     ]
-    assert per_text(spark, pages, extractor.main_text) == [LONG] * 3
+    assert per_text(spark, pages, extractor.main_text) == [LONG] * len(pages)
 
 
 def test_held_out_layouts(spark, extractor):
