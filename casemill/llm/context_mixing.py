@@ -23,7 +23,6 @@ from __future__ import annotations
 import heapq
 import math
 from dataclasses import dataclass
-from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -80,12 +79,22 @@ class Weights(NamedTuple):
 
 @dataclass(frozen=True)
 class ContextMixingModel:
+    """A model of raw texts or, ``as_words``, of their words with A to Z lower-cased.
+
+    The latter ignores layout, and its scores can be held against those of models of words.
+    """
+
     predictors: Broadcast
     start: Weights
+    as_words: bool
 
     @classmethod
     def fit(
-        cls, training: DataFrame, slot_bits: int = 18, tuning_texts: int = 256
+        cls,
+        training: DataFrame,
+        as_words: bool = False,
+        slot_bits: int = 18,
+        tuning_texts: int = 256,
     ) -> ContextMixingModel:
         """Count the contexts of every ``text`` into ``2 ** slot_bits`` slots of 65 bytes each.
 
@@ -96,22 +105,27 @@ class ContextMixingModel:
         draw = F.xxhash64("text")
         drawn = texts.where((draw % 8 == 0) & (F.octet_length("text") <= _TUNING_TEXT_BYTES))
         sample = drawn.orderBy(draw).limit(tuning_texts).toArrow()["text"].combine_chunks()
-
+        sample = _prepared(sample, as_words)
         code = digit_code(np.bincount(terminated_bytes(sample, END)[0], minlength=256))
-        counts = sum_over_tasks(texts, partial(_count_contexts, code), (1 << slot_bits, 16))
+
+        def count(counts: np.ndarray, rows: pa.RecordBatch) -> None:
+            _count_contexts(code, counts, _prepared(rows["text"], as_words))
+
+        counts = sum_over_tasks(texts, count, (1 << slot_bits, 16))
         predictors = _predictors(code, counts)
-        _count_contexts(code, counts, pa.record_batch({"text": sample}), times=-1)
+        _count_contexts(code, counts, sample, times=-1)
         start = _tuned_weights(_predictors(code, counts), sample)
-        return cls(training.sparkSession.sparkContext.broadcast(tuple(predictors)), start)
+        return cls(training.sparkSession.sparkContext.broadcast(tuple(predictors)), start, as_words)
 
     def score(self, text: Column | str) -> Column:
         """A struct of the text's ``bits``, ``bits_per_byte`` and ``log10_probability``.
 
         The end mark counts as a byte.
         """
-        shared, start = self.predictors, self.start
+        shared, start, as_words = self.predictors, self.start, self.as_words
 
         def measure(texts: pa.Array) -> pa.Array:
+            texts = _prepared(texts, as_words)
             bits = coding_bits(Predictors(*shared.value), start, texts)
             columns = {
                 "bits": bits,
@@ -150,6 +164,13 @@ def coding_bits(predictors: Predictors, start: Weights, texts: pa.Array) -> np.n
     return bits
 
 
+def _prepared(texts: pa.Array, as_words: bool) -> pa.Array:
+    if not as_words:
+        return texts
+    words = pc.ascii_split_whitespace(pc.ascii_trim_whitespace(pc.ascii_lower(texts)))
+    return pc.binary_join(words, pa.scalar(" ", texts.type))
+
+
 def _spelled(code: np.ndarray, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Every digit packed with the seven before it, and the first digit and size of each text."""
     content, starts = terminated_bytes(texts, END)
@@ -167,10 +188,8 @@ def _cells(history: np.ndarray, order: int, slots: int) -> np.ndarray:
     return (slot << 4) | (history & 15)
 
 
-def _count_contexts(
-    code: np.ndarray, counts: np.ndarray, rows: pa.RecordBatch, times: int = 1
-) -> None:
-    history, _, _ = _spelled(code, rows["text"])
+def _count_contexts(code: np.ndarray, counts: np.ndarray, texts: pa.Array, times: int = 1) -> None:
+    history, _, _ = _spelled(code, texts)
     for order in ORDERS:
         np.add.at(counts.ravel(), _cells(history, order, len(counts)).astype(np.intp), times)
 

@@ -74,10 +74,11 @@ def secrets(spark: SparkSession, folder: str) -> DataFrame:
 def model_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's log10 probability under models learned from six sevenths of the corpus.
 
-    ``score`` is that of the context-mixing model and ``base_score`` that of word unigrams.
+    ``score`` is that of the context-mixing model and ``base_score`` that of word unigrams. Both
+    see the same sequence of lower-cased words.
     """
     docs, held_out = table(spark, folder, "documents"), _in_fold(2, folds=7)
-    mixed = ContextMixingModel.fit(docs.where(~held_out)).score("text")
+    mixed = ContextMixingModel.fit(docs.where(~held_out), as_words=True).score("text")
     keep = ["doc_id", held_out.alias("held_out"), mixed.alias("mixed")]
     return unigram_scores(docs, ~held_out, keep).select(
         "doc_id",

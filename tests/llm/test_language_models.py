@@ -78,6 +78,12 @@ def test_without_training_a_byte_costs_eight_bits(spark):
     assert per_text(spark, [], blank.score) == []
 
 
+def test_a_model_of_words_ignores_case_and_layout(spark):
+    worded = ContextMixingModel.fit(numbered(spark, [prose(1, 500), None]), as_words=True)
+    plain, loud, blank, null = per_text(spark, ["ta ne", " TA\n\tNe ", " ", None], worded.score)
+    assert plain == loud != blank == null
+
+
 def test_the_digit_code_is_complete_and_favours_common_bytes():
     lengths = (digit_code(10**6 // np.arange(1, 257) ** 2) < 16).sum(axis=1)
     assert (16.0**-lengths).sum() == 1 and lengths[0] == 1 < lengths[-1]
