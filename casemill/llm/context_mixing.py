@@ -9,7 +9,7 @@ decisions instead of eight. Each bit is predicted in three steps:
    often the longest context was seen.
 3. An adaptive probability map, piecewise linear in the log-odds, refines the result.
 
-The counts are summed over all training texts in one distributed pass. Mixer and map go on learning
+Code and counts are summed over all training texts by the executors. Mixer and map go on learning
 while a text is read: after each block they take a gradient step on its coding cost. Every text
 starts from the same weights and is predicted only from its own past, so its score is a true
 probability that depends on neither partitioning nor other rows.
@@ -98,20 +98,25 @@ class ContextMixingModel:
     ) -> ContextMixingModel:
         """Count the contexts of every ``text`` into ``2 ** slot_bits`` slots of 65 bytes each.
 
-        The code and the starting weights come from at most ``tuning_texts`` texts of up to 16 KiB.
-        Their own counts are left out meanwhile, or the longest context would look infallible.
+        Only the starting weights come from a sample, of at most ``tuning_texts`` texts of up to
+        16 KiB. Its own counts are left out meanwhile, or the longest context would look infallible.
         """
         texts = training.select("text")
+
+        def count_bytes(counts: np.ndarray, rows: pa.RecordBatch) -> None:
+            content, _ = terminated_bytes(_prepared(rows["text"], as_words), END)
+            counts += np.bincount(content, minlength=256)
+
+        def count_contexts(counts: np.ndarray, rows: pa.RecordBatch) -> None:
+            _count_contexts(code, counts, _prepared(rows["text"], as_words))
+
+        code = digit_code(sum_over_tasks(texts, count_bytes, (256,)))
+        counts = sum_over_tasks(texts, count_contexts, (1 << slot_bits, 16))
+
         draw = F.xxhash64("text")
         drawn = texts.where((draw % 8 == 0) & (F.octet_length("text") <= _TUNING_TEXT_BYTES))
         sample = drawn.orderBy(draw).limit(tuning_texts).toArrow()["text"].combine_chunks()
         sample = _prepared(sample, as_words)
-        code = digit_code(np.bincount(terminated_bytes(sample, END)[0], minlength=256))
-
-        def count(counts: np.ndarray, rows: pa.RecordBatch) -> None:
-            _count_contexts(code, counts, _prepared(rows["text"], as_words))
-
-        counts = sum_over_tasks(texts, count, (1 << slot_bits, 16))
         predictors = _predictors(code, counts)
         _count_contexts(code, counts, sample, times=-1)
         start = _tuned_weights(_predictors(code, counts), sample)
