@@ -17,6 +17,7 @@ benchmark leaves all documents clean, and no documents give no rows.
 
 from __future__ import annotations
 
+import logging
 import math
 from collections import defaultdict
 from collections.abc import Iterator
@@ -45,6 +46,8 @@ from casemill.llm.prefix_sums import running_totals
 from casemill.operators.joins import join_null_safe
 from casemill.storage import materialize
 
+log = logging.getLogger(__name__)
+
 # An item without a stated answer is taken to end in it, as a cloze item does.
 CLOSING_WORDS = 4
 
@@ -74,7 +77,7 @@ class Thresholds(NamedTuple):
 
     ``overlap`` is the share of the words of an item's passage that must appear in order, and
     ``overlap_with_answer`` the share that is enough if the answer follows. Fewer than ``words``
-    words in common are never evidence, so an item that short is never reported.
+    words in common are never evidence, so an item that short gives a warning instead of matches.
     """
 
     cosine: float = 0.25
@@ -189,6 +192,9 @@ class Decontamination:
         queries /= np.maximum((queries * queries).sum(axis=1, keepdims=True), 1e-6)
         answers = _answers(passages, cut_passages(listed["answer"].combine_chunks()))
         item_ids = listed["item_id"].to_pylist()
+        enough = self.thresholds.words
+        if short := [name for n, name in enumerate(item_ids) if len(_words(passages, n)) < enough]:
+            log.warning("These benchmark items are too short to tell from chance: %s", short)
         return _Block(item_ids, passages, answers, vocabulary, vectors, queries.T.copy())
 
 
