@@ -34,7 +34,8 @@ def validate_case_workbooks(spark: SparkSession, folder: str, run: Run = Run())
     inputs = Inputs(spark, folder)
     cases, long = inputs.workbooks("cases"), inputs.headers("long")
     unusable = workbook_inputs.rejected(cases, long.get(PATIENT, []))
-    report_findings(unusable, "Quarantined case workbooks", run.place(spark, "quarantine"))
+    quarantine = run.snapshot(spark, "quarantine", "csv")
+    report_findings(unusable, "Quarantined case workbooks", quarantine.path)
     return workbook_inputs.validate(cases, long, inputs.headers("cohort"))
 
 

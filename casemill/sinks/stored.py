@@ -15,6 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from casemill.errors import ConfigError
 from casemill.operators.groups import first_row_per_key
 from casemill.operators.joins import differing_rows, not_matching
 from casemill.sources.tables import empty_table
@@ -26,8 +27,6 @@ NO_VERSION = -1
 # After this many deltas a part is written out in full again, to keep reading it cheap.
 MAX_DELTAS = 24
 
-_PART = "stored_part"
-
 
 @dataclass(frozen=True)
 class Parts:
@@ -36,6 +35,11 @@ class Parts:
     by: Sequence[Column | str] = ()
     count: int = 1
 
+    @property
+    def label(self) -> str:
+        """What the subfolders are named after, so that a change of ``count`` is noticed."""
+        return f"part_of_{self.count}"
+
     def number(self) -> Column:
         return F.pmod(F.hash(*self.by), F.lit(self.count)) if self.by else F.lit(0)
 
@@ -127,7 +131,9 @@ class StoredTable:
     def _subfolders(self, kind: str, version: int) -> dict[int, str]:
         folder = self._folder(kind, version)
         if folder not in self._listed:
-            names = [n for n in Location(self.spark, folder).names() if n.startswith(_PART)]
+            names = [name for name in Location(self.spark, folder).names() if name[0] not in "._"]
+            if any(name.partition("=")[0] != self.parts.label for name in names):
+                raise ConfigError(f"{self.path} was not written in {self.parts.count} parts")
             self._listed[folder] = {int(n.partition("=")[2]): f"{folder}/{n}" for n in names}
         return self._listed[folder]
 
@@ -155,11 +161,12 @@ class StoredTable:
         return self.spark.read.schema(self.schema + more_fields).parquet(*folders)
 
     def _write(self, kind: str, version: int, rows: DataFrame) -> None:
-        rows = rows.withColumn(_PART, self.parts.number())
+        part = self.parts.label
+        rows = rows.withColumn(part, self.parts.number())
         if self.parts.count > 1:
-            rows = rows.hint("rebalance", _PART)
+            rows = rows.hint("rebalance", part)
         with publishing(self.spark, self._folder(kind, version)) as staging:
-            rows.write.partitionBy(_PART).parquet(staging)
+            rows.write.partitionBy(part).parquet(staging)
 
     def _write_delta(self, changes: DataFrame, version: int | None) -> None:
         if (version := self._version_to_write(version)) is None:

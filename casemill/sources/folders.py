@@ -65,7 +65,7 @@ def list_files(
 
 
 def find_files(spark: SparkSession, location: str) -> DataFrame:
-    """The qualified ``path`` of a file, of all files below a folder, or of a pattern's matches.
+    """A file, all files below a folder or a pattern's matches: qualified ``path``, ``size_bytes``.
 
     No file is skipped for its name or size. A location that exists is never read as a pattern.
     """
@@ -77,12 +77,12 @@ def find_files(spark: SparkSession, location: str) -> DataFrame:
         cut = root.rindex("/", 0, _WILDCARD.search(root).start())
         root, steps = root[:cut], [_step_pattern(step) for step in root[cut + 1 :].split("/")]
     elif not place.is_folder():
-        return spark.createDataFrame(pa.table({"path": [root]}))
+        return spark.createDataFrame(pa.table({"path": [root], "size_bytes": [place.size()]}))
 
     matching = "".join(f"/{step}" for step in steps) + "(/.*)?"
     on_the_way = "".join(f"(/{step}" for step in steps) + "(/.*)?" + ")?" * len(steps)
     files = _walk(spark, root, [""], WALK_BUDGET, on_the_way).where(_whole_path(matching))
-    return files.select(F.concat(F.lit(root), "path").alias("path"))
+    return files.select(F.concat(F.lit(root), "path").alias("path"), "size_bytes")
 
 
 def read_files(paths: DataFrame) -> DataFrame:

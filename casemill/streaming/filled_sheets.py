@@ -86,7 +86,8 @@ class FilledSheets:
         version = latest + 1 if version is None else version
         if version <= latest:
             return
-        delivered = mark_blanks(delivery.select(*self.place, *self.columns), list(self.barriers))
+        place = [F.col(column).cast("long") for column in self.place]
+        delivered = mark_blanks(delivery.select(*place, *self.columns), list(self.barriers))
         delivered = delivered.withColumn("block", F.shiftright(self.order.position, BLOCK_BITS))
         if latest == NO_VERSION:
             rows = self.fill(delivered, self.order).withColumn("previous_patient", F.col(PATIENT))

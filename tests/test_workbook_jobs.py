@@ -101,7 +101,7 @@ def test_validation_and_streamed_intake(spark, sample_folder, files, headers, tm
             receipts.append((path, "no_patient_column", 0, 0))
     run = Run(folder=str(tmp_path))
     assert_same_rows(workbooks.validate_case_workbooks(spark, sample_folder, run), checks)
-    quarantined = [row[:2] for row in csv_rows(tmp_path / "quarantine")]
+    quarantined = [row[:2] for row in csv_rows(run.snapshot(spark, "quarantine", "csv").path)]
     assert quarantined
     assert_same_rows(quarantined, [row[:2] for row in checks if "complete" not in row[1]])
     assert_same_rows(streams.stream_workbook_intake(spark, sample_folder), receipts)
