@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 
 from casemill.errors import ConfigError
+from casemill.llm.__main__ import main
 from casemill.llm.token_counts import TokenFiles
 from tests.helpers import assert_same_rows, frame
 
@@ -49,3 +50,10 @@ def test_a_shrunken_file_and_an_impossible_separator_are_errors(spark, tmp_path)
         TokenFiles(SEPARATOR).documents(listed(spark, [(path, size + 2)]))
     with pytest.raises(ConfigError):
         TokenFiles(70_000)
+
+
+def test_the_command_line_counts_the_files_of_a_pattern(spark, tmp_path):
+    write(tmp_path / "a.bin", [70_000, 9, 9], token_bytes=4)
+    paths = [f"{tmp_path}/*.bin", f"{tmp_path}/counts"]
+    main(["token_counts", *paths, "--separator", "9", "--token-bytes", "4"])
+    assert_same_rows(spark.read.parquet(paths[1]).select("doc_index", "n_tokens"), [(0, 1), (1, 0)])
