@@ -120,7 +120,9 @@ class SecretScan:
             candidates = counted(search_index(index, list(indexed.values())), "candidates")
             joined = docs.join(candidates, slot(docs["doc_id"]) == candidates["slot"], "left")
             helpers = [candidates["slot"], candidates["satisfies"]]
-            is_candidate |= {rule: candidates["satisfies"][n] for n, rule in enumerate(indexed)}
+            # Only a plain false, not a null, spares a document the pattern.
+            for number, rule in enumerate(indexed):
+                is_candidate[rule] = candidates["satisfies"][number].eqNullSafe(True)
 
         text, none = docs["text"], F.array().cast(_NO_SPANS)
         verified = [
