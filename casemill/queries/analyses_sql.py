@@ -123,13 +123,15 @@ VARIANT_SEGREGATION = f"""
     numbered AS (
         SELECT * REPLACE (last_value(blutbuch_nummer IGNORE NULLS) {ABOVE} AS blutbuch_nummer)
         FROM typed),
-    tests AS (SELECT * FROM numbered WHERE regexp_matches(blutbuch_nummer, '[0-9]')),
+    tests AS (
+        SELECT *, blutbuch_nummer AS unsplit_number FROM numbered
+        WHERE regexp_matches(blutbuch_nummer, '[0-9]')),
     links AS (
         SELECT DISTINCT {stripped("index_nummer")} AS patient, tests.blutbuch_nummer AS tested
         FROM tests JOIN case_rows USING (row_id)
         WHERE tests.panel_oder_segregation = 'Segregation' AND patient <> tested),
     findings AS (
-        SELECT DISTINCT panel_oder_segregation AS test, blutbuch_nummer, gen,
+        SELECT DISTINCT panel_oder_segregation AS test, unsplit_number AS blutbuch_nummer, gen,
             regexp_replace(cdna, ' (het|hom)$', '') AS cdna
         FROM ({expansion("tests")}) WHERE gen IS NOT NULL AND cdna IS NOT NULL)
     SELECT own.blutbuch_nummer, own.gen, own.cdna, count(*) AS relatives_tested,
