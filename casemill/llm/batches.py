@@ -44,6 +44,11 @@ def chunks(texts: pa.Array, chunk_bytes: int = CHUNK_BYTES) -> Iterator[pa.Array
     return (texts[part].fill_null("") for part in chunk_slices(texts, chunk_bytes))
 
 
+def stretches(length: int, step: int = 4 * CHUNK_BYTES) -> Iterator[slice]:
+    """Cuts through an array, so that what is derived from one very long text stays small."""
+    return (slice(start, min(start + step, length)) for start in range(0, length, step))
+
+
 def map_texts(
     text: Column | str,
     function: Callable[[pa.Array], pa.Array],

@@ -23,6 +23,7 @@ from __future__ import annotations
 import heapq
 import math
 from dataclasses import dataclass
+from itertools import product
 from typing import NamedTuple
 
 import numpy as np
@@ -32,7 +33,14 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from casemill.llm.batches import chunks, histories, map_texts, sum_over_tasks, terminated_bytes
+from casemill.llm.batches import (
+    chunks,
+    histories,
+    map_texts,
+    stretches,
+    sum_over_tasks,
+    terminated_bytes,
+)
 
 # The lengths of the contexts, in digits of the code.
 ORDERS = (1, 2, 3, 5)
@@ -195,8 +203,8 @@ def _cells(history: np.ndarray, order: int, slots: int) -> np.ndarray:
 
 def _count_contexts(code: np.ndarray, counts: np.ndarray, texts: pa.Array, times: int = 1) -> None:
     history, _, _ = _spelled(code, texts)
-    for order in ORDERS:
-        np.add.at(counts.ravel(), _cells(history, order, len(counts)).astype(np.intp), times)
+    for part, order in product(stretches(len(history)), ORDERS):
+        np.add.at(counts.ravel(), _cells(history[part], order, len(counts)).astype(np.intp), times)
 
 
 def _predictors(code: np.ndarray, counts: np.ndarray) -> Predictors:

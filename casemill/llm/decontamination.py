@@ -228,23 +228,20 @@ def _answers(items: Passages, stated: Passages) -> list[bytes]:
     ]
 
 
-def _candidates(
-    block: _Block, passages: Passages, cosine: float
-) -> Iterator[tuple[int, int, float]]:
-    """Each passage and query whose cosine reaches the threshold, with that cosine."""
-    latent = project(passages, block.vocabulary, block.vectors)
-    for first in range(0, len(latent), _SEARCH_ROWS):
-        cosines = latent[first : first + _SEARCH_ROWS] @ block.queries
-        for cell in np.flatnonzero(cosines >= cosine).tolist():
-            row, query = divmod(cell, cosines.shape[1])
-            yield first + row, query, min(round(float(cosines[row, query]), 3), 1.0)
+def _candidates(block: _Block, corpus: Passages, least: float) -> Iterator[tuple]:
+    """The text and first row of a passage, a query, and their cosine if it reaches ``least``."""
+    for passages in corpus.batches(_SEARCH_ROWS):
+        cosines = project(passages, block.vocabulary, block.vectors) @ block.queries
+        for cell in np.flatnonzero(cosines >= least).tolist():
+            passage, query = divmod(cell, cosines.shape[1])
+            cosine = min(round(float(cosines[passage, query]), 3), 1.0)
+            yield passages.owners[passage], passages.firsts[passage], query, cosine
 
 
 def _search(block: _Block, thresholds: Thresholds, texts: pa.Array) -> pa.Array:
     passages, items = cut_passages(texts), block.passages
     best: list[dict[int, tuple]] = [{} for _ in range(len(texts))]
-    for passage, query, cosine in _candidates(block, passages, thresholds.cosine):
-        text, row = passages.owners[passage], passages.firsts[passage]
+    for text, row, query, cosine in _candidates(block, passages, thresholds.cosine):
         item, item_row = items.owners[query], items.firsts[query]
         wanted = _words(items, item, item_row, item_row + 2).tolist()
         common = common_subsequence(wanted, _words(passages, text, row - 1, row + 3).tolist())

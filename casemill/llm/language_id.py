@@ -15,6 +15,7 @@ language that comes first by code point.
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 from itertools import product
@@ -26,7 +27,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from casemill.errors import ConfigError
-from casemill.llm.batches import histories, map_texts, sum_over_tasks, terminated_bytes
+from casemill.llm.batches import histories, map_texts, stretches, sum_over_tasks, terminated_bytes
 from casemill.storage import materialize
 
 UNDETERMINED = "und"
@@ -135,8 +136,8 @@ def decoding_losses(margins: np.ndarray, code: np.ndarray, reliability: np.ndarr
     return np.exp(-margins) @ positive + np.exp(margins) @ negative
 
 
-def _ngrams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The buckets of the n-grams, one row per length, and the column at which each text starts.
+def _ngrams(texts: pa.Array) -> Iterator[tuple[np.ndarray, slice, np.ndarray]]:
+    """Per stretch: the n-grams' buckets, a row per length; their texts; each text's first column.
 
     Texts are lower-cased, and each run of ASCII characters other than letters becomes one space.
     """
@@ -146,16 +147,20 @@ def _ngrams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     is_kept = symbols > 0
     is_kept[1:] |= symbols[:-1] > 0
     is_kept[starts] = True
-    starts = np.searchsorted(np.flatnonzero(is_kept), starts)
+    starts = starts - np.searchsorted(np.flatnonzero(~is_kept), starts)
     history = histories(symbols[is_kept], starts, 8)
-    buckets = [((history << 32 - 8 * n >> 32 - 8 * n) + n) * 0x9E3779B1 for n in NGRAM_BYTES]
-    return (np.stack(buckets) >> 32 - BUCKET_BITS).astype(np.intp), starts
+    for part in stretches(len(history)):
+        hashes = [((history[part] & 256**n - 1) + n) * 0x9E3779B1 for n in NGRAM_BYTES]
+        first, end = np.searchsorted(starts, [part.start + 1, part.stop]) - [1, 0]
+        columns = np.maximum(starts[first:end] - part.start, 0)
+        yield (np.stack(hashes) >> 32 - BUCKET_BITS).astype(np.intp), slice(first, end), columns
 
 
 def _count_ngrams(counts: np.ndarray, rows: pa.RecordBatch) -> None:
-    buckets, starts = _ngrams(rows["text"])
-    labels = np.repeat(rows["label"].to_numpy(), np.diff(starts, append=buckets.shape[1]))
-    np.add.at(counts.ravel(), (buckets + (labels << BUCKET_BITS)).ravel(), 1)
+    for buckets, owners, starts in _ngrams(rows["text"]):
+        sizes = np.diff(starts, append=buckets.shape[1])
+        labels = np.repeat(rows["label"].to_numpy()[owners], sizes)
+        np.add.at(counts.ravel(), (buckets + (labels << BUCKET_BITS)).ravel(), 1)
 
 
 def _bit_classifiers(counts: np.ndarray, code: np.ndarray) -> np.ndarray:
@@ -170,10 +175,11 @@ def _bit_classifiers(counts: np.ndarray, code: np.ndarray) -> np.ndarray:
 
 
 def _margins(weights: np.ndarray, texts: pa.Array) -> np.ndarray:
-    buckets, starts = _ngrams(texts)
-    sums = [np.add.reduceat(bit.take(buckets).sum(axis=0), starts) for bit in weights]
-    ngrams = len(NGRAM_BYTES) * np.diff(starts, append=buckets.shape[1])
-    return np.stack(sums, axis=1) / (ngrams + _IDLE_NGRAMS)[:, None]
+    sums, ngrams = np.zeros((len(weights), len(texts))), np.full(len(texts), _IDLE_NGRAMS)
+    for buckets, owners, starts in _ngrams(texts):
+        sums[:, owners] += [np.add.reduceat(w.take(buckets).sum(axis=0), starts) for w in weights]
+        ngrams[owners] += len(NGRAM_BYTES) * np.diff(starts, append=buckets.shape[1])
+    return (sums / ngrams).T
 
 
 def _count_right_bits(

@@ -7,6 +7,7 @@ or Japanese character is a word of its own.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from functools import partial
 from typing import NamedTuple
 
@@ -15,7 +16,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from casemill.llm.batches import sum_over_tasks, terminated_bytes
+from casemill.llm.batches import stretches, sum_over_tasks, terminated_bytes
 
 STRIDE = 16
 
@@ -55,6 +56,11 @@ class Passages(NamedTuple):
         """One row of terms per passage."""
         return np.hstack([self.strides[self.firsts], self.strides[self.firsts + 1]])
 
+    def batches(self, size: int) -> Iterator[Passages]:
+        """The passages, ``size`` at a time, over the same strides."""
+        for part in stretches(len(self.owners), size):
+            yield self._replace(owners=self.owners[part], firsts=self.firsts[part])
+
 
 class Vocabulary(NamedTuple):
     """Per term its ``idf``, and its column in the TF-IDF matrix or 0 if it has none."""
@@ -121,11 +127,11 @@ def term_vectors(vocabulary: Vocabulary, directions: np.ndarray) -> np.ndarray:
 
 def project(passages: Passages, vocabulary: Vocabulary, vectors: np.ndarray) -> np.ndarray:
     """The latent image of each passage's unit TF-IDF vector, given the ``term_vectors``."""
-    sums = np.zeros((len(passages.strides), vectors.shape[1]), np.float32)
-    for columns in vocabulary.columns.take(passages.strides.T):
+    rows, halves = np.unique([passages.firsts, passages.firsts + 1], return_inverse=True)
+    sums = np.zeros((len(rows), vectors.shape[1]), np.float32)
+    for columns in vocabulary.columns.take(passages.strides[rows].T):
         sums += vectors.take(columns, axis=0)
-    norms = vocabulary.norms(passages.terms())
-    return (sums[passages.firsts] + sums[passages.firsts + 1]) / norms[:, None]
+    return sums[halves].sum(axis=0) / vocabulary.norms(passages.terms())[:, None]
 
 
 def _terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -168,13 +174,11 @@ def _count_passages(counts: np.ndarray, rows: pa.RecordBatch) -> None:
 def _add_gram_product(
     vocabulary: Vocabulary, thin: np.ndarray, total: np.ndarray, rows: pa.RecordBatch
 ) -> None:
-    passages = cut_passages(rows["text"])
-    terms = passages.terms()
-    scales = np.sqrt(rows["weight"].to_numpy()[passages.owners]) / vocabulary.norms(terms)
-    for first in range(0, len(terms), _DENSE_ROWS):
-        some = terms[first : first + _DENSE_ROWS]
-        cells = vocabulary.idf[some] * scales[first : first + _DENSE_ROWS, None]
-        matrix = np.zeros((len(some), len(thin)), np.float32)
-        np.add.at(matrix, (np.arange(len(some))[:, None], vocabulary.columns[some]), cells)
+    for passages in cut_passages(rows["text"]).batches(_DENSE_ROWS):
+        terms = passages.terms()
+        scales = np.sqrt(rows["weight"].to_numpy()[passages.owners]) / vocabulary.norms(terms)
+        cells = np.arange(len(terms))[:, None], vocabulary.columns[terms]
+        matrix = np.zeros((len(terms), len(thin)), np.float32)
+        np.add.at(matrix, cells, vocabulary.idf[terms] * scales[:, None])
         matrix[:, 0] = 0
         total += matrix.T @ (matrix @ thin)

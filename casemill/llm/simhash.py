@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from casemill.llm.anchor_points import spanning_links
-from casemill.llm.batches import map_texts
+from casemill.llm.batches import map_texts, stretches
 from casemill.llm.documents import KEY, counted, is_named, key_columns
 from casemill.operators.components import connected_components, describe_components
 from casemill.operators.groups import join_salted
@@ -88,7 +88,7 @@ def _fingerprint(text: bytes, shingle_words: int) -> int:
     shingles = zip(*[words[shift:] for shift in range(min(shingle_words, len(words)))])
     hashes = np.fromiter(map(xxh64_intdigest, map(b" ".join, shingles), repeat(SEED)), np.uint64)
     votes = np.zeros(64, np.int64)
-    for start in range(0, len(hashes), _VOTE_BATCH):
-        bits = np.unpackbits(hashes[start : start + _VOTE_BATCH].view(np.uint8))
+    for part in stretches(len(hashes), _VOTE_BATCH):
+        bits = np.unpackbits(hashes[part].view(np.uint8))
         votes += bits.reshape(-1, 64).sum(axis=0, dtype=np.uint16)
     return int(np.packbits(2 * votes > len(hashes)).view(np.int64)[0])

@@ -35,7 +35,7 @@ def test_held_out_texts_are_recognised_in_any_case(spark, model, words, accuracy
 
 def test_the_whole_text_counts_and_an_even_mix_is_flagged(spark, model):
     one, other = (prose(1, 20_000, LANGUAGES[lang]) for lang in ("l1", "l2"))
-    texts = [one[:9000], f"{one[:9000]} {other[:9000]}", f"{one[:9000]} {other}", one[:9000]]
+    texts = [one[:9000], f"{one[:9000]} {other[:9000]}", f"{one[:9000]} {other * 12}", one[:9000]]
     pure, mixed, mostly_other, repeated = per_text(spark, texts, model.predict)
     assert (pure["lang_pred"], pure["is_ambiguous"]) == ("l1", False) and pure == repeated
     assert mixed["is_ambiguous"] and mixed["score"] < pure["score"]
