@@ -10,7 +10,9 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
+from casemill.operators.fill import fill_down
 from casemill.plans.long_table import LongTable
+from casemill.plans.sheets import REGISTER_ORDER
 from casemill.queries import long_table_sql, streams_sql
 from casemill.queries.inputs import Inputs
 from casemill.queries.reports import MANIFEST_COLUMNS
@@ -18,6 +20,7 @@ from casemill.register import PATIENT
 from casemill.sinks.stored import StoredTable
 from casemill.sources.tables import SCHEMAS, stream_table
 from casemill.storage import materialize
+from casemill.streaming.filled_sheets import FilledSheets, is_written
 from casemill.streaming.long_table import MaintainedLongTable
 from casemill.streaming.manifest import MaintainedManifest
 from casemill.streaming.reports import ContinuousTransfer, CopyStatus, ReportArrivals
@@ -29,6 +32,7 @@ from tests.helpers import (
     assert_same_rows,
     case_rows,
     frame,
+    tuples,
     write_tables,
 )
 from tests.odd_rows import odd_tables
@@ -192,6 +196,22 @@ def test_long_table_is_right_after_every_batch(spark, inputs, tmp_path, monkeypa
         assert_matches_sql(table.read(), long_table_sql.LONG_TABLE_ALL_PATIENTS, so_far)
 
 
+def test_columns_with_their_own_barriers_stay_filled_across_many_blocks(spark, tmp_path):
+    """Two long sheets get few late rows, some of them twice, and genes are seldom written."""
+    columns, schema = [PATIENT, "gen"], SCHEMAS["case_rows"]
+    rows = [row | {"sheet_id": n % 2} for n, row in enumerate(sparse_sheets(2000))]
+    rows = [row if n % 10 == 0 or n >= 1900 else row | {"gen": None} for n, row in enumerate(rows)]
+
+    def fill(rows, order):
+        return fill_down(rows, columns, order)
+
+    sheets = FilledSheets(spark, str(tmp_path), columns, fill, {c: is_written(c) for c in columns})
+    for delivery in (rows[:1900], rows[1880:]):
+        sheets.add(frame(spark, schema, delivery))
+    expected = fill(frame(spark, schema, rows), REGISTER_ORDER).select("row_id", *columns)
+    assert_same_rows(sheets.by_patient.read().select("row_id", *columns), tuples(expected))
+
+
 def test_manifest_follows_both_streams(spark, inputs, tmp_path):
     def sheet_row(row_id: int, *cells) -> list[dict]:
         columns = "blutbuch_nummer eingang geschlecht einsender panel_oder_segregation bemerkung"
