@@ -2,7 +2,8 @@
 
 A passage is two strides of ``STRIDE`` words, and one starts at every stride. Words are
 lower-cased runs of letters and digits, so case, punctuation and layout play no part; each Chinese
-or Japanese character is a word of its own.
+or Japanese character is a word of its own. A word counts once per stride, so that a run of one
+repeated word cannot drown the rest of a passage.
 """
 
 from __future__ import annotations
@@ -41,20 +42,21 @@ _FIRST_IDEOGRAPH, _LAST_IDEOGRAPH = 0xE3, 0xE9
 
 
 class Passages(NamedTuple):
-    """The terms of some texts as rows of ``strides``.
+    """The terms of some texts as rows of ``strides``, and each row without repeats in ``bags``.
 
     Text ``t`` has the rows from ``bounds[t]`` up to ``bounds[t + 1]``, at least two. Passage ``p``
     belongs to text ``owners[p]`` and starts at row ``firsts[p]``.
     """
 
     strides: np.ndarray
+    bags: np.ndarray
     bounds: np.ndarray
     owners: np.ndarray
     firsts: np.ndarray
 
     def terms(self) -> np.ndarray:
-        """One row of terms per passage."""
-        return np.hstack([self.strides[self.firsts], self.strides[self.firsts + 1]])
+        """The terms that count, one row per passage."""
+        return np.hstack([self.bags[self.firsts], self.bags[self.firsts + 1]])
 
     def batches(self, size: int) -> Iterator[Passages]:
         """The passages, ``size`` at a time, over the same strides."""
@@ -85,7 +87,8 @@ def cut_passages(texts: pa.Array) -> Passages:
     shifts = bounds[:-1] * STRIDE - (np.cumsum(word_counts) - word_counts)
     strides.ravel()[np.arange(len(terms)) + np.repeat(shifts, word_counts)] = terms
     owners = np.repeat(np.arange(len(texts)), rows - 1)
-    return Passages(strides, bounds, owners, np.arange(len(owners)) + owners)
+    ordered, is_new = _sorted_rows(strides)
+    return Passages(strides, ordered * is_new, bounds, owners, np.arange(len(owners)) + owners)
 
 
 def inverse_frequencies(docs: DataFrame) -> tuple[np.ndarray, int]:
@@ -129,7 +132,7 @@ def project(passages: Passages, vocabulary: Vocabulary, vectors: np.ndarray) ->
     """The latent image of each passage's unit TF-IDF vector, given the ``term_vectors``."""
     rows, halves = np.unique([passages.firsts, passages.firsts + 1], return_inverse=True)
     sums = np.zeros((len(rows), vectors.shape[1]), np.float32)
-    for columns in vocabulary.columns.take(passages.strides[rows].T):
+    for columns in vocabulary.columns.take(passages.bags[rows].T):
         sums += vectors.take(columns, axis=0)
     return sums[halves].sum(axis=0) / vocabulary.norms(passages.terms())[:, None]
 
