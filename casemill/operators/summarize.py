@@ -7,13 +7,6 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from casemill.operators.groups import any_present
-from casemill.operators.joins import matching, not_matching
-from casemill.storage import materialize
-
-# The most rows of one group that are gathered as they are.
-MAX_GATHERED_ROWS = 2_000
-
 
 def concat_all(
     rows: DataFrame, keys: Sequence[str], columns: Sequence[str], separator: str
@@ -44,36 +37,36 @@ def summarize_cases(
     each looked-up column. Each ``greatest`` column holds its greatest text. Nulls are skipped, and
     a column without values is null.
 
-    Groups are counted first. A large one is thinned to a row per distinct value, in a shuffle by
-    value, so that what is then gathered for it is no larger than its output.
+    The cells are first reduced to one per distinct value, in a shuffle by value that splits a large
+    group. What is then gathered for a group is no larger than its output.
     """
-    ties = tie_breakers or {}
-    order = [position, *ties.values()]
-    keyed = rows.dropna(subset=list(keys)).select(*keys, *order, *joined, *greatest)
-    rows = materialize(keyed, "summary-rows")
-    large = rows.groupBy(*keys).count().where(F.col("count") > MAX_GATHERED_ROWS)
-    large = materialize(large.select(*keys), "large-groups")
+    ties, columns = tie_breakers or {}, [*joined, *greatest]
 
-    per_value = [[*keys, c, ties[c]] if c in ties else [*keys, c] for c in [*joined, *greatest]]
-    thinned = (
-        matching(rows, large)
-        .groupingSets(per_value, *keys, *ties.values(), *joined, *greatest)
-        .agg(F.min(position).alias(position))
-    )
-    entry = F.when(any_present(joined), F.struct(*order, *joined))
-    texts = {c: F.when(F.array_size(c) > 0, F.array_join(c, separator)) for c in joined}
+    def cell(column: str) -> Column:
+        tie = F.col(ties[column]) if column in ties else F.lit(None)
+        return F.struct(
+            F.lit(columns.index(column)).alias("_column"),
+            tie.cast("long").alias("_tie"),
+            F.col(column).alias("_value"),
+        )
+
+    def of(column: str, value: Column) -> Column:
+        return F.when((F.col("_column") == columns.index(column)) & F.isnotnull("_value"), value)
+
+    def text(column: str) -> Column:
+        values = F.array_distinct(F.sort_array(column)["_value"])
+        return F.when(F.array_size(column) > 0, F.array_join(values, separator))
+
+    entry = F.struct(position, "_tie", "_value")
     return (
-        not_matching(rows, large)
-        .unionByName(thinned)
+        rows.dropna(subset=list(keys))
+        .select(*keys, position, F.inline(F.array(*map(cell, columns))))
+        .groupBy(*keys, "_column", "_tie", "_value")
+        .agg(F.min(position).alias(position))
         .groupBy(*keys)
-        .agg(F.collect_list(entry).alias("_rows"), *[F.max(c).alias(c) for c in greatest])
-        .withColumn("_rows", F.sort_array("_rows"))
-        .withColumns({column: _distinct_values(f"_rows.{column}") for column in joined})
-        .withColumns(texts)
-        .select(*keys, *joined, *greatest)
+        .agg(
+            *[F.collect_list(of(column, entry)).alias(column) for column in joined],
+            *[F.max(of(column, F.col("_value"))).alias(column) for column in greatest],
+        )
+        .withColumns({column: text(column) for column in joined})
     )
-
-
-def _distinct_values(texts: str) -> Column:
-    """The array without nulls and without later repeats."""
-    return F.array_except(texts, F.array(F.lit(None).cast("string")))

@@ -143,12 +143,6 @@ def test_empty_tables(spark, empty_folder, job):
     assert_matches_sql(job(spark, empty_folder), STATEMENTS[job], empty_folder)
 
 
-def test_summary_of_groups_that_are_thinned_first(spark, odd_folder, monkeypatch):
-    monkeypatch.setattr("casemill.operators.summarize.MAX_GATHERED_ROWS", 2)
-    summary = cohort.cohort_summary(spark, odd_folder)
-    assert_matches_sql(summary, cohort_sql.COHORT_SUMMARY, odd_folder)
-
-
 def test_mirrored_files_have_the_size_and_digest_of_their_sources(spark, odd_folder):
     copies = reports.mirror_report_files(spark, odd_folder)
     assert_matches_sql(copies.drop("error_text"), reports_sql.MIRRORED_FILES, odd_folder)
