@@ -50,23 +50,23 @@ def summarize_cases(
             F.col(column).alias("_value"),
         )
 
-    def of(column: str, value: Column) -> Column:
-        return F.when((F.col("_column") == columns.index(column)) & F.isnotnull("_value"), value)
+    def values(column: str) -> Column:
+        own = F.filter("_listed", lambda entry: entry["_column"] == columns.index(column))
+        return F.array_distinct(own["_value"])
 
-    def text(column: str) -> Column:
-        values = F.array_distinct(F.sort_array(column)["_value"])
-        return F.when(F.array_size(column) > 0, F.array_join(values, separator))
+    def top(column: str) -> Column:
+        return F.max(F.when(F.col("_column") == columns.index(column), F.col("_value")))
 
-    entry = F.struct(position, "_tie", "_value")
+    is_listed = (F.col("_column") < len(joined)) & F.isnotnull("_value")
+    listed = F.collect_list(F.when(is_listed, F.struct(position, "_tie", "_column", "_value")))
     return (
         rows.dropna(subset=list(keys))
         .select(*keys, position, F.inline(F.array(*map(cell, columns))))
         .groupBy(*keys, "_column", "_tie", "_value")
         .agg(F.min(position).alias(position))
         .groupBy(*keys)
-        .agg(
-            *[F.collect_list(of(column, entry)).alias(column) for column in joined],
-            *[F.max(of(column, F.col("_value"))).alias(column) for column in greatest],
-        )
-        .withColumns({column: text(column) for column in joined})
+        .agg(F.sort_array(listed).alias("_listed"), *[top(c).alias(c) for c in greatest])
+        .withColumns({column: values(column) for column in joined})
+        .withColumns({c: F.when(F.array_size(c) > 0, F.array_join(c, separator)) for c in joined})
+        .select(*keys, *columns)
     )
