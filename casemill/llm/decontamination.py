@@ -55,6 +55,9 @@ CLOSING_WORDS = 4
 _SEARCH_BYTES = 96 << 10
 _SEARCH_ROWS = 4096
 
+# A rewording may take up this many times the words, and the TF-IDF length, of its original.
+_DILUTION = 2
+
 _ID_BYTES = 8
 
 _MATCH = pa.struct(
@@ -75,9 +78,13 @@ _MATCHES = (
 class Thresholds(NamedTuple):
     """What makes a candidate, and what confirms it.
 
-    ``overlap`` is the share of the words of an item's passage that must appear in order, and
-    ``overlap_with_answer`` the share that is enough if the answer follows. Fewer than ``words``
-    words in common are never evidence, so an item that short gives a warning instead of matches.
+    ``cosine`` makes a candidate. Against a passage of over twice an item's TF-IDF length it is
+    lowered in proportion, as is the cosine of a verbatim copy that lies in such a passage.
+
+    ``overlap`` is the share of the words of an item's passage that must appear in order within
+    twice their number, and ``overlap_with_answer`` the share that is enough if the answer follows.
+    Fewer than ``words`` words in common are never evidence, so an item that short gives a warning
+    instead of matches.
     """
 
     cosine: float = 0.25
@@ -87,7 +94,7 @@ class Thresholds(NamedTuple):
 
 
 class _Block(NamedTuple):
-    """Some items, ready to be searched for; ``queries`` has a column per passage."""
+    """Some items, ready to be searched for, with a column of ``queries`` and a norm per passage."""
 
     item_ids: list[int | None]
     passages: Passages
@@ -95,6 +102,7 @@ class _Block(NamedTuple):
     vocabulary: Vocabulary
     vectors: np.ndarray
     queries: np.ndarray
+    norms: np.ndarray
 
 
 @dataclass(frozen=True)
@@ -188,14 +196,15 @@ class Decontamination:
         vectors = term_vectors(vocabulary, latent_directions(texts, vocabulary, self.rank))
 
         # Dividing by the share of a query that the space retains lets its own copy score one.
-        queries = project(passages, vocabulary, vectors)
+        norms = vocabulary.norms(passages.terms())
+        queries = project(passages, vocabulary, vectors) / norms[:, None]
         queries /= np.maximum((queries * queries).sum(axis=1, keepdims=True), 1e-6)
         answers = _answers(passages, cut_passages(listed["answer"].combine_chunks()))
         item_ids = listed["item_id"].to_pylist()
         enough = self.thresholds.words
         if short := [name for n, name in enumerate(item_ids) if len(_words(passages, n)) < enough]:
             log.warning("These benchmark items are too short to tell from chance: %s", short)
-        return _Block(item_ids, passages, answers, vocabulary, vectors, queries.T.copy())
+        return _Block(item_ids, passages, answers, vocabulary, vectors, queries.T.copy(), norms)
 
 
 def common_subsequence(pattern: list[int], text: list[int]) -> int:
@@ -210,6 +219,21 @@ def common_subsequence(pattern: list[int], text: list[int]) -> int:
     return len(pattern) - unmatched.bit_count()
 
 
+def _close_subsequence(pattern: list[int], text: list[int], enough: float) -> int:
+    """As ``common_subsequence``, within a stretch that a rewording could fill; 0 if not ``enough``.
+
+    Without this bound, the few common words of a short item turn up in order by chance.
+    """
+    most, best, width = common_subsequence(pattern, text), 0, _DILUTION * len(pattern)
+    if most < enough:
+        return 0
+    for start in range(max(len(text) - width, 0) + 1):
+        best = max(best, common_subsequence(pattern, text[start : start + width]))
+        if best == most:
+            break
+    return best if best >= enough else 0
+
+
 def _flattened(searches: list[DataFrame]) -> DataFrame:
     return reduce(DataFrame.union, searches).select(*KEY, F.inline("matches")).distinct()
 
@@ -229,12 +253,14 @@ def _answers(items: Passages, stated: Passages) -> list[bytes]:
 
 
 def _candidates(block: _Block, corpus: Passages, least: float) -> Iterator[tuple]:
-    """The text and first row of a passage, a query, and their cosine if it reaches ``least``."""
+    """The text and first row of a passage, a query, and their cosine if it is high enough."""
     for passages in corpus.batches(_SEARCH_ROWS):
-        cosines = project(passages, block.vocabulary, block.vectors) @ block.queries
-        for cell in np.flatnonzero(cosines >= least).tolist():
-            passage, query = divmod(cell, cosines.shape[1])
-            cosine = min(round(float(cosines[passage, query]), 3), 1.0)
+        norms = block.vocabulary.norms(passages.terms())
+        products = project(passages, block.vocabulary, block.vectors) @ block.queries
+        needed = np.minimum.outer(least * norms, least * _DILUTION * block.norms)
+        for cell in np.flatnonzero(products >= needed).tolist():
+            passage, query = divmod(cell, products.shape[1])
+            cosine = min(round(float(products[passage, query] / norms[passage]), 3), 1.0)
             yield passages.owners[passage], passages.firsts[passage], query, cosine
 
 
@@ -244,10 +270,11 @@ def _search(block: _Block, thresholds: Thresholds, texts: pa.Array) -> pa.Array:
     for text, row, query, cosine in _candidates(block, passages, thresholds.cosine):
         item, item_row = items.owners[query], items.firsts[query]
         wanted = _words(items, item, item_row, item_row + 2).tolist()
-        common = common_subsequence(wanted, _words(passages, text, row - 1, row + 3).tolist())
-        overlap = common / len(wanted)
-        if common < thresholds.words or overlap < thresholds.overlap_with_answer:
+        around = _words(passages, text, row - 1, row + 3).tolist()
+        enough = max(thresholds.words, thresholds.overlap_with_answer * len(wanted))
+        if not (common := _close_subsequence(wanted, around, enough)):
             continue
+        overlap = common / len(wanted)
         item_end = row + items.bounds[item + 1] - item_row
         has_answer = block.answers[item] in _words(passages, text, row - 1, item_end + 2).tobytes()
         if has_answer or overlap >= thresholds.overlap:

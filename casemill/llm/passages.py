@@ -129,12 +129,12 @@ def term_vectors(vocabulary: Vocabulary, directions: np.ndarray) -> np.ndarray:
 
 
 def project(passages: Passages, vocabulary: Vocabulary, vectors: np.ndarray) -> np.ndarray:
-    """The latent image of each passage's unit TF-IDF vector, given the ``term_vectors``."""
+    """The latent image of each passage's TF-IDF vector, given the ``term_vectors``."""
     rows, halves = np.unique([passages.firsts, passages.firsts + 1], return_inverse=True)
     sums = np.zeros((len(rows), vectors.shape[1]), np.float32)
     for columns in vocabulary.columns.take(passages.bags[rows].T):
         sums += vectors.take(columns, axis=0)
-    return sums[halves].sum(axis=0) / vocabulary.norms(passages.terms())[:, None]
+    return sums[halves].sum(axis=0)
 
 
 def _terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
