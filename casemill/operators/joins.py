@@ -7,13 +7,17 @@ measures to be small, and otherwise shuffles both and splits skewed partitions a
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # The 64-bit words of a Bloom filter. It passes about 1 % of other keys when it holds ten million.
 BLOOM_WORDS = 1 << 21
 
+# With more keys than this it passes over a third of the others, and is no longer worth building.
+BLOOM_KEYS = 50_000_000
+
 
 def join_null_safe(
     left: DataFrame,
@@ -47,15 +51,22 @@ def not_matching(rows: DataFrame, unwanted: DataFrame) -> DataFrame:
 def probably_matching(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     """The rows whose ``key`` is in ``wanted``, and a few others, without shuffling any of them.
 
-    This spares an exact join most of the bulky rows that it would discard. What is broadcast is a
-    blocked Bloom filter of at most ``BLOOM_WORDS`` rows, however large ``wanted`` is.
+    This spares an exact join most of the bulky rows that it would discard.
     """
-    word = F.pmod(F.xxhash64(key), F.lit(BLOOM_WORDS))
-    shifts = [f"int(shiftrightunsigned(xxhash64(`{key}`), {at}) & 63)" for at in (40, 46, 52, 58)]
-    bits = F.expr(" | ".join(f"shiftleft(1L, {shift})" for shift in shifts))
-    bloom = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
-    is_set = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bits) == bits)
-    return rows.join(F.broadcast(bloom), is_set, "left_semi")
+    return split_by_keys(rows, F.col(key), wanted.select(key))[0]
+
+
+def split_by_keys(rows: DataFrame, key: Column, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows whose ``key`` may be in the one column of ``keys``, and those whose surely isn't.
+
+    Both keys have the same type. No row is shuffled: what is broadcast is a blocked Bloom filter
+    of at most ``BLOOM_WORDS`` rows, however many keys there are.
+    """
+    word, bits = _bloom_place(keys[0])
+    bloom = F.broadcast(keys.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits")))
+    word, bits = _bloom_place(key)
+    is_set = (word == bloom["_word"]) & (bloom["_bits"].bitwiseAND(bits) == bits)
+    return rows.join(bloom, is_set, "left_semi"), rows.join(bloom, is_set, "left_anti")
 
 
 def lookup_join(rows: DataFrame, lookup: DataFrame, on: str) -> DataFrame:
@@ -88,3 +99,11 @@ def compare_rows(before: DataFrame, after: DataFrame) -> DataFrame:
 def differing_rows(before: DataFrame, after: DataFrame) -> DataFrame:
     """The rows of ``compare_rows`` that are in just one of the tables."""
     return compare_rows(before, after).where(F.col("in_before") != F.col("in_after"))
+
+
+def _bloom_place(key: Column) -> tuple[Column, Column]:
+    """The word of a Bloom filter that stands for a key, and the key's four bits in it."""
+    hashed = F.xxhash64(key)
+    shifts = [F.shiftright(hashed, at).bitwiseAND(63).cast("int") for at in (40, 46, 52, 58)]
+    bits = [F.call_function("shiftleft", F.lit(1).cast("long"), shift) for shift in shifts]
+    return F.pmod(hashed, F.lit(BLOOM_WORDS)), reduce(lambda a, b: a.bitwiseOR(b), bits)
