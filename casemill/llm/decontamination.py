@@ -7,8 +7,8 @@ words appear in order around it, by longest common subsequence, or if fewer do b
 answer follows.
 
 The benchmark is the query set and is taken in blocks of bounded size. Each block has its own
-space, over its own words since no others can add to a cosine, and costs one pass over the corpus
-in which nothing is shuffled.
+space, over its own words since no others can add to a cosine. Several blocks share one pass over
+the corpus, in which it is read and cut up once and nothing is shuffled.
 
 Null and wordless texts match nothing, on either side. Repeated items count once. Every row of the
 corpus gets the verdict of its text, and of equally good items the lowest id is named. An empty
@@ -23,6 +23,7 @@ from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial, reduce
+from itertools import batched
 from typing import NamedTuple
 
 import numpy as np
@@ -94,7 +95,7 @@ class Thresholds(NamedTuple):
 
 
 class _Block(NamedTuple):
-    """Some items, ready to be searched for, with a column of ``queries`` and a norm per passage."""
+    """Some items, ready to be searched for: a column of ``queries`` and a norm per passage."""
 
     item_ids: list[int | None]
     passages: Passages
@@ -111,7 +112,8 @@ class Decontamination:
 
     ``answer`` names its column of answers, if it has one. A block holds ``block_bytes`` of
     items. Its space has ``rank`` dimensions and is fitted on its own passages and those of about
-    ``sample_documents`` documents; all documents are searched.
+    ``sample_documents`` documents; all documents are searched. A task holds ``blocks_per_pass``
+    blocks at once, each of which takes a few megabytes.
     """
 
     benchmark: DataFrame
@@ -120,6 +122,7 @@ class Decontamination:
     rank: int = 160
     block_bytes: int = 64 << 10
     sample_documents: int = 400
+    blocks_per_pass: int = 16
 
     def matches(self, docs: DataFrame) -> DataFrame:
         """The best confirmed passage of each document and item.
@@ -153,16 +156,16 @@ class Decontamination:
         return without(docs, self.matches(docs))
 
     def _searches(self, docs: DataFrame) -> list[DataFrame]:
-        """Per block of the benchmark, a table of every row's key and ``matches``."""
+        """Per pass over the corpus, a table of every row's key and ``matches``."""
         idf, passage_count = inverse_frequencies(docs)
         step = docs.count() // self.sample_documents + 1
         sample = docs.where(F.xxhash64("doc_id", "text") % step == 0).select("text")
         sample = materialize(sample, "sample")
 
         searches = []
-        for items in self._blocks():
-            block = self._prepared(items, idf, sample, passage_count / step)
-            search = partial(_search, block, self.thresholds)
+        for together in batched(self._blocks(), self.blocks_per_pass):
+            blocks = [self._prepared(one, idf, sample, passage_count / step) for one in together]
+            search = partial(_search, blocks, self.thresholds)
             found = map_texts("text", search, _MATCHES, _SEARCH_BYTES).alias("matches")
             searches.append(materialize(docs.select(*key_columns(), found), "matches"))
         return searches
@@ -264,9 +267,17 @@ def _candidates(block: _Block, corpus: Passages, least: float) -> Iterator[tuple
             yield passages.owners[passage], passages.firsts[passage], query, cosine
 
 
-def _search(block: _Block, thresholds: Thresholds, texts: pa.Array) -> pa.Array:
-    passages, items = cut_passages(texts), block.passages
-    best: list[dict[int, tuple]] = [{} for _ in range(len(texts))]
+def _search(blocks: list[_Block], thresholds: Thresholds, texts: pa.Array) -> pa.Array:
+    passages, found = cut_passages(texts), [[] for _ in range(len(texts))]
+    for block in blocks:
+        for (text, item), match in _confirmed(block, thresholds, passages).items():
+            found[text].append((block.item_ids[item], *match))
+    return pa.array(found, pa.list_(_MATCH))
+
+
+def _confirmed(block: _Block, thresholds: Thresholds, passages: Passages) -> dict[tuple, tuple]:
+    """The best match of each text and item that have one."""
+    items, best = block.passages, {}
     for text, row, query, cosine in _candidates(block, passages, thresholds.cosine):
         item, item_row = items.owners[query], items.firsts[query]
         wanted = _words(items, item, item_row, item_row + 2).tolist()
@@ -279,6 +290,5 @@ def _search(block: _Block, thresholds: Thresholds, texts: pa.Array) -> pa.Array:
         has_answer = block.answers[item] in _words(passages, text, row - 1, item_end + 2).tobytes()
         if has_answer or overlap >= thresholds.overlap:
             match = (overlap, cosine, has_answer, int(row - passages.bounds[text]) * STRIDE)
-            best[text][item] = max(best[text].get(item, match), match)
-    found = [[(block.item_ids[item], *match) for item, match in own.items()] for own in best]
-    return pa.array(found, pa.list_(_MATCH))
+            best[text, item] = max(best.get((text, item), match), match)
+    return best
