@@ -6,15 +6,25 @@ agree in both are one document, so neither a null nor a reused id confuses diffe
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from casemill.operators import groups
+from casemill.operators import groups, joins
 from casemill.storage import materialize
 
 KEY = ("doc_id", "text_hash")
 
 
+class Decisions(NamedTuple):
+    """Stored short ``rows``, the documents that have to be joined with them, and the others."""
+
+    rows: DataFrame
+    concerned: DataFrame
+    others: DataFrame
+
+
 def key_columns() -> list[Column]:
     """The columns of ``KEY``, to be selected from documents."""
     return [F.col("doc_id"), F.xxhash64("text").alias("text_hash")]
@@ -26,6 +36,25 @@ def counted(rows: DataFrame, label: str) -> DataFrame:
     return F.broadcast(stored) if stored.count() <= groups.BROADCAST_ROWS else stored
 
 
+def decisions_on(
+    docs: DataFrame, rows: DataFrame, label: str, doc_id: Column | None = None
+) -> Decisions:
+    """Store ``rows``, whose first column is a ``doc_id``, for a join that moves few texts.
+
+    A few rows are broadcast. For more, a Bloom filter of fixed size sets aside the documents that
+    none of them names. Only beyond that filter's capacity do all texts have to be shuffled.
+    """
+    stored, nothing = materialize(rows, label), docs.where(F.lit(False))
+    if (count := stored.count()) <= groups.BROADCAST_ROWS:
+        return Decisions(F.broadcast(stored), docs, nothing)
+    if count > joins.BLOOM_KEYS:
+        return Decisions(stored, docs, nothing)
+    doc_id = docs["doc_id"] if doc_id is None else doc_id
+    concerned, others = joins.split_by_keys(docs, doc_id, stored.select(stored[0]))
+    # Fresh columns let a join tell the rows from those that the filter was built from.
+    return Decisions(stored.toDF(*stored.columns), concerned, others)
+
+
 def is_named(docs: DataFrame, keys: DataFrame) -> Column:
     """The condition that joins documents to the rows of ``keys`` that name them."""
     same_text = F.xxhash64(docs["text"]) == keys["text_hash"]
@@ -34,5 +63,5 @@ def is_named(docs: DataFrame, keys: DataFrame) -> Column:
 
 def without(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
     """The rows of ``docs``, with all their columns, that ``unwanted`` does not name."""
-    keys = counted(unwanted.select(*KEY), "unwanted")
-    return docs.join(keys, is_named(docs, keys), "left_anti")
+    keys, concerned, others = decisions_on(docs, unwanted.select(*KEY), "unwanted")
+    return concerned.join(keys, is_named(concerned, keys), "left_anti").union(others)

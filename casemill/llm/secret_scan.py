@@ -12,14 +12,15 @@ give no rows.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
+from functools import reduce
 from operator import add
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from casemill.llm.documents import counted
+from casemill.llm.documents import decisions_on
 from casemill.llm.expressions import let, running
 from casemill.llm.trigram_index import (
     ANYTHING,
@@ -92,45 +93,50 @@ class SecretScan:
         A span has the ``start`` and ``end`` of the match, the ``rank`` and ``kind`` of its rule,
         and ``secret_start``.
         """
-        joined, spans, _ = self._scan(docs)
-        return joined.select(docs["doc_id"], spans.alias("spans"))
+        parts = [rows.select("doc_id", found.alias("spans")) for rows, found, _ in self._scan(docs)]
+        return reduce(DataFrame.union, parts)
 
     def redact(self, docs: DataFrame, mask: str = MASK) -> DataFrame:
         """All rows and columns of ``docs``, with ``mask`` in place of each secret in ``text``.
 
         Overlapping secrets share one mask, and the name that a secret is assigned to stays.
         """
-        joined, spans, helpers = self._scan(docs)
-        text = docs["text"]
+        text = F.col("text")
 
         def masked(found: Column) -> Column:
             return F.when(F.size(found) > 0, _masked(text, found, mask)).otherwise(text)
 
-        redacted = joined.withColumn("text", let(spans, masked))
-        return redacted.drop(*helpers)
+        parts = [
+            rows.withColumn("text", let(found, masked)).drop(*helpers)
+            for rows, found, helpers in self._scan(docs)
+        ]
+        return reduce(DataFrame.union, parts)
 
-    def _scan(self, docs: DataFrame) -> tuple[DataFrame, Column, list[Column]]:
-        """``docs`` joined with their candidacy, the spans of a row, and the columns added."""
+    def _scan(self, docs: DataFrame) -> Iterator[tuple[DataFrame, Column, list[Column]]]:
+        """The parts of ``docs``, each with the spans of a row and the columns added for them."""
         queries = {rule: trigram_query(rule.pattern) for rule in self.rules}
         indexed = {rule: query for rule, query in queries.items() if query != ANYTHING}
-        joined, helpers, is_candidate = docs, [], dict.fromkeys(self.rules, F.lit(True))
         if indexed:
             wanted = set().union(*map(trigrams_of, indexed.values()))
             index = build_index(docs, wanted) if self.index is None else self.index
-            candidates = counted(search_index(index, list(indexed.values())), "candidates")
-            joined = docs.join(candidates, slot(docs["doc_id"]) == candidates["slot"], "left")
-            helpers = [candidates["slot"], candidates["satisfies"]]
+            found = search_index(index, list(indexed.values()))
+            found, concerned, docs = decisions_on(docs, found, "candidates", slot("doc_id"))
+            joined = concerned.join(found, slot("doc_id") == found["slot"], "left")
             # Only a plain false, not a null, spares a document the pattern.
-            for number, rule in enumerate(indexed):
-                is_candidate[rule] = candidates["satisfies"][number].eqNullSafe(True)
-
-        text, none = docs["text"], F.array().cast(_NO_SPANS)
+            flags = {rule: found["satisfies"][n].eqNullSafe(True) for n, rule in enumerate(indexed)}
+            yield joined, self._verified(flags), [found["slot"], found["satisfies"]]
+        yield docs, self._verified(dict.fromkeys(indexed, F.lit(False))), []
+
+    def _verified(self, flags: Mapping[Rule, Column]) -> Column:
+        """The spans in a row's text, of the rules that have no flag or a true one."""
+        is_candidate = {**dict.fromkeys(self.rules, F.lit(True)), **flags}
+        text, none = F.col("text"), F.array().cast(_NO_SPANS)
         verified = [
             F.when(is_candidate[rule] & text.rlike(rule.pattern), _matches(text, rule, rank))
             for rank, rule in enumerate(self.rules)
         ]
         spans = F.concat(none, *[found.otherwise(none) for found in verified])
-        return joined, F.sort_array(spans), helpers
+        return F.sort_array(spans)
 
 
 def _matches(text: Column, rule: Rule, rank: int) -> Column:

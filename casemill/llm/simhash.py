@@ -22,7 +22,7 @@ from xxhash import xxh64_intdigest
 
 from casemill.llm.anchor_points import spanning_links
 from casemill.llm.batches import map_texts, stretches
-from casemill.llm.documents import KEY, counted, is_named, key_columns
+from casemill.llm.documents import KEY, decisions_on, is_named, key_columns
 from casemill.operators.components import connected_components, describe_components
 from casemill.operators.groups import join_salted
 from casemill.storage import materialize
@@ -76,11 +76,12 @@ class NearDuplicates:
     def apply(self, docs: DataFrame) -> DataFrame:
         """Exactly one row of each group, its leader, with all its columns."""
         verdicts = self.groups(docs).groupBy(*KEY, "is_leader").count()
-        surplus = counted(verdicts.where(~F.col("is_leader") | (F.col("count") > 1)), "surplus")
+        surplus = verdicts.where(~F.col("is_leader") | (F.col("count") > 1))
+        surplus, docs, others = decisions_on(docs, surplus, "surplus")
         # Only leaders that are themselves repeated rows need their texts shuffled.
         repeated = docs.join(surplus, is_named(docs, surplus) & surplus["is_leader"], "left_semi")
         single = docs.join(surplus, is_named(docs, surplus), "left_anti")
-        return single.union(repeated.dropDuplicates(["doc_id", "text"]))
+        return single.union(others).union(repeated.dropDuplicates(["doc_id", "text"]))
 
 
 def _fingerprint(text: bytes, shingle_words: int) -> int:
