@@ -3,8 +3,8 @@
 Bytes are spelled in a Huffman code of hexadecimal digits, so that a common byte takes four binary
 decisions instead of eight. Each bit is predicted in three steps:
 
-1. Several contexts, the last few digits, are hashed into a table of corpus counts, and each gives
-   the log-odds of the bit.
+1. Several contexts, the last few digits, are looked up in a table of corpus counts, and each gives
+   the log-odds of the bit. Every context of the corpus has a slot of its own.
 2. A mixer adds these up. A gate picks its weights by the bit's place in its digit and by how
    often the longest context was seen.
 3. An adaptive probability map, piecewise linear in the log-odds, refines the result.
@@ -45,6 +45,9 @@ from casemill.llm.batches import (
 # The lengths of the contexts, in digits of the code.
 ORDERS = (1, 2, 3, 5)
 
+# A context is numbered by a one followed by its digits, so every possible one lies below this.
+_CONTEXT_NUMBERS = 2 * 16 ** ORDERS[-1]
+
 # The byte that ends a text; UTF-8 never holds it.
 END = 0xFF
 
@@ -70,10 +73,11 @@ _TUNING_TEXT_BYTES = 16 << 10
 
 
 class Predictors(NamedTuple):
-    """The digits of each byte; per slot and digit, four log-odds in favour of the digit's bits,
-    packed into one integer; and the gate of each slot."""
+    """The digits of each byte; the slot of each context; per slot and digit, four log-odds in
+    favour of the digit's bits, packed into one integer; and the gate of each slot."""
 
     code: np.ndarray
+    slots: np.ndarray
     odds: np.ndarray
     gates: np.ndarray
 
@@ -101,10 +105,9 @@ class ContextMixingModel:
         cls,
         training: DataFrame,
         as_words: bool = False,
-        slot_bits: int = 18,
         tuning_texts: int = 256,
     ) -> ContextMixingModel:
-        """Count the contexts of every ``text`` into ``2 ** slot_bits`` slots of 65 bytes each.
+        """Count the contexts of every ``text`` exactly, in one slot per distinct context.
 
         Only the starting weights come from a sample, of at most ``tuning_texts`` texts of up to
         16 KiB. Its own counts are left out meanwhile, or the longest context would look infallible.
@@ -115,19 +118,25 @@ class ContextMixingModel:
             content, _ = terminated_bytes(_prepared(rows["text"], as_words), END)
             counts += np.bincount(content, minlength=256)
 
+        def find_contexts(uses: np.ndarray, rows: pa.RecordBatch) -> None:
+            history, _, _ = _spelled(code, _prepared(rows["text"], as_words))
+            for part in stretches(len(history)):
+                np.add.at(uses, _contexts(history[part], ORDERS[-1]).astype(np.intp), 1)
+
         def count_contexts(counts: np.ndarray, rows: pa.RecordBatch) -> None:
-            _count_contexts(code, counts, _prepared(rows["text"], as_words))
+            _count_contexts(code, slots, counts, _prepared(rows["text"], as_words))
 
         code = digit_code(sum_over_tasks(texts, count_bytes, (256,)))
-        counts = sum_over_tasks(texts, count_contexts, (1 << slot_bits, 16))
+        slots = _slots(np.flatnonzero(sum_over_tasks(texts, find_contexts, (_CONTEXT_NUMBERS,))))
+        counts = sum_over_tasks(texts, count_contexts, (int(slots.max()) + 1, 16))
 
         draw = F.xxhash64("text")
         drawn = texts.where((draw % 8 == 0) & (F.octet_length("text") <= _TUNING_TEXT_BYTES))
         sample = drawn.orderBy(draw).limit(tuning_texts).toArrow()["text"].combine_chunks()
         sample = _prepared(sample, as_words)
-        predictors = _predictors(code, counts)
-        _count_contexts(code, counts, sample, times=-1)
-        start = _tuned_weights(_predictors(code, counts), sample)
+        predictors = _predictors(code, slots, counts)
+        _count_contexts(code, slots, counts, sample, times=-1)
+        start = _tuned_weights(_predictors(code, slots, counts), sample)
         return cls(training.sparkSession.sparkContext.broadcast(tuple(predictors)), start, as_words)
 
     def score(self, text: Column | str) -> Column:
@@ -194,20 +203,33 @@ def _spelled(code: np.ndarray, texts: pa.Array) -> tuple[np.ndarray, np.ndarray,
     return histories(np.frombuffer(digits, np.uint8), starts, 4), starts, sizes
 
 
-def _cells(history: np.ndarray, order: int, slots: int) -> np.ndarray:
+def _contexts(history: np.ndarray, order: int) -> np.ndarray:
+    """The number of each digit's context."""
+    return (history >> 4) & ((1 << 4 * order) - 1) | (1 << 4 * order)
+
+
+def _slots(longest: np.ndarray) -> np.ndarray:
+    """A slot for each of the ``longest`` contexts and its endings; the unseen get the empty 0."""
+    seen = np.unique([_contexts(longest << 4, order) for order in ORDERS])
+    slots = np.zeros(_CONTEXT_NUMBERS, np.uint32)
+    slots[seen] = np.arange(1, len(seen) + 1)
+    return slots
+
+
+def _cells(history: np.ndarray, order: int, slots: np.ndarray) -> np.ndarray:
     """The table cell of each digit: 16 times the slot of its context, plus the digit."""
-    context = (history >> 4) & ((1 << 4 * order) - 1) | (1 << 4 * order)
-    slot = (context * 0x9E3779B1) >> (33 - slots.bit_length())
-    return (slot << 4) | (history & 15)
+    return (slots.take(_contexts(history, order)) << 4) | (history & 15)
 
 
-def _count_contexts(code: np.ndarray, counts: np.ndarray, texts: pa.Array, times: int = 1) -> None:
+def _count_contexts(
+    code: np.ndarray, slots: np.ndarray, counts: np.ndarray, texts: pa.Array, times: int = 1
+) -> None:
     history, _, _ = _spelled(code, texts)
     for part, order in product(stretches(len(history)), ORDERS):
-        np.add.at(counts.ravel(), _cells(history[part], order, len(counts)).astype(np.intp), times)
+        np.add.at(counts.ravel(), _cells(history[part], order, slots).astype(np.intp), times)
 
 
-def _predictors(code: np.ndarray, counts: np.ndarray) -> Predictors:
+def _predictors(code: np.ndarray, slots: np.ndarray, counts: np.ndarray) -> Predictors:
     odds = np.empty((len(counts), 16, 4), np.int8)
     branches = counts.astype(np.float32)
     for bit in reversed(range(4)):
@@ -218,7 +240,7 @@ def _predictors(code: np.ndarray, counts: np.ndarray) -> Predictors:
         odds[:, :, bit] = np.repeat(for_taken, 8 >> bit, axis=1)
         branches = zeros + ones
     gates = np.digitize(branches[:, 0], _GATE_COUNTS).astype(np.uint8)
-    return Predictors(code, odds.view(np.uint32).ravel(), gates)
+    return Predictors(code, slots, odds.view(np.uint32).ravel(), gates)
 
 
 def _tuned_weights(predictors: Predictors, sample: pa.Array) -> Weights:
@@ -261,7 +283,7 @@ def _predict_and_learn(
     All log-odds are in favour of the bit that occurred. Mixer and map are odd functions, so this
     gives the same probabilities as predicting a one would.
     """
-    cells = np.stack([_cells(block, order, len(predictors.gates)) for order in ORDERS])
+    cells = np.stack([_cells(block, order, predictors.slots) for order in ORDERS])
     packed = predictors.odds.take(cells) * is_digit
     odds = packed.view(np.int8).reshape(*cells.shape, 4).astype(np.float32)
     gates = np.eye(len(_GATE_COUNTS) + 1, dtype=np.float32) * _ODDS_UNIT

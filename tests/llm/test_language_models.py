@@ -1,7 +1,8 @@
 """The context-mixing model against a bit-by-bit version, and unigrams against plain Python."""
 
 import math
-from collections import Counter
+import random
+from collections import Counter, defaultdict
 
 import numpy as np
 import pyarrow as pa
@@ -17,12 +18,12 @@ from tests.llm.corpus import ODD_TEXTS, documents, numbered, per_text, prose, wi
 @pytest.fixture(scope="module")
 def model(spark) -> ContextMixingModel:
     texts = [prose(seed, 200) for seed in range(400)]
-    return ContextMixingModel.fit(numbered(spark, [*texts, None, ""]).repartition(3), slot_bits=16)
+    return ContextMixingModel.fit(numbered(spark, [*texts, None, ""]).repartition(3))
 
 
 def bits_one_by_one(model: ContextMixingModel, text: str) -> float:
     """Predict that each bit is one before looking at it, as a decoder would have to."""
-    code, packed, gates = model.predictors.value
+    code, slot_of, packed, gates = model.predictors.value
     odds = packed.view(np.int8).reshape(-1, 16, 4) / 12
     mixer, slopes = (part[:, 0].astype(float) for part in model.start)
     digits = [int(d) for byte in text.encode() + b"\xff" for d in code[byte] if d < 16]
@@ -31,7 +32,7 @@ def bits_one_by_one(model: ContextMixingModel, text: str) -> float:
         mixer_step, slope_step = np.zeros_like(mixer), np.zeros_like(slopes)
         for digit in digits[first : first + context_mixing.BLOCK_DIGITS]:
             contexts = [history % 16**order + 16**order for order in context_mixing.ORDERS]
-            slots = [context * 0x9E3779B1 % 2**32 * len(gates) >> 32 for context in contexts]
+            slots = slot_of[contexts]
             for place in range(4):
                 with_a_one = (digit >> 4 - place << 1 | 1) << 3 - place
                 inputs = odds[slots, with_a_one, place]
@@ -54,6 +55,29 @@ def test_blocks_of_many_texts_cost_what_single_bits_do(spark, model):
     assert found[: len(texts)] * 6 == found
 
 
+@pytest.mark.parametrize("length", [100, 100_000])
+def test_every_context_predicts_from_its_own_counts_alone(spark, length):
+    # Made-up noise, which has many more distinct contexts than prose.
+    chance, letters = random.Random(3), [chr(point) for point in range(256)]
+    texts = ["".join(chance.choices(letters, k=length)) for _ in range(4)]
+    fitted = Predictors(*ContextMixingModel.fit(numbered(spark, texts)).predictors.value)
+    first_bits = defaultdict(lambda: [0, 0])
+    for text in texts:
+        digits, history = fitted.code[list(text.encode() + b"\xff")], 0
+        for digit in digits[digits < 16].tolist():
+            for order in context_mixing.ORDERS:
+                first_bits[history % 16**order + 16**order][digit >> 3] += 1
+            history = history % 16**7 * 16 + digit
+
+    assert len(fitted.gates) == len(first_bits) + 1
+    slots, odds = fitted.slots[list(first_bits)], fitted.odds.view(np.int8).reshape(-1, 16, 4)
+    assert len(np.unique(slots)) == np.count_nonzero(fitted.slots) == len(first_bits)
+    zeros, ones = np.array(list(first_bits.values())).T
+    exact = np.clip(12 * np.log((ones + 0.4) / (zeros + 0.4)), -127, 127)
+    assert np.abs(odds[slots, 8, 0] - exact).max() < 0.501
+    assert not odds[0].any() and fitted.gates[0] == 0
+
+
 def test_held_out_prose_is_cheaper_than_its_letters_and_than_junk(spark, model):
     text = prose(2000, 2000)
     shares = np.array(list(Counter(text).values())) / len(text)
@@ -72,7 +96,7 @@ def test_the_weights_adapt_to_a_foreign_text(model, monkeypatch):
 
 
 def test_without_training_a_byte_costs_eight_bits(spark):
-    blank = ContextMixingModel.fit(numbered(spark, []), slot_bits=8)
+    blank = ContextMixingModel.fit(numbered(spark, []))
     scores = per_text(spark, ODD_TEXTS, blank.score)
     assert [row["bits_per_byte"] for row in scores] == [8.0] * len(ODD_TEXTS)
     assert per_text(spark, [], blank.score) == []
