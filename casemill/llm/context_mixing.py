@@ -9,10 +9,11 @@ decisions instead of eight. Each bit is predicted in three steps:
    often the longest context was seen.
 3. An adaptive probability map, piecewise linear in the log-odds, refines the result.
 
-Code and counts are summed over all training texts by the executors. Mixer and map go on learning
-while a text is read: after each block they take a gradient step on its coding cost. Every text
-starts from the same weights and is predicted only from its own past, so its score is a true
-probability that depends on neither partitioning nor other rows.
+Code and counts are summed over all training texts by the executors, and the starting weights of
+mixer and map are fitted to those counts. Both go on learning while a text is read: after each block
+they take a gradient step on its coding cost. Every text starts from the same weights and is
+predicted only from its own past, so its score is a true probability that depends on neither
+partitioning nor other rows.
 
 A null text counts as empty and costs only its end mark. Repeated rows count each time. Without
 training texts every byte costs eight bits.
@@ -22,6 +23,7 @@ from __future__ import annotations
 
 import heapq
 import math
+import zlib
 from dataclasses import dataclass
 from itertools import product
 from typing import NamedTuple
@@ -33,14 +35,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from casemill.llm.batches import (
-    chunks,
-    histories,
-    map_texts,
-    stretches,
-    sum_over_tasks,
-    terminated_bytes,
-)
+from casemill.llm.batches import histories, map_texts, stretches, sum_over_tasks, terminated_bytes
 
 # The lengths of the contexts, in digits of the code.
 ORDERS = (1, 2, 3, 5)
@@ -68,8 +63,13 @@ _KNOTS = np.array([1.0, 3.0, 16.0], np.float32)
 _ODDS_UNIT = np.float32(1 / 12)
 _PSEUDO_COUNT = 0.4
 
+# How strongly starting weights are held to their defaults, which decide where counts are few.
+_RIDGE = 10.0
+
+# A fit has converged once no weight moves by more than this.
+_TOLERANCE = 1e-4
+
 _NO_DIGIT = 16
-_TUNING_TEXT_BYTES = 16 << 10
 
 
 class Predictors(NamedTuple):
@@ -89,6 +89,13 @@ class Weights(NamedTuple):
     slopes: np.ndarray
 
 
+class _Outcomes(NamedTuple):
+    """Rows of ``inputs``, and the ``counts`` of the zeros and of the ones that followed each."""
+
+    inputs: np.ndarray
+    counts: np.ndarray
+
+
 @dataclass(frozen=True)
 class ContextMixingModel:
     """A model of raw texts or, ``as_words``, of their words with A to Z lower-cased.
@@ -101,16 +108,12 @@ class ContextMixingModel:
     as_words: bool
 
     @classmethod
-    def fit(
-        cls,
-        training: DataFrame,
-        as_words: bool = False,
-        tuning_texts: int = 256,
-    ) -> ContextMixingModel:
+    def fit(cls, training: DataFrame, as_words: bool = False) -> ContextMixingModel:
         """Count the contexts of every ``text`` exactly, in one slot per distinct context.
 
-        Only the starting weights come from a sample, of at most ``tuning_texts`` texts of up to
-        16 KiB. Its own counts are left out meanwhile, or the longest context would look infallible.
+        The texts are counted in two halves, with all copies of a text in the same one. The starting
+        weights are those with which each half is best predicted from the other; judged on its own
+        counts, the longest context would look infallible.
         """
         texts = training.select("text")
 
@@ -128,15 +131,11 @@ class ContextMixingModel:
 
         code = digit_code(sum_over_tasks(texts, count_bytes, (256,)))
         slots = _slots(np.flatnonzero(sum_over_tasks(texts, find_contexts, (_CONTEXT_NUMBERS,))))
-        counts = sum_over_tasks(texts, count_contexts, (int(slots.max()) + 1, 16))
-
-        draw = F.xxhash64("text")
-        drawn = texts.where((draw % 8 == 0) & (F.octet_length("text") <= _TUNING_TEXT_BYTES))
-        sample = drawn.orderBy(draw).limit(tuning_texts).toArrow()["text"].combine_chunks()
-        sample = _prepared(sample, as_words)
-        predictors = _predictors(code, slots, counts)
-        _count_contexts(code, slots, counts, sample, times=-1)
-        start = _tuned_weights(_predictors(code, slots, counts), sample)
+        counts = sum_over_tasks(texts, count_contexts, (2, int(slots.max()) + 1, 16))
+        _add_shorter_contexts(slots, counts)
+
+        start = _starting_weights(code, slots, counts)
+        predictors = _predictors(code, slots, counts.sum(axis=0))
         return cls(training.sparkSession.sparkContext.broadcast(tuple(predictors)), start, as_words)
 
     def score(self, text: Column | str) -> Column:
@@ -198,7 +197,7 @@ def _spelled(code: np.ndarray, texts: pa.Array) -> tuple[np.ndarray, np.ndarray,
     content, starts = terminated_bytes(texts, END)
     lengths = (code != _NO_DIGIT).sum(axis=1, dtype=np.uint8)
     sizes = np.add.reduceat(lengths.take(content), starts, dtype=np.int64)
-    digits = code.take(content, axis=0).tobytes().replace(bytes([_NO_DIGIT]), b"")
+    digits = code.take(content, axis=0).tobytes().translate(None, bytes([_NO_DIGIT]))
     starts = np.cumsum(sizes) - sizes
     return histories(np.frombuffer(digits, np.uint8), starts, 4), starts, sizes
 
@@ -222,11 +221,28 @@ def _cells(history: np.ndarray, order: int, slots: np.ndarray) -> np.ndarray:
 
 
 def _count_contexts(
-    code: np.ndarray, slots: np.ndarray, counts: np.ndarray, texts: pa.Array, times: int = 1
+    code: np.ndarray, slots: np.ndarray, counts: np.ndarray, texts: pa.Array
 ) -> None:
-    history, _, _ = _spelled(code, texts)
-    for part, order in product(stretches(len(history)), ORDERS):
-        np.add.at(counts.ravel(), _cells(history[part], order, slots).astype(np.intp), times)
+    """Add the longest contexts of each text to the half of ``counts`` that its checksum picks."""
+    history, _, sizes = _spelled(code, texts)
+    contents = texts.fill_null("").cast(pa.large_binary()).to_pylist()
+    halves = np.repeat(np.array([zlib.crc32(text) % 2 for text in contents], np.uint8), sizes)
+    for part in stretches(len(history)):
+        first_cells = halves[part].astype(np.intp) * counts[0].size
+        np.add.at(counts.ravel(), first_cells + _cells(history[part], ORDERS[-1], slots), 1)
+
+
+def _slots_by_order(slots: np.ndarray) -> np.ndarray:
+    """A row for each longest context that was seen: the slots of its endings, and its own."""
+    longest = np.flatnonzero(slots[16 ** ORDERS[-1] :])
+    return np.stack([slots[_contexts(longest << 4, order)] for order in ORDERS], axis=1)
+
+
+def _add_shorter_contexts(slots: np.ndarray, halves: np.ndarray) -> None:
+    """A shorter context has the counts of all the longest ones that end in it."""
+    *shorter, longest = _slots_by_order(slots).T
+    for counts, endings in product(halves, shorter):
+        np.add.at(counts, endings, counts[longest])
 
 
 def _predictors(code: np.ndarray, slots: np.ndarray, counts: np.ndarray) -> Predictors:
@@ -243,16 +259,66 @@ def _predictors(code: np.ndarray, slots: np.ndarray, counts: np.ndarray) -> Pred
     return Predictors(code, slots, odds.view(np.uint32).ravel(), gates)
 
 
-def _tuned_weights(predictors: Predictors, sample: pa.Array) -> Weights:
-    """Read a few texts at a time, and start the next few from the mean of where these ended."""
-    mixer = np.full((len(ORDERS), 1, len(_GATE_COUNTS) + 1, 4), 1 / len(ORDERS), np.float32)
-    weights = Weights(mixer, (_KNOTS == _KNOTS[-1]).astype(np.float32)[:, None])
-    for texts in filter(len, chunks(sample, _TUNING_TEXT_BYTES)):
-        history, starts, sizes = _spelled(predictors.code, texts)
-        order = np.argsort(-sizes)
-        _, adapted = _read(predictors, weights, history, starts[order], sizes[order])
-        weights = Weights(*[part.mean(axis=1, keepdims=True) for part in adapted])
-    return weights
+def _starting_weights(code: np.ndarray, slots: np.ndarray, halves: np.ndarray) -> Weights:
+    """The mixer, and then the map, under which all training texts cost least.
+
+    At fixed weights a bit's cost depends only on its digit and its longest context. The counts
+    therefore give the exact cost of all texts, which need not be read again.
+    """
+    gates, by_order = len(_GATE_COUNTS) + 1, _slots_by_order(slots)
+    sides = [(own, _predictors(code, slots, other)) for own, other in zip(halves, halves[::-1])]
+
+    mixer, mixed = np.full((len(ORDERS), 1, gates, 4), 1 / len(ORDERS), np.float32), []
+    for gate, bit in product(range(gates), range(4)):
+        outcomes = [_outcomes(own, other, by_order, gate, bit) for own, other in sides]
+        weights = mixer[:, 0, gate, bit]
+        weights[:] = _cheapest_weights(outcomes, weights)
+        for inputs, counts in outcomes:
+            mixed.append(_Outcomes(np.clip((inputs @ weights)[:, None], -_KNOTS, _KNOTS), counts))
+    slopes = _cheapest_weights(mixed, (_KNOTS == _KNOTS[-1]).astype(np.float32))
+    return Weights(mixer, slopes[:, None])
+
+
+def _outcomes(
+    counts: np.ndarray, predictors: Predictors, by_order: np.ndarray, gate: int, bit: int
+) -> _Outcomes:
+    """The counted bits that one set of weights mixes, with each order's log-odds of a one."""
+    by_order = by_order[predictors.gates[by_order[:, -1]] == gate]
+    branches = counts[by_order[:, -1]].reshape(-1, 1 << bit, 2, 8 >> bit).sum(axis=3)
+    contexts, earlier_bits = np.nonzero(branches.any(axis=2))
+    with_a_one = (2 * earlier_bits + 1) * (8 >> bit)
+    odds = predictors.odds.view(np.int8).reshape(-1, 16, 4)
+    inputs = odds[by_order[contexts], with_a_one[:, None], bit] * _ODDS_UNIT
+    return _Outcomes(inputs, branches[contexts, earlier_bits].astype(np.float32))
+
+
+def _cheapest_weights(outcomes: list[_Outcomes], default: np.ndarray) -> np.ndarray:
+    """Logistic regression by Newton's method, whose step is halved until the cost falls."""
+
+    def cost_and_step(weights: np.ndarray) -> tuple[float, np.ndarray]:
+        away = weights - default
+        cost, gradient = _RIDGE * away @ away / 2, _RIDGE * away
+        curvature = _RIDGE * np.eye(len(away))
+        for rows in outcomes:
+            for part in stretches(len(rows.inputs), 1 << 14):
+                inputs, (zeros, ones) = rows.inputs[part].astype(float), rows.counts[part].T
+                odds = inputs @ weights
+                cost_of_one = np.logaddexp(0, -odds)
+                one = np.exp(-cost_of_one)
+                cost += (ones * cost_of_one + zeros * (cost_of_one + odds)).sum()
+                gradient += (zeros * one - ones * (1 - one)) @ inputs
+                curvature += inputs.T * ((zeros + ones) * one * (1 - one)) @ inputs
+        return cost, np.linalg.solve(curvature, -gradient)
+
+    weights = default.astype(float)
+    cost, step = cost_and_step(weights)
+    while np.abs(step).max() > _TOLERANCE:
+        next_cost, next_step = cost_and_step(weights + step)
+        if next_cost < cost:
+            weights, cost, step = weights + step, next_cost, next_step
+        else:
+            step /= 2
+    return weights.astype(np.float32)
 
 
 def _read(

@@ -95,6 +95,31 @@ def test_the_weights_adapt_to_a_foreign_text(model, monkeypatch):
     assert adaptive < 0.8 * coding_bits(*arguments)
 
 
+def test_long_texts_train_the_starting_weights(spark):
+    texts = [prose(seed, 4000) for seed in range(24)]
+    assert min(map(len, texts)) > 16 << 10
+    fitted = ContextMixingModel.fit(numbered(spark, texts))
+    untrained = ContextMixingModel.fit(numbered(spark, [])).start
+    predictors = Predictors(*fitted.predictors.value)
+    unseen = pa.array([prose(seed, 30) for seed in range(100, 200)])
+    trained_bits = coding_bits(predictors, fitted.start, unseen).sum()
+    assert trained_bits < 0.95 * coding_bits(predictors, untrained, unseen).sum()
+
+
+def test_copies_do_not_vouch_for_each_other(spark):
+    # Made-up noise: only a copy could predict it from a long context.
+    chance = random.Random(4)
+    texts = ["".join(chance.choices("abcdefghijklmno", k=500)) for _ in range(200)]
+    fitted = ContextMixingModel.fit(numbered(spark, texts * 100))
+    assert np.abs(fitted.start.mixer[-1, 0, 2]).max() < 0.03
+
+
+def test_the_starting_weights_do_not_depend_on_partitions(spark, model):
+    texts = ["", None, *[prose(seed, 200) for seed in reversed(range(400))]]
+    again = ContextMixingModel.fit(numbered(spark, texts).repartition(5))
+    assert all(map(np.array_equal, again.start, model.start))
+
+
 def test_without_training_a_byte_costs_eight_bits(spark):
     blank = ContextMixingModel.fit(numbered(spark, []))
     scores = per_text(spark, ODD_TEXTS, blank.score)
