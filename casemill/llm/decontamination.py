@@ -4,7 +4,8 @@ Documents and items are cut into passages and weighted by TF-IDF over the whole
 randomised singular value decomposition gives a latent space, in which every passage of the corpus
 is compared with the items' passages by cosine. A candidate is confirmed if enough of the item's
 words appear in order around it, by longest common subsequence, or if fewer do but the item's
-answer follows.
+answer follows. A long run of an item's words, quoted verbatim, is a match by itself. Such runs are
+looked up exactly, since a part of a passage need not reach the cosine of a candidate.
 
 The benchmark is the query set and is taken in blocks of bounded size. Each block has its own
 space, over its own words since no others can add to a cosine. Several blocks share one pass over
@@ -35,6 +36,7 @@ from casemill.llm.batches import map_texts
 from casemill.llm.documents import KEY, key_columns, without
 from casemill.llm.passages import (
     STRIDE,
+    TERM_BITS,
     Passages,
     Vocabulary,
     cut_passages,
@@ -52,6 +54,9 @@ log = logging.getLogger(__name__)
 # An item without a stated answer is taken to end in it, as a cloze item does.
 CLOSING_WORDS = 4
 
+# So many of an item's words in a row are a quote. Wherever they start, they lie in one passage.
+QUOTE_WORDS = 13
+
 # Bytes of the corpus that are projected at once, and passages whose cosines are then held at once.
 _SEARCH_BYTES = 96 << 10
 _SEARCH_ROWS = 4096
@@ -95,7 +100,11 @@ class Thresholds(NamedTuple):
 
 
 class _Block(NamedTuple):
-    """Some items, ready to be searched for: a column of ``queries`` and a norm per passage."""
+    """Some items, ready to be searched for: a column of ``queries`` and a norm per passage.
+
+    ``runs`` has the passages that hold each run of ``QUOTE_WORDS`` terms, and ``is_run_hash`` marks
+    the hashes of these runs.
+    """
 
     item_ids: list[int | None]
     passages: Passages
@@ -104,6 +113,8 @@ class _Block(NamedTuple):
     vectors: np.ndarray
     queries: np.ndarray
     norms: np.ndarray
+    runs: dict[bytes, set[int]]
+    is_run_hash: np.ndarray
 
 
 @dataclass(frozen=True)
@@ -207,7 +218,8 @@ class Decontamination:
         enough = self.thresholds.words
         if short := [name for n, name in enumerate(item_ids) if len(_words(passages, n)) < enough]:
             log.warning("These benchmark items are too short to tell from chance: %s", short)
-        return _Block(item_ids, passages, answers, vocabulary, vectors, queries.T.copy(), norms)
+        latent = vocabulary, vectors, queries.T.copy(), norms
+        return _Block(item_ids, passages, answers, *latent, *_indexed_runs(passages))
 
 
 def common_subsequence(pattern: list[int], text: list[int]) -> int:
@@ -255,16 +267,51 @@ def _answers(items: Passages, stated: Passages) -> list[bytes]:
     ]
 
 
+def _run_hashes(passages: Passages) -> np.ndarray:
+    """A hash of the ``QUOTE_WORDS`` terms from each cell of the strides on: their sum."""
+    sums = np.cumsum(np.insert(passages.strides.ravel(), 0, 0), dtype=np.uint32)
+    return (sums[QUOTE_WORDS:] - sums[:-QUOTE_WORDS]) & ((1 << TERM_BITS) - 1)
+
+
+def _runs(passages: Passages, starts: np.ndarray) -> Iterator[tuple[int, bytes]]:
+    """The passage and terms of each run that starts in one of these cells and ends in its text."""
+    terms, rows, ends = passages.strides.ravel(), starts // STRIDE, starts + QUOTE_WORDS
+    holders = np.searchsorted(passages.firsts, rows, side="right") - 1
+    is_whole = (ends <= (passages.firsts[holders] + 2) * STRIDE) & (terms[ends - 1] > 0)
+    for passage, start in zip(holders[is_whole].tolist(), starts[is_whole].tolist()):
+        yield passage, terms[start : start + QUOTE_WORDS].tobytes()
+
+
+def _indexed_runs(items: Passages) -> tuple[dict[bytes, set[int]], np.ndarray]:
+    hashes, runs = _run_hashes(items), {}
+    for query, run in _runs(items, np.arange(len(hashes))):
+        runs.setdefault(run, set()).add(query)
+    return runs, np.bincount(hashes, minlength=1 << TERM_BITS) > 0
+
+
+def _quotes(block: _Block, corpus: Passages) -> np.ndarray:
+    """A row for each passage and query that have a run of ``QUOTE_WORDS`` terms in common."""
+    starts = np.flatnonzero(block.is_run_hash.take(_run_hashes(corpus)))
+    pairs = {(at, query) for at, run in _runs(corpus, starts) for query in block.runs.get(run, ())}
+    return np.array(list(pairs), np.intp).reshape(-1, 2)
+
+
 def _candidates(block: _Block, corpus: Passages, least: float) -> Iterator[tuple]:
-    """The text and first row of a passage, a query, and their cosine if it is high enough."""
-    for passages in corpus.batches(_SEARCH_ROWS):
+    """The text and first row of a passage, a query, their cosine, and whether it quotes the query.
+
+    All quotes are candidates, and other pairs if their cosine is high enough.
+    """
+    quotes = _quotes(block, corpus)
+    for batch, passages in enumerate(corpus.batches(_SEARCH_ROWS)):
         norms = block.vocabulary.norms(passages.terms())
         products = project(passages, block.vocabulary, block.vectors) @ block.queries
         needed = np.minimum.outer(least * norms, least * _DILUTION * block.norms)
-        for cell in np.flatnonzero(products >= needed).tolist():
+        rows, queries = quotes[quotes[:, 0] // _SEARCH_ROWS == batch].T
+        quoted = set((rows % _SEARCH_ROWS * products.shape[1] + queries).tolist())
+        for cell in sorted(quoted.union(np.flatnonzero(products >= needed).tolist())):
             passage, query = divmod(cell, products.shape[1])
             cosine = min(round(float(products[passage, query] / norms[passage]), 3), 1.0)
-            yield passages.owners[passage], passages.firsts[passage], query, cosine
+            yield passages.owners[passage], passages.firsts[passage], query, cosine, cell in quoted
 
 
 def _search(blocks: list[_Block], thresholds: Thresholds, texts: pa.Array) -> pa.Array:
@@ -278,17 +325,17 @@ def _search(blocks: list[_Block], thresholds: Thresholds, texts: pa.Array) -> pa
 def _confirmed(block: _Block, thresholds: Thresholds, passages: Passages) -> dict[tuple, tuple]:
     """The best match of each text and item that have one."""
     items, best = block.passages, {}
-    for text, row, query, cosine in _candidates(block, passages, thresholds.cosine):
+    for text, row, query, cosine, is_quote in _candidates(block, passages, thresholds.cosine):
         item, item_row = items.owners[query], items.firsts[query]
         wanted = _words(items, item, item_row, item_row + 2).tolist()
         around = _words(passages, text, row - 1, row + 3).tolist()
         enough = max(thresholds.words, thresholds.overlap_with_answer * len(wanted))
-        if not (common := _close_subsequence(wanted, around, enough)):
+        if not (common := _close_subsequence(wanted, around, QUOTE_WORDS if is_quote else enough)):
             continue
         overlap = common / len(wanted)
         item_end = row + items.bounds[item + 1] - item_row
         has_answer = block.answers[item] in _words(passages, text, row - 1, item_end + 2).tobytes()
-        if has_answer or overlap >= thresholds.overlap:
+        if is_quote or has_answer or overlap >= thresholds.overlap:
             match = (overlap, cosine, has_answer, int(row - passages.bounds[text]) * STRIDE)
             best[text, item] = max(best.get((text, item), match), match)
     return best
