@@ -20,6 +20,9 @@ TABLE_JOBS = (
     queries.model_scores,
     queries.near_duplicates,
     queries.benchmark_leaks,
+    queries.hard_negatives,
+    queries.sentence_pieces,
+    queries.vector_codes,
 )
 
 

@@ -26,7 +26,7 @@ def limit_batches(spark: SparkSession) -> None:
     """Bound the session's Arrow batches to ``BATCH_BYTES``, unless it has chosen a bound itself.
 
     Spark's default suits short rows. With documents, a task holds several copies of 64 MB outside
-    the heap. The setting has to outlast this call, since results are computed lazily.
+    the heap. Jobs call this once at their start; no operator changes the session.
     """
     if spark.conf.get(_BATCH_SETTING, None) is None:
         spark.conf.set(_BATCH_SETTING, str(BATCH_BYTES))
@@ -60,7 +60,6 @@ def map_texts(
     def on_batch(texts: pa.Array) -> pa.Array:
         return pa.concat_arrays([function(chunk) for chunk in chunks(texts, chunk_bytes)])
 
-    limit_batches(SparkSession.active())
     return F.arrow_udf(on_batch, returns)(text)
 
 
@@ -117,7 +116,6 @@ def sum_over_tasks(
                 sums[start] = sums.get(start, 0) + cells
         yield from (as_row(start, cells) for start, cells in sums.items())
 
-    limit_batches(rows.sparkSession)
     merged = rows.mapInArrow(accumulate, _STRIPS).repartition("start").mapInArrow(merge, _STRIPS)
     result = np.zeros(shape, dtype)
     for start, cells in _strips(merged.toArrow(), dtype):

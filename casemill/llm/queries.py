@@ -1,18 +1,24 @@
 """The corpus operators with their production settings, over a folder of Parquet tables.
 
 The folder holds ``documents`` (doc_id, text, lang, source, n_chars), ``pages`` (page_id, url,
-html) and ``benchmark`` (item_id, text). Every job returns one row per document or page.
+html), ``benchmark`` (item_id, text) and ``embeddings`` (vec_id, embedding, label). Every job but
+the mining of negatives returns one row per document, page or usable embedding.
 """
 
 from __future__ import annotations
 
+import os
 from collections.abc import Sequence
+from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from casemill.errors import ConfigError, MissingInputError
+from casemill.llm.batches import limit_batches
 from casemill.llm.context_mixing import ContextMixingModel
 from casemill.llm.decontamination import Decontamination
+from casemill.llm.hard_negatives import HardNegatives
 from casemill.llm.html_examples import example_pages
 from casemill.llm.html_extraction import MainTextExtractor
 from casemill.llm.language_id import LanguageModel
@@ -20,15 +26,33 @@ from casemill.llm.mixing import Mixture, cycling_weights
 from casemill.llm.pii import BASE_KINDS, pii_spans
 from casemill.llm.quality import QualityRules
 from casemill.llm.secret_scan import BASE_RULES, SecretScan
+from casemill.llm.sentence_pieces import SentencePieces, packed_ids
 from casemill.llm.simhash import NearDuplicates
 from casemill.llm.unigram import unigram_scores
+from casemill.llm.vector_codes import Codebooks
+from casemill.llm.vectors import integer_vectors
+from casemill.operators.groups import with_group_values
 from casemill.sources.tables import read_table
+from casemill.storage import materialize
+
+PIECE_MODEL = "piece_bpe_32k.model"
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """Read a table for a corpus job, and apply ``limit_batches`` to the session that runs it."""
+    limit_batches(spark)
     return read_table(spark, f"{folder}/{name}.parquet")
 
 
+def tokenizer_file(name: str, folder: str | None = None) -> Path:
+    """A vocabulary file in a local ``folder``, by default the one that ``TOKENIZER_DIR`` names."""
+    if not (folder := folder or os.environ.get("TOKENIZER_DIR")):
+        raise ConfigError(f"Set TOKENIZER_DIR to the folder that holds {name}")
+    if not (path := Path(folder, name)).is_file():
+        raise MissingInputError(f"No vocabulary at {path}")
+    return path
+
+
 def personal_data(spark: SparkSession, folder: str) -> DataFrame:
     """Where each document holds personal data, with counts and a digest of the base kinds."""
     docs = table(spark, folder, "documents")
@@ -105,6 +129,44 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     return search.verdicts(table(spark, folder, "documents"))
 
 
+def hard_negatives(spark: SparkSession, folder: str) -> DataFrame:
+    """Five hard negatives for each of five positives of every hundredth embedding."""
+    return training_triples(table(spark, folder, "embeddings"))
+
+
+def training_triples(embeddings: DataFrame) -> DataFrame:
+    """As ``hard_negatives``, for any table of embeddings; components are counted in 256ths."""
+    return HardNegatives().mine(integer_vectors(embeddings, 256), F.col("vec_id") % 100 == 0)
+
+
+def sentence_pieces(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
+    """Each document's number of SentencePiece ids, with digests of them and of their decoding."""
+    pieces = SentencePieces(tokenizer_file(PIECE_MODEL, tokenizers).read_bytes())
+    encoded = table(spark, folder, "documents").select("doc_id", pieces.encode("text").alias("ids"))
+    return encoded.select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(packed_ids("ids"), 256).alias("ids_sha256"),
+        F.sha2(pieces.decode("ids"), 256).alias("decoded_sha256"),
+    )
+
+
+def vector_codes(spark: SparkSession, folder: str) -> DataFrame:
+    """Each embedding's eight-byte code and squared error, and the summed error of its label."""
+    vectors = materialize(integer_vectors(table(spark, folder, "embeddings"), 4096), "vectors")
+    books = Codebooks.fit(vectors, parts=8, entries=16, rounds=6)
+    coded = vectors.select("vec_id", "label", books.encode("vector").alias("coded"))
+    coded = materialize(coded, "codes")
+    per_label = {"label_error": F.sum("coded.error")}
+    return with_group_values(coded, ["label"], per_label, "vec_id").select(
+        "vec_id",
+        F.lower(F.hex("coded.code")).alias("code"),
+        "coded.error",
+        "label_error",
+        F.lit(books.sha256()).alias("codebooks_sha256"),
+    )
+
+
 def _in_fold(fold: int, folds: int) -> Column:
     """Whether the CRC-32 of the id's digits falls in a fold; a null id falls in none."""
     return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(fold)
