@@ -1,183 +1,136 @@
 """Finding benchmark items in a corpus, verbatim or reworded, by latent semantic retrieval.
 
 Documents and items are cut into passages and weighted by TF-IDF over the whole corpus. A
-randomised singular value decomposition gives a latent space, in which every passage of the corpus
-is compared with the items' passages by cosine. A candidate is confirmed if enough of the item's
-words appear in order around it, by longest common subsequence, or if fewer do but the item's
-answer follows. A long run of an item's words, quoted verbatim, is a match by itself. Such runs are
-looked up exactly, since a part of a passage need not reach the cosine of a candidate.
-
-The benchmark is the query set and is taken in blocks of bounded size. Each block has its own
-space, over its own words since no others can add to a cosine. Several blocks share one pass over
-the corpus, in which it is read and cut up once and nothing is shuffled.
-
-Null and wordless texts match nothing, on either side. Repeated items count once. Every row of the
-corpus gets the verdict of its text, and of equally good items the lowest id is named. An empty
-benchmark leaves all documents clean, and no documents give no rows.
+randomised singular value decomposition gives one latent space, in which the items' passages are
+indexed in cells. Every passage of the corpus is compared by cosine with those in its nearest cells,
+and ``item_search`` confirms the candidates by their common subsequence and answer.
+
+The benchmark is the query set and is taken in blocks of bounded size, of which a usual one needs
+just one. A block costs one pass over the corpus, in which nothing is shuffled.
+
+Items of any length are searched for. Whether a match counts depends on how rare its words are: an
+item such as "the" is reported as undecided where it occurs, and removes no document.
+
+Null and wordless texts match nothing, on either side, and very long ones are searched whole.
+Repeated items count once. Every row of the corpus gets the verdict of its text, and of equally
+good items the lowest id is named. An empty benchmark leaves all documents clean, and no documents
+give no rows.
 """
 
 from __future__ import annotations
 
 import logging
-import math
-from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial, reduce
-from itertools import batched
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
-from casemill.llm.batches import map_texts
+from casemill.llm.batches import CHUNK_BYTES, map_texts
+from casemill.llm.cell_index import Cells, nearest_cells, unit_rows
 from casemill.llm.documents import KEY, key_columns, without
-from casemill.llm.passages import (
-    STRIDE,
-    TERM_BITS,
-    Passages,
-    Vocabulary,
-    cut_passages,
-    inverse_frequencies,
-    latent_directions,
-    project,
-    term_vectors,
-)
+from casemill.llm.item_search import MATCH, QUOTE_WORDS, ItemIndex, Thresholds
+from casemill.llm.latent_space import LatentSpace, Vocabulary, latent_directions
+from casemill.llm.passages import Frequencies, cut_passages
+from casemill.llm.phrase_index import PhraseIndex, Phrases
 from casemill.llm.prefix_sums import running_totals
 from casemill.operators.joins import join_null_safe
 from casemill.storage import materialize
 
 log = logging.getLogger(__name__)
 
-# An item without a stated answer is taken to end in it, as a cloze item does.
-CLOSING_WORDS = 4
-
-# So many of an item's words in a row are a quote. Wherever they start, they lie in one passage.
-QUOTE_WORDS = 13
-
-# Bytes of the corpus that are projected at once, and passages whose cosines are then held at once.
-_SEARCH_BYTES = 96 << 10
-_SEARCH_ROWS = 4096
-
-# A rewording may take up this many times the words, and the TF-IDF length, of its original.
-_DILUTION = 2
-
-_ID_BYTES = 8
-
-_MATCH = pa.struct(
-    [
-        ("item_id", pa.int64()),
-        ("overlap", pa.float64()),
-        ("cosine", pa.float64()),
-        ("has_answer", pa.bool_()),
-        ("near_word", pa.int64()),
-    ]
-)
-_MATCHES = (
-    "array<struct<item_id: long, overlap: double, cosine: double, has_answer: boolean, "
-    "near_word: long>>"
-)
-
-
-class Thresholds(NamedTuple):
-    """What makes a candidate, and what confirms it.
+# What an item takes up in a block besides its text.
+_ITEM_BYTES = 64
 
-    ``cosine`` makes a candidate. Against a passage of over twice an item's TF-IDF length it is
-    lowered in proportion, as is the cosine of a verbatim copy that lies in such a passage.
+# Random directions per doubling of a block's passages, which keep chance candidates rare.
+_EXTRA_DIRECTIONS = 12
 
-    ``overlap`` is the share of the words of an item's passage that must appear in order within
-    twice their number, and ``overlap_with_answer`` the share that is enough if the answer follows.
-    Fewer than ``words`` words in common are never evidence, so an item that short gives a warning
-    instead of matches.
-    """
-
-    cosine: float = 0.25
-    overlap: float = 0.6
-    overlap_with_answer: float = 0.4
-    words: int = 6
-
-
-class _Block(NamedTuple):
-    """Some items, ready to be searched for: a column of ``queries`` and a norm per passage.
-
-    ``runs`` has the passages that hold each run of ``QUOTE_WORDS`` terms, and ``is_run_hash`` marks
-    the hashes of these runs.
-    """
-
-    item_ids: list[int | None]
-    passages: Passages
-    answers: list[bytes]
-    vocabulary: Vocabulary
-    vectors: np.ndarray
-    queries: np.ndarray
-    norms: np.ndarray
-    runs: dict[bytes, set[int]]
-    is_run_hash: np.ndarray
+# Bytes of the corpus that are searched at once: enough per cell to keep its visitors many.
+_BYTES_PER_CELL = 200
 
 
 @dataclass(frozen=True)
 class Decontamination:
     """A search for the rows of ``benchmark``, which has an integer ``item_id`` and a ``text``.
 
-    ``answer`` names its column of answers, if it has one. A block holds ``block_bytes`` of
-    items. Its space has ``rank`` dimensions and is fitted on its own passages and those of about
-    ``sample_documents`` documents; all documents are searched. A task holds ``blocks_per_pass``
-    blocks at once, each of which takes a few megabytes.
+    ``answer`` names its column of answers, if it has one. A block holds ``block_bytes`` of items;
+    its index is some twenty times as large and goes to every task. The block's space has ``rank``
+    singular directions, fitted on its own passages and those of about ``sample_documents``
+    documents. All documents are searched, each passage in ``probes`` cells; more find more.
     """
 
     benchmark: DataFrame
     answer: str | None = None
     thresholds: Thresholds = Thresholds()
-    rank: int = 160
-    block_bytes: int = 64 << 10
+    rank: int = 96
+    block_bytes: int = 16 << 20
     sample_documents: int = 400
-    blocks_per_pass: int = 16
+    probes: int = 192
 
     def matches(self, docs: DataFrame) -> DataFrame:
         """The best confirmed passage of each document and item.
 
-        Besides the document's key there are ``item_id``, ``overlap``, the estimated ``cosine``,
+        Besides the document's key there are ``item_id``, ``overlap``, the TF-IDF ``cosine``,
         ``has_answer`` and ``near_word``, the position of the passage in the document.
         """
-        return _flattened(self._searches(docs))
+        return _flattened(self._searches(docs)).where("is_decided").drop("is_decided")
 
     def verdicts(self, docs: DataFrame) -> DataFrame:
-        """Per row: ``doc_id``, ``contaminated``, ``n_items`` and the best of its ``matches``."""
-        searches = self._searches(docs)
-        best_first = F.struct(-F.col("overlap"), "item_id")
+        """Per row: ``doc_id``, ``contaminated``, ``n_items`` and the best of its ``matches``.
+
+        ``n_undecided`` counts the items that the text holds, but may well hold by chance.
+        """
+        searches, is_decided = self._searches(docs), F.col("is_decided")
+        evidence = F.struct(*[name for name in MATCH.names if name != "is_decided"])
+        best_first = F.when(is_decided, F.struct(-F.col("overlap"), evidence))
         found = (
             _flattened(searches)
             .groupBy(*KEY)
             .agg(
-                F.count("*").alias("n_items"),
-                F.min_by(F.struct(*_MATCH.names), best_first).alias("best"),
+                F.count_if(is_decided).alias("n_items"),
+                F.min_by(evidence, best_first).alias("best"),
+                F.count_if(~is_decided).alias("n_undecided"),
             )
         )
         return join_null_safe(searches[0].select(*KEY), found, KEY, "left").select(
             "doc_id",
-            F.isnotnull("n_items").alias("contaminated"),
+            F.isnotnull("best").alias("contaminated"),
             F.zeroifnull("n_items").alias("n_items"),
             "best.*",
+            F.zeroifnull("n_undecided").alias("n_undecided"),
         )
 
+    def item_report(self, docs: DataFrame) -> DataFrame:
+        """Per ``item_id``: how many documents leak it, and for how many that is undecided."""
+        found = _flattened(self._searches(docs)).groupBy("item_id")
+        counts = {"n_documents": F.col("is_decided"), "n_undecided": ~F.col("is_decided")}
+        found = found.agg(*[F.count_if(counted).alias(name) for name, counted in counts.items()])
+        items = self.benchmark.select("item_id").distinct()
+        return join_null_safe(items, found, ["item_id"], "left").fillna(0, list(counts))
+
     def apply(self, docs: DataFrame) -> DataFrame:
-        """The rows of ``docs`` that hold no item, with all their columns."""
+        """The rows of ``docs`` that leak no item, with all their columns."""
         return without(docs, self.matches(docs))
 
-    def _searches(self, docs: DataFrame) -> list[DataFrame]:
-        """Per pass over the corpus, a table of every row's key and ``matches``."""
-        idf, passage_count = inverse_frequencies(docs)
+    def indexes(self, docs: DataFrame) -> Iterator[ItemIndex]:
+        """The index of each block in turn, with words weighted by their frequency in ``docs``."""
+        frequencies = Frequencies.of(docs)
         step = docs.count() // self.sample_documents + 1
         sample = docs.where(F.xxhash64("doc_id", "text") % step == 0).select("text")
         sample = materialize(sample, "sample")
+        for items in self._blocks():
+            yield self._indexed(items, frequencies, sample, frequencies.passages / step)
 
-        searches = []
-        for together in batched(self._blocks(), self.blocks_per_pass):
-            blocks = [self._prepared(one, idf, sample, passage_count / step) for one in together]
-            search = partial(_search, blocks, self.thresholds)
-            found = map_texts("text", search, _MATCHES, _SEARCH_BYTES).alias("matches")
+    def _searches(self, docs: DataFrame) -> list[DataFrame]:
+        """Per block, a table of every row's key and ``matches``."""
+        searches, matches = [], from_arrow_type(pa.list_(MATCH)).simpleString()
+        for index in self.indexes(docs):
+            at_once = max(_BYTES_PER_CELL * len(index.cells.centres), CHUNK_BYTES // 2)
+            found = map_texts("text", index.search, matches, at_once).alias("matches")
             searches.append(materialize(docs.select(*key_columns(), found), "matches"))
         return searches
 
@@ -185,157 +138,65 @@ class Decontamination:
         """The distinct items, in at least one run of at most ``block_bytes`` plus one item."""
         answer = F.col(self.answer) if self.answer else F.lit(None)
         items = self.benchmark.select("item_id", "text", answer.cast("string").alias("answer"))
-        size = F.octet_length(F.concat_ws(" ", "text", "answer")) + _ID_BYTES
+        size = F.octet_length(F.concat_ws(" ", "text", "answer")) + _ITEM_BYTES
         ends = running_totals(items.distinct(), items.columns, {"end": size})
         numbered = materialize(ends.withColumn("start", F.col("end") - size), "items")
         block = F.floor(F.col("start") / self.block_bytes)
         last = numbered.agg(F.zeroifnull(F.max(block))).first()[0]
-        return [numbered.where(block == n).select(*items.columns) for n in range(last + 1)]
-
-    def _prepared(
-        self, items: DataFrame, idf: np.ndarray, sample: DataFrame, sample_passages: float
-    ) -> _Block:
-        listed = items.toArrow().sort_by([(name, "ascending") for name in items.columns])
-        passages = cut_passages(listed["text"].combine_chunks())
-        terms = np.setdiff1d(passages.strides, 0)
-        columns = np.zeros(len(idf), np.int32)
-        columns[terms] = np.arange(1, len(terms) + 1)
-        vocabulary = Vocabulary(idf, columns)
+        return [numbered.where(block == n) for n in range(last + 1)]
+
+    def _indexed(
+        self, block: DataFrame, frequencies: Frequencies, sample: DataFrame, sample_passages: float
+    ) -> ItemIndex:
+        listed = block.toArrow().sort_by("start")
+        texts = [listed[name].combine_chunks() for name in ("text", "answer")]
+        items, answers = map(cut_passages, texts)
+        bits = np.stack([frequencies.bits(column) for column in texts])
+        if len(common := listed["item_id"].filter(bits.sum(axis=0) < self.thresholds.bits)):
+            some = common[:20].to_pylist()
+            log.warning("%d items are too common to decide on, such as %s", len(common), some)
 
         # The sample as a whole weighs no more than the block.
-        weight = min(1.0, len(passages.owners) / max(sample_passages, 1))
-        texts = items.select("text", F.lit(1.0).alias("weight")).union(
+        weight = min(1.0, len(items.owners) / max(sample_passages, 1))
+        weighted = block.select("text", F.lit(1.0).alias("weight")).union(
             sample.withColumn("weight", F.lit(weight))
         )
-        vectors = term_vectors(vocabulary, latent_directions(texts, vocabulary, self.rank))
-
-        # Dividing by the share of a query that the space retains lets its own copy score one.
-        norms = vocabulary.norms(passages.terms())
-        queries = project(passages, vocabulary, vectors) / norms[:, None]
-        queries /= np.maximum((queries * queries).sum(axis=1, keepdims=True), 1e-6)
-        answers = _answers(passages, cut_passages(listed["answer"].combine_chunks()))
-        item_ids = listed["item_id"].to_pylist()
-        enough = self.thresholds.words
-        if short := [name for n, name in enumerate(item_ids) if len(_words(passages, n)) < enough]:
-            log.warning("These benchmark items are too short to tell from chance: %s", short)
-        latent = vocabulary, vectors, queries.T.copy(), norms
-        return _Block(item_ids, passages, answers, *latent, *_indexed_runs(passages))
-
-
-def common_subsequence(pattern: list[int], text: list[int]) -> int:
-    """The length of the longest common subsequence, by Hyyrö's bit-parallel recurrence (2004)."""
-    positions: dict[int, int] = defaultdict(int)
-    for at, term in enumerate(pattern):
-        positions[term] |= 1 << at
-    unmatched = everything = (1 << len(pattern)) - 1
-    for mask in filter(None, map(positions.get, text)):
-        matched = unmatched & mask
-        unmatched = ((unmatched + matched) | (unmatched - matched)) & everything
-    return len(pattern) - unmatched.bit_count()
-
-
-def _close_subsequence(pattern: list[int], text: list[int], enough: float) -> int:
-    """As ``common_subsequence``, within a stretch that a rewording could fill; 0 if not ``enough``.
-
-    Without this bound, the few common words of a short item turn up in order by chance.
-    """
-    most, best, width = common_subsequence(pattern, text), 0, _DILUTION * len(pattern)
-    if most < enough:
-        return 0
-    for start in range(max(len(text) - width, 0) + 1):
-        best = max(best, common_subsequence(pattern, text[start : start + width]))
-        if best == most:
-            break
-    return best if best >= enough else 0
-
-
-def _flattened(searches: list[DataFrame]) -> DataFrame:
-    return reduce(DataFrame.union, searches).select(*KEY, F.inline("matches")).distinct()
-
-
-def _words(passages: Passages, text: int, first: int = 0, end: float = math.inf) -> np.ndarray:
-    """The terms of one text, or of those of its strides that lie in a range of rows."""
-    own_first, own_end = passages.bounds[text : text + 2]
-    terms = passages.strides[max(first, own_first) : min(end, own_end)]
-    return terms[terms > 0]
-
-
-def _answers(items: Passages, stated: Passages) -> list[bytes]:
-    return [
-        _words(stated, item).tobytes() or _words(items, item)[-CLOSING_WORDS:].tobytes()
-        for item in range(len(items.bounds) - 1)
-    ]
-
-
-def _run_hashes(passages: Passages) -> np.ndarray:
-    """A hash of the ``QUOTE_WORDS`` terms from each cell of the strides on: their sum."""
-    sums = np.cumsum(np.insert(passages.strides.ravel(), 0, 0), dtype=np.uint32)
-    return (sums[QUOTE_WORDS:] - sums[:-QUOTE_WORDS]) & ((1 << TERM_BITS) - 1)
-
-
-def _runs(passages: Passages, starts: np.ndarray) -> Iterator[tuple[int, bytes]]:
-    """The passage and terms of each run that starts in one of these cells and ends in its text."""
-    terms, rows, ends = passages.strides.ravel(), starts // STRIDE, starts + QUOTE_WORDS
-    holders = np.searchsorted(passages.firsts, rows, side="right") - 1
-    is_whole = (ends <= (passages.firsts[holders] + 2) * STRIDE) & (terms[ends - 1] > 0)
-    for passage, start in zip(holders[is_whole].tolist(), starts[is_whole].tolist()):
-        yield passage, terms[start : start + QUOTE_WORDS].tobytes()
-
+        vocabulary = Vocabulary.of(items, frequencies.idf())
+        directions = latent_directions(weighted, vocabulary, self.rank)
+        extra = _EXTRA_DIRECTIONS * max(len(items.owners).bit_length(), 1)
+        space = LatentSpace.around(vocabulary, directions, extra)
+
+        queries = np.flatnonzero(np.diff(items.word_bounds)[items.owners] >= self.thresholds.words)
+        vectors = unit_rows(space.project(items.only(queries)))
+        return ItemIndex(
+            item_ids=listed["item_id"].to_pylist(),
+            items=items,
+            answers=answers,
+            bits=bits,
+            answer_hashes=Phrases.of(answers).whole_texts(),
+            phrases=PhraseIndex.of(items, QUOTE_WORDS),
+            space=space,
+            cells=Cells.fit(vectors, self.probes, partial(_homes, block, space, queries)),
+            queries=queries,
+            norms=vocabulary.norms(items.terms()),
+            thresholds=self.thresholds,
+        )
 
-def _indexed_runs(items: Passages) -> tuple[dict[bytes, set[int]], np.ndarray]:
-    hashes, runs = _run_hashes(items), {}
-    for query, run in _runs(items, np.arange(len(hashes))):
-        runs.setdefault(run, set()).add(query)
-    return runs, np.bincount(hashes, minlength=1 << TERM_BITS) > 0
 
+def _homes(
+    block: DataFrame, space: LatentSpace, queries: np.ndarray, centres: np.ndarray
+) -> np.ndarray:
+    """The nearest of the ``centres`` for each of the passages ``queries``, found by the tasks."""
 
-def _quotes(block: _Block, corpus: Passages) -> np.ndarray:
-    """A row for each passage and query that have a run of ``QUOTE_WORDS`` terms in common."""
-    starts = np.flatnonzero(block.is_run_hash.take(_run_hashes(corpus)))
-    pairs = {(at, query) for at, run in _runs(corpus, starts) for query in block.runs.get(run, ())}
-    return np.array(list(pairs), np.intp).reshape(-1, 2)
+    def nearest(texts: pa.Array) -> pa.Array:
+        passages = cut_passages(texts)
+        homes = nearest_cells(centres, space.project(passages), 1).ravel().astype(np.int32)
+        offsets = passages.bounds - np.arange(len(passages.bounds))
+        return pa.ListArray.from_arrays(offsets.astype(np.int32), homes)
 
+    homes = block.select("start", map_texts("text", nearest, "array<int>").alias("homes")).toArrow()
+    return homes.sort_by("start")["homes"].combine_chunks().flatten().to_numpy()[queries]
 
-def _candidates(block: _Block, corpus: Passages, least: float) -> Iterator[tuple]:
-    """The text and first row of a passage, a query, their cosine, and whether it quotes the query.
 
-    All quotes are candidates, and other pairs if their cosine is high enough.
-    """
-    quotes = _quotes(block, corpus)
-    for batch, passages in enumerate(corpus.batches(_SEARCH_ROWS)):
-        norms = block.vocabulary.norms(passages.terms())
-        products = project(passages, block.vocabulary, block.vectors) @ block.queries
-        needed = np.minimum.outer(least * norms, least * _DILUTION * block.norms)
-        rows, queries = quotes[quotes[:, 0] // _SEARCH_ROWS == batch].T
-        quoted = set((rows % _SEARCH_ROWS * products.shape[1] + queries).tolist())
-        for cell in sorted(quoted.union(np.flatnonzero(products >= needed).tolist())):
-            passage, query = divmod(cell, products.shape[1])
-            cosine = min(round(float(products[passage, query] / norms[passage]), 3), 1.0)
-            yield passages.owners[passage], passages.firsts[passage], query, cosine, cell in quoted
-
-
-def _search(blocks: list[_Block], thresholds: Thresholds, texts: pa.Array) -> pa.Array:
-    passages, found = cut_passages(texts), [[] for _ in range(len(texts))]
-    for block in blocks:
-        for (text, item), match in _confirmed(block, thresholds, passages).items():
-            found[text].append((block.item_ids[item], *match))
-    return pa.array(found, pa.list_(_MATCH))
-
-
-def _confirmed(block: _Block, thresholds: Thresholds, passages: Passages) -> dict[tuple, tuple]:
-    """The best match of each text and item that have one."""
-    items, best = block.passages, {}
-    for text, row, query, cosine, is_quote in _candidates(block, passages, thresholds.cosine):
-        item, item_row = items.owners[query], items.firsts[query]
-        wanted = _words(items, item, item_row, item_row + 2).tolist()
-        around = _words(passages, text, row - 1, row + 3).tolist()
-        enough = max(thresholds.words, thresholds.overlap_with_answer * len(wanted))
-        if not (common := _close_subsequence(wanted, around, QUOTE_WORDS if is_quote else enough)):
-            continue
-        overlap = common / len(wanted)
-        item_end = row + items.bounds[item + 1] - item_row
-        has_answer = block.answers[item] in _words(passages, text, row - 1, item_end + 2).tobytes()
-        if is_quote or has_answer or overlap >= thresholds.overlap:
-            match = (overlap, cosine, has_answer, int(row - passages.bounds[text]) * STRIDE)
-            best[text, item] = max(best.get((text, item), match), match)
-    return best
+def _flattened(searches: list[DataFrame]) -> DataFrame:
+    return reduce(DataFrame.union, searches).select(*KEY, F.inline("matches")).distinct()

@@ -1,4 +1,4 @@
-"""Texts as overlapping passages of hashed words, and their TF-IDF vectors in a latent space.
+"""Texts as overlapping passages of hashed words, and how rare those words are in a corpus.
 
 A passage is two strides of ``STRIDE`` words, and one starts at every stride. Words are
 lower-cased runs of letters and digits, so case, punctuation and layout play no part; each Chinese
@@ -9,7 +9,6 @@ repeated word cannot drown the rest of a passage.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -21,14 +20,17 @@ from casemill.llm.batches import stretches, sum_over_tasks, terminated_bytes
 
 STRIDE = 16
 
-# Words are hashed to terms of this many bits. Term 0 pads the last passage of a text.
+# A word's term is this many bits of its hash. Term 0 pads the last passage of a text.
 TERM_BITS = 20
 
-# Extra random directions that make the range found by the decomposition reliable.
-_OVERSAMPLING = 16
+# A word is never taken to be more surprising than this per byte, whatever the corpus says.
+_BITS_PER_BYTE = 3
 
-# Passages whose TF-IDF rows are held as a dense matrix at once.
-_DENSE_ROWS = 512
+# So many of a word's passages may be the very copies that are searched for, and don't count.
+_OWN_PASSAGES = 64
+
+# Passages without any word, which are added so that a small corpus makes no word look common.
+_IDLE_PASSAGES = 4096
 
 _BASE = 0x9E3779B97F4A7C15
 _IN_WORD = np.array([byte >= 128 or chr(byte).isalnum() for byte in range(256)])
@@ -45,7 +47,8 @@ class Passages(NamedTuple):
     """The terms of some texts as rows of ``strides``, and each row without repeats in ``bags``.
 
     Text ``t`` has the rows from ``bounds[t]`` up to ``bounds[t + 1]``, at least two. Passage ``p``
-    belongs to text ``owners[p]`` and starts at row ``firsts[p]``.
+    belongs to text ``owners[p]`` and starts at row ``firsts[p]``. ``words`` has the whole 64-bit
+    hashes in order, and ``word_bounds`` says where each text's lie.
     """
 
     strides: np.ndarray
@@ -53,92 +56,74 @@ class Passages(NamedTuple):
     bounds: np.ndarray
     owners: np.ndarray
     firsts: np.ndarray
+    words: np.ndarray
+    word_bounds: np.ndarray
 
     def terms(self) -> np.ndarray:
         """The terms that count, one row per passage."""
         return np.hstack([self.bags[self.firsts], self.bags[self.firsts + 1]])
 
+    def only(self, chosen: np.ndarray | slice) -> Passages:
+        """Some of the passages, over the same strides."""
+        return self._replace(owners=self.owners[chosen], firsts=self.firsts[chosen])
+
     def batches(self, size: int) -> Iterator[Passages]:
-        """The passages, ``size`` at a time, over the same strides."""
-        for part in stretches(len(self.owners), size):
-            yield self._replace(owners=self.owners[part], firsts=self.firsts[part])
+        return map(self.only, stretches(len(self.owners), size))
+
+    def holding(self, words: np.ndarray) -> np.ndarray:
+        """For each of these positions in ``words``, the last passage that holds it."""
+        texts = np.searchsorted(self.word_bounds, words, side="right") - 1
+        rows = self.bounds[texts] + (words - self.word_bounds[texts]) // STRIDE
+        return np.minimum(rows, self.bounds[texts + 1] - 2) - texts
+
+
+class Frequencies(NamedTuple):
+    """How many ``passages`` a corpus has, and how many of them are ``holding`` each term."""
+
+    passages: int
+    holding: np.ndarray
 
+    @classmethod
+    def of(cls, docs: DataFrame) -> Frequencies:
+        """Count in every whole ``text``."""
+        counts = sum_over_tasks(docs.select("text"), _count_passages, (1 << TERM_BITS,))
+        return cls(int(counts[0]), counts)
 
-class Vocabulary(NamedTuple):
-    """Per term its ``idf``, and its column in the TF-IDF matrix or 0 if it has none."""
+    def idf(self) -> np.ndarray:
+        """Each term's inverse frequency; the padding term weighs nothing."""
+        idf = np.log1p((self.passages + 1) / (self.holding + 1)).astype(np.float32)
+        idf[0] = 0
+        return idf
 
-    idf: np.ndarray
-    columns: np.ndarray
+    def bits(self, texts: pa.Array) -> np.ndarray:
+        """How surprising it is to meet each text's words in a row at a given place, in bits.
 
-    def norms(self, terms: np.ndarray) -> np.ndarray:
-        """The length of each passage's TF-IDF vector over all terms, with a column or without."""
-        terms, is_new = _sorted_rows(terms)
-        starts = np.flatnonzero(is_new)
-        weights = np.diff(starts, append=terms.size) * self.idf.take(terms.ravel()[starts])
-        squares = np.bincount(starts // terms.shape[1], weights * weights)
-        return np.sqrt(np.maximum(squares, 1e-12)).astype(np.float32)
+        Short words count as common even where the corpus is too small to show it.
+        """
+        content, in_word, starts, word_counts = _split(texts)
+        elsewhere = np.maximum(self.holding[_terms(_hashes(content, starts))] - _OWN_PASSAGES, 0)
+        counted = elsewhere / (2 * STRIDE * (self.passages + _IDLE_PASSAGES))
+        by_length = -_BITS_PER_BYTE * np.add.reduceat(in_word, starts, dtype=float)
+        bits = -np.log2(counted + np.exp2(np.maximum(by_length, -64)))
+        return np.bincount(np.repeat(np.arange(len(texts)), word_counts), bits, len(texts))
 
 
 def cut_passages(texts: pa.Array) -> Passages:
-    terms, word_counts = _terms(texts)
+    content, _, starts, word_counts = _split(texts)
+    words, word_bounds = _hashes(content, starts), np.append(0, np.cumsum(word_counts))
     rows = np.maximum(-(-word_counts // STRIDE), 2)
     bounds = np.append(0, np.cumsum(rows))
     strides = np.zeros((bounds[-1], STRIDE), np.int32)
-    shifts = bounds[:-1] * STRIDE - (np.cumsum(word_counts) - word_counts)
-    strides.ravel()[np.arange(len(terms)) + np.repeat(shifts, word_counts)] = terms
+    shifts = bounds[:-1] * STRIDE - word_bounds[:-1]
+    strides.ravel()[np.arange(len(words)) + np.repeat(shifts, word_counts)] = _terms(words)
     owners = np.repeat(np.arange(len(texts)), rows - 1)
     ordered, is_new = _sorted_rows(strides)
-    return Passages(strides, ordered * is_new, bounds, owners, np.arange(len(owners)) + owners)
-
-
-def inverse_frequencies(docs: DataFrame) -> tuple[np.ndarray, int]:
-    """Each term's inverse frequency among all passages of all ``text``, and their number."""
-    counts = sum_over_tasks(docs.select("text"), _count_passages, (1 << TERM_BITS,))
-    passages = int(counts[0])
-    idf = np.log1p((passages + 1) / (counts + 1)).astype(np.float32)
-    idf[0] = 0
-    return idf, passages
-
-
-def latent_directions(
-    texts: DataFrame, vocabulary: Vocabulary, rank: int, power_iterations: int = 0
-) -> np.ndarray:
-    """The leading right singular vectors of the passages' unit TF-IDF rows, one row per column.
-
-    This is the randomised decomposition of Halko, Martinsson and Tropp (2011). ``texts`` has a
-    ``text`` and the ``weight`` of its passages. Their matrix ``A`` never exists in one place:
-    tasks apply ``A.T @ A`` to a thin matrix, and only thin matrices are factorised.
-    """
-    width = int(vocabulary.columns.max()) + 1
+    firsts = np.arange(len(owners)) + owners
+    return Passages(strides, ordered * is_new, bounds, owners, firsts, words, word_bounds)
 
-    def times_gram(thin: np.ndarray) -> np.ndarray:
-        add = partial(_add_gram_product, vocabulary, thin.astype(np.float32))
-        return sum_over_tasks(texts, add, thin.shape, np.float64)
 
-    basis = np.random.default_rng(0).standard_normal((width, min(rank + _OVERSAMPLING, width)))
-    for _ in range(1 + power_iterations):
-        basis = np.linalg.qr(times_gram(basis)).Q
-    _, rotation = np.linalg.eigh(basis.T @ times_gram(basis))
-    return (basis @ rotation[:, ::-1][:, :rank]).astype(np.float32)
-
-
-def term_vectors(vocabulary: Vocabulary, directions: np.ndarray) -> np.ndarray:
-    """What one occurrence of each column's term adds to a latent vector."""
-    idf = np.insert(vocabulary.idf[vocabulary.columns > 0], 0, 0)
-    return directions * idf[:, None]
-
-
-def project(passages: Passages, vocabulary: Vocabulary, vectors: np.ndarray) -> np.ndarray:
-    """The latent image of each passage's TF-IDF vector, given the ``term_vectors``."""
-    rows, halves = np.unique([passages.firsts, passages.firsts + 1], return_inverse=True)
-    sums = np.zeros((len(rows), vectors.shape[1]), np.float32)
-    for columns in vocabulary.columns.take(passages.bags[rows].T):
-        sums += vectors.take(columns, axis=0)
-    return sums[halves].sum(axis=0)
-
-
-def _terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The terms of all texts in order, from a polynomial hash, and how many each text has."""
+def _split(texts: pa.Array) -> tuple[np.ndarray, ...]:
+    """The texts' bytes, zero outside words; which are in words; the words' starts and counts."""
     content, text_starts = terminated_bytes(pc.utf8_lower(texts), 0)
     in_word = _IN_WORD.take(content)
     leads = np.flatnonzero(content >= 0xC2)
@@ -150,13 +135,20 @@ def _terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     is_start[1:] &= ~in_word[:-1]
     is_start[leads[(lead >= _FIRST_IDEOGRAPH) & (lead <= _LAST_IDEOGRAPH)]] = True
     starts = np.flatnonzero(is_start & in_word)
+    word_counts = np.diff(np.searchsorted(starts, text_starts), append=len(starts))
+    return content * in_word, in_word, starts, word_counts
 
+
+def _hashes(content: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """A polynomial hash of each word."""
     powers = np.cumprod(np.full(len(content), _BASE, np.uint64))
-    sums = np.add.reduceat(powers * (content * in_word), starts)
+    sums = np.add.reduceat(powers * content, starts)
     # Bring every word's powers to the same start, wherever the word lies.
-    hashes = sums * powers[::-1][starts] * np.uint64(pow(_BASE, -len(content), 1 << 64))
-    terms = np.maximum(hashes >> (64 - TERM_BITS), 1).astype(np.int32)
-    return terms, np.diff(np.searchsorted(starts, text_starts), append=len(starts))
+    return sums * powers[::-1][starts] * np.uint64(pow(_BASE, -len(content), 1 << 64))
+
+
+def _terms(hashes: np.ndarray) -> np.ndarray:
+    return np.maximum(hashes >> (64 - TERM_BITS), 1).astype(np.int32)
 
 
 def _sorted_rows(terms: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -172,16 +164,3 @@ def _count_passages(counts: np.ndarray, rows: pa.RecordBatch) -> None:
     terms, is_new = _sorted_rows(cut_passages(rows["text"]).terms())
     np.add.at(counts, terms[is_new & (terms > 0)].astype(np.intp), 1)
     counts[0] += len(terms)
-
-
-def _add_gram_product(
-    vocabulary: Vocabulary, thin: np.ndarray, total: np.ndarray, rows: pa.RecordBatch
-) -> None:
-    for passages in cut_passages(rows["text"]).batches(_DENSE_ROWS):
-        terms = passages.terms()
-        scales = np.sqrt(rows["weight"].to_numpy()[passages.owners]) / vocabulary.norms(terms)
-        cells = np.arange(len(terms))[:, None], vocabulary.columns[terms]
-        matrix = np.zeros((len(terms), len(thin)), np.float32)
-        np.add.at(matrix, cells, vocabulary.idf[terms] * scales[:, None])
-        matrix[:, 0] = 0
-        total += matrix.T @ (matrix @ thin)

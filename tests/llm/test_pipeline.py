@@ -19,19 +19,23 @@ from tests.llm.corpus import (
 )
 
 ITEM = prose(777, 30)
+SHORT_ITEM = "sorilu kemian padutane"
 SECRET = "made-up-credential"
 CLEAN = [(n, prose(n, 150), "xx", ("a", "b", None)[n % 3]) for n in range(60)]
 PLANTED = {
     "quality_rules": [(100, prose(100, 90).upper()), *enumerate(ODD_TEXTS, 101)],
     "simhash_near_dedup": [(200, CLEAN[0][1].replace(" ", "  ")), (None, CLEAN[1][1])],
-    "benchmark_decontamination": [(300, f"{prose(300, 100)} {ITEM} {prose(301, 40)}")],
+    "benchmark_decontamination": [
+        (300, f"{prose(300, 100)} {ITEM} {prose(301, 40)}"),
+        (301, f"{prose(302, 100)} {SHORT_ITEM} {prose(303, 40)}"),
+    ],
 }
 LEAKY = (400, f"{prose(400, 150)} password: {SECRET}", "xx", "a")
 
 
 def write_folder(folder, rows) -> str:
     pq.write_table(arrow_table(DOCUMENTS, rows), folder / "documents.parquet")
-    items = arrow_table("item_id bigint, text string", [(1, ITEM)])
+    items = arrow_table("item_id bigint, text string", enumerate([ITEM, SHORT_ITEM, "ta", "the"]))
     pq.write_table(items, folder / "benchmark.parquet")
     return str(folder)
 
@@ -60,7 +64,13 @@ def test_no_documents_give_an_empty_mix(spark, tmp_path):
     assert mix.isEmpty() and mix.columns[-2:] == ["mix_position", "mix_epoch"]
 
 
-@pytest.mark.parametrize("job", [queries.model_scores, queries.benchmark_leaks, queries.source_mix])
+@pytest.mark.parametrize(
+    "job",
+    [
+        *[queries.model_scores, queries.benchmark_leaks, queries.source_mix],
+        *[queries.quality_verdicts, queries.secrets, queries.near_duplicates],
+    ],
+)
 def test_no_documents_give_no_rows(spark, tmp_path, job):
     assert job(spark, write_folder(tmp_path, [])).isEmpty()
 
