@@ -16,47 +16,49 @@ class Split(NamedTuple):
     high: Split | bool
 
 
-def grow(features: np.ndarray, labels: np.ndarray, max_depth: int, min_leaf: int) -> Split | bool:
-    """The tree for boolean ``labels``. A leaf is its majority; a tie or no rows give ``True``."""
-    majority = bool(2 * labels.sum() >= len(labels))
-    if max_depth == 0 or (labels == majority).all():
-        return majority
-    cuts = [(*_best_cut(values, labels, min_leaf), n) for n, values in enumerate(features.T)]
-    impurity, threshold, feature = min(cuts, key=lambda cut: cut[0])
-    if np.isinf(impurity):
-        return majority
-    is_low = features[:, feature] <= threshold
-    low, high = (grow(features[s], labels[s], max_depth - 1, min_leaf) for s in (is_low, ~is_low))
-    return low if low == high else Split(feature, threshold, low, high)
+def grow(
+    features: np.ndarray, labels: np.ndarray, max_depth: int, min_leaf: int, leaf_cost: float = 0
+) -> Split | bool:
+    """The tree for boolean ``labels``. A leaf is its majority; a tie or no rows give ``True``.
 
+    A branch is pruned unless it saves more than ``leaf_cost`` errors for each leaf that it adds.
+    Of equally good cuts, that of the first feature and the lowest threshold is taken.
+    """
 
-def grow_per_value(
-    features: np.ndarray, labels: np.ndarray, first: int, max_depth: int, min_leaf: int
-) -> Split | bool:
-    """As ``grow``, but with a subtree of its own for each value of the feature ``first``."""
-    values = np.unique(features[:, first])
-    if len(values) < 2:
-        return grow(features, labels, max_depth, min_leaf)
-    is_low = features[:, first] == values[0]
-    low = grow(features[is_low], labels[is_low], max_depth, min_leaf)
-    high = grow_per_value(features[~is_low], labels[~is_low], first, max_depth, min_leaf)
-    return Split(first, float(values[:2].mean()), low, high)
+    def branch(rows: np.ndarray, depth: int) -> tuple[Split | bool, float]:
+        own = labels[rows]
+        majority = bool(2 * own.sum() >= len(own))
+        errors = (own != majority).sum()
+        leaf = majority, errors + leaf_cost
+        if depth == max_depth or errors <= leaf_cost:
+            return leaf
+        cuts = [(*_best_cut(values[rows], own, min_leaf), n) for n, values in enumerate(features.T)]
+        impurity, threshold, feature = min(cuts, key=lambda cut: cut[0])
+        if np.isinf(impurity):
+            return leaf
+        is_low = features[rows, feature] <= threshold
+        sides, costs = zip(*[branch(rows[side], depth + 1) for side in (is_low, ~is_low)])
+        return min(leaf, (Split(feature, threshold, *sides), sum(costs)), key=lambda one: one[1])
+
+    return branch(np.arange(len(labels)), 0)[0]
 
 
 def classify(tree: Split | bool, features: np.ndarray) -> np.ndarray:
     """The leaf that each row of ``features`` ends in."""
-    if isinstance(tree, bool):
-        return np.full(len(features), tree)
-    is_low = features[:, tree.feature] <= tree.threshold
-    verdicts = np.empty(len(features), bool)
-    verdicts[is_low] = classify(tree.low, features[is_low])
-    verdicts[~is_low] = classify(tree.high, features[~is_low])
+    verdicts, waiting = np.empty(len(features), bool), [(tree, np.arange(len(features)))]
+    while waiting:
+        node, rows = waiting.pop()
+        if isinstance(node, bool):
+            verdicts[rows] = node
+        elif len(rows):
+            is_low = features[rows, node.feature] <= node.threshold
+            waiting += [(node.low, rows[is_low]), (node.high, rows[~is_low])]
     return verdicts
 
 
 def _best_cut(values: np.ndarray, labels: np.ndarray, min_leaf: int) -> tuple[float, float]:
     """The least impurity that a threshold on ``values`` reaches, and that threshold."""
-    order = np.argsort(values, kind="stable")
+    order = np.argsort(values)
     values, positives = values[order], np.cumsum(labels[order])
     low_rows = np.arange(1, len(values))
     high_rows = len(values) - low_rows

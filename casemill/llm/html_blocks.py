@@ -1,8 +1,8 @@
-"""Cutting a web page into flat text blocks and describing each by shallow features.
+"""Cutting a web page into flat text blocks, and noting what the markup around them hints at.
 
-The features are those of Kohlschütter, Fankhauser and Nejdl (WSDM 2010), the word count and link
-density of a block and of both its neighbours, plus what the surrounding markup declares. No tree
-is built, and broken markup never fails: open elements end with their parent or with the page.
+No tree is built, and broken markup never fails: open elements end with their parent or with the
+page. Only text that a browser would not show is dropped here. A hint decides nothing, since a
+class such as ``content-sidebar-wrap`` or ``related-work`` may well hold the article.
 """
 
 from __future__ import annotations
@@ -13,20 +13,11 @@ from collections.abc import Iterator
 from html import unescape
 from typing import NamedTuple
 
-FEATURES = (
-    "words",
-    "link_density",
-    "previous_words",
-    "previous_link_density",
-    "next_words",
-    "next_link_density",
-    "zone",
-    "is_paragraph",
-    "is_heading",
-)
+# How strongly the markup declares a place to be the content.
+HIDDEN, UNMARKED, MAIN, ARTICLE = range(-1, 3)
 
-# What the markup says of a place, from least to most likely to hold the article.
-_HIDDEN, _FURNITURE, _FORM, _UNMARKED, _MAIN, _ARTICLE = range(-3, 3)
+# The kinds of hint that an element may be page furniture.
+NO_HINT, HEADER, FORM, EVERYDAY_WORD, LAYOUT_WORD, COMMENT_WORD, ASIDE = range(7)
 
 _MARKUP = re.compile(
     r"""<!--(?:-?>|.*?(?:-->|\Z))
@@ -50,86 +41,84 @@ _VOID = frozenset("area base br col embed hr img input link meta param source tr
 _UNSEEN = frozenset("audio button canvas iframe noscript object select svg template video".split())
 _ASIDE = frozenset("aside dialog footer menu nav".split())
 _ENDED_BY_NEXT = frozenset("dd dt li option td th tr".split())
-_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
-
-# Words in class names, ids and roles that mark page furniture or the main content, and prefixes
-# of class names that describe a layout or a topic instead.
-_FURNITURE_WORDS = frozenset(
-    "ad ads advert adverts advertisement advertising alert banner breadcrumb breadcrumbs comment "
-    "comments complementary consent contentinfo cookie cookies copyright footer masthead menu "
-    "modal nav navbar navigation newsletter notice pagination popup promo related replies reply "
-    "share sharing sidebar social sponsor sponsored subscribe toolbar widget".split()
+
+# Words in class names, ids and roles: those that hint at furniture, those that declare the content,
+# and those that merely name a part or a place of something, as in "ad-slot" or "top-menu".
+HINT_WORDS = {
+    HEADER: "header".split(),
+    EVERYDAY_WORD: "advertising alert banner complementary consent cookie cookies copyright menu "
+    "modal navigation notice related share sharing social sponsor".split(),
+    LAYOUT_WORD: "ad ads advert adverts advertisement breadcrumb breadcrumbs contentinfo footer "
+    "masthead nav navbar newsletter pagination popup promo sidebar sponsored subscribe toolbar "
+    "widget".split(),
+    COMMENT_WORD: "comment comments replies reply respond".split(),
+}
+CONTENT_WORDS = frozenset("article content entry main post story".split())
+PART_WORDS = CONTENT_WORDS | frozenset(
+    "area articles bar block body bottom box buttons container form global icons inner item items "
+    "left links list page panel posts primary reader right section site slot stories text thread "
+    "top unit user wrap wrapper".split()
 )
-_CONTENT_WORDS = frozenset("article content entry main post story".split())
-_IDLE_PREFIXES = ("has-", "with-", "no-", "tag-", "category-")
+
+_HINTS = {word: hint for hint, words in HINT_WORDS.items() for word in words}
+_TAG_HINTS = {"header": HEADER, "form": FORM} | dict.fromkeys(_ASIDE, ASIDE)
 
 
 class Block(NamedTuple):
+    """Some text with its ``tag``, its content ``mark`` and the number of its innermost ``box``."""
+
     text: str
     words: int
     link_density: float
-    mark: int
     tag: str
+    mark: int
+    box: int
+
+
+class Box(NamedTuple):
+    """An element with a ``hint``, inside the box ``parent`` and under ``outer_mark``.
+
+    ``purity`` is the share of its name's words that hint or name a part; a hinting tag has 1.
+    """
+
+    parent: int
+    purity: float
+    hint: int
+    outer_mark: int
+
+
+class Page(NamedTuple):
+    """Blocks and boxes in page order. Box 0 is the whole page."""
+
+    blocks: list[Block]
+    boxes: list[Box]
 
 
 class _Element(NamedTuple):
     tag: str
     block_tag: str
     mark: int
+    box: int
     in_link: bool
 
 
-def text_blocks(html: str) -> list[Block]:
-    """The visible text between block-level tags, in page order; a line break counts as a space."""
-    blocks = []
-    for pieces in _runs(html):
+def parse_page(html: str) -> Page:
+    """The visible text between block-level tags; a line break counts as a space."""
+    page = Page([], [Box(0, 0.0, NO_HINT, UNMARKED)])
+    for pieces in _runs(html, page.boxes):
         if words := "".join([text for text, _ in pieces]).split():
             sized = [(len(text.strip()), element) for text, element in pieces]
             linked = sum(size for size, element in sized if element.in_link)
             _, largest = max(sized)
             density = linked / sum(size for size, _ in sized)
-            blocks.append(
-                Block(" ".join(words), len(words), density, largest.mark, largest.block_tag)
-            )
-    return blocks
+            place = largest.block_tag, largest.mark, largest.box
+            page.blocks.append(Block(" ".join(words), len(words), density, *place))
+    return page
 
 
-def block_features(blocks: list[Block]) -> list[tuple[float, ...]]:
-    """The ``FEATURES`` of one page's blocks.
-
-    ``zone`` is -2 in declared furniture, 1 in the declared content, -1 elsewhere on a page that
-    declares its content, and 0 on a page that doesn't.
-    """
-    content = _content_mark(blocks)
-    shallow = [(0, 0.0), *[(block.words, block.link_density) for block in blocks], (0, 0.0)]
-
-    def zone(mark: int) -> int:
-        if mark < _UNMARKED:
-            return -2
-        return 0 if content == _UNMARKED else 1 if mark >= content else -1
-
-    return [
-        (*own, *before, *after, zone(block.mark), block.tag == "p", block.tag in _HEADINGS)
-        for block, before, own, after in zip(blocks, shallow, shallow[1:], shallow[2:])
-    ]
-
-
-def _content_mark(blocks: list[Block]) -> int:
-    """The strongest mark that covers the headline or a fair part of the prose, not just teasers."""
-
-    def prose(mark: int) -> float:
-        return sum(block.words * (1 - block.link_density) for block in blocks if block.mark >= mark)
-
-    for mark in (_ARTICLE, _MAIN):
-        has_headline = any(block.tag == "h1" and block.mark >= mark for block in blocks)
-        if has_headline or prose(mark) > prose(_UNMARKED) / 4:
-            return mark
-    return _UNMARKED
-
-
-def _runs(html: str) -> Iterator[list[tuple[str, _Element]]]:
-    """Per block, its decoded pieces of text with the element that each lies in."""
-    stack, open_tags = [_Element("", "", _UNMARKED, False)], Counter()
+def _runs(html: str, boxes: list[Box]) -> Iterator[list[tuple[str, _Element]]]:
+    """Per block, its decoded pieces of text with their elements. New ``boxes`` are appended."""
+    stack, open_tags = [_Element("", "", UNMARKED, 0, False)], Counter()
     pieces, done = [], 0
 
     def close(tag: str) -> None:
@@ -139,13 +128,13 @@ def _runs(html: str) -> Iterator[list[tuple[str, _Element]]]:
 
     for markup in _MARKUP.finditer(html):
         inside = stack[-1]
-        if markup.start() > done and inside.mark != _HIDDEN:
+        if markup.start() > done and inside.mark != HIDDEN:
             pieces.append((unescape(html[done : markup.start()]), inside))
         done = markup.end()
         if not markup["tag"]:
             continue
         tag, attributes = markup["tag"].lower(), markup["attributes"]
-        is_block = tag not in _INLINE and tag not in _UNSEEN and inside.mark != _HIDDEN
+        is_block = tag not in _INLINE and tag not in _UNSEEN and inside.mark != HIDDEN
         if is_block and pieces:
             yield pieces
             pieces = []
@@ -158,42 +147,47 @@ def _runs(html: str) -> Iterator[list[tuple[str, _Element]]]:
                 close(tag)
             elif inside.block_tag == "p" and (is_block or tag == "p"):
                 close("p")
-            stack.append(_opened(tag, attributes, stack[-1]))
+            stack.append(_opened(tag, attributes, stack[-1], boxes))
             open_tags[tag] += 1
-    if stack[-1].mark != _HIDDEN:
+    if stack[-1].mark != HIDDEN:
         pieces.append((unescape(html[done:]), stack[-1]))
     yield pieces
 
 
-def _opened(tag: str, attributes: str, parent: _Element) -> _Element:
+def _opened(tag: str, attributes: str, parent: _Element, boxes: list[Box]) -> _Element:
     values = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)}
+    names = _names(values) if values and tag not in ("html", "body") else []
+    box = parent.box
+    if hints := _hints(tag, names):
+        box = len(boxes)
+        boxes.append(Box(parent.box, *max(hints), parent.mark))
     block_tag = parent.block_tag if tag in _INLINE else tag
     in_link = parent.in_link or (tag == "a" and "href" in values)
-    return _Element(tag, block_tag, _mark(tag, values, parent.mark), in_link)
+    return _Element(tag, block_tag, _mark(tag, values, names, parent.mark), box, in_link)
+
+
+def _names(attributes: dict[str, str]) -> list[list[str]]:
+    """The words of each class name, id and role."""
+    names = " ".join([attributes.get(name, "") for name in ("class", "id", "role")]).split()
+    return [[word.lower() for word in _NAME_WORD.findall(name)] for name in names]
+
+
+def _hints(tag: str, names: list[list[str]]) -> list[tuple[float, int]]:
+    """Each hint of an element, after its purity."""
+    hints = [(1.0, _TAG_HINTS[tag])] if tag in _TAG_HINTS else []
+    for words in names:
+        if own := [_HINTS[word] for word in words if word in _HINTS]:
+            parts = sum(word in PART_WORDS for word in words)
+            hints.append(((len(own) + parts) / len(words), max(own)))
+    return hints
 
 
-def _mark(tag: str, attributes: dict[str, str], outer: int) -> int:
-    """Furniture passes its mark on, except to the content of a page that it merely wraps."""
-    if tag in ("html", "body"):
-        return outer
+def _mark(tag: str, attributes: dict[str, str], names: list[list[str]], outer: int) -> int:
     is_hidden = "hidden" in attributes or _INVISIBLE.search(attributes.get("style", ""))
-    if outer == _HIDDEN or tag in _UNSEEN or is_hidden:
-        return _HIDDEN
-    hints = _hints(attributes) if attributes else set()
-    if tag == "main" or attributes.get("role") == "main":
-        return _MAIN
-    if tag in _ASIDE or hints & _FURNITURE_WORDS:
-        return _FURNITURE
-    if tag == "header" or ("header" in hints and not hints & _CONTENT_WORDS):
-        return outer if outer == _ARTICLE else _FURNITURE
-    if tag == "form":
-        return min(outer, _FORM)
-    if tag == "article" and outer >= _FORM:
-        return _ARTICLE
-    return _MAIN if outer == _UNMARKED and hints & _CONTENT_WORDS else outer
-
-
-def _hints(attributes: dict[str, str]) -> set[str]:
-    names = " ".join(attributes.get(name, "") for name in ("class", "id", "role")).split()
-    telling = " ".join(name for name in names if not name.startswith(_IDLE_PREFIXES))
-    return {word.lower() for word in _NAME_WORD.findall(telling)}
+    # Scripts often hide the whole page until it has loaded.
+    if outer == HIDDEN or tag in _UNSEEN or (is_hidden and tag not in ("html", "body")):
+        return HIDDEN
+    if tag == "article":
+        return ARTICLE
+    is_main = tag == "main" or not all(map(CONTENT_WORDS.isdisjoint, names))
+    return max(outer, MAIN if is_main else UNMARKED)

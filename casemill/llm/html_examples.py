@@ -1,12 +1,13 @@
 """A small labelled table of common page layouts, for users who have no labelled pages yet.
 
-The tree sees only counts and markup, so the pages are filled with numbered dummy words. They
-range from fully semantic markup, through telling class names, to bare ``div`` elements.
+The tree sees only counts and markup, so the pages are filled with numbered dummy words. They range
+from fully semantic markup, through telling class names, to bare ``div`` elements. As on the web,
+many names mislead: layouts are named after their sidebar, articles after their state or topic, and
+whole pages lie in a form. Articles can be far shorter than the comments and notices around them.
 """
 
 from __future__ import annotations
 
-from itertools import count, islice
 from random import Random
 
 import pyarrow as pa
@@ -15,21 +16,38 @@ from pyspark.sql import DataFrame, SparkSession
 # The element that holds a block of prose, with its fewest and most words.
 _PROSE = (("p", 1, 6), ("p", 5, 30), ("p", 15, 80), ("p", 40, 200), ("div", 20, 150))
 
-# The parts of a page that have a semantic element, by the class that can mark them instead.
-_WRAPPERS = {
-    "masthead": "header",
-    "menu": "nav",
-    "content": "article",
-    "sidebar": "aside",
-    "newsletter": "form",
-    "footer": "footer",
+# The parts of a page, each with its semantic element and the class names that can mark it instead.
+_PARTS = {
+    "masthead": ("header", "header", "site-header", "masthead", "banner"),
+    "menu": ("nav", "menu", "main-nav", "navbar", "mega-menu", "breadcrumbs"),
+    "notice": ("dialog", "notice", "cookie-banner", "gdpr-consent", "alert", "popup"),
+    "ad": ("aside", "ad", "ad-slot", "sponsored-content", "ad-leaderboard", "promo", "sponsor"),
+    "related": ("aside", "related", "related-posts", "related-reading", "share-this", "social"),
+    "sidebar": ("aside", "sidebar", "widget-area", "sidebar-secondary", "widget"),
+    "newsletter": ("form", "newsletter", "subscribe-box", "newsletter-signup"),
+    "footer": ("footer", "footer", "site-footer", "copyright", "footer-legal"),
 }
-
-
-def example_pages(spark: SparkSession, pages: int = 900, seed: int = 0) -> DataFrame:
+_CONTENT = (*["article"] * 5, "main", *[f'div class="{name}"' for name in ("content", "post")])
+_COMMENTS = ("comments", "comments", "comment-list", "comments-area", "latest-comments", "replies")
+
+# Misleading markup around the article, on its own element, and on its sections.
+_WRAPPERS = (
+    *["form", "form", "form", 'div class="header-wrapper"', 'div id="menu-page"'],
+    *[f'div class="{name}"' for name in ("sidebar-right", "main-sidebar-container", "nav-open")],
+    *[f'div class="{name}"' for name in ("has-sidebar", "ad-free", "modal-root", "menu-closed")],
+)
+_STATES = ("has-comments", "comments-closed", "category-social", "tag-cookies", "no-ads", "widget")
+_TOPICS = (
+    *["social-life", "related-species", "informed-consent", "market-share", "modal-verbs"],
+    *["copyright-law", "the-cookie-dough", "navigation-at-sea", "notice-of-appeal", "tasting-menu"],
+    *["ad-hoc-networks", "comments-on-the-proof"],
+)
+
+
+def example_pages(spark: SparkSession, pages: int = 3000, seed: int = 0) -> DataFrame:
     """Rows of ``html`` and the ``main_text`` that should be extracted from it."""
     random = Random(seed)
-    rows = [_Page(random, marked=(1.0, 0.7, 0.0)[n % 3]).row() for n in range(pages)]
+    rows = [_Page(random, marked=(1.0, 1.0, 0.7, 0.0)[n % 4]).row() for n in range(pages)]
     return spark.createDataFrame(pa.Table.from_pylist(rows))
 
 
@@ -38,67 +56,118 @@ class _Page:
 
     def __init__(self, random: Random, marked: float):
         self._random, self._marked = random, marked
-        self._clutter = random.choice((0.2, 1.0, 1.0, 1.0))
-        self._words = (f"w{number}" for number in count())
+        self._clutter = random.choice((0.0, 0.3, 0.7, 1.0, 1.0, 1.0))
+        self._texts = 0
         self._main: list[str] = []
 
     def row(self) -> dict[str, str]:
+        site = self._random.choice(("div", "div", "h1"))
         parts = [
-            self._part("masthead", f"<div>{self._link(1, 3)} {self._text(0, 6)}</div>", 0.6),
-            self._part("menu", self._links(1, 2), 0.8),
-            self._part("notice", f"{self._text(6, 25)} {self._link(1, 3)}", 0.4),
-            self._part("ad", self._text(2, 12), 0.5),
-            self._part("content", self._article()),
-            self._comments(),
-            self._part("sidebar", f"<h3>{self._text(1, 3)}</h3>{self._links(2, 8)}", 0.6),
-            self._part("newsletter", f"{self._text(3, 10)} <input>", 0.3),
-            self._part("footer", f"{self._text(3, 16)} {self._link(0, 3)}", 0.7),
+            self._part("masthead", 0.6, _in(site, f"{self._link(0, 3)} {self._text(1, 5)}")),
+            self._part("menu", 0.8, self._links(1, 2)),
+            self._part("notice", 0.4, f"{self._text(6, 25)} {self._link(1, 3)}"),
+            self._part("ad", 0.5, self._text(2, 12)),
+            self._sidebar(0.2),
+            self._content() if self._chance(0.96) else "",
+            self._comments(0.3),
+            self._sidebar(0.5),
+            self._part("newsletter", 0.3, f"{self._text(3, 10)} <input>"),
+            self._part("footer", 0.7, f"{self._text(3, 16)} {self._link(0, 3)}"),
         ]
-        return {"html": f"<body>{''.join(parts)}</body>", "main_text": "\n\n".join(self._main)}
-
-    def _article(self) -> str:
-        blocks = [self._kept("h1", 1, 12)] if self._random.random() < 0.7 else []
-        for _ in range(self._random.randint(1, 10)):
-            blocks.append(self._kept(*self._random.choice(_PROSE)))
-            extra = self._random.random()
-            if extra < 0.12:
-                blocks += [self._kept("h2", 1, 8), self._kept("p", 10, 90)]
-            elif extra < 0.18:
-                blocks += ["<ul>", *[self._kept("li", 1, 20) for _ in range(3)], "</ul>"]
-            elif extra < 0.24:
-                blocks.append(f'<div class="ad"><p>{self._text(2, 40)}</p></div>')
-            elif extra < 0.28:
-                blocks.append(f"<div>{self._link(1, 8)}</div>")
-        return "".join([*blocks, self._part("related", self._links(1, 8), 0.4)])
-
-    def _comments(self) -> str:
+        if self._main and self._chance(0.3):
+            wrapped = slice(self._random.choice((0, 4, 5)), self._random.choice((6, 8, 10)))
+            parts[wrapped] = [_in(self._random.choice(_WRAPPERS), *parts[wrapped])]
+        return {"html": _in("body", *parts), "main_text": "\n\n".join(self._main)}
+
+    def _content(self) -> str:
+        tag = self._random.choice(_CONTENT) if self._chance(0.9 * self._marked) else "div"
+        blocks = []
+        if self._chance(0.7):
+            title = self._kept("h1" if self._chance(0.85) else "h2", 1, 16)
+            blocks.append(_in("header", title) if tag != "div" and self._chance(0.3) else title)
+        for _ in range(self._random.choice((1, 1, 2, 3, 5, 8))):
+            blocks += [self._kept(*self._random.choice(_PROSE)), self._insert()]
+        blocks.append(self._links(1, 4) if self._chance(0.2) else "")
+        blocks += [self._part("related", 0.4, self._links(1, 8)), self._comments(0.1)]
+        if " " not in tag and self._chance(0.15):
+            tag += f' class="post {self._random.choice(_STATES)}"'
+        return _in(tag, *blocks)
+
+    def _insert(self) -> str:
+        """What may follow a paragraph: more of the article, or furniture in the middle of it."""
+        kind = self._random.random()
+        if kind < 0.1:
+            return self._section("div")
+        if kind < 0.22:
+            tag = self._random.choice(("section", "section", "div"))
+            return self._section(f'{tag} id="{self._random.choice(_TOPICS)}"')
+        if kind < 0.28:
+            return _in("ul", *[self._kept("li", 1, 20) for _ in range(3)])
+        if kind < 0.38:
+            part = self._random.choice(("ad", "ad", "ad", "newsletter", "footer"))
+            text = _in(self._random.choice(("p", "div")), self._text(2, 70))
+            return self._marked_part(part, text)
+        return _in("div", self._link(1, 8)) if kind < 0.41 else ""
+
+    def _section(self, tag: str) -> str:
+        blocks = [self._kept("h2", 1, 8)] if self._chance(0.8) else []
+        blocks += [self._kept("p", 10, 120) for _ in range(self._random.randint(1, 3))]
+        if self._chance(0.25):
+            blocks.append(_in("ul", *[self._kept("li", 1, 12) for _ in range(3)]))
+        return _in(tag, *blocks)
+
+    def _comments(self, frequency: float) -> str:
         """Comments read like prose, so only their markup can tell them from the article."""
-        said = [f"<p>{self._text(3, 90)}</p>" for _ in range(self._random.choice((0, 0, 0, 3)))]
-        return f'<section id="comments">{"".join(said)}</section>'
-
-    def _part(self, name: str, content: str, frequency: float = 1.0) -> str:
-        if frequency < 1 and self._random.random() >= frequency * self._clutter:
+        if not (self._main and self._chance(frequency)):
+            return ""
+        tag = self._random.choice(("div", "article", 'div class="comment"', 'li class="reply"'))
+        count = self._random.choice((1, 2, 4, 10))
+        said = [_in(tag, _in("p", self._text(3, 120))) for _ in range(count)]
+        name = self._random.choice(_COMMENTS)
+        return _in(f'section id="{name}"', _in("h2", self._text(0, 2)), *said)
+
+    def _sidebar(self, frequency: float) -> str:
+        return self._part("sidebar", frequency, _in("h3", self._text(1, 3)) + self._links(2, 8))
+
+    def _part(self, part: str, frequency: float, content: str) -> str:
+        """Some furniture. Where it is marked, it may also have prose, or nothing but prose."""
+        if not self._chance(frequency * self._clutter):
             return ""
-        if self._random.random() >= self._marked:
-            return f"<div>{content}</div>"
-        if name in _WRAPPERS and self._random.random() < 0.5:
-            return f"<{_WRAPPERS[name]}>{content}</{_WRAPPERS[name]}>"
-        return f'<div class="{name}">{content}</div>'
+        if not self._chance(self._marked):
+            return _in("div", content)
+        if part in ("notice", "ad", "sidebar", "footer") and self._chance(0.35):
+            prose = _in(self._random.choice(("p", "p", "div", "article")), self._text(10, 90))
+            content = prose + self._random.choice(("", content))
+        return self._marked_part(part, content)
+
+    def _marked_part(self, part: str, content: str) -> str:
+        tag, *names = _PARTS[part]
+        named = f'div class="{self._random.choice(names)}"'
+        return _in(tag if self._chance(0.35) else named, content)
 
     def _kept(self, tag: str, fewest: int, most: int) -> str:
         """A block of the article. Some end in a link, and a few short ones are nothing else."""
         chance = self._random.random()
-        plain = "" if chance < 0.05 and most <= 12 else self._text(fewest, most)
+        plain = "" if chance < 0.05 and most <= 16 and tag != "li" else self._text(fewest, most)
         linked = self._text(1, 6) if chance < 0.2 else ""
         self._main.append(f"{plain} {linked}".strip())
-        return f'<{tag}>{plain} <a href="/">{linked}</a></{tag}>'
+        return _in(tag, f"{plain} ", _in('a href="/"', linked))
 
     def _links(self, fewest: int, most: int) -> str:
-        items = [f"<li>{self._link(fewest, most)}</li>" for _ in range(self._random.randint(2, 7))]
-        return f"<ul>{''.join(items)}</ul>"
+        count = self._random.randint(2, 5)
+        return _in("ul", *[_in("li", self._link(fewest, most)) for _ in range(count)])
 
     def _link(self, fewest: int, most: int) -> str:
-        return f'<a href="/">{self._text(fewest, most)}</a>'
+        return _in('a href="/"', self._text(fewest, most))
 
     def _text(self, fewest: int, most: int) -> str:
-        return " ".join(islice(self._words, self._random.randint(fewest, most)))
+        self._texts += 1
+        return " ".join([f"w{self._texts}"] * self._random.randint(fewest, most))
+
+    def _chance(self, probability: float) -> bool:
+        return self._random.random() < probability
+
+
+def _in(opening: str, *content: str) -> str:
+    """An element, given its tag with any attributes."""
+    return f"<{opening}>{''.join(content)}</{opening.split()[0]}>"

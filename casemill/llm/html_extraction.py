@@ -2,14 +2,15 @@
 
 Character references are decoded, white space inside a block becomes one space, and the chosen
 blocks are joined in page order by a blank line. Null, empty and all-furniture pages give the empty
-text. Extraction is a column expression, so every row of any table, repeated or not, gets its own
-result and nothing is shuffled.
+text, and very long ones are read whole. Extraction is a column expression, so every row of any
+table, repeated or not, gets its own result and nothing is shuffled.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 from itertools import compress, islice
 
 import numpy as np
@@ -18,8 +19,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from casemill.llm.batches import map_texts
-from casemill.llm.decision_tree import Split, classify, grow_per_value
-from casemill.llm.html_blocks import FEATURES, block_features, text_blocks
+from casemill.llm.decision_tree import Split, classify, grow
+from casemill.llm.html_blocks import parse_page
+from casemill.llm.html_features import FEATURES, block_features
 
 BLOCK_SEPARATOR = "\n\n"
 
@@ -28,13 +30,18 @@ _EXAMPLES = pa.schema([("features", pa.list_(pa.float64())), ("is_main", pa.bool
 
 @dataclass(frozen=True)
 class MainTextExtractor:
-    """A tree over ``html_blocks.FEATURES`` that says whether a block belongs to the article."""
+    """A tree over ``html_features.FEATURES`` that says whether a block belongs to the article."""
 
     tree: Split | bool
 
     @classmethod
     def fit(
-        cls, labelled: DataFrame, max_blocks: int = 100_000, max_depth: int = 9, min_leaf: int = 8
+        cls,
+        labelled: DataFrame,
+        max_blocks: int = 100_000,
+        max_depth: int = 14,
+        min_leaf: int = 8,
+        leaf_cost: float = 5,
     ) -> MainTextExtractor:
         """Learn from pages with their ``html`` and the ``main_text`` expected of it.
 
@@ -44,31 +51,28 @@ class MainTextExtractor:
         pages = labelled.select("html", "main_text").dropna()
         blocks = pages.mapInArrow(_labelled_blocks, "features array<double>, is_main boolean")
         sample = blocks.orderBy(F.xxhash64("features", "is_main")).limit(max_blocks).toArrow()
-        features = np.array(sample["features"].to_pylist()).reshape(-1, len(FEATURES))
-        # A short line means one thing inside a declared article and another on an unmarked page.
-        labels, zone = sample["is_main"].to_numpy(), FEATURES.index("zone")
-        return cls(grow_per_value(features, labels, zone, max_depth, min_leaf))
+        features = sample["features"].combine_chunks().flatten().to_numpy()
+        features, labels = features.reshape(-1, len(FEATURES)), sample["is_main"].to_numpy()
+        return cls(grow(features, labels, max_depth, min_leaf, leaf_cost))
 
     def main_text(self, html: Column | str) -> Column:
-        tree = self.tree
+        return map_texts(html, partial(_main_texts, self.tree), "string")
 
-        def extract(pages: pa.Array) -> pa.Array:
-            blocks = [text_blocks(page) for page in pages.to_pylist()]
-            features = np.array([row for page in blocks for row in block_features(page)], float)
-            is_main = iter(classify(tree, features.reshape(-1, len(FEATURES))).tolist())
-            chosen = [compress(page, list(islice(is_main, len(page)))) for page in blocks]
-            texts = [BLOCK_SEPARATOR.join(block.text for block in page) for page in chosen]
-            return pa.array(texts, pages.type)
 
-        return map_texts(html, extract, "string")
+def _main_texts(tree: Split | bool, html: pa.Array) -> pa.Array:
+    pages = [parse_page(one) for one in html.to_pylist()]
+    features = np.array([row for page in pages for row in block_features(page)], float)
+    is_main = iter(classify(tree, features.reshape(-1, len(FEATURES))).tolist())
+    chosen = [compress(blocks, list(islice(is_main, len(blocks)))) for blocks, _ in pages]
+    texts = [BLOCK_SEPARATOR.join(block.text for block in blocks) for blocks in chosen]
+    return pa.array(texts, html.type)
 
 
 def _labelled_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         features, labels = [], []
-        for page in batch.to_pylist():
-            blocks = text_blocks(page["html"])
-            wanted = set(page["main_text"].split(BLOCK_SEPARATOR))
-            features += [list(map(float, row)) for row in block_features(blocks)]
-            labels += [block.text in wanted for block in blocks]
+        for row in batch.to_pylist():
+            page, wanted = parse_page(row["html"]), set(row["main_text"].split(BLOCK_SEPARATOR))
+            features += [list(map(float, values)) for values in block_features(page)]
+            labels += [block.text in wanted for block in page.blocks]
         yield pa.record_batch([features, labels], schema=_EXAMPLES)

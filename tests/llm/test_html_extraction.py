@@ -1,14 +1,20 @@
 """Main-text extraction on hand-written, made-up pages and on held-out layouts."""
 
+from fractions import Fraction
+from itertools import pairwise
+from xml.etree import ElementTree
+
 import numpy as np
 import pytest
 
-from casemill.llm.decision_tree import classify, grow
-from casemill.llm.html_blocks import text_blocks
+from casemill.llm.decision_tree import Split, classify, grow
+from casemill.llm.html_blocks import parse_page
 from casemill.llm.html_examples import example_pages
 from casemill.llm.html_extraction import MainTextExtractor
+from casemill.llm.html_features import block_features
 from tests.helpers import frame, tuples
 from tests.llm.corpus import per_text
+from tests.llm.web_pages import TEMPLATES, html_and_article
 
 LONG = " ".join(["The river rose again overnight and closed the old bridge."] * 5)
 LINKS = "".join(f'<li><a href="/{n}">Section {n}</a>' for n in range(5))
@@ -54,6 +60,12 @@ def test_wrappers_teasers_and_missing_markup_hide_no_article(spark, extractor):
     assert per_text(spark, pages, extractor.main_text) == [LONG] * len(pages)
 
 
+def test_hand_written_pages_with_misleading_names_give_their_whole_article(spark, extractor):
+    pages, articles = zip(*map(html_and_article, TEMPLATES.values()))
+    found = per_text(spark, pages, extractor.main_text)
+    assert dict(zip(TEMPLATES, found)) == dict(zip(TEMPLATES, articles))
+
+
 def test_held_out_layouts(spark, extractor):
     pages = example_pages(spark, pages=200, seed=1)
     compared = tuples(pages.select("main_text", extractor.main_text("html")))
@@ -74,7 +86,11 @@ def test_odd_and_very_long_pages(spark, extractor):
     "piece", ["<a ", '<a b="', "<!--", "<div>", "</div>", "<script ", "<a =", "&"]
 )
 def test_broken_markup_takes_linear_time(piece):
-    assert text_blocks(f"<p>text</p>{piece * 100_000}")[0].text == "text"
+    assert parse_page(f"<p>text</p>{piece * 100_000}").blocks[0].text == "text"
+
+
+def test_deeply_nested_boxes_take_linear_time():
+    assert len(block_features(parse_page('<div class="ad">word' * 30_000))) == 30_000
 
 
 def test_the_labels_decide_what_is_kept(spark):
@@ -89,3 +105,94 @@ def test_the_tree_learns_a_rule_over_two_features():
     labels = (features[:, 0] > 0.3) & (features[:, 2] < 0.8)
     tree = grow(features[:1000], labels[:1000], max_depth=2, min_leaf=5)
     assert (classify(tree, features[1000:]) == labels[1000:]).mean() > 0.99
+
+
+def tree_by_trying_every_cut(rows: list[tuple], depth: int, leaf_cost: int) -> tuple:
+    """The tree and its cost, for rows of features and then the label."""
+
+    def impurity(side: list[tuple]) -> Fraction:
+        positives = sum(row[-1] for row in side)
+        return Fraction(positives * (len(side) - positives), len(side))
+
+    majority = 2 * sum(row[-1] for row in rows) >= len(rows)
+    leaf, cuts = (majority, sum(row[-1] != majority for row in rows) + leaf_cost), []
+    for feature in range(len(rows[0]) - 1 if depth else 0):
+        for below, above in pairwise(sorted({row[feature] for row in rows})):
+            sides = [[row for row in rows if (row[feature] > below) == high] for high in (0, 1)]
+            if min(map(len, sides)) >= 10:
+                cuts.append((sum(map(impurity, sides)), feature, (below + above) / 2, sides))
+    if not cuts:
+        return leaf
+    _, feature, threshold, sides = min(cuts)
+    trees, costs = zip(*[tree_by_trying_every_cut(side, depth - 1, leaf_cost) for side in sides])
+    return (Split(feature, threshold, *trees), sum(costs)) if sum(costs) < leaf[1] else leaf
+
+
+@pytest.mark.parametrize("leaf_cost", [0, 3])
+def test_the_tree_equals_that_from_trying_every_cut(leaf_cost):
+    chance = np.random.default_rng(6)
+    features = chance.integers(0, 12, (500, 4))
+    labels = features[:, 0] * features[:, 1] + chance.normal(0, 15, 500) > 5 * features[:, 3]
+    rows = [(*row, label) for row, label in zip(features.tolist(), labels.tolist())]
+    expected, _ = tree_by_trying_every_cut(rows, 4, leaf_cost)
+    assert grow(features, labels, 4, 10, leaf_cost) == expected
+
+
+def features_from_a_document_tree(html: str) -> list[tuple]:
+    """Each feature by its definition, for well-formed pages whose only inline element is a link."""
+    root = ElementTree.fromstring(html.replace("<input>", ""))
+    parents = {child: parent for parent in root.iter() for child in parent}
+
+    def alone(element):
+        opening = " ".join([element.tag, *[f'{k}="{v}"' for k, v in element.attrib.items()]])
+        return parse_page(f"<{opening}>text")
+
+    def chain(element) -> list:
+        return [element, *chain(parents[element])] if element in parents else [element]
+
+    def mark(elements) -> int:
+        return max([alone(element).blocks[0].mark for element in elements], default=0)
+
+    shallow = {}
+    for element in root.iter():
+        plain = "".join(filter(None, [element.text, *[child.tail for child in element]])).strip()
+        linked = (element.findtext("a") or "").strip()
+        if element.tag != "a" and (words := f"{plain} {linked}".split()):
+            shallow[element] = len(words), len(linked) / len(plain + linked)
+    blocks, padded = list(shallow), [(0, 0), *shallow.values(), (0, 0)]
+
+    def prose(some) -> float:
+        return sum(shallow[block][0] * (1 - shallow[block][1]) for block in some)
+
+    tops = [at for at, block in enumerate(blocks) if block.tag == "h1"]
+    below = {a: prose(blocks[a:b]) for a, b in pairwise([*tops, None])}
+    headline = blocks[max(below, key=below.get)] if tops else None
+    boxes = {element: alone(element).boxes[-1] for element in root.iter()}
+    boxes = {element: box for element, box in boxes.items() if box.hint or element is root}
+    held = {box: [block for block in blocks if box in chain(block)] for box in boxes}
+    shares = {box: prose(held[box]) / (prose(blocks) + 1) for box in boxes}
+    suspicion = {box: boxes[box].purity * (1 - shares[box]) for box in boxes}
+    around = {block: [element for element in chain(block) if element in boxes] for block in blocks}
+    trust = {box: 1 if headline in held[box] else 1 - boxes[box].purity for box in boxes}
+    trusted = {block: prose([block]) * min(map(trust.get, around[block])) for block in blocks}
+    marks = {block: mark(chain(block)) for block in blocks}
+
+    features = []
+    for at, block in enumerate(blocks):
+        box, own = max(around[block], key=suspicion.get), marks[block]
+        words = sum(shallow[other][0] for other in held[box])
+        stronger = sum(trusted[other] for other in blocks if marks[other] > own)
+        row = [*padded[at + 1], *padded[at], *padded[at + 2], block.tag == "p"]
+        row += [block.tag[1:].isdigit(), bool(tops) * (1 if headline in blocks[: at + 1] else -1)]
+        row += [own, marks.get(headline, 0) > own, stronger / (sum(trusted.values()) + 1)]
+        row += [boxes[box].hint, boxes[box].purity, suspicion[box], shares[box]]
+        row += [headline in held[box], 1 - prose(held[box]) / words, words / len(held[box])]
+        row += [prose(blocks[: blocks.index(held[box][0])]), own > mark(chain(box)[1:])]
+        features.append(pytest.approx(tuple(map(float, row))))
+    return features
+
+
+def test_features_equal_their_definitions_on_a_document_tree(spark):
+    for (html,) in tuples(example_pages(spark, pages=100, seed=2).select("html")):
+        found = [tuple(map(float, row)) for row in block_features(parse_page(html))]
+        assert found == features_from_a_document_tree(html)
