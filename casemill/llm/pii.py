@@ -132,9 +132,10 @@ def _groups(
 def _email(
     text: str, start: int, end: int, floor: int, dots: Iterable[str] = "."
 ) -> _Candidate | None:
-    first = _left(text, start, _MAILBOX, floor)
+    """A mailbox may hold more anchors, so it is walked only once the host has proved valid."""
     labels, last = _groups(text, end, _HOST_LABEL, dots)
-    return _Candidate(first, last, True) if first < start and len(labels) > 1 else None
+    first = _left(text, start, _MAILBOX, floor) if len(labels) > 1 else start
+    return _Candidate(first, last, True) if first < start else None
 
 
 def _ip(text: str, start: int, end: int, floor: int) -> _Candidate | None:

@@ -72,7 +72,7 @@ def test_schemes_and_cues_add_spans(spark):
 
 def test_long_runs_of_anchors_take_linear_time_and_hide_nothing_behind_them(spark):
     runs = ["1" * 200_000, "a" * 200_000 + "@", "@" * 200_000, "+1" * 100_000, "1:" * 100_000]
-    runs += ["0" * 5000 + "256.1.1.1"]
+    runs += ["0" * 5000 + "256.1.1.1", "%40" * 350_000, "a%40b" * 50_000]
     found = spans_of(spark, [f"{run}, jo@example.org" for run in runs])
     assert found == [[("email", len(run) + 2, len(run) + 16)] for run in runs]
 
