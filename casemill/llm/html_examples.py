@@ -137,7 +137,7 @@ class _Page:
             return _in("div", content)
         if part in ("notice", "ad", "sidebar", "footer") and self._chance(0.35):
             prose = _in(self._random.choice(("p", "p", "div", "article")), self._text(10, 90))
-            content = prose + self._random.choice(("", content))
+            content = prose + self._random.choice(("", _in("div", content)))
         return self._marked_part(part, content)
 
     def _marked_part(self, part: str, content: str) -> str:
