@@ -13,7 +13,7 @@ Hamming code, which has radius 1 and 2**26 words. At ``d = 4`` a value makes abo
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import reduce
+from functools import partial, reduce
 from itertools import combinations
 from operator import add, xor
 
@@ -23,6 +23,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from casemill.errors import ConfigError
+from casemill.llm.batches import stretches
+from casemill.llm.forest import Forest
 from casemill.operators.groups import join_counted
 from casemill.storage import materialize
 
@@ -33,6 +35,12 @@ MAX_DISTANCE = 7
 TILE_RESIDENTS = 256
 LANE_VISITORS = 4096
 
+# A task whose forest reaches this many links hands it on and starts another, to bound its memory.
+FOREST_LINKS = 1 << 20
+
+# Pairs of a visitor and a resident that are compared at once.
+_PAIRS = 1 << 16
+
 _CODE_BITS = 31
 _CHECK_BITS = 5
 _MEETING = ["anchor", "tile", "lane"]
@@ -41,8 +49,8 @@ _MEETING = ["anchor", "tile", "lane"]
 def spanning_links(values: DataFrame, max_distance: int) -> DataFrame:
     """Links ``a``, ``b`` that connect exactly what all pairs within ``max_distance`` connect.
 
-    ``values`` is a stored table with one column of distinct, non-null longs. A task reduces the
-    close pairs that it finds to a forest, so a dense cluster never yields all of its pairs.
+    ``values`` is a stored table with one column of distinct, non-null longs. A task gathers all
+    close pairs that it finds in one forest, so it gives fewer links than it has seen values.
     """
     if not 0 <= max_distance <= MAX_DISTANCE:
         raise ConfigError(f"The bit distance must be between 0 and {MAX_DISTANCE}")
@@ -69,15 +77,43 @@ def spanning_links(values: DataFrame, max_distance: int) -> DataFrame:
         .select(*_MEETING, "value")
     )
 
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            others = batch["residents"].flatten().to_numpy()
-            own = np.repeat(batch["value"].to_numpy(), batch["residents"].value_lengths())
-            close = np.bitwise_count((own ^ others).view(np.uint64)) <= max_distance
-            yield pa.record_batch(dict(zip("ab", _forest(own[close], others[close]))))
-
-    meetings = visitors.join(residents, _MEETING).select("value", "residents")
-    return meetings.mapInArrow(compare, "a long, b long")
+    # Most visitors meet nobody, and are dropped before the lanes are gathered.
+    meetings = (
+        visitors.join(residents, _MEETING, "left_semi")
+        .groupBy(*_MEETING)
+        .agg(F.collect_list("value").alias("visitors"))
+        .join(residents, _MEETING)
+        .select("visitors", "residents")
+        .where((F.size("residents") > 1) | (F.col("visitors") != F.col("residents")))
+    )
+    return meetings.mapInArrow(partial(_forest_links, max_distance), "a long, b long")
+
+
+def _forest_links(max_distance: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    forest = Forest()
+    for batch in batches:
+        sizes = batch["residents"].value_lengths().to_numpy()
+        for size in np.unique(sizes):
+            _meet(batch.filter(sizes == size), max_distance, forest)
+        if len(forest) >= FOREST_LINKS:
+            yield pa.record_batch(dict(zip("ab", forest.links())))
+            forest = Forest()
+    yield pa.record_batch(dict(zip("ab", forest.links())))
+
+
+def _meet(meetings: pa.RecordBatch, max_distance: int, forest: Forest) -> None:
+    """Link the visitors of meetings that have equally many residents to those close to them."""
+    residents = meetings["residents"].flatten().to_numpy().reshape(len(meetings), -1)
+    visitors = meetings["visitors"].flatten().to_numpy()
+    visited = np.repeat(np.arange(len(meetings)), meetings["visitors"].value_lengths())
+    for part in stretches(len(visitors), _PAIRS // residents.shape[1] + 1):
+        first, last = visited[part][[0, -1]]
+        own_roots = forest.roots(visitors[part])
+        their_roots = forest.roots(residents[first : last + 1])[visited[part] - first]
+        differing = visitors[part, None] ^ residents[visited[part]]
+        is_close = np.bitwise_count(differing.view(np.uint64)) <= max_distance
+        who, whom = np.nonzero(is_close & (own_roots[:, None] != their_roots))
+        forest.unite(own_roots[who], their_roots[who, whom])
 
 
 def _halves(value: str) -> Column:
@@ -147,17 +183,3 @@ def _one_of(parts: str) -> Column:
 
 def _each_of(parts: str) -> Column:
     return F.explode(F.sequence(F.lit(0), F.col(parts) - 1))
-
-
-def _forest(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Replace links by one from each node to the smallest node that they connect it with."""
-    nodes, ends = np.unique(np.concatenate([a, b]), return_inverse=True)
-    root = np.arange(len(nodes))
-    a, b = ends.reshape(2, -1)
-    while (apart := root[a] != root[b]).any():
-        a, b = root[a[apart]], root[b[apart]]
-        np.minimum.at(root, np.maximum(a, b), np.minimum(a, b))
-        while ((above := root[root]) != root).any():
-            root = above
-    linked = root != np.arange(len(nodes))
-    return nodes[linked], nodes[root[linked]]

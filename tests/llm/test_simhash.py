@@ -9,6 +9,7 @@ import pytest
 from xxhash import xxh64_intdigest
 
 from casemill.llm import anchor_points
+from casemill.llm.forest import Forest
 from casemill.llm.simhash import NearDuplicates, simhash
 from tests.helpers import assert_same_rows, frame, tuples
 from tests.llm.corpus import ODD_TEXTS, documents, per_text, prose, with_clashing_columns
@@ -25,9 +26,11 @@ def smallest_reachable(nodes, links) -> dict:
     groups = {node: {node} for node in nodes}
     for a, b in links:
         if groups[a] is not groups[b]:
-            groups[a] |= groups[b]
-            groups.update(dict.fromkeys(groups[b], groups[a]))
-    return {node: min(group) for node, group in groups.items()}
+            small, large = sorted((groups[a], groups[b]), key=len)
+            large |= small
+            groups.update(dict.fromkeys(small, large))
+    smallest = {key: min(group) for key, group in {id(g): g for g in groups.values()}.items()}
+    return {node: smallest[id(group)] for node, group in groups.items()}
 
 
 def distance(a: int, b: int) -> int:
@@ -59,6 +62,7 @@ def test_every_close_pair_meets_at_an_anchor(spark, max_distance):
 def test_a_dense_cluster_is_split_and_yields_far_fewer_links_than_pairs(spark, monkeypatch):
     monkeypatch.setattr(anchor_points, "TILE_RESIDENTS", 16)
     monkeypatch.setattr(anchor_points, "LANE_VISITORS", 64)
+    monkeypatch.setattr(anchor_points, "FOREST_LINKS", 100)
     chance = random.Random(9)
     dense = {flipped(chance, 12345, chance.randint(1, 5), range(0, 64, 5)) for _ in range(1500)}
     values = dense | {flipped(chance, 12345, chance.randint(3, 7), range(32)) for _ in range(300)}
@@ -68,6 +72,31 @@ def test_a_dense_cluster_is_split_and_yields_far_fewer_links_than_pairs(spark, m
     assert len(links) < len(close) / 5
 
 
+def test_links_grow_linearly_in_a_dense_cluster_however_many_batches_a_task_gets(spark, set_conf):
+    """Any two values within three bits of one centre are linked through that centre."""
+    set_conf({"spark.sql.execution.arrow.maxRecordsPerBatch": "50"})
+    set_conf({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    flips = [bits for count in range(4) for bits in combinations(range(63), count)]
+    per_value = []
+    for size in (3_000, 30_000):
+        drawn = random.Random(1).sample(flips, size)
+        values = {0, *[sum(1 << bit for bit in bits) for bits in drawn]}
+        table = frame(spark, "value bigint", zip(values)).coalesce(tasks)
+        links = tuples(anchor_points.spanning_links(table, 4))
+        assert set(smallest_reachable(values, links).values()) == {0}
+        per_value.append(len(links) / len(values))
+    assert max(per_value) < tasks and per_value[1] < 1.5 * per_value[0]
+
+
+def test_a_forest_connects_what_its_links_connect():
+    ends, forest = np.random.default_rng(3).integers(-300, 300, (10, 2, 30)), Forest()
+    for a, b in ends:
+        forest.unite(forest.roots(a), forest.roots(b))
+    expected = smallest_reachable(range(-300, 300), np.hstack(ends).T.tolist())
+    assert dict(zip(*forest.links())) == {n: root for n, root in expected.items() if n != root}
+
+
 def test_groups_are_what_chains_of_links_reach(spark):
     words = prose(2, 1200).split()
     texts = [" ".join(words[shift : shift + 600]) for shift in range(0, 300, 5)]
