@@ -3,12 +3,20 @@
 A document fails the fixed rules if it is short or mostly repeats itself. The others are
 described by a few transformed statistics, and one is rejected if these lie too far, by
 Mahalanobis distance, from the minimum-covariance-determinant estimate for its language and
-source. What counts as unusual is thus learned from each group's own bulk, and junk does not
-widen the limits that it is judged by. Everything is a DataFrame or SQL expression.
+source. What counts as unusual is thus learned from each group's own bulk, and no spread is set by
+hand. Everything is a DataFrame or SQL expression.
 
-Null and empty texts have no words and fail the fixed rules. A null language or source is a value
-like any other. Repeated rows each count and get the same verdict, and a group of identical
-documents has no outliers. No documents give no rows.
+Three things would mislead the estimator, and are fitted to the corpus first:
+
+- The shares of a short text vary more by chance. Below the median length, a squared distance
+  shrinks in proportion to the length.
+- A share that is mostly zero has no spread in the bulk, so one stray symbol would be an outlier.
+  An exact zero is therefore blurred by what the share typically is where it occurs occasionally.
+- Copies would make their text the norm. Rows that look like copies share the weight of one.
+
+Null and empty texts have no words and fail the fixed rules; very long ones are counted whole. A
+null language or source is a value like any other. Repeated rows get the same verdict, and a corpus
+of identical documents has no outliers. No documents give no rows.
 """
 
 from __future__ import annotations
@@ -21,70 +29,79 @@ from pyspark.sql import functions as F
 
 from casemill.llm.documents import key_columns, without
 from casemill.llm.expressions import WORD, or_empty, words
-from casemill.llm.robust_covariance import RobustCovariance, chi_square_quantile
+from casemill.llm.robust_covariance import RobustCovariance, chi_square_quantile, percentiles
+from casemill.operators.groups import with_group_values
 from casemill.storage import materialize
 
 # Characters that are rare in prose and common in markup, menus and spam.
 SYMBOLS = "[#*$%&|<>]"
 
-# Each share with its part, its whole, and the harmless units added to the whole so that one
-# repeated line among three is not mistaken for a third of a long text.
-_SHARES = {
-    "symbol_share": ("n_symbols", "word_chars", 50),
-    "non_letter_share": ("n_non_letters", "word_chars", 50),
-    "capital_share": ("n_capitals", "word_chars", 50),
-    "dup_line_share": ("n_dup_lines", "n_lines", 5),
-    "repeat_share": ("n_repeat_words", "n_words", 50),
+# The counts that are taken as shares of a text's words.
+SHARES = {
+    "non_letter_share": "n_non_letter_words",
+    "capital_share": "n_capital_words",
+    "symbol_share": "n_symbol_words",
+    "dup_line_share": "n_dup_lines",
+    "repeat_share": "n_repeat_words",
 }
 
-# The variation of each transformed statistic that is harmless even in a very uniform group.
-RESOLUTIONS = {
-    "word_length": 0.08,
-    "symbol_share": 0.04,
-    "non_letter_share": 0.10,
-    "capital_share": 0.10,
-    "dup_line_share": 0.14,
-    "repeat_share": 0.16,
-}
+# A larger share is no occasional one, and says nothing about what is harmless.
+OCCASIONAL_SHARE = 0.1
+
+# So many rows are needed before a fit counts as much as the broader one that it refines.
+PRIOR_ROWS = 20.0
+
+_REST_OF_WORD = r"[^\x20\x09-\x0D]*"
+_NON_LETTER = r"[^\x20\x09-\x0D\p{L}\p{M}]"
 
 
 def text_statistics(docs: DataFrame, keep: Sequence[Column | str]) -> DataFrame:
     """The columns ``keep`` and the counts that the rules rest on, without a shuffle.
 
-    ``word_chars`` counts the code points in words. ``n_lines`` counts the lines with a word, and
-    ``n_dup_lines`` those of them that equal an earlier one. ``n_repeat_words`` counts the words
-    inside any three-word window that the text holds at least twice.
+    ``word_chars`` counts the code points in words, and ``n_dup_lines`` the lines with a word that
+    equal an earlier one. ``n_repeat_words`` counts the words inside any three-word window that the
+    text holds at least twice. Three more count the words with a non-letter, capital or symbol.
+    ``family`` is a hash of the length and of the alphabetically first and last window, which copies
+    and most near copies share.
     """
     text = or_empty("text")
     parts = docs.select(
         F.struct(*keep).alias("kept"),
         words("text").alias("words"),
         F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD)).alias("lines"),
-        F.regexp_replace(text, r"[\x20\x09-\x0D\p{L}\p{M}]+", "").alias("non_letters"),
-        F.length(F.regexp_replace(text, r"\P{Lu}+", "")).alias("n_capitals"),
+        F.regexp_extract_all(text, F.lit(_NON_LETTER + _REST_OF_WORD), 0).alias("tails"),
+        F.regexp_count(text, F.lit(r"\p{Lu}" + _REST_OF_WORD)).alias("n_capital_words"),
     )
+    tails = F.array_join("tails", " ")
     counts = {
         "n_words": F.size("words"),
         "word_chars": F.length(F.array_join("words", "")),
-        "n_symbols": F.regexp_count("non_letters", F.lit(SYMBOLS)),
+        "n_symbols": F.regexp_count(tails, F.lit(SYMBOLS)),
         "n_dup_lines": F.size("lines") - F.size(F.array_distinct("lines")),
         "n_repeat_words": _words_in_repeats(F.col("windows")),
-        "n_lines": F.size("lines"),
-        "n_non_letters": F.length("non_letters"),
-        "n_capitals": F.col("n_capitals"),
+        "n_non_letter_words": F.size("tails"),
+        "n_capital_words": F.col("n_capital_words"),
+        "n_symbol_words": F.regexp_count(tails, F.lit(SYMBOLS + _REST_OF_WORD)),
     }
+    ends = [F.try_element_at("windows", F.lit(end)).dropFields("at") for end in (1, -1)]
     return parts.withColumn("windows", _sorted_windows(F.col("words"))).select(
-        "kept.*", *[count.cast("long").alias(name) for name, count in counts.items()]
+        "kept.*",
+        *[count.cast("long").alias(name) for name, count in counts.items()],
+        F.xxhash64(F.size("words"), *ends).alias("family"),
     )
 
 
 @dataclass(frozen=True)
 class QualityRules:
-    """The thresholds of the fixed rules, and how much of a normal group lies inside the limit."""
+    """The thresholds of the fixed rules, and how much of a normal group lies inside the limit.
+
+    The statistics of real texts have heavier tails than a normal distribution, so ``coverage`` has
+    to be far closer to 1 than the share of good documents that is to be kept.
+    """
 
     min_words: int = 50
     max_repeat_percent: int = 50
-    coverage: float = 0.9999
+    coverage: float = 1 - 1e-6
     by: Sequence[str] = ("lang", "source")
 
     def verdicts(self, docs: DataFrame) -> DataFrame:
@@ -98,9 +115,12 @@ class QualityRules:
         repeats = 100 * F.col("n_repeat_words") > self.max_repeat_percent * n_words
         failed = (n_words < self.min_words) | repeats
 
-        points = counts.withColumns({"weight": (~failed).cast("double"), **_transformed()})
-        scored = RobustCovariance(RESOLUTIONS).distances(points, "group", "weight")
-        limit = chi_square_quantile(self.coverage, len(RESOLUTIONS))
+        copies = {"copies": F.count_if(~failed)}
+        weighted = with_group_values(counts, ["group", "family"], copies, "doc_id")
+        weighted = weighted.withColumn("weight", F.when(failed, 0).otherwise(1 / F.col("copies")))
+        points, blurs = _points(materialize(weighted, "weighted"))
+        scored = RobustCovariance(blurs, prior_rows=PRIOR_ROWS).distances(points, "group")
+        limit = chi_square_quantile(self.coverage, len(blurs))
         return scored.select(
             *counts.drop("group").columns,
             failed.alias("base_failed"),
@@ -132,11 +152,29 @@ def _words_in_repeats(windows: Column) -> Column:
     return F.size(F.array_distinct(F.flatten(covered)))
 
 
-def _transformed() -> dict[str, Column]:
-    """The statistics on scales where their spread depends little on their level."""
+def _points(counts: DataFrame) -> tuple[DataFrame, dict[str, Column]]:
+    """Add the transformed statistics and their ``precision``; also return each one's blur.
+
+    The arcsine of its root gives a share a spread that depends on the length but not on its level.
+    Where nothing else is known, a share's scale is that of one word in a text of median length.
+    """
+    length, weight = F.greatest("n_words", F.lit(1)), F.col("weight")
+    usual_length = counts.agg(percentiles(length, weight, 0.5, step=1)).first()[0] or 1
+    shares = {name: F.col(count) / length for name, count in SHARES.items()}
+    points = counts.withColumns(
+        {
+            "precision": F.least(length / usual_length, F.lit(1.0)),
+            "word_length": F.log(F.greatest("word_chars", length) / length),
+            **{name: F.asin(F.sqrt(share)) for name, share in shares.items()},
+        }
+    )
 
-    def quotient(part: str, whole: str, added: int) -> Column:
-        return F.col(part) / (F.col(whole) + added)
+    def scale(name: str) -> Column:
+        seen = F.when((shares[name] > 0) & (shares[name] <= OCCASIONAL_SHARE), weight)
+        typical = percentiles(F.col(name) * F.sqrt("precision"), seen, 0.5)
+        total = F.zeroifnull(F.sum(seen) * typical) + PRIOR_ROWS / usual_length**0.5
+        return total / (F.zeroifnull(F.sum(seen)) + PRIOR_ROWS)
 
-    shares = {name: F.asin(F.sqrt(quotient(*counts))) for name, counts in _SHARES.items()}
-    return {"word_length": F.log1p(quotient("word_chars", "n_words", 1)), **shares}
+    scales = dict(zip(shares, points.agg(*map(scale, shares)).first()))
+    blurs = {name: shares[name].isin(0, 1).cast("int") * scales[name] ** 2 for name in shares}
+    return points, {"word_length": F.lit(0.0), **blurs}

@@ -8,16 +8,18 @@ so a group of any size shrinks to a few hundred rows before the shuffle. As the
 local minimum, each group is started both from its own medians and from the estimate for all rows.
 
 As in the regularised estimator of Boudt and others (2020), each covariance is blended with a
-well-conditioned one. A group is drawn towards the estimate for all rows, which decides for a group
-of three and vanishes for a group of thousands, and no feature's spread falls below its resolution.
+well-conditioned one. A group is pooled with a few rows' worth of the estimate for all rows, which
+decides for a group of three and vanishes for a group of thousands.
 """
 
 from __future__ import annotations
 
+import logging
 import math
 from bisect import bisect_left
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from dataclasses import dataclass
+from functools import reduce
 from itertools import combinations_with_replacement
 
 from pyspark.sql import Column, DataFrame, Row, Window
@@ -26,6 +28,14 @@ from pyspark.sql import functions as F
 from casemill.operators.groups import join_counted
 from casemill.storage import materialize
 
+log = logging.getLogger(__name__)
+
+# A variance that is added to every feature, only so that a covariance can always be inverted.
+RIDGE = 1e-6
+
+# The distance between the quartiles of the standard normal distribution.
+_QUARTILE_RANGE = 1.349
+
 # Shells per unit of the logarithm of the squared distance.
 _SHELLS = 16
 
@@ -63,64 +73,89 @@ def chi_square_quantile(probability: float, freedom: int) -> float:
     return bisect_left(grid, probability, key=lambda at: chi_square_cdf(at / 1000, freedom)) / 1000
 
 
+def percentiles(
+    values: Column, weight: Column, shares: float | list[float], step: float = 0.001
+) -> Column:
+    """Aggregate: weighted percentiles, exact to a ``step`` that bounds the values to be kept."""
+    frequency = F.ceil(F.zeroifnull(weight) * 10**6)
+    return F.percentile(F.rint(values / step) * step, shares, frequency)
+
+
 @dataclass(frozen=True)
 class RobustCovariance:
-    """The estimator for the numeric columns that ``resolutions`` names.
+    """The estimator for the numeric columns that ``blurs`` names.
 
-    A feature's resolution is the smallest standard deviation it is granted, so that one on which
-    most rows agree exactly doesn't turn every deviation into an outlier. ``support`` is the share
-    of rows that an estimate rests on, and ``prior_rows`` the weight of the overall estimate in a
-    group's. Steps end once no log determinant moves by more than ``tolerance``.
+    A feature's blur is a variance that each row adds to it, for values that are less exact than
+    they look; usually it is 0. ``support`` is the share of rows that an estimate rests on, and
+    ``prior_rows`` the weight of the overall estimate in a group's. Steps end once no log
+    determinant moves by more than ``tolerance``, or else with a warning after ``max_steps``.
     """
 
-    resolutions: Mapping[str, float]
+    blurs: Mapping[str, Column]
     support: float = 0.6
     prior_rows: float = 20.0
-    tolerance: float = 0.02
-    max_steps: int = 12
+    tolerance: float = 0.05
+    max_steps: int = 20
 
-    def distances(self, points: DataFrame, group: str, weight: str) -> DataFrame:
+    def distances(self, points: DataFrame, group: str) -> DataFrame:
         """Add ``distance``, the squared Mahalanobis distance of each row within its ``group``.
 
-        ``points`` should be a stored table, as each step reads it. Neither its features nor
-        ``group`` may be null. Rows of ``weight`` 0 get a distance but don't affect the estimates.
+        ``points`` should be a stored table, as each step reads it, and may have no nulls. A row
+        counts ``weight`` times in the estimates, and gets a distance even if that is 0. Its
+        covariance is taken to be that of its group divided by its ``precision``.
         """
-        overall, spread = self._overall(points, weight), F.hash(*points.columns)
-        medians = self._at_medians(points, [group], weight).withColumn("start", _each_start())
+        overall, spread = self._overall(points), F.hash(*points.columns)
+        medians = self._at_medians(points, [group]).withColumn("start", _each_start())
         own = F.col("start") == "own"
         starts = [F.when(own, F.col(c)).otherwise(F.lit(overall[c])).alias(c) for c in _METRIC]
         trial = F.struct(group, "start").alias("trial")
-        estimates = materialize(medians.select(trial, *starts), "estimates")
+        # A start is no estimate from rows, so its determinant cannot show that the steps are done.
+        estimates = medians.select(trial, *starts).withColumn("log_det", F.lit(math.inf))
+        estimates = materialize(estimates, "estimates")
         room = estimates.count() * _ESTIMATE_WIDTH
 
         trials = points.withColumn("start", _each_start()).select(*points.columns, trial)
-        for _ in range(self.max_steps):
+        is_moving, settled = F.col("change") > self.tolerance, []
+        for _ in self._steps():
             lookup = estimates.select("trial", *_METRIC)
             estimated = join_counted(trials, lookup, room, "trial", spread)
-            moments = self._concentrated(estimated, ["trial"], weight)
+            moments = self._concentrated(estimated, ["trial"])
             estimates = materialize(self._estimates(moments, overall, self.prior_rows), "estimates")
-            if estimates.where(F.col("change") > self.tolerance).count() == 0:
+            settled.append(estimates.where(~is_moving))
+            if (estimates := estimates.where(is_moving)).isEmpty():
                 break
 
         smallest = F.min_by(F.struct(*_METRIC), F.struct("log_det", "trial")).alias("best")
+        estimates = reduce(DataFrame.union, settled, estimates)
         best = estimates.groupBy(F.col("trial")[group].alias(group)).agg(smallest)
         estimated = join_counted(points, best.select(group, "best.*"), room, group, spread)
         return estimated.select(*points.columns, self._distance().alias("distance"))
 
-    def _at_medians(self, points: DataFrame, keys: list[str], weight: str) -> DataFrame:
-        """Starting estimates that measure each feature from its median, in resolutions."""
-        # Whole hundredths bound the number of values that an exact median has to keep.
-        hundredths = [F.when(F.col(weight) > 0, F.rint(F.col(x) * 100)) for x in self.resolutions]
-        centre = F.array(*[F.zeroifnull(F.median(values)) / 100 for values in hundredths])
-        scatter = F.lit([[0.0] * len(hundredths)] * len(hundredths))
-        medians = points.groupBy(*keys).agg(centre.alias("centre"))
-        return self._inverted(medians.withColumn("scatter", scatter))
+    def _steps(self) -> Iterator[int]:
+        yield from range(self.max_steps)
+        log.warning("A covariance has not settled in %d steps and is used as it is", self.max_steps)
+
+    def _at_medians(self, points: DataFrame, keys: list[str]) -> DataFrame:
+        """Starting estimates that measure each feature from its median, by its quartiles."""
+        weight, size = F.col("weight"), len(self.blurs)
+        centre, variances = [], []
+        for feature, blur in self.blurs.items():
+            quartiles = percentiles(F.col(feature), weight, [0.25, 0.5, 0.75])
+            deviation = (quartiles[2] - quartiles[0]) / _QUARTILE_RANGE
+            mean_blur = F.try_divide(F.sum(weight * blur), F.sum(weight))
+            centre.append(F.zeroifnull(quartiles[1]))
+            variances.append(F.zeroifnull(deviation * deviation + mean_blur))
+        medians = points.groupBy(*keys).agg(
+            F.array(*centre).alias("centre"), F.array(*variances).alias("variances")
+        )
+        scatter = _matrix(size, lambda i, j: f"variances[{i}]" if i == j else "0D")
+        return _inverted(medians.withColumn("scatter", F.expr(scatter)))
 
-    def _overall(self, points: DataFrame, weight: str) -> Row:
+    def _overall(self, points: DataFrame) -> Row:
         """The estimate for all rows together."""
-        estimate = self._at_medians(points, [], weight).first()
-        for _ in range(self.max_steps):
-            moments = self._concentrated(_with_estimate(points, estimate), [], weight)
+        estimate = self._at_medians(points, []).first()
+        for _ in self._steps():
+            moments = self._concentrated(_with_estimate(points, estimate), [])
             # The earlier estimate has just enough weight to stand in if there are no rows.
             estimate = self._estimates(moments, estimate, prior_rows=1e-9).first()
             if estimate.change <= self.tolerance:
@@ -128,63 +163,72 @@ class RobustCovariance:
         return estimate
 
     def _distance(self) -> Column:
-        offsets = [f"(`{x}` - centre[{i}])" for i, x in enumerate(self.resolutions)]
+        offsets = [f"(`{x}` - centre[{i}])" for i, x in enumerate(self.blurs)]
         terms = [
             f"{1 if i == j else 2} * {offsets[i]} * {offsets[j]} * inverse[{i}][{j}]"
             for i, j in combinations_with_replacement(range(len(offsets)), 2)
         ]
-        return F.expr(" + ".join(terms))
+        return F.col("precision") * F.expr(" + ".join(terms))
+
+    def _concentrated(self, estimated: DataFrame, keys: list[str]) -> DataFrame:
+        """Sums over each group's nearest rows: of 1, of the blurs, and the moments ``m_i_j``.
 
-    def _concentrated(self, estimated: DataFrame, keys: list[str], weight: str) -> DataFrame:
-        """The moments ``m_i_j`` of each group's nearest rows; factor 0 is the constant 1."""
-        factors = ["1D", *[f"`{x}`" for x in self.resolutions]]
-        products = {
-            f"m_{i}_{j}": f"`{weight}` * {factors[i]} * {factors[j]}"
+        The moments are weighted by precision, and their factor 0 is the constant 1.
+        """
+        factors = ["1D", *[f"`{x}`" for x in self.blurs]]
+        terms = {
+            f"m_{i}_{j}": F.expr(f"`precision` * {factors[i]} * {factors[j]}")
             for i, j in combinations_with_replacement(range(len(factors)), 2)
         }
+        terms |= {f"m_blur_{i}": blur for i, blur in enumerate(self.blurs.values())}
+        terms["m_rows"], weight = F.lit(1.0), F.col("weight")
         shell = F.floor(F.log(self._distance() + 1e-3) * _SHELLS).alias("shell")
         shells = estimated.groupBy(*keys, shell).agg(
             F.max("log_det").alias("log_det"),
-            *[F.expr(f"sum({product}) AS {name}") for name, product in products.items()],
+            *[F.sum(weight * term).alias(name) for name, term in terms.items()],
         )
         # Of the shell in which the support ends, every row counts in part.
-        whole = Window.partitionBy(*keys)
-        nearer = F.sum("m_0_0").over(whole.orderBy("shell")) - F.col("m_0_0")
-        share = F.try_divide(self.support * F.sum("m_0_0").over(whole) - nearer, F.col("m_0_0"))
+        whole, rows = Window.partitionBy(*keys), F.col("m_rows")
+        nearer = F.sum(rows).over(whole.orderBy("shell")) - rows
+        share = F.zeroifnull(F.try_divide(self.support * F.sum(rows).over(whole) - nearer, rows))
         shells = shells.withColumn("share", F.least(F.greatest(share, F.lit(0.0)), F.lit(1.0)))
         return shells.groupBy(*keys).agg(
             F.max("log_det").alias("earlier_log_det"),
-            *[F.expr(f"coalesce(sum(share * {name}), 0D) AS {name}") for name in products],
+            *[F.expr(f"coalesce(sum(share * {name}), 0D) AS {name}") for name in terms],
         )
 
     def _estimates(self, moments: DataFrame, prior: Row, prior_rows: float) -> DataFrame:
-        size = len(self.resolutions)
+        """The centre and scatter of the nearest rows, pooled with ``prior_rows`` of ``prior``."""
+        size = len(self.blurs)
         # The nearest rows of a normal distribution are less spread than all, by this factor.
         edge = chi_square_quantile(self.support, size)
         consistency = self.support / chi_square_cdf(edge, size + 2)
-
-        def blended(own_sum: str, prior_value: float) -> str:
-            return f"({own_sum} + {prior_rows * prior_value}D) / (m_0_0 + {prior_rows}D)"
+        own = f"m_rows / (m_rows + {prior_rows}D)"
+        means = [f"(m_0_{i + 1} / greatest(m_0_0, 1e-30))" for i in range(size)]
+        apart = _array(f"{mean} - {centre}D" for mean, centre in zip(means, prior.centre))
 
         def covariance(i: int, j: int) -> str:
-            a, b = sorted((i + 1, j + 1))
-            centred = f"(m_{a}_{b} - m_0_{a} * m_0_{b} / greatest(m_0_0, 1e-9))"
-            return blended(f"{consistency}D * {centred}", prior.scatter[i][j])
-
-        centre = _array(blended(f"m_0_{i + 1}", prior.centre[i]) for i in range(size))
-        scatter = _array(_array(covariance(i, j) for j in range(size)) for i in range(size))
-        others = [column for column in moments.columns if not column.startswith("m_")]
-        estimates = moments.selectExpr(*others, f"{centre} AS centre", f"{scatter} AS scatter")
+            a, b = sorted((i, j))
+            within = f"{consistency}D * (m_{a + 1}_{b + 1} - m_0_{a + 1} * {means[b]})"
+            within += f" + m_blur_{i}" if i == j else ""
+            others = f"{prior.scatter[i][j]}D + own * apart[{i}] * apart[{j}]"
+            return f"({within}) / (m_rows + {prior_rows}D) + (1 - own) * ({others})"
+
+        centre = _array(f"{prior.centre[i]}D + own * apart[{i}]" for i in range(size))
+        keys = [column for column in moments.columns if not column.startswith("m_")]
+        estimates = moments.selectExpr("*", f"{own} AS own", f"{apart} AS apart").selectExpr(
+            *keys, f"{centre} AS centre", f"{_matrix(size, covariance)} AS scatter"
+        )
         change = F.zeroifnull(F.abs(F.col("log_det") - F.col("earlier_log_det")))
-        return self._inverted(estimates).withColumn("change", change)
+        return _inverted(estimates).withColumn("change", change)
 
-    def _inverted(self, estimates: DataFrame) -> DataFrame:
-        """Add the ``inverse`` and ``log_det`` of ``scatter`` plus the squared resolutions."""
-        floors = _array(f"{resolution**2}D" for resolution in self.resolutions.values())
-        raised = f"transform(line, (cell, j) -> cell + if(i = j, {floors}[i], 0D))"
-        regularised = F.expr(f"transform(scatter, (line, i) -> {raised})")
-        solved = estimates.withColumn("regularised", regularised)
-        return solved.withColumn("m", F.expr(_INVERSION)).select(*estimates.columns, "m.*")
+
+def _inverted(estimates: DataFrame) -> DataFrame:
+    """Add the ``inverse`` and ``log_det`` of ``scatter`` plus the ridge."""
+    raised = f"transform(line, (cell, j) -> cell + if(i = j, {RIDGE}D, 0D))"
+    regularised = F.expr(f"transform(scatter, (line, i) -> {raised})")
+    solved = estimates.withColumn("regularised", regularised)
+    return solved.withColumn("m", F.expr(_INVERSION)).select(*estimates.columns, "m.*")
 
 
 def _each_start() -> Column:
@@ -197,3 +241,7 @@ def _with_estimate(points: DataFrame, estimate: Row) -> DataFrame:
 
 def _array(items: Iterable[str]) -> str:
     return f"array({', '.join(items)})"
+
+
+def _matrix(size: int, cell: Callable[[int, int], str]) -> str:
+    return _array(_array(cell(i, j) for j in range(size)) for i in range(size))

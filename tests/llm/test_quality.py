@@ -7,10 +7,12 @@ from collections import Counter
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from casemill.llm.quality import QualityRules, text_statistics
 from casemill.llm.robust_covariance import RobustCovariance, chi_square_cdf, chi_square_quantile
 from casemill.storage import materialize
+from tests.llm import quality_by_numpy
 from tests.llm.corpus import (
     ODD_TEXTS,
     by_id,
@@ -71,10 +73,11 @@ def test_a_cluster_of_outliers_cannot_mask_itself(spark, monkeypatch):
     shifted = chance.normal([6, 3], [1.0, 0.5], (1000, 2))
     x, y = np.vstack([tilted, shifted]).T
     groups = ["tilted"] * len(tilted) + ["shifted"] * len(shifted)
-    table = pa.table({"doc_id": range(len(x)), "x": x, "y": y, "g": groups, "w": np.ones(len(x))})
+    table = pa.table({"doc_id": range(len(x)), "x": x, "y": y, "g": groups})
+    points = spark.createDataFrame(table).selectExpr("*", "1D AS weight", "1D AS precision")
 
-    estimator = RobustCovariance({"x": 0.01, "y": 0.01}, prior_rows=1, max_steps=8)
-    scored = estimator.distances(materialize(spark.createDataFrame(table), "points"), "g", "w")
+    estimator = RobustCovariance(dict.fromkeys("xy", F.lit(0.0)), prior_rows=1, tolerance=0.02)
+    scored = estimator.distances(materialize(points, "points"), "g")
     found = by_id(scored)["distance"].to_numpy()
     exact = np.concatenate([distances_by_sorting(part, 0.6) for part in (tilted, shifted)])
     assert np.median(abs(np.sqrt(found) - np.sqrt(exact))) < 0.08
@@ -101,3 +104,43 @@ def test_junk_goes_and_what_is_usual_in_its_own_source_stays(spark):
     kept = QualityRules().apply(docs)
     assert kept.columns == docs.columns
     assert by_id(kept)["doc_id"].to_pylist() == [0, *range(len(good)), None]
+
+
+def sentences(seed: int, stops: float, capitals: float) -> str:
+    """Three hundred words, of which these shares end in a full stop and start with a capital."""
+    chance, words = random.Random(seed), prose(seed, 300).replace(".", "").split()
+    ended, started = (chance.sample(range(300), round(300 * share)) for share in (stops, capitals))
+    words = [word.title() if at in started else word for at, word in enumerate(words)]
+    return " ".join(word + "." * (at in ended) for at, word in enumerate(words))
+
+
+def test_breaking_only_a_correlation_is_enough_and_copies_set_no_norm(spark):
+    """Full stops and capitals each range from 5 to 25 % of the words, but always together."""
+    chance = random.Random(5)
+    shares = [chance.uniform(0.05, 0.25) for _ in range(300)]
+    usual = [sentences(n, x, x + chance.uniform(-0.01, 0.01)) for n, x in enumerate(shares)]
+    near_copies = [usual[0].replace(" ta ", f" {prose(n, 1).strip('.')} ", 1) for n in range(300)]
+    kept = [*usual, *near_copies, *[usual[0]] * 300, sentences(301, 0.1, 0.1)]
+    broken = [sentences(302, 0.1, 0.2), sentences(303, 0.2, 0.1)]
+    verdicts = by_id(QualityRules().verdicts(numbered(spark, kept + broken)))
+    assert verdicts["kept"].to_pylist() == [True] * len(kept) + [False] * 2
+    assert not any(verdicts["base_failed"].to_pylist())
+
+
+def test_verdicts_with_the_real_settings_equal_those_of_numpy(spark, sample_folder):
+    docs = spark.read.parquet(f"{sample_folder}/documents.parquet")
+    group = F.concat("lang", "source").alias("group")
+    counts = by_id(text_statistics(docs, ["doc_id", group])).to_pandas()
+    counts = counts.query("n_words >= 50 and 2 * n_repeat_words <= n_words")
+    counts = counts.drop_duplicates(["group", "family"])
+    found = by_id(QualityRules().verdicts(docs.where(docs.doc_id.isin(counts.doc_id.tolist()))))
+    exact = quality_by_numpy.distances_by_sorting(counts)
+    is_kept = exact <= chi_square_quantile(QualityRules().coverage, 6)
+    assert found["kept"].to_pylist() == is_kept.tolist() and 0.8 < is_kept.mean() < 0.98
+    assert np.median(abs(found["distance"].to_numpy() - np.sqrt(exact))) < 0.08
+
+
+def test_a_fit_that_has_not_settled_is_reported(spark, caplog):
+    points = spark.range(50).selectExpr("pow(id, 3) x", "0 g", "1D weight", "1D precision")
+    RobustCovariance({"x": F.lit(0.0)}, max_steps=1).distances(points, "g")
+    assert "not settled in 1 steps" in caplog.text
