@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 
 from casemill.errors import ConfigError
 from casemill.llm.batches import histories, map_texts, stretches, sum_over_tasks, terminated_bytes
+from casemill.operators.groups import top_per_key
 from casemill.storage import materialize
 
 UNDETERMINED = "und"
@@ -62,25 +63,24 @@ class LanguageModel:
     def fit(cls, labelled: DataFrame, documents_per_language: int = 5_000) -> LanguageModel:
         """Learn from the ``text`` and ``lang`` of ``labelled``.
 
-        A language with more than ``documents_per_language`` rows is thinned to about that many by
-        a hash of the text. Every language weighs the same, however many rows it has, and a text
-        counts once however often it was copied.
+        Of each language's distinct texts, the ``documents_per_language`` with the lowest hashes are
+        drawn. Every language weighs the same, however many rows it has, and a text counts once
+        however often it was copied.
         """
         usable = labelled.select("text", "lang").where(
             F.isnotnull("lang") & F.col("text").rlike(r"\p{L}")
         )
-        sizes = dict(usable.groupBy("lang").count().limit(MAX_LANGUAGES + 1).collect())
-        if len(sizes) > MAX_LANGUAGES:
+        cutoffs = dict(_cutoffs(usable, documents_per_language).limit(MAX_LANGUAGES + 1).collect())
+        if len(cutoffs) > MAX_LANGUAGES:
             raise ConfigError(f"The labels name more than {MAX_LANGUAGES} languages")
-        languages = sorted(sizes)
+        languages = sorted(cutoffs)
         code = codewords(len(languages))
         if not languages:
             return cls([], code, np.zeros((1, 1 << BUCKET_BITS), np.float32), code)
 
         label = (F.array_position(F.lit(languages), F.col("lang")) - 1).cast("int")
-        rows_of_language = F.get(F.lit([sizes[language] for language in languages]), label)
-        is_drawn = F.pmod(F.xxhash64("text"), rows_of_language) < documents_per_language
-        drawn = usable.where(is_drawn).select("text", label.alias("label"))
+        cutoff = F.get(F.lit([cutoffs[language] for language in languages]), label)
+        drawn = usable.where(F.xxhash64("text") <= cutoff).select("text", label.alias("label"))
         sample = materialize(drawn.distinct(), "sample")
 
         counts = sum_over_tasks(sample, _count_ngrams, (len(languages), 1 << BUCKET_BITS))
@@ -136,6 +136,19 @@ def decoding_losses(margins: np.ndarray, code: np.ndarray, reliability: np.ndarr
     return np.exp(-margins) @ positive + np.exp(margins) @ negative
 
 
+def _cutoffs(labelled: DataFrame, count: int) -> DataFrame:
+    """Each language with the highest of the ``count`` lowest hashes of its distinct texts.
+
+    Hashes are spread evenly, so only a bottom range that holds over twice as many is ranked.
+    """
+    draws = labelled.select("lang", F.xxhash64("text").alias("draw")).distinct()
+    draws = materialize(draws, "draws")
+    sizes = F.broadcast(draws.groupBy("lang").count().limit(MAX_LANGUAGES + 1))
+    expected_rank = (F.col("draw") / 2.0**64 + 0.5) * F.col("count")
+    bottom = draws.join(sizes, "lang").where(expected_rank <= 2 * count + 100)
+    return top_per_key(bottom, ["lang"], ["draw"], count, "rank").groupBy("lang").max("draw")
+
+
 def _ngrams(texts: pa.Array) -> Iterator[tuple[np.ndarray, slice, np.ndarray]]:
     """Per stretch: the n-grams' buckets, a row per length; their texts; each text's first column.
 

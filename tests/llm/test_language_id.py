@@ -1,6 +1,8 @@
 """Language identification on held-out texts of made-up languages."""
 
+import math
 import random
+import re
 
 import numpy as np
 import pytest
@@ -55,6 +57,53 @@ def test_no_language_or_a_single_one(spark, rows, expected):
     assert found["lang_pred"] == expected
 
 
+def buckets_in_python(text: str) -> list[int]:
+    symbols = re.sub(rb"[^a-z\x80-\xff]+", b" ", f"{text.lower()} ".encode())
+    values = bytes(symbol - 32 for symbol in symbols)
+    return [
+        (int.from_bytes(values[max(end - n, 0) : end]) + n) * 0x9E3779B1 % 2**32 >> 16
+        for end in range(1, len(values) + 1)
+        for n in (2, 3, 4)
+    ]
+
+
+def prediction_in_python(model: LanguageModel, text: str) -> dict:
+    buckets = buckets_in_python(text)
+    margins = [sum(map(float, row[buckets])) / (len(buckets) + 12) for row in model.weights]
+    margins = [max(-1, min(margin, 1)) for margin in margins]
+    losses = sorted(
+        (sum(weight * math.exp(-bit * m) for weight, bit, m in zip(weights, word, margins)), name)
+        for name, word, weights in zip(model.languages, model.codewords, model.reliability)
+    )
+    (best, name), (second, _) = losses[:2]
+    score = pytest.approx(1 / sum(math.exp(4 * (best - loss)) for loss, _ in losses), abs=1e-4)
+    return {"lang_pred": name, "score": score, "is_ambiguous": best > 0.75 * second}
+
+
+def test_ngrams_margins_and_decoding_equal_plain_python(spark, model):
+    texts = [prose(n, 1 + n % 30, syllables) for n, syllables in enumerate(LANGUAGES.values())]
+    texts += [f"{a} -- 12 {b.upper()}!" for a in texts for b in texts] + [" a", "é🧊 x"]
+    assert per_text(spark, texts, model.predict) == [prediction_in_python(model, t) for t in texts]
+
+
+def test_millions_of_copies_count_as_one_text(spark):
+    rows = [(n, prose(n, 80, LANGUAGES[lang]), lang) for n, lang in enumerate(["l1", "l2"] * 40)]
+    docs, notice = documents(spark, rows).select("text", "lang"), ["'All rights reserved'", "'l1'"]
+    once, copied = (
+        LanguageModel.fit(docs.union(spark.range(copies).selectExpr(*notice)), 30)
+        for copies in (1, 3_000_000)
+    )
+    assert np.array_equal(once.weights, copied.weights)
+    held_out = [prose(1000 + n, 30, LANGUAGES["l1"]) for n in range(30)]
+    assert {row["lang_pred"] for row in per_text(spark, held_out, copied.predict)} == {"l1"}
+
+
+def test_a_tie_goes_to_the_first_language(spark):
+    undecided = LanguageModel(["B", "a"], codewords(2), np.zeros((1, 1 << 16)), np.ones((2, 1)))
+    expected = {"lang_pred": "B", "score": 0.5, "is_ambiguous": True}
+    assert per_text(spark, ["text"], undecided.predict) == [expected]
+
+
 def test_too_many_labels_are_refused(spark):
     with pytest.raises(ConfigError):
         LanguageModel.fit(documents(spark, [(n, "a", str(n)) for n in range(MAX_LANGUAGES + 1)]))
