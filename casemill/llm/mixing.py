@@ -8,8 +8,8 @@ every prefix of the stream holds the sources in proportion; the stream ends at t
 Documents are never cut. A source therefore falls short of its target by less than one of its
 documents, and the words that this leaves over go to all sources in proportion. A null source is a
 source like any other. Documents without words and sources without a positive weight are not
-taken. Repeated rows each count and are sent together. Ties in finish time are broken by the
-shuffle, so a seed gives the same mix under any partitioning. No documents give an empty mix.
+taken. Each copy of a repeated row has its own place in the queue. Ties in finish time are broken by
+the shuffle, so a seed gives the same mix under any partitioning. No documents give an empty mix.
 """
 
 from __future__ import annotations
@@ -23,9 +23,12 @@ from pyspark.sql import functions as F
 from casemill.llm.documents import KEY, counted, is_named, key_columns
 from casemill.llm.expressions import words
 from casemill.llm.prefix_sums import running_totals
-from casemill.operators.groups import join_counted
+from casemill.operators.groups import join_counted, join_salted
 from casemill.storage import materialize
 
+# The copies of one row are numbered in runs of this many, which go to different tasks.
+COPIES_PER_RUN = 1 << 14
+
 
 def cycling_weights(docs: DataFrame, cycle: Sequence[float] = (1, 2, 3)) -> DataFrame:
     """Deal out ``cycle`` again and again to the sources in code-point order, null last."""
@@ -55,8 +58,7 @@ class Mixture:
         ``target``, the words ``taken``, ``source`` and the number of ``copies`` taken.
         """
         copies = F.size("places").cast("long")
-        rows = self._plan(docs).withColumn("row", F.explode(F.sequence(F.lit(1), "rows")))
-        return rows.select(
+        return self._plan(_measured(docs)).select(
             "doc_id",
             "size",
             "source_size",
@@ -70,28 +72,40 @@ class Mixture:
         """The mix itself: each row of ``docs`` once per copy taken.
 
         ``mix_position`` counts from 1 and is the order in which to read the stream; ``mix_epoch``
-        counts a document's copies from 0. Both replace any columns of those names.
+        counts a row's copies from 0. Both replace any columns of those names. Of rows that agree
+        in id, text and source, one supplies the other columns for all.
         """
         docs = docs.drop("mix_position", "mix_epoch")
-        plan = self._plan(docs).where(F.size("places") > 0)
-        plan = counted(plan.select(*KEY, "queue", "places"), "mix")
-        same = is_named(docs, plan) & docs["source"].eqNullSafe(plan["queue"]["source"])
-        return docs.join(plan, same).select(docs["*"], F.inline(plan["places"]))
-
-    def _plan(self, docs: DataFrame) -> DataFrame:
-        """Each distinct document with its number of ``rows`` and its ``places`` in the stream."""
-        size = F.size(words("text")).cast("long").alias("size")
-        # Wrapped in a struct, the null source joins like any other.
-        measured = docs.select(*key_columns(), F.struct("source").alias("queue"), size)
-        entries = measured.groupBy(*measured.columns).agg(F.count("*").alias("rows"))
-        entries = materialize(entries.withColumn("cost", F.col("size") * F.col("rows")), "sizes")
-        targets, queues, budget = self._targets(entries)
-
-        shuffle = ["draw", *KEY]
-        entries = entries.withColumn("draw", F.xxhash64(F.lit(self.seed), *KEY))
-        queued = running_totals(entries, shuffle, {"queued": F.col("cost")}, within=["queue"])
+        measured, is_repeated = _measured(docs), F.col("rows") > 1
+        plan = self._plan(measured).where(F.size("places") > 0)
+
+        def joined(named: DataFrame) -> DataFrame:
+            same_source = docs["source"].eqNullSafe(named["queue"]["source"])
+            return docs.join(named, is_named(docs, named) & same_source)
+
+        single = counted(plan.where(~is_repeated).select(*KEY, "queue", "places"), "mix")
+        mix = joined(single).select(docs["*"], F.inline(single["places"]))
+        if measured.where(is_repeated).isEmpty():
+            return mix
+
+        name = F.struct(*KEY, "queue").alias("name")
+        repeated = counted(measured.where(is_repeated).select(*KEY, "queue", name), "repeated")
+        rows = joined(repeated).select(repeated["name"], F.struct(docs["*"]).alias("row"))
+        places = plan.where(is_repeated).select(name, "copy", "places")
+        run = F.floor(F.col("copy") / COPIES_PER_RUN)
+        copies = join_salted(places, rows.dropDuplicates(["name"]), "name", run)
+        return mix.union(copies.select("row.*", F.inline("places")))
+
+    def _plan(self, measured: DataFrame) -> DataFrame:
+        """Each row of the documents with its number as a ``copy`` and its ``places`` in the mix."""
+        targets, queues, budget = self._targets(measured)
+
+        shuffle = ["draw", *KEY, "copy"]
+        draw = F.xxhash64(F.lit(self.seed), *KEY, "copy")
+        entries = _copies(measured).withColumn("draw", draw)
+        queued = running_totals(entries, shuffle, {"queued": F.col("size")}, within=["queue"])
         sent = F.col("mix_epoch") * F.col("source_size") + F.col("queued")
-        is_wanted = (F.col("target") > 0) & (F.col("cost") > 0)
+        is_wanted = (F.col("target") > 0) & (F.col("size") > 0)
         timed = (
             join_counted(queued, targets, queues, "queue", "draw")
             .withColumn("mix_epoch", F.explode(F.lit(list(range(self.max_epochs)))))
@@ -99,19 +113,19 @@ class Mixture:
         )
 
         counts = is_wanted.cast("long")
-        totals = {"spent": counts * F.col("cost"), "mix_position": counts}
+        totals = {"spent": counts * F.col("size"), "mix_position": counts}
         stream = running_totals(timed, ["finish", *shuffle, "queue", "mix_epoch"], totals)
         is_taken = is_wanted & (F.col("spent") <= budget)
         place = F.when(is_taken, F.struct("mix_position", "mix_epoch"))
-        document = [*measured.columns, "rows", "source_size", "target"]
+        document = [*measured.columns, "copy", "source_size", "target"]
         return stream.groupBy(*document).agg(F.collect_list(place).alias("places"))
 
-    def _targets(self, entries: DataFrame) -> tuple[DataFrame, int, int]:
+    def _targets(self, measured: DataFrame) -> tuple[DataFrame, int, int]:
         """Each queue's ``source_size`` and ``target``, the number of queues, and the budget."""
         weights = self.weights.groupBy(F.struct("source").alias("queue")).agg(
             F.max("weight").cast("double").alias("weight")
         )
-        sizes = entries.groupBy("queue").agg(F.sum("cost").alias("source_size"))
+        sizes = measured.groupBy("queue").agg(F.expr("sum(size * rows) AS source_size"))
         sources = sizes.join(weights, "queue", "left")
         sources = sources.withColumn("weight", F.greatest("weight", F.lit(0.0)))
         sources = materialize(sources, "sources")
@@ -130,3 +144,23 @@ class Mixture:
             level = raised
         target = F.least(most.cast("double"), level * weight).alias("target")
         return sources.select("queue", "source_size", target), queues, budget
+
+
+def _measured(docs: DataFrame) -> DataFrame:
+    """Each distinct document's key, ``queue``, ``size`` in words and number of ``rows``."""
+    size = F.size(words("text")).cast("long").alias("size")
+    # Wrapped in a struct, the null source joins like any other.
+    measured = docs.select(*key_columns(), F.struct("source").alias("queue"), size)
+    return materialize(measured.groupBy(*measured.columns).agg(F.count("*").alias("rows")), "sizes")
+
+
+def _copies(measured: DataFrame) -> DataFrame:
+    """Each document once per row, with a ``copy`` number that is null if it has only one."""
+    rows, first = F.col("rows"), F.col("first")
+    firsts = F.explode(F.sequence(F.lit(1), rows, F.lit(COPIES_PER_RUN)))
+    runs = measured.where(rows > 1).withColumn("first", firsts)
+    # A stated number keeps Spark from merging these few short rows into one task again.
+    tasks = int(measured.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    copy = F.explode(F.sequence(first, F.least(first + COPIES_PER_RUN - 1, rows))).alias("copy")
+    copies = runs.repartition(tasks, *KEY, first).select(*measured.columns, copy)
+    return measured.where(rows == 1).unionByName(copies, allowMissingColumns=True)

@@ -15,7 +15,8 @@ DOCUMENTS = "doc_id bigint, text string, lang string, source string, n_chars big
 # Names that the operators use for columns of their own.
 CLASHING = (
     "size count rows queue target places text_hash group weight distance kept words lines node "
-    "slot satisfies spans matches item_id is_leader label row token _salt _word _bits"
+    "slot satisfies spans matches item_id is_leader label row token _salt _word _bits name copy "
+    "family precision first"
 ).split()
 
 ODD_TEXTS = [None, "", " \n\t", "one", "two words", "🧊 é İ ß", "\x00\x0b\x1c\xa0", "a " * 50_000]

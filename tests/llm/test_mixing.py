@@ -65,3 +65,19 @@ def test_odd_rows_each_get_a_result(spark):
     usage = Mixture(weights, budget=60_012).usage(with_clashing_columns(documents(spark, rows)))
     expected = [(1, 5, 5), (1, 5, 5), (None, 2, 2), (2, 9, 0), (3, 0, 0), (4, 0, 0)]
     assert_same_rows(usage.select("doc_id", "size", "taken"), [*expected, (5, 60_000, 60_000)])
+
+
+def test_copies_of_a_row_are_queued_one_by_one(spark, monkeypatch):
+    monkeypatch.setattr("casemill.llm.mixing.COPIES_PER_RUN", 7)
+    rows = [sized(None, "a", 10)] * 100 + [sized(n // 2, None, 10) for n in range(1, 101)]
+    docs = with_clashing_columns(documents(spark, rows))
+    mixture = Mixture(cycling_weights(docs))
+    usage, mix = records(mixture.usage(docs)), records(mixture.apply(docs.repartition(3)))
+    taken = Counter()
+    for row in usage:
+        taken[row["doc_id"]] += row["copies"]
+    assert len(usage) == len(rows) and max(row["copies"] for row in usage) <= 3
+    assert abs(10 * taken[None] - 2000 / 3) < 10 and taken.total() == 200
+    assert Counter(row["doc_id"] for row in mix) == taken
+    assert sorted(row["mix_position"] for row in mix) == list(range(1, 201))
+    assert {(row["text"], row["places"]) for row in mix} == {("w " * 10, "places")}
