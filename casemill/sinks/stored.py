@@ -1,55 +1,45 @@
 """Parquet tables that jobs update by adding a folder per version.
 
-A ``full-<version>`` folder holds a whole table, a ``delta-<version>`` folder only changed rows,
-and a ``merged-<version>`` folder whole copies of those parts that had gathered too many deltas.
-A folder appears at once and is never touched again, so a stopped update leaves the table as it
-was, and readers of earlier versions are not disturbed. A table has one writer at a time.
+A ``full-<version>`` folder holds a whole table and a ``delta-<version>`` folder only changed keys.
+Once there are too many deltas, they are ``folded`` into one, or ``merged`` with the whole table if
+they have grown large beside it. A folder appears at once and is never touched again, so a stopped
+update leaves the table as it was, and readers of earlier versions are not disturbed. A table has
+one writer at a time.
 """
 
 from __future__ import annotations
 
 import posixpath
-from collections.abc import Collection, Sequence
-from dataclasses import dataclass
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from casemill.errors import ConfigError
-from casemill.operators.groups import first_row_per_key
-from casemill.operators.joins import differing_rows, not_matching
+from casemill.operators.joins import differing_rows, matching, not_matching
+from casemill.operators.key_ranges import covering
 from casemill.sources.tables import empty_table
 from casemill.storage import Location, publishing
 
 # The version of a table that was never written.
 NO_VERSION = -1
 
-# After this many deltas a part is written out in full again, to keep reading it cheap.
+# So many deltas are put together, to keep reading them cheap.
 MAX_DELTAS = 24
 
+# The whole table is written again only when its deltas have reached this share of its size.
+_MERGE_SHARE = 0.25
 
-@dataclass(frozen=True)
-class Parts:
-    """A table's division into ``count`` subfolders by a hash of values that no update changes."""
+# Parquet skips row groups and pages by their least and greatest values, so these are kept small.
+_SKIPPABLE = {"parquet.block.size": 16 << 20, "parquet.page.row.count.limit": 256}
 
-    by: Sequence[Column | str] = ()
-    count: int = 1
-
-    @property
-    def label(self) -> str:
-        """What the subfolders are named after, so that a change of ``count`` is noticed."""
-        return f"part_of_{self.count}"
-
-    def number(self) -> Column:
-        return F.pmod(F.hash(*self.by), F.lit(self.count)) if self.by else F.lit(0)
-
-    def of(self, rows: DataFrame) -> list[int]:
-        """The parts in which the given rows lie, or would lie."""
-        return rows.agg(F.collect_set(self.number())).first()[0]
+_DELTA_FIELDS = ", _version bigint, _deleted boolean"
 
 
 class StoredTable:
-    """A table at ``path`` with a declared ``schema`` and one row per value of ``keys``.
+    """A table at ``path`` with a declared ``schema``, whose rows are replaced by their ``keys``.
+
+    A few rows may share a key. If the table is ``sorted_by`` one of the keys, its files hold ranges
+    of that column in order, and ``look_up`` reads little more than it is asked for.
 
     Writing methods take the number of the version to create, by default the next one. A version
     that already exists is not written again, which makes replaying a numbered update harmless.
@@ -61,61 +51,96 @@ class StoredTable:
         path: str,
         schema: str,
         keys: Sequence[str],
-        parts: Parts = Parts(),
+        sorted_by: str | None = None,
         max_deltas: int = MAX_DELTAS,
     ):
         self.spark, self.path, self.schema, self.keys = spark, path, schema, list(keys)
-        self.parts, self.max_deltas = parts, max_deltas
-        self._listed: dict[str, dict[int, str]] = {}
+        self.sorted_by, self.max_deltas = sorted_by, max_deltas
 
     @property
     def version(self) -> int:
         return max((version for version, _ in self._history()), default=NO_VERSION)
 
-    def read(self, version: int | None = None, parts: Collection[int] | None = None) -> DataFrame:
-        """The table as it is now or was at ``version``; with ``parts``, only those are opened."""
-        chains = [c for part, c in self._chains(version).items() if parts is None or part in parts]
-        base = self._read([whole for whole, *_ in chains if whole])
-        if not (deltas := [delta for _, *later in chains for delta in later]):
-            return base
-        changes = self._read(deltas, ", _version bigint, _deleted boolean")
-        latest = first_row_per_key(changes, self.keys, F.desc("_version"), "_deleted")
-        current = latest.where(~F.col("_deleted")).drop("_version", "_deleted")
-        return not_matching(base, changes.select(*self.keys)).unionByName(current)
-
-    def read_around(self, rows: DataFrame) -> DataFrame:
-        """The present content of just those parts that ``rows`` belong to."""
-        return self.read(parts=self.parts.of(rows))
+    def read(self, version: int | None = None) -> DataFrame:
+        """The table as it is now or was at ``version``."""
+        whole, deltas = self._chain(version)
+        if not deltas:
+            return self._read(whole)
+        changes = self._read(deltas, _DELTA_FIELDS)
+        unchanged = not_matching(self._read(whole), changes.select(*self.keys))
+        return unchanged.unionByName(_present(self._latest(changes)))
+
+    def look_up(self, wanted: DataFrame, version: int | None = None) -> DataFrame:
+        """The rows with a ``wanted`` value of ``sorted_by``; these should seldom repeat."""
+        wanted = wanted.select(self.sorted_by)
+        (whole, deltas), cover = self._chain(version), covering(wanted)
+        rows = self._read(whole + deltas, _DELTA_FIELDS).where(cover.condition)
+        rows = rows if cover.is_exact else matching(rows, wanted)
+        return _present(self._latest(rows) if deltas else rows)
 
     def changes(self, since: int) -> DataFrame:
-        """Every row that was added or withdrawn after version ``since``."""
-        later = [(v, kind) for v, kind in self._history() if v > since and kind != "merged"]
-        changed = self._read([f for v, kind in later for f in self._subfolders(kind, v).values()])
+        """Every row that was written or named as outdated after version ``since``."""
+        later = self._updates(since)
+        changed = self._read([self._folder(kind, version) for version, kind in later])
         for version, kind in later:
             if kind == "full":
                 changed = changed.union(self.read(version - 1))
         return changed
 
+    def current_changes(self, since: int) -> DataFrame:
+        """Those of the ``changes`` of later upserts that are still in the table."""
+        folders = [self._folder(kind, version) for version, kind in self._updates(since)]
+        changed = self._read(folders, _DELTA_FIELDS)
+        return _present(self._latest(changed) if len(folders) > 1 else changed)
+
     def replace(self, rows: DataFrame, version: int | None = None) -> None:
         """Make ``rows`` the whole table."""
         if (version := self._version_to_write(version)) is not None:
             self._write("full", version, self._conformed(rows))
 
-    def upsert(self, rows: DataFrame, version: int | None = None) -> None:
-        """Insert ``rows``, replacing stored rows with the same keys."""
+    def upsert(
+        self, rows: DataFrame, version: int | None = None, outdated: DataFrame | None = None
+    ) -> None:
+        """Put ``rows`` in the place of all stored rows with their keys or those of ``outdated``.
+
+        Nothing that is stored has to be read for this.
+        """
         if self.version == NO_VERSION:
             self.replace(rows, version)
-        else:
-            self._write_delta(self._conformed(rows).withColumn("_deleted", F.lit(False)), version)
+            return
+        changes = self._conformed(rows).withColumn("_deleted", F.lit(False))
+        if outdated is not None:
+            changes = changes.union(self._conformed(outdated).withColumn("_deleted", F.lit(True)))
+        self._write_delta(changes, version)
 
     def merge(self, outdated: DataFrame, rows: DataFrame, version: int | None = None) -> None:
-        """Put ``rows`` in the place of the stored rows ``outdated``, writing only what differs."""
+        """As ``upsert``, for unique keys and whole ``outdated`` rows, writing only what differs."""
         if self.version == NO_VERSION:
             self.replace(rows, version)
         else:
             changes = differing_rows(outdated, self._conformed(rows)).drop("in_after")
             self._write_delta(changes.withColumnRenamed("in_before", "_deleted"), version)
 
+    def _write_delta(self, changes: DataFrame, version: int | None) -> None:
+        if (version := self._version_to_write(version)) is not None:
+            self._write("delta", version, changes.selectExpr("*", f"{version}L AS _version"))
+            self._compact(version)
+
+    def _compact(self, version: int) -> None:
+        whole, deltas = self._chain(version)
+        if len(deltas) < self.max_deltas:
+            return
+        size, *sizes = (Location(self.spark, folder).size() for folder in whole + deltas)
+        if sum(sizes) >= _MERGE_SHARE * size:
+            self._write("merged", version, self.read())
+        else:
+            self._write("folded", version, self._latest(self._read(deltas, _DELTA_FIELDS)))
+
+    def _latest(self, rows: DataFrame) -> DataFrame:
+        """The rows of each key's last version. Those of the whole table have none, and lose."""
+        age = F.rank().over(Window.partitionBy(*self.keys).orderBy(F.desc_nulls_last("_version")))
+        return rows.withColumn("_age", age).where("_age = 1").drop("_age")
+
     def _conformed(self, rows: DataFrame) -> DataFrame:
         return rows.to(empty_table(self.spark, self.schema).schema)
 
@@ -125,29 +150,24 @@ class StoredTable:
     def _history(self) -> list[tuple[int, str]]:
         """The version and kind of every folder, in the order in which they were written."""
         names = [name.partition("-") for name in Location(self.spark, self.path).names()]
-        kinds = ("full", "delta", "merged")
+        kinds = ("delta", "folded", "full", "merged")
         return sorted((int(number), kind) for kind, _, number in names if kind in kinds)
 
-    def _subfolders(self, kind: str, version: int) -> dict[int, str]:
-        folder = self._folder(kind, version)
-        if folder not in self._listed:
-            names = [name for name in Location(self.spark, folder).names() if name[0] not in "._"]
-            if any(name.partition("=")[0] != self.parts.label for name in names):
-                raise ConfigError(f"{self.path} was not written in {self.parts.count} parts")
-            self._listed[folder] = {int(n.partition("=")[2]): f"{folder}/{n}" for n in names}
-        return self._listed[folder]
-
-    def _chains(self, up_to: int | None = None) -> dict[int, list[str | None]]:
-        """Per part, the folder of its last whole copy, if any, and then those of later deltas."""
-        chains: dict[int, list[str | None]] = {}
+    def _updates(self, since: int) -> list[tuple[int, str]]:
+        return [(v, kind) for v, kind in self._history() if v > since and kind in ("full", "delta")]
+
+    def _chain(self, up_to: int | None) -> tuple[list[str], list[str]]:
+        """The folder of the last whole copy, if any, and those of the deltas on top of it."""
+        whole, deltas = [], []
         for version, kind in self._history():
             if up_to is not None and version > up_to:
                 break
-            if kind == "full":
-                chains = {}
-            for part, folder in self._subfolders(kind, version).items():
-                chains[part] = [*chains.get(part, [None]), folder] if kind == "delta" else [folder]
-        return chains
+            folder = self._folder(kind, version)
+            if kind in ("full", "merged"):
+                whole, deltas = [folder], []
+            else:
+                deltas = [*deltas, folder] if kind == "delta" else [folder]
+        return whole, deltas
 
     def _version_to_write(self, version: int | None) -> int | None:
         latest = self.version
@@ -161,16 +181,14 @@ class StoredTable:
         return self.spark.read.schema(self.schema + more_fields).parquet(*folders)
 
     def _write(self, kind: str, version: int, rows: DataFrame) -> None:
-        part = self.parts.label
-        rows = rows.withColumn(part, self.parts.number())
-        if self.parts.count > 1:
-            rows = rows.hint("rebalance", part)
+        if self.sorted_by:
+            order = list(dict.fromkeys([self.sorted_by, *self.keys]))
+            # A delta is not worth a shuffle: looking a key up costs one page of each of its files.
+            rows = rows if kind == "delta" else rows.repartitionByRange(*order)
+            rows = rows.sortWithinPartitions(*order)
         with publishing(self.spark, self._folder(kind, version)) as staging:
-            rows.write.partitionBy(part).parquet(staging)
+            rows.write.options(**_SKIPPABLE if self.sorted_by else {}).parquet(staging)
 
-    def _write_delta(self, changes: DataFrame, version: int | None) -> None:
-        if (version := self._version_to_write(version)) is None:
-            return
-        self._write("delta", version, changes.withColumn("_version", F.lit(version).cast("long")))
-        if worn := [part for part, chain in self._chains().items() if len(chain) > self.max_deltas]:
-            self._write("merged", version, self.read(parts=worn))
+
+def _present(rows: DataFrame) -> DataFrame:
+    return rows.where("_deleted IS NOT TRUE").drop("_version", "_deleted")

@@ -9,18 +9,14 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from casemill.operators.fill import SheetOrder
-from casemill.operators.groups import first_row_per_key, join_counted
 from casemill.operators.profile import blank_flag, mark_blanks
 from casemill.plans.sheets import REGISTER_ORDER
 from casemill.register import PATIENT
-from casemill.sinks.stored import NO_VERSION, Parts, StoredTable
+from casemill.sinks.stored import NO_VERSION, StoredTable
 from casemill.storage import materialize
 
-# The parts of each stored table. Raise it with the register, to keep a part at a few gigabytes.
-PARTS = 8
-
-# A sheet is stored and indexed in blocks of 2**12 positions.
-BLOCK_BITS = 12
+# A sheet is stored and indexed in blocks of 2**10 positions.
+BLOCK_BITS = 10
 
 
 def is_written(column: str) -> Column:
@@ -28,14 +24,6 @@ def is_written(column: str) -> Column:
     return ~F.col(blank_flag(column))
 
 
-def join_patients(rows: DataFrame, patients: DataFrame, spread_by: str) -> DataFrame:
-    """Inner join with one row per patient, the null patient included, however large some are."""
-    patient = F.struct(PATIENT)
-    lookup = materialize(patients.withColumn("_patient", patient).drop(PATIENT), "patients")
-    keyed = rows.withColumn("_patient", patient)
-    return join_counted(keyed, lookup, lookup.count(), "_patient", spread_by).drop("_patient")
-
-
 class FilledSheets:
     """Rows with the text ``columns``, stored in ``folder`` with ``fill`` applied to them.
 
@@ -46,8 +34,9 @@ class FilledSheets:
     last row of either kind is a seed.
 
     Three tables are kept: all rows by block, a summary per block that tells which blocks a
-    delivery has to read, and the selected rows ``by_patient``. A row that is new or changed is
-    written with the version it ``changed_in``.
+    delivery has to read, and the selected rows ``by_patient``. A delivery looks into the first two
+    once each, and only writes to the third. A row that is new or changed is written with the
+    version it ``changed_in``.
     """
 
     def __init__(
@@ -59,25 +48,24 @@ class FilledSheets:
         barriers: Mapping[str, Column],
         selected: Column | None = None,
         order: SheetOrder = REGISTER_ORDER,
-        parts: int = PARTS,
     ):
         self.columns, self.fill, self.barriers, self.order = columns, fill, barriers, order
         self.selected = F.lit(True) if selected is None else selected.eqNullSafe(True)
         self.place, self._block = [order.sheet, order.position], [order.sheet, "block"]
 
-        def table(name: str, fields: list[str], keys: list[str], by: list[str]) -> StoredTable:
+        def table(name: str, fields: list[str], keys: list[str], by: str) -> StoredTable:
             path = posixpath.join(folder, name)
-            return StoredTable(spark, path, ", ".join(fields), keys, Parts(by, parts))
+            return StoredTable(spark, path, ", ".join(fields), keys, sorted_by=by)
 
         cells = [f"{c} bigint" for c in [*self.place, "changed_in"]]
         cells += [f"{column} string" for column in columns]
-        history = ["block bigint", "previous_patient string"]
+        history = ["block bigint", "previous_patient string", "was_selected boolean"]
         history += [f"{blank_flag(column)} boolean" for column in barriers]
         summary = [f"{c} bigint" for c in [*self._block, *[f"barrier_{c}" for c in barriers]]]
         summary += ["has_selected boolean", "has_other boolean"]
-        self._rows = table("sheet_rows", cells + history, [order.position], self._block)
-        self._blocks = table("blocks", summary, self._block, [order.sheet])
-        self.by_patient = table("patient_rows", cells, [PATIENT, order.position], [PATIENT])
+        self._rows = table("sheet_rows", cells + history, ["block", order.position], "block")
+        self._blocks = table("blocks", summary, self._block, order.sheet)
+        self.by_patient = table("patient_rows", cells, [PATIENT, order.position], PATIENT)
 
     def add(self, delivery: DataFrame, version: int | None = None) -> None:
         """Merge new rows; those that were delivered before are ignored."""
@@ -90,25 +78,25 @@ class FilledSheets:
         delivered = mark_blanks(delivery.select(*place, *self.columns), list(self.barriers))
         delivered = delivered.withColumn("block", F.shiftright(self.order.position, BLOCK_BITS))
         if latest == NO_VERSION:
-            rows = self.fill(delivered, self.order).withColumn("previous_patient", F.col(PATIENT))
+            rows, nearby = self.fill(delivered, self.order), None
         else:
-            rows = self._new_and_changed(delivered)
+            nearby = materialize(self._stretches(self._with_neighbours(delivered)), "refill")
+            is_changed = ~F.struct(*self.barriers).eqNullSafe(F.col("_before"))
+            rows = self.fill(nearby.where("_refill OR _seed"), self.order)
+            rows = rows.where(F.col("_refill") & is_changed)
         self._rows.upsert(rows.withColumn("changed_in", F.lit(version)), version)
-        self._catch_up()
+        self._catch_up(nearby)
 
-    def _new_and_changed(self, delivered: DataFrame) -> DataFrame:
+    def _with_neighbours(self, delivered: DataFrame) -> DataFrame:
+        """The delivered rows and the stored ones of all blocks to read, with the blocks' flags."""
         blocks = materialize(self._blocks_to_read(delivered), "blocks")
-        stored = self._rows.read_around(blocks).join(blocks, self._block, "left_semi")
-        values = F.struct(*self.barriers)
-        new = delivered.join(stored, self.order.position, "left_anti")
-        rows = stored.withColumn("_before", values).unionByName(new, allowMissingColumns=True)
-        pending = materialize(self._stretches(rows.join(blocks, self._block)), "refill")
-        previous = F.nvl2("_before", F.col("_before")[PATIENT], PATIENT)
-        return (
-            self.fill(pending, self.order)
-            .where(F.col("_refill") & ~values.eqNullSafe(F.col("_before")))
-            .withColumn("previous_patient", previous)
-        )
+        as_stored = {
+            "_before": F.struct(*self.barriers),
+            "previous_patient": F.col(PATIENT),
+            "was_selected": self.selected,
+        }
+        stored = self._rows.look_up(blocks).withColumns(as_stored)
+        return stored.unionByName(delivered, allowMissingColumns=True).join(blocks, self._block)
 
     def _blocks_to_read(self, delivered: DataFrame) -> DataFrame:
         """The blocks that hold rows to refill or their seeds.
@@ -120,21 +108,19 @@ class FilledSheets:
             F.lit(True).alias("is_touched"),
             *[self._last(is_written(c)).alias(f"written_{c}") for c in self.barriers],
         )
-        known = self._blocks.read_around(delivered).join(touched, sheet, "left_semi")
+        known = self._blocks.look_up(delivered.select(sheet).distinct())
         above = Window.partitionBy(sheet).orderBy("block")
-        above = above.rowsBetween(Window.unboundedPreceding, -1)
+        above = above.rangeBetween(Window.unboundedPreceding, -1)
 
         def is_open(column: str) -> Column:
-            written, barrier = F.col(f"written_{column}"), F.col(f"barrier_{column}")
-            last_event = F.greatest(written, barrier)
-            ends_open = F.when(F.isnotnull(last_event), last_event.eqNullSafe(written))
-            return F.last(ends_open, True).over(above).eqNullSafe(True)
+            written, barrier = (F.max(f"{k}_{column}").over(above) for k in ("written", "barrier"))
+            return F.coalesce(written >= barrier, F.isnotnull(written))
 
         flags = {f"open_{column}": is_open(column) for column in self.barriers}
         kinds = ("has_selected", "has_other")
         seeds = [F.max(F.when(F.col(kind), F.col("block"))).over(above) for kind in kinds]
         return (
-            known.join(touched, self._block, "full")
+            known.unionByName(touched, allowMissingColumns=True)
             .withColumns({**flags, "wanted": F.array("block", *seeds)})
             .where(F.greatest("is_touched", *flags))
             .select(sheet, *flags, F.posexplode("wanted").alias("rank", "block"))
@@ -144,9 +130,9 @@ class FilledSheets:
         )
 
     def _stretches(self, rows: DataFrame) -> DataFrame:
-        """The rows to ``_refill``, as they were written, and their seeds, as they are filled."""
-        position, is_new = self.order.position, F.isnull("_before")
-        so_far = Window.partitionBy(*self._block).orderBy(position)
+        """Each row once, marked if it is a ``_seed``; those to ``_refill`` are as written."""
+        position, is_new = F.col(self.order.position), F.isnull("_before")
+        so_far = Window.partitionBy(*self._block).orderBy(position, "_is_new")
 
         def is_open(column: str, barrier: Column) -> Column:
             event = F.when(is_new & is_written(column), True).when(~is_new & barrier, False)
@@ -156,43 +142,41 @@ class FilledSheets:
         refill = F.col("_refill")
         alike = Window.partitionBy(*self._block, "_stretch", self.selected)
         return (
-            rows.withColumn("_refill", F.greatest(is_new, *reached))
+            rows.withColumn("_is_new", is_new)
+            .withColumn("_is_repeat", F.lag(position).over(so_far).eqNullSafe(position))
+            .where(~F.col("_is_repeat"))
+            .withColumn("_refill", F.greatest(is_new, *reached))
             .withColumn("_stretch", F.count_if(refill).over(so_far))
-            .withColumn("_seed", F.max(position).over(alike))
-            .where(refill | (F.col(position) == F.col("_seed")))
+            .withColumn("_seed", ~refill & (position == F.max(position).over(alike)))
             .withColumns({c: F.when(~refill | is_written(c), F.col(c)) for c in self.barriers})
         )
 
-    def _catch_up(self) -> None:
-        """Bring the two derived tables to the version of the rows, also after a stop."""
+    def _catch_up(self, nearby: DataFrame | None = None) -> None:
+        """Bring the two derived tables to the version of the rows, which is at most one ahead.
+
+        ``nearby`` has all rows of the changed blocks, unless they are not at hand, as after a stop.
+        """
         version = self._rows.version
         if (applied := self._blocks.version) < version:
-            self._blocks.upsert(self._block_summaries(applied), version)
+            rows = self._rows.changes(applied)
+            if nearby is not None:
+                unchanged = nearby.join(rows, self.order.position, "left_anti")
+                rows = rows.unionByName(unchanged.select(*rows.columns))
+            elif applied != NO_VERSION:
+                rows = self._rows.look_up(rows.select("block").distinct())
+            self._blocks.upsert(self._block_summaries(rows), version)
         if (applied := self.by_patient.version) < version:
-            self.by_patient.merge(*self._moved_rows(applied), version)
+            changes = self._rows.changes(applied)
+            outdated = changes.where("was_selected").withColumn(PATIENT, F.col("previous_patient"))
+            self.by_patient.upsert(changes.where(self.selected), version, outdated)
 
-    def _block_summaries(self, applied: int) -> DataFrame:
-        if applied == NO_VERSION:
-            rows = self._rows.read()
-        else:
-            changed = self._rows.changes(applied).select(*self._block)
-            rows = self._rows.read_around(changed).join(changed, self._block, "left_semi")
+    def _block_summaries(self, rows: DataFrame) -> DataFrame:
         return rows.groupBy(*self._block).agg(
             *[self._last(barrier).alias(f"barrier_{c}") for c, barrier in self.barriers.items()],
             F.bool_or(self.selected).alias("has_selected"),
             F.bool_or(~self.selected).alias("has_other"),
         )
 
-    def _moved_rows(self, applied: int) -> tuple[DataFrame, DataFrame]:
-        """The outdated rows of ``by_patient``, and the rows that take their place."""
-        if applied == NO_VERSION:
-            return self.by_patient.read(), self._rows.read().where(self.selected)
-        position, changes = self.order.position, self._rows.changes(applied)
-        patients = changes.select(F.explode(F.array(PATIENT, "previous_patient")).alias(PATIENT))
-        outdated = self.by_patient.read_around(patients).join(changes, position, "left_semi")
-        latest = first_row_per_key(changes, [position], F.desc("changed_in"))
-        return outdated, latest.where(self.selected)
-
     def _last(self, condition: Column) -> Column:
         """Aggregate: the position of the last row that meets the condition."""
         return F.max(F.when(condition, F.col(self.order.position)))

@@ -15,15 +15,9 @@ from casemill.operators.groups import any_present
 from casemill.operators.recode import ClassRules
 from casemill.plans.long_table import LongTable
 from casemill.register import PATIENT, TEST_TYPE
-from casemill.sinks.stored import NO_VERSION, Parts, StoredTable
+from casemill.sinks.stored import NO_VERSION, StoredTable
 from casemill.storage import materialize
-from casemill.streaming.filled_sheets import (
-    BLOCK_BITS,
-    PARTS,
-    FilledSheets,
-    is_written,
-    join_patients,
-)
+from casemill.streaming.filled_sheets import FilledSheets, is_written
 from casemill.streaming.runner import start_stream
 
 
@@ -33,8 +27,11 @@ class MaintainedLongTable:
     A late row may change the test type or patient of rows below it, and with them the first
     values and placeholders of patients anywhere. Long-table rows are therefore stored under the
     sheet row they came from, and a merge rebuilds those of the sheet rows that it can affect.
-    Each stored table is hashed into ``parts``, of which a merge opens only those that it touches.
-    Rules, allow list, settings and ``parts`` have to stay the same for the life of the folder.
+
+    A few rows decide everything about a patient: the first one, the first with a variant, and the
+    first with each field. They are stored apart. Unless a change reaches them, a merge reads no
+    other row of the patient, so a control sample that is in every delivery doesn't cost its whole
+    history. Rules, allow list and settings have to stay the same for the life of the folder.
     """
 
     def __init__(
@@ -44,7 +41,6 @@ class MaintainedLongTable:
         rules: ClassRules,
         allow_list: DataFrame | None = None,
         settings: LongTable = LongTable(),
-        parts: int = PARTS,
     ):
         self.folder, self.settings = folder, settings
         self.rules, self.allow_list = rules, allow_list
@@ -54,16 +50,16 @@ class MaintainedLongTable:
         names_patient = is_exome & is_written(PATIENT)
         barriers = {TEST_TYPE: names_patient & is_written(TEST_TYPE), PATIENT: names_patient}
         self._sheets = FilledSheets(
-            spark, folder, settings.columns, self._fill, barriers, is_exome, settings.order, parts
-        )
-        cells = ", ".join(f"{column} string" for column in settings.columns)
-        self._rows = StoredTable(
-            spark,
-            posixpath.join(folder, "long_table"),
-            f"{self._position} bigint, item_no int, {cells}",
-            [self._position, "item_no"],
-            Parts([F.shiftright(self._position, BLOCK_BITS)], parts),
+            spark, folder, settings.columns, self._fill, barriers, is_exome, settings.order
         )
+        cells = [f"{self._position} bigint", *[f"{column} string" for column in settings.columns]]
+
+        def table(name: str, key: str, sorted_by: str | None = None) -> StoredTable:
+            path = posixpath.join(folder, name)
+            return StoredTable(spark, path, ", ".join(cells), [key], sorted_by)
+
+        self._deciding = table("deciding_rows", PATIENT, sorted_by=PATIENT)
+        self._rows = table("long_table", self._position)
 
     def start(self, sheet_rows: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Merge every batch of a stream of sheet rows."""
@@ -79,18 +75,20 @@ class MaintainedLongTable:
         self._sheets.add(settings.clean(delivery))
 
         exome = self._sheets.by_patient
-        if (applied := self._rows.version) == NO_VERSION:
-            sources, outdated = exome.read(), self._rows.read()
+        version, applied = exome.version, self._rows.version
+        if applied == NO_VERSION:
+            sources, outdated = exome.read(), None
+            self._deciding.replace(self._deciding_rows(sources), version)
         else:
             changes = exome.changes(applied)
-            sources = materialize(self._affected(changes, applied), "affected-rows")
-            positions = sources.select(self._position).union(changes.select(self._position))
-            stored = self._rows.read_around(positions)
-            outdated = stored.join(positions, self._position, "left_semi")
+            patients = materialize(self._changed_patients(changes, applied), "patients")
+            sources = materialize(self._affected(patients, applied), "affected-rows")
+            outdated = sources.union(changes).select(self._position)
+            self._deciding.upsert(self._deciding_rows(sources), version, patients)
         kept = settings.keep_variants(sources, self.allow_list)
         rows = settings.expand(settings.standardize(kept, self.rules))
-        self._rows.merge(outdated, rows, exome.version)
-        return self._rows.version
+        self._rows.upsert(rows, version, outdated)
+        return version
 
     def read(self, version: int | None = None) -> DataFrame:
         """The long table as it is now, or as it was at ``version``."""
@@ -99,32 +97,37 @@ class MaintainedLongTable:
     def _fill(self, rows: DataFrame, order: SheetOrder) -> DataFrame:
         return replace(self.settings, order=order).select_exome(rows, keep_others=True)
 
-    def _affected(self, changes: DataFrame, applied: int) -> DataFrame:
-        """The exome rows to rebuild after version ``applied``, and the rows that they depend on.
-
-        A few rows decide everything about a patient: the first one, the first with a variant, and
-        the first with each field. Unless a change reaches those, only the changed rows have to be
-        rebuilt, so a control sample that is in every delivery doesn't cost its whole history.
-        """
-        stored = self._sheets.by_patient.read_around(changes)
-        current = join_patients(stored, changes.select(PATIENT).distinct(), self._position)
-        both = current.withColumn("_change", F.lit(False)).unionByName(
-            changes.withColumn("_change", F.lit(True))
+    def _changed_patients(self, changes: DataFrame, applied: int) -> DataFrame:
+        """Each with its earlier ``deciding`` rows, and whether a change ``reaches`` one of them."""
+        is_change, position = F.col("_change"), F.col(self._position)
+        deciding = self._deciding.look_up(changes.select(PATIENT).distinct(), applied)
+        both = deciding.withColumn("_change", F.lit(False)).unionByName(
+            changes.select(*deciding.columns, F.lit(True).alias("_change"))
         )
-        deciding, changed = self._firsts(~F.col("_change")), self._firsts(F.col("_change"))
-        reached = [change <= F.coalesce(first, change) for first, change in zip(deciding, changed)]
-        patients = both.groupBy(PATIENT).agg(
-            F.array(*deciding).alias("_deciding"), F.greatest(*reached).alias("_rebuild_all")
-        )
-        return join_patients(stored, patients, self._position).where(
-            F.col("_rebuild_all")
-            | (F.col("changed_in") > applied)
-            | F.array_contains("_deciding", F.col(self._position))
+        reached = [
+            F.min(F.when(meets & is_change, position)) == F.min(F.when(meets, position))
+            for meets in self._criteria()
+        ]
+        return both.groupBy(PATIENT).agg(
+            F.collect_list(F.when(~is_change, F.struct(*deciding.columns))).alias("deciding"),
+            (F.greatest(*reached) & F.bool_or(~is_change)).alias("reaches"),
         )
 
-    def _firsts(self, among: Column) -> list[Column]:
-        """Aggregates: the positions of a patient's deciding rows, among the given rows."""
+    def _affected(self, patients: DataFrame, applied: int) -> DataFrame:
+        """The exome rows to rebuild after version ``applied``, and the rows that they depend on."""
+        exome = self._sheets.by_patient
+        history = exome.look_up(patients.where("reaches")).where(F.col("changed_in") <= applied)
+        deciding = patients.where("NOT reaches").select(F.inline("deciding"))
+        rebuilt = exome.current_changes(applied).union(history)
+        return rebuilt.unionByName(deciding, allowMissingColumns=True)
+
+    def _deciding_rows(self, rows: DataFrame) -> DataFrame:
+        row, position = F.struct(self._position, *self.settings.columns), F.col(self._position)
+        firsts = F.array(*[F.min_by(row, F.when(meets, position)) for meets in self._criteria()])
+        listed = rows.groupBy(PATIENT).agg(F.array_distinct(F.array_compact(firsts)).alias("rows"))
+        return listed.select(F.inline("rows"))
+
+    def _criteria(self) -> list[Column]:
+        """A patient's first row that meets one of these is a deciding row."""
         has_variant = any_present(self.settings.variant_columns)
-        has_field = map(F.isnotnull, self.settings.patient_fields)
-        conditions = [among, *[among & has_value for has_value in (has_variant, *has_field)]]
-        return [F.min(F.when(condition, F.col(self._position))) for condition in conditions]
+        return [F.lit(True), has_variant, *map(F.isnotnull, self.settings.patient_fields)]

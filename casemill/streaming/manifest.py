@@ -4,19 +4,19 @@ from __future__ import annotations
 
 import posixpath
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from casemill.errors import ConfigError
 from casemill.operators.fill import fill_down
-from casemill.operators.groups import join_counted, join_salted
+from casemill.operators.groups import join_salted
 from casemill.plans.cohort import SELECTION_COLUMNS
 from casemill.plans.transfer import Transfer
 from casemill.register import PATIENT
-from casemill.sinks.stored import NO_VERSION, Parts, StoredTable
+from casemill.sinks.stored import NO_VERSION, StoredTable
 from casemill.storage import materialize
-from casemill.streaming.filled_sheets import PARTS, FilledSheets, is_written
+from casemill.streaming.filled_sheets import FilledSheets, is_written
 from casemill.streaming.runner import start_stream
 
 _REPORT_FIELDS = f"path string, {PATIENT} string, size_bytes bigint"
@@ -27,10 +27,11 @@ class MaintainedManifest:
 
     A file may come long before or after the rows that make its patient recent, and a late row
     may take a patient out of the cohort. Each batch therefore decides again for the patients
-    whose rows or files changed, and opens only those of the ``parts`` that hold them.
+    whose rows or files changed. A recent patient is stored with the row of its latest intake. Its
+    other rows are read only if that row changes, and its other files only if that intake does.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, transfer: Transfer, parts: int = PARTS):
+    def __init__(self, spark: SparkSession, folder: str, transfer: Transfer):
         if transfer.cohort.fill_within_case:
             raise ConfigError("A maintained manifest supports only the plain fill from above")
         self.folder, self.transfer = folder, transfer
@@ -41,15 +42,17 @@ class MaintainedManifest:
             lambda rows, order: fill_down(rows, SELECTION_COLUMNS, order),
             {column: is_written(column) for column in SELECTION_COLUMNS},
             order=transfer.cohort.order,
-            parts=parts,
         )
 
-        def table(name: str, fields: str) -> StoredTable:
+        def table(name: str, fields: str, *keys: str) -> StoredTable:
             path = posixpath.join(folder, name)
-            return StoredTable(spark, path, fields, ["path"], Parts([PATIENT], parts))
+            return StoredTable(spark, path, fields, [PATIENT, *keys], sorted_by=PATIENT)
 
-        self._reports = table("reports", _REPORT_FIELDS)
-        self._manifest = table("manifest", f"{_REPORT_FIELDS}, latest_eingang string")
+        self._position = transfer.cohort.order.position
+        latest_row = f"{PATIENT} string, latest_eingang string, {self._position} bigint"
+        self._patients = table("recent_patients", latest_row)
+        self._reports = table("reports", _REPORT_FIELDS, "path")
+        self._manifest = table("manifest", f"{_REPORT_FIELDS}, latest_eingang string", "path")
 
     def start(
         self, sheet_rows: DataFrame, files: DataFrame, interval: str | None = None
@@ -68,16 +71,41 @@ class MaintainedManifest:
         self._sheets.add(batch.where(F.isnull("path")), batch_id)
         self._reports.upsert(batch.where(F.isnotnull("path")), batch_id)
 
-        tables = (self._sheets.by_patient, self._reports, self._manifest)
         if (applied := self._manifest.version) == NO_VERSION:
-            rows, reports, outdated = (table.read() for table in tables)
-        else:
-            changed = [table.changes(applied).select(PATIENT) for table in tables[:2]]
-            patients = materialize(changed[0].union(changed[1]).dropna().distinct(), "patients")
-            parts, count = self._reports.parts.of(patients), patients.count()
-            rows, reports, outdated = (
-                join_counted(table.read(parts=parts), patients, count, PATIENT, table.keys[-1])
-                for table in tables
-            )
-        recent = self.transfer.cohort.patients_of_filled(rows, self.transfer.cutoff)
-        self._manifest.merge(outdated, join_salted(reports, recent, PATIENT, "path"), batch_id)
+            intakes = self._intakes(self._sheets.by_patient.read())
+            self._patients.replace(self._latest(intakes), batch_id)
+            due = join_salted(self._reports.read(), self._patients.read(), PATIENT, "path")
+            self._manifest.replace(due, batch_id)
+            return
+        new_files = self._reports.changes(applied)
+        patients = materialize(self._decided_again(new_files, applied), "patients")
+        recent = patients.where(F.isnotnull("latest_eingang"))
+        self._patients.upsert(recent, batch_id, outdated=patients)
+
+        moved = patients.where(~F.equal_null("latest_eingang", "earlier_eingang"))
+        redated = materialize(self._reports.look_up(moved), "files")
+        files = redated.unionByName(new_files.join(moved, PATIENT, "left_anti"))
+        self._manifest.upsert(join_salted(files, recent, PATIENT, "path"), batch_id, redated)
+
+    def _decided_again(self, new_files: DataFrame, applied: int) -> DataFrame:
+        """The changed patients who are or were recent, with their ``earlier_eingang``."""
+        stored, row = self._sheets.by_patient, [PATIENT, self._position]
+        changes = stored.changes(applied)
+        changed = changes.select(PATIENT).union(new_files.select(PATIENT)).distinct()
+        before = materialize(self._patients.look_up(changed, applied), "recent")
+        history = stored.look_up(before.join(changes, row, "left_semi"))
+        intakes = self._intakes(history.union(stored.current_changes(applied)))
+        intakes = intakes.unionByName(before.join(changes, row, "left_anti"))
+        earlier = before.select(PATIENT, F.col("latest_eingang").alias("earlier_eingang"))
+        both = intakes.unionByName(earlier, allowMissingColumns=True)
+        return self._latest(both, F.max("earlier_eingang").alias("earlier_eingang"))
+
+    def _intakes(self, rows: DataFrame) -> DataFrame:
+        """The patient, intake and position of each row that makes its patient recent."""
+        recent = rows.where(F.col("eingang") >= self.transfer.cutoff)
+        intake = F.col("eingang").alias("latest_eingang")
+        return self.transfer.cohort.qualifying_rows(recent).select(PATIENT, intake, self._position)
+
+    def _latest(self, intakes: DataFrame, *more: Column) -> DataFrame:
+        latest = F.max(F.struct("latest_eingang", self._position)).alias("latest")
+        return intakes.groupBy(PATIENT).agg(latest, *more).select("*", "latest.*").drop("latest")

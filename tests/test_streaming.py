@@ -9,6 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from casemill.operators.fill import fill_down
 from casemill.plans.long_table import LongTable
@@ -25,6 +26,7 @@ from casemill.streaming.long_table import MaintainedLongTable
 from casemill.streaming.manifest import MaintainedManifest
 from casemill.streaming.reports import ContinuousTransfer, CopyStatus, ReportArrivals
 from casemill.streaming.workbooks import WorkbookIntake
+from tests.event_log import measured
 from tests.helpers import (
     SOME_DAY,
     arrow_table,
@@ -32,6 +34,7 @@ from tests.helpers import (
     assert_same_rows,
     case_rows,
     frame,
+    read_records,
     tuples,
     write_tables,
 )
@@ -102,12 +105,19 @@ def test_late_rows_move_variants_and_withdraw_placeholders(spark, inputs, tmp_pa
         table.merge(late)
     table.merge(late)
     assert_same_rows(shown(), [("A", "G1", None), ("B", None, None), ("C", "G2", "note")])
-    assert [f.name for f in tmp_path.glob("sheet_rows/delta-0000000002/[!.]*")] == ["_SUCCESS"]
+    assert len(pq.read_table(tmp_path / "sheet_rows" / "delta-0000000002")) == 0
+
+    # A merge that stops just before its last table is completed by one of other rows.
+    with stopping_after_writing("deciding_rows"):
+        table.merge(delivery({47: ("D",)}))
+    table.merge(delivery({49: ("A",)}))
+    placeholders = [(patient, None, None) for patient in "BCD"]
+    assert_same_rows(shown(), [("A", "G1", "note"), ("A", "G2", "note"), *placeholders])
 
 
 def test_one_late_row_costs_only_its_own_stretch(spark, inputs, tmp_path, monkeypatch):
     """Every case has five rows, and the sheet starts with many rows that have no patient."""
-    columns, stored, opened = "blutbuch_nummer panel_oder_segregation gen", {}, []
+    columns, stored = "blutbuch_nummer panel_oder_segregation gen", {}
     cases = [(f"P{n}", ("Exom/Nephro", "Panel")[n % 2], "G") for n in range(1000)]
     cells = [(None, "Exom/Nephro", "G")] * 500
     cells += [row for first in cases for row in (first, *[(None, None, "H")] * 4)]
@@ -119,25 +129,20 @@ def test_one_late_row_costs_only_its_own_stretch(spark, inputs, tmp_path, monkey
         stored[label] = materialize(rows, label)
         return stored[label]
 
-    def read_around(table, rows):
-        opened.append(parts := table.parts.of(rows))
-        return table.read(parts=parts)
-
     def merge(row_id: int, *cells: str | None) -> tuple[int, int]:
         """The rows that are filled again, from a handful of seeds, and those that are rebuilt."""
         table.merge(frame(spark, SCHEMAS["case_rows"], case_rows(columns, [cells], 1, row_id)))
-        assert stored["refill"].where("NOT _refill").count() <= 6
+        assert stored["refill"].where("_seed").count() <= 6
         return stored["refill"].where("_refill").count(), stored["affected-rows"].count()
 
     for module in ("filled_sheets", "long_table"):
         monkeypatch.setattr(f"casemill.streaming.{module}.materialize", watching)
-    monkeypatch.setattr(StoredTable, "read_around", read_around)
 
     # Eight rows lie before the next exome patient. Three move to NEW, and P0's first is consulted.
     assert merge(5035, "NEW") == (8, 4)
     # A row inside a case of another test type concerns no patient, not even the null one.
     assert merge(5075, None, None, "J") == (1, 0)
-    assert max(map(len, opened)) <= 2
+    assert stored["blocks"].count() <= 2
     moved = table.read().where(F.col(PATIENT).isin("P0", "NEW")).select(PATIENT, "gen")
     assert_same_rows(moved, [("P0", "G"), ("P0", "H"), ("NEW", "H")])
 
@@ -161,6 +166,41 @@ def test_a_large_patient_is_rebuilt_only_when_its_first_values_change(spark, inp
     assert_same_rows(table.read().select("gen", "bemerkung"), expected)
 
 
+def register(spark, cases: int):
+    """Made-up cases of five rows and a report each. Sheet 1 and the control sample have a tenth."""
+    case, is_first = F.floor(F.col("id") / 5), F.col("id") % 5 == 0
+    patient = F.when(case % 10 == 3, "QK").otherwise(F.format_string("P%07d", case))
+    heads = {PATIENT: patient, "eingang": F.format_string("2023-%07d", case)}
+    heads |= {"geschlecht": "w", "einsender": "Test Auréval", "bemerkung": "ok"}
+    heads |= {"panel_oder_segregation": "Exom/Nephro"}
+    columns = {
+        "row_id": F.col("id") * 2,
+        "sheet_id": F.when(case % 10 == 7, 1).otherwise(F.floor(case / 50) + 2),
+        "gen": F.format_string("G%d", F.col("id") % 7),
+        "path": F.when(is_first, F.format_string("/befunde/2023/%s/Befund%d.pdf", patient, case)),
+        **{name: F.when(is_first, value) for name, value in heads.items()},
+    }
+    return spark.range(0, 5 * cases, numPartitions=2).withColumns(columns)
+
+
+def test_a_merge_scans_as_much_of_a_large_history_as_of_a_small_one(spark, inputs, tmp_path):
+    """The delivery has 18 new cases, control samples among them, and ten late rows far apart."""
+
+    def work(cases: int):
+        rows = register(spark, cases).to(StructType.fromDDL(SCHEMAS["case_rows"]))
+        is_late = (F.col("row_id") >= 10 * (cases - 18)) | (F.col("row_id") % cases == 510)
+        table = MaintainedLongTable(spark, str(tmp_path / str(cases)), inputs.class_rules)
+        table.merge(rows.where(~is_late))
+        delivery = materialize(rows.where(is_late), "delivery")
+        with measured(spark, tmp_path) as done:
+            table.merge(delivery)
+        assert delivery.count() == 100
+        return done
+
+    small, large = work(4_000), work(40_000)
+    assert large.rows_read < 1.25 * small.rows_read and large.jobs <= 36
+
+
 def sparse_sheets(count: int) -> list[dict]:
     """Many short, mostly blank sheets that share patients, so that late rows change a lot."""
     chance = random.Random(1)
@@ -240,6 +280,21 @@ def test_manifest_follows_both_streams(spark, inputs, tmp_path):
     assert_same_rows(follow(), [(report("A"), "A", "2023", 2), (report("C"), "C", "2024", 1)])
 
 
+def test_the_manifest_is_right_after_every_batch(spark, tiny_folder, tmp_path):
+    tables = {name: read_records(tiny_folder, name) for name in ("case_rows", "report_files")}
+    inboxes = {name: Inbox(spark, tmp_path, name) for name in tables}
+    seen = {name: [] if name in tables else read_records(tiny_folder, name) for name in SCHEMAS}
+    manifest = MaintainedManifest(spark, str(tmp_path), Inputs(spark, tiny_folder).transfer)
+    for number in range(3):
+        for name, rows in tables.items():
+            inboxes[name].deliver(rows[number::3])
+            seen[name] += rows[number::3]
+        manifest.start(*[inbox.stream for inbox in inboxes.values()]).awaitTermination()
+        so_far = write_tables(tmp_path / f"seen-{number}", **seen)
+        listed = manifest.read().select(*MANIFEST_COLUMNS)
+        assert_matches_sql(listed, streams_sql.STREAM_TRANSFER_MANIFEST, so_far)
+
+
 def run_with_a_stop(inbox: Inbox, rows: list, start, table_name: str) -> None:
     """Deliver every second row, then the others in a batch that is stopped and repeated."""
     inbox.deliver(rows[::2])
