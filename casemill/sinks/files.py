@@ -13,11 +13,12 @@ from pyspark.sql.types import StructType
 
 from casemill import task_files
 from casemill.storage import Location, materialize
-from casemill.tasks import send_with_tasks
+from casemill.tasks import packed_by_bytes, send_with_tasks
 
 _OUTCOME_FIELDS = "copied boolean, bytes_written bigint, sha256 string, error_text string"
 
-# Several tasks per core even out the differences in file size.
+# A task copies about this many bytes, or fewer where that gives every core several tasks.
+TASK_BYTES = 256 << 20
 TASKS_PER_CORE = 4
 
 # A task publishes the outcomes of its copies after at most this many files.
@@ -29,9 +30,10 @@ def copy_files(
 ) -> DataFrame:
     """Write each row's file to ``<destination>/<target>`` and return the outcome of every row.
 
-    The bytes come from ``<source>/<target>``, or without ``source`` from the column
-    ``file_content``. Other columns are kept, and ``copied``, ``bytes_written``, ``sha256`` and
-    ``error_text`` are added. A failed copy is recorded and doesn't stop the others.
+    The bytes come from ``<source>/<target>``, in tasks that are packed by ``size_bytes``, or
+    without ``source`` from the column ``file_content``. Other columns are kept, and ``copied``,
+    ``bytes_written``, ``sha256`` and ``error_text`` are added. A failed copy is recorded and
+    doesn't stop the others.
 
     A file appears under its name only when it is complete, and one that is already there with
     the same bytes is left alone. The copying happens in this call, not when the result is read.
@@ -46,8 +48,7 @@ def copy_files(
     receipts = receipts and Location(spark, receipts).qualified()
     if source is not None:
         source = Location(spark, source).qualified()
-        tasks = spark.sparkContext.defaultParallelism * TASKS_PER_CORE
-        manifest = kept.repartition(tasks, "target")
+        manifest = packed_by_bytes(kept, "target", TASK_BYTES, TASKS_PER_CORE)
 
     def copy_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         files, base = task_files.open_folder(destination)

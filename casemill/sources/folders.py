@@ -22,7 +22,7 @@ from casemill import task_files
 from casemill.errors import MissingInputError
 from casemill.sources.tables import empty_table
 from casemill.storage import Location, materialize
-from casemill.tasks import send_with_tasks
+from casemill.tasks import packed_by_bytes, send_with_tasks
 
 log = logging.getLogger(__name__)
 
@@ -85,8 +85,11 @@ def find_files(spark: SparkSession, location: str) -> DataFrame:
     return files.select(F.concat(F.lit(root), "path").alias("path"), "size_bytes")
 
 
-def read_files(paths: DataFrame) -> DataFrame:
-    """Each qualified ``path`` with its ``modified_at`` and ``file_content``; null if unreadable."""
+def read_files(paths: DataFrame, task_bytes: int = 16 << 20) -> DataFrame:
+    """Each qualified ``path`` with its ``modified_at`` and ``file_content``; null if unreadable.
+
+    A task reads files of about ``task_bytes`` by their ``size_bytes``, few enough to unpack too.
+    """
     open_folder, read_chunks = task_files.open_folder, task_files.read_chunks
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -98,7 +101,7 @@ def read_files(paths: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_pylist([file], _CONTENT)
 
     send_with_tasks(task_files)
-    spread = paths.select("path").repartition(paths.sparkSession.sparkContext.defaultParallelism)
+    spread = packed_by_bytes(paths, "path", task_bytes).select("path")
     return spread.mapInArrow(read, from_arrow_schema(_CONTENT, prefer_timestamp_ntz=True))
 
 

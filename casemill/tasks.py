@@ -2,10 +2,20 @@
 
 from __future__ import annotations
 
+import math
 from types import ModuleType
 
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from casemill.storage import materialize
+
+# Opening a file takes about as long as moving this many bytes.
+FILE_COST_BYTES = 64 << 10
+
+# Files are packed into tasks in lanes of about this many, so that no window has to hold them all.
+LANE_FILES = 1 << 17
 
 
 def send_with_tasks(*modules: ModuleType) -> None:
@@ -23,3 +33,26 @@ def use_all_cores(rows: DataFrame, key: str, scan: DataFrame | None = None) -> D
     cores = rows.sparkSession.sparkContext.defaultParallelism
     partitions = (rows if scan is None else scan).rdd.getNumPartitions()
     return rows.repartition(cores, key) if partitions < cores else rows
+
+
+def packed_by_bytes(files: DataFrame, key: str, task_bytes: int, per_core: int = 1) -> DataFrame:
+    """Deal short rows with a ``size_bytes`` into tasks of about ``task_bytes``, largest first.
+
+    The number of tasks grows with the bytes, so a lost one always costs little. None has twice
+    ``task_bytes``, unless it has a single file. A small job is still cut into about ``per_core``
+    tasks for every core. A file of unknown size counts as empty.
+    """
+    files = materialize(files, "files")
+    lanes = files.count() // LANE_FILES + 1
+    lane = F.pmod(F.xxhash64(key), F.lit(lanes))
+    size = F.zeroifnull("size_bytes") if "size_bytes" in files.columns else F.lit(0)
+    cost = F.least(size + FILE_COST_BYTES, F.lit(task_bytes))
+    per_lane = files.groupBy(lane).agg(F.sum(cost).alias("cost"))
+    longest = per_lane.agg(F.max("cost")).first()[0] or 1
+
+    fewest_tasks = files.sparkSession.sparkContext.defaultParallelism * per_core
+    budget = min(task_bytes, math.ceil(longest * lanes / fewest_tasks))
+    largest_first = Window.partitionBy(lane).orderBy(cost.desc(), key)
+    before = F.sum(cost).over(largest_first.rowsBetween(Window.unboundedPreceding, 0)) - cost
+    dealt = files.withColumn("_task", (F.floor(before / budget) * lanes + lane).cast("int"))
+    return dealt.repartitionById(lanes * math.ceil(longest / budget), "_task").drop("_task")
