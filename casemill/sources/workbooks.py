@@ -22,7 +22,7 @@ from casemill.sources.folders import find_files, read_files
 from casemill.storage import materialize
 from casemill.tasks import send_with_tasks, use_all_cores
 
-# Sheet rows per page, and about as many as leave a task's Python process at a time.
+# Sheet rows per page, and about as many as a task's Python process holds back at a time.
 PAGE_ROWS = 256
 BATCH_ROWS = 20_000
 
@@ -138,25 +138,25 @@ def read_workbooks(spark: SparkSession, location: str) -> Workbooks:
 
 
 def scan_workbooks(files: DataFrame) -> Workbooks:
-    """Unpack the first tab of each ``file_content`` once; an unreadable file gets an ``error``."""
+    """Unpack the first tab of each ``file_content`` once; an unreadable file gets an ``error``.
+
+    A long sheet leaves its task page by page. If it then turns out to be damaged, none of its rows
+    are kept.
+    """
     kept = files.drop("file_content").schema
     schema = StructType(kept.fields + StructType.fromDDL(_PAGE_FIELDS).fields)
     arrow_schema = to_arrow_schema(schema)
-    read_first_sheet = xlsx.read_first_sheet
+    read_pages = xlsx.read_pages
 
     def pages_of(file: dict) -> Iterator[dict]:
         try:
             if (content := file.pop("file_content")) is None:
                 raise OSError("the file has no content")
-            headers, rows = read_first_sheet(content)
+            yield from (file | page for page in read_pages(content, PAGE_ROWS, BATCH_ROWS))
         except MemoryError:
             raise
         except Exception as error:
             yield {**file, "error": f"{type(error).__name__}: {error}", "first_row": 2, "rows": []}
-            return
-        facts = {**file, "headers": headers, "data_rows": len(rows)}
-        for start in range(0, len(rows) or 1, PAGE_ROWS):
-            yield {**facts, "first_row": start + 2, "rows": rows[start : start + PAGE_ROWS]}
 
     def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pages, size = [], 0
@@ -172,7 +172,18 @@ def scan_workbooks(files: DataFrame) -> Workbooks:
     send_with_tasks(xlsx)
     pages = use_all_cores(files, "path").mapInArrow(unpack, schema)
     named = pages.withColumn("headers", F.transform("headers", _header_name))
-    return Workbooks(materialize(named, "workbooks"))
+    return Workbooks(_completed(materialize(named, "workbooks")))
+
+
+def _completed(pages: DataFrame) -> DataFrame:
+    """Give the pages that left before their sheet's end its facts, or drop them after an error."""
+    is_early = F.isnull("data_rows") & F.isnull("error")
+    if not pages.where(is_early).count():
+        return pages
+    late = ["headers", "data_rows"]
+    facts = Workbooks(pages).facts().where(F.col("data_rows") >= BATCH_ROWS).select("path", *late)
+    early = pages.where(is_early).drop(*late).join(facts.dropDuplicates(["path"]), "path")
+    return pages.where(~is_early).unionByName(early)
 
 
 def _unnamed(index: Column) -> Column:

@@ -5,9 +5,10 @@ from __future__ import annotations
 import io
 import posixpath
 import re
+from collections.abc import Iterator
 from datetime import datetime, timedelta
 from decimal import Decimal
-from xml.etree.ElementTree import Element, fromstring, iterparse
+from xml.etree.ElementTree import Element, TreeBuilder, XMLParser, fromstring
 from zipfile import ZipFile
 
 # The size limits of a worksheet.
@@ -23,29 +24,67 @@ NULL_TEXTS = frozenset(
 # The built-in number formats that show a date or a time.
 DATE_FORMAT_IDS = frozenset([*range(14, 23), *range(27, 37), *range(45, 48), *range(50, 59)])
 
+# Bytes of XML that are parsed at once.
+_XML_BYTES = 64 << 10
 
-def read_first_sheet(content: bytes) -> tuple[list, list[list]]:
-    """The headers and data rows of a workbook's first tab, as lists of text or ``None``.
 
-    The rows run from row 2 to the last one with a value. A blank row is an empty list.
+def read_pages(content: bytes, page_rows: int, held_rows: int) -> Iterator[dict]:
+    """The first tab, from row 2 to its last row with a value, as pages of consecutive ``rows``.
+
+    A row is a list of text or ``None``, which is empty for a blank row. Each page has its
+    ``first_row``. Once more than ``held_rows`` rows have gathered, pages are handed on while the
+    rest is still being parsed. Only those that come after the end, which always include the first,
+    also have the ``headers`` and the number of ``data_rows``.
+
+    Apart from the held rows, only the file itself and its shared strings stay in memory.
     """
+    held, last = {}, 1
+    second_page = next_page = 2 + page_rows
+
+    def page(first: int) -> dict:
+        numbers = range(first, min(first + page_rows, last + 1))
+        return {"first_row": first, "rows": [held.pop(row_no, []) for row_no in numbers]}
+
+    for row_no, cells in _filled_rows(content):
+        if row_no > MAX_ROWS:
+            raise ValueError(f"row {row_no} lies outside a worksheet")
+        if second_page <= row_no < next_page:
+            raise ValueError(f"row {row_no} comes long after the rows below it")
+        held[row_no], last = cells, max(last, row_no)
+        while len(held) > held_rows and next_page + page_rows <= last:
+            yield page(next_page)
+            next_page += page_rows
+    facts = {"headers": held.pop(1, []), "data_rows": last - 1}
+    for first in (2, *range(next_page, last + 1, page_rows)):
+        yield facts | page(first)
+
+
+def _filled_rows(content: bytes) -> Iterator[tuple[int, list[str | None]]]:
     with ZipFile(io.BytesIO(content)) as archive:
         book_part = _linked_parts(archive, "")["officeDocument"]
         book, parts = fromstring(archive.read(book_part)), _linked_parts(archive, book_part)
         tab = book.find("{*}sheets/{*}sheet")
         link = next(value for name, value in tab.items() if name.endswith("}id"))
-        reader = _CellReader(archive, book, parts)
-        rows, row_no = {}, 0
-        for _, element in iterparse(archive.open(parts[link])):
-            if element.tag == reader.row_tag:
-                row_no = int(element.get("r", row_no + 1))
-                if cells := reader.row(element, NULL_TEXTS if row_no > 1 else ("",)):
-                    rows[row_no] = cells
-                element.clear()
-    last = max(rows, default=1)
-    if last > MAX_ROWS:
-        raise ValueError(f"row {last} lies outside a worksheet")
-    return rows.get(1, []), [rows.get(row_no, []) for row_no in range(2, last + 1)]
+        reader, row_no = _CellReader(archive, book, parts), 0
+        for row in _children(archive, parts[link], f"*/{reader.ns}sheetData", f"{reader.ns}row"):
+            row_no = int(row.get("r", row_no + 1))
+            if cells := reader.row(row, NULL_TEXTS if row_no > 1 else ("",)):
+                yield row_no, cells
+
+
+def _children(archive: ZipFile, part: str, parent: str, tag: str) -> Iterator[Element]:
+    """The elements of a ``tag`` below the path ``parent``, each forgotten once it is handed on."""
+    builder = TreeBuilder()
+    # An extra element around the document shows the tree while it is still growing.
+    document, parser = builder.start("document", {}), XMLParser(target=builder)
+    with archive.open(part) as stream:
+        while chunk := stream.read(_XML_BYTES):
+            parser.feed(chunk)
+            if (holder := document.find(parent)) is not None:
+                yield from (child for child in holder[:-1] if child.tag == tag)
+                del holder[:-1]
+    parser.close()
+    yield from document.iterfind(f"{parent}/{tag}")
 
 
 def _linked_parts(archive: ZipFile, part: str) -> dict[str, str]:
@@ -81,13 +120,11 @@ class _CellReader:
     """Spells cells as text, given a workbook's shared strings, styles and date system."""
 
     def __init__(self, archive: ZipFile, book: Element, parts: dict[str, str]):
-        def part(kind: str) -> Element:
-            return fromstring(archive.read(parts[kind])) if kind in parts else Element(kind)
-
         self.ns = book.tag.removesuffix("workbook")
-        self.row_tag = f"{self.ns}row"
-        self.strings = [self._text(item) for item in part("sharedStrings").iter(f"{self.ns}si")]
-        self.date_styles = _date_styles(part("styles"))
+        shared, styles = parts.get("sharedStrings"), parts.get("styles")
+        items = _children(archive, shared, "*", f"{self.ns}si") if shared else ()
+        self.strings = [self._text(item) for item in items]
+        self.date_styles = _date_styles(fromstring(archive.read(styles))) if styles else set()
         settings = book.find("{*}workbookPr")
         self.from_1904 = settings is not None and settings.get("date1904") in ("1", "true")
 

@@ -1,17 +1,24 @@
 """Reading hand-assembled workbooks, and writing workbooks that read back unchanged."""
 
+import tracemalloc
+
 import pytest
 from pyspark.sql import functions as F
 
 from casemill.sinks.workbooks import write_named_workbooks, write_sharded_workbooks, write_workbooks
 from casemill.sources.workbooks import read_workbooks, scan_workbooks
-from casemill.sources.xlsx import read_first_sheet
+from casemill.sources.xlsx import read_pages
 from tests.helpers import assert_same_rows, files_below, frame, tuples
 from tests.xlsx_files import assemble, read_grid, text_row, workbook
 
 SHARED = "<si><r><t>a </t></r><r><t>b</t></r><rPh><t>sound</t></rPh></si><si><t>NA</t></si>"
 
 
+def read_first_sheet(content: bytes) -> tuple[list, list]:
+    (page,) = read_pages(content, page_rows=10, held_rows=10)
+    return page["headers"], page["rows"]
+
+
 @pytest.mark.parametrize(
     ("cell", "text"),
     [
@@ -101,3 +108,31 @@ def test_small_numbers_are_spelled_without_an_exponent():
     assert read_first_sheet(assemble(text_row("h") + "<row><c><v>1E-5</v></c></row>"))[1] == [
         ["0.00001"]
     ]
+
+
+def test_a_sheet_of_eight_times_the_rows_is_read_in_the_same_memory():
+    def peak_bytes(count: int) -> int:
+        content = assemble(text_row("some cell") * count)
+        tracemalloc.start()
+        rows = sum(len(page["rows"]) for page in read_pages(content, 64, 500))
+        _, peak = tracemalloc.get_traced_memory()
+        tracemalloc.stop()
+        assert rows == count - 1
+        return peak
+
+    assert peak_bytes(32_000) < 1.2 * peak_bytes(4_000)
+
+
+def test_pages_that_leave_early_get_their_headers_or_vanish_with_a_later_error(spark, monkeypatch):
+    """Two sheets are deliberately damaged near their ends."""
+    monkeypatch.setattr("casemill.sources.workbooks.PAGE_ROWS", 4)
+    monkeypatch.setattr("casemill.sources.workbooks.BATCH_ROWS", 10)
+    rows = text_row("h") + "".join(text_row(str(n) if n % 9 else None) for n in range(2, 3000))
+    endings = {"whole": "", "cut off": "<row><c>", "disordered": '<row r="9"><c><v>1</v></c></row>'}
+    files = [(path, assemble(rows + ending)) for path, ending in endings.items()]
+    scanned = scan_workbooks(frame(spark, "path string, file_content binary", files))
+    expected = [("whole", n, str(n) if n % 9 else None) for n in range(2, 3000)]
+    assert_same_rows(scanned.rows({"cell": ["h"]}), expected)
+    facts = scanned.facts().select("path", "data_rows", F.isnull("error"))
+    damaged = [(path, None, False) for path in ("cut off", "disordered")]
+    assert_same_rows(facts, [("whole", 2998, True), *damaged])
