@@ -6,7 +6,7 @@ import json
 from collections.abc import Mapping, Sequence
 from itertools import accumulate
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from casemill.storage import checkpoint
@@ -24,7 +24,7 @@ def preview(rows: DataFrame, order: str, limit: int, rank: str) -> DataFrame:
     return numbered.select((F.col("_index") + 1).alias(rank), "_row.*").drop(order)
 
 
-def number_rows(rows: DataFrame, order: Sequence[str], rank: str) -> DataFrame:
+def number_rows(rows: DataFrame, order: Sequence[Column | str], rank: str) -> DataFrame:
     """Sort by ``order`` and number all rows from 1 without gaps, in a first column ``rank``.
 
     Every range partition numbers its own rows, and only their counts are gathered, to turn them

@@ -4,7 +4,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from casemill.plans import lab_metrics, linkage, patient_groups, segregation, suggestions, variants
+from casemill.plans import (
+    enrichment,
+    lab_metrics,
+    linkage,
+    patient_groups,
+    segregation,
+    suggestions,
+    variants,
+)
 from casemill.plans.long_table import LongTable
 from casemill.queries.inputs import Inputs
 from casemill.register import REPORT_DATE
@@ -40,6 +48,13 @@ def outdated_variant_reports(spark: SparkSession, folder: str) -> DataFrame:
     return variants.outdated_reports(_variant_rows(spark, folder, REPORT_DATE))
 
 
+def gene_panel_enrichment(spark: SparkSession, folder: str) -> DataFrame:
+    """Which genes have diagnostic variants unusually often in the patients of a sub-panel."""
+    inputs = Inputs(spark, folder)
+    names = inputs.curated("subpanel_names")
+    return enrichment.gene_panel_enrichment(inputs.sheets, inputs.class_rules, names)
+
+
 def diagnostic_yield(spark: SparkSession, folder: str) -> DataFrame:
     """The share of positive outcomes in the cohort by site and intake year, with subtotals."""
     inputs = Inputs(spark, folder)

@@ -140,3 +140,38 @@ VARIANT_SEGREGATION = f"""
     LEFT JOIN findings theirs ON theirs.test = 'Segregation' AND theirs.blutbuch_nummer = tested
         AND theirs.gen = own.gen AND theirs.cdna = own.cdna
     WHERE own.test = 'Exom/Nephro' GROUP BY ALL"""
+
+# The chance that just ``hits`` carriers have the panel: that of the first ones, in any order.
+_CHANCE_OF_HITS = """exp(list_sum(list_transform(range(gene_carriers), lambda n: ln(
+    if(n < hits, (panel_patients - n) * (gene_carriers - n) / (n + 1),
+        all_patients - panel_patients - n + hits) / (all_patients - n)))))"""
+
+GENE_PANEL_ENRICHMENT = f"""
+    WITH {LONG_TABLE_STEPS},
+    pieces AS (
+        SELECT exome.blutbuch_nummer, unnest(string_split(replacement, '; ')) AS panel
+        FROM exome JOIN case_rows USING (row_id) JOIN subpanel_names USING (sub_panel)),
+    referred AS (
+        SELECT DISTINCT * FROM pieces
+        WHERE panel <> '' AND blutbuch_nummer <> '' AND NOT contains(blutbuch_nummer, ';')),
+    carried AS (
+        SELECT DISTINCT blutbuch_nummer, gen
+        FROM all_patients SEMI JOIN referred USING (blutbuch_nummer)
+        WHERE gen IS NOT NULL AND klassifizierung IN ('Pathogenic', 'Likely pathogenic')),
+    counted AS (
+        SELECT p.panel AS sub_panel, g.gen,
+            (SELECT count(DISTINCT blutbuch_nummer) FROM referred) AS all_patients,
+            panel_patients, gene_carriers,
+            (SELECT count(*) FROM referred JOIN carried USING (blutbuch_nummer)
+                WHERE referred.panel = p.panel AND carried.gen = g.gen) AS panel_carriers
+        FROM (SELECT panel, count(*) AS panel_patients FROM referred GROUP BY panel) p,
+            (SELECT gen, count(*) AS gene_carriers FROM carried GROUP BY gen) g),
+    tested AS (
+        SELECT *, least(1, list_sum(list_transform(
+            generate_series(panel_carriers, least(panel_patients, gene_carriers)),
+            lambda hits: {_CHANCE_OF_HITS}))) AS p_value
+        FROM counted),
+    scaled AS (
+        SELECT *, p_value * count(*) OVER () / count(*) OVER (ORDER BY p_value) AS q_value
+        FROM tested)
+    SELECT * REPLACE (min(q_value) OVER (ORDER BY p_value DESC) AS q_value) FROM scaled"""
