@@ -119,6 +119,22 @@ def fill_sections(
     return filled.withColumns(nearest).select(*columns)
 
 
+def with_run_starts(
+    rows: DataFrame, columns: Sequence[str], order: SheetOrder, name: str
+) -> DataFrame:
+    """Add as ``name`` where each row's run starts: its sheet's stretch of equal ``columns``."""
+    order = order.fitted(rows)
+    block, values = _block_keys(order), ["_values"]
+    blocked = _with_block(rows, order).withColumn("_values", F.struct(*columns))
+    previous = F.lag("_values").over(Window.partitionBy(*block).orderBy(order.position))
+    if order.block_bits:
+        summaries = _last_values(blocked.where(_is_cut(order)), block, values, order.position)
+        blocked = _join_above(blocked, _carry(summaries, values, order), values, order, _BLOCK)
+        previous = F.coalesce(previous, _above("_values"))
+    start = F.when(~previous.eqNullSafe(F.col("_values")), F.col(order.position))
+    return _fill(blocked.withColumn(name, start), [name], order).select(*rows.columns, name)
+
+
 def _above(column: str) -> str:
     return f"_above_{column}"
 

@@ -9,6 +9,8 @@ from casemill.queries import (
     audits_sql,
     cohort,
     cohort_sql,
+    curation,
+    curation_sql,
     long_table,
     long_table_sql,
     reports,
@@ -79,6 +81,10 @@ STATEMENTS = {
     analyses.variant_segregation: analyses_sql.VARIANT_SEGREGATION,
     analyses.family_groups: analyses_sql.FAMILY_GROUPS,
     analyses.patient_identity_groups: analyses_sql.PATIENT_IDENTITY_GROUPS,
+    analyses.gene_panel_enrichment: analyses_sql.GENE_PANEL_ENRICHMENT,
+    curation.register_case_tables: curation_sql.REGISTER_CASE_TABLES,
+    curation.variant_notation_catalog: curation_sql.VARIANT_NOTATION_CATALOG,
+    curation.pseudonymous_study_release: curation_sql.PSEUDONYMOUS_STUDY_RELEASE,
     streams.stream_long_table: streams_sql.STREAM_LONG_TABLE,
     streams.stream_report_transfer: streams_sql.STREAM_REPORT_TRANSFER,
     streams.stream_transfer_manifest: streams_sql.STREAM_TRANSFER_MANIFEST,
@@ -136,6 +142,8 @@ def test_sheet_that_is_cut_into_blocks(spark, long_sheet_folder, job):
         audits.fill_leak_audit,
         analyses.diagnostic_yield,
         analyses.family_groups,
+        analyses.gene_panel_enrichment,
+        curation.register_case_tables,
         streams.stream_copy_status,
     ],
 )
