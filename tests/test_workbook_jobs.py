@@ -7,6 +7,7 @@ from pathlib import Path
 
 import pytest
 
+from casemill.operators.recode import ClassRules, fallback_table, synonym_table
 from casemill.plans.site_variants import merge_variants
 from casemill.plans.workbook_jobs import CaseWorkbookStore
 from casemill.plans.workbook_runs import WorkbookRuns
@@ -206,6 +207,60 @@ def test_the_run_report_has_the_audits_of_each_workbook_alone(spark, sample_fold
         assert_same_rows([row for row in report if row.path == path], expected)
 
 
+def test_the_run_report_of_one_workbook_worked_out_by_hand(spark, tmp_path):
+    columns = [PATIENT, TEST_TYPE, "gen", CLASS, "bemerkung"]
+    content = workbook(
+        columns,
+        ["A", "Exom/Nephro", "G1; G2", "Klasse V"],
+        [None, None, "G1; G2", "Pathogenic", "note"],
+        [None, None, "G1", "Pathogenic"],
+        ["X", "Panel", "G9"],
+        ["B", "Exom/Nephro"],
+        ["B"],
+        ["C", None, "G3"],
+    )
+    stages = "input exome variant_or_placeholder recoded_distinct allowed expanded final".split()
+    counts = zip([7, 6, 5, 4, 3, 4, 3], [None, -1, -1, -1, -1, 1, -1], [4, 3, 3, 3, 2, 2, 2])
+    fills = {TEST_TYPE: (7, 4, 0, 4, 7), PATIENT: (6, 2, 0, 2, 6), "bemerkung": (6, 5, 3, 2, 3)}
+    profiles = {
+        "before_recode": [(5, 3), (5, 1), (4, 3), (3, 2), (3, 1)],
+        "after_recode": [(4, 3), (4, 1), (3, 3), (2, 1), (2, 1)],
+    }
+    sections = {
+        "long_table_stage_counts row_count row_change patients": {
+            (stage, ""): figures for stage, figures in zip(stages, counts)
+        },
+        "fill_audit rows_seen nulls_before nulls_after cells_filled rows_populated": {
+            ("", column): figures for column, figures in fills.items()
+        },
+        "patient_field_coverage patients patients_with_value percent_covered": {
+            ("", "bemerkung"): (3, 1, 100 / 3)
+        },
+        "long_table_column_profile non_null_values distinct_values": {
+            (stage, column): figures
+            for stage, profile in profiles.items()
+            for column, figures in zip(columns, profile)
+        },
+        "patient_multiplicity patients mean_rows max_rows patients_with_several": {
+            ("before_recode", ""): (3, 5 / 3, 3, 1),
+            ("after_recode", ""): (3, 4 / 3, 2, 1),
+        },
+    }
+    expected = [
+        ("book", names.split()[0], *labels, measure, figure)
+        for names, rows in sections.items()
+        for labels, figures in rows.items()
+        for measure, figure in zip(names.split()[1:], figures, strict=True)
+    ]
+
+    synonyms = synonym_table(spark, [(["Klasse V"], "Pathogenic")])
+    rules = ClassRules(synonyms, fallback_table(spark, []))
+    cases = scan_workbooks(frame(spark, FILES, [("book", content)]))
+    runs = WorkbookRuns.of(cases, {column: [column] for column in columns}, rules)
+    allowed = frame(spark, f"{PATIENT} string", ["A", "B"])
+    assert_same_rows(runs.write_report(allowed, Snapshot(str(tmp_path), "report", "csv")), expected)
+
+
 def test_merged_records_count_all_their_sources(spark, sample_folder, single_runs):
     register = run_sql(long_table_sql.LONG_TABLE_ALL_PATIENTS, sample_folder)[1]
     rows = long_tables(single_runs, long_table_sql.LONG_TABLE_ALL_PATIENTS)
