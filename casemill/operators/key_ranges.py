@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 # More keys than this are not collected, and no filter is made for them.
 MAX_KEYS = 100_000
 
-# A filter has at most this many ranges; further keys share those of their nearest neighbours.
+# A filter of more ranges than this would take too long to plan.
 MAX_RANGES = 256
 
 # How many leading bytes of two texts tell how far apart they are.
@@ -30,7 +30,8 @@ class Cover(NamedTuple):
 def covering(keys: DataFrame, ranges: int = MAX_RANGES) -> Cover:
     """A filter on the one integer or text column of ``keys``, in which null is a key too.
 
-    Repeats count towards ``MAX_KEYS``, so a table that has many should be made distinct first.
+    It is exact for up to ``MAX_RANGES`` keys. More share ``ranges`` ranges, with the widest gaps
+    between them. Repeats count towards ``MAX_KEYS``, so many should be removed first.
     """
     (column,) = keys.columns
     listed = keys.limit(MAX_KEYS + 1).toArrow()[column]
@@ -38,13 +39,15 @@ def covering(keys: DataFrame, ranges: int = MAX_RANGES) -> Cover:
         return Cover(F.lit(True), is_exact=False)
     values = sorted(listed.drop_null().unique().to_pylist())
     places = [_place(value) for value in values]
-    cuts = nlargest(ranges - 1, range(1, len(values)), key=lambda at: places[at] - places[at - 1])
+    is_exact = len(values) <= MAX_RANGES
+    gaps = min(len(values) if is_exact else ranges, MAX_RANGES) - 1
+    cuts = nlargest(gaps, range(1, len(values)), key=lambda at: places[at] - places[at - 1])
     bounds = pairwise([0, *sorted(cuts), len(values)])
     ends = [(_literal(values[a]), _literal(values[b - 1])) for a, b in bounds if a < b]
     condition = F.expr(_within(f"`{column}`", ends)) if ends else F.lit(False)
     if listed.null_count:
         condition |= F.isnull(column)
-    return Cover(condition, is_exact=len(values) <= ranges)
+    return Cover(condition, is_exact)
 
 
 def _place(value: int | str) -> int:

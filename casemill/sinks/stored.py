@@ -32,6 +32,9 @@ _MERGE_SHARE = 0.25
 # Parquet skips row groups and pages by their least and greatest values, so these are kept small.
 _SKIPPABLE = {"parquet.block.size": 16 << 20, "parquet.page.row.count.limit": 256}
 
+# Planning one more range of a filter takes about as long as reading this many bytes.
+_BYTES_PER_RANGE = 64 << 10
+
 _DELTA_FIELDS = ", _version bigint, _deleted boolean"
 
 
@@ -72,8 +75,8 @@ class StoredTable:
 
     def look_up(self, wanted: DataFrame, version: int | None = None) -> DataFrame:
         """The rows with a ``wanted`` value of ``sorted_by``; these should seldom repeat."""
-        wanted = wanted.select(self.sorted_by)
-        (whole, deltas), cover = self._chain(version), covering(wanted)
+        (whole, deltas), wanted = self._chain(version), wanted.select(self.sorted_by)
+        cover = covering(wanted, self._size(whole) // _BYTES_PER_RANGE + 1)
         rows = self._read(whole + deltas, _DELTA_FIELDS).where(cover.condition)
         rows = rows if cover.is_exact else matching(rows, wanted)
         return _present(self._latest(rows) if deltas else rows)
@@ -130,8 +133,7 @@ class StoredTable:
         whole, deltas = self._chain(version)
         if len(deltas) < self.max_deltas:
             return
-        size, *sizes = (Location(self.spark, folder).size() for folder in whole + deltas)
-        if sum(sizes) >= _MERGE_SHARE * size:
+        if self._size(deltas) >= _MERGE_SHARE * self._size(whole):
             self._write("merged", version, self.read())
         else:
             self._write("folded", version, self._latest(self._read(deltas, _DELTA_FIELDS)))
@@ -144,6 +146,9 @@ class StoredTable:
     def _conformed(self, rows: DataFrame) -> DataFrame:
         return rows.to(empty_table(self.spark, self.schema).schema)
 
+    def _size(self, folders: Sequence[str]) -> int:
+        return sum(Location(self.spark, folder).size() for folder in folders)
+
     def _folder(self, kind: str, version: int) -> str:
         return posixpath.join(self.path, f"{kind}-{version:010d}")
 
