@@ -33,7 +33,6 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
 from casemill.llm.batches import histories, map_texts, stretches, sum_over_tasks, terminated_bytes
 
