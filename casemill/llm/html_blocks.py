@@ -57,7 +57,7 @@ CONTENT_WORDS = frozenset("article content entry main post story".split())
 PART_WORDS = CONTENT_WORDS | frozenset(
     "area articles bar block body bottom box buttons container form global icons inner item items "
     "left links list page panel posts primary reader right section site slot stories text thread "
-    "top unit user wrap wrapper".split()
+    "title top unit user wrap wrapper".split()
 )
 
 _HINTS = {word: hint for hint, words in HINT_WORDS.items() for word in words}

@@ -20,15 +20,15 @@ _PROSE = (("p", 1, 6), ("p", 5, 30), ("p", 15, 80), ("p", 40, 200), ("div", 20,
 _PARTS = {
     "masthead": ("header", "header", "site-header", "masthead", "banner"),
     "menu": ("nav", "menu", "main-nav", "navbar", "mega-menu", "breadcrumbs"),
-    "notice": ("dialog", "notice", "cookie-banner", "gdpr-consent", "alert", "popup"),
-    "ad": ("aside", "ad", "ad-slot", "sponsored-content", "ad-leaderboard", "promo", "sponsor"),
+    "notice": ("dialog", "notice", "cookie-banner", "gdpr-consent", "cookie-law-bar", "popup"),
+    "ad": ("aside", "ad", "ad-slot", "sponsored-content", "ad-rect-wide", "promo", "sponsor"),
     "related": ("aside", "related", "related-posts", "related-reading", "share-this", "social"),
     "sidebar": ("aside", "sidebar", "widget-area", "sidebar-secondary", "widget"),
     "newsletter": ("form", "newsletter", "subscribe-box", "newsletter-signup"),
     "footer": ("footer", "footer", "site-footer", "copyright", "footer-legal"),
 }
 _CONTENT = (*["article"] * 5, "main", *[f'div class="{name}"' for name in ("content", "post")])
-_COMMENTS = ("comments", "comments", "comment-list", "comments-area", "latest-comments", "replies")
+_COMMENTS = ("comments", "comment-list", "latest-comments", "live-comments-area", "replies")
 
 # Misleading markup around the article, on its own element, and on its sections.
 _WRAPPERS = (
@@ -40,11 +40,14 @@ _STATES = ("has-comments", "comments-closed", "category-social", "tag-cookies",
 _TOPICS = (
     *["social-life", "related-species", "informed-consent", "market-share", "modal-verbs"],
     *["copyright-law", "the-cookie-dough", "navigation-at-sea", "notice-of-appeal", "tasting-menu"],
-    *["ad-hoc-networks", "comments-on-the-proof"],
+    *["ad-hoc-networks", "comments-on-the-proof", "cookies", "copyright", "consent", "sharing"],
 )
 
+# What a page builder puts around every paragraph.
+_BUILDING_BLOCK = 'div class="builder-widget-box"'
 
-def example_pages(spark: SparkSession, pages: int = 3000, seed: int = 0) -> DataFrame:
+
+def example_pages(spark: SparkSession, pages: int = 5000, seed: int = 0) -> DataFrame:
     """Rows of ``html`` and the ``main_text`` that should be extracted from it."""
     random = Random(seed)
     rows = [_Page(random, marked=(1.0, 1.0, 0.7, 0.0)[n % 4]).row() for n in range(pages)]
@@ -61,9 +64,10 @@ class _Page:
         self._main: list[str] = []
 
     def row(self) -> dict[str, str]:
-        site = self._random.choice(("div", "div", "h1"))
+        name = self._link(1, 3) if self._chance(0.6) else self._text(1, 4)
+        site = _in(self._random.choice(("div", "h1")), name) + _in("p", self._text(0, 4))
         parts = [
-            self._part("masthead", 0.6, _in(site, f"{self._link(0, 3)} {self._text(1, 5)}")),
+            self._part("masthead", 0.6, site),
             self._part("menu", 0.8, self._links(1, 2)),
             self._part("notice", 0.4, f"{self._text(6, 25)} {self._link(1, 3)}"),
             self._part("ad", 0.5, self._text(2, 12)),
@@ -81,30 +85,37 @@ class _Page:
 
     def _content(self) -> str:
         tag = self._random.choice(_CONTENT) if self._chance(0.9 * self._marked) else "div"
-        blocks = []
-        if self._chance(0.7):
+        blocks, above, is_built = [], "", self._chance(0.06)
+        if self._chance(0.06):
+            above = self._kept("h1", 1, 16)
+        elif self._chance(0.7):
             title = self._kept("h1" if self._chance(0.85) else "h2", 1, 16)
             blocks.append(_in("header", title) if tag != "div" and self._chance(0.3) else title)
         for _ in range(self._random.choice((1, 1, 2, 3, 5, 8))):
-            blocks += [self._kept(*self._random.choice(_PROSE)), self._insert()]
+            prose = self._kept(*self._random.choice(_PROSE))
+            blocks.append(_in(_BUILDING_BLOCK, prose) if is_built else prose + self._insert())
         blocks.append(self._links(1, 4) if self._chance(0.2) else "")
-        blocks += [self._part("related", 0.4, self._links(1, 8)), self._comments(0.1)]
+        related = self._title(0, 2) + self._links(1, 8)
+        blocks += [self._part("related", 0.4, related), self._comments(0.1)]
         if " " not in tag and self._chance(0.15):
             tag += f' class="post {self._random.choice(_STATES)}"'
-        return _in(tag, *blocks)
+        return above + _in(tag, *blocks)
 
     def _insert(self) -> str:
         """What may follow a paragraph: more of the article, or furniture in the middle of it."""
         kind = self._random.random()
-        if kind < 0.1:
+        if kind < 0.05:
             return self._section("div")
+        if kind < 0.1:
+            heading = self._kept(f'h2 id="{self._random.choice(_TOPICS)}"', 1, 4)
+            return heading + self._kept("p", 10, 120)
         if kind < 0.22:
             tag = self._random.choice(("section", "section", "div"))
             return self._section(f'{tag} id="{self._random.choice(_TOPICS)}"')
         if kind < 0.28:
             return _in("ul", *[self._kept("li", 1, 20) for _ in range(3)])
         if kind < 0.38:
-            part = self._random.choice(("ad", "ad", "ad", "newsletter", "footer"))
+            part = self._random.choice(("ad", "ad", "notice", "newsletter", "footer"))
             text = _in(self._random.choice(("p", "div")), self._text(2, 70))
             return self._marked_part(part, text)
         return _in("div", self._link(1, 8)) if kind < 0.41 else ""
@@ -124,10 +135,13 @@ class _Page:
         count = self._random.choice((1, 2, 4, 10))
         said = [_in(tag, _in("p", self._text(3, 120))) for _ in range(count)]
         name = self._random.choice(_COMMENTS)
-        return _in(f'section id="{name}"', _in("h2", self._text(0, 2)), *said)
+        return _in(f'section id="{name}"', self._title(0, 2), *said)
 
     def _sidebar(self, frequency: float) -> str:
-        return self._part("sidebar", frequency, _in("h3", self._text(1, 3)) + self._links(2, 8))
+        return self._part("sidebar", frequency, self._title(1, 3) + self._links(2, 8))
+
+    def _title(self, fewest: int, most: int) -> str:
+        return _in(self._random.choice(("h1", "h2", "h3", "h3")), self._text(fewest, most))
 
     def _part(self, part: str, frequency: float, content: str) -> str:
         """Some furniture. Where it is marked, it may also have prose, or nothing but prose."""
@@ -154,8 +168,9 @@ class _Page:
         return _in(tag, f"{plain} ", _in('a href="/"', linked))
 
     def _links(self, fewest: int, most: int) -> str:
-        count = self._random.randint(2, 5)
-        return _in("ul", *[_in("li", self._link(fewest, most)) for _ in range(count)])
+        outer, inner = self._random.choice((("ul", "li"), ("ul", "li"), ("div", "p")))
+        count = self._random.randint(2, 4)
+        return _in(outer, *[_in(inner, self._link(fewest, most)) for _ in range(count)])
 
     def _link(self, fewest: int, most: int) -> str:
         return _in('a href="/"', self._text(fewest, most))

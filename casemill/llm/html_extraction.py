@@ -39,9 +39,9 @@ class MainTextExtractor:
         cls,
         labelled: DataFrame,
         max_blocks: int = 100_000,
-        max_depth: int = 14,
-        min_leaf: int = 8,
-        leaf_cost: float = 5,
+        max_depth: int = 18,
+        min_leaf: int = 4,
+        leaf_cost: float = 2,
     ) -> MainTextExtractor:
         """Learn from pages with their ``html`` and the ``main_text`` expected of it.
 

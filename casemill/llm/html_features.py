@@ -5,15 +5,17 @@ and link density of the block and of both its neighbours. The others describe th
 with enough context for the tree to learn when a hint can be trusted. A "sidebar" that holds the
 headline and nearly all the prose is a wrapper; one beside them is a sidebar.
 
-Prose is the words outside links. The headline is the ``h1`` with the most prose before the next.
+Prose is the words outside links. The headline is the ``h1`` with the most prose before the next,
+which counts for little if the ``h1`` is merely the title of a box, such as the comments.
 """
 
 from __future__ import annotations
 
+from collections import Counter
 from dataclasses import dataclass
 from itertools import accumulate, pairwise
 
-from casemill.llm.html_blocks import ARTICLE, UNMARKED, Page
+from casemill.llm.html_blocks import ARTICLE, FORM, HIDDEN, UNMARKED, Page
 
 FEATURES = (
     "words",
@@ -41,8 +43,14 @@ FEATURES = (
     "box_words_per_block",
     "prose_before_box",
     "box_declares_content",
+    "box_opens_with_heading",
+    # The share of the prose that lies directly in boxes with the same hint and purity.
+    "like_boxes_share",
 )
 
+# What the prose after the title of a box counts for.
+BOX_TITLE_WEIGHT = 0.02
+
 _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 
 
@@ -69,9 +77,7 @@ def block_features(page: Page) -> list[tuple[float, ...]]:
     blocks, boxes = page
     prose = [block.words * (1 - block.link_density) for block in blocks]
     before = list(accumulate(prose, initial=0.0))
-    tops = [*[at for at, block in enumerate(blocks) if block.tag == "h1"], len(blocks)]
-    stretches = pairwise(tops)
-    headline, _ = max(stretches, key=lambda s: before[s[1]] - before[s[0]], default=(None, None))
+    headline = _headline(page, before)
     contents = _contents(page, prose, headline)
 
     # A box is as suspect as its name is pure and the rest of the page has prose of its own.
@@ -81,9 +87,10 @@ def block_features(page: Page) -> list[tuple[float, ...]]:
     for number, (box, held) in enumerate(zip(boxes[1:], contents[1:]), 1):
         suspects.append(max(number, suspects[box.parent], key=suspicions.__getitem__))
         trust.append(min(trust[box.parent], 1.0 if held.has_headline else 1 - box.purity))
-    trusted = [0.0] * (ARTICLE + 1)
+    trusted, alike = [0.0] * (ARTICLE + 1), Counter()
     for block, own in zip(blocks, prose):
         trusted[block.mark] += own * trust[block.box]
+        alike[boxes[block.box].hint, boxes[block.box].purity] += own / (before[-1] + 1)
 
     headline_mark = UNMARKED if headline is None else blocks[headline].mark
     of_mark = [
@@ -96,7 +103,8 @@ def block_features(page: Page) -> list[tuple[float, ...]]:
         return (
             *(box.hint, box.purity, suspicions[number], shares[number], held.has_headline),
             *(1 - held.prose / held.words, held.words / held.blocks, before[held.first_block]),
-            mark > box.outer_mark,
+            *(mark > box.outer_mark, blocks[held.first_block].tag in _HEADINGS),
+            alike[box.hint, box.purity],
         )
 
     shallow = [(0, 0.0), *[(block.words, block.link_density) for block in blocks], (0, 0.0)]
@@ -112,6 +120,19 @@ def block_features(page: Page) -> list[tuple[float, ...]]:
     ]
 
 
+def _headline(page: Page, before: list[float]) -> int | None:
+    """An ``h1`` is a title if no content is declared between it and a box of pure furniture."""
+    title_marks = [HIDDEN]
+    for box in page.boxes[1:]:
+        is_furniture = box.purity == 1 and box.hint > FORM
+        title_marks.append(box.outer_mark if is_furniture else title_marks[box.parent])
+    tops, weights = [at for at, block in enumerate(page.blocks) if block.tag == "h1"], {}
+    for at, end in pairwise([*tops, len(page.blocks)]):
+        is_title = page.blocks[at].mark == title_marks[page.blocks[at].box]
+        weights[at] = (before[end] - before[at]) * (BOX_TITLE_WEIGHT if is_title else 1)
+    return max(weights, key=weights.get, default=None)
+
+
 def _contents(page: Page, prose: list[float], headline: int | None) -> list[_Contents]:
     contents = [_Contents(len(page.blocks)) for _ in page.boxes]
     for at, block in enumerate(page.blocks):

@@ -8,10 +8,10 @@ import numpy as np
 import pytest
 
 from casemill.llm.decision_tree import Split, classify, grow
-from casemill.llm.html_blocks import parse_page
+from casemill.llm.html_blocks import FORM, parse_page
 from casemill.llm.html_examples import example_pages
 from casemill.llm.html_extraction import MainTextExtractor
-from casemill.llm.html_features import block_features
+from casemill.llm.html_features import BOX_TITLE_WEIGHT, block_features
 from tests.helpers import frame, tuples
 from tests.llm.corpus import per_text
 from tests.llm.web_pages import TEMPLATES, html_and_article
@@ -164,18 +164,23 @@ def features_from_a_document_tree(html: str) -> list[tuple]:
     def prose(some) -> float:
         return sum(shallow[block][0] * (1 - shallow[block][1]) for block in some)
 
-    tops = [at for at, block in enumerate(blocks) if block.tag == "h1"]
-    below = {a: prose(blocks[a:b]) for a, b in pairwise([*tops, None])}
-    headline = blocks[max(below, key=below.get)] if tops else None
     boxes = {element: alone(element).boxes[-1] for element in root.iter()}
     boxes = {element: box for element, box in boxes.items() if box.hint or element is root}
     held = {box: [block for block in blocks if box in chain(block)] for box in boxes}
     shares = {box: prose(held[box]) / (prose(blocks) + 1) for box in boxes}
     suspicion = {box: boxes[box].purity * (1 - shares[box]) for box in boxes}
     around = {block: [element for element in chain(block) if element in boxes] for block in blocks}
+    marks = {block: mark(chain(block)) for block in blocks}
+
+    def weight(top) -> float:
+        pure = [box for box in around[top] if boxes[box].purity == 1 and boxes[box].hint > FORM]
+        return BOX_TITLE_WEIGHT if any(mark(chain(box)[1:]) == marks[top] for box in pure) else 1
+
+    tops = [at for at, block in enumerate(blocks) if block.tag == "h1"]
+    below = {a: prose(blocks[a:b]) * weight(blocks[a]) for a, b in pairwise([*tops, None])}
+    headline = blocks[max(below, key=below.get)] if tops else None
     trust = {box: 1 if headline in held[box] else 1 - boxes[box].purity for box in boxes}
     trusted = {block: prose([block]) * min(map(trust.get, around[block])) for block in blocks}
-    marks = {block: mark(chain(block)) for block in blocks}
 
     features = []
     for at, block in enumerate(blocks):
@@ -188,6 +193,8 @@ def features_from_a_document_tree(html: str) -> list[tuple]:
         row += [boxes[box].hint, boxes[box].purity, suspicion[box], shares[box]]
         row += [headline in held[box], 1 - prose(held[box]) / words, words / len(held[box])]
         row += [prose(blocks[: blocks.index(held[box][0])]), own > mark(chain(box)[1:])]
+        alike = [other for other in blocks if boxes[around[other][0]] == boxes[box]]
+        row += [held[box][0].tag[1:].isdigit(), prose(alike) / (prose(blocks) + 1)]
         features.append(pytest.approx(tuple(map(float, row))))
     return features
 

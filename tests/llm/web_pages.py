@@ -57,6 +57,12 @@ TEMPLATES = {
     "manual without a headline": f"""<div class="docs sidebar-visible"><nav><ul>{MENU}</ul></nav>
         <div role="main"><h2>«Sandbags»</h2><p>«{RIVER}»</p><pre>«fill(bag, sand)»</pre>
         <p>«{COUNCIL}»</p></div><div role="contentinfo">Built last night.</div></div>""",
+    "boxes with top-level titles": f"""<aside><h1>About</h1><p>{RIVER}</p><p>{FARMERS}</p></aside>
+        <article><h1>«Brief»</h1><p>«{COUNCIL}»</p></article>
+        <section id="comments"><h1>Comments</h1>{f"<article><p>{RIVER}</p></article>" * 6}""",
+    "encyclopedia": f"""<div id="content">{STORY}<h2 id="Navigation">«Navigation»</h2>
+        <p>«{COUNCIL}»</p><section id="advertising"><h2>«Advertising»</h2><p>«{RIVER}»</p></section>
+        </div><div id="wiki-navigation"><ul>{MENU}</ul></div>""",
     "table layout": f"""<table><tr><td><ul>{MENU}</ul></td><td>{STORY}</td></tr>
         <tr><td><a href="/top">Back to top</a></td></tr></table>""",
     "only furniture": f"""<nav><ul>{MENU}</ul></nav><div class="ad">Buy our ovens today</div>
