@@ -23,15 +23,12 @@ STRIDE = 16
 # A word's term is this many bits of its hash. Term 0 pads the last passage of a text.
 TERM_BITS = 20
 
-# A word is never taken to be more surprising than this per byte, whatever the corpus says.
-_BITS_PER_BYTE = 3
+# A word's surprise per byte before the corpus is seen, and how many passages that guess is worth.
+_BITS_PER_BYTE, _PRIOR_PASSAGES = 3, 4096
 
 # So many of a word's passages may be the very copies that are searched for, and don't count.
 _OWN_PASSAGES = 64
 
-# Passages without any word, which are added so that a small corpus makes no word look common.
-_IDLE_PASSAGES = 4096
-
 _BASE = 0x9E3779B97F4A7C15
 _IN_WORD = np.array([byte >= 128 or chr(byte).isalnum() for byte in range(256)])
 
@@ -102,9 +99,9 @@ class Frequencies(NamedTuple):
         """
         content, in_word, starts, word_counts = _split(texts)
         elsewhere = np.maximum(self.holding[_terms(_hashes(content, starts))] - _OWN_PASSAGES, 0)
-        counted = elsewhere / (2 * STRIDE * (self.passages + _IDLE_PASSAGES))
-        by_length = -_BITS_PER_BYTE * np.add.reduceat(in_word, starts, dtype=float)
-        bits = -np.log2(counted + np.exp2(np.maximum(by_length, -64)))
+        guessed_bits = np.minimum(_BITS_PER_BYTE * np.add.reduceat(in_word, starts, dtype=int), 64)
+        seen = elsewhere / (2 * STRIDE) + _PRIOR_PASSAGES * np.exp2(-guessed_bits)
+        bits = np.log2((self.passages + _PRIOR_PASSAGES) / seen)
         return np.bincount(np.repeat(np.arange(len(texts)), word_counts), bits, len(texts))
 
 
