@@ -2,8 +2,8 @@
 
 No merge can join two characters that stand side by side in no piece. An Arrow batch is therefore
 cut between all such characters, only its distinct segments go through the agenda of
-``pair_agenda``, and their ids are gathered back into place. A task remembers recent segments, so a
-common word is merged once. A character outside the vocabulary becomes the ids of its bytes.
+``pair_agenda``, and their ids are gathered back into place. A character outside the vocabulary
+becomes the ids of its bytes.
 
 Every batch is also run through the sentencepiece library, and a difference fails the job: a model
 that is trained on other ids than it is served with goes wrong without a sign.
@@ -17,9 +17,10 @@ repeated or not, gets its own result and nothing is shuffled.
 from __future__ import annotations
 
 import re
-from array import array
+import sys
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
+from functools import cached_property
 from itertools import pairwise
 
 import numpy as np
@@ -29,17 +30,15 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from casemill.errors import ConfigError
-from casemill.llm.batches import chunks
-from casemill.llm.pair_agenda import merge_pairs
+from casemill.llm.batches import BATCH_BYTES, chunks
+from casemill.llm.pair_agenda import NO_PIECE, PairTable, merge_pairs
 
 # What stands for a space inside a piece, and for an unknown piece in a decoded text.
 SPACE_MARK = "▁"
 UNKNOWN_MARK = " ⁇ "
 
-# A task remembers the ids of segments until these add up to this many characters.
-_REMEMBERED_CHARACTERS = 4 << 20
-
-_CHUNK_BYTES = 1 << 20
+# Segments of up to this many characters are merged together, and longer ones one by one.
+SHORT_SEGMENT = 24
 
 # Neither byte occurs in UTF-8. While a text is decoded, the first marks a control piece and the
 # second stands in for the byte piece of the first.
@@ -77,7 +76,7 @@ class SentencePieces:
             codec = None
             for texts in batches:
                 codec = codec or Codec(model, checked)
-                parts = [codec.encode(part, add_ends) for part in chunks(texts, _CHUNK_BYTES)]
+                parts = [codec.encode(part, add_ends) for part in chunks(texts, BATCH_BYTES)]
                 yield pa.concat_arrays(parts)
 
         return _once_per_row(encode_batches, "array<int>")(F.make_valid_utf8(text))
@@ -106,7 +105,7 @@ def packed_ids(ids: Column | str) -> Column:
 
 
 class Codec:
-    """The tables and the memory of segments with which one task works through its batches."""
+    """The tables with which one task works through its batches."""
 
     def __init__(self, model: bytes, checked: bool = True):
         self._library = library = SentencePieceProcessor(model_proto=model)
@@ -127,18 +126,13 @@ class Codec:
         self._ids = {piece: n for n, piece in enumerate(pieces) if n not in special}
         ranks = np.unique(np.negative(library.get_score(numbers)), return_inverse=True)[1].tolist()
         self._ranks = {piece: ranks[n] for piece, n in self._ids.items()}
-        self._letters, self._may_join = _neighbours(self._ids)
-        self._remembered: dict[str, bytes] = {}
-        self._remembered_characters = 0
 
     def encode(self, texts: pa.Array, add_ends: bool = True) -> pa.Array:
         """A list of ids for each of some non-null texts."""
         plain = texts.to_pylist()
         segments, first_segments = self._segments([_marked(text) for text in plain])
         distinct = segments.dictionary_encode()
-        listed = distinct.dictionary.to_numpy(zero_copy_only=False)
-        merged = [self._remembered.get(one) or self._merged(one) for one in listed]
-        starts, content = _buffers(pa.array(merged, pa.large_binary()).take(distinct.indices))
+        starts, content = _buffers(self._packed_ids(distinct.dictionary).take(distinct.indices))
         ids, bounds = content.view(np.int32), starts[first_segments] // 4
         if add_ends:
             ends = np.tile([self._library.bos_id(), self._library.eos_id()], len(plain))
@@ -161,29 +155,67 @@ class Codec:
     def _segments(self, texts: list[str]) -> tuple[pa.Array, np.ndarray]:
         """The stretches of all texts that merge on their own, and each text's first, and an end."""
         joined = "".join(texts)
-        letters = self._letters.take(np.frombuffer(joined.encode("utf-32-le"), np.uint32))
+        numbers, may_join = self._neighbours
+        letters = numbers.take(_code_points(joined))
         text_starts = np.cumsum([0, *map(len, texts)])
         is_cut = np.ones(len(letters) + 1, bool)
-        is_cut[1:-1] = ~self._may_join[letters[:-1], letters[1:]]
+        is_cut[1:-1] = ~may_join[letters[:-1], letters[1:]]
         is_cut[text_starts] = True
-        cuts, content = np.flatnonzero(is_cut), joined.encode() + b" "
-        offsets = np.flatnonzero(np.frombuffer(content, np.uint8) >> 6 != 0b10)[cuts]
+        cuts, content = np.flatnonzero(is_cut), joined.encode()
+        offsets = _character_starts(np.frombuffer(content, np.uint8))[cuts]
         buffers = pa.py_buffer(offsets), pa.py_buffer(content)
         segments = pa.LargeStringArray.from_buffers(len(cuts) - 1, *buffers)
         return segments, np.searchsorted(cuts, text_starts)
 
-    def _merged(self, segment: str) -> bytes:
-        """The packed ids of a new segment, which are then remembered."""
-        ids = array("i")
-        for symbol in merge_pairs(segment, self._ranks):
-            if symbol in self._ids:
-                ids.append(self._ids[symbol])
-            else:
-                ids.extend(self._byte_ids[byte] for byte in symbol.encode())
-        if self._remembered_characters > _REMEMBERED_CHARACTERS:
-            self._remembered, self._remembered_characters = {}, 0
-        self._remembered_characters += len(segment)
-        return self._remembered.setdefault(segment, ids.tobytes())
+    def _packed_ids(self, segments: pa.Array) -> pa.Array:
+        """The ids of each segment, as the bytes of 32-bit integers."""
+        offsets, content = _buffers(segments)
+        text, starts = content.tobytes().decode(), _character_starts(content)
+        characters = self._character_ids.take(_code_points(text))
+        # Each id is noted at a byte: a piece at its first, an unknown character at all of its own.
+        is_unknown = np.repeat(characters == NO_PIECE, np.diff(starts))
+        ids = np.full(len(content), NO_PIECE, np.int32)
+        ids[starts[:-1]] = self._merged(text, characters, starts.searchsorted(offsets))
+        ids[is_unknown] = np.take(self._byte_ids, content[is_unknown])
+        noted = np.flatnonzero(ids != NO_PIECE)
+        buffers = map(pa.py_buffer, [4 * noted.searchsorted(offsets), ids[noted]])
+        return pa.Array.from_buffers(pa.large_binary(), len(segments), [None, *buffers])
+
+    def _merged(self, text: str, characters: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+        """For each character, the id of the piece that starts there once its segment is merged."""
+        ids, lengths = np.full_like(characters, NO_PIECE), np.diff(bounds)
+        for length in np.unique(lengths[lengths <= SHORT_SEGMENT]):
+            places = bounds[:-1][lengths == length, None] + np.arange(length)
+            ids[places] = self._pairs.merge_rows(characters[places])
+        for segment in np.flatnonzero(lengths > SHORT_SEGMENT):
+            at, end = bounds[segment : segment + 2].tolist()
+            for symbol in merge_pairs(text[at:end], self._ranks):
+                ids[at] = self._ids.get(symbol, NO_PIECE)
+                at += len(symbol)
+        return ids
+
+    @cached_property
+    def _pairs(self) -> PairTable:
+        return PairTable.of(self._ids, self._ranks)
+
+    @cached_property
+    def _character_ids(self) -> np.ndarray:
+        single = {ord(piece): n for piece, n in self._ids.items() if len(piece) == 1}
+        ids = np.full(sys.maxunicode + 1, NO_PIECE, np.int32)
+        ids[list(single)] = list(single.values())
+        return ids
+
+    @cached_property
+    def _neighbours(self) -> tuple[np.ndarray, np.ndarray]:
+        """A number for each code point, and which two numbers stand side by side in some piece."""
+        pairs = {pair for piece in self._ids for pair in pairwise(piece)}
+        points = _code_points("".join(map("".join, pairs)))
+        alphabet, letters = np.unique(points, return_inverse=True)
+        numbers = np.full(sys.maxunicode + 1, len(alphabet), np.int32)
+        numbers[alphabet] = np.arange(len(alphabet))
+        may_join = np.zeros((len(alphabet) + 1,) * 2, bool)
+        may_join[letters[::2], letters[1::2]] = True
+        return numbers, may_join
 
     def _text(self, ids: np.ndarray) -> str:
         if self._is_control[ids].all():
@@ -207,16 +239,13 @@ def _marked(text: str) -> str:
     return text and SPACE_MARK + text.replace(" ", SPACE_MARK)
 
 
-def _neighbours(pieces: dict[str, int]) -> tuple[np.ndarray, np.ndarray]:
-    """A number for each code point, and which two numbers stand side by side in some piece."""
-    pairs = {pair for piece in pieces for pair in pairwise(piece)}
-    points = np.array([(ord(left), ord(right)) for left, right in pairs], int).reshape(-1, 2)
-    alphabet, numbers = np.unique(points, return_inverse=True)
-    letters = np.full(0x110000, len(alphabet), np.int32)
-    letters[alphabet] = np.arange(len(alphabet))
-    may_join = np.zeros((len(alphabet) + 1,) * 2, bool)
-    may_join[tuple(numbers.reshape(-1, 2).T)] = True
-    return letters, may_join
+def _code_points(text: str) -> np.ndarray:
+    return np.frombuffer(text.encode("utf-32-le"), np.uint32)
+
+
+def _character_starts(content: np.ndarray) -> np.ndarray:
+    """Where each character starts in some UTF-8, and where the last one ends."""
+    return np.flatnonzero(np.append(content >> 6 != 0b10, True))
 
 
 def _buffers(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:

@@ -5,6 +5,7 @@ import random
 import struct
 from itertools import pairwise
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
@@ -14,7 +15,7 @@ from sentencepiece import SentencePieceProcessor
 
 from casemill.errors import ConfigError, MissingInputError
 from casemill.llm import queries, sentence_pieces
-from casemill.llm.pair_agenda import merge_pairs
+from casemill.llm.pair_agenda import NO_PIECE, PairTable, merge_pairs
 from casemill.llm.sentence_pieces import Codec, SentencePieces
 from tests.helpers import assert_same_rows, read_records, tuples
 from tests.llm.corpus import ODD_TEXTS, documents, per_text, with_clashing_columns
@@ -56,8 +57,13 @@ def test_the_agenda_takes_the_best_pair_and_the_leftmost_of_equals():
     for _ in range(500):
         pieces = ["".join(chance.choices("abc", k=chance.randint(2, 5))) for _ in range(40)]
         ranks = {piece: chance.randrange(5) for piece in pieces}
-        text = "".join(chance.choices("abc", k=chance.randrange(30)))
-        assert merge_pairs(text, ranks) == merge_by_scanning(text, ranks)
+        rows = np.reshape(chance.choices(range(3), k=3 * chance.randint(1, 30)), (3, -1))
+        names = [*"abc", *ranks]
+        table = PairTable.of({piece: n for n, piece in enumerate(names)}, ranks)
+        for row, merged in zip(rows, table.merge_rows(rows)):
+            text = "".join(names[n] for n in row)
+            in_rows = [names[n] for n in merged if n != NO_PIECE]
+            assert merge_pairs(text, ranks) == in_rows == merge_by_scanning(text, ranks)
 
 
 @settings(deadline=None, max_examples=200)
@@ -83,15 +89,14 @@ def test_any_ids_are_decoded_as_by_the_library(codec, library):
     assert decoded == [*map(library.decode, lists), ""]
 
 
-def test_forgetting_segments_changes_no_id(model, library, monkeypatch):
-    monkeypatch.setattr(sentence_pieces, "_REMEMBERED_CHARACTERS", 20)
-    forgetful = Codec(model)
-    for text in AWKWARD:
-        assert forgetful.encode(pa.array([text]), False).to_pylist() == [library.encode(text)]
+@pytest.mark.parametrize("short", [0, 100])
+def test_either_form_of_the_agenda_gives_the_same_ids(codec, library, monkeypatch, short):
+    monkeypatch.setattr(sentence_pieces, "SHORT_SEGMENT", short)
+    assert codec.encode(pa.array(AWKWARD), add_ends=False).to_pylist() == library.encode(AWKWARD)
 
 
 def test_a_difference_from_the_library_is_an_error(model, monkeypatch):
-    monkeypatch.setattr(sentence_pieces, "merge_pairs", lambda text, ranks: list(text))
+    monkeypatch.setattr(PairTable, "merge_rows", lambda table, characters: characters)
     with pytest.raises(ValueError, match="encodes a batch differently"):
         Codec(model).encode(pa.array(["unmerged"]))
 
