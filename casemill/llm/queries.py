@@ -7,10 +7,12 @@ the mining of negatives returns one row per document, page or usable embedding.
 
 from __future__ import annotations
 
+import hashlib
 import os
 from collections.abc import Sequence
 from pathlib import Path
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,7 +28,7 @@ from casemill.llm.mixing import Mixture, cycling_weights
 from casemill.llm.pii import BASE_KINDS, pii_spans
 from casemill.llm.quality import QualityRules
 from casemill.llm.secret_scan import BASE_RULES, SecretScan
-from casemill.llm.sentence_pieces import SentencePieces, packed_ids
+from casemill.llm.sentence_pieces import SentencePieces
 from casemill.llm.simhash import NearDuplicates
 from casemill.llm.unigram import unigram_scores
 from casemill.llm.vector_codes import Codebooks
@@ -142,13 +144,9 @@ def training_triples(embeddings: DataFrame) -> DataFrame:
 def sentence_pieces(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
     """Each document's number of SentencePiece ids, with digests of them and of their decoding."""
     pieces = SentencePieces(tokenizer_file(PIECE_MODEL, tokenizers).read_bytes())
-    encoded = table(spark, folder, "documents").select("doc_id", pieces.encode("text").alias("ids"))
-    return encoded.select(
-        "doc_id",
-        F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2(packed_ids("ids"), 256).alias("ids_sha256"),
-        F.sha2(pieces.decode("ids"), 256).alias("decoded_sha256"),
-    )
+    fields = "n_tokens long, ids_sha256 string, decoded_sha256 string"
+    digests = pieces.round_trip("text", _digests, fields).alias("digests")
+    return table(spark, folder, "documents").select("doc_id", digests).select("doc_id", "digests.*")
 
 
 def vector_codes(spark: SparkSession, folder: str) -> DataFrame:
@@ -167,6 +165,17 @@ def vector_codes(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def _digests(ids: pa.Array, decoded: pa.Array) -> pa.Array:
+    """The ids' number, their digest as little-endian 32-bit integers, and that of the text."""
+    packed = [row.values.to_numpy().astype("<u4") for row in ids]
+    columns = {
+        "n_tokens": [len(row) for row in packed],
+        "ids_sha256": [hashlib.sha256(row).hexdigest() for row in packed],
+        "decoded_sha256": [hashlib.sha256(text.as_buffer()).hexdigest() for text in decoded],
+    }
+    return pa.record_batch(columns).to_struct_array()
+
+
 def _in_fold(fold: int, folds: int) -> Column:
     """Whether the CRC-32 of the id's digits falls in a fold; a null id falls in none."""
     return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(fold)

@@ -70,38 +70,44 @@ class SentencePieces:
 
     def encode(self, text: Column | str, add_ends: bool = True) -> Column:
         """The ids of a text, with ``add_ends`` between those of its begin and its end."""
-        model, checked = self.model, self.checked
 
-        def encode_batches(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            codec = None
-            for texts in batches:
-                codec = codec or Codec(model, checked)
-                parts = [codec.encode(part, add_ends) for part in chunks(texts, BATCH_BYTES)]
-                yield pa.concat_arrays(parts)
+        def encode(codec: Codec, texts: pa.Array) -> pa.Array:
+            parts = chunks(texts, BATCH_BYTES)
+            return pa.concat_arrays([codec.encode(part, add_ends) for part in parts])
 
-        return _once_per_row(encode_batches, "array<int>")(F.make_valid_utf8(text))
+        return self._per_batch(encode, "array<int>")(F.make_valid_utf8(text))
 
     def decode(self, ids: Column | str) -> Column:
         """The text of some ids. Bytes that form no character each become U+FFFD."""
-        model, checked = self.model, self.checked
+        return self._per_batch(Codec.decode, "string")(ids)
 
-        def decode_batches(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            codec = None
-            for lists in batches:
-                codec = codec or Codec(model, checked)
-                yield codec.decode(lists)
+    def round_trip(
+        self, text: Column | str, summarize: Callable[[pa.Array, pa.Array], pa.Array], returns: str
+    ) -> Column:
+        """What ``summarize`` makes of a batch's ids, with their ends, and of their decodings.
 
-        return _once_per_row(decode_batches, "string")(ids)
+        Neither travels back to the JVM, as both would if ``encode`` and ``decode`` were chained.
+        """
 
+        def round_trip(codec: Codec, texts: pa.Array) -> pa.Array:
+            encoded = map(codec.encode, chunks(texts, BATCH_BYTES))
+            return pa.concat_arrays([summarize(ids, codec.decode(ids)) for ids in encoded])
 
-def packed_ids(ids: Column | str) -> Column:
-    """The ids as little-endian unsigned 32-bit integers, as flat token files hold them."""
+        return self._per_batch(round_trip, returns)(F.make_valid_utf8(text))
 
-    def pack_batches(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for lists in batches:
-            yield pa.array([row.astype("<u4").tobytes() for row in _rows(lists)], pa.binary())
+    def _per_batch(
+        self, function: Callable[[Codec, pa.Array], pa.Array], returns: str
+    ) -> Callable[[Column | str], Column]:
+        model, checked = self.model, self.checked
+
+        def with_codec(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            codec = None
+            for batch in batches:
+                codec = codec or Codec(model, checked)
+                yield function(codec, batch)
 
-    return F.arrow_udf(pack_batches, "binary")(ids)
+        # This keeps the optimiser from copying the call into each use of its result.
+        return F.arrow_udf(with_codec, returns).asNondeterministic()
 
 
 class Codec:
@@ -230,11 +236,6 @@ class Codec:
             return _STRAY_BYTE.sub("�", "".join(runs))
 
 
-def _once_per_row(function: Callable, returns: str) -> Callable[..., Column]:
-    """An Arrow function that the optimiser may not copy into each use of its result."""
-    return F.arrow_udf(function, returns).asNondeterministic()
-
-
 def _marked(text: str) -> str:
     return text and SPACE_MARK + text.replace(" ", SPACE_MARK)
 

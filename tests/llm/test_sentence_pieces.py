@@ -114,7 +114,15 @@ def test_the_job_on_sample_odd_and_repeated_rows(spark, sample_folder, tmp_path,
     assert_same_rows(result, expected)
     result.explain()
     plan = capsys.readouterr().out
-    assert plan.count("encode_batches(") == 1 and "Exchange" not in plan
+    assert plan.count("with_codec(") == plan.count("EvalPython") == 1 and "Exchange" not in plan
+
+
+def test_the_columns_of_ids_and_of_texts_equal_those_of_the_library(spark, model, library):
+    pieces, texts = SentencePieces(model, checked=False), [*ODD_TEXTS, *AWKWARD]
+    ids = [library.encode(text or "", add_bos=True, add_eos=True) for text in texts]
+    assert per_text(spark, texts, pieces.encode) == ids
+    decoded = per_text(spark, texts, lambda text: pieces.decode(pieces.encode(text)))
+    assert decoded == library.decode(ids)
 
 
 def test_no_rows_and_invalid_text(spark, model, library):
