@@ -7,9 +7,12 @@ from heapq import nlargest
 from itertools import pairwise
 from typing import NamedTuple
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from casemill.operators.joins import matching
+
 # More keys than this are not collected, and no filter is made for them.
 MAX_KEYS = 100_000
 
@@ -21,23 +24,36 @@ _TELLING_BYTES = 64
 
 
 class Cover(NamedTuple):
-    """A ``condition`` that all wanted keys meet, and if it ``is_exact``, no others."""
+    """A ``condition`` that all wanted keys meet. If others do too, ``keys`` lists the wanted."""
 
     condition: Column
-    is_exact: bool
+    keys: DataFrame | None
+
+    @property
+    def is_exact(self) -> bool:
+        return self.keys is None
+
+    def select(self, rows: DataFrame) -> DataFrame:
+        """Exactly the rows with a wanted key."""
+        rows = rows.where(self.condition)
+        return rows if self.is_exact else matching(rows, self.keys)
 
 
 def covering(keys: DataFrame, ranges: int = MAX_RANGES) -> Cover:
     """A filter on the one integer or text column of ``keys``, in which null is a key too.
 
     It is exact for up to ``MAX_RANGES`` keys. More share ``ranges`` ranges, with the widest gaps
-    between them. Repeats count towards ``MAX_KEYS``, so many should be removed first.
+    between them. Keys may repeat; a shuffle removes the repeats only from over ``MAX_KEYS`` rows.
     """
     (column,) = keys.columns
     listed = keys.limit(MAX_KEYS + 1).toArrow()[column]
     if len(listed) > MAX_KEYS:
-        return Cover(F.lit(True), is_exact=False)
-    values = sorted(listed.drop_null().unique().to_pylist())
+        keys = keys.distinct()
+        listed = keys.limit(MAX_KEYS + 1).toArrow()[column]
+    if len(listed) > MAX_KEYS:
+        return Cover(F.lit(True), keys)
+    listed = listed.unique()
+    values = sorted(listed.drop_null().to_pylist())
     places = [_place(value) for value in values]
     is_exact = len(values) <= MAX_RANGES
     gaps = min(len(values) if is_exact else ranges, MAX_RANGES) - 1
@@ -47,7 +63,9 @@ def covering(keys: DataFrame, ranges: int = MAX_RANGES) -> Cover:
     condition = F.expr(_within(f"`{column}`", ends)) if ends else F.lit(False)
     if listed.null_count:
         condition |= F.isnull(column)
-    return Cover(condition, is_exact)
+    if is_exact:
+        return Cover(condition, None)
+    return Cover(condition, keys.sparkSession.createDataFrame(pa.table({column: listed})))
 
 
 def _place(value: int | str) -> int:

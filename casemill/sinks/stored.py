@@ -15,10 +15,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from casemill.operators.joins import differing_rows, matching, not_matching
+from casemill.operators.joins import differing_rows, not_matching
 from casemill.operators.key_ranges import covering
 from casemill.sources.tables import empty_table
-from casemill.storage import Location, publishing
+from casemill.storage import Location, publishing, read_measured
 
 # The version of a table that was never written.
 NO_VERSION = -1
@@ -74,11 +74,10 @@ class StoredTable:
         return unchanged.unionByName(_present(self._latest(changes)))
 
     def look_up(self, wanted: DataFrame, version: int | None = None) -> DataFrame:
-        """The rows with a ``wanted`` value of ``sorted_by``; these should seldom repeat."""
+        """The rows with a ``wanted`` value of ``sorted_by``; these may repeat."""
         (whole, deltas), wanted = self._chain(version), wanted.select(self.sorted_by)
         cover = covering(wanted, self._size(whole) // _BYTES_PER_RANGE + 1)
-        rows = self._read(whole + deltas, _DELTA_FIELDS).where(cover.condition)
-        rows = rows if cover.is_exact else matching(rows, wanted)
+        rows = cover.select(self._read(whole + deltas, _DELTA_FIELDS))
         return _present(self._latest(rows) if deltas else rows)
 
     def changes(self, since: int) -> DataFrame:
@@ -183,7 +182,7 @@ class StoredTable:
     def _read(self, folders: Sequence[str], more_fields: str = "") -> DataFrame:
         if not folders:
             return empty_table(self.spark, self.schema + more_fields)
-        return self.spark.read.schema(self.schema + more_fields).parquet(*folders)
+        return read_measured(self.spark, self.schema + more_fields, *folders)
 
     def _write(self, kind: str, version: int, rows: DataFrame) -> None:
         if self.sorted_by:

@@ -13,9 +13,13 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from casemill.errors import ConfigError, OutputExistsError
 
+# Files of this size in all are not worth a shuffle: Spark would coalesce it to one task anyway.
+ONE_TASK_BYTES = 1 << 20
+
 
 class Location:
     """A file or folder on any file system that Spark can reach."""
@@ -91,6 +95,24 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def materialize_measured(rows: DataFrame, label: str) -> DataFrame:
+    """As ``materialize``, for a table that is often tiny; see ``read_measured``."""
+    path = fresh_folder(rows.sparkSession, label)
+    rows.write.parquet(path)
+    return read_measured(rows.sparkSession, rows.schema, path)
+
+
+def read_measured(spark: SparkSession, schema: StructType | str, *folders: str) -> DataFrame:
+    """Parquet folders, as a single partition if they hold at most ``ONE_TASK_BYTES``.
+
+    Spark groups, sorts and numbers a single partition without a shuffle, and so without the job
+    that each shuffle costs. Anything larger is read in parallel.
+    """
+    rows = spark.read.schema(schema).parquet(*folders)
+    size = sum(Location(spark, folder).size() for folder in folders)
+    return rows.coalesce(1) if size <= ONE_TASK_BYTES else rows
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Cut the lineage in the shared folder, keeping the partitions and the order within them."""
     spark = rows.sparkSession

@@ -13,7 +13,7 @@ from casemill.operators.profile import blank_flag, mark_blanks
 from casemill.plans.sheets import REGISTER_ORDER
 from casemill.register import PATIENT
 from casemill.sinks.stored import NO_VERSION, StoredTable
-from casemill.storage import materialize
+from casemill.storage import materialize_measured
 
 # A sheet is stored and indexed in blocks of 2**10 positions.
 BLOCK_BITS = 10
@@ -80,7 +80,7 @@ class FilledSheets:
         if latest == NO_VERSION:
             rows, nearby = self.fill(delivered, self.order), None
         else:
-            nearby = materialize(self._stretches(self._with_neighbours(delivered)), "refill")
+            nearby = materialize_measured(self._stretches(self._with_neighbours(delivered)), "refill")
             is_changed = ~F.struct(*self.barriers).eqNullSafe(F.col("_before"))
             rows = self.fill(nearby.where("_refill OR _seed"), self.order)
             rows = rows.where(F.col("_refill") & is_changed)
@@ -89,7 +89,7 @@ class FilledSheets:
 
     def _with_neighbours(self, delivered: DataFrame) -> DataFrame:
         """The delivered rows and the stored ones of all blocks to read, with the blocks' flags."""
-        blocks = materialize(self._blocks_to_read(delivered), "blocks")
+        blocks = materialize_measured(self._blocks_to_read(delivered), "blocks")
         as_stored = {
             "_before": F.struct(*self.barriers),
             "previous_patient": F.col(PATIENT),
@@ -108,7 +108,7 @@ class FilledSheets:
             F.lit(True).alias("is_touched"),
             *[self._last(is_written(c)).alias(f"written_{c}") for c in self.barriers],
         )
-        known = self._blocks.look_up(delivered.select(sheet).distinct())
+        known = self._blocks.look_up(delivered)
         above = Window.partitionBy(sheet).orderBy("block")
         above = above.rangeBetween(Window.unboundedPreceding, -1)
 
@@ -163,7 +163,7 @@ class FilledSheets:
                 unchanged = nearby.join(rows, self.order.position, "left_anti")
                 rows = rows.unionByName(unchanged.select(*rows.columns))
             elif applied != NO_VERSION:
-                rows = self._rows.look_up(rows.select("block").distinct())
+                rows = self._rows.look_up(rows)
             self._blocks.upsert(self._block_summaries(rows), version)
         if (applied := self.by_patient.version) < version:
             changes = self._rows.changes(applied)

@@ -13,10 +13,10 @@ from casemill.operators.columns import require_columns
 from casemill.operators.fill import SheetOrder
 from casemill.operators.groups import any_present
 from casemill.operators.recode import ClassRules
-from casemill.plans.long_table import LongTable
+from casemill.plans.long_table import LongTable, allowed_patients
 from casemill.register import PATIENT, TEST_TYPE
 from casemill.sinks.stored import NO_VERSION, StoredTable
-from casemill.storage import materialize
+from casemill.storage import materialize_measured
 from casemill.streaming.filled_sheets import FilledSheets, is_written
 from casemill.streaming.runner import start_stream
 
@@ -31,7 +31,8 @@ class MaintainedLongTable:
     A few rows decide everything about a patient: the first one, the first with a variant, and the
     first with each field. They are stored apart. Unless a change reaches them, a merge reads no
     other row of the patient, so a control sample that is in every delivery doesn't cost its whole
-    history. Rules, allow list and settings have to stay the same for the life of the folder.
+    history. The allow list is stored with the first delivery, and later ones look up only their own
+    patients in it. Rules, allow list and settings have to stay the same for the life of the folder.
     """
 
     def __init__(
@@ -60,6 +61,9 @@ class MaintainedLongTable:
 
         self._deciding = table("deciding_rows", PATIENT, sorted_by=PATIENT)
         self._rows = table("long_table", self._position)
+        self._allowed = StoredTable(
+            spark, posixpath.join(folder, "allowed"), f"{PATIENT} string", [PATIENT], PATIENT
+        )
 
     def start(self, sheet_rows: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Merge every batch of a stream of sheet rows."""
@@ -77,15 +81,15 @@ class MaintainedLongTable:
         exome = self._sheets.by_patient
         version, applied = exome.version, self._rows.version
         if applied == NO_VERSION:
-            sources, outdated = exome.read(), None
+            sources, patients, outdated = exome.read(), None, None
             self._deciding.replace(self._deciding_rows(sources), version)
         else:
             changes = exome.changes(applied)
-            patients = materialize(self._changed_patients(changes, applied), "patients")
-            sources = materialize(self._affected(patients, applied), "affected-rows")
+            patients = materialize_measured(self._changed_patients(changes, applied), "patients")
+            sources = materialize_measured(self._affected(patients, applied), "affected-rows")
             outdated = sources.union(changes).select(self._position)
             self._deciding.upsert(self._deciding_rows(sources), version, patients)
-        kept = settings.keep_variants(sources, self.allow_list)
+        kept = settings.keep_variants(sources, self._allowed_among(patients))
         rows = settings.expand(settings.standardize(kept, self.rules))
         self._rows.upsert(rows, version, outdated)
         return version
@@ -97,10 +101,18 @@ class MaintainedLongTable:
     def _fill(self, rows: DataFrame, order: SheetOrder) -> DataFrame:
         return replace(self.settings, order=order).select_exome(rows, keep_others=True)
 
+    def _allowed_among(self, patients: DataFrame | None) -> DataFrame | None:
+        """The allow list's entries for these patients, or else for all."""
+        if self.allow_list is None:
+            return None
+        if self._allowed.version == NO_VERSION:
+            self._allowed.replace(allowed_patients(self.allow_list))
+        return self._allowed.read() if patients is None else self._allowed.look_up(patients)
+
     def _changed_patients(self, changes: DataFrame, applied: int) -> DataFrame:
         """Each with its earlier ``deciding`` rows, and whether a change ``reaches`` one of them."""
         is_change, position = F.col("_change"), F.col(self._position)
-        deciding = self._deciding.look_up(changes.select(PATIENT).distinct(), applied)
+        deciding = self._deciding.look_up(changes, applied)
         both = deciding.withColumn("_change", F.lit(False)).unionByName(
             changes.select(*deciding.columns, F.lit(True).alias("_change"))
         )

@@ -15,7 +15,7 @@ from casemill.plans.cohort import SELECTION_COLUMNS
 from casemill.plans.transfer import Transfer
 from casemill.register import PATIENT
 from casemill.sinks.stored import NO_VERSION, StoredTable
-from casemill.storage import materialize
+from casemill.storage import materialize_measured
 from casemill.streaming.filled_sheets import FilledSheets, is_written
 from casemill.streaming.runner import start_stream
 
@@ -67,7 +67,7 @@ class MaintainedManifest:
 
     def _apply(self, batch: DataFrame, batch_id: int) -> None:
         """Every table's version is the batch's id, so a repeated batch skips the finished steps."""
-        batch = materialize(batch, "batch")
+        batch = materialize_measured(batch, "batch")
         self._sheets.add(batch.where(F.isnull("path")), batch_id)
         self._reports.upsert(batch.where(F.isnotnull("path")), batch_id)
 
@@ -78,12 +78,12 @@ class MaintainedManifest:
             self._manifest.replace(due, batch_id)
             return
         new_files = self._reports.changes(applied)
-        patients = materialize(self._decided_again(new_files, applied), "patients")
+        patients = materialize_measured(self._decided_again(new_files, applied), "patients")
         recent = patients.where(F.isnotnull("latest_eingang"))
         self._patients.upsert(recent, batch_id, outdated=patients)
 
         moved = patients.where(~F.equal_null("latest_eingang", "earlier_eingang"))
-        redated = materialize(self._reports.look_up(moved), "files")
+        redated = materialize_measured(self._reports.look_up(moved), "files")
         files = redated.unionByName(new_files.join(moved, PATIENT, "left_anti"))
         self._manifest.upsert(join_salted(files, recent, PATIENT, "path"), batch_id, redated)
 
@@ -91,8 +91,8 @@ class MaintainedManifest:
         """The changed patients who are or were recent, with their ``earlier_eingang``."""
         stored, row = self._sheets.by_patient, [PATIENT, self._position]
         changes = stored.changes(applied)
-        changed = changes.select(PATIENT).union(new_files.select(PATIENT)).distinct()
-        before = materialize(self._patients.look_up(changed, applied), "recent")
+        changed = changes.select(PATIENT).union(new_files.select(PATIENT))
+        before = materialize_measured(self._patients.look_up(changed, applied), "recent")
         history = stored.look_up(before.join(changes, row, "left_semi"))
         intakes = self._intakes(history.union(stored.current_changes(applied)))
         intakes = intakes.unionByName(before.join(changes, row, "left_anti"))

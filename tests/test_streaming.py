@@ -136,7 +136,7 @@ def test_one_late_row_costs_only_its_own_stretch(spark, inputs, tmp_path, monkey
         return stored["refill"].where("_refill").count(), stored["affected-rows"].count()
 
     for module in ("filled_sheets", "long_table"):
-        monkeypatch.setattr(f"casemill.streaming.{module}.materialize", watching)
+        monkeypatch.setattr(f"casemill.streaming.{module}.materialize_measured", watching)
 
     # Eight rows lie before the next exome patient. Three move to NEW, and P0's first is consulted.
     assert merge(5035, "NEW") == (8, 4)
@@ -184,12 +184,16 @@ def register(spark, cases: int):
 
 
 def test_a_merge_scans_as_much_of_a_large_history_as_of_a_small_one(spark, inputs, tmp_path):
-    """The delivery has 18 new cases, control samples among them, and ten late rows far apart."""
+    """The delivery has 18 new cases, control samples among them, and ten late rows far apart.
+
+    The allow list names every patient, and so grows with the history.
+    """
 
     def work(cases: int):
         rows = register(spark, cases).to(StructType.fromDDL(SCHEMAS["case_rows"]))
         is_late = (F.col("row_id") >= 10 * (cases - 18)) | (F.col("row_id") % cases == 510)
-        table = MaintainedLongTable(spark, str(tmp_path / str(cases)), inputs.class_rules)
+        allowed = materialize(rows.select(PATIENT), "allow-list")
+        table = MaintainedLongTable(spark, str(tmp_path / str(cases)), inputs.class_rules, allowed)
         table.merge(rows.where(~is_late))
         delivery = materialize(rows.where(is_late), "delivery")
         with measured(spark, tmp_path) as done:
@@ -198,7 +202,7 @@ def test_a_merge_scans_as_much_of_a_large_history_as_of_a_small_one(spark, input
         return done
 
     small, large = work(4_000), work(40_000)
-    assert large.rows_read < 1.25 * small.rows_read and large.jobs <= 36
+    assert large.rows_read < 1.25 * small.rows_read and large.jobs <= 26
 
 
 def sparse_sheets(count: int) -> list[dict]:
@@ -222,9 +226,22 @@ def sparse_sheets(count: int) -> list[dict]:
     ]
 
 
+def test_later_deliveries_keep_to_the_allow_list(spark, inputs, tmp_path):
+    allow_list = frame(spark, f"{PATIENT} string", [(" A\t",), ("C",), ("C",), (None,)])
+    columns = "blutbuch_nummer panel_oder_segregation gen"
+    for first_row_id, patients in ((10, ["A", "B"]), (20, ["C", "D", "A"])):
+        cells = [(patient, "Exom/Nephro", f"G{first_row_id}") for patient in patients]
+        table = MaintainedLongTable(spark, str(tmp_path), inputs.class_rules, allow_list)
+        table.merge(frame(spark, SCHEMAS["case_rows"], case_rows(columns, cells, 1, first_row_id)))
+    expected = [("A", "G10"), ("A", "G20"), ("C", "G20")]
+    assert_same_rows(table.read().select(PATIENT, "gen"), expected)
+
+
 def test_long_table_is_right_after_every_batch(spark, inputs, tmp_path, monkeypatch):
     """Each sheet has four blocks of a few rows, so changes run both within and across blocks."""
     monkeypatch.setattr("casemill.streaming.filled_sheets.BLOCK_BITS", 18)
+    # No table counts as small, so these are the plans of a large register.
+    monkeypatch.setattr("casemill.storage.ONE_TASK_BYTES", 0)
     inbox, seen = Inbox(spark, tmp_path, "case_rows"), []
     arriving = sparse_sheets(6000)
     for number, rows in enumerate([arriving[:3000], arriving[3000:5700], arriving[5700:]]):
