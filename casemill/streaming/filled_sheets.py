@@ -80,7 +80,8 @@ class FilledSheets:
         if latest == NO_VERSION:
             rows, nearby = self.fill(delivered, self.order), None
         else:
-            nearby = materialize_measured(self._stretches(self._with_neighbours(delivered)), "refill")
+            stretches = self._stretches(self._with_neighbours(delivered))
+            nearby = materialize_measured(stretches, "refill")
             is_changed = ~F.struct(*self.barriers).eqNullSafe(F.col("_before"))
             rows = self.fill(nearby.where("_refill OR _seed"), self.order)
             rows = rows.where(F.col("_refill") & is_changed)
