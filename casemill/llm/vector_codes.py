@@ -31,6 +31,8 @@ from casemill.operators.joins import matching
 # An index has to fit a byte.
 MAX_ENTRIES = 256
 
+_CODED = pa.struct({"code": pa.binary(), "error": pa.int64()})
+
 
 @dataclass(frozen=True)
 class Codebooks:
@@ -68,6 +70,8 @@ class Codebooks:
         entries = self.entries
 
         def encode_batch(vectors: pa.Array) -> pa.Array:
+            if vectors.null_count == len(vectors):
+                return pa.nulls(len(vectors), _CODED)
             _, indexes, errors = _assigned(entries, vectors)
             codes = pa.array(map(bytes, indexes.T.astype(np.uint8, order="C")), pa.binary())
             columns = [codes, pa.array(errors.sum(axis=0))]
@@ -80,6 +84,8 @@ class Codebooks:
         entries = self.entries
 
         def decode_batch(codes: pa.Array) -> pa.Array:
+            if codes.null_count == len(codes):
+                return pa.nulls(len(codes), pa.list_(pa.int64()))
             parts, _, length = entries.shape
             indexes = np.frombuffer(b"".join(codes.fill_null(bytes(parts)).to_pylist()), np.uint8)
             values = entries[np.arange(parts), indexes.reshape(-1, parts)].ravel()

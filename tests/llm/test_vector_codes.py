@@ -91,6 +91,13 @@ def test_no_usable_rows_give_no_codes(spark, tmp_path):
     assert queries.vector_codes(spark, str(tmp_path)).collect() == []
 
 
+def test_a_table_of_null_vectors_gets_null_codes(spark):
+    table = vector_table(spark, [(1, 0, None), (2, None, None)])
+    books = Codebooks.fit(table)
+    coded = table.select(books.encode("vector").alias("coded"))
+    assert tuples(coded.select("coded", books.decode("coded.code"))) == [(None, None)] * 2
+
+
 def test_what_cannot_be_coded_exactly_is_refused(spark):
     table = vector_table(spark, [(0, 0, [1 << 40])])
     with pytest.raises(ConfigError):
