@@ -78,12 +78,15 @@ class Block(NamedTuple):
 class Box(NamedTuple):
     """An element with a ``hint``, inside the box ``parent`` and under ``outer_mark``.
 
-    ``purity`` is the share of its name's words that hint or name a part; a hinting tag has 1.
+    ``purity`` is the share of its name's words that hint or name a part; a hinting tag has 1. The
+    name's other words may be its ``topic``. A name ``is_anchor`` if it is the element's id.
     """
 
     parent: int
     purity: float
     hint: int
+    topic: list[str]
+    is_anchor: bool
     outer_mark: int
 
 
@@ -104,7 +107,7 @@ class _Element(NamedTuple):
 
 def parse_page(html: str) -> Page:
     """The visible text between block-level tags; a line break counts as a space."""
-    page = Page([], [Box(0, 0.0, NO_HINT, UNMARKED)])
+    page = Page([], [Box(0, 0.0, NO_HINT, [], False, UNMARKED)])
     for pieces in _runs(html, page.boxes):
         if words := "".join([text for text, _ in pieces]).split():
             sized = [(len(text.strip()), element) for text, element in pieces]
@@ -116,6 +119,11 @@ def parse_page(html: str) -> Page:
     return page
 
 
+def name_words(name: str) -> list[str]:
+    """The lower-case words of a name, whether it joins them by marks or by capitals."""
+    return [word.lower() for word in _NAME_WORD.findall(name)]
+
+
 def _runs(html: str, boxes: list[Box]) -> Iterator[list[tuple[str, _Element]]]:
     """Per block, its decoded pieces of text with their elements. New ``boxes`` are appended."""
     stack, open_tags = [_Element("", "", UNMARKED, 0, False)], Counter()
@@ -158,7 +166,7 @@ def _opened(tag: str, attributes: str, parent: _Element, boxes: list[Box]) -> _E
     values = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)}
     names = _names(values) if values and tag not in ("html", "body") else []
     box = parent.box
-    if hints := _hints(tag, names):
+    if hints := _hints(tag, names, name_words(values.get("id", ""))):
         box = len(boxes)
         boxes.append(Box(parent.box, *max(hints), parent.mark))
     block_tag = parent.block_tag if tag in _INLINE else tag
@@ -169,16 +177,16 @@ def _opened(tag: str, attributes: str, parent: _Element, boxes: list[Box]) -> _E
 def _names(attributes: dict[str, str]) -> list[list[str]]:
     """The words of each class name, id and role."""
     names = " ".join([attributes.get(name, "") for name in ("class", "id", "role")]).split()
-    return [[word.lower() for word in _NAME_WORD.findall(name)] for name in names]
+    return list(map(name_words, names))
 
 
-def _hints(tag: str, names: list[list[str]]) -> list[tuple[float, int]]:
-    """Each hint of an element, after its purity."""
-    hints = [(1.0, _TAG_HINTS[tag])] if tag in _TAG_HINTS else []
+def _hints(tag: str, names: list[list[str]], anchor: list[str]) -> list[tuple]:
+    """Each hint of an element, as the fields of a ``Box`` from ``purity`` to ``is_anchor``."""
+    hints = [(1.0, _TAG_HINTS[tag], [], False)] if tag in _TAG_HINTS else []
     for words in names:
         if own := [_HINTS[word] for word in words if word in _HINTS]:
-            parts = sum(word in PART_WORDS for word in words)
-            hints.append(((len(own) + parts) / len(words), max(own)))
+            topic = [word for word in words if word not in _HINTS and word not in PART_WORDS]
+            hints.append(((len(words) - len(topic)) / len(words), max(own), topic, words == anchor))
     return hints
 
 

@@ -3,7 +3,8 @@
 The tree sees only counts and markup, so the pages are filled with numbered dummy words. They range
 from fully semantic markup, through telling class names, to bare ``div`` elements. As on the web,
 many names mislead: layouts are named after their sidebar, articles after their state or topic, and
-whole pages lie in a form. Articles can be far shorter than the comments and notices around them.
+whole pages lie in a form. Articles can be far shorter than the comments and notices around them,
+and furniture can have a title, prose and teasers of its own.
 """
 
 from __future__ import annotations
@@ -30,19 +31,29 @@ _PARTS = {
 _CONTENT = (*["article"] * 5, "main", *[f'div class="{name}"' for name in ("content", "post")])
 _COMMENTS = ("comments", "comment-list", "latest-comments", "live-comments-area", "replies")
 
+# Furniture in the middle of an article, and names that mean furniture only as classes.
+_INTERRUPTIONS = ("ad", "sponsored-content", "theme-promo", "newsletter-signup", "live-comments")
+_CLASSES = ("notice", "cookie-banner", "ad-rect-wide", "my-theme-ad-rect", "comment-thread")
+
 # Misleading markup around the article, on its own element, and on its sections.
 _WRAPPERS = (
     *["form", "form", "form", 'div class="header-wrapper"', 'div id="menu-page"'],
     *[f'div class="{name}"' for name in ("sidebar-right", "main-sidebar-container", "nav-open")],
     *[f'div class="{name}"' for name in ("has-sidebar", "ad-free", "modal-root", "menu-closed")],
+    *[f'div class="{name}"' for name in ("layout-with-sidebar", "two-columns-one-sidebar")],
+    *[f'div class="{name}"' for name in ("page-sidebar-wrapper", "sidebar-left", "widget-wrap")],
 )
 _STATES = ("has-comments", "comments-closed", "category-social", "tag-cookies", "no-ads", "widget")
 _TOPICS = (
     *["social-life", "related-species", "informed-consent", "market-share", "modal-verbs"],
     *["copyright-law", "the-cookie-dough", "navigation-at-sea", "notice-of-appeal", "tasting-menu"],
-    *["ad-hoc-networks", "comments-on-the-proof", "cookies", "copyright", "consent", "sharing"],
+    "packet-header",
 )
 
+# Names that mean a section only as ids, and those that also need a heading to say so.
+_ANCHORS = ("ad-hoc-networks", "comments-on-a-proof", "cookies", "copyright", "consent", "sharing")
+_TITLED_TOPICS = ("closing-comments", "reply-to-critics", "the-ad-industry", "widget-theory")
+
 # What a page builder puts around every paragraph.
 _BUILDING_BLOCK = 'div class="builder-widget-box"'
 
@@ -60,10 +71,23 @@ class _Page:
     def __init__(self, random: Random, marked: float):
         self._random, self._marked = random, marked
         self._clutter = random.choice((0.0, 0.3, 0.7, 1.0, 1.0, 1.0))
+        self._is_brief = self._chance(0.25 * marked)
         self._texts = 0
         self._main: list[str] = []
 
     def row(self) -> dict[str, str]:
+        parts = self._terse() if self._chance(0.01) else self._laid_out()
+        return {"html": _in("body", *parts), "main_text": "\n\n".join(self._main)}
+
+    def _terse(self) -> list[str]:
+        """A word or two: a stub such as "Loading", or a refrain that is marked as an article."""
+        text = self._text(1, 2)
+        if self._marked < 1:
+            return [_in("div", text)]
+        self._main += [text] * 3
+        return [_in("article", _in("p", text) * 3)]
+
+    def _laid_out(self) -> list[str]:
         name = self._link(1, 3) if self._chance(0.6) else self._text(1, 4)
         site = _in(self._random.choice(("div", "h1")), name) + _in("p", self._text(0, 4))
         parts = [
@@ -72,34 +96,38 @@ class _Page:
             self._part("notice", 0.4, f"{self._text(6, 25)} {self._link(1, 3)}"),
             self._part("ad", 0.5, self._text(2, 12)),
             self._sidebar(0.2),
-            self._content() if self._chance(0.96) else "",
-            self._comments(0.3),
+            self._long_box(0.3),
+            self._content() if self._is_brief or self._chance(0.96) else "",
+            self._comments(0.5 if self._is_brief else 0.3),
+            self._long_box(0.3),
             self._sidebar(0.5),
             self._part("newsletter", 0.3, f"{self._text(3, 10)} <input>"),
             self._part("footer", 0.7, f"{self._text(3, 16)} {self._link(0, 3)}"),
         ]
-        if self._main and self._chance(0.3):
+        if self._main and self._chance(0.4):
             wrapped = slice(self._random.choice((0, 4, 5)), self._random.choice((6, 8, 10)))
             parts[wrapped] = [_in(self._random.choice(_WRAPPERS), *parts[wrapped])]
-        return {"html": _in("body", *parts), "main_text": "\n\n".join(self._main)}
+        return parts
 
     def _content(self) -> str:
-        tag = self._random.choice(_CONTENT) if self._chance(0.9 * self._marked) else "div"
+        is_marked = self._chance((0.7 if self._is_brief else 0.9) * self._marked)
+        tag = self._random.choice(_CONTENT) if is_marked else "div"
         blocks, above, is_built = [], "", self._chance(0.06)
         if self._chance(0.06):
             above = self._kept("h1", 1, 16)
-        elif self._chance(0.7):
+        elif self._is_brief or self._chance(0.7):
             title = self._kept("h1" if self._chance(0.85) else "h2", 1, 16)
+            title += self._kept("p", 8, 50) if self._chance(0.2) else ""
             blocks.append(_in("header", title) if tag != "div" and self._chance(0.3) else title)
-        for _ in range(self._random.choice((1, 1, 2, 3, 5, 8))):
+        for _ in range(self._random.choice((1, 2) if self._is_brief else (1, 1, 2, 3, 5, 8))):
             prose = self._kept(*self._random.choice(_PROSE))
-            blocks.append(_in(_BUILDING_BLOCK, prose) if is_built else prose + self._insert())
+            blocks.append(_in(_BUILDING_BLOCK, prose) if is_built else prose)
+            blocks.append("" if is_built or self._is_brief else self._insert())
         blocks.append(self._links(1, 4) if self._chance(0.2) else "")
-        related = self._title(0, 2) + self._links(1, 8)
-        blocks += [self._part("related", 0.4, related), self._comments(0.1)]
+        blocks += [self._related(0.4), self._comments(0.1)]
         if " " not in tag and self._chance(0.15):
             tag += f' class="post {self._random.choice(_STATES)}"'
-        return above + _in(tag, *blocks)
+        return above + _in(tag, *blocks) + self._related(0.1)
 
     def _insert(self) -> str:
         """What may follow a paragraph: more of the article, or furniture in the middle of it."""
@@ -107,21 +135,41 @@ class _Page:
         if kind < 0.05:
             return self._section("div")
         if kind < 0.1:
-            heading = self._kept(f'h2 id="{self._random.choice(_TOPICS)}"', 1, 4)
+            heading = self._kept(f'h2 id="{self._random.choice(_TOPICS + _ANCHORS * 2)}"', 1, 4)
             return heading + self._kept("p", 10, 120)
-        if kind < 0.22:
-            tag = self._random.choice(("section", "section", "div"))
-            return self._section(f'{tag} id="{self._random.choice(_TOPICS)}"')
         if kind < 0.28:
+            tag = self._random.choice(("section", "section", "div"))
+            topics = self._random.choice((_TOPICS, _TOPICS, _ANCHORS, _ANCHORS, _TITLED_TOPICS))
+            topic = self._random.choice(topics)
+            attribute = "class" if topic in _TOPICS and self._chance(0.35) else "id"
+            is_titled = topic in _TITLED_TOPICS or self._chance(0.3)
+            return self._section(f'{tag} {attribute}="{topic}"', topic if is_titled else "")
+        if kind < 0.34:
             return _in("ul", *[self._kept("li", 1, 20) for _ in range(3)])
-        if kind < 0.38:
-            part = self._random.choice(("ad", "ad", "notice", "newsletter", "footer"))
-            text = _in(self._random.choice(("p", "div")), self._text(2, 70))
-            return self._marked_part(part, text)
-        return _in("div", self._link(1, 8)) if kind < 0.41 else ""
-
-    def _section(self, tag: str) -> str:
-        blocks = [self._kept("h2", 1, 8)] if self._chance(0.8) else []
+        if kind < 0.48:
+            return self._interruption()
+        return _in("div", self._link(1, 8)) if kind < 0.51 else ""
+
+    def _interruption(self) -> str:
+        """Furniture in the shape of a section, so that only its markup gives it away."""
+        if self._chance(0.1):
+            return _in('div id="ad-rect-wide"', self._text(1, 8))
+        blocks = [self._title(1, 8)] if self._chance(0.4) else []
+        for _ in range(self._random.choice((1, 1, 2, 3))):
+            text = self._text(1, self._random.choice((6, 70, 120)))
+            blocks.append(_in(self._random.choice(("p", "p", "div")), text))
+        name = self._random.choice(_INTERRUPTIONS + _CLASSES)
+        attribute = "id" if name in _INTERRUPTIONS and self._chance(0.5) else "class"
+        named = f'div {attribute}="{name}"'
+        return _in(self._random.choice(("aside", "form", "footer", *[named] * 4)), *blocks)
+
+    def _section(self, tag: str, topic: str = "") -> str:
+        """Part of the article, under a heading that names its ``topic`` if one is given."""
+        if topic:
+            self._main.append(f"{topic.replace('-', ' ')} {self._text(0, 2)}".strip())
+            blocks = [_in("h2", self._main[-1])]
+        else:
+            blocks = [self._kept("h2", 1, 8)] if self._chance(0.7) else []
         blocks += [self._kept("p", 10, 120) for _ in range(self._random.randint(1, 3))]
         if self._chance(0.25):
             blocks.append(_in("ul", *[self._kept("li", 1, 12) for _ in range(3)]))
@@ -135,7 +183,28 @@ class _Page:
         count = self._random.choice((1, 2, 4, 10))
         said = [_in(tag, _in("p", self._text(3, 120))) for _ in range(count)]
         name = self._random.choice(_COMMENTS)
-        return _in(f'section id="{name}"', self._title(0, 2), *said)
+        title = _in("h2", name) if self._chance(0.2) else self._title(0, 2)
+        return _in(f"section {self._named(name)}", title, *said)
+
+    def _related(self, frequency: float) -> str:
+        """Links to other articles. Where they are marked as such, each may come with a teaser."""
+        if not self._chance(0.45 * frequency * self._marked):
+            return self._part("related", frequency, self._title(0, 2) + self._links(1, 8))
+        tag, head = self._random.choice(("article", "div")), self._random.choice(("h3", "div"))
+        teasers = [
+            _in(tag, _in(head, self._link(2, 9)), _in("p", self._text(8, 40)))
+            for _ in range(self._random.randint(2, 4))
+        ]
+        opening = self._random.choice(("aside", *['div class="related-posts"'] * 3))
+        return _in(opening, self._title(0, 3), *teasers)
+
+    def _long_box(self, frequency: float) -> str:
+        """Marked furniture that can have more prose than the brief article beside it."""
+        if not (self._is_brief and self._chance(frequency)):
+            return ""
+        part = self._random.choice(("notice", "notice", "sidebar", "newsletter", "footer"))
+        prose = [_in("p", self._text(4, 90)) for _ in range(self._random.randint(1, 3))]
+        return self._marked_part(part, "".join([self._title(0, 2), *prose]))
 
     def _sidebar(self, frequency: float) -> str:
         return self._part("sidebar", frequency, self._title(1, 3) + self._links(2, 8))
@@ -151,13 +220,22 @@ class _Page:
             return _in("div", content)
         if part in ("notice", "ad", "sidebar", "footer") and self._chance(0.35):
             prose = _in(self._random.choice(("p", "p", "div", "article")), self._text(10, 90))
-            content = prose + self._random.choice(("", _in("div", content)))
+            title = self._title(1, 6) if self._chance(0.4) else ""
+            content = title + prose + self._random.choice(("", _in("div", content)))
         return self._marked_part(part, content)
 
     def _marked_part(self, part: str, content: str) -> str:
         tag, *names = _PARTS[part]
-        named = f'div class="{self._random.choice(names)}"'
-        return _in(tag if self._chance(0.35) else named, content)
+        name = self._random.choice(names)
+        if self._chance(0.3 if part == "related" else 0.05):
+            content = _in("h3", name) + _in("div", content)
+        return _in(tag if self._chance(0.35) else f"div {self._named(name)}", content)
+
+    def _named(self, name: str) -> str:
+        """The attribute that gives some furniture its name."""
+        attribute = "id" if self._chance(0.3) else "class"
+        prefix = "theme-" if self._chance(0.12) else ""
+        return f'{attribute}="{prefix}{name}"'
 
     def _kept(self, tag: str, fewest: int, most: int) -> str:
         """A block of the article. Some end in a link, and a few short ones are nothing else."""

@@ -15,7 +15,7 @@ from collections import Counter
 from dataclasses import dataclass
 from itertools import accumulate, pairwise
 
-from casemill.llm.html_blocks import ARTICLE, FORM, HIDDEN, UNMARKED, Page
+from casemill.llm.html_blocks import ARTICLE, FORM, HIDDEN, UNMARKED, Page, name_words
 
 FEATURES = (
     "words",
@@ -44,6 +44,9 @@ FEATURES = (
     "prose_before_box",
     "box_declares_content",
     "box_opens_with_heading",
+    # A section's name is mostly its id, and often made from its heading, as in "related-work".
+    "box_is_anchor",
+    "box_topic_in_heading",
     # The share of the prose that lies directly in boxes with the same hint and purity.
     "like_boxes_share",
 )
@@ -98,12 +101,19 @@ def block_features(page: Page) -> list[tuple[float, ...]]:
         for mark in range(ARTICLE + 1)
     ]
 
+    headings = {at: set(name_words(b.text)) for at, b in enumerate(blocks) if b.tag in _HEADINGS}
+    on_topic = [
+        not headings.get(held.first_block, set()).isdisjoint(box.topic)
+        for box, held in zip(boxes, contents)
+    ]
+
     def of_box(number: int, mark: int) -> tuple[float, ...]:
         box, held = boxes[number], contents[number]
         return (
             *(box.hint, box.purity, suspicions[number], shares[number], held.has_headline),
             *(1 - held.prose / held.words, held.words / held.blocks, before[held.first_block]),
-            *(mark > box.outer_mark, blocks[held.first_block].tag in _HEADINGS),
+            *(mark > box.outer_mark, held.first_block in headings),
+            *(box.is_anchor, on_topic[number]),
             alike[box.hint, box.purity],
         )
 

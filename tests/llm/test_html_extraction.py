@@ -1,20 +1,20 @@
 """Main-text extraction on hand-written, made-up pages and on held-out layouts."""
 
 from fractions import Fraction
-from itertools import pairwise
+from itertools import pairwise, product
 from xml.etree import ElementTree
 
 import numpy as np
 import pytest
 
 from casemill.llm.decision_tree import Split, classify, grow
-from casemill.llm.html_blocks import FORM, parse_page
+from casemill.llm.html_blocks import FORM, name_words, parse_page
 from casemill.llm.html_examples import example_pages
 from casemill.llm.html_extraction import MainTextExtractor
 from casemill.llm.html_features import BOX_TITLE_WEIGHT, block_features
 from tests.helpers import frame, tuples
 from tests.llm.corpus import per_text
-from tests.llm.web_pages import TEMPLATES, html_and_article
+from tests.llm.web_pages import COUNCIL, FARMERS, MENU, STORY, TEMPLATES, html_and_article
 
 LONG = " ".join(["The river rose again overnight and closed the old bridge."] * 5)
 LINKS = "".join(f'<li><a href="/{n}">Section {n}</a>' for n in range(5))
@@ -66,6 +66,22 @@ def test_hand_written_pages_with_misleading_names_give_their_whole_article(spark
     assert dict(zip(TEMPLATES, found)) == dict(zip(TEMPLATES, articles))
 
 
+def test_sections_stay_and_furniture_of_the_same_shape_goes(spark, extractor):
+    topics = ["social-history", "related-work", "data-sharing", "header-format", "cookie-recipes"]
+    furniture = ["form", "aside", "footer", 'div class="inline-promo"', 'div id="user-comments"']
+    heading, paragraph = "<h2>«What happened»</h2>", f"<p>«{COUNCIL}»</p>"
+    boxes = [f'<div id="final-comments"><h2>«Final comments»</h2>{paragraph}</div>']
+    for shape in (paragraph, heading + paragraph, heading + paragraph * 2):
+        boxes += [f'<section id="{topic}">{shape}</section>' for topic in topics]
+        boxes += [f"<{tag}>{html_and_article(shape)[0]}</{tag.split()[0]}>" for tag in furniture]
+    templates = [
+        f"<nav><ul>{MENU}</ul></nav><{outer}>{STORY}{box}{f'<p>«{FARMERS}»</p>' * more}"
+        for box, outer, more in product(boxes, ("article", "main", "div id=content"), (0, 1, 6))
+    ]
+    pages, articles = zip(*map(html_and_article, templates))
+    assert per_text(spark, pages, extractor.main_text) == list(articles)
+
+
 def test_held_out_layouts(spark, extractor):
     pages = example_pages(spark, pages=200, seed=1)
     compared = tuples(pages.select("main_text", extractor.main_text("html")))
@@ -166,6 +182,7 @@ def features_from_a_document_tree(html: str) -> list[tuple]:
 
     boxes = {element: alone(element).boxes[-1] for element in root.iter()}
     boxes = {element: box for element, box in boxes.items() if box.hint or element is root}
+    kinds = {element: (box.hint, box.purity) for element, box in boxes.items()}
     held = {box: [block for block in blocks if box in chain(block)] for box in boxes}
     shares = {box: prose(held[box]) / (prose(blocks) + 1) for box in boxes}
     suspicion = {box: boxes[box].purity * (1 - shares[box]) for box in boxes}
@@ -193,8 +210,11 @@ def features_from_a_document_tree(html: str) -> list[tuple]:
         row += [boxes[box].hint, boxes[box].purity, suspicion[box], shares[box]]
         row += [headline in held[box], 1 - prose(held[box]) / words, words / len(held[box])]
         row += [prose(blocks[: blocks.index(held[box][0])]), own > mark(chain(box)[1:])]
-        alike = [other for other in blocks if boxes[around[other][0]] == boxes[box]]
-        row += [held[box][0].tag[1:].isdigit(), prose(alike) / (prose(blocks) + 1)]
+        alike = [other for other in blocks if kinds[around[other][0]] == kinds[box]]
+        has_heading, title = held[box][0].tag[1:].isdigit(), " ".join(held[box][0].itertext())
+        row += [has_heading, boxes[box].is_anchor]
+        row += [has_heading and bool({*name_words(title)} & {*boxes[box].topic})]
+        row += [prose(alike) / (prose(blocks) + 1)]
         features.append(pytest.approx(tuple(map(float, row))))
     return features
 

@@ -65,6 +65,18 @@ TEMPLATES = {
         </div><div id="wiki-navigation"><ul>{MENU}</ul></div>""",
     "table layout": f"""<table><tr><td><ul>{MENU}</ul></td><td>{STORY}</td></tr>
         <tr><td><a href="/top">Back to top</a></td></tr></table>""",
+    "theme with its own prefix": f"""<div class="mag-topbar-nav"><ul>{MENU}</ul></div>
+        <div class="mag-story">{STORY}<p>«{COUNCIL}»</p></div><div class="mag-sidebar">
+        <h3>Editor's note</h3><p>{COUNCIL}</p><h3>Archive</h3><ul>{MENU}</ul></div>
+        <div class="mag-footer"><h4>Imprint</h4><p>{COUNCIL}</p></div>""",
+    "poll": f"""<main>{STORY}<form class="poll"><h4>Should the wall be raised?</h4>
+        <label><input type=radio> Yes</label><label><input type=radio> No</label></form>
+        <p>«{COUNCIL}»</p></main>""",
+    "teaser cards": f"""<article>{STORY}<div class="related-articles"><h3>Read next</h3>
+        {f'<div><a href="/x">Dry summer ahead</a><p>{COUNCIL}</p></div>' * 2}</div></article>""",
+    "lead and caption": f"""<nav><ul>{MENU}</ul></nav><article><header>
+        <h1>«Flood closes the bridge»</h1><p>«{COUNCIL}»</p></header><figure><img src=a>
+        <figcaption>«The bridge at noon»</figcaption></figure><p>«{RIVER}»</p><p>«{FARMERS}»</p>""",
     "only furniture": f"""<nav><ul>{MENU}</ul></nav><div class="ad">Buy our ovens today</div>
         <footer>{COUNCIL}</footer>""",
 }
