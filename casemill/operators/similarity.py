@@ -79,3 +79,34 @@ def with_slips(rows: DataFrame, column: str) -> DataFrame:
         .select(*rows.columns, F.inline(slips))
         .dropna(subset=["slipped"])
     )
+
+
+def near_codes(rows: DataFrame, column: str) -> DataFrame:
+    """Each row beside every row whose code it can slip into, in the direction of ``with_slips``.
+
+    The latter's columns start with ``other_``, and ``edit`` is ``lowered``, ``swapped`` or
+    ``dropped``. Dropping from a run of equal characters gives the pair once for each of them.
+
+    Codes meet on their forms with at most one character dropped. So a row is shuffled once per
+    character however many pairs it is in, and a filter on the pairs applies before any is stored.
+    """
+    # The place just past the end drops nothing.
+    places = F.explode(F.sequence(F.lit(1), F.length(column) + 1))
+    at, gone = F.col("_at"), F.col("_gone")
+    character = F.when(at <= F.length(column), F.ascii(F.substring(column, at, 1))).otherwise(-1)
+    forms = rows.withColumn("_at", places).withColumn("_gone", character)
+    others = forms.toDF(*[f"other_{name}" for name in forms.columns])
+    other, other_at, other_gone = (F.col(f"other_{name}") for name in (column, "_at", "_gone"))
+
+    def form(code: Column, place: Column) -> Column:
+        return F.xxhash64(F.overlay(code, F.lit(""), place, 1))
+
+    edit = (
+        F.when((other_gone < 0) & (gone >= 0), "dropped")
+        .when((at == other_at) & (gone > other_gone) & (gone <= ord("9")), "lowered")
+        .when((at + 1 == other_at) & (gone == other_gone) & (F.col(column) < other), "swapped")
+    )
+    # Hinted, because Spark would not foresee how many forms there are when it chooses a join.
+    met = forms.join(others.hint("merge"), form(F.col(column), at) == form(other, other_at))
+    helpers = ("_at", "_gone", "other__at", "other__gone")
+    return met.withColumn("edit", edit).where(F.isnotnull("edit")).drop(*helpers)

@@ -88,8 +88,7 @@ def patient_identity_groups(spark: SparkSession, folder: str) -> DataFrame:
 
 def link_mistyped_patients(spark: SparkSession, folder: str) -> DataFrame:
     """Pairs of patient numbers that are, or may well be, one person's, with the evidence."""
-    pairs = linkage.link_patient_numbers(Inputs(spark, folder).sheets)
-    return pairs.where(pairs.decision != "different")
+    return linkage.link_patient_numbers(Inputs(spark, folder).sheets, keep_different=False)
 
 
 def predict_variant_class(spark: SparkSession, folder: str) -> DataFrame:

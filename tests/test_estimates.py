@@ -10,6 +10,7 @@ import pytest
 from casemill.plans.linkage import link_patient_numbers
 from casemill.queries import analyses, analyses_sql, audits, audits_sql
 from casemill.queries.inputs import Inputs
+from casemill.storage import materialize
 from tests.helpers import assert_same_rows, case_rows, read_records, run_sql, tuples, write_tables
 
 
@@ -158,3 +159,30 @@ def test_most_visits_entered_under_swapped_digits_are_found(spark, sample_folder
     found = {frozenset(row[:2]) for row in tuples(analyses.link_mistyped_patients(spark, folder))}
     recalled = [number for number, (typo, *_) in visits.items() if {number, typo} in found]
     assert len(recalled) >= 0.9 * len(visits)
+
+
+def test_hopeless_pairs_are_never_stored_and_no_other_is_lost(
+    spark, tiny_folder, tmp_path, monkeypatch
+):
+    """Made-up patients with consecutive numbers, so that each has many similar ones."""
+    chance, stored = random.Random(2), {}
+    numbers = [*range(1200), *chance.sample(range(1200), 20)]
+    rows = [
+        (f"ZZ-{n}", str(chance.randrange(1940, 2020)), chance.choice("mw"), f"c.{n // 2}del")
+        if n < 40
+        else (f"ZZ-{n}", str(chance.randrange(1940, 2020)), chance.choice(["m", "w", None]), None)
+        for n in numbers
+    ]
+    planted = case_rows("blutbuch_nummer geburtsjahr geschlecht cdna", rows, -1, -9999)
+    folder = write_tables(tmp_path, tiny_folder, case_rows=planted)
+    every_pair = link_patient_numbers(Inputs(spark, folder).sheets).collect()
+
+    def remembered(table, label):
+        stored[label] = materialize(table, label)
+        return stored[label]
+
+    monkeypatch.setattr("casemill.plans.linkage.materialize", remembered)
+    found = analyses.link_mistyped_patients(spark, folder).collect()
+    expected = [pair for pair in every_pair if pair.decision != "different"]
+    assert sorted(found, key=str) == sorted(expected, key=str) and len(expected) > 20
+    assert stored["candidate-pairs"].count() < 0.05 * len(every_pair)
