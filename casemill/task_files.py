@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import os
 import posixpath
 import re
 import uuid
@@ -11,7 +12,7 @@ from contextlib import contextmanager, suppress
 from typing import BinaryIO
 from urllib.parse import quote
 
-from pyarrow.fs import FileSelector, FileSystem, FileType, LocalFileSystem
+from pyarrow.fs import FileInfo, FileSelector, FileSystem, FileType, LocalFileSystem
 
 CHUNK_BYTES = 4 << 20
 
@@ -80,20 +81,39 @@ def _measure(chunks: Iterable[bytes], copy_to: BinaryIO | None = None) -> tuple[
 def walk(files: FileSystem, root: str, start: str, budget: int) -> Iterator[dict]:
     """List the tree below ``root + start`` until ``budget`` entries were seen.
 
-    Yields the files found and then the folders not yet opened, with paths relative to ``root``.
+    Yields the files found and the folders not yet opened, with paths relative to ``root``.
     """
     waiting, seen = [root + start], 0
     while waiting and seen < budget:
-        for entry in files.get_file_info(FileSelector(waiting.pop(), allow_not_found=True)):
+        for path, facts in _entries(files, waiting.pop()):
             seen += 1
-            if entry.type == FileType.Directory:
-                waiting.append(entry.path)
-            elif entry.is_file:
-                yield {
-                    "path": entry.path[len(root) :],
-                    "is_folder": False,
-                    "modified_at": entry.mtime_ns // 1000,
-                    "size_bytes": entry.size,
-                }
+            if facts is None and seen < budget:
+                waiting.append(path)
+            else:
+                yield {"path": path[len(root) :], "is_folder": facts is None, **(facts or {})}
     for folder in waiting:
         yield {"path": folder[len(root) :], "is_folder": True}
+
+
+def _entries(files: FileSystem, folder: str) -> Iterator[tuple[str, dict | None]]:
+    """The path of each subfolder, and that of each file with its time and size.
+
+    A mounted folder is read as a stream, and its subfolders are known without a visit to each.
+    """
+    if not isinstance(files, LocalFileSystem):
+        for entry in files.get_file_info(FileSelector(folder, allow_not_found=True)):
+            yield from _described(entry)
+        return
+    with suppress(FileNotFoundError), os.scandir(folder.encode()) as entries:
+        for entry in entries:
+            if entry.is_dir(follow_symlinks=False):
+                yield entry.path.decode(), None
+            else:
+                yield from _described(files.get_file_info(entry.path.decode()))
+
+
+def _described(entry: FileInfo) -> Iterator[tuple[str, dict | None]]:
+    if entry.is_file:
+        yield entry.path, {"modified_at": entry.mtime_ns // 1000, "size_bytes": entry.size}
+    elif entry.type == FileType.Directory:
+        yield entry.path, None
