@@ -6,7 +6,7 @@ indexed in cells. Every passage of the corpus is compared by cosine with those i
 and ``item_search`` confirms the candidates by their common subsequence and answer.
 
 The benchmark is the query set and is taken in blocks of bounded size, of which a usual one needs
-just one. A block costs one pass over the corpus, in which nothing is shuffled.
+just one. A block costs two passes over the corpus, to fit and to search. No text is shuffled.
 
 Items of any length are searched for. Whether a match counts depends on how rare its words are: an
 item such as "the" is reported as undecided where it occurs, and removes no document.
@@ -59,8 +59,9 @@ class Decontamination:
 
     ``answer`` names its column of answers, if it has one. A block holds ``block_bytes`` of items;
     its index is some twenty times as large and goes to every task. The block's space has ``rank``
-    singular directions, fitted on its own passages and those of about ``sample_documents``
-    documents. All documents are searched, each passage in ``probes`` cells; more find more.
+    singular directions, fitted on its own passages and those of all documents, unless
+    ``sample_documents`` asks for a quicker fit on about that many. All documents are searched, each
+    passage in ``probes`` cells; more find more.
     """
 
     benchmark: DataFrame
@@ -68,7 +69,7 @@ class Decontamination:
     thresholds: Thresholds = Thresholds()
     rank: int = 96
     block_bytes: int = 16 << 20
-    sample_documents: int = 400
+    sample_documents: int | None = None
     probes: int = 192
 
     def matches(self, docs: DataFrame) -> DataFrame:
@@ -119,11 +120,13 @@ class Decontamination:
     def indexes(self, docs: DataFrame) -> Iterator[ItemIndex]:
         """The index of each block in turn, with words weighted by their frequency in ``docs``."""
         frequencies = Frequencies.of(docs)
-        step = docs.count() // self.sample_documents + 1
-        sample = docs.where(F.xxhash64("doc_id", "text") % step == 0).select("text")
-        sample = materialize(sample, "sample")
+        corpus, step = docs.select("text"), 1
+        if self.sample_documents is not None:
+            step = docs.count() // self.sample_documents + 1
+            sample = docs.where(F.xxhash64("doc_id", "text") % step == 0).select("text")
+            corpus = materialize(sample, "sample")
         for items in self._blocks():
-            yield self._indexed(items, frequencies, sample, frequencies.passages / step)
+            yield self._indexed(items, frequencies, corpus, frequencies.passages / step)
 
     def _searches(self, docs: DataFrame) -> list[DataFrame]:
         """Per block, a table of every row's key and ``matches``."""
@@ -146,7 +149,7 @@ class Decontamination:
         return [numbered.where(block == n) for n in range(last + 1)]
 
     def _indexed(
-        self, block: DataFrame, frequencies: Frequencies, sample: DataFrame, sample_passages: float
+        self, block: DataFrame, frequencies: Frequencies, corpus: DataFrame, corpus_passages: float
     ) -> ItemIndex:
         listed = block.toArrow().sort_by("start")
         texts = [listed[name].combine_chunks() for name in ("text", "answer")]
@@ -156,10 +159,10 @@ class Decontamination:
             some = common[:20].to_pylist()
             log.warning("%d items are too common to decide on, such as %s", len(common), some)
 
-        # The sample as a whole weighs no more than the block.
-        weight = min(1.0, len(items.owners) / max(sample_passages, 1))
+        # The corpus as a whole weighs no more than the block.
+        weight = min(1.0, len(items.owners) / max(corpus_passages, 1))
         weighted = block.select("text", F.lit(1.0).alias("weight")).union(
-            sample.withColumn("weight", F.lit(weight))
+            corpus.withColumn("weight", F.lit(weight))
         )
         vocabulary = Vocabulary.of(items, frequencies.idf())
         directions = latent_directions(weighted, vocabulary, self.rank)

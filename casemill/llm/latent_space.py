@@ -24,8 +24,17 @@ MAX_COLUMNS = 1 << 14
 # Extra random directions that make the range found by the decomposition reliable.
 _OVERSAMPLING = 16
 
-# Passages whose TF-IDF rows are dense at once, and strides whose terms' vectors are gathered.
-_DENSE_ROWS, _GATHERED_ROWS = 512, 64
+# Passages that are multiplied at once, and rows of cells whose vectors are gathered at once.
+_MULTIPLIED_ROWS, _GATHERED_ROWS = 4096, 64
+
+# Cells of one column that are summed by one small product.
+_RUN_CELLS = 8
+
+# Every task hands in a whole thin matrix, so there are no more than this many for each core.
+_TASKS_PER_CORE = 3
+
+# Eigenvalues below this share of the largest are rounding noise.
+_NOISE = 1e-6
 
 
 class Vocabulary(NamedTuple):
@@ -86,32 +95,67 @@ def latent_directions(
 ) -> np.ndarray:
     """The leading right singular vectors of the passages' unit TF-IDF rows, one row per column.
 
-    This is the randomised decomposition of Halko, Martinsson and Tropp (2011). ``texts`` has a
-    ``text`` and the ``weight`` of its passages. Their matrix ``A`` never exists in one place:
-    tasks apply ``A.T @ A`` to a thin matrix, and only thin matrices are factorised.
+    This is the randomised decomposition of Halko, Martinsson and Tropp (2011) in its Nyström form,
+    which reads the texts once, and once more per power iteration. ``texts`` has a ``text`` and the
+    ``weight`` of its passages. Their matrix ``A`` never exists in one place: tasks apply
+    ``A.T @ A`` to a thin matrix, and only thin matrices are factorised.
     """
     width = int(vocabulary.columns.max()) + 1
+    texts = texts.coalesce(_TASKS_PER_CORE * texts.sparkSession.sparkContext.defaultParallelism)
 
     def times_gram(thin: np.ndarray) -> np.ndarray:
-        add = partial(_add_gram_product, vocabulary, thin.astype(np.float32))
-        return sum_over_tasks(texts, add, thin.shape, np.float64)
+        space = LatentSpace(vocabulary, thin.astype(np.float32, order="C"))
+        space.vectors[0] = 0
+        return sum_over_tasks(texts, partial(_add_gram_product, space), thin.shape, np.float64)
 
-    basis = np.random.default_rng(0).standard_normal((width, min(rank + _OVERSAMPLING, width)))
+    image = np.random.default_rng(0).standard_normal((width, min(rank + _OVERSAMPLING, width)))
     for _ in range(1 + power_iterations):
-        basis = np.linalg.qr(times_gram(basis)).Q
-    _, rotation = np.linalg.eigh(basis.T @ times_gram(basis))
-    return (basis @ rotation[:, ::-1][:, :rank]).astype(np.float32)
-
-
-def _add_gram_product(
-    vocabulary: Vocabulary, thin: np.ndarray, total: np.ndarray, rows: pa.RecordBatch
+        basis = np.linalg.qr(image).Q
+        image = times_gram(basis)
+    values, rotation = np.linalg.eigh((basis.T @ image + image.T @ basis) / 2)
+    roots = np.sqrt(np.where(values > _NOISE * abs(values).max(), values, np.inf))
+    directions = np.linalg.svd(image @ (rotation / roots), full_matrices=False).U
+    return directions[:, :rank].astype(np.float32)
+
+
+def _add_gram_product(space: LatentSpace, total: np.ndarray, rows: pa.RecordBatch) -> None:
+    """Add ``A.T @ A @ space.vectors``, touching only the cells of ``A`` that are not zero."""
+    vocabulary, weights = space.vocabulary, rows["weight"].to_numpy()
+    for passages in cut_passages(rows["text"]).batches(_MULTIPLIED_ROWS):
+        scales = weights[passages.owners] / vocabulary.norms(passages.terms()) ** 2
+        images = space.project(passages) * scales.astype(np.float32)[:, None]
+        firsts = passages.firsts - passages.firsts[0]
+        bags = passages.bags[passages.firsts[0] : passages.firsts[-1] + 2]
+        of_strides = np.zeros((len(bags), images.shape[1]), np.float32)
+        of_strides[firsts] = images
+        of_strides[firsts + 1] += images
+        _add_to_columns(total, vocabulary, bags, of_strides)
+
+
+def _add_to_columns(
+    total: np.ndarray, vocabulary: Vocabulary, bags: np.ndarray, vectors: np.ndarray
 ) -> None:
-    for passages in cut_passages(rows["text"]).batches(_DENSE_ROWS):
-        terms = passages.terms()
-        scales = np.sqrt(rows["weight"].to_numpy()[passages.owners]) / vocabulary.norms(terms)
-        used, columns = np.unique(vocabulary.columns[terms], return_inverse=True)
-        cells = np.arange(len(terms))[:, None], columns.reshape(terms.shape)
-        matrix = np.zeros((len(terms), len(used)), np.float32)
-        np.add.at(matrix, cells, (vocabulary.idf[terms] * scales[:, None]).astype(np.float32))
-        matrix[:, used == 0] = 0
-        total[used] += matrix.T @ (matrix @ thin[used])
+    """Add the vector of each of the ``bags`` to the columns of its terms, times their ``idf``."""
+    columns = vocabulary.columns.take(bags).ravel()
+    cells = np.flatnonzero(columns)
+    cells = cells[np.argsort(columns[cells], kind="stable")]
+    counts = np.bincount(columns[cells])
+    used = np.flatnonzero(counts)
+    counts, sources = counts[used], cells // bags.shape[1]
+    factors = vocabulary.idf.take(bags.ravel()[cells])
+    # Each column's cells are summed in padded runs, and these sums likewise until one is left.
+    while len(used):
+        runs = -(-counts // _RUN_CELLS)
+        starts = np.cumsum(runs) - runs
+        shifts = starts * _RUN_CELLS - (np.cumsum(counts) - counts)
+        places = np.arange(len(sources)) + np.repeat(shifts, counts)
+        picks = np.zeros((runs.sum(), _RUN_CELLS), np.intp)
+        shares = np.zeros((len(picks), 1, _RUN_CELLS), np.float32)
+        picks.ravel()[places], shares.ravel()[places] = sources, factors
+        sums = np.empty((len(picks), 1, vectors.shape[1]), np.float32)
+        for part in stretches(len(picks), 2 * _GATHERED_ROWS):
+            np.matmul(shares[part], vectors.take(picks[part], axis=0), out=sums[part])
+        vectors, is_done = sums[:, 0], runs == 1
+        total[used[is_done]] += vectors[starts[is_done]]
+        sources, factors = np.flatnonzero(np.repeat(~is_done, runs)), 1
+        used, counts = used[~is_done], runs[~is_done]

@@ -279,3 +279,23 @@ def test_common_subsequence_equals_dynamic_programming():
             for at, other in enumerate(b, 1):
                 lengths[at] = max(above[at], lengths[at - 1], above[at - 1] + (term == other))
         assert common_subsequence(a, b) == lengths[-1]
+
+
+def test_every_document_shapes_the_latent_space(spark):
+    """With so few terms the decomposition is exact, so any document left out would show."""
+    item = prose(1, 14)
+    texts = [prose(seed, 10 + seed % 60) for seed in range(1200)]
+    docs = numbered(spark, texts)
+    (index,) = Decontamination(benchmark(spark, [(0, item)]), rank=4).indexes(docs)
+    vocabulary = index.space.vocabulary
+
+    def mean_gram(some: list[str]) -> np.ndarray:
+        terms = passages.cut_passages(pa.array(some)).terms()
+        matrix = np.zeros((len(terms), len(index.space.vectors)))
+        cells = np.arange(len(terms))[:, None], vocabulary.columns[terms]
+        np.add.at(matrix, cells, vocabulary.idf[terms] / vocabulary.norms(terms)[:, None])
+        matrix[:, 0] = 0
+        return matrix.T @ matrix / len(terms)
+
+    exact = np.linalg.eigh(mean_gram([item]) + mean_gram(texts)).eigenvectors[:, :-5:-1]
+    assert abs(exact.T @ index.space.vectors[:, :4]) == pytest.approx(np.eye(4), abs=0.01)
