@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import io
 import os
 import posixpath
 import re
@@ -60,6 +61,8 @@ def store(files: FileSystem, path: str, chunks: Callable[[], Iterable[bytes]]) -
 
     A file that already holds them is left alone, so a restart repeats no finished copy.
     """
+    if isinstance(files, LocalFileSystem) and not os.access(path.encode(), os.F_OK):
+        return _store_new(files, path, chunks())
     if files.get_file_info(path).is_file:
         present = _measure(read_chunks(files, path))
         if present == _measure(chunks()):
@@ -68,6 +71,23 @@ def store(files: FileSystem, path: str, chunks: Callable[[], Iterable[bytes]]) -
         return _measure(chunks(), stream)
 
 
+def _store_new(files: LocalFileSystem, path: str, chunks: Iterable[bytes]) -> tuple[int, str]:
+    """As ``whole_file`` on a mounted share, in plain system calls, which suit small files."""
+    folder = path.rpartition("/")[0]
+    partial = f"{folder}/.{os.urandom(16).hex()}.partial".encode()
+    if not os.access(folder.encode(), os.F_OK):
+        files.create_dir(folder)
+    try:
+        with open(partial, "xb", io.DEFAULT_BUFFER_SIZE) as stream:
+            written = _measure(chunks, stream)
+        os.replace(partial, path.encode())
+    except BaseException:
+        with suppress(OSError):
+            os.remove(partial)
+        raise
+    return written
+
+
 def _measure(chunks: Iterable[bytes], copy_to: BinaryIO | None = None) -> tuple[int, str]:
     size, digest = 0, hashlib.sha256()
     for chunk in chunks:
