@@ -7,12 +7,13 @@ import pytest
 from pyspark.sql.classic.dataframe import DataFrame
 
 import corpus_pipeline
-from casemill.llm import queries
-from tests.helpers import arrow_table
+from casemill.llm import decontamination, queries
+from tests.helpers import arrow_table, frame
 from tests.llm.corpus import (
     DOCUMENTS,
     ODD_TEXTS,
     documents,
+    numbered,
     prose,
     records,
     with_clashing_columns,
@@ -90,3 +91,18 @@ def test_quality_rules_and_secret_scan_run_no_python_and_shuffle_no_text(
     assert plans.count("== Physical Plan ==") > 1
     assert not re.search("Python|Pandas|Arrow|ExistingRDD|Cartesian|NestedLoop", plans)
     assert not re.search(r"\) Exchange\nInput .*\btext#", plans)
+
+
+def test_the_leak_stage_learns_from_every_document(spark, tmp_path, monkeypatch):
+    fit, fitted_on = decontamination.latent_directions, []
+
+    def watched(texts, *settings):
+        fitted_on.extend(row.text for row in texts.collect())
+        return fit(texts, *settings)
+
+    monkeypatch.setattr(decontamination, "latent_directions", watched)
+    items = frame(spark, "item_id bigint, text string", [(0, ITEM)])
+    items.write.parquet(f"{tmp_path}/benchmark.parquet")
+    texts = [f"{prose(0, 20)} {ITEM}", *[prose(1000 + n, 20) for n in range(900)]]
+    kept = corpus_pipeline.drop_benchmark_leaks(spark, numbered(spark, texts), str(tmp_path))
+    assert sorted(fitted_on) == sorted([ITEM, *texts]) and kept.count() == 900
