@@ -7,6 +7,11 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from casemill.storage import materialize
+
+# A group of at most this many rows is gathered whole.
+GATHERED_ROWS = 1024
+
 
 def concat_all(
     rows: DataFrame, keys: Sequence[str], columns: Sequence[str], separator: str
@@ -37,10 +42,58 @@ def summarize_cases(
     each looked-up column. Each ``greatest`` column holds its greatest text. Nulls are skipped, and
     a column without values is null.
 
-    The cells are first reduced to one per distinct value, in a shuffle by value that splits a large
-    group. What is then gathered for a group is no larger than its output.
+    The rows are stored and counted. A small group is then gathered whole, in a single shuffle. The
+    cells of a large one are first reduced to one per distinct value, in a shuffle by value that
+    splits the group. What is then gathered for it is no larger than its output.
     """
-    ties, columns = tie_breakers or {}, [*joined, *greatest]
+    keys, ties = list(keys), {c: tie for c, tie in (tie_breakers or {}).items() if c in joined}
+    needed = dict.fromkeys([*keys, position, *ties.values(), *joined, *greatest])
+    rows = materialize(rows.dropna(subset=keys).select(*needed), "case-rows")
+    sizes = rows.groupBy(*keys).agg(F.count("*").alias("_size"))
+    large = materialize(sizes.where(F.col("_size") > GATHERED_ROWS).drop("_size"), "large-cases")
+    layout = keys, position, joined, greatest, ties, separator
+    small_ones = _gathered_whole(rows.join(large, keys, "left_anti"), *layout)
+    return small_ones.union(_reduced_by_value(rows.join(large, keys, "left_semi"), *layout))
+
+
+def _gathered_whole(
+    rows: DataFrame,
+    keys: Sequence[str],
+    position: str,
+    joined: Sequence[str],
+    greatest: Sequence[str],
+    ties: Mapping[str, str],
+    separator: str,
+) -> DataFrame:
+    gathered = F.col("_rows")
+
+    def text(column: str) -> Column:
+        order = [position, ties[column]] if column in ties else [position]
+        ranks = [gathered[name].alias(f"_rank_{n}") for n, name in enumerate(order)]
+        values = F.sort_array(F.arrays_zip(*ranks, gathered[column].alias("_value")))["_value"]
+        listed = F.array_join(F.array_distinct(values), separator)
+        # A column with one value or none needs no sorting.
+        least, most = F.array_min(gathered[column]), F.array_max(gathered[column])
+        return F.when(least != most, listed).otherwise(most).alias(column)
+
+    cells = F.struct(*[column for column in rows.columns if column not in keys])
+    return (
+        rows.groupBy(*keys)
+        .agg(F.collect_list(cells).alias("_rows"))
+        .select(*keys, *map(text, joined), *[F.array_max(gathered[c]).alias(c) for c in greatest])
+    )
+
+
+def _reduced_by_value(
+    rows: DataFrame,
+    keys: Sequence[str],
+    position: str,
+    joined: Sequence[str],
+    greatest: Sequence[str],
+    ties: Mapping[str, str],
+    separator: str,
+) -> DataFrame:
+    columns = [*joined, *greatest]
 
     def cell(column: str) -> Column:
         tie = F.col(ties[column]) if column in ties else F.lit(None)
@@ -60,8 +113,7 @@ def summarize_cases(
     is_listed = (F.col("_column") < len(joined)) & F.isnotnull("_value")
     listed = F.collect_list(F.when(is_listed, F.struct(position, "_tie", "_column", "_value")))
     return (
-        rows.dropna(subset=list(keys))
-        .select(*keys, position, F.inline(F.array(*map(cell, columns))))
+        rows.select(*keys, position, F.inline(F.array(*map(cell, columns))))
         .groupBy(*keys, "_column", "_tie", "_value")
         .agg(F.min(position).alias(position))
         .groupBy(*keys)
