@@ -75,10 +75,15 @@ class StoredTable:
 
     def look_up(self, wanted: DataFrame, version: int | None = None) -> DataFrame:
         """The rows with a ``wanted`` value of ``sorted_by``; these may repeat."""
-        (whole, deltas), wanted = self._chain(version), wanted.select(self.sorted_by)
-        cover = covering(wanted, self._size(whole) // _BYTES_PER_RANGE + 1)
-        rows = cover.select(self._read(whole + deltas, _DELTA_FIELDS))
-        return _present(self._latest(rows) if deltas else rows)
+        rows = self._written(wanted, version)
+        return _present(self._latest(rows) if self._chain(version)[1] else rows)
+
+    def look_up_states(self, wanted: DataFrame) -> DataFrame:
+        """As ``look_up``, but without the shuffle that drops the rows replaced since a compaction.
+
+        This suits a reader that sorts the rows anyway and can tell the latest by their own cells.
+        """
+        return _present(self._written(wanted))
 
     def changes(self, since: int) -> DataFrame:
         """Every row that was written or named as outdated after version ``since``."""
@@ -123,6 +128,11 @@ class StoredTable:
             changes = differing_rows(outdated, self._conformed(rows)).drop("in_after")
             self._write_delta(changes.withColumnRenamed("in_before", "_deleted"), version)
 
+    def _written(self, wanted: DataFrame, version: int | None = None) -> DataFrame:
+        (whole, deltas), wanted = self._chain(version), wanted.select(self.sorted_by)
+        cover = covering(wanted, self._size(whole) // _BYTES_PER_RANGE + 1)
+        return cover.select(self._read(whole + deltas, _DELTA_FIELDS))
+
     def _write_delta(self, changes: DataFrame, version: int | None) -> None:
         if (version := self._version_to_write(version)) is not None:
             self._write("delta", version, changes.selectExpr("*", f"{version}L AS _version"))

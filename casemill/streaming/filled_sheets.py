@@ -82,22 +82,27 @@ class FilledSheets:
         else:
             stretches = self._stretches(self._with_neighbours(delivered))
             nearby = materialize_measured(stretches, "refill")
-            is_changed = ~F.struct(*self.barriers).eqNullSafe(F.col("_before"))
-            rows = self.fill(nearby.where("_refill OR _seed"), self.order)
-            rows = rows.where(F.col("_refill") & is_changed)
+            rows = self._refilled(nearby)
         self._rows.upsert(rows.withColumn("changed_in", F.lit(version)), version)
         self._catch_up(nearby)
 
     def _with_neighbours(self, delivered: DataFrame) -> DataFrame:
-        """The delivered rows and the stored ones of all blocks to read, with the blocks' flags."""
+        """The delivered rows and every stored state of those in the blocks to read.
+
+        Beside the blocks' flags, ``_opens_<column>`` is true for a newly written cell and false
+        for a stored barrier. The cells travel as one ``_row``, which is cheap to pass on.
+        """
         blocks = materialize_measured(self._blocks_to_read(delivered), "blocks")
-        as_stored = {
-            "_before": F.struct(*self.barriers),
-            "previous_patient": F.col(PATIENT),
-            "was_selected": self.selected,
-        }
-        stored = self._rows.look_up(blocks).withColumns(as_stored)
-        return stored.unionByName(delivered, allowMissingColumns=True).join(blocks, self._block)
+        rows = self._rows.look_up_states(blocks).unionByName(delivered, allowMissingColumns=True)
+        is_new = F.isnull("changed_in")
+        opens = [
+            F.when(is_new & is_written(c), True).when(~is_new & barrier, False).alias(f"_opens_{c}")
+            for c, barrier in self.barriers.items()
+        ]
+        row = F.struct(*self.columns, *map(blank_flag, self.barriers)).alias("_row")
+        selected = self.selected.alias("_selected")
+        packed = rows.select(*self.place, "block", "changed_in", selected, *opens, row)
+        return packed.join(blocks, self._block)
 
     def _blocks_to_read(self, delivered: DataFrame) -> DataFrame:
         """The blocks that hold rows to refill or their seeds.
@@ -131,31 +136,58 @@ class FilledSheets:
         )
 
     def _stretches(self, rows: DataFrame) -> DataFrame:
-        """Each row once, marked if it is a ``_seed``; those to ``_refill`` are as written."""
-        position, is_new = F.col(self.order.position), F.isnull("_before")
-        so_far = Window.partitionBy(*self._block).orderBy(position, "_is_new")
+        """The rows to ``_refill``, each ``_seed`` and each block's last barriers, as they stand.
 
-        def is_open(column: str, barrier: Column) -> Column:
-            event = F.when(is_new & is_written(column), True).when(~is_new & barrier, False)
-            return F.coalesce(F.last(event, True).over(so_far), f"open_{column}")
+        Together they also tell all that the summary of a block holds.
+        """
+        position, is_new = F.col(self.order.position), F.isnull("changed_in")
+        refill, selected = F.col("_refill"), F.col("_selected")
+        in_order = Window.partitionBy(*self._block).orderBy(position, F.desc("changed_in"))
+        so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
 
-        reached = [is_open(column, barrier) for column, barrier in self.barriers.items()]
-        refill = F.col("_refill")
-        alike = Window.partitionBy(*self._block, "_stretch", self.selected)
+        def is_open(column: str) -> Column:
+            return F.coalesce(F.last(f"_opens_{column}", True).over(so_far), f"open_{column}")
+
+        def is_last_barrier(column: str) -> Column:
+            return position == self._last(~refill & ~F.col(f"_opens_{column}")).over(whole)
+
+        def ends_its_kind(kind: str) -> Column:
+            """Whether no row of this kind follows before the next one to refill."""
+            following = F.expr(f"lead(if(_refill OR {kind}, _refill, NULL)) IGNORE NULLS")
+            return F.coalesce(following.over(in_order), F.lit(True))
+
+        is_last = F.when(selected, ends_its_kind("_selected"))
+        marks = {
+            "_seed": ~refill & is_last.otherwise(ends_its_kind("NOT _selected")),
+            "_is_last_barrier": F.greatest(F.lit(False), *map(is_last_barrier, self.barriers)),
+        }
+        as_stored = {
+            "_before": F.struct(*self.barriers),
+            "previous_patient": F.col(PATIENT),
+            "was_selected": self.selected,
+        }
         return (
-            rows.withColumn("_is_new", is_new)
-            .withColumn("_is_repeat", F.lag(position).over(so_far).eqNullSafe(position))
+            rows.withColumn("_is_repeat", F.lag(position).over(in_order).eqNullSafe(position))
             .where(~F.col("_is_repeat"))
-            .withColumn("_refill", F.greatest(is_new, *reached))
-            .withColumn("_stretch", F.count_if(refill).over(so_far))
-            .withColumn("_seed", ~refill & (position == F.max(position).over(alike)))
-            .withColumns({c: F.when(~refill | is_written(c), F.col(c)) for c in self.barriers})
+            .withColumn("_refill", F.greatest(is_new, *map(is_open, self.barriers)))
+            .withColumns(marks)
+            .where("_refill OR _seed OR _is_last_barrier")
+            .select(*self.place, "block", "changed_in", "_row.*", "_refill", "_seed")
+            .withColumns({name: F.when(~is_new, value) for name, value in as_stored.items()})
         )
 
+    def _refilled(self, nearby: DataFrame) -> DataFrame:
+        """The rows that are new, or that differ once they are filled again from their seeds."""
+        refill = F.col("_refill")
+        as_written = {c: F.when(~refill | is_written(c), F.col(c)) for c in self.barriers}
+        rows = self.fill(nearby.where("_refill OR _seed").withColumns(as_written), self.order)
+        return rows.where(refill & ~F.struct(*self.barriers).eqNullSafe(F.col("_before")))
+
     def _catch_up(self, nearby: DataFrame | None = None) -> None:
         """Bring the two derived tables to the version of the rows, which is at most one ahead.
 
-        ``nearby`` has all rows of the changed blocks, unless they are not at hand, as after a stop.
+        ``nearby`` has the stretches of the changed blocks, unless a stop came in between.
         """
         version = self._rows.version
         if (applied := self._blocks.version) < version:

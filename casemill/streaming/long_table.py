@@ -87,7 +87,8 @@ class MaintainedLongTable:
             changes = exome.changes(applied)
             patients = materialize_measured(self._changed_patients(changes, applied), "patients")
             sources = materialize_measured(self._affected(patients, applied), "affected-rows")
-            outdated = sources.union(changes).select(self._position)
+            older = sources.where(~(F.col("changed_in") > applied).eqNullSafe(True))
+            outdated = older.union(changes).select(self._position)
             self._deciding.upsert(self._deciding_rows(sources), version, patients)
         kept = settings.keep_variants(sources, self._allowed_among(patients))
         rows = settings.expand(settings.standardize(kept, self.rules))
@@ -135,8 +136,11 @@ class MaintainedLongTable:
 
     def _deciding_rows(self, rows: DataFrame) -> DataFrame:
         row, position = F.struct(self._position, *self.settings.columns), F.col(self._position)
-        firsts = F.array(*[F.min_by(row, F.when(meets, position)) for meets in self._criteria()])
-        listed = rows.groupBy(PATIENT).agg(F.array_distinct(F.array_compact(firsts)).alias("rows"))
+        places = {f"_at_{n}": F.when(meets, position) for n, meets in enumerate(self._criteria())}
+        # Packed beforehand, a row is copied in one piece rather than built anew for each criterion.
+        packed = rows.withColumns({"_row": row, **places})
+        firsts = F.array_compact(F.array(*[F.min_by("_row", place) for place in places]))
+        listed = packed.groupBy(PATIENT).agg(F.array_distinct(firsts).alias("rows"))
         return listed.select(F.inline("rows"))
 
     def _criteria(self) -> list[Column]:

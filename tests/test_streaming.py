@@ -147,6 +147,39 @@ def test_one_late_row_costs_only_its_own_stretch(spark, inputs, tmp_path, monkey
     assert_same_rows(moved, [("P0", "G"), ("P0", "H"), ("NEW", "H")])
 
 
+def test_a_merge_stores_only_the_rows_it_needs_of_a_block(spark, inputs, tmp_path, monkeypatch):
+    """The block has 500 cases of one row, and each late row lands between two of them."""
+    columns, stored = "blutbuch_nummer panel_oder_segregation gen", {}
+    cells = [(f"P{n}", "Exom/Nephro", "G") for n in range(500)]
+    rows = [row | {"row_id": 2 * row["row_id"]} for row in case_rows(columns, cells, 1, 0)]
+    table = MaintainedLongTable(spark, str(tmp_path), inputs.class_rules)
+    table.merge(frame(spark, SCHEMAS["case_rows"], rows))
+
+    def watching(rows, label):
+        stored[label] = materialize(rows, label)
+        return stored[label]
+
+    monkeypatch.setattr("casemill.streaming.filled_sheets.materialize_measured", watching)
+    for row_id in (101, 301):
+        late = case_rows(columns, [(None, None, "H")], 1, row_id)
+        table.merge(frame(spark, SCHEMAS["case_rows"], late))
+        assert_same_rows(stored["refill"].select("row_id"), [(row_id - 1,), (row_id,), (998,)])
+    assert_same_rows(table.read().where("gen = 'H'").select(PATIENT), [("P50",), ("P150",)])
+
+
+def test_a_block_refilled_without_a_change_still_hands_down_its_patient(spark, inputs, tmp_path):
+    def merge(rows_by_id: dict) -> None:
+        columns = "blutbuch_nummer panel_oder_segregation gen"
+        rows = [case_rows(columns, [row], first_row_id=at)[0] for at, row in rows_by_id.items()]
+        table.merge(frame(spark, SCHEMAS["case_rows"], rows))
+
+    table = MaintainedLongTable(spark, str(tmp_path), inputs.class_rules)
+    merge({10: ("A", "Exom/Nephro"), 1030: ("B",), 2050: ("X", "Panel")})
+    merge({20: (None, "Exom/Nephro")})
+    merge({3100: (None, "Exom/Nephro", "G")})
+    assert_same_rows(table.read().select(PATIENT, "gen"), [("A", None), ("B", "G")])
+
+
 def test_a_large_patient_is_rebuilt_only_when_its_first_values_change(spark, inputs, tmp_path):
     def merge_and_count_rebuilt(row_id: int, rows: list) -> int:
         columns = "blutbuch_nummer panel_oder_segregation gen bemerkung"
