@@ -10,6 +10,9 @@ local minimum, each group is started both from its own medians and from the esti
 As in the regularised estimator of Boudt and others (2020), each covariance is blended with a
 well-conditioned one. A group is pooled with a few rows' worth of the estimate for all rows, which
 decides for a group of three and vanishes for a group of thousands.
+
+Only the sums over rows are spelled out term by term. From the shells on, moments and matrices are
+arrays, since Spark's driver would plan and compile an expression per cell again in every step.
 """
 
 from __future__ import annotations
@@ -17,12 +20,12 @@ from __future__ import annotations
 import logging
 import math
 from bisect import bisect_left
-from collections.abc import Callable, Iterable, Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
 from itertools import combinations_with_replacement
 
-from pyspark.sql import Column, DataFrame, Row, Window
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from casemill.operators.groups import join_counted
@@ -45,6 +48,27 @@ _ESTIMATE_WIDTH = 16
 # What it takes to measure distances under an estimate, and to tell whether a step improved it.
 _METRIC = ("centre", "inverse", "log_det")
 
+# The total of the sorted shells' sums, the first of which counts rows, up to the support. Of the
+# shell in which the support ends, every row counts in part.
+_NEAREST = """aggregate(
+    shells,
+    named_struct(
+        'room', {support}D * aggregate(shells, 0D, (rows, shell) -> rows + shell.sums[0]),
+        'sums', array_repeat(0D, {width})),
+    (taken, shell) -> named_struct(
+        'room', taken.room - shell.sums[0],
+        'sums', zip_with(taken.sums, shell.sums, (total, part) -> total + CASE
+            WHEN taken.room <= 0 THEN 0D
+            WHEN taken.room >= shell.sums[0] THEN part
+            ELSE taken.room / shell.sums[0] * part END)),
+    taken -> taken.sums)"""
+
+# The covariance of the nearest rows, blurred on the diagonal and pooled with that of the prior.
+_POOLING = """transform({scatter}, (line, i) -> transform(line, (cell, j) ->
+    ({consistency}D * (moments[i + 1][j + 1] - moments[0][least(i, j) + 1] * means[greatest(i, j)])
+        + if(i = j, blurs[i], 0D)) / (rows + {prior_rows}D)
+    + (1 - own) * (cell + own * apart[i] * apart[j])))"""
+
 # Gauss-Jordan elimination in place. The pivots of a positive definite matrix multiply to its
 # determinant.
 _INVERSION = """aggregate(
@@ -137,19 +161,18 @@ class RobustCovariance:
 
     def _at_medians(self, points: DataFrame, keys: list[str]) -> DataFrame:
         """Starting estimates that measure each feature from its median, by its quartiles."""
-        weight, size = F.col("weight"), len(self.blurs)
-        centre, variances = [], []
-        for feature, blur in self.blurs.items():
-            quartiles = percentiles(F.col(feature), weight, [0.25, 0.5, 0.75])
-            deviation = (quartiles[2] - quartiles[0]) / _QUARTILE_RANGE
-            mean_blur = F.try_divide(F.sum(weight * blur), F.sum(weight))
-            centre.append(F.zeroifnull(quartiles[1]))
-            variances.append(F.zeroifnull(deviation * deviation + mean_blur))
+        weight = F.col("weight")
+        quartiles = [percentiles(F.col(x), weight, [0.25, 0.5, 0.75]) for x in self.blurs]
+        blurs = [F.try_divide(F.sum(weight * blur), F.sum(weight)) for blur in self.blurs.values()]
         medians = points.groupBy(*keys).agg(
-            F.array(*centre).alias("centre"), F.array(*variances).alias("variances")
+            F.array(*quartiles).alias("quartiles"), F.array(*blurs).alias("blurs")
         )
-        scatter = _matrix(size, lambda i, j: f"variances[{i}]" if i == j else "0D")
-        return _inverted(medians.withColumn("scatter", F.expr(scatter)))
+        deviation = f"((q[2] - q[0]) / {_QUARTILE_RANGE}D)"
+        cell = f"if(i = j, coalesce({deviation} * {deviation} + blur, 0D), 0D)"
+        scatter = f"transform(quartiles, (q, i) -> transform(blurs, (blur, j) -> {cell}))"
+        centre = "transform(quartiles, q -> coalesce(q[1], 0D))"
+        starts = medians.withColumns({"centre": F.expr(centre), "scatter": F.expr(scatter)})
+        return _inverted(starts.drop("quartiles", "blurs"))
 
     def _overall(self, points: DataFrame) -> Row:
         """The estimate for all rows together."""
@@ -171,30 +194,33 @@ class RobustCovariance:
         return F.col("precision") * F.expr(" + ".join(terms))
 
     def _concentrated(self, estimated: DataFrame, keys: list[str]) -> DataFrame:
-        """Sums over each group's nearest rows: of 1, of the blurs, and the moments ``m_i_j``.
+        """Sums over each group's nearest rows: their number of ``rows``, ``blurs`` and ``moments``.
 
-        The moments are weighted by precision, and their factor 0 is the constant 1.
+        The matrix of moments is weighted by precision, and its factor 0 is the constant 1.
         """
         factors = ["1D", *[f"`{x}`" for x in self.blurs]]
-        terms = {
-            f"m_{i}_{j}": F.expr(f"`precision` * {factors[i]} * {factors[j]}")
-            for i, j in combinations_with_replacement(range(len(factors)), 2)
-        }
-        terms |= {f"m_blur_{i}": blur for i, blur in enumerate(self.blurs.values())}
-        terms["m_rows"], weight = F.lit(1.0), F.col("weight")
+        size, indexes = len(self.blurs), range(len(factors))
+        pairs = list(combinations_with_replacement(indexes, 2))
+        moments = [F.expr(f"`precision` * {factors[i]} * {factors[j]}") for i, j in pairs]
+        terms, weight = [F.lit(1.0), *self.blurs.values(), *moments], F.col("weight")
         shell = F.floor(F.log(self._distance() + 1e-3) * _SHELLS).alias("shell")
         shells = estimated.groupBy(*keys, shell).agg(
             F.max("log_det").alias("log_det"),
-            *[F.sum(weight * term).alias(name) for name, term in terms.items()],
+            F.array(*[F.sum(weight * term) for term in terms]).alias("sums"),
         )
-        # Of the shell in which the support ends, every row counts in part.
-        whole, rows = Window.partitionBy(*keys), F.col("m_rows")
-        nearer = F.sum(rows).over(whole.orderBy("shell")) - rows
-        share = F.zeroifnull(F.try_divide(self.support * F.sum(rows).over(whole) - nearer, rows))
-        shells = shells.withColumn("share", F.least(F.greatest(share, F.lit(0.0)), F.lit(1.0)))
-        return shells.groupBy(*keys).agg(
+        gathered = shells.groupBy(*keys).agg(
             F.max("log_det").alias("earlier_log_det"),
-            *[F.expr(f"coalesce(sum(share * {name}), 0D) AS {name}") for name in terms],
+            F.sort_array(F.collect_list(F.struct("shell", "sums"))).alias("shells"),
+        )
+        nearest = F.expr(_NEAREST.format(support=self.support, width=len(terms)))
+        place = {pair: at for at, pair in enumerate(pairs, 1 + size)}
+        places = [[place[min(i, j), max(i, j)] for j in indexes] for i in indexes]
+        return gathered.withColumn("sums", nearest).selectExpr(
+            *keys,
+            "earlier_log_det",
+            "sums[0] AS rows",
+            f"slice(sums, 2, {size}) AS blurs",
+            f"transform({_array(places, 'L')}, line -> transform(line, i -> sums[i])) AS moments",
         )
 
     def _estimates(self, moments: DataFrame, prior: Row, prior_rows: float) -> DataFrame:
@@ -203,21 +229,19 @@ class RobustCovariance:
         # The nearest rows of a normal distribution are less spread than all, by this factor.
         edge = chi_square_quantile(self.support, size)
         consistency = self.support / chi_square_cdf(edge, size + 2)
-        own = f"m_rows / (m_rows + {prior_rows}D)"
-        means = [f"(m_0_{i + 1} / greatest(m_0_0, 1e-30))" for i in range(size)]
-        apart = _array(f"{mean} - {centre}D" for mean, centre in zip(means, prior.centre))
-
-        def covariance(i: int, j: int) -> str:
-            a, b = sorted((i, j))
-            within = f"{consistency}D * (m_{a + 1}_{b + 1} - m_0_{a + 1} * {means[b]})"
-            within += f" + m_blur_{i}" if i == j else ""
-            others = f"{prior.scatter[i][j]}D + own * apart[{i}] * apart[{j}]"
-            return f"({within}) / (m_rows + {prior_rows}D) + (1 - own) * ({others})"
-
-        centre = _array(f"{prior.centre[i]}D + own * apart[{i}]" for i in range(size))
-        keys = [column for column in moments.columns if not column.startswith("m_")]
-        estimates = moments.selectExpr("*", f"{own} AS own", f"{apart} AS apart").selectExpr(
-            *keys, f"{centre} AS centre", f"{_matrix(size, covariance)} AS scatter"
+        means = f"transform(slice(moments[0], 2, {size}), m -> m / greatest(moments[0][0], 1e-30))"
+        centre = _array(prior.centre)
+        scatter = _POOLING.format(
+            scatter=_array(prior.scatter), consistency=consistency, prior_rows=prior_rows
+        )
+        estimates = (
+            moments.selectExpr("*", f"rows / (rows + {prior_rows}D) AS own", f"{means} AS means")
+            .selectExpr("*", f"zip_with(means, {centre}, (mean, c) -> mean - c) AS apart")
+            .selectExpr(
+                *moments.drop("rows", "blurs", "moments").columns,
+                f"zip_with({centre}, apart, (c, way) -> c + own * way) AS centre",
+                f"{scatter} AS scatter",
+            )
         )
         change = F.zeroifnull(F.abs(F.col("log_det") - F.col("earlier_log_det")))
         return _inverted(estimates).withColumn("change", change)
@@ -239,9 +263,7 @@ def _with_estimate(points: DataFrame, estimate: Row) -> DataFrame:
     return points.withColumns({c: F.lit(estimate[c]) for c in _METRIC})
 
 
-def _array(items: Iterable[str]) -> str:
+def _array(values: Sequence, suffix: str = "D") -> str:
+    """A vector or matrix as an SQL literal, of the numeric type that ``suffix`` marks."""
+    items = (_array(x, suffix) if isinstance(x, Sequence) else f"{x}{suffix}" for x in values)
     return f"array({', '.join(items)})"
-
-
-def _matrix(size: int, cell: Callable[[int, int], str]) -> str:
-    return _array(_array(cell(i, j) for j in range(size)) for i in range(size))

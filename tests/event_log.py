@@ -11,6 +11,7 @@ from pathlib import Path
 class Work:
     jobs: int = 0
     rows_read: int = 0
+    longest_plan: int = 0
 
 
 @contextmanager
@@ -33,5 +34,6 @@ def measured(spark, folder: Path):
         log.stop()
     for event in map(json.loads, (folder / name).read_bytes().splitlines()):
         work.jobs += event["Event"] == "SparkListenerJobStart"
+        work.longest_plan = max(work.longest_plan, len(event.get("physicalPlanDescription", "")))
         if "Task Metrics" in event:
             work.rows_read += event["Task Metrics"]["Input Metrics"]["Records Read"]

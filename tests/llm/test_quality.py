@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from casemill.llm.quality import QualityRules, text_statistics
 from casemill.llm.robust_covariance import RobustCovariance, chi_square_cdf, chi_square_quantile
 from casemill.storage import materialize
+from tests.event_log import measured
 from tests.llm import quality_by_numpy
 from tests.llm.corpus import (
     ODD_TEXTS,
@@ -144,3 +145,11 @@ def test_a_fit_that_has_not_settled_is_reported(spark, caplog):
     points = spark.range(50).selectExpr("pow(id, 3) x", "0 g", "1D weight", "1D precision")
     RobustCovariance({"x": F.lit(0.0)}, max_steps=1).distances(points, "g")
     assert "not settled in 1 steps" in caplog.text
+
+
+def test_the_steps_of_a_fit_have_short_plans(spark, tmp_path):
+    """Spark's driver rebuilds a step's plan after every shuffle, however few the rows."""
+    docs = numbered(spark, [prose(n, 60 + n) for n in range(30)])
+    with measured(spark, tmp_path) as work:
+        QualityRules().verdicts(docs)
+    assert 0 < work.longest_plan < 75_000
