merge_site_variants: shuffle each variant row once while merging

Symptom: The job wrote 407 MB and read 476 MB of shuffle for 56 MB of input.
Evidence: Two distinct counts tripled every row and shuffled it twice (88 + 83 MB), and dropping placeholders sent all records through a join (54 MB).
Fix: Count a workbook at its first row of a record and take the class count from the record's set of labels, so one shuffle groups the records; only placeholders take the join.
Effect: at 1 GB of input CPU 1438 -> 1050 s, shuffle 4.27 -> 2.54 GB, spill 0.00 -> 0.00 GB, read 0.95 -> 1.03 GB, longest task 32 -> 25 s, peak JVM execution memory of a task 973 -> 847 MB; at 6 GB of input CPU 5715 -> 4412 s, shuffle 26.47 -> 15.54 GB, spill 0.00 -> 0.00 GB, read 6.35 -> 6.96 GB, longest task 84 -> 83 s, peak JVM execution memory of a task 1560 -> 1309 MB; with hot keys, at 1 GB of input CPU 1284 -> 1159 s, shuffle 3.76 -> 2.38 GB, spill 0.00 -> 0.00 GB, read 0.89 -> 0.94 GB, longest task 27 -> 29 s, peak JVM execution memory of a task 973 -> 847 MB.

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from casemill.operators.groups import any_present, with_group_values
@@ -21,22 +21,15 @@ def merge_variants(register: DataFrame, site_tables: DataFrame) -> DataFrame:
     and then to the smallest text. A placeholder stays only if no source has a variant row for its
     patient, and rows without a patient number are left out.
     """
-    rows = register.unionByName(site_tables, allowMissingColumns=True).where(F.col(PATIENT) != "")
-    records = rows.groupBy(*RECORD_KEYS, any_present(VARIANT_COLUMNS).alias("is_variant")).agg(
-        _latest("protein"),
-        _latest(CLASS),
-        F.max(REPORT_DATE).alias(REPORT_DATE),
-        F.count_distinct(CLASS).alias("class_count"),
-        F.bool_or(F.isnull("path")).alias("in_register"),
-        F.count_distinct("path").alias("workbook_count"),
-    )
-    records = materialize(records, "variant-records")
+    records = materialize(_records(register, site_tables), "variant-records")
     has_variant = {"has_variant": F.bool_or("is_variant")}
-    return (
-        with_group_values(records, [PATIENT], has_variant, F.struct(*VARIANT))
-        .where(F.col("is_variant") | ~F.col("has_variant"))
-        .drop("is_variant", "has_variant")
+    # Only placeholders take the join. A patient has at most one, so there is nothing to spread.
+    placeholders = (
+        with_group_values(records, [PATIENT], has_variant, spread_by="is_variant")
+        .where(~F.col("is_variant") & ~F.col("has_variant"))
+        .drop("has_variant")
     )
+    return records.where("is_variant").unionByName(placeholders).drop("is_variant")
 
 
 def store_merged_variants(register: DataFrame, site_tables: DataFrame, path: str) -> DataFrame:
@@ -47,6 +40,27 @@ def store_merged_variants(register: DataFrame, site_tables: DataFrame, path: str
     return stored.read()
 
 
+def _records(register: DataFrame, site_tables: DataFrame) -> DataFrame:
+    """The merged records, still with every placeholder, grouped in a single shuffle.
+
+    Distinct counts would shuffle each row several times. Instead, a workbook is counted at its
+    first row of a record, and only a record's few class labels are gathered in a set.
+    """
+    is_variant = any_present(VARIANT_COLUMNS)
+    in_workbook = Window.partitionBy("path", *RECORD_KEYS, is_variant).orderBy(REPORT_DATE)
+    first_path = F.when(F.row_number().over(in_workbook) == 1, F.col("path"))
+    sites = site_tables.withColumn("first_path", first_path)
+    rows = register.unionByName(sites, allowMissingColumns=True).where(F.col(PATIENT) != "")
+    return rows.groupBy(*RECORD_KEYS, is_variant.alias("is_variant")).agg(
+        _latest("protein"),
+        _latest(CLASS),
+        F.max(REPORT_DATE).alias(REPORT_DATE),
+        F.array_size(F.collect_set(CLASS)).cast("long").alias("class_count"),
+        F.bool_or(F.isnull("path")).alias("in_register"),
+        F.count("first_path").alias("workbook_count"),
+    )
+
+
 def _latest(column: str) -> Column:
     # With its digits complemented the latest date sorts first, and "~" puts an absent one last.
     age = F.coalesce(F.translate(REPORT_DATE, "0123456789", "9876543210"), F.lit("~"))

@@ -11,6 +11,7 @@ from pathlib import Path
 class Work:
     jobs: int = 0
     rows_read: int = 0
+    rows_shuffled: int = 0
     longest_plan: int = 0
 
 
@@ -37,3 +38,5 @@ def measured(spark, folder: Path):
         work.longest_plan = max(work.longest_plan, len(event.get("physicalPlanDescription", "")))
         if "Task Metrics" in event:
             work.rows_read += event["Task Metrics"]["Input Metrics"]["Records Read"]
+            written = event["Task Metrics"]["Shuffle Write Metrics"]
+            work.rows_shuffled += written["Shuffle Records Written"]

@@ -16,6 +16,7 @@ from casemill.queries.inputs import RUN_TIME, Inputs, Run
 from casemill.register import CLASS, LONG_TABLE_COLUMNS, PATIENT, TEST_TYPE, VARIANT_COLUMNS
 from casemill.sinks.snapshots import Snapshot
 from casemill.sources.workbooks import scan_workbooks
+from tests.event_log import measured
 from tests.helpers import (
     SOME_DAY,
     assert_matches_sql,
@@ -303,6 +304,41 @@ def test_the_latest_report_wins_then_the_register_then_the_smallest_text(spark):
     )
 
 
+def test_repeated_rows_and_dropped_placeholders_add_to_no_count(spark):
+    _ = None
+    columns = ", ".join(f"{c} string" for c in (PATIENT, *VARIANT_COLUMNS, "befunddatum"))
+    register = frame(spark, columns, [("A",), ("B",), (_, "G")] * 2)
+    sites = [
+        ("one", "A"),
+        ("one", "A", _, _, _, "VUS", "2021-05-01"),
+        ("one", "A", _, _, _, "VUS", "2022-01-01"),
+        ("two", "A"),
+        ("two", "B"),
+        (_, "C", "G"),
+    ]
+    sites = frame(spark, f"path string, {columns}", sites * 2)
+    assert_same_rows(
+        merge_variants(register, sites),
+        [
+            ("A", _, _, _, "VUS", "2022-01-01", 1, False, 1),
+            ("B", _, _, _, _, _, 0, True, 1),
+            ("C", "G", _, _, _, _, 0, True, 0),
+        ],
+    )
+    assert merge_variants(register.limit(0), sites.limit(0)).isEmpty()
+
+
+def test_merging_shuffles_a_variant_row_once(spark, set_conf, tmp_path):
+    set_conf({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    columns = ", ".join(f"{c} string" for c in (PATIENT, *VARIANT_COLUMNS, "befunddatum"))
+    variants = [(f"P{n % 5}", "G", f"c.{n}", "p", "VUS") for n in range(2000)]
+    register = frame(spark, columns, variants)
+    sites = frame(spark, f"path string, {columns}", [("one", "P0"), ("one", "Q")])
+    with measured(spark, tmp_path) as done:
+        assert merge_variants(register, sites).toArrow().num_rows == 2001
+    assert done.rows_shuffled < 2200
+
+
 def test_each_workbook_is_written_with_the_columns_it_has(spark, sample_folder, tmp_path):
     layouts = {
         "/a/bare.xlsx": workbook(["Note", "Nr"], ["x", "1"], ["y"], [None, "2"]),
