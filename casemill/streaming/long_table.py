@@ -16,7 +16,7 @@ from casemill.operators.recode import ClassRules
 from casemill.plans.long_table import LongTable, allowed_patients
 from casemill.register import PATIENT, TEST_TYPE
 from casemill.sinks.stored import NO_VERSION, StoredTable
-from casemill.storage import materialize_measured
+from casemill.storage import materialize, materialize_measured
 from casemill.streaming.filled_sheets import FilledSheets, is_written
 from casemill.streaming.runner import start_stream
 
@@ -74,12 +74,16 @@ class MaintainedLongTable:
 
         Merging them again changes nothing, and a merge that stopped is completed by the next.
         """
-        settings = self.settings
+        settings, applied = self.settings, self._rows.version
         require_columns(delivery, settings.columns, "the delivery")
-        self._sheets.add(settings.clean(delivery))
+        cleaned = settings.clean(delivery)
+        if applied != NO_VERSION:
+            # Placing rows among stored ones takes several passes, and their source may be large.
+            cleaned = materialize(cleaned, "delivery")
+        self._sheets.add(cleaned)
 
         exome = self._sheets.by_patient
-        version, applied = exome.version, self._rows.version
+        version = exome.version
         if applied == NO_VERSION:
             sources, patients, outdated = exome.read(), None, None
             self._deciding.replace(self._deciding_rows(sources), version)

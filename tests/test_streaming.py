@@ -238,6 +238,28 @@ def test_a_merge_scans_as_much_of_a_large_history_as_of_a_small_one(spark, input
     assert large.rows_read < 1.25 * small.rows_read and large.jobs <= 26
 
 
+def test_a_merge_reads_the_source_of_its_delivery_once(spark, inputs, tmp_path):
+    """Ten rows are picked from a source of 50,000 by a filter that Parquet cannot skip with."""
+    rows = register(spark, 10_000).to(StructType.fromDDL(SCHEMAS["case_rows"]))
+    source = materialize(rows, "source")
+    table = MaintainedLongTable(spark, str(tmp_path / "table"), inputs.class_rules)
+    table.merge(source.where("row_id < 100"))
+    with measured(spark, tmp_path) as done:
+        table.merge(source.where("row_id % 10000 = 100"))
+    assert 50_000 <= done.rows_read < 100_000
+
+
+def test_a_merge_takes_repeated_rows_rows_without_a_patient_and_no_rows(spark, inputs, tmp_path):
+    columns = "blutbuch_nummer panel_oder_segregation gen"
+    first = case_rows(columns, [("A", "Exom/Nephro")], 1, 10)
+    late = case_rows(columns, [(None, "Exom/Nephro", "G1"), ()], 1, 1)
+    late += case_rows(columns, [(" nan", None, " G2 "), (" ",)], 1, 11)
+    table = MaintainedLongTable(spark, str(tmp_path), inputs.class_rules)
+    for rows in (first, late + late + first, []):
+        table.merge(frame(spark, SCHEMAS["case_rows"], rows))
+    assert_same_rows(table.read().select(PATIENT, "gen"), [(None, "G1"), ("A", "G2"), ("", None)])
+
+
 def sparse_sheets(count: int) -> list[dict]:
     """Many short, mostly blank sheets that share patients, so that late rows change a lot."""
     chance = random.Random(1)
